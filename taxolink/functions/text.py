@@ -13,6 +13,7 @@ WHITE_SPACE = (
     "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
+_WHITE_SPACE_RUN = r"[\p{IsWhite_Space}\x1c-\x1f]+"
 _WORD_CHARACTERS = r"\p{L}\p{M}\p{N}"
 
 
@@ -36,7 +37,7 @@ def normalize(title: Column | str) -> Column:
 
     Accents, punctuation and the Unicode form stay as they are; null becomes empty.
     """
-    return F.lower(F.trim(F.regexp_replace(or_empty(title), f"[{WHITE_SPACE}]+", " ")))
+    return F.lower(F.trim(F.regexp_replace(or_empty(title), _WHITE_SPACE_RUN, " ")))
 
 
 def drop_indent(title: Column | str) -> Column:

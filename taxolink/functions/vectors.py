@@ -1,26 +1,14 @@
-"""Dot products of unit vectors, as column expressions and for whole blocks inside a task.
+"""Column expressions on unit vectors.
 
 A vector is a struct with ``weights``. A sparse one also has ``grams``, the ascending vocabulary
 ids that the weights belong to.
 """
 
-from collections.abc import Iterator
-from typing import NamedTuple
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
-from taxolink.functions.scores import SCORE_STEPS
-
-# Number of scores that a task holds at a time.
-_STRIP_CELLS = 1 << 21
-# A gram shared by more than this fraction of a block's pairs is cheaper as a dense column.
-_DENSE_SHARE = 0.008
-
-Strips = Iterator[tuple[int, np.ndarray]]
+from taxolink.functions.blocks import paired_dots
 
 
 def unit_length(weights: Column) -> Column:
@@ -43,114 +31,8 @@ def gram_products(left: str, right: str) -> Column:
 
 
 def sparse_dot(left: str, right: str) -> Column:
-    """Dot product of two named sparse unit vector columns, at most 1."""
-    products = F.map_values(gram_products(left, right))
-    return F.aggregate(
-        products, F.lit(0.0), lambda total, p: total + p, lambda total: F.least(total, F.lit(1.0))
-    )
-
-
-class SparseBlock(NamedTuple):
-    """Sparse vectors as flat entries; those of row ``i`` lie at ``offsets[i]:offsets[i + 1]``."""
-
-    offsets: np.ndarray
-    rows: np.ndarray
-    grams: np.ndarray
-    weights: np.ndarray
-
-
-def _flat(vectors: pa.Array, field: str) -> np.ndarray:
-    return pc.list_flatten(pc.struct_field(vectors, field)).to_numpy()
-
-
-def sparse_block(vectors: pa.Array) -> SparseBlock:
-    """View an Arrow column of sparse vectors as NumPy arrays."""
-    sizes = pc.list_value_length(pc.struct_field(vectors, "grams")).to_numpy()
-    offsets = np.concatenate(([0], np.cumsum(sizes)))
-    rows = np.repeat(np.arange(len(sizes)), sizes)
-    return SparseBlock(offsets, rows, _flat(vectors, "grams"), _flat(vectors, "weights"))
-
-
-def dense_block(vectors: pa.Array) -> np.ndarray:
-    """View a non-empty Arrow column of dense vectors as a matrix with one row each."""
-    return _flat(vectors, "weights").reshape(len(vectors), -1)
-
-
-def score_strips(probes: pa.Array, candidates: pa.Array) -> Strips:
-    """Yield the probes-by-candidates score matrix a few rows at a time, with each first row."""
-    if "grams" in probes.type.names:
-        return sparse_strips(sparse_block(probes), sparse_block(candidates))
-    return dense_strips(dense_block(probes), dense_block(candidates))
-
-
-def dense_strips(left: np.ndarray, right: np.ndarray) -> Strips:
-    """:func:`score_strips` for two matrices."""
-    height = max(1, _STRIP_CELLS // len(right))
-    for first in range(0, len(left), height):
-        yield first, left[first : first + height] @ right.T
-
-
-def sparse_strips(left: SparseBlock, right: SparseBlock) -> Strips:
-    """:func:`score_strips` with widespread grams as dense matrices, the rest as posting lists."""
-    n_left, n_right = len(left.offsets) - 1, len(right.offsets) - 1
-    height = max(1, _STRIP_CELLS // n_right)
-    n_grams = 1 + max(left.grams.max(initial=0), right.grams.max(initial=0))
-    holders = np.bincount(right.grams, minlength=n_grams)
-    pairs = np.bincount(left.grams, minlength=n_grams) * holders
-    is_dense = pairs > _DENSE_SHARE * n_left * n_right
-    dense_column = np.cumsum(is_dense) - 1
-
-    def dense_part(n_rows, rows, grams, weights):
-        matrix = np.zeros((n_rows, dense_column[-1] + 1))
-        kept = np.flatnonzero(is_dense[grams])
-        matrix[rows[kept], dense_column[grams[kept]]] = weights[kept]
-        return matrix
-
-    right_dense = dense_part(n_right, right.rows, right.grams, right.weights).T
-
-    posting_size = np.where(is_dense | (pairs == 0), 0, holders)
-    posting_start = np.cumsum(posting_size) - posting_size
-    posted = np.flatnonzero(posting_size[right.grams])
-    posted = posted[right.grams[posted].astype(np.min_scalar_type(n_grams)).argsort(kind="stable")]
-    posted_rows, posted_weights = right.rows[posted], right.weights[posted]
-
-    for first in range(0, n_left, height):
-        last = min(first + height, n_left)
-        entries = slice(left.offsets[first], left.offsets[last])
-        rows, grams, weights = left.rows[entries] - first, left.grams[entries], left.weights[entries]
-        scores = dense_part(last - first, rows, grams, weights) @ right_dense
-
-        sizes = posting_size[grams]
-        hits = np.repeat(posting_start[grams] - (np.cumsum(sizes) - sizes), sizes)
-        hits += np.arange(len(hits))
-        cells = posted_rows.take(hits) + np.repeat(rows * n_right, sizes)
-        np.add.at(scores.ravel(), cells, posted_weights.take(hits) * np.repeat(weights, sizes))
-        yield first, scores
-
-
-def _places(rows: np.ndarray) -> np.ndarray:
-    """Number the elements of each run of equal values in a sorted array from 0."""
-    sizes = np.bincount(rows)
-    return np.arange(len(rows)) - (np.cumsum(sizes) - sizes)[rows]
-
-
-def best_cells(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Rows and columns of each row's ``k`` highest score levels, best first, leftmost on ties."""
-    height, width = scores.shape
-    k = min(k, width)
-    # The k-th highest among the maxima of disjoint column sets cannot exceed the k-th highest
-    # score, so only the few cells that reach it have to be sorted.
-    sets = min(width, 16 * k)
-    maxima = scores[:, : width - width % sets].reshape(height, -1, sets).max(axis=1)
-    floor = np.rint(np.partition(maxima, -k, axis=1)[:, -k] * SCORE_STEPS)
-    cells = np.flatnonzero(scores >= ((floor - 1) / SCORE_STEPS)[:, None])
-    rows, levels = cells // width, np.rint(scores.ravel()[cells] * SCORE_STEPS)
-
-    # A title that resembles nothing ties with every candidate; the first k of a tie are enough.
-    contends = levels > floor[rows]
-    tied = np.flatnonzero(levels == floor[rows])
-    contends[tied[_places(rows[tied]) < k]] = True
-    cells, rows, levels = cells[contends], rows[contends], levels[contends]
+    """Dot product of two named sparse unit vector columns, at most 1.
 
-    best = np.lexsort((-levels, rows))[_places(rows) < k]
-    return np.divmod(cells[best], width)
+    Spark interprets :func:`gram_products` entry by entry, so summing those is far slower.
+    """
+    return F.arrow_udf(paired_dots, DoubleType())(left, right)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from taxolink.operators import evaluation
 from taxolink.operators.concepts import joint_corpus
-from taxolink.operators.manifests import STAT_COLUMNS, manifest_json
+from taxolink.operators.manifests import STAT_COLUMNS, manifest_fields
 from taxolink.operators.matching import match_corpus, match_stats
 from taxolink.operators.skew import split_join
 from taxolink.operators.tfidf import fit_corpus
@@ -34,8 +34,9 @@ def match_deliveries(
     """Match and evaluate the deliveries in ``inbox`` not yet done; return one row for each done.
 
     Each delivery gets a vocabulary of its own. A call publishes one version below ``output_dir``
-    with ``predictions`` and ``manifests`` per delivery, the ``summary`` and the ``validation`` of
-    the files. Deliveries that fail validation are tried again by the next call.
+    with ``predictions``, ``manifests``, ``summary`` and the ``validation`` of the files. These are
+    tables keyed by delivery, as a folder for each would mean millions of tiny files. Deliveries
+    that fail validation are tried again by the next call.
     """
     output = Versions(Folder(spark, output_dir))
     listing = deliveries.list_delivered_files(spark, inbox)
@@ -71,7 +72,7 @@ def _process(files: DataFrame, folder: Folder, settings: MatchSettings) -> None:
     stats = ready.join(match_stats(fitted, predictions), "delivery", "left").fillna(0, STAT_COLUMNS)
     run_id = datetime.now(UTC).strftime(RUN_ID_FORMAT)
     manifests = stats.join(deliveries.input_digests(files), "delivery").select(
-        "delivery", manifest_json(run_id, settings, F.col("input_files"))
+        "delivery", *manifest_fields(run_id, settings, F.col("input_files"))
     )
     verdicts = evaluation.judge_lists(evaluation.at_nine_decimals(predictions), mapping, BY_DELIVERY)
     summary = stats.join(evaluation.metrics(verdicts, BY_DELIVERY).drop("abstained_count"), "delivery", "left")
@@ -85,12 +86,10 @@ def _process(files: DataFrame, folder: Folder, settings: MatchSettings) -> None:
         "IF(can_evaluate, coalesce(exact_match_top1, 0), NULL) AS exact_match_top1",
     )
 
-    # Rebalancing gives a small delivery one file and still splits a large one over many tasks.
-    per_delivery = csv_writer(predictions.hint("rebalance", "delivery")).partitionBy("delivery")
     concurrently(
         folder.spark,
-        lambda: per_delivery.save((folder / "predictions").path),
-        lambda: manifests.write.partitionBy("delivery").text((folder / "manifests").path),
+        lambda: csv_writer(predictions).save((folder / "predictions").path),
+        lambda: manifests.write.json((folder / "manifests").path),
         lambda: validation.write.parquet((folder / "validation").path),
         lambda: summary.write.parquet((folder / "summary").path),
     )

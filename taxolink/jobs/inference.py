@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from taxolink.operators.concepts import joint_corpus
-from taxolink.operators.manifests import manifest_json
+from taxolink.operators.manifests import manifest_fields
 from taxolink.operators.matching import METHOD_VERSION, match_corpus, match_stats
 from taxolink.operators.tfidf import fit_corpus
 from taxolink.runtime import concurrently, materialize
@@ -101,7 +101,8 @@ def run_inference(
 
     entries = itertools.chain.from_iterable(zip(_input_names(*inputs), digests))
     input_files = F.create_map(*map(F.lit, entries))
-    manifest = manifest_json(run_id, settings, input_files, source_version, target_version)
-    store.save_manifest(match_stats(fitted, predictions).select(manifest).first()[0], run_id)
+    fields = manifest_fields(run_id, settings, input_files, source_version, target_version)
+    (manifest,) = match_stats(fitted, predictions).select(F.to_json(F.struct(*fields))).first()
+    store.save_manifest(manifest, run_id)
     store.save_run(predictions, run_id)
     return run_id

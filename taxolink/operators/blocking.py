@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
+from taxolink.functions.blocks import sparse_block
 from taxolink.functions.scores import SCORE_STEPS
-from taxolink.functions.vectors import sparse_block
 from taxolink.operators.concepts import SOURCE, TARGET, on_side
 from taxolink.operators.matching import ROW_PAIR, for_source_rows, labelled
 from taxolink.operators.similarity import at_least, nearest
@@ -86,9 +86,9 @@ def _min_hashes(count: int, vocabulary_size: int, seed: int) -> Column:
         block, random = sparse_block(vectors), np.random.default_rng(seed)
         drawn = np.empty((len(vectors), count), np.int32)
         for column in range(count):
-            times = random.exponential(size=vocabulary_size + 1)[block.grams] / block.weights**2
+            times = random.exponential(size=vocabulary_size + 1)[block.indexes] / block.weights**2
             # Positive floats order like their bits, which leaves room to carry the gram along.
-            entries = times.astype(np.float32).view(np.int32).astype(np.int64) << 32 | block.grams
+            entries = times.astype(np.float32).view(np.int32).astype(np.int64) << 32 | block.indexes
             drawn[:, column] = np.minimum.reduceat(entries, block.offsets[:-1]) & 0xFFFFFFFF
         return pa.FixedSizeListArray.from_arrays(drawn.ravel(), count).cast(pa.list_(pa.int32()))
 

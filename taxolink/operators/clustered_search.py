@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
-from taxolink.functions.vectors import best_cells, dense_strips, dense_block
+from taxolink.functions.blocks import best_cells, dense_block, dense_strips
 from taxolink.operators.concepts import SOURCE, TARGET
 from taxolink.operators.embeddings import embedding_match, side_vectors
 from taxolink.operators.similarity import nearest
@@ -36,7 +36,7 @@ def _nearest_clusters(spark: SparkSession, centres: np.ndarray, count: int) -> C
 
     def search(vectors: pa.Array) -> pa.Array:
         strips = dense_strips(dense_block(vectors), shared.value)
-        found = np.concatenate([best_cells(scores, count)[1] for _, scores in strips])
+        found = np.concatenate([best_cells(scores, count).columns for _, scores in strips])
         return pa.FixedSizeListArray.from_arrays(found, count).cast(pa.list_(pa.int32()))
 
     return F.arrow_udf(search, ArrayType(IntegerType()))("vector")
@@ -61,7 +61,10 @@ def _fit_centres(targets: DataFrame, n_clusters: int) -> np.ndarray:
 def _clusters_to_search(
     sources: DataFrame, targets: DataFrame, centres: np.ndarray, top_k: int, recall: float
 ) -> int:
-    """How many clusters hold ``recall`` of the trial sources' true neighbours and best matches."""
+    """How many clusters hold ``recall`` of the trial sources' true neighbours.
+
+    Best matches matter most, so only half as large a share of them may be missed.
+    """
     trial = sources.orderBy(F.xxhash64("source_code"), "source_code").limit(_TRIAL_SOURCES)
     trial = materialize(trial)
     exact = nearest(trial, targets.drop("cluster"), top_k)
@@ -76,16 +79,15 @@ def _clusters_to_search(
         .selectExpr("clusters", "inline(neighbours)")
         .selectExpr("rank", "array_position(clusters, cluster) AS depth")
     )
-    needed = depths.selectExpr(
-        f"greatest(percentile(depth, {recall}), percentile(IF(rank = 1, depth, NULL), {recall}), 1)"
-    )
-    return math.ceil(needed.first()[0])
+    for_all = F.percentile("depth", recall)
+    for_best = F.percentile(F.expr("IF(rank = 1, depth, NULL)"), (1 + recall) / 2)
+    return math.ceil(depths.agg(F.greatest(for_all, for_best, F.lit(1.0))).first()[0])
 
 
 def approx_embedding_match(
     vectors: DataFrame,
     top_k: int = DEFAULT_SETTINGS.top_k,
-    recall: float = 0.95,
+    recall: float = 0.9,
     cluster_size: int = 512,
 ) -> DataFrame:
     """About ``recall`` of each source code's nearest target codes, with their true cosines."""

@@ -21,21 +21,21 @@ MANIFEST_SCHEMA = """
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def manifest_json(
+def manifest_fields(
     run_id: str,
     settings: MatchSettings,
     input_files: Column,
     source_version: str | None = None,
     target_version: str | None = None,
-) -> Column:
-    """The manifest text for a row of match statistics; ``input_files`` maps names to digests."""
+) -> list[Column]:
+    """The manifest for a row of match statistics; ``input_files`` maps names to digests."""
     config = F.struct(
         F.lit([settings.ngram_min, settings.ngram_max]).alias("ngram_range"),
         F.lit(settings.top_k).alias("top_k"),
         F.lit(settings.abstain_threshold).alias("abstain_threshold"),
         F.lit(settings.max_features).alias("max_features"),
     )
-    manifest = F.struct(
+    return [
         F.lit(run_id).alias("timestamp"),
         F.lit(METHOD).alias("method"),
         F.lit(METHOD_VERSION).alias("method_version"),
@@ -44,8 +44,7 @@ def manifest_json(
         F.struct(*STAT_COLUMNS).alias("stats"),
         F.lit(source_version).cast("string").alias("source_version"),
         F.lit(target_version).cast("string").alias("target_version"),
-    )
-    return F.to_json(manifest).alias("manifest_json")
+    ]
 
 
 def is_json_object(text: str) -> Column:

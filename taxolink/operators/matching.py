@@ -137,24 +137,24 @@ def match_within_chapters(
     targets = on_side(fitted.rows, TARGET).join(target_chapters, "row_no", "left")
     links = materialize(chapter_links(sources, targets))
 
-    # A pool is the set of targets that is searched: one chapter, or the whole taxonomy.
-    pool = F.coalesce(F.col("chapter_row").cast("string"), F.lit("all"))
-    linked = links.selectExpr("chapter_code", "chapter_code AS home").distinct()
-    sources = split_join(sources, linked, ["chapter_code"], "left").fillna("", ["home"])
-    searches = sources.select("title_id", "home").distinct()
+    # The targets searched for a source form the pool named after its chapter. No chapter has an
+    # empty code, so that name is free for the pool of all targets.
+    pools = links.selectExpr("chapter_code", "chapter_code AS pool").distinct()
+    sources = split_join(sources, pools, ["chapter_code"], "left").fillna("", ["pool"])
+    searches = sources.selectExpr("title_id", "pool", "pool AS searched").distinct()
     probes = split_join(searches, fitted.titles(SOURCE).select("title_id", "vector"), ["title_id"])
-    probes = split_join(probes, links.toDF("home", "chapter_row"), ["home"], "left")
 
-    pooled = targets.withColumn("pool", F.explode(F.array_distinct(F.array(pool, F.lit("all")))))
-    leading = top_per_group(pooled, ["pool", "title_id"], ["code", "row_no"], settings.top_k)
-    leading = split_join(leading, fitted.titles(TARGET).select("title_id", "vector"), ["title_id"])
+    leading = top_per_group(targets, ["title_id", "chapter_row"], ["code", "row_no"], settings.top_k)
+    members = split_join(leading, links.toDF("pool", "chapter_row"), ["chapter_row"])
+    members = members.unionByName(leading.withColumn("pool", F.lit("")))
+    members = split_join(members, fitted.titles(TARGET).select("title_id", "vector"), ["title_id"])
 
     sides = concurrently(
         spark,
-        lambda: materialize(probes.select("title_id", "home", "vector", pool.alias("pool"))),
-        lambda: materialize(labelled(leading, TARGET, "vector", "pool")),
+        lambda: materialize(probes),
+        lambda: materialize(labelled(members, TARGET, "vector", "pool")),
     )
-    ranked = nearest(*sides, settings.top_k, by=["pool"])
-    lists = with_confidence(ranked, ["title_id", "home"], settings.abstain_threshold)
-    rows = labelled(sources, SOURCE, "title_id", "home")
-    return split_join(rows, lists, ["title_id", "home"]).select(*MATCH_COLUMNS)
+    ranked = nearest(*sides, settings.top_k, by=["pool"]).withColumnRenamed("searched", "pool")
+    lists = with_confidence(ranked, ["title_id", "pool"], settings.abstain_threshold)
+    rows = labelled(sources, SOURCE, "title_id", "pool")
+    return split_join(rows, lists, ["title_id", "pool"]).select(*MATCH_COLUMNS)

@@ -23,8 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
+from taxolink.functions.blocks import Cells, cells_from, count_from, top_cells
 from taxolink.functions.scores import SCORE_STEPS, score_level
-from taxolink.functions.vectors import best_cells, score_strips
 from taxolink.operators.skew import bounded_join, top_per_group
 from taxolink.runtime import materialize
 
@@ -57,9 +57,8 @@ def nearest(
     probe_keys, candidate_keys = _labels(probes, by), _labels(candidates, by)
 
     def best_in_tile(left: pa.Table, right: pa.Table) -> Iterator[pa.Table]:
-        for first, scores in score_strips(left["vector"], right["vector"]):
-            rows, columns = best_cells(scores, k)
-            yield _pairs(left, first + rows, right, columns, scores[rows, columns])
+        for cells in top_cells(left["vector"], right["vector"], k):
+            yield _pairs(left, right, cells)
 
     found = map_tiles(probes, candidates, best_in_tile, _pair_schema(probes, candidates, by), by)
     if overlapping:
@@ -74,9 +73,8 @@ def at_least(
     lowest = (round(threshold * SCORE_STEPS) - 0.5) / SCORE_STEPS
 
     def similar_in_tile(left: pa.Table, right: pa.Table) -> Iterator[pa.Table]:
-        for first, scores in score_strips(left["vector"], right["vector"]):
-            rows, columns = np.divmod(np.flatnonzero(scores >= lowest), len(right))
-            yield _pairs(left, first + rows, right, columns, scores[rows, columns])
+        for cells in cells_from(left["vector"], right["vector"], np.full(len(left), lowest)):
+            yield _pairs(left, right, cells)
 
     return map_tiles(probes, candidates, similar_in_tile, _pair_schema(probes, candidates, by), by)
 
@@ -87,12 +85,8 @@ def count_better(probes: DataFrame, candidates: DataFrame) -> DataFrame:
 
     def count_in_tile(left: pa.Table, right: pa.Table) -> Iterator[pa.Table]:
         limits = (np.rint(left["score"].to_numpy() * SCORE_STEPS) + 0.5) / SCORE_STEPS
-        copies = right["copies"].to_numpy()
-        counts = [
-            (scores > limits[first : first + len(scores), None]) @ copies
-            for first, scores in score_strips(left["vector"], right["vector"])
-        ]
-        yield left.drop_columns("vector").append_column("n_better", [np.concatenate(counts)])
+        counts = count_from(left["vector"], right["vector"], limits, right["copies"].to_numpy())
+        yield left.drop_columns("vector").append_column("n_better", [counts])
 
     schema = StructType([*labels.schema, StructField("n_better", LongType())])
     counted = map_tiles(probes, candidates, count_in_tile, schema)
@@ -141,48 +135,48 @@ def map_tiles(
     )
 
 
-def block_entries(frame: DataFrame) -> int:
-    """The most vector entries that a block may hold in this frame's session."""
-    return int(frame.sparkSession.conf.get(BLOCK_ENTRIES_SETTING, str(_DEFAULT_BLOCK_ENTRIES)))
-
-
 def _with_grid(vectors: DataFrame, by: Sequence[str]) -> tuple[DataFrame, int]:
     """Add the shape of each group's grid, and choose the number of tasks for all tiles."""
-    largest = block_entries(vectors)
-
-    def load(side: Column) -> Column:
-        return F.sum(F.when(side, F.size("vector.weights") + _ROW_ENTRIES))
+    spark = vectors.sparkSession
+    largest = int(spark.conf.get(BLOCK_ENTRIES_SETTING, str(_DEFAULT_BLOCK_ENTRIES)))
+    smallest = largest / _MAX_SHRINK
 
+    entries = f"size(vector.weights) + {_ROW_ENTRIES}D"
     groups = (
         vectors.groupBy(*by)
-        .agg(load(F.col("is_probe")).alias("probes"), load(~F.col("is_probe")).alias("candidates"))
-        .dropna(subset=["probes", "candidates"])
-        .withColumn("grid_columns", F.ceil(F.col("candidates") / largest))
+        .agg(
+            F.expr(f"sum(IF(is_probe, {entries}, 0)) AS probes"),
+            F.expr(f"sum(IF(is_probe, 0, {entries})) AS candidates"),
+        )
+        .where("probes > 0 AND candidates > 0")
     )
     if by:
         groups = materialize(groups)
+    grid_columns = f"ceil(candidates / {largest})"
     total = groups.selectExpr(
         "count(*) AS groups",
         "coalesce(sum(probes), 1) AS probes",
         "coalesce(sum(candidates), 1) AS candidates",
-        "coalesce(sum(double(probes) * grid_columns), 1) AS probe_copies",
+        "coalesce(sum(probes * candidates), 1) AS work",
+        f"coalesce(sum(probes * {grid_columns}), 1) AS probe_copies",
     ).first()
-
-    per_core = math.ceil(total.probe_copies / vectors.sparkSession.sparkContext.defaultParallelism)
-    probe_block = min(largest, max(largest // _MAX_SHRINK, per_core))
-    partitions = math.ceil(max(total.probe_copies / probe_block, total.candidates / largest))
     if by:
-        grid_rows = F.ceil(F.col("probes") / probe_block).alias("grid_rows")
-        shapes = groups.select(*by, grid_rows, "grid_columns")
-        gridded = bounded_join(vectors, shapes, by, total.groups)
+        sized = bounded_join(vectors, groups, by, total.groups)
     else:
-        gridded = vectors.withColumns(
-            {
-                "grid_rows": F.lit(math.ceil(total.probes / probe_block)),
-                "grid_columns": F.lit(math.ceil(total.candidates / largest)),
-            }
-        )
-    return gridded, min(partitions, _MAX_PARTITIONS)
+        sized = vectors.withColumns({side: F.lit(total[side]) for side in ("probes", "candidates")})
+
+    # Probe blocks shrink until every core has a tile, or a few if tiles are large or uneven.
+    waves = min(4, math.ceil(total.candidates / largest))
+    wanted_tiles = waves * spark.sparkContext.defaultParallelism
+    fair_rows = f"ceil(probes * candidates / {total.work}D * {wanted_tiles} / {grid_columns})"
+    grid_rows = f"greatest(ceil(probes / {largest}), least({fair_rows}, ceil(probes / {smallest})))"
+    tasks = max(
+        min(wanted_tiles, total.probe_copies / smallest),
+        total.work / largest**2,
+        (total.probe_copies + total.candidates) / largest,
+    )
+    shaped = sized.selectExpr("*", f"{grid_rows} AS grid_rows", f"{grid_columns} AS grid_columns")
+    return shaped, min(math.ceil(tasks), _MAX_PARTITIONS)
 
 
 def _labels(side: DataFrame, by: Sequence[str]) -> list[str]:
@@ -203,8 +197,8 @@ def _block(tile: pa.Table, mask: pa.ChunkedArray, keys: Sequence[str]) -> pa.Tab
     return tile.select([*keys, "vector"]).filter(mask).sort_by([(key, "ascending") for key in keys])
 
 
-def _pairs(left, left_rows, right, right_rows, scores) -> pa.Table:
+def _pairs(left: pa.Table, right: pa.Table, cells: Cells) -> pa.Table:
     columns = {}
-    for side, rows in ((left, left_rows), (right, right_rows)):
+    for side, rows in ((left, cells.rows), (right, cells.columns)):
         columns.update({n: side[n].take(rows) for n in side.column_names if n != "vector"})
-    return pa.table({**columns, "score": np.minimum(scores, 1.0)})
+    return pa.table({**columns, "score": np.minimum(cells.scores, 1.0)})

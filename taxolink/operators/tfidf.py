@@ -4,6 +4,7 @@ Equal titles are cut into n-grams once, however many rows bear them. Where a fun
 ``by``, each combination of those columns is an independent corpus with its own vocabulary.
 """
 
+import functools
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -12,9 +13,9 @@ from pyspark.sql import functions as F
 
 from taxolink.functions.text import char_ngrams
 from taxolink.functions.vectors import unit_length
-from taxolink.operators.concepts import on_side
+from taxolink.operators.concepts import SOURCE, TARGET, on_side
 from taxolink.operators.skew import bounded_join, split_join, top_per_group
-from taxolink.runtime import materialize, spread
+from taxolink.runtime import concurrently, materialize, spread, task_count
 from taxolink.settings import DEFAULT_SETTINGS, MatchSettings
 
 VECTOR_TYPE = "struct<grams: array<int>, weights: array<double>>"
@@ -26,20 +27,22 @@ def with_title_id(corpus: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return corpus.withColumn("title_id", F.unhex(F.sha2(identity, 224)))
 
 
-def gram_counts(
-    titles: DataFrame, keys: Sequence[str], settings: MatchSettings = DEFAULT_SETTINGS
-) -> DataFrame:
-    """How often (``tf``) each ``gram`` occurs in each title; ``keys`` identify a title.
+def _occurrences(titles: DataFrame, keys: Sequence[str], settings: MatchSettings) -> DataFrame:
+    """One row per ``gram`` in each title, partitioned so that grouping by title needs no shuffle.
 
     Titles are shuffled before they are cut, so the far more numerous n-grams are not.
     """
     grams = char_ngrams("title_normalized", settings.ngram_min, settings.ngram_max)
-    return (
-        spread(titles, *keys)
-        .select(*keys, F.explode(grams).alias("gram"))
-        .groupBy(*keys, "gram")
-        .agg(F.count("*").cast("int").alias("tf"))
-    )
+    by_title = titles.repartition(task_count(titles.sparkSession), *keys)
+    return by_title.select(*keys, F.explode(grams).alias("gram"))
+
+
+def gram_counts(
+    titles: DataFrame, keys: Sequence[str], settings: MatchSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """How often (``tf``) each ``gram`` occurs in each title; ``keys`` identify a title."""
+    tf = F.count("*").cast("int").alias("tf")
+    return _occurrences(titles, keys, settings).groupBy(*keys, "gram").agg(tf)
 
 
 def gram_frequencies(
@@ -84,26 +87,21 @@ def fit_vocabulary(
     return kept.selectExpr(*by, "gram", "gram_id", "corpus_freq", "doc_freq", idf)
 
 
-def _weighted_grams(titles, keys, vocabulary, settings, by=()) -> DataFrame:
-    """The titles' vocabulary grams with ``weight`` as ``tf * idf``, not yet scaled."""
-    counts = gram_counts(titles, [*by, *keys], settings)
-    known = vocabulary.select(*by, "gram", "gram_id", "idf")
-    if by:
-        found = split_join(counts, known.hint("merge"), [*by, "gram"])
-    else:
-        found = bounded_join(counts, known, ["gram"], settings.max_features)
-    return found.withColumn("weight", F.col("tf") * F.col("idf"))
-
-
 def term_weights(
     corpus: DataFrame, vocabulary: DataFrame, settings: MatchSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Every corpus row's unit vector in long form: one row per vocabulary gram in its title."""
     keys = ["side", "row_no"]
-    weight = F.col("weight")
-    length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy(*keys)))
-    weighted = _weighted_grams(corpus, keys, vocabulary, settings)
-    return weighted.select(*keys, "gram", "tf", (weight / length).alias("weight"))
+    counts, idfs = gram_counts(corpus, keys, settings), vocabulary.select("gram", "idf")
+    weight = F.col("tf") * F.col("idf")
+    length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("row_no", "side")))
+    known = bounded_join(counts, idfs, ["gram"], settings.max_features)
+    return known.select(*keys, "gram", "tf", (weight / length).alias("weight"))
+
+
+def numbered(rows: DataFrame) -> DataFrame:
+    """Checkpoint rows with a ``serial`` number, the cheapest key to group their n-grams by."""
+    return materialize(rows.withColumn("serial", F.monotonically_increasing_id()))
 
 
 def with_vectors(
@@ -112,25 +110,28 @@ def with_vectors(
     settings: MatchSettings = DEFAULT_SETTINGS,
     by: Sequence[str] = (),
 ) -> DataFrame:
-    """Add the sparse unit ``vector`` of each row's title; empty if it has no vocabulary gram.
-
-    The rows need ``title_id`` and should hold each title only a few times.
-    """
-    keys = [*by, "title_id"]
-    titles = rows.select(*keys, "title_normalized").distinct()
+    """Give :func:`numbered` rows their title's sparse unit ``vector``, empty without a known gram."""
+    keys = ["serial", *by]
+    grams, known = _occurrences(rows, keys, settings), vocabulary.drop("corpus_freq", "doc_freq")
+    if by:
+        # The vocabularies of many groups together have no size bound.
+        found = grams.join(known.hint("merge"), ["gram", *by])
+    else:
+        found = bounded_join(grams, known, ["gram"], settings.max_features)
     vector = F.struct(
         F.col("terms.gram_id").alias("grams"), unit_length(F.col("terms.weight")).alias("weights")
     )
     vectors = (
-        _weighted_grams(titles, ["title_id"], vocabulary, settings, by)
-        .groupBy(*keys)
+        found.groupBy("serial", "gram_id")
+        .agg((F.count("*") * F.max("idf")).alias("weight"))
+        .groupBy("serial")
         .agg(F.sort_array(F.collect_list(F.struct("gram_id", "weight"))).alias("terms"))
-        .select(*keys, vector.alias("vector"))
+        .select("serial", vector.alias("vector"))
     )
     empty = F.expr(f"CAST(struct(array(), array()) AS {VECTOR_TYPE})")
     # Vectors are many times larger than Spark estimates from the titles: never broadcast them.
-    joined = rows.join(vectors.hint("merge"), keys, "left")
-    return joined.withColumn("vector", F.coalesce("vector", empty))
+    joined = rows.join(vectors.hint("merge"), "serial", "left")
+    return joined.withColumn("vector", F.coalesce("vector", empty)).drop("serial", "title_normalized")
 
 
 @dataclass(frozen=True)
@@ -161,11 +162,18 @@ class FittedCorpus:
 
 
 def fit_corpus(
-    corpus: DataFrame, settings: MatchSettings = DEFAULT_SETTINGS, by: Sequence[str] = ()
+    corpus: DataFrame,
+    settings: MatchSettings = DEFAULT_SETTINGS,
+    by: Sequence[str] = (),
+    sides: Sequence[str] = (SOURCE, TARGET),
 ) -> FittedCorpus:
-    """Fit the vocabulary on both sides of a joint corpus and vectorize its distinct titles."""
+    """Fit the vocabulary on a whole joint corpus and vectorize the titles of ``sides``."""
     rows = materialize(with_title_id(corpus, by))
-    vocabulary = materialize(fit_vocabulary(rows, settings, by))
     leading = top_per_group(rows, ["title_id", "side"], ["code", "row_no"], settings.top_k, "place")
+    vocabulary, leading = concurrently(
+        corpus.sparkSession,
+        lambda: materialize(fit_vocabulary(rows, settings, by)),
+        functools.partial(numbered, leading.where(F.col("side").isin(*sides))),
+    )
     leaders = materialize(with_vectors(leading, vocabulary, settings, by))
     return FittedCorpus(rows, vocabulary, leaders, settings, tuple(by))

@@ -75,14 +75,19 @@ def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(1).select(*columns).limit(0)
 
 
+def task_count(spark: SparkSession) -> int:
+    """Enough tasks for every core, and no fewer than the session's shuffles use."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism)
+
+
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Hash ``frame`` over all cores ahead of a step that costs far more than its input's size.
 
-    The explicit partition count stops adaptive execution from merging the small partitions.
+    Adaptive execution would merge the small partitions if their number were left open, or if
+    Spark could take this shuffle for a repeat of an earlier one on the bare keys.
     """
-    spark = frame.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return frame.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
+    return frame.repartition(task_count(frame.sparkSession), F.xxhash64(*keys))
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:

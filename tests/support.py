@@ -34,7 +34,7 @@ def run_sql(folder: Path, statement: str) -> list[dict]:
     with duckdb.connect() as connection:
         for path in folder.glob("*.parquet"):
             connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
-        return connection.execute(statement).to_arrow_table().to_pylist()
+        return connection.sql(statement).to_arrow_table().to_pylist()
 
 
 def _sort_key(values: Iterable) -> list:
