@@ -1,7 +1,5 @@
 """Connected groups of codes in the many-to-many official mapping."""
 
-import itertools
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,27 +15,29 @@ def _relabel(frame: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_leader", column)).select(*frame.columns)
 
 
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """For each node, its lowest-hashing neighbour or that one's, whichever hashes lower."""
+    neighbour = F.struct(F.xxhash64(F.lit(seed), "other").alias("lot"), F.col("other").alias("node"))
+    choices = (
+        edges.selectExpr("stack(2, a, b, b, a) AS (node, other)")
+        .groupBy("node")
+        .agg(F.min(neighbour).alias("first"))
+    )
+    onward = choices.toDF("via", "second")
+    two_steps = split_join(choices.withColumn("via", F.col("first.node")), onward, ["via"])
+    return two_steps.select("node", F.least("first", "second").node.alias("leader"))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each node on an edge from ``a`` to another node ``b`` its component's ``leader``.
 
-    This is randomized contraction (Bögeholz, Brand and Todor, ICDE 2020): every node merges
-    into the neighbour, or stays the node, that hashes lowest. Each pass removes a constant
-    share of the nodes, whatever the graph's diameter, and no neighbourhood is ever gathered.
+    The graph is contracted at random (after Bögeholz, Brand and Todor, ICDE 2020) until no edge
+    is left. A chain shrinks by a constant factor in each pass, a star collapses at once, and no
+    node's neighbours are ever gathered.
     """
     merges = []
-    for seed in itertools.count():
-        edges = materialize(
-            edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-        )
-        if edges.isEmpty():
-            break
-        winner = f"least(struct(xxhash64({seed}, a) AS lot, a AS node),"
-        winner += f" struct(xxhash64({seed}, b) AS lot, b AS node)) AS winner"
-        leaders = materialize(
-            edges.selectExpr("explode(array(a, b)) AS node", winner)
-            .groupBy("node")
-            .agg(F.min("winner").node.alias("leader"))
-        )
+    while not (edges := materialize(edges.where("a != b").distinct())).isEmpty():
+        leaders = materialize(_leaders(edges, seed=len(merges)))
         merges.append(leaders)
         edges = _relabel(_relabel(edges, "a", leaders), "b", leaders)
 

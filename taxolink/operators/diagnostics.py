@@ -12,7 +12,7 @@ from taxolink.operators import truth
 from taxolink.operators.concepts import CATEGORY, SOURCE, TARGET, both_sides, matchable
 from taxolink.operators.evaluation import (
     HEAD_LENGTH,
-    first_correct_positions,
+    first_correct_matches,
     list_heads,
     mark_correct,
     mark_mapped,
@@ -102,7 +102,7 @@ def run_regressions(predictions: DataFrame, mapping: DataFrame) -> DataFrame:
     runs = newest_runs(predictions, 2)
     is_latest, position = F.col("run_id").isin(runs[:1]), F.col("position")
     compared = (
-        first_correct_positions(predictions.where(F.col("run_id").isin(runs)), mapping)
+        first_correct_matches(predictions.where(F.col("run_id").isin(runs)), mapping)
         .groupBy("source_code")
         .agg(
             F.max(F.when(~is_latest, position)).alias("previous_position"),

@@ -155,17 +155,17 @@ def details(verdicts: DataFrame, mapping: DataFrame, by: Sequence[str] = ()) ->
     )
 
 
-def first_correct_positions(predictions: DataFrame, mapping: DataFrame) -> DataFrame:
-    """Each list's ``position`` of the first correct row at any depth; null without one.
+def first_correct_matches(predictions: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Each list's first correct row at any depth and its ``position``; nulls without one.
 
     The position is found by counting the rows ahead, so no list has to be sorted.
     """
     hits = split_join(predictions, truth.true_pairs(mapping), CODE_PAIR)
-    first_hits = hits.groupBy(*LIST_KEYS).agg(F.min(list_entry()).alias("first_correct"))
-    rows_ahead = F.sum((list_entry() < F.col("first_correct")).cast("int"))
+    first_hits = hits.groupBy(*LIST_KEYS).agg(F.min(list_entry()).alias("hit"))
+    rows_ahead = F.sum((list_entry() < F.col("hit")).cast("int"))
     return (
         split_join(predictions, first_hits, LIST_KEYS, "left")
-        .groupBy(*LIST_KEYS)
+        .groupBy(*LIST_KEYS, "hit.target_code", "hit.rank", "hit.score")
         .agg((rows_ahead + 1).cast("int").alias("position"))
     )
 

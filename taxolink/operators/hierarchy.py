@@ -179,21 +179,23 @@ def near_miss_distances(run: DataFrame, mapping: DataFrame, tree: DataFrame) ->
 
 def inherit_mappings(tree: DataFrame, mapping: DataFrame) -> DataFrame:
     """Give each unmapped source category the official targets of its nearest mapped ancestor."""
-    index = truth.ground_truth_index(truth.fully_coded(mapping))
-    index = index.selectExpr("source_code AS ancestor_code", "target_codes")
-    mapped = index.select("ancestor_code", F.lit(True).alias("is_mapped"))
+    official = truth.fully_coded(mapping)
+    mapped = official.selectExpr("source_code AS ancestor_code", "true AS is_mapped").distinct()
     steps = (
         tree.where(F.col("kind") == CATEGORY)
-        .join(index.selectExpr("ancestor_code AS code"), "code", "anti")
+        .join(mapped.selectExpr("ancestor_code AS code"), "code", "anti")
         .select("code", F.posexplode("path").alias("n_steps", "ancestor_code"))
     )
-    nearest = (
+    heirs = materialize(
         split_join(steps, mapped, ["ancestor_code"], "left")
         .groupBy("code")
         .agg(F.expr("min(IF(is_mapped, struct(n_steps, ancestor_code), NULL)) AS nearest"))
         .select("code", "nearest.*")
     )
-    return split_join(nearest, index, ["ancestor_code"], "left").selectExpr(
+    ancestors = heirs.selectExpr("ancestor_code AS source_code").distinct()
+    index = truth.ground_truth_index(split_join(official, ancestors, ["source_code"], "semi"))
+    index = index.withColumnRenamed("source_code", "ancestor_code")
+    return split_join(heirs, index, ["ancestor_code"], "left").selectExpr(
         "code", "ancestor_code", "n_steps", "coalesce(target_codes, array()) AS target_codes"
     )
 

@@ -27,12 +27,12 @@ def split_join(
 
 
 def bounded_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], right_rows: int
+    left: DataFrame, right: DataFrame, keys: Sequence[str], right_rows: int, how: str = "inner"
 ) -> DataFrame:
-    """Inner join to a narrow table of at most ``right_rows`` rows, broadcast if they are few."""
+    """Join to a narrow table of at most ``right_rows`` rows, broadcast if they are few."""
     if right_rows <= BROADCAST_ROWS:
-        return left.join(F.broadcast(right), list(keys))
-    return split_join(left, right.hint("merge"), keys)
+        return left.join(F.broadcast(right), list(keys), how)
+    return split_join(left, right.hint("merge"), keys, how)
 
 
 def top_per_group(

@@ -4,7 +4,6 @@ Equal titles are cut into n-grams once, however many rows bear them. Where a fun
 ``by``, each combination of those columns is an independent corpus with its own vocabulary.
 """
 
-import functools
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -81,6 +80,7 @@ def fit_vocabulary(
         kept = split_join(kept, sizes, by)
     else:
         kept = frequencies.orderBy(*order).limit(settings.max_features)
+        # The window spans no more than the ``max_features`` rows that are left.
         gram_id = F.row_number().over(Window.orderBy(*order))
         kept = kept.withColumns({"gram_id": gram_id, "n_documents": sizes.scalar()})
     idf = "ln((1 + n_documents) / (1 + doc_freq)) + 1 AS idf"
@@ -99,6 +99,23 @@ def term_weights(
     return known.select(*keys, "gram", "tf", (weight / length).alias("weight"))
 
 
+def unknown_grams(
+    titles: DataFrame,
+    keys: Sequence[str],
+    vocabulary: DataFrame,
+    settings: MatchSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Per title with any n-gram, the occurrences that the vocabulary lacks and their share."""
+    known = vocabulary.select("gram", "idf")
+    grams = _occurrences(titles, keys, settings)
+    return (
+        bounded_join(grams, known, ["gram"], settings.max_features, "left")
+        .groupBy(*keys)
+        .agg(F.count("*").alias("n_grams"), F.count_if(F.isnull("idf")).alias("n_unknown"))
+        .withColumn("unknown_share", F.col("n_unknown") / F.col("n_grams"))
+    )
+
+
 def numbered(rows: DataFrame) -> DataFrame:
     """Checkpoint rows with a ``serial`` number, the cheapest key to group their n-grams by."""
     return materialize(rows.withColumn("serial", F.monotonically_increasing_id()))
@@ -169,11 +186,12 @@ def fit_corpus(
 ) -> FittedCorpus:
     """Fit the vocabulary on a whole joint corpus and vectorize the titles of ``sides``."""
     rows = materialize(with_title_id(corpus, by))
-    leading = top_per_group(rows, ["title_id", "side"], ["code", "row_no"], settings.top_k, "place")
+    wanted = rows.where(F.col("side").isin(*sides))
+    first = top_per_group(wanted, ["title_id", "side"], ["code", "row_no"], settings.top_k, "place")
     vocabulary, leading = concurrently(
         corpus.sparkSession,
         lambda: materialize(fit_vocabulary(rows, settings, by)),
-        functools.partial(numbered, leading.where(F.col("side").isin(*sides))),
+        lambda: numbered(first),
     )
     leaders = materialize(with_vectors(leading, vocabulary, settings, by))
     return FittedCorpus(rows, vocabulary, leaders, settings, tuple(by))

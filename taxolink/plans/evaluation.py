@@ -44,6 +44,12 @@ def best_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.best_predictions(_latest_verdicts(tables), tables.mapping)
 
 
+def first_correct_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run and source, the first correct prediction and how far down its list it stands."""
+    tables = Tables(spark, data_dir)
+    return evaluation.first_correct_matches(tables.predictions, tables.mapping)
+
+
 def sources_missing_in_truth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run, the predicted sources that the official mapping does not know."""
     tables = Tables(spark, data_dir)

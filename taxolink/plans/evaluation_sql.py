@@ -71,6 +71,12 @@ SELECT row_number() OVER (ORDER BY score_of_match DESC, source_code)::INT AS pla
 FROM ({_TITLED_LISTS}) WHERE hit IS NOT NULL QUALIFY place <= 10
 """
 
+FIRST_CORRECT_MATCH = f"""
+SELECT run_id, source_code, matched_code AS target_code, rank_of_match AS rank,
+       score_of_match AS score, hit::INT AS position
+FROM ({lists(PREDICTIONS)})
+"""
+
 SOURCES_MISSING_IN_TRUTH = f"""
 SELECT DISTINCT run_id, source_code FROM ({PREDICTIONS}) ANTI JOIN ({TRUE_PAIRS}) USING (source_code)
 """

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from taxolink.operators import concepts, manifests, truth
-from taxolink.runtime import concurrently, scratch_dir, spread
+from taxolink.runtime import concurrently, scratch_dir
 from taxolink.sources import deliveries
 from taxolink.sources.classes import parse_classes
-from taxolink.sources.files import fingerprint_files, write_files
+from taxolink.sources.files import fingerprint_files
 from taxolink.sources.mappings import MAPPING_FILES
 from taxolink.sources.runs import RunStore
 from taxolink.sources.screening import Screened
@@ -24,15 +24,9 @@ def _after_quarantine(screened: Screened, name: str) -> DataFrame:
     return screened.accepted
 
 
-def unpack_deliveries(spark: SparkSession, data_dir: str) -> str:
-    """Restore the archived ``raw_files`` as one folder per delivery and return their root."""
-    inbox = scratch_dir(spark, "deliveries")
-    write_files(spread(Tables(spark, data_dir).read("raw_files"), "file_path"), inbox)
-    return inbox
-
-
 def _delivered(spark: SparkSession, data_dir: str, wanted: Column) -> DataFrame:
-    return deliveries.read_delivered_files(spark, unpack_deliveries(spark, data_dir), wanted)
+    inbox = Tables(spark, data_dir).unpack_deliveries()
+    return deliveries.read_delivered_files(spark, inbox, wanted)
 
 
 def load_source_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +93,7 @@ def read_prediction_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and SHA-256 digest of every delivered file as it lies on disk."""
-    return fingerprint_files(spark, [unpack_deliveries(spark, data_dir)])
+    return fingerprint_files(spark, [Tables(spark, data_dir).unpack_deliveries()])
 
 
 def read_run_manifests(spark: SparkSession, data_dir: str) -> DataFrame:

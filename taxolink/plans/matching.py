@@ -10,6 +10,7 @@ from taxolink.operators import (
     hierarchy,
     matching,
     pairs,
+    releases,
     tfidf,
     tuning,
 )
@@ -49,6 +50,17 @@ def tfidf_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return tfidf.term_weights(corpus, tfidf.fit_vocabulary(corpus))
 
 
+def vocabulary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each edited category's title the fitted vocabulary cannot see.
+
+    When these shares rise, it is time to fit the saved model again.
+    """
+    tables = Tables(spark, data_dir)
+    edited = releases.edited_concepts(releases.deciding_changes(tables.read("concept_changes")))
+    vocabulary = tfidf.fit_vocabulary(tables.corpus)
+    return tfidf.unknown_grams(concepts.matchable(edited), ["change_id", "code"], vocabulary)
+
+
 def match_concepts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most similar target concepts of every source concept."""
     tables = Tables(spark, data_dir)
@@ -71,6 +83,12 @@ def similar_title_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return blocking.similar_title_pairs(_fitted(spark, data_dir))
 
 
+def cosine_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current title similarity of every pair that any saved run proposed."""
+    tables = Tables(spark, data_dir)
+    return pairs.rescore_predictions(tfidf.fit_corpus(tables.corpus), tables.predictions)
+
+
 def truth_pair_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each official pair's score, and how many targets outscore it."""
     tables = Tables(spark, data_dir)

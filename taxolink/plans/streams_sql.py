@@ -1,23 +1,19 @@
 """DuckDB statements for the final tables of the plans in :mod:`taxolink.plans.streams`."""
 
-from taxolink.plans.common_sql import PREDICTIONS, last_rows, lists, normalized
+from taxolink.plans.common_sql import (
+    DECIDING_CHANGES,
+    EDITED_CATEGORIES,
+    PREDICTIONS,
+    last_rows,
+    lists,
+    normalized,
+)
 from taxolink.plans.matching_sql import scored, top_ten
 
-_DECIDING_CHANGES = """
-FROM concept_changes
-WHERE code <> '' AND changed_at IS NOT NULL AND change_type IN ('upsert', 'delete')
-QUALIFY row_number() OVER (PARTITION BY code ORDER BY changed_at DESC, change_id DESC) = 1
-"""
-
-_EDITED_AND_TARGETS = f"""
-SELECT 'source' AS side, change_id AS row_no, code, {normalized("title")} AS title_normalized
-FROM ({_DECIDING_CHANGES})
-WHERE change_type = 'upsert' AND kind = 'category' AND title_normalized <> ''
-UNION ALL FROM corpus WHERE side = 'target'
-"""
+_EDITED_AND_TARGETS = f"{EDITED_CATEGORIES} UNION ALL FROM corpus WHERE side = 'target'"
 
 STREAM_CONCEPT_UPSERTS = f"""
-WITH decided AS ({_DECIDING_CHANGES})
+WITH decided AS ({DECIDING_CHANGES})
 SELECT code, title, kind, parent_code, change_id FROM decided WHERE change_type = 'upsert'
 UNION ALL
 SELECT code, title, kind, parent_code, NULL

@@ -7,8 +7,9 @@ import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
+from weakref import WeakKeyDictionary
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -26,6 +27,7 @@ SESSION_DEFAULTS = {
 }
 
 _shared_dir_lock = threading.Lock()
+_applied_settings: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
@@ -47,13 +49,15 @@ def shared_dir(spark: SparkSession) -> str:
 
     Only a single-machine session may leave the setting out; it then gets a temporary folder.
     """
-    context = spark.sparkContext
+    context, configured = spark.sparkContext, spark.conf.get(SHARED_DIR_SETTING, None)
     with _shared_dir_lock:
-        if context.getCheckpointDir() is None:
-            folder = spark.conf.get(SHARED_DIR_SETTING, None)
-            if not folder and not context.master.startswith("local"):
+        if configured and _applied_settings.get(context) != configured:
+            context.setCheckpointDir(configured)
+            _applied_settings[context] = configured
+        elif context.getCheckpointDir() is None:
+            if not context.master.startswith("local"):
                 raise RuntimeError(f"set {SHARED_DIR_SETTING} to a folder that all executors share")
-            context.setCheckpointDir(folder or _single_machine_dir().name)
+            context.setCheckpointDir(_single_machine_dir().name)
         return context.getCheckpointDir()
 
 

@@ -23,7 +23,12 @@ _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 def csv_reader(spark: SparkSession, separator: str, multi_line: bool = True) -> DataFrameReader:
     """A reader for files with a header. Without ``multi_line`` Spark can split large files."""
     return spark.read.format("csv").options(
-        sep=separator, header=True, enforceSchema=False, escape='"', multiLine=multi_line
+        sep=separator,
+        header=True,
+        enforceSchema=False,
+        escape='"',
+        charToEscapeQuoteEscaping='"',
+        multiLine=multi_line,
     )
 
 
@@ -51,7 +56,7 @@ def read_text_table(
     """Read a tab-separated file, or a folder of them with one header, as non-null strings.
 
     ``headers`` maps the required header names to column names; their order in the file and
-    further columns do not matter. ``row_no`` rises with a record's place in its file.
+    further columns do not matter. ``row_no`` is unique and rises within each ``file``.
     """
     location = Folder(spark, path)
     if not location.exists():
@@ -62,13 +67,14 @@ def read_text_table(
     schema = StructType([StructField(name, StringType()) for name in names])
     records = csv_reader(spark, TAB, multi_line).schema(schema).load(location.path)
     columns = (F.col(f"`{header}`").alias(column) for header, column in headers.items())
-    return records.select(F.monotonically_increasing_id().alias("row_no"), *columns).fillna("")
+    place = F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("row_no")
+    return records.select(*place, *columns).fillna("")
 
 
 def write_text_table(rows: DataFrame, path: PathLike, headers: Mapping[str, str]) -> None:
     """Write the columns named in ``headers`` as a folder of tab-separated files."""
     renamed = rows.select(*(F.col(column).alias(header) for header, column in headers.items()))
-    csv_writer(renamed, TAB).save(Folder(rows.sparkSession, path).path)
+    csv_writer(renamed.fillna(""), TAB).save(Folder(rows.sparkSession, path).path)
 
 
 def _field_pattern(separator: str) -> str:
@@ -111,7 +117,7 @@ def parse_text_tables(files: DataFrame, headers: Mapping[str, str]) -> DataFrame
     Spark's CSV source takes one column order for all files, so the records are cut here.
     """
     names = header_names("content", TAB)
-    places = F.array(*(F.array_position(names, header).cast("int") for header in headers.keys()))
+    places = F.array(*(F.array_position(names, header).cast("int") for header in headers))
     columns = (
         f"coalesce(try_element_at(fields, places[{index}]), '') AS {column}"
         for index, column in enumerate(headers.values())

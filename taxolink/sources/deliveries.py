@@ -2,7 +2,8 @@
 
 All functions take rows of ``file_path`` (``<delivery>/<name>``) and ``file_bytes``, from a table
 or from :func:`read_delivered_files`, and work on all deliveries at once. A faulty file is
-rejected as a whole and never affects another.
+rejected as a whole and never affects another. So is one that is ``too_large`` for a row; code
+lists of that size are for :mod:`taxolink.jobs.inference`, which splits its files.
 """
 
 from collections.abc import Sequence
@@ -90,7 +91,8 @@ def _inspect(files: DataFrame, names: Sequence[str]) -> DataFrame:
     if CLASSES_FILE in names:
         malformed = is_xml & ~is_well_formed(F.when(is_xml, content))
     status = (
-        F.when(F.length("file_bytes") == 0, "empty")
+        F.when(F.col("file_bytes").isNull(), "too_large")
+        .when(F.length("file_bytes") == 0, "empty")
         .when(content.isNull(), "bad_encoding")
         .when(malformed, "malformed")
         .when(F.size("absent") > 0, "missing_columns")

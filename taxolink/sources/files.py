@@ -22,6 +22,7 @@ from taxolink.sources.folders import Folder, PathLike
 _LISTING = "uri string, file_path string, is_folder boolean"
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _CHUNK_BYTES = 1 << 20
+MAX_ROW_BYTES = 1 << 30
 _connections: dict[str, tuple[fs.FileSystem, str]] = {}
 
 
@@ -38,6 +39,11 @@ def _locate(uri: str) -> tuple[fs.FileSystem, str]:
     return system, bucket.rstrip("/") + path
 
 
+def _info(uri: str) -> fs.FileInfo:
+    system, path = _locate(uri)
+    return system.get_file_info(path)
+
+
 def read_chunks(uri: str) -> Iterator[bytes]:
     """Stream a file's bytes exactly as stored, without decompressing them."""
     system, path = _locate(uri)
@@ -54,8 +60,7 @@ def _entries(uri: str, prefix: str, recursive: bool) -> Iterator[tuple[str, str,
 
 
 def _top_level(uri: str) -> Iterator[tuple[str, str, bool]]:
-    system, path = _locate(uri)
-    info = system.get_file_info(path)
+    info = _info(uri)
     if info.is_file:
         yield uri, info.base_name, False
     elif info.type == fs.FileType.Directory:
@@ -79,14 +84,17 @@ def list_files(spark: SparkSession, paths: Iterable[PathLike]) -> DataFrame:
     return listing.drop("is_folder")
 
 
-def read_files(listing: DataFrame, wanted: Column | None = None) -> DataFrame:
-    """The ``file_path`` and ``file_bytes`` of listed files, each of which must fit in a row.
+def read_files(
+    listing: DataFrame, wanted: Column | None = None, max_bytes: int = MAX_ROW_BYTES
+) -> DataFrame:
+    """The ``file_path`` and ``file_bytes`` of listed files.
 
-    Files that are not ``wanted`` keep their row but are not opened; their bytes are null.
+    A file that is not ``wanted``, or too large for a row, is not opened and has null bytes.
     """
 
     def load(uri: str | None, file_path: str) -> Iterator[tuple[str, bytes | None]]:
-        yield file_path, uri and b"".join(read_chunks(uri))
+        fits = uri is not None and _info(uri).size <= max_bytes
+        yield file_path, b"".join(read_chunks(uri)) if fits else None
 
     uri = F.col("uri") if wanted is None else F.when(wanted, F.col("uri"))
     requests = listing.select(uri.alias("uri"), "file_path")

@@ -5,6 +5,7 @@ that stops half-way leaves the previous version intact and readers never see par
 """
 
 import contextlib
+import copy
 import os
 import re
 from collections.abc import Iterator
@@ -13,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 COMMIT_MARKER = "_COMMITTED"
+_HADOOP_PATH_CLASS = "org.apache.hadoop.fs.Path"
 _VERSION_NAME = re.compile(r"v(\d+)(?:-(.*))?")
 
 PathLike = str | os.PathLike
@@ -23,21 +25,28 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: PathLike):
         self.spark = spark
-        unqualified = spark._jvm.org.apache.hadoop.fs.Path(os.fspath(path))
+        self._hadoop_path = getattr(spark._jvm, _HADOOP_PATH_CLASS)
+        unqualified = self._hadoop_path(os.fspath(path))
         self._fs = unqualified.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._path = self._fs.makeQualified(unqualified)
-        self.path: str = self._path.toString()
+        self.path: str = self._fs.makeQualified(unqualified).toString()
 
     def __truediv__(self, name: str) -> "Folder":
-        return Folder(self.spark, f"{self.path}/{name}")
+        child = copy.copy(self)
+        child.path = f"{self.path}/{name}"
+        return child
+
+    @property
+    def _path(self):
+        return self._hadoop_path(self.path)
 
     def exists(self) -> bool:
+        """Whether a file or folder is at this path."""
         return self._fs.exists(self._path)
 
     def find(self, pattern: str) -> list[str]:
         """The sorted paths below this folder that match a glob, relative to the folder."""
         literal = re.sub(r"([*?\[\]{}\\])", r"\\\1", self.path)
-        matches = self._fs.globStatus(Folder(self.spark, f"{literal}/{pattern}")._path) or []
+        matches = self._fs.globStatus(self._hadoop_path(f"{literal}/{pattern}")) or []
         depth = pattern.count("/") + 1
         return sorted("/".join(m.getPath().toString().split("/")[-depth:]) for m in matches)
 

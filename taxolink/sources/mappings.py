@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from taxolink.operators.truth import stack_mappings
 from taxolink.schemas import MAPPING_COLUMNS
@@ -23,22 +24,22 @@ ICD_MAPPING_HEADERS = dict(
 
 def read_mappings(spark: SparkSession, folder: PathLike, multi_line: bool = True) -> DataFrame:
     """The mapping rows of whichever mapping files a folder holds; fails if it holds none."""
-    root = Folder(spark, folder)
-    tables = {
-        name: read_text_table(spark, (root / name).path, headers, multi_line)
-        for names, headers in (
-            (MAPPING_FILES, MAPPING_HEADERS),
-            (ICD_MAPPING_FILES, ICD_MAPPING_HEADERS),
-        )
-        for name in names
-        if (root / name).exists()
+    root, tables = Folder(spark, folder), {}
+    layouts = {
+        **dict.fromkeys(MAPPING_FILES, MAPPING_HEADERS),
+        **dict.fromkeys(ICD_MAPPING_FILES, ICD_MAPPING_HEADERS),
     }
+    for name, headers in layouts.items():
+        if (root / name).exists():
+            rows = read_text_table(spark, (root / name).path, headers, multi_line)
+            # A mapping that comes as a folder of parts is in the order of their names.
+            tables[name] = rows.withColumn("row_no", F.struct("file", "row_no"))
     if not tables:
         raise FileNotFoundError(f"no mapping file in {root.path}")
     return stack_mappings(tables)
 
 
 def write_mappings(tables: Mapping[str, DataFrame], folder: PathLike) -> None:
-    """Write each mapping table as ``<name>.txt``, a folder of tab-separated parts."""
+    """Write each mapping table as ``<name>.txt``, a folder of tab-separated parts in row order."""
     for name, rows in tables.items():
-        write_text_table(rows, f"{folder}/{name}.txt", MAPPING_HEADERS)
+        write_text_table(rows.orderBy("row_no"), f"{folder}/{name}.txt", MAPPING_HEADERS)

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from taxolink.operators import concepts, truth
 from taxolink.operators.predictions import newest_runs
+from taxolink.runtime import scratch_dir, spread
 from taxolink.schemas import CODE_PAIR, PREDICTION_COLUMNS, require_prediction_types
+from taxolink.sources.files import write_files
 from taxolink.sources.folders import Folder, PathLike
 
 MAPPING_TABLES = ("map_single", "map_multiple")
@@ -27,6 +29,12 @@ class Tables:
         """A table as it is stored."""
         return self.spark.read.parquet(self._location(name).path)
 
+    def unpack_deliveries(self) -> str:
+        """Restore the archived ``raw_files`` as one folder per delivery and return their root."""
+        inbox = scratch_dir(self.spark, "deliveries")
+        write_files(spread(self.read("raw_files"), "file_path"), inbox)
+        return inbox
+
     @cached_property
     def sources(self) -> DataFrame:
         """The concepts of the source release in use."""

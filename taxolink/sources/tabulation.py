@@ -23,7 +23,8 @@ def read_tabulation(spark: SparkSession, path: PathLike, multi_line: bool = True
 
     If no field holds a line break, ``multi_line=False`` lets many tasks share one large file.
     """
-    return target_concepts(read_text_table(spark, path, TABULATION_HEADERS, multi_line))
+    rows = read_text_table(spark, path, TABULATION_HEADERS, multi_line)
+    return target_concepts(rows.drop("file"))
 
 
 def write_tabulation(tabulation: DataFrame, path: PathLike) -> None:

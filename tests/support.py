@@ -4,11 +4,15 @@ import contextlib
 import math
 from collections.abc import Iterable, Iterator
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from taxolink.schemas import PREDICTION_SCHEMA
+
 
 def records(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
@@ -20,6 +24,16 @@ def tuples(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=_sort_key)
 
 
+def run_of(spark: SparkSession, rows: list[tuple], run_id: str = "20260101_000000") -> DataFrame:
+    """A run made of source code, target code, rank and score."""
+    full = [(run_id, *row, 1.0, row[3] < 0.01) for row in rows]
+    return spark.createDataFrame(full, f"run_id string, {PREDICTION_SCHEMA}")
+
+
+def mapping_of(spark: SparkSession, *pairs: tuple[str, str]) -> DataFrame:
+    return spark.createDataFrame(pairs, "source_code string, target_code string")
+
+
 def stored(folder: Path, table: str) -> list[dict]:
     return pq.read_table(folder / f"{table}.parquet").to_pylist()
 
@@ -73,3 +87,11 @@ def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@contextlib.contextmanager
+def stopping_at(owner: object, step: str) -> Iterator[None]:
+    """Expect the job in the block to be cut short when it reaches a step."""
+    with mock.patch.object(owner, step, side_effect=InterruptedError):
+        with pytest.raises(InterruptedError):
+            yield

@@ -1,23 +1,18 @@
 """Every plan that has a DuckDB statement returns the same rows as that statement."""
 
 import importlib
-import inspect
-import pkgutil
 
 import pytest
 
-import taxolink.plans
+from taxolink.plans.catalogue import all_plans
 from tests.support import assert_same_rows, records, run_sql
 
 
 def _stated_plans():
-    modules = {module.name for module in pkgutil.iter_modules(taxolink.plans.__path__)}
-    for name in sorted(name for name in modules if f"{name}_sql" in modules):
-        plans = importlib.import_module(f"taxolink.plans.{name}")
-        statements = importlib.import_module(f"taxolink.plans.{name}_sql")
-        for title, plan in inspect.getmembers(plans, inspect.isfunction):
-            if hasattr(statements, title.upper()):
-                yield pytest.param(plan, getattr(statements, title.upper()), id=title)
+    for name, plan in all_plans().items():
+        statements = importlib.import_module(f"{plan.__module__}_sql")
+        if hasattr(statements, name.upper()):
+            yield pytest.param(plan, getattr(statements, name.upper()), id=name)
 
 
 @pytest.mark.parametrize(("plan", "statement"), list(_stated_plans()))
