@@ -1,6 +1,7 @@
 """The matrix product of one block of vectors with another, as a task computes it with NumPy."""
 
-from collections.abc import Callable, Iterator
+import functools
+from collections.abc import Callable, Generator, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -9,8 +10,8 @@ import pyarrow.compute as pc
 
 from taxolink.functions.scores import SCORE_STEPS
 
-# Number of scores that a task holds at a time.
-_STRIP_CELLS = 1 << 20
+# About how many scores and single products a task holds at a time.
+_STRIP_CELLS = 3_000_000
 # A gram that more than this fraction of a block's pairs share is multiplied as a dense column.
 _DENSE_SHARE = 0.008
 # A gram that more than this fraction share is only bounded when pairs are screened.
@@ -83,6 +84,9 @@ class SparseBlock(NamedTuple):
         sums = np.add.reduceat(np.append(values, 0.0), self.offsets[:-1])
         return np.where(np.diff(self.offsets) > 0, sums, 0.0)
 
+    def lengths(self) -> np.ndarray:
+        return np.sqrt(self.row_sums(self.weights**2))
+
 
 def _offsets(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate(([0], np.cumsum(sizes)))
@@ -141,7 +145,8 @@ def count_from(
     counts = np.zeros(len(probes), np.int64)
     for found in _search(probes, candidates, lambda rows, *_: floors[rows]):
         if isinstance(found, Cells):
-            np.add.at(counts, found.rows, (found.scores >= floors[found.rows]) * copies[found.columns])
+            reached = found.take(found.scores >= floors[found.rows])
+            np.add.at(counts, reached.rows, copies[reached.columns])
         else:
             counts[found.rows] = (found.scores >= floors[found.rows, None]) @ copies
     return counts
@@ -157,84 +162,91 @@ def paired_dots(lefts: pa.Array, rights: pa.Array) -> pa.Array:
     return pa.array(np.minimum(left.row_sums(products), 1.0))
 
 
+def dense_strips(left: np.ndarray, right: np.ndarray) -> Iterator[Strip]:
+    """The product of two matrices of row vectors, a few rows at a time."""
+    for rows in _strips(np.full(len(left), len(right))):
+        yield Strip(rows, left[rows] @ right.T)
+
+
 def _search(probes: pa.Array, candidates: pa.Array, floors: Callable) -> Iterator[Cells | Strip]:
     """Cover each probe once: by the few cells that may reach its floor, or by all its scores."""
     if "grams" not in probes.type.names:
         yield from dense_strips(dense_block(probes), dense_block(candidates))
         return
     left, right = sparse_block(probes), sparse_block(candidates)
-    rows = np.arange(left.height)
+    remaining = np.arange(left.height)
     if right.height >= _SCREEN_FROM:
-        rows = yield from _screen(left, right, floors)
-    if len(rows):
-        common_left, common_right, width, add_rare = _split(left.take(rows), right, _DENSE_SHARE)
-        dense_right = common_right.dense(width).T
-        for strip in _strips(len(rows), max(right.height, width)):
-            scores = common_left.take(strip).dense(width) @ dense_right
-            yield Strip(rows[strip], add_rare(scores, strip))
-
-
-def _strips(height: int, width: int) -> Iterator[np.ndarray]:
-    step = max(1, _STRIP_CELLS // width)
-    return (np.arange(first, min(first + step, height)) for first in range(0, height, step))
+        remaining = yield from _SparseProduct(left, right, _COMMON_SHARE).screened(floors)
+    if len(remaining):
+        for rows, scores in _SparseProduct(left.take(remaining), right, _DENSE_SHARE).in_full():
+            yield Strip(remaining[rows], scores)
 
 
-def dense_strips(left: np.ndarray, right: np.ndarray) -> Iterator[Strip]:
-    """The product of two matrices of row vectors, a few rows at a time."""
-    return (Strip(strip, left[strip] @ right.T) for strip in _strips(len(left), len(right)))
+def _strips(costs: np.ndarray) -> list[np.ndarray]:
+    """Cut the row numbers into runs whose costs fit into a task's working memory."""
+    loads = (np.cumsum(costs) - costs) // _STRIP_CELLS
+    return np.split(np.arange(len(costs)), np.flatnonzero(np.diff(loads)) + 1)
 
 
-def _split(left: SparseBlock, right: SparseBlock, share: float) -> tuple:
-    """Separate the grams that more than ``share`` of all pairs have in common from the rare ones.
+class _SparseProduct:
+    """The product of two sparse blocks, split by gram.
 
-    Returns the common part of either block, its width, and a function that adds the rare grams'
-    products to the scores of some rows by way of posting lists.
+    A gram is *common* if more than ``share`` of all pairs have it. The others are *rare*, and
+    are multiplied by way of posting lists.
     """
-    n_grams = 1 + max(left.indexes.max(initial=0), right.indexes.max(initial=0))
-    pairs = np.bincount(left.indexes, minlength=n_grams) * np.bincount(right.indexes, minlength=n_grams)
-    common = pairs > share * left.height * right.height
-    rare = ~common & (pairs > 0)
-    rare_left, postings = left.only(rare), right.only(rare).transposed(rare.sum())
-
-    def add_rare(scores: np.ndarray, strip: np.ndarray) -> np.ndarray:
-        own = rare_left.take(strip)
-        hits = postings.take(own.indexes)
+
+    def __init__(self, left: SparseBlock, right: SparseBlock, share: float):
+        n_grams = 1 + max(left.indexes.max(initial=0), right.indexes.max(initial=0))
+        in_left, in_right = (np.bincount(side.indexes, minlength=n_grams) for side in (left, right))
+        common = in_left * in_right > share * left.height * right.height
+        rare = ~common & (in_left > 0) & (in_right > 0)
+        self.left, self.right, self.width = left.only(common), right.only(common), common.sum()
+        self.rare_left, self.postings = left.only(rare), right.only(rare).transposed(rare.sum())
+        rare_hits = self.rare_left.row_sums(in_right[rare][self.rare_left.indexes])
+        self.row_costs = rare_hits + right.height + self.width
+
+    def in_full(self) -> Iterator[Strip]:
+        """All scores, with the common grams multiplied as dense matrices."""
+        dense_right = self.right.dense(self.width).T
+        for rows in _strips(self.row_costs):
+            common_scores = self.left.take(rows).dense(self.width) @ dense_right
+            yield Strip(rows, self._add_rare(rows, common_scores))
+
+    def screened(self, floors: Callable) -> Generator[Cells, None, np.ndarray]:
+        """The scores that reach their floor, without multiplying most pairs' common grams.
+
+        Those grams are nearly all the work, yet by the Cauchy-Schwarz inequality they add at most
+        the product of their two lengths. Returns the rows for which that rules out too few pairs.
+        """
+        left_lengths, right_lengths = self.left.lengths(), self.right.lengths()
+        undecided = []
+        for rows in _strips(self.row_costs + _SCREEN_SURVIVORS * len(self.right.indexes)):
+            complete = functools.partial(self._add_common, rows)
+            rare_scores = self._add_rare(rows, np.zeros((len(rows), self.right.height)))
+            floor = floors(rows, rare_scores, complete) - 2 / SCORE_STEPS
+
+            possible = np.outer(left_lengths[rows], right_lengths) + rare_scores >= floor[:, None]
+            crowded = possible.sum(axis=1) > _SCREEN_SURVIVORS * self.right.height
+            possible[crowded] = False
+            undecided.append(rows[crowded])
+
+            cells = complete(_cells_where(possible, rare_scores))
+            yield cells.take(cells.scores >= floor[cells.rows]).within(rows)
+        return np.concatenate(undecided)
+
+    def _add_rare(self, rows: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        own = self.rare_left.take(rows)
+        hits = self.postings.take(own.indexes)
         sizes = np.diff(hits.offsets)
-        cells = np.repeat(own.entry_rows() * right.height, sizes) + hits.indexes
+        cells = np.repeat(own.entry_rows() * self.right.height, sizes) + hits.indexes
         np.add.at(scores.ravel(), cells, np.repeat(own.weights, sizes) * hits.weights)
         return scores
 
-    return left.only(common), right.only(common), common.sum(), add_rare
-
-
-def _screen(left: SparseBlock, right: SparseBlock, floors: Callable):
-    """Yield the scores that reach their floor without multiplying most pairs' common grams.
-
-    Those grams are nearly all the work, yet by the Cauchy-Schwarz inequality they add at most
-    the product of their two lengths. Returns the rows for which that rules out too few pairs.
-    """
-    common_left, common_right, width, add_rare = _split(left, right, _COMMON_SHARE)
-    left_length, right_length = (np.sqrt(b.row_sums(b.weights**2)) for b in (common_left, common_right))
-    undecided = []
-    for strip in _strips(left.height, max(right.height, width)):
-        dense_left = common_left.take(strip).dense(width).ravel()
-
-        def complete(cells: Cells, dense_left: np.ndarray = dense_left) -> Cells:
-            theirs = common_right.take(cells.columns)
-            places = np.repeat(cells.rows * width, np.diff(theirs.offsets)) + theirs.indexes
-            products = dense_left.take(places) * theirs.weights
-            return cells._replace(scores=cells.scores + theirs.row_sums(products))
-
-        rare_scores = add_rare(np.zeros((len(strip), right.height)), strip)
-        floor = floors(strip, rare_scores, complete) - 2 / SCORE_STEPS
-        possible = np.outer(left_length[strip], right_length) + rare_scores >= floor[:, None]
-        crowded = possible.sum(axis=1) > _SCREEN_SURVIVORS * right.height
-        possible[crowded] = False
-        undecided.append(strip[crowded])
-
-        cells = complete(_cells_where(possible, rare_scores))
-        yield cells.take(cells.scores >= floor[cells.rows]).within(strip)
-    return np.concatenate(undecided)
+    def _add_common(self, rows: np.ndarray, cells: Cells) -> Cells:
+        own, theirs = self.left.take(rows).dense(self.width), self.right.take(cells.columns)
+        places = np.repeat(cells.rows * self.width, np.diff(theirs.offsets)) + theirs.indexes
+        common_scores = theirs.row_sums(own.take(places) * theirs.weights)
+        return cells._replace(scores=cells.scores + common_scores)
 
 
 def _cells_where(mask: np.ndarray, scores: np.ndarray) -> Cells:

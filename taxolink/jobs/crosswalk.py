@@ -28,7 +28,9 @@ def newest_proposals(predictions: DataFrame) -> DataFrame:
     return last_per_key(per_list, ["source_code"], ["run_id"])
 
 
-def publish_crosswalk(predictions: DataFrame, mapping: DataFrame, output_dir: PathLike) -> DataFrame:
+def publish_crosswalk(
+    predictions: DataFrame, mapping: DataFrame, output_dir: PathLike
+) -> DataFrame:
     """Merge any number of runs into the stored proposals and publish the crosswalk anew.
 
     A source keeps the proposal of its newest run, so runs can be merged in any order and any

@@ -74,8 +74,10 @@ def _process(files: DataFrame, folder: Folder, settings: MatchSettings) -> None:
     manifests = stats.join(deliveries.input_digests(files), "delivery").select(
         "delivery", *manifest_fields(run_id, settings, F.col("input_files"))
     )
-    verdicts = evaluation.judge_lists(evaluation.at_nine_decimals(predictions), mapping, BY_DELIVERY)
-    summary = stats.join(evaluation.metrics(verdicts, BY_DELIVERY).drop("abstained_count"), "delivery", "left")
+    levelled = evaluation.at_nine_decimals(predictions)
+    verdicts = evaluation.judge_lists(levelled, mapping, BY_DELIVERY)
+    accuracy = evaluation.metrics(verdicts, BY_DELIVERY).drop("abstained_count")
+    summary = stats.join(accuracy, "delivery", "left")
     summary = summary.selectExpr(
         "delivery",
         "source_count",

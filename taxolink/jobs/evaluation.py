@@ -32,7 +32,8 @@ def run_evaluation(
     run_id = run_id or store.latest_run()
     predictions, manifests = store.load_predictions(run_id), store.load_manifests(run_id)
     mapping = read_mappings(spark, mapping_dir)
-    return _evaluate(run_id, predictions, manifests, mapping, RunStore(spark, output_dir or runs_dir))
+    output = RunStore(spark, output_dir or runs_dir)
+    return _evaluate(run_id, predictions, manifests, mapping, output)
 
 
 def match_and_evaluate(
@@ -64,6 +65,7 @@ def _evaluate(
     verdicts = materialize(evaluation.judge_lists(predictions, mapping, by=()))
     metrics = evaluation.metrics(verdicts, by=())
     metrics = materialize(metrics.selectExpr(f"'{run_id}' AS run_id", *METRIC_COLUMNS))
+    details = evaluation.details(verdicts, mapping)
 
     with output.output(run_id, EVALUATION).publishing() as folder:
 
@@ -77,7 +79,7 @@ def _evaluate(
             lambda: save_short_table("report", report.report_items(metrics, manifests)),
             lambda: save_short_table("worst", report.worst_predictions(verdicts, mapping)),
             lambda: save_short_table("best", report.best_predictions(verdicts, mapping)),
-            lambda: csv_writer(evaluation.details(verdicts, mapping)).save((folder / "details").path),
+            lambda: csv_writer(details).save((folder / "details").path),
             lambda: metrics.write.json((folder / "metrics").path),
         )
         (folder / "report.md").write_text(render_report(run_id, items, worst, best))

@@ -16,7 +16,7 @@ from pyspark.sql.types import ArrayType, IntegerType
 from taxolink.functions.blocks import sparse_block
 from taxolink.functions.scores import SCORE_STEPS
 from taxolink.operators.concepts import SOURCE, TARGET, on_side
-from taxolink.operators.matching import ROW_PAIR, for_source_rows, labelled
+from taxolink.operators.matching import ROW_PAIR, TITLE_PAIR, for_source_rows, labelled
 from taxolink.operators.similarity import at_least, nearest
 from taxolink.operators.skew import split_join
 from taxolink.operators.tfidf import FittedCorpus
@@ -64,7 +64,7 @@ def similar_title_pairs(
         n_keys = sides[1].agg(F.sum(F.size(keys))).first()[0] or 0
         cell = F.explode(_cells(keys, n_keys // _CELL_TITLES))
         found = at_least(*(side.withColumn("cell", cell) for side in sides), threshold, ["cell"])
-        found = found.groupBy("source_title_id", "target_title_id").agg(F.max("score").alias("score"))
+        found = found.groupBy(*TITLE_PAIR).agg(F.max("score").alias("score"))
     else:
         found = at_least(*sides, threshold)
 
@@ -116,7 +116,7 @@ def approx_match(
 
     hashes = _min_hashes(n_bands * width, fitted.settings.max_features, seed)
     bands = F.array(
-        *(F.xxhash64(F.lit(band), F.slice("hashes", band * width + 1, width)) for band in range(n_bands))
+        *(F.xxhash64(F.lit(n), F.slice("hashes", n * width + 1, width)) for n in range(n_bands))
     )
     keyed = materialize(
         fitted.leaders.where(f"(side = '{TARGET}' OR place = 1) AND size(vector.grams) > 0")

@@ -61,10 +61,7 @@ def _fit_centres(targets: DataFrame, n_clusters: int) -> np.ndarray:
 def _clusters_to_search(
     sources: DataFrame, targets: DataFrame, centres: np.ndarray, top_k: int, recall: float
 ) -> int:
-    """How many clusters hold ``recall`` of the trial sources' true neighbours.
-
-    Best matches matter most, so only half as large a share of them may be missed.
-    """
+    """How many clusters hold ``recall`` of the trial sources' true neighbours and best matches."""
     trial = sources.orderBy(F.xxhash64("source_code"), "source_code").limit(_TRIAL_SOURCES)
     trial = materialize(trial)
     exact = nearest(trial, targets.drop("cluster"), top_k)
@@ -80,14 +77,14 @@ def _clusters_to_search(
         .selectExpr("rank", "array_position(clusters, cluster) AS depth")
     )
     for_all = F.percentile("depth", recall)
-    for_best = F.percentile(F.expr("IF(rank = 1, depth, NULL)"), (1 + recall) / 2)
+    for_best = F.percentile(F.expr("IF(rank = 1, depth, NULL)"), recall)
     return math.ceil(depths.agg(F.greatest(for_all, for_best, F.lit(1.0))).first()[0])
 
 
 def approx_embedding_match(
     vectors: DataFrame,
     top_k: int = DEFAULT_SETTINGS.top_k,
-    recall: float = 0.9,
+    recall: float = 0.95,
     cluster_size: int = 512,
 ) -> DataFrame:
     """About ``recall`` of each source code's nearest target codes, with their true cosines."""
@@ -101,5 +98,6 @@ def approx_embedding_match(
     targets = materialize(targets.withColumn("cluster", _nearest_clusters(spark, centres, 1)[0]))
     depth = _clusters_to_search(sources, targets, centres, top_k, recall)
     routed = materialize(sources.withColumn("cluster", _nearest_clusters(spark, centres, depth)))
-    ranked = nearest(routed.withColumn("cluster", F.explode("cluster")), targets, top_k, ["cluster"])
+    probes = routed.withColumn("cluster", F.explode("cluster"))
+    ranked = nearest(probes, targets, top_k, ["cluster"])
     return ranked.select(*CODE_PAIR, "rank", "score")

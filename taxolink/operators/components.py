@@ -17,7 +17,7 @@ def _relabel(frame: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, its lowest-hashing neighbour or that one's, whichever hashes lower."""
-    neighbour = F.struct(F.xxhash64(F.lit(seed), "other").alias("lot"), F.col("other").alias("node"))
+    neighbour = F.expr(f"struct(xxhash64({seed}, other) AS lot, other AS node)")
     choices = (
         edges.selectExpr("stack(2, a, b, b, a) AS (node, other)")
         .groupBy("node")
@@ -52,7 +52,8 @@ def mapping_components(mapping: DataFrame) -> DataFrame:
     pairs = materialize(truth.true_pairs(truth.fully_coded(mapping)))
     # A target belongs where its smallest source does, so only sources need to be connected.
     anchors = pairs.groupBy("target_code").agg(F.min("source_code").alias("leader"))
-    edges = split_join(pairs, anchors, ["target_code"]).selectExpr("source_code AS a", "leader AS b")
+    anchored = split_join(pairs, anchors, ["target_code"])
+    edges = anchored.selectExpr("source_code AS a", "leader AS b")
     nodes = both_sides(
         pairs.selectExpr("source_code AS code", "source_code AS leader").distinct(),
         anchors.withColumnRenamed("target_code", "code"),

@@ -80,7 +80,9 @@ def abstention_threshold_sweep(
     )
 
 
-def probability_reliability(predictions: DataFrame, mapping: DataFrame, bands: int = 10) -> DataFrame:
+def probability_reliability(
+    predictions: DataFrame, mapping: DataFrame, bands: int = 10
+) -> DataFrame:
     """Per run and probability band, the mean stated probability against the share correct.
 
     Only mapped sources count, as nothing is known about the others.

@@ -53,7 +53,9 @@ def list_heads(
     return top_per_group(predictions, [*by, "source_code"], list_order(), length, "position")
 
 
-def judge_lists(predictions: DataFrame, mapping: DataFrame, by: Sequence[str] = BY_RUN) -> DataFrame:
+def judge_lists(
+    predictions: DataFrame, mapping: DataFrame, by: Sequence[str] = BY_RUN
+) -> DataFrame:
     """One verdict per list, from which all metrics and report tables are derived.
 
     Columns:

@@ -92,7 +92,10 @@ def source_tree(sources: DataFrame) -> DataFrame:
 def target_tree(targets: DataFrame) -> DataFrame:
     """Code, status, path of row numbers, depth and chapter row of each target row."""
     nodes = with_target_parent(targets, "row_no", "parent").selectExpr(
-        "row_no AS node", "parent", f"kind = '{CHAPTER}' AS is_chapter", "parent_uri = '' AS is_root"
+        "row_no AS node",
+        "parent",
+        f"kind = '{CHAPTER}' AS is_chapter",
+        "parent_uri = '' AS is_root",
     )
     walks = walk_parents(nodes).selectExpr(
         "node AS row_no", "status", "path", "size(path) - 1 AS depth", "chapter AS chapter_row"
@@ -130,7 +133,8 @@ def chapter_confusion(
     source_chapters = source_paths.selectExpr("code AS source_code", "chapter_code")
     target_chapters = current_rows(target_paths, "code", "chapter_row")
     best = evaluation.mark_mapped(evaluation.mark_correct(first_rows(run), mapping), mapping)
-    best = best.join(source_chapters, "source_code", "left").withColumnRenamed("target_code", "code")
+    best = best.join(source_chapters, "source_code", "left")
+    best = best.withColumnRenamed("target_code", "code")
     best = split_join(best, target_chapters, ["code"], "left")
     titles = targets.where(F.col("kind") == CHAPTER).selectExpr(
         "row_no AS chapter_row", "title_normalized"
@@ -237,5 +241,6 @@ def propagate_scores(
     values = pairs.select(*CODE_PAIR, "base_score", F.col("base_score").alias("score"))
     for remaining in reversed(range(levels)):
         values = blend(inner if remaining else pairs, values)
-    ranked = rank_per_group(materialize(values), ["source_code"], [score_level().desc(), "target_code"])
+    order = [score_level().desc(), "target_code"]
+    ranked = rank_per_group(materialize(values), ["source_code"], order)
     return ranked.select(*CODE_PAIR, "base_score", "score", "rank")

@@ -17,6 +17,7 @@ from taxolink.settings import DEFAULT_SETTINGS, MatchSettings
 METHOD = "tfidf_char_ngrams"
 METHOD_VERSION = "1.0.0"
 
+TITLE_PAIR = ["source_title_id", "target_title_id"]
 ROW_PAIR = ["source_row", "source_code", "target_row", "target_code"]
 MATCH_COLUMNS = [*ROW_PAIR, "rank", "score", "probability", "abstain"]
 
@@ -111,7 +112,9 @@ def chapter_links(sources: DataFrame, targets: DataFrame) -> DataFrame:
     """Pair the chapters that share a title found on exactly one row of each taxonomy."""
 
     def unique_titles(rows: DataFrame, chapter: str) -> DataFrame:
-        counted = rows.groupBy("title_id").agg(F.count("*").alias("n"), F.max(chapter).alias(chapter))
+        counted = rows.groupBy("title_id").agg(
+            F.count("*").alias("n"), F.max(chapter).alias(chapter)
+        )
         return counted.where("n = 1").select("title_id", chapter).dropna()
 
     return (
@@ -144,7 +147,8 @@ def match_within_chapters(
     searches = sources.selectExpr("title_id", "pool", "pool AS searched").distinct()
     probes = split_join(searches, fitted.titles(SOURCE).select("title_id", "vector"), ["title_id"])
 
-    leading = top_per_group(targets, ["title_id", "chapter_row"], ["code", "row_no"], settings.top_k)
+    namesakes = ["title_id", "chapter_row"]
+    leading = top_per_group(targets, namesakes, ["code", "row_no"], settings.top_k)
     members = split_join(leading, links.toDF("pool", "chapter_row"), ["chapter_row"])
     members = members.unionByName(leading.withColumn("pool", F.lit("")))
     members = split_join(members, fitted.titles(TARGET).select("title_id", "vector"), ["title_id"])

@@ -127,7 +127,7 @@ def with_vectors(
     settings: MatchSettings = DEFAULT_SETTINGS,
     by: Sequence[str] = (),
 ) -> DataFrame:
-    """Give :func:`numbered` rows their title's sparse unit ``vector``, empty without a known gram."""
+    """Turn the titles of :func:`numbered` rows into a sparse ``vector``, of length 1 or empty."""
     keys = ["serial", *by]
     grams, known = _occurrences(rows, keys, settings), vocabulary.drop("corpus_freq", "doc_freq")
     if by:
@@ -148,7 +148,8 @@ def with_vectors(
     empty = F.expr(f"CAST(struct(array(), array()) AS {VECTOR_TYPE})")
     # Vectors are many times larger than Spark estimates from the titles: never broadcast them.
     joined = rows.join(vectors.hint("merge"), "serial", "left")
-    return joined.withColumn("vector", F.coalesce("vector", empty)).drop("serial", "title_normalized")
+    filled = joined.withColumn("vector", F.coalesce("vector", empty))
+    return filled.drop("serial", "title_normalized")
 
 
 @dataclass(frozen=True)

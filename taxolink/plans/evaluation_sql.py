@@ -78,7 +78,8 @@ FROM ({lists(PREDICTIONS)})
 """
 
 SOURCES_MISSING_IN_TRUTH = f"""
-SELECT DISTINCT run_id, source_code FROM ({PREDICTIONS}) ANTI JOIN ({TRUE_PAIRS}) USING (source_code)
+SELECT DISTINCT run_id, source_code
+FROM ({PREDICTIONS}) ANTI JOIN ({TRUE_PAIRS}) USING (source_code)
 """
 
 RANKING_QUALITY_CURVE = f"""
@@ -152,7 +153,8 @@ WITH pairs AS (FROM ({TRUE_PAIRS}) WHERE source_code <> '' AND target_code <> ''
 offered AS (FROM ({LATEST_RUN}) WHERE source_code <> '' AND target_code <> '' AND NOT abstain),
 gaps AS (
     (SELECT 'source' AS side, code FROM source_concepts WHERE kind = 'category' AND code <> ''
-     UNION SELECT 'target', code FROM target_tabulation WHERE class_kind = 'category' AND code <> '')
+     UNION
+     SELECT 'target', code FROM target_tabulation WHERE class_kind = 'category' AND code <> '')
     EXCEPT (SELECT 'source', source_code FROM pairs UNION SELECT 'target', target_code FROM pairs)
 )
 SELECT side, code, count(DISTINCT partner) AS n_proposals, max(score) AS best_score

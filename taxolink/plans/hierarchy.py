@@ -14,7 +14,7 @@ def source_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def target_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every target row's depth, chapter and descendants, and whether it is an orphan or in a cycle."""
+    """Every target row's depth, chapter and descendants, and if it is an orphan or in a cycle."""
     tree = hierarchy.target_tree(Tables(spark, data_dir).targets)
     return hierarchy.with_descendant_counts(tree, "row_no").select(
         "row_no", "code", "status", "depth", "chapter_row", "n_descendants"

@@ -56,7 +56,8 @@ TARGET_HIERARCHY = f"""
 WITH walks AS ({TARGET_WALKS})
 SELECT row_no, code, status, depth, chapter AS chapter_row, visits - 1 AS n_descendants
 FROM ({TARGETS}) JOIN walks ON node = row_no
-JOIN (SELECT row_no, count(*) AS visits FROM (SELECT unnest(path) AS row_no FROM walks) GROUP BY ALL)
+JOIN (SELECT row_no, count(*) AS visits
+      FROM (SELECT unnest(path) AS row_no FROM walks) GROUP BY ALL)
     USING (row_no)
 """
 

@@ -18,7 +18,7 @@ def validate_source_concepts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_target_concepts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many target categories lack a code, and how many concepts lack a title or share a code."""
+    """How many target concepts lack a code that they need, lack a title or share a code."""
     return quality.validate_target_concepts(Tables(spark, data_dir).targets)
 
 

@@ -67,7 +67,7 @@ def read_text_table(
     schema = StructType([StructField(name, StringType()) for name in names])
     records = csv_reader(spark, TAB, multi_line).schema(schema).load(location.path)
     columns = (F.col(f"`{header}`").alias(column) for header, column in headers.items())
-    place = F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("row_no")
+    place = F.expr("_metadata.file_path AS file"), F.monotonically_increasing_id().alias("row_no")
     return records.select(*place, *columns).fillna("")
 
 
@@ -105,7 +105,7 @@ def fields(record: str, separator: str) -> Column:
 
 
 def explode_records(files: DataFrame, separator: str) -> DataFrame:
-    """Replace ``content`` by one row per record after the header: ``row_no``, ``record``, ``fields``."""
+    """Replace ``content`` by the ``row_no``, ``record`` and ``fields`` of each data record."""
     numbered = F.posexplode(records("content", separator)).alias("row_no", "record")
     body = files.select(*files.drop("content").columns, numbered).where("row_no > 0")
     return body.withColumn("fields", fields("record", separator))

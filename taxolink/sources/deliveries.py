@@ -58,7 +58,8 @@ def is_prediction_file() -> Column:
 
 def list_delivered_files(spark: SparkSession, root: PathLike) -> DataFrame:
     """List the files in the subfolders of ``root`` with the ``delivery`` that they belong to."""
-    return list_files(spark, [root]).where(F.col("file_path").contains("/")).select("*", _delivery())
+    in_subfolders = list_files(spark, [root]).where(F.col("file_path").contains("/"))
+    return in_subfolders.select("*", _delivery())
 
 
 def read_delivered_files(
@@ -86,6 +87,7 @@ def _inspect(files: DataFrame, names: Sequence[str]) -> DataFrame:
         .when(name.isin(*MAPPING_FILES), F.lit(sorted(MAPPING_HEADERS)))
         .otherwise(F.array())
     )
+    present = delimited.header_names(content, delimited.TAB)
     is_xml = name == CLASSES_FILE
     malformed = F.lit(False)
     if CLASSES_FILE in names:
@@ -101,7 +103,7 @@ def _inspect(files: DataFrame, names: Sequence[str]) -> DataFrame:
     return (
         files.where(is_named(*names))
         .select("*", _delivery(), _file_name().alias("file_name"), _text().alias("content"))
-        .withColumn("absent", F.array_except(required, delimited.header_names(content, delimited.TAB)))
+        .withColumn("absent", F.array_except(required, present))
         .withColumn("status", status)
     )
 
@@ -162,7 +164,8 @@ def delivered_mappings(files: DataFrame) -> Screened:
     """Each delivery's distinct true pairs, and the deliveries without a usable mapping file."""
     usable = _screen(files, *MAPPING_FILES).accepted
     priority = F.array_position(F.lit(list(MAPPING_FILES)), F.col("file_name")).alias("priority")
-    rows = delimited.parse_text_tables(usable.select("delivery", priority, "content"), MAPPING_HEADERS)
+    texts = usable.select("delivery", priority, "content")
+    rows = delimited.parse_text_tables(texts, MAPPING_HEADERS)
     without = files.select(_delivery()).distinct().join(usable, "delivery", "anti")
     return Screened(ground_truth(rows, ["delivery"]), without)
 
@@ -184,7 +187,8 @@ def delivered_predictions(files: DataFrame) -> Screened:
     runs = runs.select("file_path", _delivery(), run_id, _text().alias("content"))
     latest = runs.groupBy("delivery").agg(F.max("run_id").alias("latest"))
     typed = {
-        name: _typed_field(index, kind) for index, (name, kind) in enumerate(PREDICTION_TYPES.items())
+        name: _typed_field(index, kind)
+        for index, (name, kind) in enumerate(PREDICTION_TYPES.items())
     }
     records = delimited.explode_records(split_join(runs, latest, ["delivery"]), delimited.COMMA)
     records = records.withColumns(typed)

@@ -29,7 +29,8 @@ from taxolink.sources.folders import COMMIT_MARKER, Folder, PathLike, Versions
 RUN_ID_FORMAT = "%Y%m%d_%H%M%S"
 RUN_ID_PATTERN = "[0-9]{8}_[0-9]{6}"
 
-PREDICTIONS, MANIFEST, QUARANTINE, EVALUATION = "predictions", "manifest", "quarantine", "evaluation"
+PREDICTIONS, MANIFEST = "predictions", "manifest"
+QUARANTINE, EVALUATION = "quarantine", "evaluation"
 
 
 def read_predictions(spark: SparkSession, *paths: PathLike) -> DataFrame:
@@ -91,7 +92,8 @@ class RunStore:
     def save_runs(self, predictions: DataFrame) -> None:
         """Save or replace every run in a table with ``run_id``, in a single pass over it."""
         require_prediction_types(predictions)
-        self._save_by_run(csv_writer(predictions.select("run_id", *PREDICTION_COLUMNS)), PREDICTIONS)
+        writer = csv_writer(predictions.select("run_id", *PREDICTION_COLUMNS))
+        self._save_by_run(writer, PREDICTIONS)
 
     def save_manifest(self, manifest_json: str, run_id: str) -> None:
         """Save one run's manifest."""
@@ -100,7 +102,8 @@ class RunStore:
 
     def save_manifests(self, manifests: DataFrame) -> None:
         """Save the ``manifest_json`` of every row as it is, be it valid or not."""
-        self._save_by_run(manifests.select("run_id", "manifest_json").write.format("text"), MANIFEST)
+        writer = manifests.select("run_id", "manifest_json").write.format("text")
+        self._save_by_run(writer, MANIFEST)
 
     def _save_by_run(self, writer: DataFrameWriter, output: str) -> None:
         """Write all runs in one Spark job, then move each into place as its next version."""
@@ -111,7 +114,7 @@ class RunStore:
                 (incoming / name).move_to(folder)
 
     def _current_paths(self, output: str, run_ids: tuple[str, ...]) -> list[str]:
-        versions = (self.output(run_id, output).current() for run_id in run_ids or self.runs(output))
+        versions = (self.output(run, output).current() for run in run_ids or self.runs(output))
         return [version.path for version in versions if version]
 
     def load_predictions(self, *run_ids: str) -> DataFrame:

@@ -7,7 +7,8 @@ from taxolink.sources.folders import PathLike
 from taxolink.sources.keyed_table import KeyedTable
 from taxolink.streaming.base import StreamingJob
 
-_SCHEMA = "sha256 string, size_bytes bigint, n_files bigint, first_path string, first_seen timestamp"
+_SCHEMA = """sha256 string, size_bytes bigint, n_files bigint, first_path string,
+    first_seen timestamp"""
 
 
 class FileIntake(StreamingJob):

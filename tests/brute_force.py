@@ -58,7 +58,8 @@ def xml_root(text):
 
 def source_classes(rows):
     roots = ((row["class_no"], xml_root(row["class_xml"])) for row in rows)
-    return [{"class_no": n, **concept(root)} for n, root in roots if root and root.tagName == "Class"]
+    classes = ((n, root) for n, root in roots if root and root.tagName == "Class")
+    return [{"class_no": n, **concept(root)} for n, root in classes]
 
 
 def document_concepts(content):

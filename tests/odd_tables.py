@@ -60,7 +60,10 @@ TARGETS = [
     ("3S", "Own parent", "category", "u:13", "u:13", "False"),
     ("4U", "- - -", "category", "u:2", "u:14", "False"),
     ("4V", None, None, "u:2", "u:15", "False"),
-    *((f"Z{13 - n}", "- Unspecified", "category", f"u:{4 + n % 2 * 3}", "", "True") for n in range(13)),
+    *(
+        (f"Z{13 - n}", "- Unspecified", "category", "u:7" if n % 2 else "u:4", "", "True")
+        for n in range(13)
+    ),
     *((f"5D{n}", f"Deep damage {n}", "category", f"d:{n}", f"d:{n + 1}", "") for n in range(20)),
     ("5D", "Deep damage", "category", "u:7", "d:0", "False"),
 ]
@@ -145,9 +148,10 @@ def class_xml(code: str, *labels: str, kind: str = "category", inner: str = "")
     return f'<Class code="{code}" kind="{kind}">{inner}{rubrics}\n</Class>'
 
 
-def document(*classes: str) -> bytes:
-    head = '<?xml version="1.0" encoding="UTF-8"?>\n<ClaML><ClassKinds><ClassKind/></ClassKinds>\n'
-    return (head + "\n".join(classes) + "\n</ClaML>\n").encode()
+def document(*classes: str, encoding: str = "UTF-8") -> bytes:
+    declaration = f'<?xml version="1.0" encoding="{encoding}"?>'
+    lines = [declaration, "<ClaML><ClassKinds><ClassKind/></ClassKinds>", *classes, "</ClaML>\n"]
+    return "\n".join(lines).encode(encoding)
 
 
 CLASSES = [
@@ -189,7 +193,9 @@ FILES = {
     "good/classes.xml": _GOOD_CLASSES,
     "good/tabulation.txt": _GOOD_TABULATION,
     "good/map_single.txt": f"{MAPPING_HEADER}\n01\t007\tFirst\n01\t007\tSecond\tx\n\t\n".encode(),
-    "good/map_multiple.txt": b"targetTitle\ttargetCode\tsourceCode\tsourceTitle\nt\t007\t01\ts\nt\tNA\t02",
+    "good/map_multiple.txt": (
+        b"targetTitle\ttargetCode\tsourceCode\tsourceTitle\nt\t007\t01\ts\nt\tNA\t02"
+    ),
     "good/predictions_20260101_000000.csv": "\r\n".join(
         [
             PREDICTION_HEADER,
@@ -214,7 +220,9 @@ FILES = {
     "no map/classes.xml": _GOOD_CLASSES,
     "no map/tabulation.txt": _GOOD_TABULATION,
     "no map/map_single.txt": b"sourcecode\ttargetCode\n",
-    "no map/predictions_20260101_000000.csv": f"{PREDICTION_HEADER}\né,1,1,1,1,true".encode("latin-1"),
+    "no map/predictions_20260101_000000.csv": (
+        f"{PREDICTION_HEADER}\né,1,1,1,1,true".encode("latin-1")
+    ),
     "no targets/classes.xml": _GOOD_CLASSES,
     "no targets/tabulation.txt": TABULATION_HEADER.encode(),
     "no targets/map_multiple.txt": MAPPING_HEADER.encode(),
@@ -290,7 +298,8 @@ def write_odd_tables(folder: Path) -> Path:
     def write(name: str, rows: list[tuple], **columns: pa.DataType) -> None:
         write_table(folder, name, rows, **columns)
 
-    write("source_concepts", _numbered(SOURCES), row_no=LONG, **_texts("code title kind parent_code"))
+    concept_columns = _texts("code title kind parent_code")
+    write("source_concepts", _numbered(SOURCES), row_no=LONG, **concept_columns)
     write("source_classes", list(enumerate(CLASSES)), class_no=LONG, class_xml=TEXT)
     write(
         "target_tabulation",

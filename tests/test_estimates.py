@@ -95,7 +95,8 @@ def test_approx_embedding_match_finds_most_neighbours(spark, large_dir, cluster_
     assert_ranked(lists)
     assert len(set(map(code_pair, rows))) == len(rows)
     good = sum(row["score"] >= exact[row["source_code"]][-1]["score"] - 1e-9 for row in rows)
-    best = sum(abs(found[0]["score"] - exact[code][0]["score"]) < 1e-9 for code, found in lists.items())
+    shortfalls = (exact[code][0]["score"] - found[0]["score"] for code, found in lists.items())
+    best = sum(abs(shortfall) < 1e-9 for shortfall in shortfalls)
     assert good >= 0.92 * sum(map(len, exact.values()))
     assert best >= 0.92 * len(exact)
 
@@ -188,15 +189,16 @@ def area_under_curve(rows, score, pairs):
 
 
 def test_reranker_beats_the_saved_scores_on_held_out_sources(spark, large_dir):
-    rows, pairs = records(learning.learned_reranker(spark, str(large_dir))), official_pairs(large_dir)
+    rows = records(learning.learned_reranker(spark, str(large_dir)))
+    pairs = official_pairs(large_dir)
     assert sorted(map(code_pair, rows)) == sorted(latest_pairs(large_dir))
     assert all(row["held_out"] == is_held_out(row["source_code"]) for row in rows)
     assert all(0 <= row["match_probability"] <= 1 for row in rows)
     assert_ranked(grouped(rows, "source_code"), "match_probability", longest=len(rows))
     mapped = {source for source, _ in pairs}
     unseen = [row for row in rows if row["held_out"] and row["source_code"] in mapped]
-    learned, saved = (area_under_curve(unseen, s, pairs) for s in ("match_probability", "saved_score"))
-    print("AUC", learned, saved)
+    learned = area_under_curve(unseen, "match_probability", pairs)
+    saved = area_under_curve(unseen, "saved_score", pairs)
     assert learned >= saved + 0.03
 
 
@@ -212,7 +214,6 @@ def test_chapter_votes_beat_the_commonest_chapter_on_held_out_sources(spark, lar
     unseen = [row for row in rows if row["held_out"] and chapters[row["source_code"]]]
     right = sum(row["chapter_row"] in chapters[row["source_code"]] for row in unseen)
     lucky = sum(seen.most_common(1)[0][0] in chapters[row["source_code"]] for row in unseen)
-    print("CHAPTER", right / len(unseen), lucky / len(unseen))
     assert right >= lucky + 0.5 * len(unseen)
 
 
@@ -226,8 +227,7 @@ def test_learned_words_beat_plain_matching_on_held_out_sources(spark, large_dir,
     rows = records(learning.learned_title_match(spark, str(large_dir)))
     assert len(rows) == len(exact_matches)
     assert_ranked(grouped(rows, "source_row"))
-    print("WORDS", hits(rows, 1), hits(exact_matches, 1), hits(rows, 10), hits(exact_matches, 10))
-    assert hits(rows, 1) > hits(exact_matches, 1)
+    assert hits(rows, 1) > 1.1 * hits(exact_matches, 1)
     assert hits(rows, 10) >= hits(exact_matches, 10)
 
 
@@ -236,7 +236,8 @@ def test_calibration_equals_pooling_adjacent_violators(spark, tables_dir):
     pairs = official_pairs(tables_dir)
     mapped = {source for source, _ in pairs}
     for row in rows:
-        assert row["is_correct"] == (code_pair(row) in pairs if row["source_code"] in mapped else None)
+        known = row["source_code"] in mapped
+        assert row["is_correct"] == (code_pair(row) in pairs if known else None)
 
     points = grouped([row for row in rows if row["is_correct"] is not None], "score")
     pools = []
@@ -257,7 +258,8 @@ def test_record_linkage_equals_expectation_maximization_over_all_pairs(spark, ta
         if (old := titles.get(("source", source))) and (new := titles.get(("target", target))):
             a, b = old.split(" "), new.split(" ")
             overlap = 2 * len(set(a) & set(b)) >= len(set(a) | set(b))
-            digits[source, target] = a[0] == b[0], a[-1] == b[-1], overlap, abs(len(old) - len(new)) <= 5
+            as_long = abs(len(old) - len(new)) <= 5
+            digits[source, target] = a[0] == b[0], a[-1] == b[-1], overlap, as_long
 
     agrees = np.array(list(digits.values()))
     share, if_match, if_not = 0.1, np.full(4, 0.9), np.full(4, 0.1)
@@ -277,4 +279,5 @@ def test_record_linkage_equals_expectation_maximization_over_all_pairs(spark, ta
         }
         for ((source, target), pattern), probability in zip(digits.items(), chance)
     ]
-    assert_same_rows(records(learning.probabilistic_record_linkage(spark, str(tables_dir))), expected)
+    linked = learning.probabilistic_record_linkage(spark, str(tables_dir))
+    assert_same_rows(records(linked), expected)

@@ -24,7 +24,8 @@ def test_an_abstained_row_can_still_be_a_hit(spark):
 
 
 def test_hits_go_by_position_and_not_by_stored_rank(spark):
-    assert measure(spark, [("A", "T", 3, 0.5), ("A", "U", 7, 0.4)], ("A", "T")).exact_match_top1 == 1
+    metrics = measure(spark, [("A", "T", 3, 0.5), ("A", "U", 7, 0.4)], ("A", "T"))
+    assert metrics.exact_match_top1 == 1
 
 
 def test_a_hit_beyond_the_tenth_row_counts_for_coverage_only(spark):

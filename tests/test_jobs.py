@@ -65,16 +65,19 @@ def text_of(folder, pattern):
 
 def test_inference_saves_predictions_manifest_and_quarantine(spark, inputs, runs):
     settings = MatchSettings(top_k=1, abstain_threshold=0.9)
-    run_id = inference.run_inference(spark, *taxonomies(inputs), runs, settings, source_version="r1")
+    arguments = *taxonomies(inputs), runs, settings
+    run_id = inference.run_inference(spark, *arguments, source_version="r1")
     rows = tuples(RunStore(spark, runs).load_predictions(), "source_code", "target_code", "abstain")
     assert rows == [("01", "1A", False), ("NA", "2C", True)]
     assert json.loads(text_of(runs, "*/manifest/*/manifest.json")) == {
         "timestamp": run_id,
         "method": "tfidf_char_ngrams",
         "method_version": "1.0.0",
-        "config": {"ngram_range": [2, 4], "top_k": 1, "abstain_threshold": 0.9, "max_features": 50000},
-        "input_files": {p.name: hashlib.sha256(p.read_bytes()).hexdigest() for p in taxonomies(inputs)},
-        "stats": {"source_count": 2, "target_count": 2, "total_predictions": 2, "abstained_count": 1},
+        "config": dict(ngram_range=[2, 4], top_k=1, abstain_threshold=0.9, max_features=50_000),
+        "input_files": {
+            path.name: hashlib.sha256(path.read_bytes()).hexdigest() for path in taxonomies(inputs)
+        },
+        "stats": dict(source_count=2, target_count=2, total_predictions=2, abstained_count=1),
         "source_version": "r1",
     }
     assert "a & b" in text_of(runs, "*/quarantine/*/part-*")
@@ -133,7 +136,8 @@ def test_evaluation_writes_the_same_tables_as_the_plans_state(spark, odd_dir, ru
         "best": evaluation_sql.BEST_PREDICTIONS,
     }.items():
         parts = (tmp_path / "out").glob(f"run_id={max(RUNS)}/evaluation/*/{name}/part-*")
-        written = [row[:4] for part in parts for row in slow.split_records(part.read_bytes(), ",")[1:]]
+        bodies = (slow.split_records(part.read_bytes(), ",")[1:] for part in parts)
+        written = [row[:4] for body in bodies for row in body]
         stated = (list(row.values())[:4] for row in run_sql(odd_dir, statement))
         assert sorted(written) == sorted([str(v or "") for v in row] for row in stated)
 
@@ -156,7 +160,9 @@ def test_the_history_evaluates_only_missing_runs(spark, odd_dir, tmp_path):
     history = evaluation.update_run_history(tables.predictions, tables.mapping, tmp_path)
     assert tuples(history, "run_id", "total_source")[0] == (first, 1)
     assert history.count() == len(RUNS)
-    history = evaluation.update_run_history(tables.predictions, tables.mapping, tmp_path, refresh=True)
+    history = evaluation.update_run_history(
+        tables.predictions, tables.mapping, tmp_path, refresh=True
+    )
     assert_same_rows(records(history), run_sql(odd_dir, jobs_sql.EVALUATE_RUN_HISTORY))
 
 
@@ -179,7 +185,7 @@ def test_a_repaired_delivery_is_done_by_the_next_call(spark, inputs, tmp_path):
         summary = deliveries.match_deliveries(spark, inputs.parent, tmp_path / "out")
         assert tuples(summary, "delivery", "coverage") == [("first", 1.0), ("second", 1.0)]
     manifests = map(json.loads, text_of(tmp_path, "out/*/manifests/part-*").splitlines())
-    counts = [(manifest["delivery"], manifest["stats"]["total_predictions"]) for manifest in manifests]
+    counts = [(entry["delivery"], entry["stats"]["total_predictions"]) for entry in manifests]
     assert counts == [("second", 2), ("first", 2)]
     assert text_of(tmp_path, "out/*/predictions/part-*").count(",01,") == 4
 
@@ -207,7 +213,8 @@ def test_releases_update_concepts_and_stored_predictions(spark, odd_dir, tmp_pat
         assert lists == [("A", "1A"), ("B", "2C"), ("D", "2C")]
     assert spark.read.parquet(str(tmp_path / "table/*/quarantine")).count() == 1
 
-    merged = releases.merge_release(release(spark, C="Marsh fever"), "r3", tmp_path / "table", initial)
+    third = release(spark, C="Marsh fever")
+    merged = releases.merge_release(third, "r3", tmp_path / "table", initial)
     assert tuples(merged.where("status != 'retired'"), "code", "status") == [("C", "added")]
 
 

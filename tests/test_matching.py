@@ -29,7 +29,7 @@ def test_worked_example(spark):
     rows = tuples(predictions, *PREDICTION_COLUMNS)
     assert rows[0] == pytest.approx(("S1", "T1", 1, 1.0, 0.816075, False), abs=1e-6)
     assert rows[1] == pytest.approx(("S1", "T2", 2, 0.225377, 0.183925, False), abs=1e-6)
-    unrelated = [(code, f"T{rank}", rank, 0, 0, True) for code in ("S2", "S3") for rank in (1, 2, 3)]
+    unrelated = [(code, f"T{n}", n, 0, 0, True) for code in ("S2", "S3") for n in (1, 2, 3)]
     assert rows[2:] == [("S1", "T3", 3, 0, 0, True), *unrelated]
     assert tuples(matching.match_stats(fitted, predictions)) == [(3, 3, 9, 7)]
 
@@ -82,14 +82,18 @@ def test_each_group_is_a_corpus_of_its_own(spark):
         "large": [(f"L{n}", f"lesion {n * n} of site {n % 7}") for n in range(90)],
         "small": [("A", "lesion 4 of site 2"), ("B", "marsh fever"), ("C", "fever")],
     }
-    frames = [categories(spark, *rows).selectExpr("*", f"'{g}' AS part") for g, rows in groups.items()]
+    frames = [
+        categories(spark, *rows).selectExpr("*", f"'{name}' AS part")
+        for name, rows in groups.items()
+    ]
     concepts = frames[0].union(frames[1])
     corpus = joint_corpus(concepts.where("row_no < 60"), concepts.where("row_no > 0"), ["part"])
     with configured(spark, {BLOCK_ENTRIES_SETTING: "1000"}):
         fitted = tfidf.fit_corpus(corpus, MatchSettings(max_features=70), ["part"])
         rows = records(matching.match_corpus(fitted).select(*PREDICTION_COLUMNS))
     lists = [records(frame) for frame in frames]
-    expected = [row for own in lists for row in slow.predictions(own[:60], own[1:], max_features=70)]
+    per_group = (slow.predictions(own[:60], own[1:], max_features=70) for own in lists)
+    expected = [row for group in per_group for row in group]
     assert_same_rows(rows, expected)
 
 
@@ -112,6 +116,6 @@ def test_codes_with_many_titles_get_their_best_score(spark):
             pair = source["code"], target["code"]
             best[pair] = max(best.get(pair, 0), score)
 
-    asked = spark.createDataFrame([*best, ("few", "unknown")], "source_code string, target_code string")
+    asked = spark.createDataFrame([*best, ("few", "unknown")], ["source_code", "target_code"])
     scored = pairs.score_code_pairs(tfidf.fit_corpus(joint_corpus(sources, targets)), asked)
     assert {row[:2]: row[2] for row in tuples(scored)} == pytest.approx(best)

@@ -46,7 +46,8 @@ def merged(tables_dir, classes):
     statuses = dict.fromkeys(old, "retired") | dict.fromkeys(new, "added")
     for code in old.keys() & new.keys():
         statuses[code] = "unchanged" if meaning(old[code]) == meaning(new[code]) else "changed"
-    return [{"code": code, **state, "status": statuses[code]} for code, state in (old | new).items()]
+    newest = old | new
+    return [{"code": code, **state, "status": statuses[code]} for code, state in newest.items()]
 
 
 def _delivered_targets(files):

@@ -38,8 +38,8 @@ def test_documents_that_cannot_be_split_are_still_read_exactly(spark, tmp_path):
         "with space 100%.xml": document(class_xml("A", "a"), f"<!-- {hidden} {hidden} -->"),
         "nested.xml": document(class_xml("B", "b", inner=class_xml("C", "c"))),
         "entity.xml": f'<!DOCTYPE r [<!ENTITY d "dee">]><r>{class_xml("D", "&d;")}</r>'.encode(),
-        "latin.xml": document(class_xml("E", "é")).decode().replace("UTF-8", "latin1").encode("latin1"),
-        "wide.xml": document(class_xml("F", "f")).decode().replace("UTF-8", "UTF-16").encode("utf-16"),
+        "latin.xml": document(class_xml("E", "é"), encoding="ISO-8859-1"),
+        "wide.xml": document(class_xml("F", "f"), encoding="UTF-16"),
         "marked.xml": BOM.encode() + document(class_xml("G", "g")),
     }
     for name, content in documents.items():
@@ -181,7 +181,8 @@ def test_saving_a_run_again_replaces_that_run_only(spark, tmp_path):
 
 def test_a_half_written_run_is_invisible(spark, tmp_path):
     store = RunStore(spark, tmp_path)
-    with pytest.raises(InterruptedError), store.output("20270101_000000", PREDICTIONS).publishing() as folder:
+    versions = store.output("20270101_000000", PREDICTIONS)
+    with pytest.raises(InterruptedError), versions.publishing() as folder:
         (folder / "part-0.csv").write_text("source_code,tar")
         raise InterruptedError
     with pytest.raises(FileNotFoundError):

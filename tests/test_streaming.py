@@ -1,7 +1,6 @@
 """Every streaming job ends with the right table although it is stopped and fed out of order."""
 
 import itertools
-from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -35,7 +34,8 @@ def check(spark, odd_dir, tmp_path):
             if next(batches) == 2:
                 raise InterruptedError
 
-        with mock.patch.object(job, "store", store_then_stop), pytest.raises(StreamingQueryException):
+        job.store = store_then_stop
+        with pytest.raises(StreamingQueryException):
             catch_up(job.writer(read_feed(spark, feed, schema, files_per_batch=1)))
         assert next(batches) == 3
 
