@@ -11,7 +11,7 @@ from taxolink.operators.manifests import STAT_COLUMNS, manifest_fields
 from taxolink.operators.matching import match_corpus, match_stats
 from taxolink.operators.skew import split_join
 from taxolink.operators.tfidf import fit_corpus
-from taxolink.runtime import concurrently, empty_frame, materialize
+from taxolink.runtime import concurrently, empty_frame, materialize, write_through
 from taxolink.schemas import PREDICTION_COLUMNS
 from taxolink.settings import DEFAULT_SETTINGS, MatchSettings
 from taxolink.sources import deliveries
@@ -42,7 +42,8 @@ def match_deliveries(
     listing = deliveries.list_delivered_files(spark, inbox)
     if output.current():
         listing = split_join(listing, _summaries(output).select("delivery"), BY_DELIVERY, "anti")
-    files = materialize(read_files(listing, deliveries.is_named(*deliveries.INPUT_FILES)))
+    is_input = deliveries.is_named(*deliveries.INPUT_FILES)
+    files = write_through(read_files(listing, is_input), "delivered_files")
     if not files.isEmpty():
         with output.publishing() as folder:
             _process(files, folder, settings)

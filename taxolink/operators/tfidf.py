@@ -18,6 +18,8 @@ from taxolink.runtime import concurrently, materialize, spread, task_count
 from taxolink.settings import DEFAULT_SETTINGS, MatchSettings
 
 VECTOR_TYPE = "struct<grams: array<int>, weights: array<double>>"
+# Every partition sends its own most frequent grams to the one task that picks the vocabulary.
+_MAX_SHORTLISTS = 64
 
 
 def with_title_id(corpus: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -79,6 +81,8 @@ def fit_vocabulary(
         kept = top_per_group(materialize(frequencies), by, order, settings.max_features, "gram_id")
         kept = split_join(kept, sizes, by)
     else:
+        if task_count(corpus.sparkSession) > _MAX_SHORTLISTS:
+            frequencies = frequencies.repartition(_MAX_SHORTLISTS, "gram")
         kept = frequencies.orderBy(*order).limit(settings.max_features)
         # The window spans no more than the ``max_features`` rows that are left.
         gram_id = F.row_number().over(Window.orderBy(*order))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from taxolink.operators import concepts, manifests, truth
-from taxolink.runtime import concurrently, scratch_dir
+from taxolink.runtime import concurrently, scratch_dir, write_through
 from taxolink.sources import deliveries
 from taxolink.sources.classes import parse_classes
 from taxolink.sources.files import fingerprint_files
@@ -13,14 +13,8 @@ from taxolink.sources.screening import Screened
 from taxolink.sources.tables import Tables
 
 
-def _stored(table: DataFrame, name: str) -> DataFrame:
-    path = scratch_dir(table.sparkSession, name)
-    table.write.parquet(path)
-    return table.sparkSession.read.schema(table.schema).parquet(path)
-
-
 def _after_quarantine(screened: Screened, name: str) -> DataFrame:
-    _stored(screened.rejected, name)
+    write_through(screened.rejected, name)
     return screened.accepted
 
 
@@ -34,19 +28,19 @@ def load_source_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = parse_classes(Tables(spark, data_dir).read("source_classes"))
     return concurrently(
         spark,
-        lambda: _stored(parsed.accepted, "source_concepts"),
-        lambda: _stored(parsed.rejected, "ill_formed_classes"),
+        lambda: write_through(parsed.accepted, "source_concepts"),
+        lambda: write_through(parsed.rejected, "ill_formed_classes"),
     )[0]
 
 
 def load_target_tabulation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the all-text tabulation into a stored concept table."""
-    return _stored(Tables(spark, data_dir).targets, "target_concepts")
+    return write_through(Tables(spark, data_dir).targets, "target_concepts")
 
 
 def load_ground_truth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the mapping tables into a stored table of distinct true pairs."""
-    return _stored(truth.ground_truth(Tables(spark, data_dir).mapping), "ground_truth")
+    return write_through(truth.ground_truth(Tables(spark, data_dir).mapping), "ground_truth")
 
 
 def ground_truth_index(spark: SparkSession, data_dir: str) -> DataFrame:

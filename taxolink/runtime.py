@@ -73,6 +73,18 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def write_through(frame: DataFrame, purpose: str) -> DataFrame:
+    """Write ``frame`` as a Parquet table in the shared folder and read it from there.
+
+    A checkpoint inherits the size that Spark guessed for its plan, whereas a table has its true
+    size. That matters where a short listing grows into data that must not be broadcast.
+    """
+    spark = frame.sparkSession
+    path = scratch_dir(spark, purpose)
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A DataFrame without rows that the optimizer knows to be empty."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema

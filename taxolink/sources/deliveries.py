@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from taxolink.operators.concepts import target_concepts
 from taxolink.operators.skew import split_join
 from taxolink.operators.truth import ground_truth
-from taxolink.runtime import materialize
+from taxolink.runtime import write_through
 from taxolink.schemas import PREDICTION_COLUMNS, PREDICTION_TYPES
 from taxolink.sources import delimited
 from taxolink.sources.classes import is_well_formed, parse_documents
@@ -65,8 +65,8 @@ def list_delivered_files(spark: SparkSession, root: PathLike) -> DataFrame:
 def read_delivered_files(
     spark: SparkSession, root: PathLike, wanted: Column | None = None
 ) -> DataFrame:
-    """The checkpointed files in the subfolders of ``root``; only ``wanted`` ones are opened."""
-    return materialize(read_files(list_delivered_files(spark, root), wanted))
+    """A table of the files in the subfolders of ``root``; only ``wanted`` ones are opened."""
+    return write_through(read_files(list_delivered_files(spark, root), wanted), "delivered_files")
 
 
 def input_digests(files: DataFrame) -> DataFrame:
