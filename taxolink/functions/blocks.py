@@ -11,13 +11,15 @@ import pyarrow.compute as pc
 from taxolink.functions.scores import SCORE_STEPS
 
 # About how many scores and single products a task holds at a time.
-_STRIP_CELLS = 3_000_000
+_STRIP_CELLS = 6_000_000
 # A gram that more than this fraction of a block's pairs share is multiplied as a dense column.
 _DENSE_SHARE = 0.008
 # A gram that more than this fraction share is only bounded when pairs are screened.
-_COMMON_SHARE = 0.002
+_COMMON_SHARE = 0.0005
+# The bound is a sum over this many buckets of common grams.
+_BUCKETS = 96
 # Screening pays from this many candidates, for probes that leave at most this fraction of them.
-_SCREEN_FROM, _SCREEN_SURVIVORS = 1500, 0.08
+_SCREEN_FROM, _SCREEN_SURVIVORS = 1500, 0.04
 
 
 class Cells(NamedTuple):
@@ -84,9 +86,6 @@ class SparseBlock(NamedTuple):
         sums = np.add.reduceat(np.append(values, 0.0), self.offsets[:-1])
         return np.where(np.diff(self.offsets) > 0, sums, 0.0)
 
-    def lengths(self) -> np.ndarray:
-        return np.sqrt(self.row_sums(self.weights**2))
-
 
 def _offsets(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate(([0], np.cumsum(sizes)))
@@ -116,10 +115,10 @@ def top_cells(probes: pa.Array, candidates: pa.Array, k: int) -> Iterator[Cells]
     """Each probe's ``k`` best scores, best first and the earlier candidate first on a tie."""
     k = min(k, len(candidates))
 
-    def floors(_: np.ndarray, rare_scores: np.ndarray, complete: Callable) -> np.ndarray:
-        """The k-th best full score among the candidates that do best on rare grams."""
-        promising = best_cells(rare_scores, 3 * k + 5)
-        return _first_per_row(complete(promising), k).scores[k - 1 :: k]
+    def floors(_: np.ndarray, bounds: np.ndarray, rescore: Callable) -> np.ndarray:
+        """The k-th best exact score among the candidates with the highest bounds."""
+        promising = best_cells(bounds, 2 * k + 2)
+        return _first_per_row(rescore(promising), k).scores[k - 1 :: k]
 
     for found in _search(probes, candidates, floors):
         if isinstance(found, Cells):
@@ -134,8 +133,7 @@ def cells_from(probes: pa.Array, candidates: pa.Array, floors: np.ndarray) -> It
         if isinstance(found, Cells):
             yield found.take(found.scores >= floors[found.rows])
         else:
-            reached = found.scores >= floors[found.rows, None]
-            yield _cells_where(reached, found.scores).within(found.rows)
+            yield _cells_reaching(found.scores, floors[found.rows]).within(found.rows)
 
 
 def count_from(
@@ -196,62 +194,87 @@ class _SparseProduct:
     """
 
     def __init__(self, left: SparseBlock, right: SparseBlock, share: float):
-        n_grams = 1 + max(left.indexes.max(initial=0), right.indexes.max(initial=0))
-        in_left, in_right = (np.bincount(side.indexes, minlength=n_grams) for side in (left, right))
+        self.left, self.right = left, right
+        self.n_grams = 1 + max(left.indexes.max(initial=0), right.indexes.max(initial=0))
+        in_left, in_right = (np.bincount(b.indexes, minlength=self.n_grams) for b in (left, right))
         common = in_left * in_right > share * left.height * right.height
         rare = ~common & (in_left > 0) & (in_right > 0)
-        self.left, self.right, self.width = left.only(common), right.only(common), common.sum()
+        self.n_common = common.sum()
+        self.common_left, self.common_right = left.only(common), right.only(common)
         self.rare_left, self.postings = left.only(rare), right.only(rare).transposed(rare.sum())
         rare_hits = self.rare_left.row_sums(in_right[rare][self.rare_left.indexes])
-        self.row_costs = rare_hits + right.height + self.width
+        self.row_costs = right.height + rare_hits
 
     def in_full(self) -> Iterator[Strip]:
         """All scores, with the common grams multiplied as dense matrices."""
-        dense_right = self.right.dense(self.width).T
-        for rows in _strips(self.row_costs):
-            common_scores = self.left.take(rows).dense(self.width) @ dense_right
+        dense_right = self.common_right.dense(self.n_common).T
+        for rows in _strips(self.row_costs + self.n_common):
+            common_scores = self.common_left.take(rows).dense(self.n_common) @ dense_right
             yield Strip(rows, self._add_rare(rows, common_scores))
 
     def screened(self, floors: Callable) -> Generator[Cells, None, np.ndarray]:
-        """The scores that reach their floor, without multiplying most pairs' common grams.
+        """The scores that reach their floor, computed only where a cheap upper bound does.
 
-        Those grams are nearly all the work, yet by the Cauchy-Schwarz inequality they add at most
-        the product of their two lengths. Returns the rows for which that rules out too few pairs.
+        Returns the rows for which the bound rules out too few pairs; nothing is yielded for them.
         """
-        left_lengths, right_lengths = self.left.lengths(), self.right.lengths()
-        undecided = []
-        for rows in _strips(self.row_costs + _SCREEN_SURVIVORS * len(self.right.indexes)):
-            complete = functools.partial(self._add_common, rows)
-            rare_scores = self._add_rare(rows, np.zeros((len(rows), self.right.height)))
-            floor = floors(rows, rare_scores, complete) - 2 / SCORE_STEPS
-
-            possible = np.outer(left_lengths[rows], right_lengths) + rare_scores >= floor[:, None]
-            crowded = possible.sum(axis=1) > _SCREEN_SURVIVORS * self.right.height
-            possible[crowded] = False
+        left_lengths, right_lengths = self._bucket_lengths()
+        rounding_error = (np.diff(self.left.offsets) + _BUCKETS) * np.finfo(np.float32).eps
+        sizes, undecided = np.diff(self.right.offsets), []
+        affordable = _SCREEN_SURVIVORS * (sizes + 1).sum()
+        for rows in _strips(self.row_costs + affordable):
+            bounds = self._add_rare(rows, left_lengths[rows] @ right_lengths.T)
+            rescore = functools.partial(self._rescore, rows)
+            floor = floors(rows, bounds, rescore) - 2 / SCORE_STEPS
+            cells = _cells_reaching(bounds, floor - rounding_error[rows])
+
+            crowded = np.bincount(cells.rows, sizes[cells.columns] + 1, len(rows)) > affordable
             undecided.append(rows[crowded])
-
-            cells = complete(_cells_where(possible, rare_scores))
+            cells = rescore(cells.take(~crowded[cells.rows]))
             yield cells.take(cells.scores >= floor[cells.rows]).within(rows)
         return np.concatenate(undecided)
 
+    def _bucket_lengths(self) -> Iterator[np.ndarray]:
+        """For both blocks, the length of every row within each bucket of common grams.
+
+        By the Cauchy-Schwarz inequality, a bucket adds at most the product of two such lengths to
+        a score. That is closest when a bucket's grams occur together, as those of one word do, so
+        grams are bucketed in the order of their first appearance.
+        """
+        grams, weights = self.common_right.indexes, self.common_right.weights
+        debut = np.full(self.n_common, len(grams))
+        np.minimum.at(debut, grams, np.arange(len(grams)))
+        order = np.argsort(debut)
+        mass = _offsets(np.bincount(grams, weights**2, self.n_common)[order])
+        bucket = (mass[:-1] / mass[-1] * _BUCKETS).astype(int)[np.argsort(order)]
+        for block in (self.common_left, self.common_right):
+            cells = block.entry_rows() * _BUCKETS + bucket[block.indexes]
+            squares = np.bincount(cells, block.weights**2, block.height * _BUCKETS)
+            yield np.sqrt(squares).astype(np.float32).reshape(-1, _BUCKETS)
+
     def _add_rare(self, rows: np.ndarray, scores: np.ndarray) -> np.ndarray:
         own = self.rare_left.take(rows)
         hits = self.postings.take(own.indexes)
         sizes = np.diff(hits.offsets)
         cells = np.repeat(own.entry_rows() * self.right.height, sizes) + hits.indexes
-        np.add.at(scores.ravel(), cells, np.repeat(own.weights, sizes) * hits.weights)
+        products = np.multiply(np.repeat(own.weights, sizes), hits.weights, dtype=scores.dtype)
+        np.add.at(scores.ravel(), cells, products)
         return scores
 
-    def _add_common(self, rows: np.ndarray, cells: Cells) -> Cells:
-        own, theirs = self.left.take(rows).dense(self.width), self.right.take(cells.columns)
-        places = np.repeat(cells.rows * self.width, np.diff(theirs.offsets)) + theirs.indexes
-        common_scores = theirs.row_sums(own.take(places) * theirs.weights)
-        return cells._replace(scores=cells.scores + common_scores)
+    def _rescore(self, rows: np.ndarray, cells: Cells) -> Cells:
+        """The cells with their exact scores."""
+        own, theirs = self.left.take(rows), self.right.take(cells.columns)
+        # Grams that none of these rows has share column 0, which stays empty.
+        column = np.zeros(self.n_grams, np.int32)
+        column[own.indexes] = 1 + np.unique(own.indexes, return_inverse=True)[1]
+        dense = own._replace(indexes=column[own.indexes]).dense(column.max() + 1)
+        places = np.repeat(cells.rows * dense.shape[1], np.diff(theirs.offsets))
+        places += column.take(theirs.indexes)
+        return cells._replace(scores=theirs.row_sums(dense.take(places) * theirs.weights))
 
 
-def _cells_where(mask: np.ndarray, scores: np.ndarray) -> Cells:
-    cells = np.flatnonzero(mask)
-    return Cells(*np.divmod(cells, mask.shape[1]), scores.ravel()[cells])
+def _cells_reaching(scores: np.ndarray, floors: np.ndarray) -> Cells:
+    cells = np.flatnonzero(scores >= floors.astype(scores.dtype)[:, None])
+    return Cells(*np.divmod(cells, scores.shape[1]), scores.take(cells).astype(float))
 
 
 def _first_per_row(cells: Cells, k: int) -> Cells:
@@ -268,8 +291,8 @@ def best_cells(scores: np.ndarray, k: int) -> Cells:
     # score, so only the few cells that reach it have to be sorted.
     sets = min(width, 16 * k + 128)
     maxima = scores[:, : width - width % sets].reshape(height, -1, sets).max(axis=1)
-    floor = np.rint(np.partition(maxima, -k, axis=1)[:, -k] * SCORE_STEPS)
-    cells = _cells_where(scores >= ((floor - 1) / SCORE_STEPS)[:, None], scores)
+    floor = np.rint(np.partition(maxima, -k, axis=1)[:, -k].astype(float) * SCORE_STEPS)
+    cells = _cells_reaching(scores, (floor - 1) / SCORE_STEPS)
 
     # A title that resembles nothing ties with every candidate; the first k of a tie are enough.
     margin = np.rint(cells.scores * SCORE_STEPS) - floor[cells.rows]

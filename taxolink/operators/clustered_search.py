@@ -85,12 +85,18 @@ def approx_embedding_match(
     vectors: DataFrame,
     top_k: int = DEFAULT_SETTINGS.top_k,
     recall: float = 0.95,
-    cluster_size: int = 512,
+    cluster_size: int | None = None,
 ) -> DataFrame:
-    """About ``recall`` of each source code's nearest target codes, with their true cosines."""
+    """About ``recall`` of each source code's nearest target codes, with their true cosines.
+
+    By default clusters grow with the square root of the number of targets, up to the size at
+    which scoring a cluster costs as much as sending a source to it.
+    """
     spark = vectors.sparkSession
     sources, targets = side_vectors(vectors, SOURCE), side_vectors(vectors, TARGET)
-    n_clusters = min(targets.count() // cluster_size, _MAX_CLUSTERS)
+    n_targets = targets.count()
+    cluster_size = cluster_size or min(max(8 * math.isqrt(n_targets), 512), 4096)
+    n_clusters = min(n_targets // cluster_size, _MAX_CLUSTERS)
     if n_clusters < 2:
         return embedding_match(vectors, top_k)
 

@@ -86,7 +86,7 @@ def test_approx_match_finds_strong_matches(fitted, exact_matches, band_width):
     assert found >= 0.95 * sum(map(len, strong.values()))
 
 
-@pytest.mark.parametrize("cluster_size", [512, 64])
+@pytest.mark.parametrize("cluster_size", [None, 512, 64])
 def test_approx_embedding_match_finds_most_neighbours(spark, large_dir, cluster_size):
     vectors = embeddings.code_vectors(Tables(spark, large_dir).read("concept_vectors"), 32)
     exact = grouped(records(embeddings.embedding_match(vectors)), "source_code")
