@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -39,6 +40,10 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return builder.config(map={**SESSION_DEFAULTS, **(conf or {})}).getOrCreate()
 
 
+def _is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 @functools.cache
 def _single_machine_dir() -> tempfile.TemporaryDirectory:
     """A folder of this process's own making, removed again when the process ends."""
@@ -56,7 +61,7 @@ def shared_dir(spark: SparkSession) -> str:
             context.setCheckpointDir(configured)
             _applied_settings[context] = configured
         elif context.getCheckpointDir() is None:
-            if not context.master.startswith("local"):
+            if not _is_single_machine(spark):
                 raise RuntimeError(f"set {SHARED_DIR_SETTING} to a folder that all executors share")
             context.setCheckpointDir(_single_machine_dir().name)
         return context.getCheckpointDir()
@@ -93,9 +98,15 @@ def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 
 def task_count(spark: SparkSession) -> int:
-    """Enough tasks for every core, and no fewer than the session's shuffles use."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, spark.sparkContext.defaultParallelism)
+    """The number of tasks for a step whose partitions adaptive execution cannot merge.
+
+    On a cluster that is no fewer than the session's shuffles use. On a single machine, tasks
+    beyond its cores would only add overhead.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if _is_single_machine(spark):
+        return cores
+    return max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING)))
 
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables current.
 
-Each job offers ``writer(stream)``, to be started with any trigger, and ``read()`` for the table
+A job is run with ``start(stream, ...)`` or ``catch_up(stream)``, and ``read()`` gives its table
 as it stands. Spark's checkpoint replays an interrupted batch, and a replayed batch stores the
 same values under the same keys, so nothing is lost or counted twice. No job sets a watermark:
 edits count however late they arrive.

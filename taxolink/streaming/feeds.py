@@ -1,9 +1,8 @@
-"""Sources for the streaming jobs, and running a job until it has caught up."""
+"""The feeds that the streaming jobs read."""
 
 import math
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from taxolink.schemas import PREDICTION_SCHEMA
@@ -30,8 +29,3 @@ def replay(history: DataFrame, folder: PathLike, schema: str, batches: int = 3)
     writer = history.to(StructType.fromDDL(schema)).write
     writer.option("maxRecordsPerFile", math.ceil(history.count() / batches)).parquet(feed.path)
     return read_feed(spark, folder, schema, math.ceil(len(feed.find("*.parquet")) / batches))
-
-
-def catch_up(writer: DataStreamWriter) -> None:
-    """Process everything that has arrived so far, batch by batch, and stop."""
-    writer.trigger(availableNow=True).start().awaitTermination()

@@ -56,7 +56,17 @@ def test_a_damaged_class_costs_only_itself(spark, tmp_path):
     (tmp_path / "classes.xml").write_bytes(content.replace(b"BYTE", b"\xff"))
     concepts, rejected = classes.read_classes(spark, tmp_path)
     assert tuples(concepts, "code") == [("A",), ("C",)]
-    assert [text[:15] for (text,) in tuples(rejected, "class_xml")] == [cut[:15], '<Class code="D"']
+    texts = [text and text[:15] for (text,) in tuples(rejected, "class_xml")]
+    assert texts == [None, cut[:15], '<Class code="D"']
+
+
+def test_a_file_that_ends_early_or_is_no_xml_is_reported(spark, tmp_path):
+    (tmp_path / "early.xml").write_bytes(document(class_xml("A", "a")).replace(b"</ClaML>", b""))
+    (tmp_path / "other.xml").write_text("Code\tTitle")
+    (tmp_path / "empty.xml").write_bytes(document())
+    concepts, rejected = classes.read_classes(spark, tmp_path)
+    assert tuples(concepts, "code") == [("A",)]
+    assert [file[-9:] for file, _ in tuples(rejected)] == ["early.xml", "other.xml"]
 
 
 def test_ill_formed_rows_are_quarantined_with_number_and_text(spark):

@@ -10,7 +10,7 @@ from taxolink.plans import streams_sql
 from taxolink.sources.model import save_model
 from taxolink.sources.tables import Tables
 from taxolink.streaming.concepts import ConceptMatches, ConceptQuality, ConceptUpserts
-from taxolink.streaming.feeds import CHANGE_FEED, FILE_FEED, PREDICTION_FEED, catch_up, read_feed
+from taxolink.streaming.feeds import CHANGE_FEED, FILE_FEED, PREDICTION_FEED, read_feed
 from taxolink.streaming.intake import FileIntake
 from taxolink.streaming.runs import RunMetrics
 from tests.support import assert_same_rows, configured, records, run_sql, tuples
@@ -36,11 +36,11 @@ def check(spark, odd_dir, tmp_path):
 
         job.store = store_then_stop
         with pytest.raises(StreamingQueryException):
-            catch_up(job.writer(read_feed(spark, feed, schema, files_per_batch=1)))
+            job.catch_up(read_feed(spark, feed, schema, files_per_batch=1))
         assert next(batches) == 3
 
         resumed = new_job()
-        catch_up(resumed.writer(read_feed(spark, feed, schema, files_per_batch=1)))
+        resumed.catch_up(read_feed(spark, feed, schema, files_per_batch=1))
         assert_same_rows(records(resumed.read()), run_sql(odd_dir, statement))
         return resumed
 
