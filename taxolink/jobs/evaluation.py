@@ -1,11 +1,12 @@
 """Evaluation: from a saved run and the official mapping to metrics, details and a report."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from taxolink.jobs.inference import run_inference
 from taxolink.jobs.markdown import render_report
 from taxolink.operators import evaluation, report
-from taxolink.operators.skew import split_join
+from taxolink.operators.predictions import run_ids
 from taxolink.runtime import concurrently, materialize
 from taxolink.schemas import METRIC_COLUMNS, METRIC_SCHEMA
 from taxolink.settings import DEFAULT_GATES, DEFAULT_SETTINGS, MatchSettings, QualityGates
@@ -70,6 +71,7 @@ def _evaluate(
     with output.output(run_id, EVALUATION).publishing() as folder:
 
         def save_short_table(name: str, table: DataFrame) -> list:
+            """Write a report table, which has a few dozen rows, as one file and return them."""
             table = materialize(table.coalesce(1))
             csv_writer(table).save((folder / name).path)
             return table.collect()
@@ -100,7 +102,7 @@ def update_run_history(
     schema = f"run_id string, {METRIC_SCHEMA}, below_gate boolean"
     history = KeyedTable(predictions.sparkSession, history_dir, schema, ["run_id"])
     if history.exists() and not refresh:
-        predictions = split_join(predictions, history.read().select("run_id"), ["run_id"], "anti")
+        predictions = predictions.where(~F.col("run_id").isin(run_ids(history.read())))
     metrics = evaluation.metrics(evaluation.judge_lists(predictions, mapping))
     history.upsert(evaluation.with_gate(metrics, gates))
     return history.read()

@@ -23,9 +23,10 @@ from taxolink.operators.tfidf import FittedCorpus
 from taxolink.runtime import materialize
 
 _CELL_TITLES = 256
-# Measured sizes from which copying titles into more cells costs less than the scores it saves.
-PREFIX_FILTER_TITLES = 50_000
-WIDE_BAND_TITLES = 400_000
+# Numbers of titles, extrapolated from timings, from which copying each title into more cells
+# costs less than the scores that it saves.
+PREFIX_FILTER_TITLES = 600_000
+WIDE_BAND_TITLES = 900_000
 
 
 def _cells(keys: Column, n_cells: int) -> Column:

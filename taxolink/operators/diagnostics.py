@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from taxolink.functions.scores import band
 from taxolink.functions.text import is_filled
 from taxolink.operators import truth
-from taxolink.operators.concepts import CATEGORY, SOURCE, TARGET, both_sides, matchable
+from taxolink.operators.concepts import CATEGORY, both_sides, matchable
 from taxolink.operators.evaluation import (
     HEAD_LENGTH,
     first_correct_matches,
@@ -134,8 +134,14 @@ def error_breakdown(predictions: DataFrame, mapping: DataFrame, targets: DataFra
     """
     pairs = truth.true_pairs(mapping)
     member = F.explode(F.split("target_code", truth.COMPOUND_SEPARATORS)).alias("target_code")
-    members = pairs.select("source_code", member, F.lit(True).alias("is_member"))
-    members = members.where(is_filled("target_code")).distinct()
+    members = pairs.select("source_code", member, F.lit(False).alias("is_correct"))
+    # True for an official pair, false for a member of one, and absent for any other pair.
+    related = (
+        pairs.withColumn("is_correct", F.lit(True))
+        .unionByName(members.where(is_filled("target_code")))
+        .groupBy(*CODE_PAIR)
+        .agg(F.bool_or("is_correct").alias("is_correct"))
+    )
     on_offer = matchable(targets).where(is_filled("code")).selectExpr("code AS target_code")
     on_offer = on_offer.distinct().withColumn("on_offer", F.lit(True))
     reach = (
@@ -144,12 +150,12 @@ def error_breakdown(predictions: DataFrame, mapping: DataFrame, targets: DataFra
         .agg((F.count("on_offer") > 0).alias("is_reachable"))
     )
     lists = (
-        split_join(mark_correct(predictions, mapping), members, CODE_PAIR, "left")
+        split_join(predictions, related, CODE_PAIR, "left")
         .groupBy(*LIST_KEYS)
         .agg(
             F.min(list_entry("is_correct")).is_correct.alias("first_is_correct"),
             F.bool_or("is_correct").alias("any_correct"),
-            F.bool_or("is_member").alias("any_member"),
+            F.bool_or(~F.col("is_correct")).alias("any_member"),
         )
     )
     outcome = """CASE WHEN first_is_correct THEN 'top_hit'
@@ -189,23 +195,18 @@ def target_hubness(predictions: DataFrame, mapping: DataFrame) -> DataFrame:
     )
 
 
-def _ends(pairs: DataFrame, *columns: str) -> DataFrame:
-    """Each code pair once per side, as ``side`` and ``code``."""
-    ends = f"stack(2, '{SOURCE}', source_code, '{TARGET}', target_code) AS (side, code)"
-    return pairs.selectExpr(ends, *columns)
-
-
 def unmapped_concepts(
     sources: DataFrame, targets: DataFrame, mapping: DataFrame, run: DataFrame
 ) -> DataFrame:
     """The category codes of either side without an official partner, and what ``run`` offers."""
     categories = both_sides(sources, targets, "code", "kind")
     categories = categories.where(is_filled("code") & (F.col("kind") == CATEGORY))
+    covered = truth.pair_ends(truth.fully_coded(mapping), "true AS covered")
     proposals = truth.fully_coded(run).where("NOT abstain")
     proposals = proposals.groupBy(*CODE_PAIR).agg(F.max("score").alias("score"))
     return (
-        categories.unionByName(_ends(truth.fully_coded(mapping), "true AS covered"), True)
-        .unionByName(_ends(proposals, "score"), True)
+        categories.unionByName(covered, allowMissingColumns=True)
+        .unionByName(truth.pair_ends(proposals, "score"), allowMissingColumns=True)
         .groupBy("side", "code")
         .agg(
             F.expr("count(kind) > 0 AND count(covered) = 0 AS is_gap"),

@@ -67,8 +67,9 @@ def judge_lists(
         is_mapped, n_targets: As in :func:`mark_mapped`.
     """
     keys = [*by, "source_code"]
-    totals = (
+    findings = (
         mark_correct(predictions, mapping, by)
+        .where("is_correct OR abstain")
         .groupBy(*keys)
         .agg(
             F.bool_or("abstain").alias("any_abstained"),
@@ -77,7 +78,8 @@ def judge_lists(
     )
     in_order = F.sort_array(F.collect_list(F.struct("position", "target_code")))
     heads = list_heads(predictions, by).groupBy(*keys).agg(in_order.target_code.alias("predicted"))
-    return mark_mapped(totals.join(heads, keys, "left"), mapping, by).selectExpr(
+    lists = heads.join(findings, keys, "left").fillna(False, ["any_abstained"])
+    return mark_mapped(lists, mapping, by).selectExpr(
         "*",
         "first_correct IS NOT NULL AS is_matched",
         "nullif(array_position(predicted, first_correct.target_code), 0) AS hit_position",

@@ -29,6 +29,11 @@ def list_entry(*extra: Column | str) -> Column:
     return F.struct("rank", (-F.col("score")).alias("lead"), "target_code", "score", *extra)
 
 
+def run_ids(rows: DataFrame) -> list[str]:
+    """The distinct run ids. They are few, and as constants in a filter they prune a scan."""
+    return [row.run_id for row in rows.select("run_id").distinct().collect()]
+
+
 def newest_runs(predictions: DataFrame, count: int = 1) -> list[str]:
     """The greatest run ids, newest first."""
     runs = predictions.select("run_id").distinct().orderBy(F.desc("run_id"))

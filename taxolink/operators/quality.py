@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from taxolink.functions import text
 from taxolink.operators import truth
-from taxolink.operators.concepts import CATEGORY, SOURCE, TARGET
+from taxolink.operators.concepts import CATEGORY, SOURCE, TARGET, both_sides
 from taxolink.operators.manifests import parse_manifests, run_recipes
 from taxolink.operators.predictions import LIST_KEYS
-from taxolink.operators.skew import split_join
+from taxolink.operators.skew import bounded_join, split_join
 from taxolink.runtime import materialize
 from taxolink.schemas import CODE_PAIR, require_prediction_types
 
@@ -77,6 +77,49 @@ def audit_ground_truth(mapping: DataFrame, sources: DataFrame, targets: DataFram
     return faulty.select(*CODE_PAIR, "source_status", "target_status")
 
 
+def mapping_conflicts(mapping: DataFrame, best_origin: str) -> DataFrame:
+    """The sources on which the two mapping files contradict their purpose or each other.
+
+    The file ``best_origin`` should name one target per source (else ``several_best``). If
+    the other file has the source, it should include that target (else ``best_not_listed``).
+    """
+    is_best = F.col("origin") == best_origin
+    per_source = (
+        truth.fully_coded(mapping)
+        .groupBy(*CODE_PAIR)
+        .agg(F.bool_or(is_best).alias("best"), F.bool_or(~is_best).alias("listed"))
+        .groupBy("source_code")
+        .agg(
+            F.count_if("best").alias("n_best"),
+            F.count_if("listed").alias("n_listed"),
+            F.expr("count_if(best AND listed) AS n_shared"),
+        )
+    )
+    conflict = """CASE WHEN n_best > 1 THEN 'several_best'
+                       WHEN n_listed > 0 AND n_shared < n_best THEN 'best_not_listed' END"""
+    return per_source.withColumn("conflict", F.expr(conflict)).where("conflict IS NOT NULL")
+
+
+def withdrawn_codes(predictions: DataFrame, sources: DataFrame, targets: DataFrame) -> DataFrame:
+    """The codes that saved runs use but the loaded taxonomies lack, and how much they are used."""
+    uses = (
+        truth.pair_ends(predictions, "run_id")
+        .where(text.is_filled("code"))
+        .groupBy("side", "code", "run_id")
+        .count()
+    )
+    known = both_sides(sources, targets, "code").distinct()
+    return (
+        uses.join(known, ["side", "code"], "anti")
+        .groupBy("side", "code")
+        .agg(
+            F.sum("count").alias("n_rows"),
+            F.count("*").alias("n_runs"),
+            F.max("run_id").alias("last_run_id"),
+        )
+    )
+
+
 def _join_spans(spans: DataFrame, *keys: Column | str) -> DataFrame:
     """Combine summaries of disjoint rank ranges of a list into a summary of their union."""
     joined = spans.groupBy(*keys).agg(
@@ -149,12 +192,12 @@ def verify_repeat_runs(predictions: DataFrame, manifests: DataFrame) -> DataFram
         )
         .where("run_id != baseline_run_id")
     )
-
+    n_repeats = repeats.count()
     content = [*CODE_PAIR, "rank", "abstain", "score", "probability"]
 
     def tally(runs: DataFrame, copies: str) -> DataFrame:
         return (
-            split_join(predictions, runs, ["run_id"])
+            bounded_join(predictions, runs, ["run_id"], n_repeats)
             .withColumns({name: F.round(name, 9) for name in ("score", "probability")})
             .groupBy("run_id", "baseline_run_id", *content)
             .agg(F.count("*").alias(copies))
@@ -191,7 +234,7 @@ def reconcile_runs(predictions: DataFrame, manifests: DataFrame) -> DataFrame:
         "manifest.stats.total_predictions AS claimed_rows",
     )
     observed = (
-        split_join(predictions, recorded, ["run_id"], "left")
+        bounded_join(predictions, recorded, ["run_id"], manifests.count(), "left")
         .groupBy("run_id")
         .agg(
             F.expr("count(*) AS n_rows"),

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxolink.functions.text import is_filled
+from taxolink.operators.concepts import SOURCE, TARGET
 from taxolink.operators.skew import first_per_key
 from taxolink.schemas import CODE_PAIR, MAPPING_COLUMNS, require_columns
 
@@ -50,6 +51,12 @@ def fully_coded(pairs: DataFrame) -> DataFrame:
     return pairs.where(is_filled("source_code") & is_filled("target_code"))
 
 
+def pair_ends(pairs: DataFrame, *columns: str) -> DataFrame:
+    """Each code pair once per end, as ``side`` and ``code``, followed by ``columns``."""
+    ends = f"stack(2, '{SOURCE}', source_code, '{TARGET}', target_code) AS (side, code)"
+    return pairs.selectExpr(ends, *columns)
+
+
 def ground_truth_index(mapping: DataFrame) -> DataFrame:
     """Each source code's distinct targets as a sorted array, and their number."""
     return (

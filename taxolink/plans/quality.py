@@ -33,6 +33,17 @@ def audit_ground_truth(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.audit_ground_truth(tables.mapping, tables.sources, tables.targets)
 
 
+def mapping_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sources on which the one-target and the all-targets mapping disagree."""
+    return quality.mapping_conflicts(Tables(spark, data_dir).mapping, best_origin="map_single")
+
+
+def withdrawn_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The codes in saved predictions that the loaded taxonomies no longer have."""
+    tables = Tables(spark, data_dir)
+    return quality.withdrawn_codes(tables.predictions, tables.sources, tables.targets)
+
+
 def validate_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per saved run, the rows and lists that break the output rules."""
     return quality.validate_predictions(Tables(spark, data_dir).predictions)

@@ -3,6 +3,7 @@
 from taxolink.plans.common_sql import (
     GROUND_TRUTH,
     MANIFESTS,
+    MAPPING_ROWS,
     PREDICTIONS,
     SOURCES,
     TARGETS,
@@ -48,6 +49,29 @@ SELECT * FROM (SELECT source_code, target_code, {_end_status("source")}, {_end_s
 WHERE source_status <> 'ok' OR target_status <> 'ok'
 """
 
+MAPPING_CONFLICTS = f"""
+SELECT source_code, len(best) AS n_best, len(listed) AS n_listed,
+       len(list_intersect(best, listed)) AS n_shared,
+       CASE WHEN n_best > 1 THEN 'several_best'
+            WHEN n_listed > 0 AND NOT list_has_all(listed, best) THEN 'best_not_listed'
+       END AS conflict
+FROM (SELECT source_code,
+             coalesce(list(DISTINCT target_code) FILTER (origin = 'map_single'), []) AS best,
+             coalesce(list(DISTINCT target_code) FILTER (origin = 'map_multiple'), []) AS listed
+      FROM ({MAPPING_ROWS}) WHERE source_code <> '' AND target_code <> '' GROUP BY source_code)
+WHERE conflict IS NOT NULL
+"""
+
+WITHDRAWN_CODES = """
+SELECT side, code, count(*) AS n_rows, count(DISTINCT run_id) AS n_runs, max(run_id) AS last_run_id
+FROM (SELECT 'source' AS side, source_code AS code, run_id
+      FROM saved_predictions ANTI JOIN source_concepts c ON c.code = source_code
+      UNION ALL
+      SELECT 'target', target_code, run_id
+      FROM saved_predictions ANTI JOIN target_tabulation c ON c.code = target_code)
+WHERE code <> '' GROUP BY side, code
+"""
+
 VALIDATE_PREDICTIONS = f"""
 WITH placed AS (
     SELECT *, row_number() OVER list AS pos, score - lag(score) OVER list AS rise

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxolink.operators.evaluation import mark_correct, rate
-from taxolink.operators.predictions import LIST_KEYS, list_entry
+from taxolink.operators.predictions import LIST_KEYS, list_entry, run_ids
 from taxolink.operators.truth import true_pairs
 from taxolink.runtime import materialize
 from taxolink.schemas import CODE_PAIR
@@ -44,8 +44,7 @@ class RunMetrics(StreamingJob):
         )
 
     def store(self, batch: DataFrame) -> None:
-        stored = self._lists.upsert(batch)
-        touched = [row.run_id for row in stored.select("run_id").distinct().collect()]
+        touched = run_ids(self._lists.upsert(batch))
         self._metrics.upsert(
             self._lists.read()
             .where(F.col("run_id").isin(touched))

@@ -81,6 +81,8 @@ MAP_SINGLE = [
     ("a ", "1A", "Padded lesion", "Marsh fever"),
     ("NA", "null", "NA", "null"),
     ("U1", "4U", "", ""),
+    ("U1", "4V", "", ""),
+    ("D3", "5D2", "Deep lesion 3", "Deep damage 2"),
 ]
 MAP_MULTIPLE = [
     ("A", "1A", "From the second file", "From the second file"),

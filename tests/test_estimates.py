@@ -22,7 +22,7 @@ from taxolink.plans import (
     predictions,
 )
 from taxolink.sources.tables import Tables
-from tests.support import assert_same_rows, official_pairs, records, run_sql, stored
+from tests.support import assert_same_rows, configured, official_pairs, records, run_sql, stored
 
 
 @pytest.fixture(scope="module")
@@ -232,7 +232,8 @@ def test_learned_words_beat_plain_matching_on_held_out_sources(spark, large_dir,
 
 
 def test_calibration_equals_pooling_adjacent_violators(spark, tables_dir):
-    rows = records(learning.calibrate_scores(spark, str(tables_dir)))
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        rows = records(learning.calibrate_scores(spark, str(tables_dir)))
     pairs = official_pairs(tables_dir)
     mapped = {source for source, _ in pairs}
     for row in rows:

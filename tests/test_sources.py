@@ -221,3 +221,4 @@ def test_a_keyed_table_keeps_the_winning_row_through_compaction(spark, tmp_path)
         table.upsert(spark.createDataFrame([row], schema))
     assert tuples(table.read()) == [("a", 2, "newest"), ("b", 1, "again")]
     assert not any("v000001" in path for path in table.read().inputFiles())
+    assert [path[-7:] for path in table.superseded()] == ["v000001", "v000002", "v000003"]
