@@ -5,9 +5,10 @@ The job has no way to reach the official mapping, which keeps its evaluation hon
 
 import hashlib
 import itertools
+import logging
 import posixpath
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxolink.operators.concepts import joint_corpus
@@ -22,6 +23,8 @@ from taxolink.sources.folders import Folder, PathLike
 from taxolink.sources.runs import PREDICTIONS, QUARANTINE, RunStore
 from taxolink.sources.tabulation import read_tabulation
 
+_log = logging.getLogger(__name__)
+
 
 def _input_names(*inputs: Folder) -> list[str]:
     """The inputs' base names, or their full paths where those would be the same."""
@@ -46,6 +49,13 @@ def _claim_run(store: RunStore, request: tuple, run_id: str | None, last_output:
     return run_id
 
 
+def _quarantine(ill_formed: DataFrame, store: RunStore, run_id: str) -> None:
+    with store.output(run_id, QUARANTINE).publishing() as folder:
+        ill_formed.write.json(folder.path)
+    if count := store.spark.read.text(folder.path).count():
+        _log.warning("%d ill-formed classes or files were set aside in %s", count, folder.path)
+
+
 def run_inference(
     spark: SparkSession,
     classes_path: PathLike,
@@ -91,12 +101,11 @@ def run_inference(
         return run_id
 
     sources, ill_formed = read_classes(spark, classes_path)
-    with store.output(run_id, QUARANTINE).publishing() as folder:
-        fitted, _ = concurrently(
-            spark,
-            lambda: fit_corpus(joint_corpus(sources, targets), settings),
-            lambda: ill_formed.write.json(folder.path),
-        )
+    fitted, _ = concurrently(
+        spark,
+        lambda: fit_corpus(joint_corpus(sources, targets), settings),
+        lambda: _quarantine(ill_formed, store, run_id),
+    )
     predictions = materialize(match_corpus(fitted))
 
     entries = itertools.chain.from_iterable(zip(_input_names(*inputs), digests))

@@ -139,7 +139,8 @@ def input_digest(spark: SparkSession, path: PathLike) -> str:
 
     The digests of a folder's files are added up, so their names and order do not matter.
     """
-    files = fingerprint_files(spark, [path]).where(~F.col("file_path").rlike("(^|/)[_.]"))
+    is_data = (F.col("size_bytes") > 0) & ~F.col("file_path").rlike("(^|/)[_.]")
+    files = fingerprint_files(spark, [path]).where(is_data)
     sums = (
         f"sum(CAST(conv(substring(sha256, {start}, 16), 16, 10) AS decimal(20)))"
         for start in range(1, 64, 16)
@@ -147,5 +148,5 @@ def input_digest(spark: SparkSession, path: PathLike) -> str:
     combined = f"sha2(concat_ws(' ', {', '.join(sums)}), 256)"
     n_files, single, digest = files.selectExpr("count(*)", "max(sha256)", combined).first()
     if not n_files:
-        raise FileNotFoundError(f"no input file at {path}")
+        raise FileNotFoundError(f"no input data at {path}")
     return single if n_files == 1 else digest

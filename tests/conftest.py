@@ -1,13 +1,13 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from taxolink.plans.catalogue import all_plans
 from taxolink.runtime import build_session
 from tests.odd_tables import write_odd_tables
-
-# The tests run thousands of short stages, which never repay the optimizing compiler.
-JVM_OPTIONS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+from tests.support import records
 
 
 @pytest.fixture(scope="session")
@@ -18,7 +18,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "4",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": JVM_OPTIONS,
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.log.level": "ERROR",
         },
     )
@@ -41,3 +41,26 @@ def odd_dir(tmp_path_factory) -> Path:
 def tables_dir(request, data_root, odd_dir) -> Path:
     """Realistic tables, and small hand-made ones full of corner cases."""
     return odd_dir if request.param == "hand-made" else data_root / request.param
+
+
+def _plan_under_test(item: pytest.Function) -> str:
+    return item.callspec.params.get("plan_name", item.originalname.removeprefix("test_"))
+
+
+@pytest.fixture(scope="module")
+def plan_results(request, spark, tables_dir):
+    """The future rows of a module's plans, run side by side since each leaves most cores idle."""
+
+    def run(name):
+        return records(all_plans()[name](spark, str(tables_dir)))
+
+    selected = (item for item in request.session.items if item.path == request.path)
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in dict.fromkeys(map(_plan_under_test, selected))}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def plan_rows(request, plan_results) -> list[dict]:
+    """The rows of the plan that a test is named after or has as its ``plan_name``."""
+    return plan_results[_plan_under_test(request.node)].result()

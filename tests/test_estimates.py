@@ -21,6 +21,7 @@ from taxolink.plans import (
     matching_sql,
     predictions,
 )
+from taxolink.runtime import concurrently
 from taxolink.sources.tables import Tables
 from tests.support import assert_same_rows, configured, official_pairs, records, run_sql, stored
 
@@ -119,9 +120,13 @@ def test_results_repeat_whatever_the_held_out_mapping_says(spark, tables_dir, tm
             pq.write_table(table.filter(pa.array(visible)), tmp_path / path.name)
         else:
             (tmp_path / path.name).symlink_to(path)
-    rows = records(plan(spark, str(tables_dir)))
-    assert rows
-    assert_same_rows(records(plan(spark, str(tmp_path))), rows)
+    with_them, without_them = concurrently(
+        spark,
+        lambda: records(plan(spark, str(tables_dir))),
+        lambda: records(plan(spark, str(tmp_path))),
+    )
+    assert with_them
+    assert_same_rows(without_them, with_them)
 
 
 def test_run_profile_is_close(spark, tables_dir):

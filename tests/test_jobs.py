@@ -63,7 +63,7 @@ def text_of(folder, pattern):
     return "".join(path.read_bytes().decode() for path in sorted(folder.glob(pattern)))
 
 
-def test_inference_saves_predictions_manifest_and_quarantine(spark, inputs, runs):
+def test_inference_saves_predictions_manifest_and_quarantine(spark, inputs, runs, caplog):
     settings = MatchSettings(top_k=1, abstain_threshold=0.9)
     arguments = *taxonomies(inputs), runs, settings
     run_id = inference.run_inference(spark, *arguments, source_version="r1")
@@ -81,6 +81,7 @@ def test_inference_saves_predictions_manifest_and_quarantine(spark, inputs, runs
         "source_version": "r1",
     }
     assert "a & b" in text_of(runs, "*/quarantine/*/part-*")
+    assert "2 ill-formed classes or files" in caplog.text
 
 
 def test_inference_fails_before_writing_anything(spark, inputs, runs):
@@ -88,6 +89,9 @@ def test_inference_fails_before_writing_anything(spark, inputs, runs):
         inference.run_inference(spark, inputs / "absent.xml", inputs / "tabulation.txt", runs)
     with pytest.raises(ValueError, match="lacks the columns"):
         inference.run_inference(spark, inputs / "classes.xml", inputs / "map_single.txt", runs)
+    (inputs / "classes.xml").write_bytes(b"")
+    with pytest.raises(FileNotFoundError, match="no input data"):
+        inference.run_inference(spark, *taxonomies(inputs), runs)
     assert not runs.exists()
 
 

@@ -6,15 +6,9 @@ import unicodedata
 
 import pytest
 
-from taxolink.plans import ingest, jobs, quality
 from taxolink.schemas import MAPPING_COLUMNS, PREDICTION_COLUMNS
 from tests import brute_force as slow
-from tests.support import assert_same_rows, official_pairs, records, stored
-
-
-@pytest.fixture
-def check(spark, tables_dir):
-    return lambda plan, expected: assert_same_rows(records(plan(spark, str(tables_dir))), expected)
+from tests.support import assert_same_rows, official_pairs, stored
 
 
 @pytest.fixture
@@ -55,11 +49,11 @@ def _delivered_targets(files):
     return [slow.target_concept(*fields) for fields in rows]
 
 
-def test_load_source_classes(check, classes):
-    check(ingest.load_source_classes, classes)
+def test_load_source_classes(plan_rows, classes):
+    assert_same_rows(plan_rows, classes)
 
 
-def test_normalize_titles_strict(check, tables_dir, targets):
+def test_normalize_titles_strict(plan_rows, tables_dir, targets):
     expected = []
     for side, rows in (("source", stored(tables_dir, "source_concepts")), ("target", targets)):
         for row in rows:
@@ -74,10 +68,10 @@ def test_normalize_titles_strict(check, tables_dir, targets):
                     "title_bare": unicodedata.normalize("NFKD", bare),
                 }
             )
-    check(ingest.normalize_titles_strict, expected)
+    assert_same_rows(plan_rows, expected)
 
 
-def test_validate_input_files(check, deliveries):
+def test_validate_input_files(plan_rows, deliveries):
     names, expected = ["classes.xml", *slow.REQUIRED_HEADERS], []
     for delivery, files in deliveries.items():
         usable = [slow.is_usable(files, name) for name in names]
@@ -93,36 +87,36 @@ def test_validate_input_files(check, deliveries):
                     "can_evaluate": any(usable[2:]),
                 }
             )
-    check(quality.validate_input_files, expected)
+    assert_same_rows(plan_rows, expected)
 
 
-def test_read_class_files(check, deliveries):
+def test_read_class_files(plan_rows, deliveries):
     expected = [
         {"delivery": delivery, **concept}
         for delivery, files in deliveries.items()
         if slow.is_usable(files, "classes.xml")
         for concept in slow.document_concepts(files["classes.xml"])
     ]
-    check(ingest.read_class_files, expected)
+    assert_same_rows(plan_rows, expected)
 
 
-def test_read_tabulation_files(check, deliveries):
+def test_read_tabulation_files(plan_rows, deliveries):
     expected = [
         {"delivery": delivery, **concept}
         for delivery, files in deliveries.items()
         if slow.is_usable(files, "tabulation.txt")
         for concept in _delivered_targets(files)
     ]
-    check(ingest.read_tabulation_files, expected)
+    assert_same_rows(plan_rows, expected)
 
 
-def test_read_mapping_files(check, deliveries):
+def test_read_mapping_files(plan_rows, deliveries):
     expected = [
         {"delivery": delivery, **dict(zip(MAPPING_COLUMNS, fields))}
         for delivery, files in deliveries.items()
         for fields in slow.delivered_pairs(files).values()
     ]
-    check(ingest.read_mapping_files, expected)
+    assert_same_rows(plan_rows, expected)
 
 
 def _typed_prediction(fields):
@@ -136,7 +130,7 @@ def _typed_prediction(fields):
     return dict(zip(PREDICTION_COLUMNS, values)) if in_range else None
 
 
-def test_read_prediction_files(check, deliveries):
+def test_read_prediction_files(plan_rows, deliveries):
     expected = []
     for delivery, files in deliveries.items():
         named = (re.fullmatch(r"predictions_(\d{8}_\d{6})\.csv", name) for name in files)
@@ -146,14 +140,14 @@ def test_read_prediction_files(check, deliveries):
                 rows = filter(None, map(_typed_prediction, slow.split_records(content, ",")[1:]))
                 place = {"delivery": delivery, "run_id": run_id}
                 expected += [{**place, **row, "is_latest": run_id == max(runs)} for row in rows]
-    check(ingest.read_prediction_files, expected)
+    assert_same_rows(plan_rows, expected)
 
 
-def test_inference_job(check, classes, targets):
-    check(jobs.inference_job, slow.predictions(classes, targets))
+def test_inference_job(plan_rows, classes, targets):
+    assert_same_rows(plan_rows, slow.predictions(classes, targets))
 
 
-def test_match_and_evaluate(check, tables_dir, classes, targets):
+def test_match_and_evaluate(plan_rows, tables_dir, classes, targets):
     rows, pairs = slow.predictions(classes, targets), official_pairs(tables_dir)
     lists = slow.verdicts(rows, pairs)
     n = len(lists)
@@ -176,10 +170,10 @@ def test_match_and_evaluate(check, tables_dir, classes, targets):
         "abstained_pct": abstained / n,
         "missing_in_gt": list(n_true.values()).count(0),
     }
-    check(jobs.match_and_evaluate, [expected])
+    assert_same_rows(plan_rows, [expected])
 
 
-def test_match_deliveries(check, deliveries):
+def test_match_deliveries(plan_rows, deliveries):
     expected = []
     for delivery, files in deliveries.items():
         if not (slow.is_usable(files, "classes.xml") and slow.is_usable(files, "tabulation.txt")):
@@ -200,14 +194,14 @@ def test_match_deliveries(check, deliveries):
                 "exact_match_top1": sum(flags[0] for flags in lists) / n if judged else None,
             }
         )
-    check(jobs.match_deliveries, expected)
+    assert_same_rows(plan_rows, expected)
 
 
-def test_merge_source_release(check, merged):
-    check(jobs.merge_source_release, merged)
+def test_merge_source_release(plan_rows, merged):
+    assert_same_rows(plan_rows, merged)
 
 
-def test_rematch_changed_concepts(check, tables_dir, merged, targets):
+def test_rematch_changed_concepts(plan_rows, tables_dir, merged, targets):
     renewed = [row for row in merged if row["status"] in ("added", "changed")]
     corpus = slow.matchable(stored(tables_dir, "source_concepts") + targets)
-    check(jobs.rematch_changed_concepts, slow.predictions(renewed, targets, corpus))
+    assert_same_rows(plan_rows, slow.predictions(renewed, targets, corpus))

@@ -1,35 +1,19 @@
 """Every plan that has a DuckDB statement returns the same rows as that statement."""
 
 import importlib
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from taxolink.plans.catalogue import all_plans
-from tests.support import assert_same_rows, records, run_sql
+from tests.support import assert_same_rows, run_sql
 
-PLANS = all_plans()
 STATEMENTS = {
     name: statement
-    for name, plan in PLANS.items()
+    for name, plan in all_plans().items()
     if (statement := vars(importlib.import_module(f"{plan.__module__}_sql")).get(name.upper()))
 }
 
 
-@pytest.fixture(scope="module")
-def results(request, spark, tables_dir):
-    """The future rows of the selected plans, run side by side since each leaves cores idle."""
-
-    def run(name):
-        return records(PLANS[name](spark, str(tables_dir)))
-
-    selected = (item for item in request.session.items if item.path == request.path)
-    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
-    pool = ThreadPoolExecutor(4)
-    yield {name: pool.submit(run, name) for name in names}
-    pool.shutdown(cancel_futures=True)
-
-
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_plan_equals_its_sql(results, tables_dir, name):
-    assert_same_rows(results[name].result(), run_sql(tables_dir, STATEMENTS[name]))
+@pytest.mark.parametrize("plan_name", STATEMENTS)
+def test_plan_equals_its_sql(plan_rows, tables_dir, plan_name):
+    assert_same_rows(plan_rows, run_sql(tables_dir, STATEMENTS[plan_name]))

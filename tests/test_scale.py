@@ -6,9 +6,10 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from taxolink import runtime
-from taxolink.operators import components, hierarchy, skew
+from taxolink import MatchSettings, runtime
+from taxolink.operators import components, hierarchy, skew, tfidf
 from taxolink.plans import evaluation, matching, predictions
+from taxolink.sources.tables import Tables
 from tests.support import configured, records, tuples
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -62,6 +63,14 @@ def test_lists_are_cut_before_they_are_shuffled(spark, odd_dir, capsys, plan):
     assert ", Partial" in physical_plan(plan(spark, str(odd_dir)), capsys)
 
 
+def test_the_vocabulary_is_the_same_when_chosen_from_many_partitions(spark, odd_dir, capsys):
+    corpus, settings = Tables(spark, odd_dir).corpus, MatchSettings(max_features=100)
+    with mock.patch.object(tfidf, "task_count", return_value=10_000):
+        funnelled = tfidf.fit_vocabulary(corpus, settings)
+    assert ", 64), REPARTITION" in physical_plan(funnelled, capsys)
+    assert tuples(funnelled) == tuples(tfidf.fit_vocabulary(corpus, settings))
+
+
 def test_matching_forms_no_product_of_rows(spark, odd_dir, capsys):
     text = physical_plan(matching.match_concepts(spark, str(odd_dir)), capsys)
     assert "Cartesian" not in text
@@ -109,3 +118,12 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     session.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         runtime.shared_dir(session)
+
+
+def test_a_cluster_gets_as_many_tasks_as_its_shuffles():
+    session = mock.Mock()
+    session.conf.get.return_value, session.sparkContext.defaultParallelism = "4000", 8
+    session.sparkContext.master = "yarn"
+    assert runtime.task_count(session) == 4000
+    session.sparkContext.master = "local[8]"
+    assert runtime.task_count(session) == 8
