@@ -1,0 +1,55 @@
+"""Compressed bundles of arrays, so that a shuffle moves one row per recipient and not per word."""
+
+from collections.abc import Iterable
+
+import numpy as np
+import pyarrow as pa
+import zstandard
+
+PARCELS = "address long, parcel binary"
+
+# A byte plane of this length repays an entropy table of its own.
+_OWN_BLOCK_BYTES = 256
+
+
+def pack(*arrays: np.ndarray) -> bytes:
+    """Compress flat integer arrays, each as the byte planes that its values need."""
+    planes, header = [], [len(arrays)]
+    for array in arrays:
+        values = array if array.dtype == np.uint8 else array.astype("<u8")
+        width = (int(values.max(initial=0)).bit_length() + 7) // 8
+        header += [len(values), width]
+        planes += [values.view(np.uint8)[byte :: values.itemsize] for byte in range(width)]
+    planes.insert(0, np.array(header, "<u4").view(np.uint8))
+    stream = zstandard.ZstdCompressor(level=1).compressobj(sum(map(len, planes)))
+    parts = []
+    for plane in planes:
+        parts.append(stream.compress(plane.tobytes()))
+        if len(plane) >= _OWN_BLOCK_BYTES:
+            parts.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
+    return b"".join([*parts, stream.flush()])
+
+
+def unpack(parcel: bytes, raw: int = 0) -> list[np.ndarray]:
+    """The arrays of a parcel: the first ``raw`` as bytes, the others as signed 64-bit integers."""
+    data = np.frombuffer(zstandard.decompress(parcel), np.uint8)
+    at = 4 + 8 * int(data[:4].view("<u4")[0])
+    arrays = []
+    for length, width in data[4:at].view("<u4").reshape(-1, 2).tolist():
+        values = np.zeros(length, np.uint8 if len(arrays) < raw else "<i8")
+        for byte in range(width):
+            values.view(np.uint8)[byte :: values.itemsize] = data[at : at + length]
+            at += length
+        arrays.append(values)
+    return arrays
+
+
+def outgoing(parcels: Iterable[tuple[int, bytes]]) -> pa.Table:
+    """Addressed parcels as rows of the schema ``PARCELS``."""
+    rows = pa.array(list(parcels), pa.struct({"address": pa.int64(), "parcel": pa.binary()}))
+    return pa.Table.from_struct_array(rows)
+
+
+def incoming(rows: pa.Table, raw: int = 0) -> Iterable[list[np.ndarray]]:
+    """The contents of the parcels that reached one address."""
+    return (unpack(parcel.as_py(), raw) for parcel in rows["parcel"])
