@@ -41,7 +41,7 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 
 
 def _is_single_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 @functools.cache
