@@ -13,10 +13,15 @@ from pyspark.sql import functions as F
 from taxolink.llm.columns import in_fold
 from taxolink.llm.language import fit_language_model, identify_language
 from taxolink.llm.line_dedup import dedup_lines
+from taxolink.llm.minhash import NearDuplicateSettings
 from taxolink.llm.mixing import mix_sources
+from taxolink.llm.near_dedup import near_duplicate_groups
+from taxolink.llm.neighbours import OneBitIndex
 from taxolink.llm.packing import pack_documents
+from taxolink.llm.pitman_yor import score_texts
 from taxolink.llm.quality_rules import fit_quality_rules, judge_quality
 from taxolink.llm.substring_dedup import dedup_substrings
+from taxolink.llm.toxicity import fit_toxicity_model, score_toxicity
 from taxolink.sources.tables import Tables
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -36,6 +41,25 @@ def default_tokenizer() -> Path:
     return Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learned from labels not ``held_out`` and flagged from 0.7 on."""
+    docs, held_out = _documents(spark, data_dir), in_fold(3, 1)
+    model = fit_toxicity_model(docs, _labels(spark, data_dir, "toxic").where(~held_out))
+    return score_toxicity(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.7).cast("int").alias("predicted"),
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log-probability under a model of the six sevenths not ``held_out``."""
+    held_out = in_fold(7, 2).alias("held_out")
+    docs = _documents(spark, data_dir).select("doc_id", held_out, "text")
+    return score_texts(docs, ~F.col("held_out")).drop("text")
+
+
 def temperature_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """A training order of the corpus's own size in which small sources weigh more."""
     mixed = mix_sources(_documents(spark, data_dir).select("doc_id", "text", "source"))
@@ -72,7 +96,18 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words each document loses in 13-word windows seen before, and a digest of the rest."""
+    """The words each document loses in 13-word windows seen before, and a digest of the rest."""
     return dedup_substrings(_documents(spark, data_dir).select("doc_id", "text")).select(
         "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")
     )
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest other embeddings of each embedding whose id is a multiple of 100."""
+    vectors = Tables(spark, data_dir).read("embeddings")
+    return OneBitIndex.build(vectors).search(vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, linked at a shingle similarity of 0.85."""
+    return near_duplicate_groups(_documents(spark, data_dir), NearDuplicateSettings(min_percent=85))
