@@ -21,6 +21,11 @@ def records(frame: DataFrame) -> list[dict]:
 def tuples(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, as sorted tuples."""
     rows = (tuple(row.values()) for row in records(frame.select(*columns or frame.columns)))
+    return sorted_rows(rows)
+
+
+def sorted_rows(rows: Iterable[tuple]) -> list[tuple]:
+    """Tuples in the order of :func:`tuples`, nulls first."""
     return sorted(rows, key=_sort_key)
 
 
