@@ -70,14 +70,14 @@ class Corpus:
         def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for chunk in row_chunks(batches):
                 keys, times = np.unique(keys_of(chunk["text"]), return_counts=True)
-                again = times > 1
-                yield pa.record_batch({"key": keys[again].view(np.int64), "times": times[again]})
+                yield pa.record_batch({"key": keys.view(np.int64), "times": times})
 
         count = min(count, _MOST_FREQUENT_KEYS)
         share = max(count * _SURVEY_BYTES_PER_KEY, _LEAST_SURVEY_BYTES) / max(self.text_bytes, 1)
         sample = self.texts().where(F.pmod(F.xxhash64(*ROW_KEY), 1 << 40) < share * (1 << 40))
         totals = sample.mapInArrow(tally, "key long, times long").groupBy("key").sum("times")
-        top = totals.orderBy(F.desc("sum(times)"), "key").limit(count).select("key")
+        repeated = totals.toDF("key", "times").where("times > 1")
+        top = repeated.orderBy(F.desc("times"), "key").limit(count).select("key")
         return top.toArrow()["key"].to_numpy().view(np.uint64)
 
 

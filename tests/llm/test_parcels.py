@@ -1,0 +1,28 @@
+"""Parcels and chunks lose nothing."""
+
+import numpy as np
+import pyarrow as pa
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from taxolink.llm import chunks
+from taxolink.llm.parcels import pack, unpack
+from tests.llm.corpora import words
+
+
+@settings(deadline=None, database=None)
+@given(st.binary(max_size=600), st.lists(st.lists(st.integers(-(2**63), 2**63 - 1))))
+def test_a_parcel_round_trip(raw, lists):
+    parcel = pack(np.frombuffer(raw, np.uint8), *(np.array(own, np.int64) for own in lists))
+    data, *arrays = unpack(parcel, raw=1)
+    assert (data.tobytes(), [own.tolist() for own in arrays]) == (raw, lists)
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.text("ab é\t\n\v\f\r\x1c\x85\xa0", max_size=12)), st.integers(1, 40))
+def test_chunks_hold_every_word_in_order(texts, limit):
+    found = []
+    for chunk in chunks.text_chunks(pa.array(texts, pa.string()), limit):
+        split = chunks.split_words(chunk)
+        found += chunks.as_lists(split.vocabulary.take(split.ids), split.counts).to_pylist()
+    assert found == [words(text) for text in texts]
