@@ -5,11 +5,13 @@ from collections.abc import Iterable
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark.sql import DataFrame, GroupedData
 
-PARCELS = "address long, parcel binary"
+PARCELS = "address int, parcel binary"
 
 # A byte plane of this length repays an entropy table of its own.
 _OWN_BLOCK_BYTES = 256
+_MOST_TASKS = 200_000
 
 
 def pack(*arrays: np.ndarray) -> bytes:
@@ -46,10 +48,16 @@ def unpack(parcel: bytes, raw: int = 0) -> list[np.ndarray]:
 
 def outgoing(parcels: Iterable[tuple[int, bytes]]) -> pa.Table:
     """Addressed parcels as rows of the schema ``PARCELS``."""
-    rows = pa.array(list(parcels), pa.struct({"address": pa.int64(), "parcel": pa.binary()}))
+    rows = pa.array(list(parcels), pa.struct({"address": pa.int32(), "parcel": pa.binary()}))
     return pa.Table.from_struct_array(rows)
 
 
+def by_address(parcels: DataFrame, addresses: int) -> GroupedData:
+    """Group parcels by their addresses, which are dealt to tasks in turn to load them evenly."""
+    tasks = min(addresses, _MOST_TASKS)
+    return parcels.toDF("address", "parcel").repartitionById(tasks, "address").groupBy("address")
+
+
 def incoming(rows: pa.Table, raw: int = 0) -> Iterable[list[np.ndarray]]:
     """The contents of the parcels that reached one address."""
     return (unpack(parcel.as_py(), raw) for parcel in rows["parcel"])

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from taxolink.llm import chunks
 from taxolink.llm.bigrams import BOUNDARY, Bigrams, Dealer, words_and_pairs
 from taxolink.llm.corpus import Corpus
-from taxolink.llm.parcels import PARCELS, incoming, outgoing, pack
+from taxolink.llm.parcels import PARCELS, by_address, incoming, outgoing, pack
 from taxolink.llm.seating import TableSampler
 from taxolink.runtime import task_count
 
@@ -47,8 +47,8 @@ class PitmanYorSettings:
     counts. There is a shard for every ``shard_bytes`` of text.
     """
 
-    contexts: TableSampler = field(default_factory=lambda: TableSampler(0.8, 20.0))
-    parent: TableSampler = field(default_factory=lambda: TableSampler(0.5, 1.0))
+    contexts: TableSampler = field(default_factory=lambda: TableSampler(0.85, 50.0))
+    parent: TableSampler = field(default_factory=lambda: TableSampler(0.7, 1.0))
     chains: int = 3
     passes: int = 2
     sweeps: int = 3
@@ -274,15 +274,12 @@ def score_texts(
     empty texts are the end mark alone. Repeated rows all count and are all scored, as are rows
     without an id. Without training rows every token is the unknown word, of probability 1.
     """
-    corpus, tasks = Corpus(docs), task_count(docs.sparkSession)
-    shards = max(tasks, corpus.text_bytes // settings.shard_bytes)
+    corpus = Corpus(docs)
+    shards = max(task_count(docs.sparkSession), corpus.text_bytes // settings.shard_bytes)
     ledgers = -(-shards // _SHARDS_PER_LEDGER)
     common = corpus.frequent_keys(words_and_pairs, 16 * shards)
     texts = corpus.texts(F.coalesce(training, F.lit(False)).alias("training"))
 
-    def addressed(parcels: DataFrame):
-        return parcels.toDF("address", "parcel").repartition(tasks, "address").groupBy("address")
-
     def reseat(step: int, parcels: pa.Table, answers: pa.Table) -> pa.Table:
         shard = _Shard(parcels, common, settings)
         shard.listen(answers)
@@ -294,17 +291,19 @@ def score_texts(
         return shard.report(ledgers)
 
     def exchange(reports: DataFrame, step: int) -> DataFrame:
-        answers = addressed(reports).applyInArrow(lambda own: _settle(own, settings, step), PARCELS)
-        together = addressed(bigrams).cogroup(addressed(answers))
+        answers = by_address(reports, ledgers).applyInArrow(
+            lambda own: _settle(own, settings, step), PARCELS
+        )
+        together = by_address(bigrams, shards).cogroup(by_address(answers, shards))
         return together.applyInArrow(lambda own, heard: reseat(step + 1, own, heard), PARCELS)
 
     bigrams = texts.mapInArrow(Dealer(shards, common).send, PARCELS)
-    parcels = addressed(bigrams).applyInArrow(
+    parcels = by_address(bigrams, shards).applyInArrow(
         lambda own: _Shard(own, common, settings).report(ledgers), PARCELS
     )
     for step in range(settings.passes + 1):
         parcels = exchange(parcels, step)
-    scores = addressed(parcels).applyInArrow(_collect, _SCORES)
+    scores = by_address(parcels, ledgers).applyInArrow(_collect, _SCORES)
 
     perplexity = F.pow(10.0, -F.col("score") / F.col("n_tokens")).alias("perplexity")
     return corpus.with_findings(scores, F.struct(*scores.columns[2:], perplexity))
