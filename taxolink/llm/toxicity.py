@@ -1,8 +1,8 @@
 """Score toxicity with a linear classifier over naive Bayes scaled character n-grams.
 
-A text is the set of its n-grams, each valued at the log of how much more often toxic texts hold it
-than others do (Wang and Manning, ACL 2012). Logistic regression on those values lets a few telling
-n-grams decide, however long the text around them is.
+An n-gram's feature is its presence in a text, scaled by the log of how much more present it is in
+toxic texts than in others (Wang and Manning, ACL 2012). Presence rises from 0 towards 1 with the
+n-gram's count, more slowly in a long text, where a single match is more likely an accident.
 """
 
 from collections.abc import Callable, Iterator
@@ -18,12 +18,16 @@ from pyspark.sql import functions as F
 from taxolink.llm import chunks
 from taxolink.llm.columns import decodable, with_fields
 from taxolink.llm.corpus import labelled_sample
+from taxolink.llm.parcels import PARCELS, by_address, incoming, outgoing, pack
 from taxolink.runtime import materialize
 
-GRAM_LENGTHS = range(3, 7)
+GRAM_LENGTHS = range(4, 9)
 _HASH_BITS = 22
-_CHUNK_BYTES = 1 << 19
+_CHUNK_BYTES = 1 << 18
 _MULTIPLIER = np.uint32(0x9E3779B1)
+_COUNT_SLICES = 16
+# Presence is counted in whole steps, so that the order of a sum cannot matter.
+_STEPS = 64
 
 
 def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -45,15 +49,24 @@ def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield rows[: len(rolling)], (rolling >> (32 - _HASH_BITS)) * whole
 
 
-def _distinct(rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    cells = np.sort(rows.astype(np.int64) << _HASH_BITS | columns)
-    cells = cells[chunks.run_starts(cells)]
-    return cells >> _HASH_BITS, cells & ((1 << _HASH_BITS) - 1)
+def _presences(texts: pa.Array, found: list[tuple[np.ndarray, np.ndarray]]) -> tuple:
+    """Each distinct pair of a text and an n-gram that was found, and its presence in steps.
+
+    Half presence takes half an occurrence and one more per 1,500 characters, but never more than
+    four, so that no length of harmless text can drown an outburst.
+    """
+    parts = [rows.astype(np.int64) << _HASH_BITS | grams for rows, grams in found]
+    cells = np.sort(np.concatenate([np.zeros(0, np.int64), *parts]))
+    firsts = chunks.run_starts(cells)
+    counts, cells = np.diff(firsts, append=len(cells)), cells[firsts]
+    rows, grams = cells >> _HASH_BITS, cells & ((1 << _HASH_BITS) - 1)
+    half = np.minimum(0.5 + pc.utf8_length(texts).to_numpy() / 1_500, 4)
+    return rows, grams, (_STEPS * counts / (counts + half[rows])).astype(np.int32)
 
 
 @dataclass(frozen=True, eq=False)
 class ToxicityModel:
-    """Hashed n-grams, what the presence of each adds to the log-odds, and the log-odds without."""
+    """Hashed n-grams, the log-odds that each adds at full presence, and those without any."""
 
     grams: np.ndarray
     weights: np.ndarray
@@ -65,20 +78,20 @@ class ToxicityModel:
         columns[self.grams] = np.arange(1, len(self.grams) + 1)
         return columns
 
-    def present(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs of a text and one of the model's n-grams that it holds, as two indexes."""
-        rows, columns = [np.zeros(0, np.int32)], [np.zeros(0, np.int32)]
-        for own_rows, hashes in _grams(texts):
-            found = self._columns.take(hashes)
-            places = np.flatnonzero(found != 0)
-            rows.append(own_rows[places])
-            columns.append(found[places] - 1)
-        return _distinct(np.concatenate(rows), np.concatenate(columns))
+    def presences(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The indexes of each text and each of the model's n-grams in it, with their presence."""
+        found = []
+        for rows, hashes in _grams(texts):
+            columns = self._columns.take(hashes)
+            places = np.flatnonzero(columns != 0)
+            found.append((rows[places], columns[places] - 1))
+        return _presences(texts, found)
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """The chance that each text is toxic."""
-        rows, columns = self.present(texts)
-        return _sigmoid(self.bias + np.bincount(rows, self.weights[columns], len(texts)))
+        rows, columns, steps = self.presences(texts)
+        evidence = np.bincount(rows, self.weights[columns] * steps / _STEPS, len(texts))
+        return _sigmoid(self.bias + evidence)
 
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
@@ -86,32 +99,33 @@ def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
 
 
 def _class_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many of a task's clean and toxic texts hold each n-gram."""
-    counts = np.zeros((2, 1 << _HASH_BITS), np.int32)
+    """Every n-gram's total presence in a task's clean and toxic texts, a parcel per slice."""
+    counts = np.zeros(2 << _HASH_BITS, np.int32)
     for chunk in chunks.row_chunks(batches, _CHUNK_BYTES):
-        if found := list(_grams(chunk["text"])):
-            rows, grams = _distinct(*map(np.concatenate, zip(*found)))
-            cells = chunk["label"].to_numpy().astype(np.int64)[rows] << _HASH_BITS | grams
-            np.add.at(counts.reshape(-1), cells, np.int32(1))
-    grams = np.flatnonzero(counts[:, 1:].any(axis=0)) + 1
-    yield pa.record_batch({"gram": grams, "clean": counts[0, grams], "toxic": counts[1, grams]})
-
-
-def _log_count_ratios(examples: DataFrame, clean: int, toxic: int, count: int) -> pa.Table:
-    """The ``count`` n-grams whose ratio lies most surely away from zero, with that ``ratio``."""
-    prior = toxic / (clean + toxic)
-    in_toxic, in_clean = F.sum("toxic") + prior, F.sum("clean") + 1 - prior
-    ratio = F.log(in_toxic / toxic) - F.log(in_clean / clean)
-    return (
-        examples.mapInArrow(_class_counts, "gram long, clean int, toxic int")
-        .groupBy("gram")
-        .agg(ratio.alias("ratio"), F.sqrt(1 / in_toxic + 1 / in_clean).alias("error"))
-        .withColumn("sure", F.abs("ratio") - 2 * F.col("error"))
-        .where("sure > 0")
-        .orderBy(F.desc("sure"), "gram")
-        .limit(count)
-        .toArrow()
-    )
+        rows, grams, steps = _presences(chunk["text"], list(_grams(chunk["text"])))
+        np.add.at(counts, chunk["label"].to_numpy()[rows] << _HASH_BITS | grams, steps)
+    counts[:: 1 << _HASH_BITS] = 0
+    yield from outgoing(enumerate(map(pack, *counts.reshape(2, _COUNT_SLICES, -1)))).to_batches()
+
+
+def _log_count_ratios(examples: DataFrame, toxic_share: float, count: int) -> pa.Table:
+    """The ``count`` n-grams most tied to one class by a likelihood ratio, with their ``ratio``."""
+    prior = np.array([[1 - toxic_share], [toxic_share]])
+
+    def best_of_slice(parcels: pa.Table) -> pa.Table:
+        counts = sum(map(np.array, incoming(parcels)))
+        smoothed = counts / _STEPS + prior
+        lifts = np.log(smoothed / smoothed.sum(axis=0) / prior)
+        evidence = (smoothed * lifts).sum(axis=0)
+        best = np.argsort(-evidence, kind="stable")[:count]
+        best = best[counts[:, best].any(axis=0)]
+        grams = parcels["address"][0].as_py() * len(evidence) + best
+        ratios = lifts[1, best] - lifts[0, best]
+        return pa.table({"gram": grams, "ratio": ratios, "evidence": evidence[best]})
+
+    slices = by_address(examples.mapInArrow(_class_counts, PARCELS), _COUNT_SLICES)
+    best = slices.applyInArrow(best_of_slice, "gram long, ratio double, evidence double")
+    return best.orderBy(F.desc("evidence"), "gram").limit(count).toArrow()
 
 
 def _minimize(objective: Callable, start: np.ndarray, steps: int = 200) -> np.ndarray:
@@ -137,36 +151,33 @@ def _minimize(objective: Callable, start: np.ndarray, steps: int = 200) -> np.nd
     return point
 
 
-def _fit_weights(
-    present: pa.ListArray, labels: np.ndarray, ratios: np.ndarray, penalty: float
-) -> tuple[np.ndarray, float]:
-    """Ridge logistic regression on the scaled n-grams; returns weights times scales, and bias."""
-    rows, columns = present.value_parent_indices().to_numpy(), present.flatten().to_numpy()
+def _regress(features: np.ndarray, labels: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
+    """The weights and bias of a ridge logistic regression."""
 
     def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights, bias = point[:-1], point[-1]
-        log_odds = bias + np.bincount(rows, (weights * ratios)[columns], len(labels))
+        log_odds = features @ weights + bias
         errors = _sigmoid(log_odds) - labels
-        slopes = ratios * np.bincount(columns, errors[rows], len(ratios)) + penalty * weights
         value = (np.logaddexp(0, log_odds) - labels * log_odds).sum()
-        return value + penalty * weights @ weights / 2, np.append(slopes, errors.sum())
+        slopes = np.append(errors @ features + penalty * weights, errors.sum())
+        return value + penalty * weights @ weights / 2, slopes
 
-    best = _minimize(loss, np.zeros(len(ratios) + 1))
-    return best[:-1] * ratios, float(best[-1])
+    best = _minimize(loss, np.zeros(features.shape[1] + 1))
+    return best[:-1], float(best[-1])
 
 
 def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     sample_rows: int = 20_000,
-    features: int = 1_000,
-    penalty: float = 10.0,
+    features: int = 600,
+    penalty: float = 0.1,
 ) -> ToxicityModel:
     """Learn from at most ``sample_rows`` labelled documents, each distinct text counting once.
 
     ``labels`` has ``doc_id`` and ``label``, 1 for toxic and 0 for clean; other labels are ignored.
     Spark counts the n-grams and keeps the ``features`` most telling; the regression is then solved
-    on a collected table of at most ``sample_rows`` by ``features`` flags. Without examples of both
+    on a collected table of at most ``sample_rows`` by ``features`` bytes. Without examples of both
     kinds, the model gives every text the smoothed share of toxic examples.
     """
     sample = labelled_sample(docs, labels.where(F.col("label").isin(0, 1)), sample_rows)
@@ -175,20 +186,23 @@ def fit_toxicity_model(
     examples = materialize(examples.distinct()).coalesce(cores)
     clean, toxic = examples.selectExpr("count_if(label = 0)", "count_if(label = 1)").first()
     if not (clean and toxic):
-        return ToxicityModel(np.zeros(0, int), np.zeros(0), float(np.log((toxic + 1) / (clean + 1))))
+        log_odds = float(np.log((toxic + 1) / (clean + 1)))
+        return ToxicityModel(np.zeros(0, int), np.zeros(0), log_odds)
 
-    chosen = _log_count_ratios(examples, clean, toxic, features)
-    scaled = ToxicityModel(chosen["gram"].to_numpy(), chosen["ratio"].to_numpy(), 0.0)
+    chosen = _log_count_ratios(examples, toxic / (clean + toxic), features)
+    naive = ToxicityModel(chosen["gram"].to_numpy(), chosen["ratio"].to_numpy(), 0.0)
 
-    def flags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tabulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks.row_chunks(batches, _CHUNK_BYTES):
-            rows, columns = scaled.present(chunk["text"])
-            lists = chunks.as_lists(columns.astype(np.int32), np.bincount(rows, minlength=len(chunk)))
-            yield pa.record_batch({"label": chunk["label"], "present": lists})
-
-    table = examples.mapInArrow(flags, "label int, present array<int>").toArrow()
-    present, toxic_flags = table["present"].combine_chunks(), table["label"].to_numpy()
-    return ToxicityModel(scaled.grams, *_fit_weights(present, toxic_flags, scaled.weights, penalty))
+            rows, columns, steps = naive.presences(chunk["text"])
+            table = np.zeros((len(chunk), len(naive.grams) + 1), np.uint8)
+            table[rows, columns], table[:, -1] = steps, chunk["label"]
+            yield pa.record_batch({"row": [row.tobytes() for row in table]})
+
+    rows = sorted(examples.mapInArrow(tabulate, "row binary").toArrow()["row"].to_pylist())
+    table = np.frombuffer(b"".join(rows), np.uint8).reshape(len(rows), -1)
+    weights, bias = _regress(table[:, :-1] * (naive.weights / _STEPS), table[:, -1], penalty)
+    return ToxicityModel(naive.grams, weights * naive.weights, bias)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

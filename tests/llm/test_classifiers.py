@@ -37,7 +37,8 @@ def test_toxic_words_are_found_anywhere_in_a_text(spark):
     labels += [(1001, 0), (1002, 1), (1003, None), (None, 1), (9, 1), (1004, 7)]
     model = fit_toxicity_model(frame(spark, rows + rows[:9]), frame(spark, labels, LABELS))
 
-    toxic = [row for row in rows[400:] if row[0] % 5 == 0] + [(1, text(True, 200_000).upper())]
+    long_text = " ".join([text(False, 200_000), *INSULTS * 3]).upper()
+    toxic = [row for row in rows[400:] if row[0] % 5 == 0] + [(1, long_text)]
     clean = [row for row in rows[400:] if row[0] % 5] + odd_rows()
     scored = score_toxicity(frame(spark, toxic + clean), model)
     assert_extras_survive(scored)
