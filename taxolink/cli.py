@@ -9,10 +9,11 @@ from pyspark.sql import SparkSession
 from taxolink.jobs.deliveries import match_deliveries
 from taxolink.jobs.evaluation import match_and_evaluate, run_evaluation
 from taxolink.jobs.inference import run_inference
+from taxolink.jobs.outside import adopt_run, evaluate_outside_run
 from taxolink.plans.catalogue import all_plans
 from taxolink.runtime import build_session
 from taxolink.settings import DEFAULT_SETTINGS, MatchSettings
-from taxolink.sources.runs import RunStore, read_predictions
+from taxolink.sources.runs import RunStore
 
 Options = argparse.Namespace
 
@@ -37,8 +38,8 @@ def infer(spark: SparkSession, options: Options) -> dict:
 
 def evaluate(spark: SparkSession, options: Options) -> dict:
     """Evaluate a saved run against the official mapping."""
-    metrics = run_evaluation(spark, options.runs, options.mapping, options.output, options.run_id)
-    return metrics.first().asDict()
+    paths = options.runs, options.mapping, options.output
+    return run_evaluation(spark, *paths, options.run_id, options.multi_line).first().asDict()
 
 
 def run(spark: SparkSession, options: Options) -> dict:
@@ -49,10 +50,14 @@ def run(spark: SparkSession, options: Options) -> dict:
 
 def adopt(spark: SparkSession, options: Options) -> dict:
     """Save a prediction CSV that was made elsewhere as a run, so that it can be evaluated."""
-    store = RunStore(spark, options.runs)
-    run_id = options.run_id or store.new_run_id()
-    store.save_run(read_predictions(spark, options.predictions), run_id)
-    return {"run_id": run_id}
+    paths = options.predictions, options.runs, options.manifest
+    return {"run_id": adopt_run(spark, *paths, options.run_id)}
+
+
+def assess(spark: SparkSession, options: Options) -> dict:
+    """Evaluate a prediction CSV that was made elsewhere, under its own manifest."""
+    paths = options.predictions, options.mapping, options.output, options.manifest
+    return evaluate_outside_run(spark, *paths, options.run_id, options.multi_line).first().asDict()
 
 
 def deliveries(spark: SparkSession, options: Options) -> dict:
@@ -94,22 +99,26 @@ def _parser() -> argparse.ArgumentParser:
     evaluating = command(evaluate, "runs", "mapping")
     running = command(run, "classes", "tabulation", "mapping", "runs")
     adopting = command(adopt, "predictions", "runs")
+    assessing = command(assess, "predictions", "mapping", "output")
     delivering = command(deliveries, "inbox", "output")
     querying = command(query, "tables", "output")
 
     querying.add_argument("name", choices=all_plans(), metavar="name", help="one of %(choices)s")
     evaluating.add_argument("--output", help="folder for the results (default: beside the run)")
     evaluating.add_argument("--run-id", help="run to evaluate (default: the latest)")
-    for subparser in (inferring, running, adopting):
+    for subparser in (inferring, running, adopting, assessing):
         subparser.add_argument("--run-id", help="UTC time as yyyyMMdd_HHmmss (default: now)")
     for subparser in (inferring, running):
         subparser.add_argument("--source-version", help="name of the source release")
         subparser.add_argument("--target-version", help="name of the target release")
+    for subparser in (adopting, assessing):
+        subparser.add_argument("--manifest", help="JSON file that describes the predictions")
+    for subparser in (inferring, evaluating, running, assessing):
         subparser.add_argument(
             "--single-line-records",
             dest="multi_line",
             action="store_false",
-            help="no tabulation field holds a line break, so a large file can be split",
+            help="no field of a delimited file holds a line break, so a large file can be split",
         )
     for subparser in (inferring, running, delivering):
         usual = DEFAULT_SETTINGS

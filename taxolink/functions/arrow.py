@@ -21,10 +21,16 @@ def to_batch(rows: list[tuple], of_type: pa.StructType) -> pa.RecordBatch:
     return pa.RecordBatch.from_struct_array(pa.array(rows, of_type))
 
 
-def flat_map(frame: DataFrame, expand: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
+def flat_map(
+    frame: DataFrame,
+    expand: Callable[..., Iterable[tuple]],
+    schema: str,
+    batch_rows: int = _BATCH_ROWS,
+) -> DataFrame:
     """Replace each row by the tuples that ``expand`` yields for its column values.
 
-    Output leaves in batches of bounded size, however much a single row expands to.
+    Output leaves in batches of bounded size, however much a single row expands to. Lower
+    ``batch_rows`` where the tuples hold long lists.
     """
     output = row_type(schema)
 
@@ -35,7 +41,7 @@ def flat_map(frame: DataFrame, expand: Callable[..., Iterable[tuple]], schema: s
                 for row in expand(*values):
                     rows.append(row)
                     size += sum(len(value) for value in row if isinstance(value, (str, bytes)))
-                    if len(rows) >= _BATCH_ROWS or size >= _BATCH_BYTES:
+                    if len(rows) >= batch_rows or size >= _BATCH_BYTES:
                         yield to_batch(rows, output)
                         rows, size = [], 0
         if rows:

@@ -1,15 +1,17 @@
 """The crosswalk that users translate codes with: official pairs first, proposals for the rest."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxolink.functions.text import is_filled
 from taxolink.operators import truth
 from taxolink.operators.predictions import LIST_KEYS, list_entry
 from taxolink.operators.skew import last_per_key
+from taxolink.runtime import concurrently, empty_frame
 from taxolink.sources.folders import Folder, PathLike, Versions
 from taxolink.sources.keyed_table import KeyedTable
 
+_PAIR_SCHEMA = "source_code string, target_code string"
 _PROPOSAL_SCHEMA = "source_code string, run_id string, target_code string, score double"
 
 
@@ -28,29 +30,48 @@ def newest_proposals(predictions: DataFrame) -> DataFrame:
     return last_per_key(per_list, ["source_code"], ["run_id"])
 
 
+class Crosswalk:
+    """The stored crosswalk. Its two origins are kept apart, so a merge writes only its own runs."""
+
+    def __init__(self, spark: SparkSession, path: PathLike):
+        self._spark, root = spark, Folder(spark, path)
+        self._official = Versions(root / "official")
+        self._proposals = KeyedTable(
+            spark, (root / "proposals").path, _PROPOSAL_SCHEMA, ["source_code"], ["run_id"]
+        )
+
+    def replace_official(self, mapping: DataFrame) -> None:
+        """Store the distinct pairs of non-blank codes of a mapping as the official ones."""
+        with self._official.publishing() as folder:
+            truth.true_pairs(truth.fully_coded(mapping)).write.parquet(folder.path)
+
+    def merge_runs(self, predictions: DataFrame) -> None:
+        """Take in runs, in any order and any number of times; a source's newest run counts."""
+        self._proposals.upsert(newest_proposals(predictions))
+
+    def read(self) -> DataFrame:
+        """Every pair with its ``origin``, and for a predicted one its ``run_id`` and ``score``."""
+        official = empty_frame(self._spark, _PAIR_SCHEMA)
+        if version := self._official.current():
+            official = self._spark.read.schema(_PAIR_SCHEMA).parquet(version.path)
+        predicted = (
+            self._proposals.read()
+            .where("target_code IS NOT NULL")
+            .join(official.select("source_code").distinct(), "source_code", "anti")
+            .withColumn("origin", F.lit("predicted"))
+        )
+        marked = official.withColumn("origin", F.lit("official"))
+        return marked.unionByName(predicted, allowMissingColumns=True)
+
+
 def publish_crosswalk(
     predictions: DataFrame, mapping: DataFrame, output_dir: PathLike
 ) -> DataFrame:
-    """Merge any number of runs into the stored proposals and publish the crosswalk anew.
-
-    A source keeps the proposal of its newest run, so runs can be merged in any order and any
-    number of times.
-    """
-    spark = predictions.sparkSession
-    root = Folder(spark, output_dir)
-    proposals = KeyedTable(
-        spark, (root / "proposals").path, _PROPOSAL_SCHEMA, ["source_code"], precedence=["run_id"]
-    )
-    proposals.upsert(newest_proposals(predictions))
-
-    official = truth.true_pairs(truth.fully_coded(mapping)).withColumn("origin", F.lit("official"))
-    predicted = (
-        proposals.read()
-        .where("target_code IS NOT NULL")
-        .join(official.select("source_code").distinct(), "source_code", "anti")
-        .withColumn("origin", F.lit("predicted"))
+    """Store both a mapping and runs in the :class:`Crosswalk` at ``output_dir``, and read it."""
+    crosswalk = Crosswalk(predictions.sparkSession, output_dir)
+    concurrently(
+        predictions.sparkSession,
+        lambda: crosswalk.replace_official(mapping),
+        lambda: crosswalk.merge_runs(predictions),
     )
-    crosswalk = official.unionByName(predicted, allowMissingColumns=True)
-    with Versions(root / "crosswalk").publishing() as folder:
-        crosswalk.write.parquet(folder.path)
-    return spark.read.schema(crosswalk.schema).parquet(folder.path)
+    return crosswalk.read()

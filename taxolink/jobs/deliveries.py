@@ -9,14 +9,14 @@ from taxolink.operators import evaluation
 from taxolink.operators.concepts import joint_corpus
 from taxolink.operators.manifests import STAT_COLUMNS, manifest_fields
 from taxolink.operators.matching import match_corpus, match_stats
+from taxolink.operators.quality import concept_warnings
 from taxolink.operators.skew import split_join
 from taxolink.operators.tfidf import fit_corpus
-from taxolink.runtime import concurrently, empty_frame, materialize, write_through
+from taxolink.runtime import concurrently, empty_frame, materialize, spread
 from taxolink.schemas import PREDICTION_COLUMNS
 from taxolink.settings import DEFAULT_SETTINGS, MatchSettings
-from taxolink.sources import deliveries
 from taxolink.sources.delimited import csv_writer
-from taxolink.sources.files import read_files
+from taxolink.sources.deliveries import DeliveredInputs, list_delivered_files
 from taxolink.sources.folders import Folder, PathLike, Versions
 from taxolink.sources.runs import RUN_ID_FORMAT
 
@@ -34,19 +34,18 @@ def match_deliveries(
     """Match and evaluate the deliveries in ``inbox`` not yet done; return one row for each done.
 
     Each delivery gets a vocabulary of its own. A call publishes one version below ``output_dir``
-    with ``predictions``, ``manifests``, ``summary`` and the ``validation`` of the files. These are
-    tables keyed by delivery, as a folder for each would mean millions of tiny files. Deliveries
-    that fail validation are tried again by the next call.
+    with ``predictions``, ``manifests``, ``summary``, concept ``warnings`` and the ``validation`` of
+    the files. These are tables keyed by delivery, as a folder for each would mean millions of tiny
+    files. Deliveries that fail validation are tried again by the next call.
     """
     output = Versions(Folder(spark, output_dir))
-    listing = deliveries.list_delivered_files(spark, inbox)
+    listing = list_delivered_files(spark, inbox)
     if output.current():
-        listing = split_join(listing, _summaries(output).select("delivery"), BY_DELIVERY, "anti")
-    is_input = deliveries.is_named(*deliveries.INPUT_FILES)
-    files = write_through(read_files(listing, is_input), "delivered_files")
-    if not files.isEmpty():
+        waiting = split_join(listing, _summaries(output).select("delivery"), BY_DELIVERY, "anti")
+        listing = materialize(spread(waiting, "uri"))
+    if not listing.isEmpty():
         with output.publishing() as folder:
-            _process(files, folder, settings)
+            _process(DeliveredInputs.read(listing), folder, settings)
     return _summaries(output)
 
 
@@ -57,22 +56,21 @@ def _summaries(output: Versions) -> DataFrame:
     return spark.read.schema(_SUMMARY_SCHEMA).parquet(*paths)
 
 
-def _process(files: DataFrame, folder: Folder, settings: MatchSettings) -> None:
-    validation = materialize(deliveries.validate_deliveries(files))
+def _process(inputs: DeliveredInputs, folder: Folder, settings: MatchSettings) -> None:
+    validation = materialize(inputs.validation())
     ready = validation.where("can_infer").select("delivery", "can_evaluate").distinct()
-    sources = deliveries.delivered_sources(files).accepted
-    targets = deliveries.delivered_targets(files).accepted
+    sources, targets = inputs.sources().accepted, inputs.targets().accepted
     corpus = split_join(joint_corpus(sources, targets, BY_DELIVERY), ready, BY_DELIVERY, "semi")
     fitted, mapping = concurrently(
         folder.spark,
         lambda: fit_corpus(corpus, settings, BY_DELIVERY),
-        lambda: materialize(deliveries.delivered_mappings(files).accepted),
+        lambda: materialize(inputs.mappings().accepted),
     )
     predictions = materialize(match_corpus(fitted).select("delivery", *PREDICTION_COLUMNS))
 
     stats = ready.join(match_stats(fitted, predictions), "delivery", "left").fillna(0, STAT_COLUMNS)
     run_id = datetime.now(UTC).strftime(RUN_ID_FORMAT)
-    manifests = stats.join(deliveries.input_digests(files), "delivery").select(
+    manifests = stats.join(inputs.digests(), "delivery").select(
         "delivery", *manifest_fields(run_id, settings, F.col("input_files"))
     )
     levelled = evaluation.at_nine_decimals(predictions)
@@ -88,11 +86,13 @@ def _process(files: DataFrame, folder: Folder, settings: MatchSettings) -> None:
         "IF(can_evaluate, coalesce(coverage, 0), NULL) AS coverage",
         "IF(can_evaluate, coalesce(exact_match_top1, 0), NULL) AS exact_match_top1",
     )
+    warnings = concept_warnings(sources, targets, BY_DELIVERY)
 
     concurrently(
         folder.spark,
         lambda: csv_writer(predictions).save((folder / "predictions").path),
         lambda: manifests.write.json((folder / "manifests").path),
         lambda: validation.write.parquet((folder / "validation").path),
+        lambda: warnings.write.parquet((folder / "warnings").path),
         lambda: summary.write.parquet((folder / "summary").path),
     )

@@ -23,18 +23,20 @@ def run_evaluation(
     mapping_dir: PathLike,
     output_dir: PathLike | None = None,
     run_id: str | None = None,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Evaluate a saved run, by default the latest, and return its row of metrics.
 
     The outputs are published together as the run's ``evaluation`` below ``output_dir``, by
-    default beside the run. Evaluating a run again replaces them.
+    default beside the run. Evaluating a run again replaces them. If no field holds a line break,
+    ``multi_line=False`` lets many tasks share one large prediction or mapping file.
     """
     store = RunStore(spark, runs_dir)
     run_id = run_id or store.latest_run()
-    predictions, manifests = store.load_predictions(run_id), store.load_manifests(run_id)
-    mapping = read_mappings(spark, mapping_dir)
+    predictions = store.load_predictions(run_id, multi_line=multi_line)
+    mapping = read_mappings(spark, mapping_dir, multi_line)
     output = RunStore(spark, output_dir or runs_dir)
-    return _evaluate(run_id, predictions, manifests, mapping, output)
+    return _evaluate(run_id, predictions, store.load_manifests(run_id), mapping, output)
 
 
 def match_and_evaluate(
@@ -44,17 +46,20 @@ def match_and_evaluate(
     mapping_dir: PathLike,
     output_dir: PathLike,
     settings: MatchSettings = DEFAULT_SETTINGS,
+    multi_line: bool = True,
     **inference_options,
 ) -> DataFrame:
     """Run inference, evaluate that very run and return its row of metrics.
 
     A call that stopped between the two stages goes on from the saved predictions.
     """
-    mapping = read_mappings(spark, mapping_dir)
+    mapping = read_mappings(spark, mapping_dir, multi_line)
     inputs = classes_path, tabulation_path, output_dir, settings
-    run_id = run_inference(spark, *inputs, last_output=EVALUATION, **inference_options)
+    run_id = run_inference(
+        spark, *inputs, multi_line=multi_line, last_output=EVALUATION, **inference_options
+    )
     store = RunStore(spark, output_dir)
-    predictions = evaluation.at_nine_decimals(store.load_predictions(run_id))
+    predictions = evaluation.at_nine_decimals(store.load_predictions(run_id, multi_line=multi_line))
     return _evaluate(run_id, predictions, store.load_manifests(run_id), mapping, store)
 
 

@@ -4,7 +4,7 @@ The job has no way to reach the official mapping, which keeps its evaluation hon
 """
 
 import hashlib
-import itertools
+import json
 import logging
 import posixpath
 
@@ -14,22 +14,26 @@ from pyspark.sql import functions as F
 from taxolink.operators.concepts import joint_corpus
 from taxolink.operators.manifests import manifest_fields
 from taxolink.operators.matching import METHOD_VERSION, match_corpus, match_stats
+from taxolink.operators.quality import concept_warnings
 from taxolink.operators.tfidf import fit_corpus
 from taxolink.runtime import concurrently, materialize
 from taxolink.settings import DEFAULT_SETTINGS, MatchSettings
-from taxolink.sources.classes import read_classes
-from taxolink.sources.files import input_digest
+from taxolink.sources.class_files import read_classes
+from taxolink.sources.files import input_digests
 from taxolink.sources.folders import Folder, PathLike
-from taxolink.sources.runs import PREDICTIONS, QUARANTINE, RunStore
+from taxolink.sources.runs import PREDICTIONS, QUARANTINE, WARNINGS, RunStore
 from taxolink.sources.tabulation import read_tabulation
 
 _log = logging.getLogger(__name__)
 
 
-def _input_names(*inputs: Folder) -> list[str]:
-    """The inputs' base names, or their full paths where those would be the same."""
-    names = [posixpath.basename(location.path) for location in inputs]
-    return names if len(set(names)) == len(names) else [location.path for location in inputs]
+def _named_inputs(classes: Folder, tabulation: Folder) -> dict[str, str]:
+    """The two paths under their base names, led by their role where those are the same."""
+    paths = {"classes": classes.path, "tabulation": tabulation.path}
+    named = {posixpath.basename(path): path for path in paths.values()}
+    if len(named) == len(paths):
+        return named
+    return {f"{role}:{posixpath.basename(path)}": path for role, path in paths.items()}
 
 
 def _claim_run(store: RunStore, request: tuple, run_id: str | None, last_output: str) -> str:
@@ -56,6 +60,16 @@ def _quarantine(ill_formed: DataFrame, store: RunStore, run_id: str) -> None:
         _log.warning("%d ill-formed classes or files were set aside in %s", count, folder.path)
 
 
+def _report(warnings: DataFrame, store: RunStore, run_id: str) -> None:
+    """Save the concept warnings with the run and log their totals."""
+    totals = warnings.groupBy("side", "check_name").sum("n_rows", "n_left_out")
+    with store.output(run_id, WARNINGS).publishing() as folder:
+        warnings.write.json(folder.path)
+    for side, check, rows, left_out in sorted(totals.collect()):
+        message = "%s in %d %s concepts, %d of them left out of matching; see %s"
+        _log.warning(message, check, rows, side, left_out, folder.path)
+
+
 def run_inference(
     spark: SparkSession,
     classes_path: PathLike,
@@ -71,8 +85,9 @@ def run_inference(
 ) -> str:
     """Match a ClaML release against a tabulation, save the run and return its id.
 
-    Ill-formed classes go to the run's quarantine. The predictions are committed last, so a
-    finished run always has its manifest, and a finished run is never computed again.
+    Ill-formed classes go to the run's quarantine, and concepts without a code or title or with a
+    shared code are named in its warnings. The predictions are committed last, so a finished run
+    always has its manifest, and a finished run is never computed again.
 
     Args:
         classes_path: The source taxonomy, an XML file or a folder of them.
@@ -88,11 +103,7 @@ def run_inference(
         if not location.exists():
             raise FileNotFoundError(location.path)
     targets = read_tabulation(spark, tabulation_path, multi_line)
-    digests = concurrently(
-        spark,
-        lambda: input_digest(spark, classes_path),
-        lambda: input_digest(spark, tabulation_path),
-    )
+    digests = input_digests(spark, _named_inputs(*inputs))
 
     store = RunStore(spark, output_dir)
     request = (METHOD_VERSION, settings, digests, source_version, target_version)
@@ -101,15 +112,19 @@ def run_inference(
         return run_id
 
     sources, ill_formed = read_classes(spark, classes_path)
-    fitted, _ = concurrently(
+
+    def match() -> tuple:
+        fitted = fit_corpus(joint_corpus(sources, targets), settings)
+        return fitted, materialize(match_corpus(fitted))
+
+    (fitted, predictions), *_ = concurrently(
         spark,
-        lambda: fit_corpus(joint_corpus(sources, targets), settings),
+        match,
         lambda: _quarantine(ill_formed, store, run_id),
+        lambda: _report(concept_warnings(sources, targets), store, run_id),
     )
-    predictions = materialize(match_corpus(fitted))
 
-    entries = itertools.chain.from_iterable(zip(_input_names(*inputs), digests))
-    input_files = F.create_map(*map(F.lit, entries))
+    input_files = F.from_json(F.lit(json.dumps(digests)), "map<string, string>")
     fields = manifest_fields(run_id, settings, input_files, source_version, target_version)
     (manifest,) = match_stats(fitted, predictions).select(F.to_json(F.struct(*fields))).first()
     store.save_manifest(manifest, run_id)

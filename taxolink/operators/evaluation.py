@@ -142,10 +142,16 @@ def with_source_title(verdicts: DataFrame, mapping: DataFrame) -> DataFrame:
 
 
 def details(verdicts: DataFrame, mapping: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The verdicts as a flat table, with true and predicted codes joined by ``|``."""
+    """The verdicts as a flat table, with true and predicted codes joined by ``|``.
+
+    True codes are gathered only for sources with a verdict, so ``verdicts`` is read twice.
+    """
+    scope = _scope(by, mapping)
+    keys = [*scope, "source_code"]
+    relevant = split_join(mapping, verdicts.select(*keys).distinct(), keys, "semi")
     return (
-        with_source_title(verdicts, mapping)
-        .join(truth.ground_truth_index(mapping).drop("n_targets"), "source_code", "left")
+        verdicts.join(truth.source_summaries(relevant, scope), keys, "left")
+        .fillna("", ["source_title"])
         .selectExpr(
             *by,
             "source_code",

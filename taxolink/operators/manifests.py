@@ -93,7 +93,7 @@ def parse_manifests(manifests: DataFrame) -> DataFrame:
 def run_catalogue(manifests: DataFrame) -> DataFrame:
     """One flat, typed row per manifest; input files are joined as ``name=digest|...``."""
     return parse_manifests(manifests).selectExpr(
-        "run_id",
+        *manifests.drop("manifest_json").columns,
         "is_valid",
         "method",
         "method_version",

@@ -1,5 +1,7 @@
 """Data quality checks on concept tables, the official mapping and saved runs."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,6 +50,34 @@ def validate_target_concepts(targets: DataFrame) -> DataFrame:
     )
 
 
+def concept_warnings(sources: DataFrame, targets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Name by ``side``, ``code`` and ``kind`` the concepts that fail each of the three checks.
+
+    ``n_rows`` counts the failing rows, and ``n_left_out`` the untitled categories among them, which
+    matching leaves out.
+    """
+    keys = [*by, "side", "code"]
+    kinds = materialize(
+        both_sides(sources, targets, *by, "code", "kind", "title")
+        .groupBy(*keys, "kind")
+        .agg(F.count("*").alias("rows"), F.count_if(_is_untitled()).alias("untitled"))
+    )
+    codes = kinds.groupBy(*keys).agg(F.sum("rows").alias("namesakes"))
+    is_source, is_category = f"side = '{SOURCE}'", f"kind = '{CATEGORY}'"
+    checks = f"""stack(3,
+        'missing_code', IF(code = '' AND ({is_source} OR {is_category}), rows, 0),
+        'missing_title', untitled,
+        'duplicate_code', IF(namesakes > 1 AND ({is_source} OR code != ''), rows, 0)
+    ) AS (check_name, n_rows)"""
+    left_out = f"IF({is_category}, untitled, 0) AS n_left_out"
+    return (
+        split_join(kinds, codes, keys)
+        .selectExpr("*", checks)
+        .where("n_rows > 0")
+        .selectExpr(*by, "side", "check_name", "code", "kind", "n_rows", left_out)
+    )
+
+
 def missing_title_sample(concepts: DataFrame, size: int = 5) -> DataFrame:
     """The first untitled concepts, as examples to go with the count."""
     untitled = concepts.where(_is_untitled()).select("row_no", "code", "kind")

@@ -1,10 +1,12 @@
 """The tables of a run's evaluation report."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taxolink.operators import truth
-from taxolink.operators.evaluation import with_source_title
+from taxolink.operators.evaluation import BY_RUN, with_source_title
 from taxolink.operators.manifests import parse_manifests
 from taxolink.operators.skew import top_per_group
 from taxolink.runtime import materialize
@@ -14,7 +16,7 @@ TITLE_WIDTH = 50
 CODES_SHOWN = 3
 
 
-def report_items(metrics: DataFrame, manifests: DataFrame) -> DataFrame:
+def report_items(metrics: DataFrame, manifests: DataFrame, by: Sequence[str] = BY_RUN) -> DataFrame:
     """Provenance and metrics of each evaluated run as ``section``, ``item`` and one value.
 
     A run is described by its own manifest text only; a missing one counts as empty.
@@ -45,8 +47,8 @@ def report_items(metrics: DataFrame, manifests: DataFrame) -> DataFrame:
         *numbers("metric", *METRIC_COLUMNS),
     )
     files = F.transform("input_files", lambda file: item("file", file.key, file.value, no_number))
-    described = parse_manifests(metrics.join(manifests, "run_id", "left"))
-    return described.select("run_id", F.inline(F.concat(fixed, files)))
+    described = parse_manifests(metrics.join(manifests, list(by), "left"))
+    return described.select(*by, F.inline(F.concat(fixed, files)))
 
 
 def _shortlist(verdicts: DataFrame, mapping: DataFrame, order: list, size: int) -> DataFrame:

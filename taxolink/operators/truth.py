@@ -78,3 +78,11 @@ def source_titles(mapping: DataFrame) -> DataFrame:
     """Each source code's title as its first mapping row prints it."""
     titles = mapping.select("source_code", "source_title", *PRECEDENCE)
     return first_per_key(titles, ["source_code"], PRECEDENCE).drop(*PRECEDENCE)
+
+
+def source_summaries(mapping: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Each source code's first ``source_title`` and sorted ``target_codes``, in one pass."""
+    return mapping.groupBy(*by, "source_code").agg(
+        F.min_by("source_title", F.struct(*PRECEDENCE)).alias("source_title"),
+        F.sort_array(F.collect_set("target_code")).alias("target_codes"),
+    )

@@ -21,7 +21,8 @@ def _saved_by_run(table: DataFrame, name: str) -> DataFrame:
 def evaluation_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source of the latest run with its true codes, predictions and first hit, as saved."""
     tables = Tables(spark, data_dir)
-    details = evaluation.details(_latest_verdicts(tables), tables.mapping, ["run_id"])
+    verdicts = materialize(_latest_verdicts(tables).drop("is_mapped", "n_targets"))
+    details = evaluation.details(verdicts, tables.mapping, ["run_id"])
     return _saved_by_run(details, "details").drop("run_id")
 
 

@@ -1,6 +1,6 @@
 """Loading taxonomies, mappings, manifests and delivered files."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from taxolink.operators import concepts, manifests, truth
 from taxolink.runtime import concurrently, scratch_dir, write_through
@@ -18,9 +18,8 @@ def _after_quarantine(screened: Screened, name: str) -> DataFrame:
     return screened.accepted
 
 
-def _delivered(spark: SparkSession, data_dir: str, wanted: Column) -> DataFrame:
-    inbox = Tables(spark, data_dir).unpack_deliveries()
-    return deliveries.read_delivered_files(spark, inbox, wanted)
+def _delivered(spark: SparkSession, data_dir: str, *names: str) -> deliveries.DeliveredInputs:
+    return deliveries.DeliveredInputs.read(Tables(spark, data_dir).delivered_files, *names)
 
 
 def load_source_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,25 +62,25 @@ def normalize_titles_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_class_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source concepts in the deliveries' XML documents; rejected files are listed aside."""
-    files = _delivered(spark, data_dir, deliveries.is_named(deliveries.CLASSES_FILE))
-    return _after_quarantine(deliveries.delivered_sources(files), "rejected_files").drop("row_no")
+    sources = _delivered(spark, data_dir, deliveries.CLASSES_FILE).sources()
+    return _after_quarantine(sources, "rejected_files").drop("row_no")
 
 
 def read_tabulation_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The target concepts in the deliveries' tabulations; rejected files are listed aside."""
-    files = _delivered(spark, data_dir, deliveries.is_named(deliveries.TABULATION_FILE))
-    return _after_quarantine(deliveries.delivered_targets(files), "rejected_files").drop("row_no")
+    targets = _delivered(spark, data_dir, deliveries.TABULATION_FILE).targets()
+    return _after_quarantine(targets, "rejected_files").drop("row_no")
 
 
 def read_mapping_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivery's true pairs; deliveries without a usable mapping file are listed aside."""
-    files = _delivered(spark, data_dir, deliveries.is_named(*MAPPING_FILES))
-    return _after_quarantine(deliveries.delivered_mappings(files), "unmapped_deliveries")
+    mappings = _delivered(spark, data_dir, *MAPPING_FILES).mappings()
+    return truth.ground_truth(_after_quarantine(mappings, "unmapped_deliveries"), ["delivery"])
 
 
 def read_prediction_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed rows of the deliveries' prediction files; bad records are quarantined."""
-    files = _delivered(spark, data_dir, deliveries.is_prediction_file())
+    files = Tables(spark, data_dir).delivered_files
     return _after_quarantine(deliveries.delivered_predictions(files), "bad_records")
 
 

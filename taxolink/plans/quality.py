@@ -3,13 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from taxolink.operators import quality
-from taxolink.sources.deliveries import validate_deliveries
+from taxolink.runtime import write_through
+from taxolink.sources.deliveries import CLASSES_FILE, TABULATION_FILE, DeliveredInputs
 from taxolink.sources.tables import Tables
 
 
 def validate_input_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status of each delivery's input files, and whether it can be matched and evaluated."""
-    return validate_deliveries(Tables(spark, data_dir).read("raw_files"))
+    return DeliveredInputs.read(Tables(spark, data_dir).delivered_files).validation()
+
+
+def report_concept_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery, the concepts that lack a code or a title or share a code, as stored."""
+    listing = Tables(spark, data_dir).delivered_files
+    inputs = DeliveredInputs.read(listing, CLASSES_FILE, TABULATION_FILE)
+    sides = inputs.sources().accepted, inputs.targets().accepted
+    warnings = quality.concept_warnings(*sides, by=["delivery"])
+    return write_through(warnings.sortWithinPartitions("delivery"), "concept_warnings")
 
 
 def validate_source_concepts(spark: SparkSession, data_dir: str) -> DataFrame:

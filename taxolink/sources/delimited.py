@@ -1,13 +1,18 @@
-"""Comma- and tab-separated text, on disk or in a column.
+"""Comma- and tab-separated text, through Spark's CSV source or streamed by a task.
 
 A field that starts with a double quote runs to its closing quote, may hold separators and line
 breaks, and writes a quote as two. Backslashes are ordinary, no spelling means null, and no type
 is ever guessed, so codes such as ``NA`` and ``00100`` stay what they are.
 """
 
-from collections.abc import Mapping
+import csv
+import re
+import sys
+from collections.abc import Iterator, Mapping
+from itertools import chain
+from typing import TextIO
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -17,7 +22,10 @@ from taxolink.sources.folders import Folder, PathLike
 COMMA, TAB = ",", "\t"
 # A file whose fields may span lines is read by one task, so none is written larger than this.
 _RECORDS_PER_FILE = 1_000_000
-_BYTE_ORDER_MARK = r"\A\x{FEFF}"
+_BYTE_ORDER_MARK = "\ufeff"
+_BATCH_CHARS = 1 << 16
+# Hides a lone carriage return, which ends no record, from the csv module. UTF-8 cannot spell it.
+_LONE_RETURN = "\udc0d"
 
 
 def csv_reader(spark: SparkSession, separator: str, multi_line: bool = True) -> DataFrameReader:
@@ -44,10 +52,11 @@ def csv_writer(rows: DataFrame, separator: str = COMMA) -> DataFrameWriter:
     )
 
 
-def header_names(content: Column | str, separator: str) -> Column:
-    """The names in a text's first line, without byte order mark or line end."""
-    first_line = F.substring_index(content, "\n", 1)
-    return F.split(F.regexp_replace(first_line, rf"{_BYTE_ORDER_MARK}|\r\z", ""), separator)
+def first_header(spark: SparkSession, path: PathLike, separator: str) -> list[str]:
+    """The names in the first line of a file or of a folder's first file, without quotes."""
+    first = spark.read.text(Folder(spark, path).path).first()
+    names = first.value.removeprefix(_BYTE_ORDER_MARK).split(separator) if first else []
+    return [name.strip('"') for name in names]
 
 
 def read_text_table(
@@ -61,8 +70,7 @@ def read_text_table(
     location = Folder(spark, path)
     if not location.exists():
         raise FileNotFoundError(location.path)
-    first = spark.read.text(location.path).select(header_names("value", TAB)).first()
-    names = [name.strip('"') for name in first[0]] if first else []
+    names = first_header(spark, path, TAB)
     require_columns(names, headers, location.path)
     schema = StructType([StructField(name, StringType()) for name in names])
     records = csv_reader(spark, TAB, multi_line).schema(schema).load(location.path)
@@ -77,50 +85,33 @@ def write_text_table(rows: DataFrame, path: PathLike, headers: Mapping[str, str]
     csv_writer(renamed.fillna(""), TAB).save(Folder(rows.sparkSession, path).path)
 
 
-def _field_pattern(separator: str) -> str:
-    return rf'(?:"(?:[^"]++|"")*+"?+)?+(?:[^{separator}\r\n]++|\r(?!\n))*+'
+def read_header(text: TextIO, separator: str) -> list[str]:
+    """Read a stream's first line as names, without byte order mark or line end."""
+    line = text.readline().removeprefix(_BYTE_ORDER_MARK).removesuffix("\n").removesuffix("\r")
+    return line.split(separator)
 
 
-def records(content: Column | str, separator: str) -> Column:
-    """Cut a text into its non-empty records, the header first."""
-    field = _field_pattern(separator)
-    record = rf"({field}(?:{separator}{field})*+)(?:\r?\n|\z)"
-    found = F.regexp_extract_all(F.regexp_replace(content, _BYTE_ORDER_MARK, ""), F.lit(record))
-    return F.array_remove(found, "")
+def read_records(text: TextIO, separator: str) -> Iterator[list[list[str]]]:
+    """The non-empty records of a stream with untranslated line ends, in batches of bounded size.
 
-
-def fields(record: str, separator: str) -> Column:
-    """Cut the named record column into its decoded fields."""
-    quoted = r'(?s)\A"((?:[^"]++|"")*+)"?(.*)'
-
-    def decode(field: Column) -> Column:
-        inside = F.replace(F.regexp_extract(field, quoted, 1), F.lit('""'), F.lit('"'))
-        unquoted = F.concat(inside, F.regexp_extract(field, quoted, 2))
-        return F.when(field.startswith('"'), unquoted).otherwise(field)
-
-    each_field = F.lit(f"{separator}({_field_pattern(separator)})")
-    raw = F.regexp_extract_all(F.concat(F.lit(separator), record), each_field)
-    has_quotes = F.col(record).contains('"')
-    return F.when(has_quotes, F.transform(raw, decode)).otherwise(F.split(record, separator))
-
-
-def explode_records(files: DataFrame, separator: str) -> DataFrame:
-    """Replace ``content`` by the ``row_no``, ``record`` and ``fields`` of each data record."""
-    numbered = F.posexplode(records("content", separator)).alias("row_no", "record")
-    body = files.select(*files.drop("content").columns, numbered).where("row_no > 0")
-    return body.withColumn("fields", fields("record", separator))
-
-
-def parse_text_tables(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
-    """Like :func:`read_text_table` for files held in ``content``, each with a header of its own.
-
-    Spark's CSV source takes one column order for all files, so the records are cut here.
+    Spark's CSV source takes one column order for all files and hides encoding errors and the number
+    of a record's fields, so files that differ or must be audited are read this way.
     """
-    names = header_names("content", TAB)
-    places = F.array(*(F.array_position(names, header).cast("int") for header in headers))
-    columns = (
-        f"coalesce(try_element_at(fields, places[{index}]), '') AS {column}"
-        for index, column in enumerate(headers.values())
-    )
-    body = explode_records(files.withColumn("places", places), TAB)
-    return body.selectExpr(*files.drop("content").columns, "bigint(row_no) AS row_no", *columns)
+    csv.field_size_limit(sys.maxsize)
+    blocks_read, masked = 0, False
+
+    def blocks() -> Iterator[list[str]]:
+        nonlocal blocks_read, masked
+        while lines := text.readlines(_BATCH_CHARS):
+            blocks_read, block = blocks_read + 1, "".join(lines)
+            if block.count("\r") > block.count("\r\n"):
+                masked, lines = True, [re.sub("\r(?!\n)", _LONE_RETURN, line) for line in lines]
+            yield lines
+
+    batch, block_of_batch = [], 1
+    for record in filter(None, csv.reader(chain.from_iterable(blocks()), delimiter=separator)):
+        if blocks_read > block_of_batch:
+            yield batch
+            batch, block_of_batch = [], blocks_read
+        batch.append([field.replace(_LONE_RETURN, "\r") for field in record] if masked else record)
+    yield batch

@@ -1,24 +1,26 @@
 """Deliveries: many independent folders, each with a pair of code lists and their mapping.
 
-All functions take rows of ``file_path`` (``<delivery>/<name>``) and ``file_bytes``, from a table
-or from :func:`read_delivered_files`, and work on all deliveries at once. A faulty file is
-rejected as a whole and never affects another. So is one that is ``too_large`` for a row; code
-lists of that size are for :mod:`taxolink.jobs.inference`, which splits its files.
+A *listing* has the ``uri`` and the ``file_path`` (``<delivery>/<name>``) of each file. Tasks stream
+the files record by record, so a file may have any size and is parsed once. A file's records are
+stored together with a closing verdict, by which a faulty file is then rejected as a whole.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from typing import TextIO
+from xml.etree.ElementTree import ParseError
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from taxolink.functions.arrow import flat_map
 from taxolink.operators.concepts import target_concepts
 from taxolink.operators.skew import split_join
-from taxolink.operators.truth import ground_truth
-from taxolink.runtime import write_through
+from taxolink.runtime import materialize, write_through
 from taxolink.schemas import PREDICTION_COLUMNS, PREDICTION_TYPES
-from taxolink.sources import delimited
-from taxolink.sources.classes import is_well_formed, parse_documents
-from taxolink.sources.files import list_files, read_files
+from taxolink.sources.classes import FIELD_NAMES, as_concepts, document_fields
+from taxolink.sources.delimited import COMMA, TAB, read_header, read_records
+from taxolink.sources.files import fingerprints, list_files, open_text
 from taxolink.sources.folders import PathLike
 from taxolink.sources.mappings import MAPPING_FILES, MAPPING_HEADERS
 from taxolink.sources.runs import RUN_ID_PATTERN
@@ -28,176 +30,241 @@ from taxolink.sources.tabulation import TABULATION_HEADERS
 CLASSES_FILE, TABULATION_FILE = "classes.xml", "tabulation.txt"
 INPUT_FILES = (CLASSES_FILE, TABULATION_FILE, *MAPPING_FILES)
 
-_PREDICTION_PATH = rf"\A[^/]*/predictions_({RUN_ID_PATTERN})\.csv\z"
+_HEADERS = {TABULATION_FILE: TABULATION_HEADERS, **dict.fromkeys(MAPPING_FILES, MAPPING_HEADERS)}
+_SCAN = "file_path string, before long, records array<array<string>>, status string, absent string"
+_READ_CHARS = 1 << 16
 # The spellings that a prediction record may use for each type; Spark's casts accept more.
 _SPELLINGS = {
-    "string": "(?s).*",
     "int": r"[+-]?\d+",
     "double": r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?",
     "boolean": "(?i)true|false",
 }
 
 
+class _Rejected(Exception):
+    """A file cannot be used; the arguments are its status and the columns that it lacks."""
+
+
 def _delivery() -> Column:
     return F.substring_index("file_path", "/", 1).alias("delivery")
 
 
 def _file_name() -> Column:
-    return F.regexp_replace("file_path", r"\A[^/]*/", "")
-
+    return F.expr("substring(file_path, instr(file_path, '/') + 1)")
 
-def is_named(*names: str) -> Column:
-    """Whether a delivered file has one of these names."""
-    return _file_name().isin(*names)
 
-
-def is_prediction_file() -> Column:
-    """Whether a delivered file is named ``predictions_<run id>.csv``."""
-    return F.col("file_path").rlike(_PREDICTION_PATH)
+def _named_runs(listing: DataFrame, prefix: str, extension: str) -> DataFrame:
+    """The listed files named ``<prefix>_<run id>.<extension>``, with their ``run_id``."""
+    pattern = rf"\A{prefix}_({RUN_ID_PATTERN})\.{extension}\z"
+    run_id = F.regexp_extract(_file_name(), pattern, 1)
+    return listing.withColumn("run_id", run_id).where("run_id != ''")
 
 
 def list_delivered_files(spark: SparkSession, root: PathLike) -> DataFrame:
     """List the files in the subfolders of ``root`` with the ``delivery`` that they belong to."""
     in_subfolders = list_files(spark, [root]).where(F.col("file_path").contains("/"))
-    return in_subfolders.select("*", _delivery())
-
-
-def read_delivered_files(
-    spark: SparkSession, root: PathLike, wanted: Column | None = None
-) -> DataFrame:
-    """A table of the files in the subfolders of ``root``; only ``wanted`` ones are opened."""
-    return write_through(read_files(list_delivered_files(spark, root), wanted), "delivered_files")
+    return materialize(in_subfolders.select("*", _delivery()))
+
+
+def _input_records(text: TextIO, file_path: str) -> Iterator[list]:
+    """Batches of a class document's fields, or of the required fields of a tab-separated file."""
+    if (name := file_path.partition("/")[2]) == CLASSES_FILE:
+        try:
+            yield from document_fields(iter(lambda: text.read(_READ_CHARS), ""))
+        except ParseError:
+            raise _Rejected("malformed", "") from None
+        return
+    names = read_header(text, TAB)
+    if absent := sorted(set(_HEADERS[name]) - set(names)):
+        raise _Rejected("missing_columns", "|".join(absent))
+    places = [names.index(header) for header in _HEADERS[name]]
+    for records in read_records(text, TAB):
+        yield [[own[place] if place < len(own) else "" for place in places] for own in records]
+
+
+def _scan(listing: DataFrame, parse: Callable[[TextIO, str], Iterator[list]]) -> DataFrame:
+    """A row with ``row_no`` and ``fields`` per record, and one with a ``status`` per file."""
+
+    def read(text: TextIO, file_path: str) -> Iterator[tuple]:
+        before, verdict = 0, ("ok", "")
+        try:
+            if not text.buffer.peek(1):
+                raise _Rejected("empty", "")
+            for records in parse(text, file_path):
+                yield file_path, before, records, None, None
+                before += len(records)
+        except _Rejected as rejection:
+            verdict = rejection.args
+        # A wrong encoding outranks every other fault, so the rest is decoded too.
+        while text.read(_READ_CHARS):
+            pass
+        yield file_path, 0, [None], *verdict
+
+    def scan(uri: str, file_path: str) -> Iterator[tuple]:
+        try:
+            with open_text(uri) as text:
+                yield from read(text, file_path)
+        except UnicodeDecodeError:
+            yield file_path, 0, [None], "bad_encoding", ""
 
-
-def input_digests(files: DataFrame) -> DataFrame:
-    """Per delivery, ``input_files``: the SHA-256 of its two taxonomy files by name."""
-    digest = F.struct(_file_name(), F.sha2("file_bytes", 256))
     return (
-        files.where(is_named(CLASSES_FILE, TABULATION_FILE))
-        .groupBy(_delivery())
-        .agg(F.map_from_entries(F.sort_array(F.collect_list(digest))).alias("input_files"))
+        flat_map(listing.select("uri", "file_path"), scan, _SCAN, batch_rows=32)
+        .select("*", F.posexplode("records").alias("place", "fields"))
+        .selectExpr("file_path", "before + place + 1 AS row_no", "fields", "status", "absent")
     )
 
 
-def _inspect(files: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The files of these names with their text ``content``, ``status`` and ``absent`` columns."""
-    name, content = F.col("file_name"), F.col("content")
-    required = (
-        F.when(name == TABULATION_FILE, F.lit(sorted(TABULATION_HEADERS)))
-        .when(name.isin(*MAPPING_FILES), F.lit(sorted(MAPPING_HEADERS)))
-        .otherwise(F.array())
-    )
-    present = delimited.header_names(content, delimited.TAB)
-    is_xml = name == CLASSES_FILE
-    malformed = F.lit(False)
-    if CLASSES_FILE in names:
-        malformed = is_xml & ~is_well_formed(F.when(is_xml, content))
-    status = (
-        F.when(F.col("file_bytes").isNull(), "too_large")
-        .when(F.length("file_bytes") == 0, "empty")
-        .when(content.isNull(), "bad_encoding")
-        .when(malformed, "malformed")
-        .when(F.size("absent") > 0, "missing_columns")
-        .otherwise("ok")
-    )
-    return (
-        files.where(is_named(*names))
-        .select("*", _delivery(), _file_name().alias("file_name"), _text().alias("content"))
-        .withColumn("absent", F.array_except(required, present))
-        .withColumn("status", status)
-    )
-
+@dataclass(frozen=True)
+class DeliveredInputs:
+    """The code lists and mappings of all listed deliveries, as parsed once and stored."""
+
+    listing: DataFrame
+    scanned: DataFrame
+
+    @classmethod
+    def read(cls, listing: DataFrame, *names: str) -> "DeliveredInputs":
+        """Parse the input files with these names, by default all four."""
+        wanted = listing.where(_file_name().isin(*names or INPUT_FILES))
+        scanned = write_through(_scan(wanted, _input_records), "delivered_inputs")
+        return cls(listing, scanned.select("*", _delivery(), _file_name().alias("file_name")))
+
+    def _verdicts(self, *names: str) -> DataFrame:
+        return self.scanned.where(F.col("status").isNotNull() & F.col("file_name").isin(*names))
+
+    def _screen(self, columns: list[str], *names: str) -> Screened:
+        """The records of the usable files with these names, and the other files' faults."""
+        faulty = self._verdicts(*names).where("status != 'ok'")
+        records = self.scanned.where(F.col("status").isNull() & F.col("file_name").isin(*names))
+        usable = split_join(records, faulty.select("file_path"), ["file_path"], "anti")
+        fields = {name: F.col("fields")[place] for place, name in enumerate(columns)}
+        reasons = faulty.selectExpr("file_path", "status AS reason")
+        return Screened(usable.withColumns(fields), reasons)
+
+    def validation(self) -> DataFrame:
+        """The status of each delivery's four input files, and what can be done with them."""
+        finding = F.struct("file_name", F.struct("status", "absent")).alias("finding")
+        found = (
+            self._verdicts(*INPUT_FILES)
+            .select("delivery", finding)
+            .unionByName(self.listing.select("delivery"), allowMissingColumns=True)
+            .groupBy("delivery")
+            .agg(F.map_from_entries(F.collect_list("finding")).alias("found"))
+        )
+
+        def is_ok(name: str) -> Column:
+            return F.col("found")[name].status.eqNullSafe("ok")
+
+        return found.withColumn("file_name", F.explode(F.lit(list(INPUT_FILES)))).select(
+            "delivery",
+            "file_name",
+            F.expr("coalesce(found[file_name].status, 'missing') AS status"),
+            F.expr("coalesce(found[file_name].absent, '') AS missing_columns"),
+            (is_ok(CLASSES_FILE) & is_ok(TABULATION_FILE)).alias("can_infer"),
+            F.greatest(*map(is_ok, MAPPING_FILES)).alias("can_evaluate"),
+        )
+
+    def sources(self) -> Screened:
+        """The source concepts of every usable class document, and the rejected files."""
+        rows, rejected = self._screen(FIELD_NAMES, CLASSES_FILE)
+        return Screened(as_concepts(rows, "delivery", "row_no"), rejected)
+
+    def targets(self) -> Screened:
+        """The target concepts of every usable tabulation, and the rejected files."""
+        columns = list(TABULATION_HEADERS.values())
+        rows, rejected = self._screen(columns, TABULATION_FILE)
+        return Screened(target_concepts(rows.select("delivery", "row_no", *columns)), rejected)
+
+    def mappings(self) -> Screened:
+        """Each delivery's mapping rows, and the deliveries without a usable mapping file."""
+        columns = list(MAPPING_HEADERS.values())
+        priority = F.array_position(F.lit(list(MAPPING_FILES)), F.col("file_name"))
+        rows = self._screen(columns, *MAPPING_FILES).accepted.withColumn("priority", priority)
+        usable = self._verdicts(*MAPPING_FILES).where("status = 'ok'")
+        without = self.listing.select("delivery").distinct().join(usable, "delivery", "anti")
+        return Screened(rows.select("delivery", *columns, "priority", "row_no"), without)
+
+    def digests(self) -> DataFrame:
+        """Per delivery, ``input_files``: the SHA-256 of its two taxonomy files by name."""
+        entries = F.sort_array(F.collect_list(F.struct("file_name", "sha256")))
+        return (
+            fingerprints(self.listing.where(_file_name().isin(CLASSES_FILE, TABULATION_FILE)))
+            .groupBy(_delivery())
+            .agg(F.map_from_entries(entries).alias("input_files"))
+        )
 
-def _text() -> Column:
-    return F.try_validate_utf8(F.col("file_bytes").cast("string"))
 
+def _typed_field(index: int, kind: str) -> Column:
+    field = F.get("fields", index)
+    if kind == "string":
+        return field
+    return F.when(field.rlike(rf"\A(?:{_SPELLINGS[kind]})\z"), field.try_cast(kind))
 
-def _screen(files: DataFrame, *names: str) -> Screened:
-    inspected = _inspect(files, names)
-    rejected = inspected.where("status != 'ok'").selectExpr("file_path", "status AS reason")
-    return Screened(inspected.where("status = 'ok'"), rejected)
 
+def screen_predictions(listing: DataFrame) -> Screened:
+    """The good records of listed prediction files, and the bad ones with path and ``reason``.
 
-def validate_deliveries(files: DataFrame) -> DataFrame:
-    """The status of each delivery's four input files, and what can be done with the delivery."""
-    finding = F.struct("file_name", F.struct("status", "absent"))
-    found = (
-        _inspect(files, INPUT_FILES)
-        .select("delivery", finding.alias("finding"))
-        .unionByName(files.select(_delivery()), allowMissingColumns=True)
-        .groupBy("delivery")
-        .agg(F.map_from_entries(F.collect_list("finding")).alias("found"))
+    Good records get the listing's further columns. A file that is not UTF-8 is rejected as one row
+    without ``fields``.
+    """
+    typed = {name: _typed_field(n, kind) for n, (name, kind) in enumerate(PREDICTION_TYPES.items())}
+    problem = f"""CASE WHEN size(fields) != {len(typed)} THEN 'field_count'
+        WHEN rank IS NOT NULL AND abstain IS NOT NULL
+            AND abs(score) < double('Infinity') AND abs(probability) < double('Infinity') THEN NULL
+        ELSE 'bad_value' END"""
+    scanned = write_through(
+        _scan(listing, lambda text, _: read_records(text, COMMA))
+        .where("row_no > 1 OR status = 'bad_encoding'")
+        .withColumns(typed)
+        .withColumn("reason", F.coalesce("status", F.expr(problem)))
+        .selectExpr(
+            "file_path",
+            *typed,
+            "reason",
+            "IF(reason IS NULL OR fields IS NULL, NULL, row_no - 1) AS row_no",
+            "nvl2(reason, fields, NULL) AS fields",
+        ),
+        "prediction_records",
     )
-
-    def status(name: Column | str) -> Column:
-        return F.coalesce(F.col("found")[name].status, F.lit("missing"))
-
-    def is_ok(name: str) -> Column:
-        return status(name) == "ok"
-
-    name = F.col("file_name")
-    absent = F.when(status(name) == "missing_columns", F.col("found")[name].absent)
-    return found.withColumn("file_name", F.explode(F.lit(list(INPUT_FILES)))).select(
-        "delivery",
-        "file_name",
-        status(name).alias("status"),
-        F.concat_ws("|", absent).alias("missing_columns"),
-        (is_ok(CLASSES_FILE) & is_ok(TABULATION_FILE)).alias("can_infer"),
-        F.greatest(*map(is_ok, MAPPING_FILES)).alias("can_evaluate"),
+    unreadable = scanned.where("reason = 'bad_encoding'")
+    readable = listing.drop("uri").join(unreadable, "file_path", "anti")
+    records = split_join(scanned, readable, ["file_path"])
+    labels = listing.drop("uri", "file_path").columns
+    bad = records.where("reason IS NOT NULL").select(*scanned.columns).union(unreadable)
+    return Screened(
+        records.where("reason IS NULL").select(*labels, *PREDICTION_COLUMNS),
+        bad.select("file_path", "row_no", "fields", "reason"),
     )
 
 
-def delivered_sources(files: DataFrame) -> Screened:
-    """The source concepts of every usable class document, and the rejected files."""
-    usable, rejected = _screen(files, CLASSES_FILE)
-    return Screened(parse_documents(usable, "delivery"), rejected)
+def prediction_files(listing: DataFrame) -> DataFrame:
+    """The files named ``predictions_<run id>.csv``, with their ``run_id``."""
+    return _named_runs(listing, "predictions", "csv")
 
 
-def delivered_targets(files: DataFrame) -> Screened:
-    """The target concepts of every usable tabulation, and the rejected files."""
-    usable, rejected = _screen(files, TABULATION_FILE)
-    rows = delimited.parse_text_tables(usable.select("delivery", "content"), TABULATION_HEADERS)
-    return Screened(target_concepts(rows), rejected)
+def manifest_files(listing: DataFrame) -> DataFrame:
+    """The files named ``metadata_<run id>.json``, with their ``run_id``."""
+    return _named_runs(listing, "metadata", "json")
 
 
-def delivered_mappings(files: DataFrame) -> Screened:
-    """Each delivery's distinct true pairs, and the deliveries without a usable mapping file."""
-    usable = _screen(files, *MAPPING_FILES).accepted
-    priority = F.array_position(F.lit(list(MAPPING_FILES)), F.col("file_name")).alias("priority")
-    texts = usable.select("delivery", priority, "content")
-    rows = delimited.parse_text_tables(texts, MAPPING_HEADERS)
-    without = files.select(_delivery()).distinct().join(usable, "delivery", "anti")
-    return Screened(ground_truth(rows, ["delivery"]), without)
+def delivered_predictions(listing: DataFrame) -> Screened:
+    """Screen all prediction files; ``is_latest`` marks a delivery's greatest run id by name."""
+    runs = prediction_files(listing)
+    good, bad = screen_predictions(runs)
+    latest = runs.groupBy("delivery").agg(F.max("run_id").alias("latest"))
+    marked = split_join(good, latest, ["delivery"]).selectExpr("*", "run_id = latest AS is_latest")
+    return Screened(marked.drop("latest"), bad)
 
 
-def _typed_field(index: int, kind: str) -> Column:
-    field = F.get("fields", index)
-    value = F.when(field.rlike(rf"\A(?:{_SPELLINGS[kind]})\z"), field.try_cast(kind))
-    return F.when(F.abs(value) < float("inf"), value) if kind == "double" else value
-
+def read_manifest_texts(listing: DataFrame) -> DataFrame:
+    """The listing's further columns and each file's ``manifest_json``, null if it is not UTF-8."""
 
-def delivered_predictions(files: DataFrame) -> Screened:
-    """The good records of all prediction files, and the bad ones with their file's path.
+    def read(uri: str, file_path: str) -> Iterator[tuple[str, str | None]]:
+        try:
+            with open_text(uri) as text:
+                yield file_path, text.read()
+        except UnicodeDecodeError:
+            yield file_path, None
 
-    ``is_latest`` marks the delivery's greatest run id among its file names. A file that is not
-    UTF-8 is rejected as one row without a record.
-    """
-    run_id = F.regexp_extract("file_path", _PREDICTION_PATH, 1).alias("run_id")
-    runs = files.where(is_prediction_file())
-    runs = runs.select("file_path", _delivery(), run_id, _text().alias("content"))
-    latest = runs.groupBy("delivery").agg(F.max("run_id").alias("latest"))
-    typed = {
-        name: _typed_field(index, kind)
-        for index, (name, kind) in enumerate(PREDICTION_TYPES.items())
-    }
-    records = delimited.explode_records(split_join(runs, latest, ["delivery"]), delimited.COMMA)
-    records = records.withColumns(typed)
-    complete = " AND ".join(f"{name} IS NOT NULL" for name in typed)
-    is_good = F.expr(f"size(fields) = {len(typed)} AND {complete}")
-
-    good = records.where(is_good).selectExpr(
-        "delivery", "run_id", *PREDICTION_COLUMNS, "run_id = latest AS is_latest"
-    )
-    unreadable = runs.where("content IS NULL").select("file_path")
-    bad = records.where(~is_good).select("file_path", "row_no", "record")
-    return Screened(good, bad.unionByName(unreadable, allowMissingColumns=True))
+    schema = "file_path string, manifest_json string"
+    texts = flat_map(listing.select("uri", "file_path"), read, schema)
+    return listing.join(texts, "file_path").drop("uri", "file_path")

@@ -1,4 +1,4 @@
-"""Whole files as rows: list, read, write and fingerprint them in parallel.
+"""List, stream, write and fingerprint files in parallel.
 
 Spark's own file sources pass over empty files and names that start with ``_`` or ``.``, and hold
 a file in memory to hash it. An audit of what was delivered can afford neither, so tasks reach
@@ -6,13 +6,15 @@ the files through Arrow's file systems.
 """
 
 import hashlib
+import io
 import posixpath
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
+from typing import BinaryIO, TextIO
 from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxolink.functions.arrow import flat_map, row_type, to_batch
@@ -21,8 +23,7 @@ from taxolink.sources.folders import Folder, PathLike
 
 _LISTING = "uri string, file_path string, is_folder boolean"
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-_CHUNK_BYTES = 1 << 20
-MAX_ROW_BYTES = 1 << 30
+_BUFFER_BYTES = 1 << 20
 _connections: dict[str, tuple[fs.FileSystem, str]] = {}
 
 
@@ -39,17 +40,15 @@ def _locate(uri: str) -> tuple[fs.FileSystem, str]:
     return system, bucket.rstrip("/") + path
 
 
-def _info(uri: str) -> fs.FileInfo:
+def open_bytes(uri: str) -> BinaryIO:
+    """Stream a file's bytes exactly as stored, without decompressing them."""
     system, path = _locate(uri)
-    return system.get_file_info(path)
+    return io.BufferedReader(system.open_input_stream(path, compression=None), _BUFFER_BYTES)
 
 
-def read_chunks(uri: str) -> Iterator[bytes]:
-    """Stream a file's bytes exactly as stored, without decompressing them."""
-    system, path = _locate(uri)
-    with system.open_input_stream(path, compression=None) as stream:
-        while chunk := stream.read(_CHUNK_BYTES):
-            yield chunk
+def open_text(uri: str) -> TextIO:
+    """Stream a file as strict UTF-8, its lines ending at line feeds and left as they are."""
+    return io.TextIOWrapper(open_bytes(uri), "utf-8", newline="\n")
 
 
 def _entries(uri: str, prefix: str, recursive: bool) -> Iterator[tuple[str, str, bool]]:
@@ -59,46 +58,42 @@ def _entries(uri: str, prefix: str, recursive: bool) -> Iterator[tuple[str, str,
         yield f"{uri}/{name}", posixpath.join(prefix, name), not info.is_file
 
 
-def _top_level(uri: str) -> Iterator[tuple[str, str, bool]]:
-    info = _info(uri)
-    if info.is_file:
-        yield uri, info.base_name, False
+def _top_level(uri: str, name: str) -> Iterator[tuple[str, str, bool]]:
+    system, path = _locate(uri)
+    if (info := system.get_file_info(path)).is_file:
+        yield uri, name or info.base_name, False
     elif info.type == fs.FileType.Directory:
-        yield from _entries(uri, "", recursive=False)
+        yield from _entries(uri, name, recursive=False)
 
 
 def _descend(uri: str, file_path: str, is_folder: bool) -> Iterable[tuple[str, str, bool]]:
     return _entries(uri, file_path, recursive=True) if is_folder else [(uri, file_path, False)]
 
 
+def _list_named(spark: SparkSession, roots: Iterable[tuple[PathLike, str]]) -> DataFrame:
+    rows = [(Folder(spark, path).path, name) for path, name in roots]
+    given = spark.createDataFrame(pa.table(to_batch(rows, row_type("uri string, name string"))))
+    top_level = spread(flat_map(given, _top_level, _LISTING), "uri")
+    files = flat_map(top_level, _descend, _LISTING).where("NOT is_folder").drop("is_folder")
+    return spread(files, "uri")
+
+
 def list_files(spark: SparkSession, paths: Iterable[PathLike]) -> DataFrame:
     """The ``uri`` of every file at or below the given paths; absent paths are skipped.
 
-    ``file_path`` is relative to the given folder, or the bare name of a given file. Subfolders
-    are listed by tasks, and the files are then spread evenly whichever folder holds them.
+    ``file_path`` is relative to the given folder, or the bare name of a given file. All listing is
+    done by tasks, and the files are then spread evenly whichever folder holds them.
     """
-    entries = [entry for path in paths for entry in _top_level(Folder(spark, path).path)]
-    listing = spark.createDataFrame(pa.table(to_batch(entries, row_type(_LISTING))))
-    if any(is_folder for _, _, is_folder in entries):
-        listing = spread(flat_map(listing, _descend, _LISTING).where("NOT is_folder"), "uri")
-    return listing.drop("is_folder")
+    return _list_named(spark, ((path, "") for path in paths))
 
 
-def read_files(
-    listing: DataFrame, wanted: Column | None = None, max_bytes: int = MAX_ROW_BYTES
-) -> DataFrame:
-    """The ``file_path`` and ``file_bytes`` of listed files.
+def list_data_files(spark: SparkSession, inputs: Mapping[str, PathLike]) -> DataFrame:
+    """List a job's named inputs, without the parts that Spark's readers pass over.
 
-    A file that is not ``wanted``, or too large for a row, is not opened and has null bytes.
+    A file's ``file_path`` is its input's name, and that of a folder's part ``<name>/<part>``.
     """
-
-    def load(uri: str | None, file_path: str) -> Iterator[tuple[str, bytes | None]]:
-        fits = uri is not None and _info(uri).size <= max_bytes
-        yield file_path, b"".join(read_chunks(uri)) if fits else None
-
-    uri = F.col("uri") if wanted is None else F.when(wanted, F.col("uri"))
-    requests = listing.select(uri.alias("uri"), "file_path")
-    return flat_map(requests, load, "file_path string, file_bytes binary")
+    listing = _list_named(spark, ((path, name) for name, path in inputs.items()))
+    return listing.where(~F.col("file_path").rlike("/[_.]"))
 
 
 def write_files(files: DataFrame, root: PathLike) -> None:
@@ -122,31 +117,28 @@ def write_files(files: DataFrame, root: PathLike) -> None:
 
 def _digest(uri: str, file_path: str) -> Iterator[tuple[str, str, int, str]]:
     digest, size = hashlib.sha256(), 0
-    for chunk in read_chunks(uri):
-        digest.update(chunk)
-        size += len(chunk)
+    with open_bytes(uri) as stream:
+        while chunk := stream.read(_BUFFER_BYTES):
+            digest.update(chunk)
+            size += len(chunk)
     yield file_path, posixpath.basename(file_path), size, digest.hexdigest()
 
 
-def fingerprint_files(spark: SparkSession, paths: Iterable[PathLike]) -> DataFrame:
-    """Size and SHA-256 of every file of :func:`list_files`, in constant memory per file."""
+def fingerprints(listing: DataFrame) -> DataFrame:
+    """Size and SHA-256 of every listed file, in constant memory per file."""
     schema = "file_path string, file_name string, size_bytes bigint, sha256 string"
-    return flat_map(list_files(spark, paths), _digest, schema)
+    return flat_map(listing.select("uri", "file_path"), _digest, schema)
 
 
-def input_digest(spark: SparkSession, path: PathLike) -> str:
-    """One SHA-256 for a job's input: a file's own, or one derived from a folder's data files.
+def fingerprint_files(spark: SparkSession, paths: Iterable[PathLike]) -> DataFrame:
+    """The :func:`fingerprints` of the files of :func:`list_files`."""
+    return fingerprints(list_files(spark, paths))
 
-    The digests of a folder's files are added up, so their names and order do not matter.
-    """
-    is_data = (F.col("size_bytes") > 0) & ~F.col("file_path").rlike("(^|/)[_.]")
-    files = fingerprint_files(spark, [path]).where(is_data)
-    sums = (
-        f"sum(CAST(conv(substring(sha256, {start}, 16), 16, 10) AS decimal(20)))"
-        for start in range(1, 64, 16)
-    )
-    combined = f"sha2(concat_ws(' ', {', '.join(sums)}), 256)"
-    n_files, single, digest = files.selectExpr("count(*)", "max(sha256)", combined).first()
-    if not n_files:
-        raise FileNotFoundError(f"no input data at {path}")
-    return single if n_files == 1 else digest
+
+def input_digests(spark: SparkSession, inputs: Mapping[str, PathLike]) -> dict[str, str]:
+    """The SHA-256 of every non-empty file of :func:`list_data_files`, as a manifest records it."""
+    found = fingerprints(list_data_files(spark, inputs)).where("size_bytes > 0")
+    digests = dict(sorted(found.select("file_path", "sha256").collect()))
+    for name in inputs.keys() - {file_path.partition("/")[0] for file_path in digests}:
+        raise FileNotFoundError(f"no input data at {inputs[name]}")
+    return digests

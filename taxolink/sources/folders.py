@@ -57,7 +57,8 @@ class Folder:
 
     def read_text(self) -> str:
         """The content of the small file at this path."""
-        return self.spark.read.text(self.path, wholetext=True).first().value
+        with contextlib.closing(self._fs.open(self._path)) as stream:
+            return bytes(stream.readAllBytes()).decode(errors="replace")
 
     def move_to(self, destination: "Folder") -> None:
         """Rename this folder to a path that does not exist yet."""

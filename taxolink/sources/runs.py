@@ -11,18 +11,20 @@ predictions is committed, and only finished runs are visible.
 import re
 import uuid
 from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from taxolink.runtime import empty_frame
+from taxolink.runtime import concurrently, empty_frame
 from taxolink.schemas import (
     CODE_PAIR,
     PREDICTION_COLUMNS,
     PREDICTION_SCHEMA,
+    SchemaError,
     require_prediction_types,
 )
-from taxolink.sources.delimited import COMMA, csv_reader, csv_writer
+from taxolink.sources.delimited import COMMA, csv_reader, csv_writer, first_header
 from taxolink.sources.folders import COMMIT_MARKER, Folder, PathLike, Versions
 
 # A run id is the run's start in UTC, so later runs have greater ids.
@@ -30,13 +32,23 @@ RUN_ID_FORMAT = "%Y%m%d_%H%M%S"
 RUN_ID_PATTERN = "[0-9]{8}_[0-9]{6}"
 
 PREDICTIONS, MANIFEST = "predictions", "manifest"
-QUARANTINE, EVALUATION = "quarantine", "evaluation"
+QUARANTINE, WARNINGS, EVALUATION = "quarantine", "warnings", "evaluation"
 
 
-def read_predictions(spark: SparkSession, *paths: PathLike) -> DataFrame:
-    """Read prediction CSV files with fixed types; a wrong header or a bad record is an error."""
-    reader = csv_reader(spark, COMMA).option("mode", "FAILFAST").schema(PREDICTION_SCHEMA)
-    return reader.load([Folder(spark, path).path for path in paths]).fillna("", CODE_PAIR)
+def read_predictions(spark: SparkSession, *paths: PathLike, multi_line: bool = True) -> DataFrame:
+    """Read prediction CSV files with fixed types; a wrong header or a bad record is an error.
+
+    If no code holds a line break, ``multi_line=False`` lets many tasks share one large file.
+    """
+    reader = csv_reader(spark, COMMA, multi_line).option("mode", "FAILFAST")
+    locations = [Folder(spark, path).path for path in paths]
+    return reader.schema(PREDICTION_SCHEMA).load(locations).fillna("", CODE_PAIR)
+
+
+def require_prediction_header(spark: SparkSession, path: PathLike) -> None:
+    """Fail unless a file, or the first of a folder, names the six columns in their order."""
+    if first_header(spark, path, COMMA) != PREDICTION_COLUMNS:
+        raise SchemaError(f"the header of {path} is not {','.join(PREDICTION_COLUMNS)}")
 
 
 def _run_id_from_path() -> Column:
@@ -109,20 +121,23 @@ class RunStore:
         """Write all runs in one Spark job, then move each into place as its next version."""
         incoming = self.root / f"_incoming/{uuid.uuid4().hex}"
         writer.partitionBy("run_id").save(incoming.path)
-        for name in incoming.find("run_id=*"):
+
+        def publish(name: str) -> None:
             with self.output(name.removeprefix("run_id="), output).publishing() as folder:
                 (incoming / name).move_to(folder)
 
+        concurrently(self.spark, *(partial(publish, name) for name in incoming.find("run_id=*")))
+
     def _current_paths(self, output: str, run_ids: tuple[str, ...]) -> list[str]:
         versions = (self.output(run, output).current() for run in run_ids or self.runs(output))
         return [version.path for version in versions if version]
 
-    def load_predictions(self, *run_ids: str) -> DataFrame:
+    def load_predictions(self, *run_ids: str, multi_line: bool = True) -> DataFrame:
         """The rows of the given runs, or of all finished runs, with their ``run_id``."""
         paths = self._current_paths(PREDICTIONS, run_ids)
         if len(paths) < max(len(run_ids), 1):
             raise FileNotFoundError(f"no finished run {' '.join(run_ids)} in {self.root.path}")
-        rows = read_predictions(self.spark, *paths)
+        rows = read_predictions(self.spark, *paths, multi_line=multi_line)
         return rows.select(_run_id_from_path().alias("run_id"), *PREDICTION_COLUMNS)
 
     def load_manifests(self, *run_ids: str) -> DataFrame:

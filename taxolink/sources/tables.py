@@ -9,6 +9,7 @@ from taxolink.operators import concepts, truth
 from taxolink.operators.predictions import newest_runs
 from taxolink.runtime import scratch_dir, spread
 from taxolink.schemas import CODE_PAIR, PREDICTION_COLUMNS, require_prediction_types
+from taxolink.sources.deliveries import list_delivered_files
 from taxolink.sources.files import write_files
 from taxolink.sources.folders import Folder, PathLike
 
@@ -35,6 +36,11 @@ class Tables:
         write_files(spread(self.read("raw_files"), "file_path"), inbox)
         return inbox
 
+    @cached_property
+    def delivered_files(self) -> DataFrame:
+        """The listing of the deliveries, once they are unpacked."""
+        return list_delivered_files(self.spark, self.unpack_deliveries())
+
     @cached_property
     def sources(self) -> DataFrame:
         """The concepts of the source release in use."""

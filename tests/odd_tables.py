@@ -217,6 +217,10 @@ FILES = {
     ).encode(),
     "good/predictions_20260102_000000.csv": b"",
     "good/predictions_latest.csv": f"{PREDICTION_HEADER}\n01,007,1,1,1,true".encode(),
+    "good/metadata_20260101_000000.json": b'{"method": "own", "config": {"top_k": 2}}',
+    "good/metadata_20260102_000000.json": b'{"method": "newer"}',
+    "no map/predictions_20250101_000000.csv": f"{PREDICTION_HEADER}\n01,007,1,1,1,true".encode(),
+    "no map/metadata_20250101_000000.json": b'{"method": "\xff"}',
     "good/_hidden": b"not empty",
     "good/packed 100%.gz": b"not really packed",
     "no map/classes.xml": _GOOD_CLASSES,
@@ -258,6 +262,14 @@ CHANGES = [
     (6, "", "upsert", " ", "category", None, 24, 48.1),
 ]
 
+# Source code, hour of coding and weight.
+CODED_RECORDS = [
+    *((code, hour, 3.0) for code in "ABCN" for hour in (0, 1, 5, 30, 743.9, 744, 800, None)),
+    *((code, -1, None) for code in ("", None, "a ", "A.1", "C.9", "D3", "D3", "K2", "01", "L1")),
+    *((code, 50, 0.0) for code in ("SELF", "D4", "D4", "A.9", "00100")),
+    ("D4", 50, 1e12),
+]
+
 
 def _vectors() -> list[tuple]:
     draw = random.Random(7)
@@ -344,4 +356,12 @@ def write_odd_tables(folder: Path) -> Path:
         **_texts("side code"),
         embedding=pa.list_(pa.float32()),
     )
+    write(
+        "coded_records",
+        _numbered([(code, moment(hour), weight) for code, hour, weight in CODED_RECORDS]),
+        record_id=LONG,
+        source_code=TEXT,
+        recorded_at=TIME,
+        weight=pa.float64(),
+    )
     return folder

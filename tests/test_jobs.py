@@ -8,10 +8,10 @@ from unittest import mock
 import pytest
 
 from taxolink import MatchSettings, cli
-from taxolink.jobs import crosswalk, deliveries, evaluation, inference, releases
+from taxolink.jobs import crosswalk, deliveries, evaluation, inference, outside, releases
 from taxolink.operators.concepts import source_concepts
 from taxolink.operators.releases import concept_states
-from taxolink.plans import evaluation_sql, jobs_sql
+from taxolink.plans import evaluation_sql, jobs, jobs_sql
 from taxolink.sources.mappings import write_mappings
 from taxolink.sources.model import load_model, save_model
 from taxolink.sources.prediction_lists import PredictionLists
@@ -84,6 +84,27 @@ def test_inference_saves_predictions_manifest_and_quarantine(spark, inputs, runs
     assert "2 ill-formed classes or files" in caplog.text
 
 
+def test_each_part_has_its_own_digest_and_faulty_concepts_are_named(spark, inputs, runs, caplog):
+    parts = {"one.xml": class_xml("A", "Fever"), "two.xml": class_xml("A") + class_xml("", "Rash")}
+    (inputs / "parts").mkdir()
+    for name, content in parts.items():
+        (inputs / "parts" / name).write_bytes(document(content))
+    (inputs / "parts/_SUCCESS").write_text("no data")
+    inference.run_inference(spark, inputs / "parts", inputs / "tabulation.txt", runs)
+
+    assert json.loads(text_of(runs, "*/manifest/*/manifest.json"))["input_files"] == {
+        name: hashlib.sha256((inputs / name).read_bytes()).hexdigest()
+        for name in ("parts/one.xml", "parts/two.xml", "tabulation.txt")
+    }
+    warnings = map(json.loads, text_of(runs, "*/warnings/*/part-*").splitlines())
+    assert sorted(tuple(warning.values()) for warning in warnings) == [
+        ("source", "duplicate_code", "A", "category", 2, 1),
+        ("source", "missing_code", "", "category", 1, 0),
+        ("source", "missing_title", "A", "category", 1, 1),
+    ]
+    assert "missing_title in 1 source concepts, 1 of them left out" in caplog.text
+
+
 def test_inference_fails_before_writing_anything(spark, inputs, runs):
     with pytest.raises(FileNotFoundError):
         inference.run_inference(spark, inputs / "absent.xml", inputs / "tabulation.txt", runs)
@@ -141,9 +162,16 @@ def test_evaluation_writes_the_same_tables_as_the_plans_state(spark, odd_dir, ru
     }.items():
         parts = (tmp_path / "out").glob(f"run_id={max(RUNS)}/evaluation/*/{name}/part-*")
         bodies = (slow.split_records(part.read_bytes(), ",")[1:] for part in parts)
-        written = [row[:4] for body in bodies for row in body]
-        stated = (list(row.values())[:4] for row in run_sql(odd_dir, statement))
-        assert sorted(written) == sorted([str(v or "") for v in row] for row in stated)
+        stated = [list(row.values()) for row in run_sql(odd_dir, statement)]
+        kinds = [next(type(v) for v in column if v is not None) for column in zip(*stated)]
+        parsers = [json.loads if kind is bool else kind for kind in kinds]
+        written = [
+            {n: parsers[n](field) if field else None for n, field in enumerate(row)}
+            for body in bodies
+            for row in body
+        ]
+        expected = [{n: None if v == "" else v for n, v in enumerate(row)} for row in stated]
+        assert_same_rows(written, expected)
 
 
 def test_evaluation_needs_a_run_and_a_mapping_but_no_manifest(spark, inputs, runs, tmp_path):
@@ -178,6 +206,41 @@ def test_runs_merge_into_the_crosswalk_in_any_order(spark, odd_dir, tmp_path):
     assert_same_rows(records(published), run_sql(odd_dir, jobs_sql.PUBLISH_CROSSWALK))
 
 
+def test_merging_a_run_writes_only_its_own_sources(spark, odd_dir, tmp_path):
+    tables = Tables(spark, odd_dir)
+    size = crosswalk.publish_crosswalk(tables.predictions, tables.mapping, tmp_path).count()
+    before = set(tmp_path.rglob("*.parquet"))
+    crosswalk.Crosswalk(spark, tmp_path).merge_runs(run_of(spark, [("new", "T", 1, 0.5)]))
+    assert spark.read.parquet(*map(str, set(tmp_path.rglob("*.parquet")) - before)).count() == 1
+    assert crosswalk.Crosswalk(spark, tmp_path).read().count() == size + 1
+
+
+def test_an_outside_run_is_reported_under_its_own_manifest(spark, inputs, runs, tmp_path):
+    predictions, manifest = tmp_path / "p.csv", tmp_path / "m.json"
+    predictions.write_text(f"{PREDICTION_HEADER}\n01,1A,1,0.5,1.0,False\n02,1A,first,0,0,False\n")
+    manifest.write_text('{"method": "by hand", "input_files": {"list.xml": "00ff"}}')
+    metrics = outside.evaluate_outside_run(spark, predictions, inputs, runs, manifest)
+    assert tuples(metrics, "total_source", "coverage") == [(1, 1.0)]
+    report = text_of(runs, "*/evaluation/*/report.md")
+    assert "| method | by hand |" in report
+    assert "| list.xml | 00ff |" in report
+    assert json.loads(text_of(runs, "*/quarantine/*/part-*"))["fields"][2] == "first"
+
+    predictions.write_text("target_code,source_code,rank,score,probability,abstain\n")
+    with pytest.raises(ValueError, match="header"):
+        outside.adopt_run(spark, predictions, runs)
+
+
+def test_single_line_files_are_read_in_splits(spark, inputs, runs):
+    RunStore(spark, runs).save_runs(run_of(spark, [("01", "1A", 1, 0.5)] * 50).coalesce(1))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "30"}):
+        with mock.patch.object(evaluation, "_evaluate") as evaluate:
+            evaluation.run_evaluation(spark, runs, inputs, multi_line=False)
+        _, predictions, _, mapping, _ = evaluate.call_args.args
+        assert min(predictions.rdd.getNumPartitions(), mapping.rdd.getNumPartitions()) > 1
+        assert (predictions.count(), mapping.count()) == (50, 1)
+
+
 def test_a_repaired_delivery_is_done_by_the_next_call(spark, inputs, tmp_path):
     good = shutil.copytree(inputs, inputs.with_name("second"))
     (good / "classes.xml").write_bytes(document(class_xml("01", "Marsh fever")))
@@ -222,6 +285,20 @@ def test_releases_update_concepts_and_stored_predictions(spark, odd_dir, tmp_pat
     assert tuples(merged.where("status != 'retired'"), "code", "status") == [("C", "added")]
 
 
+def test_the_rematching_query_deletes_the_stored_rows_of_retired_codes(spark, odd_dir):
+    rematch, codes = releases.rematch_changed, []
+
+    def watched(merged, model_dir, predictions_dir):
+        stored = PredictionLists(spark, predictions_dir)
+        before, result = stored.read(), rematch(merged, model_dir, predictions_dir)
+        codes.extend({row.source_code for row in own.collect()} for own in (before, stored.read()))
+        return result
+
+    with mock.patch.object(releases, "rematch_changed", watched):
+        jobs.rematch_changed_concepts(spark, str(odd_dir))
+    assert [{"A", "A.2", "C"} & own for own in codes] == [{"A", "C"}, {"A", "A.2"}]
+
+
 def test_commands(spark, inputs, runs, odd_dir, tmp_path, capsys):
     def call(*arguments):
         cli.main([str(argument) for argument in arguments])
@@ -234,8 +311,13 @@ def test_commands(spark, inputs, runs, odd_dir, tmp_path, capsys):
 
     (tmp_path / "p.csv").write_text(f"{PREDICTION_HEADER}\n01,1A,1,0.5,1.0,False\n")
     adopted = "--runs", runs, "--run-id", "20200101_000000"
-    call("adopt", "--predictions", tmp_path / "p.csv", *adopted)
+    (tmp_path / "m.json").write_text('{"method": "by hand"}')
+    outside_files = "--predictions", tmp_path / "p.csv", "--manifest", tmp_path / "m.json"
+    call("adopt", *outside_files, *adopted)
     assert call("evaluate", "--mapping", inputs, *adopted)["coverage"] == 1.0
+    assert "| method | by hand |" in text_of(runs, "*20200101_000000/evaluation/*/report.md")
+    elsewhere = "--mapping", inputs, "--output", tmp_path / "assessed", "--single-line-records"
+    assert call("assess", *outside_files, *elsewhere)["coverage"] == 1.0
     sample = call("query", "missing_title_sample", "--tables", odd_dir, "--output", tmp_path / "q")
     assert sample == {"rows": 2}
     with pytest.raises(SystemExit):

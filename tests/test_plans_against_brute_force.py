@@ -3,12 +3,14 @@
 import math
 import re
 import unicodedata
+from collections import Counter
 
 import pytest
 
-from taxolink.schemas import MAPPING_COLUMNS, PREDICTION_COLUMNS
+from taxolink.plans import ingest_sql, jobs_sql
+from taxolink.schemas import MAPPING_COLUMNS, METRIC_COLUMNS, PREDICTION_COLUMNS
 from tests import brute_force as slow
-from tests.support import assert_same_rows, official_pairs, stored
+from tests.support import assert_same_rows, official_pairs, run_sql, stored
 
 
 @pytest.fixture
@@ -130,7 +132,30 @@ def _typed_prediction(fields):
     return dict(zip(PREDICTION_COLUMNS, values)) if in_range else None
 
 
-def test_read_prediction_files(plan_rows, deliveries):
+def test_report_concept_warnings(plan_rows, deliveries):
+    failing, left_out = Counter(), Counter()
+    readers = {
+        ("source", "classes.xml"): lambda files: slow.document_concepts(files["classes.xml"]),
+        ("target", "tabulation.txt"): _delivered_targets,
+    }
+    for delivery, files in deliveries.items():
+        for (side, name), read in readers.items():
+            concepts = read(files) if slow.is_usable(files, name) else []
+            codes = Counter(concept["code"] for concept in concepts)
+            for code, title, kind, *_ in (concept.values() for concept in concepts):
+                checks = {
+                    "missing_code": not code and (side == "source" or kind == "category"),
+                    "missing_title": not title,
+                    "duplicate_code": codes[code] > 1 and (code or side == "source"),
+                }
+                keys = [(delivery, side, check, code, kind) for check in filter(checks.get, checks)]
+                failing.update(keys)
+                left_out.update(keys if kind == "category" and not title else [])
+    expected = [(*key, count, left_out[key]) for key, count in failing.items()]
+    assert sorted(tuple(row.values()) for row in plan_rows) == sorted(expected) != []
+
+
+def _delivered_predictions(deliveries):
     expected = []
     for delivery, files in deliveries.items():
         named = (re.fullmatch(r"predictions_(\d{8}_\d{6})\.csv", name) for name in files)
@@ -140,7 +165,33 @@ def test_read_prediction_files(plan_rows, deliveries):
                 rows = filter(None, map(_typed_prediction, slow.split_records(content, ",")[1:]))
                 place = {"delivery": delivery, "run_id": run_id}
                 expected += [{**place, **row, "is_latest": run_id == max(runs)} for row in rows]
-    assert_same_rows(plan_rows, expected)
+    return expected
+
+
+def test_read_prediction_files(plan_rows, deliveries):
+    assert_same_rows(plan_rows, _delivered_predictions(deliveries))
+
+
+def test_evaluate_outside_runs(plan_rows, tables_dir, deliveries):
+    runs = {}
+    for row in _delivered_predictions(deliveries) + stored(tables_dir, "saved_predictions"):
+        runs.setdefault((row.get("delivery", ""), row["run_id"]), []).append(row)
+    assert sorted((row["delivery"], row["run_id"]) for row in plan_rows) == sorted(runs)
+    history, catalogue = (
+        {("", row["run_id"]): row for row in run_sql(tables_dir, statement)}
+        for statement in (jobs_sql.EVALUATE_RUN_HISTORY, ingest_sql.READ_RUN_MANIFESTS)
+    )
+    catalogue["good", "20260101_000000"] = {"method": "own", "top_k": 2}
+    undescribed = dict(method="unknown", method_version="unknown", input_files="")
+    undescribed |= dict(source_version="N/A", target_version="N/A")
+    for row in plan_rows:
+        key, files = (row["delivery"], row["run_id"]), deliveries[row["delivery"]]
+        expected = undescribed | catalogue.get(key, {}) | history.get(key, {})
+        if any(slow.is_usable(files, name) for name in ("map_single.txt", "map_multiple.txt")):
+            expected |= _metrics(runs[key], slow.delivered_pairs(files))
+        expected |= dict(delivery=key[0], run_id=key[1], n_rows=len(runs[key]))
+        assert list(row)[12:] == METRIC_COLUMNS
+        assert row == pytest.approx({name: expected.get(name) for name in row})
 
 
 def test_inference_job(plan_rows, classes, targets):
@@ -149,6 +200,10 @@ def test_inference_job(plan_rows, classes, targets):
 
 def test_match_and_evaluate(plan_rows, tables_dir, classes, targets):
     rows, pairs = slow.predictions(classes, targets), official_pairs(tables_dir)
+    assert_same_rows(plan_rows, [_metrics(rows, pairs)])
+
+
+def _metrics(rows, pairs):
     lists = slow.verdicts(rows, pairs)
     n = len(lists)
     n_true = {code: sum(source == code for source, _ in pairs) for code in lists}
@@ -157,7 +212,7 @@ def test_match_and_evaluate(plan_rows, tables_dir, classes, targets):
     def hits(depth):
         return sum(any(flags[:depth]) for flags in lists.values())
 
-    expected = {
+    return {
         "total_source": n,
         "matched_source": hits(None),
         "coverage": hits(None) / n,
@@ -170,7 +225,6 @@ def test_match_and_evaluate(plan_rows, tables_dir, classes, targets):
         "abstained_pct": abstained / n,
         "missing_in_gt": list(n_true.values()).count(0),
     }
-    assert_same_rows(plan_rows, [expected])
 
 
 def test_match_deliveries(plan_rows, deliveries):

@@ -1,19 +1,28 @@
 """Readers and writers on files. All content, the damaged parts too, is made up for the tests."""
 
 import hashlib
+import io
 import random
 
 import pytest
 
 from taxolink.schemas import PREDICTION_SCHEMA, SchemaError
 from taxolink.sources import classes, delimited, deliveries, files
+from taxolink.sources.class_files import read_classes
 from taxolink.sources.keyed_table import KeyedTable
 from taxolink.sources.mappings import read_mappings
 from taxolink.sources.runs import PREDICTIONS, RunStore, read_predictions
 from taxolink.sources.tables import Tables
 from taxolink.sources.tabulation import read_tabulation, write_tabulation
 from tests import brute_force as slow
-from tests.odd_tables import BOM, MAPPING_HEADER, TABULATION_HEADER, class_xml, document
+from tests.odd_tables import (
+    BOM,
+    MAPPING_HEADER,
+    PREDICTION_HEADER,
+    TABULATION_HEADER,
+    class_xml,
+    document,
+)
 from tests.support import assert_same_rows, configured, records, run_of, tuples
 
 
@@ -26,13 +35,13 @@ def test_one_large_document_is_read_in_many_splits(spark, tmp_path):
     content = document(*(class_xml(f"{n:05d}", f"Title &amp; {n}") for n in range(2000)))
     (tmp_path / "classes.xml").write_bytes(content)
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
-        concepts, rejected = classes.read_classes(spark, tmp_path / "classes.xml")
+        concepts, rejected = read_classes(spark, tmp_path / "classes.xml")
     assert concepts.select("row_no").distinct().count() == 2000
     assert_same_rows(records(concepts.drop("row_no")), slow.document_concepts(content))
     assert rejected.isEmpty()
 
 
-def test_documents_that_cannot_be_split_are_still_read_exactly(spark, tmp_path):
+def test_comments_nesting_entities_and_encodings_are_read_exactly(spark, tmp_path):
     hidden = class_xml("hidden", "x")
     documents = {
         "with space 100%.xml": document(class_xml("A", "a"), f"<!-- {hidden} {hidden} -->"),
@@ -44,7 +53,7 @@ def test_documents_that_cannot_be_split_are_still_read_exactly(spark, tmp_path):
     }
     for name, content in documents.items():
         (tmp_path / name).write_bytes(content)
-    concepts, rejected = classes.read_classes(spark, tmp_path)
+    concepts, rejected = read_classes(spark, tmp_path)
     titles = dict(zip("ABCDEFG", ["a", "b", "c", "dee", "é", "f", "g"]))
     assert tuples(concepts, "code", "title") == list(titles.items())
     assert rejected.isEmpty()
@@ -54,17 +63,41 @@ def test_a_damaged_class_costs_only_itself(spark, tmp_path):
     cut = class_xml("B", "cut off")[:-25]
     content = document(class_xml("A", "a"), cut, class_xml("C", "c"), class_xml("D", "BYTE"))
     (tmp_path / "classes.xml").write_bytes(content.replace(b"BYTE", b"\xff"))
-    concepts, rejected = classes.read_classes(spark, tmp_path)
+    concepts, rejected = read_classes(spark, tmp_path)
     assert tuples(concepts, "code") == [("A",), ("C",)]
     texts = [text and text[:15] for (text,) in tuples(rejected, "class_xml")]
     assert texts == [None, cut[:15], '<Class code="D"']
 
 
+@pytest.mark.parametrize("split_bytes", ["60", "700", "128m"])
+def test_damage_among_comments_and_nested_classes_costs_only_itself(spark, tmp_path, split_bytes):
+    hidden = class_xml("hidden", "x") * 3
+    children = class_xml("inner", "i") + class_xml("bad inner", "<") + class_xml("twin", "t")
+    content = document(
+        class_xml("A", "a"),
+        f"<!-- {hidden} <![CDATA[ {hidden} -->",
+        class_xml("outer", "o", inner=children),
+        class_xml("bad", "a & b"),
+        class_xml("quoting", f"<![CDATA[q <!-- {hidden}]]><!-- {hidden} -->!"),
+        '<Class code="cut"><Rubric><Label><![CDATA[never closed',
+        '<Class code="empty"/>',
+        class_xml("Z", "z"),
+    )
+    (tmp_path / "classes.xml").write_bytes(content)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        concepts, rejected = read_classes(spark, tmp_path)
+    quoted = f"q <!-- {hidden}!"
+    titles = dict(A="a", Z="z", empty="", inner="i", outer="o", quoting=quoted, twin="t")
+    assert tuples(concepts, "code", "title") == list(titles.items())
+    damaged = [text and text.split('"')[1] for (text,) in tuples(rejected, "class_xml")]
+    assert damaged == [None, "bad inner", "bad", "cut"]
+
+
 def test_a_file_that_ends_early_or_is_no_xml_is_reported(spark, tmp_path):
     (tmp_path / "early.xml").write_bytes(document(class_xml("A", "a")).replace(b"</ClaML>", b""))
     (tmp_path / "other.xml").write_text("Code\tTitle")
     (tmp_path / "empty.xml").write_bytes(document())
-    concepts, rejected = classes.read_classes(spark, tmp_path)
+    concepts, rejected = read_classes(spark, tmp_path)
     assert tuples(concepts, "code") == [("A",)]
     assert [file[-9:] for file, _ in tuples(rejected)] == ["early.xml", "other.xml"]
 
@@ -114,21 +147,22 @@ def test_one_mapping_file_is_enough_but_none_is_not(spark, tmp_path, name, heade
     assert tuples(read_mappings(spark, tmp_path), *columns) == [("01", "NA", "Old", "")]
 
 
-def test_records_in_a_column_are_cut_like_standard_csv(spark):
-    texts = ["header\n" + text for text in awkward_texts(3000, [*'a,""\n\\ ', "\r\n"])]
-    frame = spark.createDataFrame(enumerate(texts), "file int, content string")
-    expected = [
-        (file, row_no, fields)
-        for file, text in enumerate(texts)
-        for row_no, fields in enumerate(slow.split_records(text.encode(), ",")[1:], start=1)
-    ]
-    assert tuples(delimited.explode_records(frame, ","), "file", "row_no", "fields") == expected
+def streamed(text):
+    batches = delimited.read_records(io.StringIO(text, newline="\n"), ",")
+    return [record for batch in batches for record in batch]
 
 
-def test_very_long_fields_do_not_exhaust_the_stack(spark):
-    text = 'header\n"' + 'a""\n' * 200_000 + '",' + "b," * 100_000
-    frame = spark.createDataFrame([(text,)], "content string")
-    ((fields,),) = tuples(delimited.explode_records(frame, ","), "fields")
+def test_streamed_records_are_cut_like_standard_csv():
+    for text in awkward_texts(3000, [*'a,""\n\\ ', "\r\n"]):
+        assert streamed(text) == slow.split_records(text.encode(), ",")
+
+
+def test_a_lone_carriage_return_ends_no_record():
+    assert streamed('a\rb,"c\r"\r\n\r\r\nd') == [["a\rb", "c\r"], ["\r"], ["d"]]
+
+
+def test_very_long_fields_and_records():
+    (fields,) = streamed('"' + 'a""\n' * 200_000 + '",' + "b," * 100_000)
     assert (fields[0], len(fields)) == ('a"\n' * 200_000, 100_002)
 
 
@@ -139,7 +173,9 @@ def test_fingerprints_cover_every_file_and_skip_absent_paths(spark, tmp_path):
     found = files.fingerprint_files(spark, [tmp_path / "a folder", tmp_path / "absent"])
     digests = {path: hashlib.sha256(content).hexdigest() for path, content in contents.items()}
     assert dict(tuples(found, "file_path", "sha256")) == digests
-    assert files.input_digest(spark, tmp_path / "a folder/a.txt") == digests["a.txt"]
+    inputs = {"one": tmp_path / "a folder/a.txt", "all": tmp_path / "a folder"}
+    recorded = files.input_digests(spark, inputs)
+    assert recorded == {"one": digests["a.txt"], "all/a.txt": digests["a.txt"]}
     assert files.fingerprint_files(spark, [tmp_path / "absent"]).isEmpty()
 
 
@@ -151,24 +187,38 @@ def test_files_are_never_unpacked_outside_their_folder(spark, tmp_path):
 
 
 def test_rejected_files_and_records_are_listed(spark, odd_dir):
-    delivered = Tables(spark, odd_dir).read("raw_files")
-    assert tuples(deliveries.delivered_sources(delivered).rejected) == [
-        ("broken/classes.xml", "malformed")
-    ]
-    assert tuples(deliveries.delivered_targets(delivered).rejected) == [
-        ("broken/tabulation.txt", "bad_encoding")
-    ]
-    unmapped = tuples(deliveries.delivered_mappings(delivered).rejected)
-    assert unmapped == [("bare",), ("broken",), ("no map",), ("stray",)]
-    bad = deliveries.delivered_predictions(delivered).rejected.groupBy("file_path").count()
-    assert tuples(bad, "count") == [(1,), (9,)]
-
-
-def test_a_file_too_large_for_a_row_is_rejected_unread(spark, tmp_path):
-    (tmp_path / "big").mkdir()
-    (tmp_path / "big/classes.xml").write_bytes(document())
-    delivered = files.read_files(files.list_files(spark, [tmp_path]), max_bytes=10)
-    assert tuples(deliveries.delivered_sources(delivered).rejected, "reason") == [("too_large",)]
+    listing = Tables(spark, odd_dir).delivered_files
+    inputs = deliveries.DeliveredInputs.read(listing)
+    assert tuples(inputs.sources().rejected) == [("broken/classes.xml", "malformed")]
+    assert tuples(inputs.targets().rejected) == [("broken/tabulation.txt", "bad_encoding")]
+    assert tuples(inputs.mappings().rejected) == [("bare",), ("broken",), ("no map",), ("stray",)]
+    bad = deliveries.delivered_predictions(listing).rejected
+    reasons = [(None, "bad_encoding"), *((n, "bad_value") for n in range(3, 10))]
+    assert tuples(bad, "row_no", "reason") == [*reasons, (10, "field_count"), (11, "field_count")]
+
+
+def test_files_of_many_buffers_give_every_row_unless_their_last_byte_is_wrong(spark, tmp_path):
+    numbers, filler = range(20_000), "é" * 60
+    tabulated = (f'{n}\t"{filler}\n{n}"' for n in numbers)
+    predicted = (f"{n},{filler},1,1,1,true" for n in numbers)
+    contents = {
+        "classes.xml": document(*(class_xml(n, f"{filler}\n{n}") for n in numbers)),
+        "tabulation.txt": "\n".join([TABULATION_HEADER, *tabulated]).encode(),
+        "predictions_20260101_000000.csv": "\n".join([PREDICTION_HEADER, *predicted]).encode(),
+    }
+    for delivery, ending in (("sound", b""), ("spoiled", b"\xff")):
+        (tmp_path / delivery).mkdir()
+        for name, content in contents.items():
+            (tmp_path / delivery / name).write_bytes(content + ending)
+
+    listing = deliveries.list_delivered_files(spark, tmp_path)
+    inputs = deliveries.DeliveredInputs.read(listing)
+    expected = sorted(("sound", str(n), f"{filler}\n{n}") for n in numbers)
+    for concepts, rejected in (inputs.sources(), inputs.targets()):
+        assert tuples(concepts, "delivery", "code", "title") == expected
+        assert tuples(rejected, "reason") == [("bad_encoding",)]
+    good = deliveries.delivered_predictions(listing).accepted
+    assert tuples(good, "delivery", "source_code") == [row[:2] for row in expected]
 
 
 def test_any_code_and_score_survives_the_run_store(spark, tmp_path):
