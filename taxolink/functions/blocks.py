@@ -139,14 +139,17 @@ def cells_from(probes: pa.Array, candidates: pa.Array, floors: np.ndarray) -> It
 def count_from(
     probes: pa.Array, candidates: pa.Array, floors: np.ndarray, copies: np.ndarray
 ) -> np.ndarray:
-    """For each probe, the total ``copies`` of the candidates that reach its floor."""
-    counts = np.zeros(len(probes), np.int64)
-    for found in _search(probes, candidates, lambda rows, *_: floors[rows]):
-        if isinstance(found, Cells):
-            reached = found.take(found.scores >= floors[found.rows])
-            np.add.at(counts, reached.rows, copies[reached.columns])
-        else:
-            counts[found.rows] = (found.scores >= floors[found.rows, None]) @ copies
+    """For each probe and each floor in its row, the ``copies`` of the candidates that reach it."""
+    counts, lowest = np.zeros(floors.shape, np.int64), floors.min(axis=1)
+    for found in _search(probes, candidates, lambda rows, *_: lowest[rows]):
+        for tally, column in zip(counts.T, floors.T):
+            floor = column[found.rows]
+            if isinstance(found, Cells):
+                reached = found.take(found.scores >= floor)
+                np.add.at(tally, reached.rows, copies[reached.columns])
+            else:
+                used = np.isfinite(floor)
+                tally[found.rows[used]] = (found.scores[used] >= floor[used, None]) @ copies
     return counts
 
 

@@ -1,73 +1,80 @@
 """Title searches that score only the pairs with a blocking key in common.
 
-Each title gets a few keys, keys are hashed into *cells* of a few hundred titles, and the tiled
-search of :mod:`taxolink.operators.similarity` runs within each cell. A popular key makes its
-cell large, and that cell is then split into tiles; no title is ever dropped from it.
+Titles are joined on their keys without their vectors, each carrying a sketch of a few dozen bytes.
+The join's own condition compares the sketches, so most pairs never become rows. Those that remain
+are made distinct, and only then fetch their vectors to be scored once. A popular key is split over
+many tasks; no title is ever dropped from it.
 """
 
 import math
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType
 
-from taxolink.functions.blocks import sparse_block
-from taxolink.functions.scores import SCORE_STEPS
+from taxolink.functions import sketches
+from taxolink.functions.scores import SCORE_STEPS, score_level
+from taxolink.functions.vectors import sparse_dot
 from taxolink.operators.concepts import SOURCE, TARGET, on_side
 from taxolink.operators.matching import ROW_PAIR, TITLE_PAIR, for_source_rows, labelled
-from taxolink.operators.similarity import at_least, nearest
-from taxolink.operators.skew import split_join
+from taxolink.operators.skew import bounded_join, split_join, top_per_group
 from taxolink.operators.tfidf import FittedCorpus
 from taxolink.runtime import materialize
 
-_CELL_TITLES = 256
-# Numbers of titles, extrapolated from timings, from which copying each title into more cells
-# costs less than the scores that it saves.
-PREFIX_FILTER_TITLES = 600_000
-WIDE_BAND_TITLES = 900_000
+# A key's source titles are dealt into parts of about this many, each joined on its own.
+SOURCES_PER_PART = 2_000
+_ROUNDING = 1e-6
 
 
-def _cells(keys: Column, n_cells: int) -> Column:
-    cells = F.transform(keys, lambda key: F.pmod(F.xxhash64(key), F.lit(max(1, n_cells))))
-    return F.array_distinct(cells)
+def _sharing_a_key(fitted: FittedCorpus, sketch: Column, promising: Column) -> DataFrame:
+    """The ``source_row`` and ``target_row`` of ``promising`` titles, once per key that they share.
 
+    A title goes by its first row. The structs ``source`` and ``target`` hold the fields of the two
+    sketches and of the shared key.
+    """
+    titles = fitted.leaders.where("place = 1 AND size(vector.grams) > 0")
+    sketched = materialize(titles.select("side", "row_no", sketch.alias("sketch")))
+    entries = sketched.select("side", "row_no", "sketch.*").select("*", F.inline("keys"))
+    title = F.struct(*entries.drop("side", "row_no", "keys", "key").columns)
 
-def _rare_grams(threshold: float) -> Column:
-    """A vector's grams except the commonest ones, which together are shorter than ``threshold``."""
-    limit = max(0.0, threshold - 1 / SCORE_STEPS) ** 2
-    n_common = f"""aggregate(
-        vector.weights, named_struct('mass', 0D, 'n', 0),
-        (seen, w) -> named_struct('mass', seen.mass + w * w,
-                                  'n', seen.n + int(seen.mass + w * w < {limit}D)),
-        seen -> seen.n)"""
-    return F.slice("vector.grams", F.expr(n_common) + 1, F.size("vector.grams"))
+    parts = F.ceil(F.count("*") / SOURCES_PER_PART).alias("parts")
+    popular = materialize(on_side(entries, SOURCE).groupBy("key").agg(parts).where("parts > 1"))
+    entries = bounded_join(entries, popular, ["key"], popular.count(), "left").fillna({"parts": 1})
+    own_part = F.pmod(F.xxhash64("row_no"), "parts")
+    every_part = F.explode(F.expr("sequence(0L, parts - 1)"))
 
+    def dealt(side: str, part: Column) -> DataFrame:
+        row = F.col("row_no").alias(f"{side}_row")
+        return on_side(entries, side).select("key", part.alias("part"), row, title.alias(side))
 
-def similar_title_pairs(
-    fitted: FittedCorpus, threshold: float = 0.8, prefix_filter_from: int = PREFIX_FILTER_TITLES
-) -> DataFrame:
+    sources, targets = dealt(SOURCE, own_part), dealt(TARGET, every_part)
+    return sources.join(targets.hint("merge"), ["key", "part"]).where(promising)
+
+
+def _scored(fitted: FittedCorpus, found: DataFrame) -> DataFrame:
+    """The two title ids and the ``score`` of each distinct pair of first rows that was found."""
+    pairs = found.select("source_row", "target_row").distinct()
+    for side in (SOURCE, TARGET):
+        columns = f"title_id AS {side}_title_id", f"vector AS {side}_vector"
+        vectors = labelled(fitted.titles(side), side, *columns).hint("merge")
+        pairs = split_join(pairs, vectors, [f"{side}_row"])
+    score = sparse_dot("source_vector", "target_vector").alias("score")
+    return materialize(pairs.select(*TITLE_PAIR, score))
+
+
+def similar_title_pairs(fitted: FittedCorpus, threshold: float = 0.8) -> DataFrame:
     """All distinct source and target titles whose cosine reaches ``threshold``; none is missed.
 
-    Large corpora are blocked on each title's rare grams (Bayardo, Ma and Srikant, WWW 2007).
-    That is exact: the common grams of a vector cannot add up to the threshold, so the rarest
-    gram that two similar titles share is a rare gram of both.
+    Titles are blocked on their rare grams (Bayardo, Ma and Srikant, WWW 2007). That is exact: all
+    that two titles share lies up to their rarest shared gram, so the product of their lengths up to
+    that gram is at least their score.
     """
     if threshold <= 0:
         raise ValueError(f"threshold must be positive, got {threshold}")
-    sides = [
-        fitted.titles(side).selectExpr(f"title_id AS {side}_title_id", "vector")
-        for side in (SOURCE, TARGET)
-    ]
-    if all(side.count() >= prefix_filter_from for side in sides):
-        keys = _rare_grams(threshold)
-        n_keys = sides[1].agg(F.sum(F.size(keys))).first()[0] or 0
-        cell = F.explode(_cells(keys, n_keys // _CELL_TITLES))
-        found = at_least(*(side.withColumn("cell", cell) for side in sides), threshold, ["cell"])
-        found = found.groupBy(*TITLE_PAIR).agg(F.max("score").alias("score"))
-    else:
-        found = at_least(*sides, threshold)
+    floor = threshold - _ROUNDING
+    in_reach = F.col("source.reach") * F.col("target.reach") >= floor
+    promising = in_reach & (sketches.cosine_bound(SOURCE, TARGET) >= floor)
+    found = _sharing_a_key(fitted, sketches.rare_gram_sketch("vector", floor), promising)
+    found = _scored(fitted, found).where(score_level() >= round(threshold * SCORE_STEPS))
 
     for side in (SOURCE, TARGET):
         key = f"{side}_title_id"
@@ -76,57 +83,31 @@ def similar_title_pairs(
     return found.select("source_title", "target_title", "score", "source_rows", "target_rows")
 
 
-def _min_hashes(count: int, vocabulary_size: int, seed: int) -> Column:
-    """``count`` grams of each non-empty vector, drawn with chances equal to the squared weights.
-
-    All titles draw by the same random race times (Moulton and Jiang, ICDM 2018), so two titles
-    draw the same gram about as often as their weighted Jaccard similarity says.
-    """
-
-    def draw(vectors: pa.Array) -> pa.Array:
-        block, random = sparse_block(vectors), np.random.default_rng(seed)
-        drawn = np.empty((len(vectors), count), np.int32)
-        for column in range(count):
-            times = random.exponential(size=vocabulary_size + 1)[block.indexes] / block.weights**2
-            # Positive floats order like their bits, which leaves room to carry the gram along.
-            entries = times.astype(np.float32).view(np.int32).astype(np.int64) << 32 | block.indexes
-            drawn[:, column] = np.minimum.reduceat(entries, block.offsets[:-1]) & 0xFFFFFFFF
-        return pa.FixedSizeListArray.from_arrays(drawn.ravel(), count).cast(pa.list_(pa.int32()))
-
-    return F.arrow_udf(draw, ArrayType(IntegerType()))("vector")
-
-
 def approx_match(
     fitted: FittedCorpus,
-    strong_score: float = 0.5,
-    recall: float = 0.9,
-    band_width: int | None = None,
+    bands: int = 20,
+    band_width: int = 2,
+    min_estimate: float = 0.42,
+    rescored_per_result: int = 2,
     seed: int = 42,
 ) -> DataFrame:
-    """Nearly all strong top-k targets of each source row, for a few percent of the arithmetic.
+    """Nearly all top-k targets of each source row that score 0.5 or more, with their true cosines.
 
-    Titles are compared only if a band of their weighted min-hashes agrees. There are enough
-    bands to find a pair that scores ``strong_score`` with chance ``recall``, and better pairs
-    more often. Scores are the true cosines. ``band_width`` is the number of hashes in a band:
-    wider bands compare fewer pairs but copy each title more often, so large corpora get them.
+    Titles meet if one of ``bands`` bands of ``band_width`` min-hashes agrees: more bands find more,
+    and wider ones compare fewer pairs. Their sketches estimate the cosine to about 0.06. Of those
+    that reach ``min_estimate``, each source has its best ``rescored_per_result`` times k scored.
     """
-    n_targets = on_side(fitted.leaders, TARGET).count()
-    width = band_width or (1 if n_targets < WIDE_BAND_TITLES else 2)
-    jaccard = strong_score / (2 - strong_score)
-    n_bands = math.ceil(math.log(1 - recall) / math.log(1 - jaccard**width))
-
-    hashes = _min_hashes(n_bands * width, fitted.settings.max_features, seed)
-    bands = F.array(
-        *(F.xxhash64(F.lit(n), F.slice("hashes", n * width + 1, width)) for n in range(n_bands))
-    )
-    keyed = materialize(
-        fitted.leaders.where(f"(side = '{TARGET}' OR place = 1) AND size(vector.grams) > 0")
-        .select("side", "title_id", "code", "row_no", "vector", hashes.alias("hashes"))
-        .withColumn("cells", _cells(bands, n_targets * n_bands // _CELL_TITLES))
-        .drop("hashes")
-    ).withColumn("cell", F.explode("cells"))
-
-    probes = on_side(keyed, SOURCE).select("cell", "title_id", "vector")
-    candidates = labelled(on_side(keyed, TARGET), TARGET, "cell", "vector")
-    ranked = nearest(probes, candidates, fitted.settings.top_k, ["cell"], overlapping=True)
+    top_k, features = fitted.settings.top_k, fitted.settings.max_features
+    apart = sketches.planes_between(SOURCE, TARGET)
+    promising = apart <= int(sketches.SKETCH_BITS * math.acos(min_estimate) / math.pi)
+    sketch = sketches.band_sketch("vector", bands, band_width, features, seed)
+    found = _sharing_a_key(fitted, sketch, promising).withColumn("apart", apart)
+    place = F.dense_rank().over(Window.partitionBy("source_row").orderBy("apart", "target_row"))
+    shortlists = found.withColumn("place", place).where(f"place <= {rescored_per_result * top_k}")
+
+    targets = labelled(on_side(fitted.leaders, TARGET), TARGET, "title_id AS target_title_id")
+    rows = split_join(_scored(fitted, shortlists), targets, ["target_title_id"])
+    rows = rows.withColumnRenamed("source_title_id", "title_id")
+    order = [score_level().desc(), "target_code", "target_row"]
+    ranked = top_per_group(rows, ["title_id"], order, top_k)
     return for_source_rows(fitted, ranked).select(*ROW_PAIR, "rank", "score")

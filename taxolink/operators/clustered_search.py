@@ -1,109 +1,79 @@
 """Approximate nearest embeddings through an inverted file of clusters.
 
 Targets are clustered around centres, and a source is compared only with the targets of the
-clusters nearest to it (Jégou, Douze and Schmid, PAMI 2011). How many clusters that takes depends
-on the data, so it is measured: a few sources are searched exactly first.
+clusters nearest to it (Jégou, Douze and Schmid, PAMI 2011). The centres are a table like the
+vectors themselves, searched in tiles, so their number has no limit.
 """
 
 import math
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType
 
-from taxolink.functions.blocks import best_cells, dense_block, dense_strips
+from taxolink.functions.vectors import unit_length
 from taxolink.operators.concepts import SOURCE, TARGET
-from taxolink.operators.embeddings import embedding_match, side_vectors
+from taxolink.operators.embeddings import side_vectors
 from taxolink.operators.similarity import nearest
-from taxolink.operators.skew import bounded_join
-from taxolink.runtime import materialize
+from taxolink.runtime import concurrently, materialize
 from taxolink.schemas import CODE_PAIR
 from taxolink.settings import DEFAULT_SETTINGS
 
-# Bounds the centres, which every task holds, at 16 MB for 32 dimensions.
-_MAX_CLUSTERS = 65_536
-_REFINEMENTS = 2
-_TRIAL_SOURCES = 500
+_BASE_CLUSTERS = 16
+# Besides its share of the clusters, a source searches enough for this many targets per result.
+_TARGETS_PER_RESULT = 6
 # Centres are summed as whole numbers, which makes them independent of the order of addition.
 _FIXED_POINT = 2**20
 
 
-def _nearest_clusters(spark: SparkSession, centres: np.ndarray, count: int) -> Column:
-    """The indexes of the ``count`` centres nearest to each row's vector, nearest first."""
-    shared = spark.sparkContext.broadcast(centres)
+def _with_clusters(vectors: DataFrame, centres: DataFrame, count: int) -> DataFrame:
+    """Each vector once for each ``cluster`` of its ``count`` nearest centres; it is stored once."""
+    code = vectors.columns[0]
+    chosen = nearest(vectors, centres, count).groupBy(code).agg(F.collect_list("cluster"))
+    stored = materialize(vectors.join(chosen.toDF(code, "clusters"), code))
+    return stored.select(code, "vector", F.explode("clusters").alias("cluster"))
 
-    def search(vectors: pa.Array) -> pa.Array:
-        strips = dense_strips(dense_block(vectors), shared.value)
-        found = np.concatenate([best_cells(scores, count).columns for _, scores in strips])
-        return pa.FixedSizeListArray.from_arrays(found, count).cast(pa.list_(pa.int32()))
 
-    return F.arrow_udf(search, ArrayType(IntegerType()))("vector")
-
-
-def _fit_centres(targets: DataFrame, n_clusters: int) -> np.ndarray:
-    """Spherical k-means, started from the targets whose codes hash lowest."""
-    seeds = targets.orderBy(F.xxhash64("target_code"), "target_code").limit(n_clusters)
-    centres = dense_block(seeds.toArrow()["vector"])
-    sums = [
-        F.expr(f"sum(bigint(vector.weights[{axis}] * {_FIXED_POINT}))")
-        for axis in range(centres.shape[1])
-    ]
-    for _ in range(_REFINEMENTS):
-        cluster = _nearest_clusters(targets.sparkSession, centres, 1)[0].alias("cluster")
-        totals = targets.select(cluster, "vector").groupBy("cluster").agg(F.array(*sums))
-        centres = np.array([total for _, total in sorted(totals.collect())], dtype=float)
-        centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1.0)
-    return centres
-
-
-def _clusters_to_search(
-    sources: DataFrame, targets: DataFrame, centres: np.ndarray, top_k: int, recall: float
-) -> int:
-    """How many clusters hold ``recall`` of the trial sources' true neighbours and best matches."""
-    trial = sources.orderBy(F.xxhash64("source_code"), "source_code").limit(_TRIAL_SOURCES)
-    trial = materialize(trial)
-    exact = nearest(trial, targets.drop("cluster"), top_k)
-    located = bounded_join(targets.drop("vector"), exact, ["target_code"], _TRIAL_SOURCES * top_k)
-    wanted = located.groupBy("source_code").agg(
-        F.collect_list(F.struct("rank", "cluster")).alias("neighbours")
-    )
-    search_order = _nearest_clusters(sources.sparkSession, centres, len(centres))
-    depths = (
-        trial.join(wanted, "source_code")
-        .select(search_order.alias("clusters"), "neighbours")
-        .selectExpr("clusters", "inline(neighbours)")
-        .selectExpr("rank", "array_position(clusters, cluster) AS depth")
+def _fit_centres(
+    targets: DataFrame, n_clusters: int, dimensions: int, refinements: int
+) -> DataFrame:
+    """Spherical k-means, started from one target of each of ``n_clusters`` hash classes."""
+    lot = F.xxhash64("target_code")
+    centres = targets.groupBy(F.pmod(lot, n_clusters).alias("cluster")).agg(
+        F.min_by("vector", F.struct(lot, "target_code")).alias("vector")
     )
-    for_all = F.percentile("depth", recall)
-    for_best = F.percentile(F.expr("IF(rank = 1, depth, NULL)"), recall)
-    return math.ceil(depths.agg(F.greatest(for_all, for_best, F.lit(1.0))).first()[0])
+    sums = (f"sum(bigint(vector.weights[{axis}] * {_FIXED_POINT}))" for axis in range(dimensions))
+    # Half a step keeps the sum of opposite vectors from having no direction.
+    total = F.array(*(F.expr(f"{axis_sum} + 0.5D") for axis_sum in sums)).alias("total")
+    for _ in range(refinements):
+        totals = _with_clusters(targets, materialize(centres), 1).groupBy("cluster").agg(total)
+        direction = F.struct(unit_length(F.col("total")).alias("weights"))
+        centres = totals.select("cluster", direction.alias("vector"))
+    return materialize(centres)
 
 
 def approx_embedding_match(
     vectors: DataFrame,
     top_k: int = DEFAULT_SETTINGS.top_k,
-    recall: float = 0.95,
-    cluster_size: int | None = None,
+    cluster_size: int = 2_048,
+    breadth: float = 2.0,
+    refinements: int = 1,
 ) -> DataFrame:
-    """About ``recall`` of each source code's nearest target codes, with their true cosines.
+    """Most of each source code's nearest target codes, with their true cosines.
 
-    By default clusters grow with the square root of the number of targets, up to the size at
-    which scoring a cluster costs as much as sending a source to it.
+    There are sixteen clusters and one more for every ``cluster_size`` targets. A source searches
+    ``breadth`` times the square root of their number, so its share of the targets falls as they
+    grow. More breadth or more ``refinements`` of the centres raise recall.
     """
-    spark = vectors.sparkSession
     sources, targets = side_vectors(vectors, SOURCE), side_vectors(vectors, TARGET)
-    n_targets = targets.count()
-    cluster_size = cluster_size or min(max(8 * math.isqrt(n_targets), 512), 4096)
-    n_clusters = min(n_targets // cluster_size, _MAX_CLUSTERS)
-    if n_clusters < 2:
-        return embedding_match(vectors, top_k)
-
-    centres = _fit_centres(targets, n_clusters)
-    targets = materialize(targets.withColumn("cluster", _nearest_clusters(spark, centres, 1)[0]))
-    depth = _clusters_to_search(sources, targets, centres, top_k, recall)
-    routed = materialize(sources.withColumn("cluster", _nearest_clusters(spark, centres, depth)))
-    probes = routed.withColumn("cluster", F.explode("cluster"))
-    ranked = nearest(probes, targets, top_k, ["cluster"])
-    return ranked.select(*CODE_PAIR, "rank", "score")
+    n_targets, dimensions = targets.selectExpr("count(*)", "max(size(vector.weights))").first()
+    n_clusters = _BASE_CLUSTERS + n_targets // cluster_size
+    for_results = _TARGETS_PER_RESULT * top_k * n_clusters / max(n_targets, 1)
+    searched = min(math.ceil(breadth * math.sqrt(n_clusters) + for_results), n_clusters)
+
+    centres = _fit_centres(targets, n_clusters, dimensions or 1, refinements)
+    probes, candidates = concurrently(
+        vectors.sparkSession,
+        lambda: _with_clusters(sources, centres, searched),
+        lambda: _with_clusters(targets, centres, 1),
+    )
+    return nearest(probes, candidates, top_k, ["cluster"]).select(*CODE_PAIR, "rank", "score")

@@ -1,6 +1,7 @@
 """Propose target concepts for source concepts by the TF-IDF cosine of their titles."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -140,25 +141,26 @@ def match_within_chapters(
     targets = on_side(fitted.rows, TARGET).join(target_chapters, "row_no", "left")
     links = materialize(chapter_links(sources, targets))
 
-    # The targets searched for a source form the pool named after its chapter. No chapter has an
-    # empty code, so that name is free for the pool of all targets.
+    # A source's pool is named after its chapter. No chapter has an empty code, so that name is free
+    # for the pool of all targets.
     pools = links.selectExpr("chapter_code", "chapter_code AS pool").distinct()
     sources = split_join(sources, pools, ["chapter_code"], "left").fillna("", ["pool"])
-    searches = sources.selectExpr("title_id", "pool", "pool AS searched").distinct()
+    searches = sources.select("title_id", "pool").distinct()
     probes = split_join(searches, fitted.titles(SOURCE).select("title_id", "vector"), ["title_id"])
 
     namesakes = ["title_id", "chapter_row"]
     leading = top_per_group(targets, namesakes, ["code", "row_no"], settings.top_k)
-    members = split_join(leading, links.toDF("pool", "chapter_row"), ["chapter_row"])
-    members = members.unionByName(leading.withColumn("pool", F.lit("")))
-    members = split_join(members, fitted.titles(TARGET).select("title_id", "vector"), ["title_id"])
-
-    sides = concurrently(
+    members = split_join(leading, fitted.titles(TARGET).select("title_id", "vector"), ["title_id"])
+    probes, members = concurrently(
         spark,
-        lambda: materialize(probes),
-        lambda: materialize(labelled(members, TARGET, "vector", "pool")),
+        partial(materialize, probes),
+        partial(materialize, labelled(members, TARGET, "vector", "chapter_row")),
+    )
+    # Each target is stored once, in its own chapter, and the probes travel to their chapters.
+    routed = split_join(probes, links.toDF("pool", "chapter_row"), ["pool"])
+    ranked = nearest(routed, members, settings.top_k, by=["chapter_row"]).unionByName(
+        nearest(probes.where("pool = ''"), members.drop("chapter_row"), settings.top_k)
     )
-    ranked = nearest(*sides, settings.top_k, by=["pool"]).withColumnRenamed("searched", "pool")
     lists = with_confidence(ranked, ["title_id", "pool"], settings.abstain_threshold)
     rows = labelled(sources, SOURCE, "title_id", "pool")
     return split_join(rows, lists, ["title_id", "pool"]).select(*MATCH_COLUMNS)

@@ -21,7 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
 from taxolink.functions.blocks import Cells, cells_from, count_from, top_cells
 from taxolink.functions.scores import SCORE_STEPS, score_level
@@ -40,19 +40,12 @@ _MAX_PARTITIONS = 200_000
 TileKernel = Callable[[pa.Table, pa.Table], Iterator[pa.Table]]
 
 
-def nearest(
-    probes: DataFrame,
-    candidates: DataFrame,
-    k: int,
-    by: Sequence[str] = (),
-    overlapping: bool = False,
-) -> DataFrame:
+def nearest(probes: DataFrame, candidates: DataFrame, k: int, by: Sequence[str] = ()) -> DataFrame:
     """The ``k`` most similar candidates of each probe, with ``score`` and ``rank``.
 
     The columns besides ``vector`` and ``by`` identify a probe or a candidate, must have
     different names on the two sides and are returned. Ties go to the candidate that comes first
-    in the order of its columns, and scores of zero count like any other. Set ``overlapping``
-    if a probe can meet the same candidate in more than one group.
+    in the order of its columns, and scores of zero count like any other.
     """
     probe_keys, candidate_keys = _labels(probes, by), _labels(candidates, by)
 
@@ -61,8 +54,6 @@ def nearest(
             yield _pairs(left, right, cells)
 
     found = map_tiles(probes, candidates, best_in_tile, _pair_schema(probes, candidates, by), by)
-    if overlapping:
-        found = found.groupBy(*probe_keys, *candidate_keys).agg(F.max("score").alias("score"))
     return top_per_group(found, probe_keys, [score_level().desc(), *candidate_keys], k)
 
 
@@ -80,17 +71,30 @@ def at_least(
 
 
 def count_better(probes: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Sum, as ``n_better``, the ``copies`` of the candidates that beat each probe's ``score``."""
+    """Sum, as ``n_better``, the ``copies`` of the candidates above each ``level`` of each probe.
+
+    A probe carries a short array of distinct score ``levels`` and is searched once for all of them.
+    """
     labels = probes.drop("vector")
 
     def count_in_tile(left: pa.Table, right: pa.Table) -> Iterator[pa.Table]:
-        limits = (np.rint(left["score"].to_numpy() * SCORE_STEPS) + 0.5) / SCORE_STEPS
+        levels = left["levels"].combine_chunks()
+        sizes = levels.value_lengths().to_numpy()
+        used = np.arange(sizes.max()) < sizes[:, None]
+        limits = np.full(used.shape, np.inf)
+        limits[used] = (levels.flatten().to_numpy() + 0.5) / SCORE_STEPS
         counts = count_from(left["vector"], right["vector"], limits, right["copies"].to_numpy())
-        yield left.drop_columns("vector").append_column("n_better", [counts])
+        listed = pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)), counts[used])
+        yield left.drop_columns("vector").append_column("counts", listed)
 
-    schema = StructType([*labels.schema, StructField("n_better", LongType())])
-    counted = map_tiles(probes, candidates, count_in_tile, schema)
-    return counted.groupBy(*labels.columns).agg(F.sum("n_better").alias("n_better"))
+    schema = StructType([*labels.schema, StructField("counts", ArrayType(LongType()))])
+    keys = labels.drop("levels").columns
+    return (
+        map_tiles(probes, candidates, count_in_tile, schema)
+        .selectExpr(*keys, "inline(arrays_zip(levels, counts)) AS (level, n)")
+        .groupBy(*keys, "level")
+        .agg(F.sum("n").alias("n_better"))
+    )
 
 
 def map_tiles(
@@ -102,7 +106,7 @@ def map_tiles(
 ) -> DataFrame:
     """Run ``kernel`` on tiles such that each probe meets each candidate of its group once.
 
-    The kernel gets both blocks non-empty, without ``by`` and sorted by their other columns.
+    The kernel gets both blocks non-empty, without ``by`` and sorted by their plain columns.
     """
     probe_keys, candidate_keys = _labels(probes, by), _labels(candidates, by)
     vectors = _tagged(probes, probe_keys, True).unionByName(
@@ -194,7 +198,8 @@ def _pair_schema(probes: DataFrame, candidates: DataFrame, by: Sequence[str]) ->
 
 
 def _block(tile: pa.Table, mask: pa.ChunkedArray, keys: Sequence[str]) -> pa.Table:
-    return tile.select([*keys, "vector"]).filter(mask).sort_by([(key, "ascending") for key in keys])
+    order = [(key, "ascending") for key in keys if not pa.types.is_nested(tile[key].type)]
+    return tile.select([*keys, "vector"]).filter(mask).sort_by(order)
 
 
 def _pairs(left: pa.Table, right: pa.Table, cells: Cells) -> pa.Table:

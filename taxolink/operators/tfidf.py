@@ -20,6 +20,7 @@ from taxolink.settings import DEFAULT_SETTINGS, MatchSettings
 VECTOR_TYPE = "struct<grams: array<int>, weights: array<double>>"
 # Every partition sends its own most frequent grams to the one task that picks the vocabulary.
 _MAX_SHORTLISTS = 64
+_IDS_PER_PARTITION = 1 << 33
 
 
 def with_title_id(corpus: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -82,7 +83,9 @@ def fit_vocabulary(
         kept = split_join(kept, sizes, by)
     else:
         if task_count(corpus.sparkSession) > _MAX_SHORTLISTS:
-            frequencies = frequencies.repartition(_MAX_SHORTLISTS, "gram")
+            place = F.monotonically_increasing_id() % _IDS_PER_PARTITION
+            heads = frequencies.sortWithinPartitions(*order).where(place < settings.max_features)
+            frequencies = heads.repartition(_MAX_SHORTLISTS, "gram")
         kept = frequencies.orderBy(*order).limit(settings.max_features)
         # The window spans no more than the ``max_features`` rows that are left.
         gram_id = F.row_number().over(Window.orderBy(*order))

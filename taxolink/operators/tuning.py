@@ -1,7 +1,7 @@
-"""Compare matcher settings by matching and evaluating under each."""
+"""Compare matchers and their settings by matching and evaluating under each."""
 
 import functools
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from taxolink.operators import evaluation
 from taxolink.operators.matching import match_corpus
 from taxolink.operators.tfidf import fit_corpus
-from taxolink.runtime import concurrently
-from taxolink.settings import MatchSettings
+from taxolink.runtime import concurrently, materialize
+from taxolink.settings import DEFAULT_GATES, MatchSettings, QualityGates
 
 DEFAULT_SWEEP = (
     MatchSettings(),
@@ -38,3 +38,41 @@ def sweep_settings(
 
     trials = concurrently(corpus.sparkSession, *(functools.partial(trial, s) for s in sweep))
     return functools.reduce(DataFrame.union, trials)
+
+
+def compare_matchers(
+    predictions: Mapping[str, DataFrame],
+    sources: DataFrame,
+    mapping: DataFrame,
+    gates: QualityGates = DEFAULT_GATES,
+) -> DataFrame:
+    """Judge each named method on the same ``sources``, a source without a list being a miss.
+
+    The first method is the baseline. ``n_gained`` and ``n_lost`` count the sources whose first row
+    a method gets right and the baseline wrong, and the reverse.
+    """
+    columns = "source_code", "target_code", "rank", "score", F.lit(False).alias("abstain")
+    named = (own.select(F.lit(name).alias("method"), *columns) for name, own in predictions.items())
+    rows = materialize(evaluation.at_nine_decimals(functools.reduce(DataFrame.union, named)))
+    each_method = F.explode(F.lit(list(predictions))).alias("method")
+    asked = sources.select(F.col("code").alias("source_code")).distinct()
+    verdicts = materialize(
+        asked.select("source_code", each_method)
+        .join(evaluation.judge_lists(rows, mapping, ["method"]), ["method", "source_code"], "left")
+        .select("method", "source_code", "is_matched", "hit_position")
+        .withColumn("hit", F.col("hit_position").eqNullSafe(1))
+    )
+    baseline = verdicts.where(F.col("method") == next(iter(predictions)))
+    compared = (
+        verdicts.join(baseline.selectExpr("source_code", "hit AS baseline_hit"), "source_code")
+        .groupBy("method")
+        .agg(
+            F.count("*").alias("total_source"),
+            evaluation.rate("is_matched").alias("coverage"),
+            *(evaluation.hit_rate(k).alias(f"exact_match_top{k}") for k in (1, 5, 10)),
+            F.expr("count_if(hit AND NOT baseline_hit) AS n_gained"),
+            F.expr("count_if(baseline_hit AND NOT hit) AS n_lost"),
+        )
+    )
+    methods = sources.sparkSession.range(1).select(each_method)
+    return evaluation.with_gate(methods.join(compared, "method", "left").fillna(0), gates)

@@ -14,7 +14,7 @@ from taxolink.operators import (
     tfidf,
     tuning,
 )
-from taxolink.runtime import concurrently
+from taxolink.runtime import concurrently, materialize, write_through
 from taxolink.sources.tables import Tables
 
 EMBEDDING_DIMENSIONS = 32
@@ -46,7 +46,7 @@ def fit_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tfidf_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every matchable title's unit TF-IDF vector, one row per n-gram."""
-    corpus = Tables(spark, data_dir).corpus
+    corpus = materialize(Tables(spark, data_dir).corpus)
     return tfidf.term_weights(corpus, tfidf.fit_vocabulary(corpus))
 
 
@@ -148,6 +148,35 @@ def hybrid_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return embeddings.hybrid_match(fitted, vectors)
 
 
+def compare_matchers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored table of how the hierarchy and embedding matchers fare against the text one."""
+    tables = Tables(spark, data_dir)
+    sources, targets, corpus = tables.sources, tables.targets, tables.corpus
+    fitted, vectors, in_context, *trees = concurrently(
+        spark,
+        lambda: tfidf.fit_corpus(corpus),
+        lambda: _code_vectors(spark, data_dir),
+        lambda: parent_context_match(spark, data_dir),
+        lambda: hierarchy.source_tree(sources),
+        lambda: hierarchy.target_tree(targets),
+    )
+    by_spelling, by_meaning, in_chapters = concurrently(
+        spark,
+        lambda: materialize(matching.match_corpus(fitted)),
+        lambda: materialize(embeddings.embedding_match(vectors)),
+        lambda: materialize(matching.match_within_chapters(fitted, *trees)),
+    )
+    methods = {
+        "match_concepts": by_spelling,
+        "chapter_constrained_match": in_chapters,
+        "parent_context_match": in_context,
+        "embedding_match": by_meaning,
+        "hybrid_match": embeddings.blend_proposals(fitted, vectors, by_spelling, by_meaning),
+    }
+    judged = concepts.on_side(fitted.rows, concepts.SOURCE)
+    return write_through(tuning.compare_matchers(methods, judged, tables.mapping), "comparison")
+
+
 def matcher_settings_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matcher's hit rates under four n-gram ranges and vocabulary sizes."""
     tables = Tables(spark, data_dir)

@@ -69,9 +69,22 @@ def assert_ranked(lists, score="score", longest=10):
         assert all(a[score] >= b[score] - 1e-9 for a, b in zip(rows, rows[1:]))
 
 
-@pytest.mark.parametrize("band_width", [None, 2])
-def test_approx_match_finds_strong_matches(fitted, exact_matches, band_width):
-    rows = records(blocking.approx_match(fitted, band_width=band_width))
+@pytest.mark.parametrize("options", [{}, {"bands": 6, "band_width": 1}])
+def test_approx_match_finds_strong_matches(fitted, exact_matches, options):
+    assert_strong_matches(records(blocking.approx_match(fitted, **options)), exact_matches)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_small_tables_meet_the_same_bounds_by_the_same_methods(spark, data_root, scale):
+    plans = matching.approx_match_concepts, matching.match_concepts
+    plans += matching.approx_embedding_match, matching.embedding_match
+    folder = str(data_root / scale)
+    rows = concurrently(spark, *(lambda plan=plan: records(plan(spark, folder)) for plan in plans))
+    assert_strong_matches(*rows[:2])
+    assert_most_neighbours(*rows[2:])
+
+
+def assert_strong_matches(rows, exact_matches):
     true_scores = {(row["source_row"], row["target_row"]): row["score"] for row in exact_matches}
     found_scores = {(row["source_row"], row["target_row"]): row["score"] for row in rows}
     assert len(found_scores) == len(rows)
@@ -87,12 +100,15 @@ def test_approx_match_finds_strong_matches(fitted, exact_matches, band_width):
     assert found >= 0.95 * sum(map(len, strong.values()))
 
 
-@pytest.mark.parametrize("cluster_size", [None, 512, 64])
+@pytest.mark.parametrize("cluster_size", [2048, 512, 64])
 def test_approx_embedding_match_finds_most_neighbours(spark, large_dir, cluster_size):
     vectors = embeddings.code_vectors(Tables(spark, large_dir).read("concept_vectors"), 32)
-    exact = grouped(records(embeddings.embedding_match(vectors)), "source_code")
     rows = records(clustered_search.approx_embedding_match(vectors, cluster_size=cluster_size))
-    lists = grouped(rows, "source_code")
+    assert_most_neighbours(rows, records(embeddings.embedding_match(vectors)))
+
+
+def assert_most_neighbours(rows, exact_rows):
+    exact, lists = grouped(exact_rows, "source_code"), grouped(rows, "source_code")
     assert_ranked(lists)
     assert len(set(map(code_pair, rows))) == len(rows)
     good = sum(row["score"] >= exact[row["source_code"]][-1]["score"] - 1e-9 for row in rows)

@@ -1,3 +1,6 @@
+from unittest import mock
+
+import numpy as np
 import pytest
 
 from taxolink import MatchSettings
@@ -9,7 +12,7 @@ from taxolink.plans import matching_sql
 from taxolink.schemas import PREDICTION_COLUMNS
 from taxolink.sources.tables import Tables
 from tests import brute_force as slow
-from tests.support import assert_same_rows, configured, records, run_sql, tuples
+from tests.support import assert_same_rows, configured, mapping_of, records, run_sql, tuples
 
 
 def categories(spark, *coded_titles):
@@ -99,10 +102,36 @@ def test_each_group_is_a_corpus_of_its_own(spark):
 
 @pytest.mark.parametrize("threshold", [0.3, 0.8, 1.0])
 def test_blocking_on_rare_grams_misses_no_similar_pair(spark, data_root, threshold):
-    fitted = tfidf.fit_corpus(Tables(spark, data_root / "sf0.01").corpus)
-    blocked = records(blocking.similar_title_pairs(fitted, threshold, prefix_filter_from=0))
-    assert blocked
-    assert_same_rows(blocked, records(blocking.similar_title_pairs(fitted, threshold)))
+    tables = Tables(spark, data_root / "sf0.01")
+    sources, targets = (slow.matchable(records(side)) for side in (tables.sources, tables.targets))
+    scores = slow.cosines(sources, targets)
+    expected = {
+        (sources[s]["title_normalized"], targets[t]["title_normalized"]): scores[s, t]
+        for s, t in np.argwhere(scores.round(9) >= threshold)
+    }
+    with mock.patch.object(blocking, "SOURCES_PER_PART", 5):
+        found = tuples(blocking.similar_title_pairs(tfidf.fit_corpus(tables.corpus), threshold))
+    assert len(found) == len(expected) > 0
+    assert {row[:2]: row[2] for row in found} == pytest.approx(expected, abs=1e-9)
+
+
+def test_a_source_is_searched_once_for_many_true_targets(spark):
+    sources = categories(spark, ("hot", "marsh fever 12"), ("plain", "fever"))
+    targets = categories(spark, *((f"T{n}", f"marsh fever {n} {'x' * n}") for n in range(90)))
+    hot_pairs = (("hot", f"T{n}") for n in range(90))
+    mapping = mapping_of(spark, *hot_pairs, ("plain", "T1"), ("plain", "T2"))
+    with mock.patch.object(pairs, "count_better", wraps=pairs.count_better) as search:
+        placed = pairs.truth_pair_scores(tfidf.fit_corpus(joint_corpus(sources, targets)), mapping)
+    assert search.call_args.args[0].count() == 3 + 1
+    assert tuples(placed.where("source_code = 'hot'"), "better_targets") == list(zip(range(90)))
+
+
+def test_each_target_is_stored_once_for_all_linked_chapters(spark, data_root):
+    folder = str(data_root / "sf0.01")
+    with mock.patch.object(matching, "nearest", wraps=matching.nearest) as search:
+        plans.chapter_constrained_match(spark, folder)
+    for call in search.call_args_list:
+        assert call.args[1].count() == call.args[1].select("target_row").distinct().count()
 
 
 def test_codes_with_many_titles_get_their_best_score(spark):
