@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from taxolink.runtime import SHUFFLE_PARTITIONS_SETTING, task_count
 from taxolink.schemas import PREDICTION_SCHEMA
 from taxolink.sources.folders import Folder, PathLike
 
@@ -13,13 +14,35 @@ CHANGE_FEED = """change_id bigint, code string, change_type string, title string
 PREDICTION_FEED = f"run_id string, {PREDICTION_SCHEMA}"
 FILE_FEED = "file_path string, file_bytes binary, modified_at timestamp"
 
+# No job has a watermark, so state grows with the keys. RocksDB keeps it off the heap.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def _stream_session(spark: SparkSession) -> SparkSession:
+    """A session of a stream's own, so that its settings reach no other query.
+
+    It has the caller's SQL settings. A stream keeps for good the number of state partitions that it
+    finds at its first start, so that number is fitted to the cluster.
+    """
+    session, given = spark.newSession(), spark.conf.getAll
+    partitions = {SHUFFLE_PARTITIONS_SETTING: task_count(spark)}
+    for key, value in (_STATE_DEFAULTS | given | partitions).items():
+        if session.conf.isModifiable(key):
+            session.conf.set(key, value)
+    return session
+
 
 def read_feed(
     spark: SparkSession, folder: PathLike, schema: str, files_per_batch: int = 1000
 ) -> DataFrame:
     """Stream the Parquet files that arrive in a folder."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(Folder(spark, folder).path)
+    reader = _stream_session(spark).readStream.option("maxFilesPerTrigger", files_per_batch)
+    return reader.schema(schema).parquet(Folder(spark, folder).path)
 
 
 def replay(history: DataFrame, folder: PathLike, schema: str, batches: int = 3) -> DataFrame:

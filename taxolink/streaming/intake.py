@@ -38,7 +38,7 @@ class FileIntake(StreamingJob):
             )
         )
 
-    def store(self, batch: DataFrame) -> None:
+    def store(self, batch: DataFrame, batch_id: int) -> None:
         self._register.upsert(batch)
 
     def read(self) -> DataFrame:

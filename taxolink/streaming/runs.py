@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from taxolink.operators.evaluation import mark_correct, rate
 from taxolink.operators.predictions import LIST_KEYS, list_entry, run_ids
+from taxolink.operators.skew import bounded_join
 from taxolink.operators.truth import true_pairs
 from taxolink.runtime import materialize
 from taxolink.schemas import CODE_PAIR
@@ -12,49 +13,62 @@ from taxolink.sources.folders import PathLike
 from taxolink.sources.keyed_table import KeyedTable
 from taxolink.streaming.base import StreamingJob
 
-_LIST_SCHEMA = """run_id string, source_code string, n_rows bigint, any_abstained boolean,
-    any_correct boolean, first_is_correct boolean"""
+_PART_SCHEMA = """run_id string, source_code string, batch_id bigint, n_rows bigint,
+    any_abstained boolean, any_correct boolean,
+    first struct<rank: int, lead: double, target_code: string, score: double, is_correct: boolean>
+"""
 _METRIC_SCHEMA = """run_id string, n_rows bigint, total_source bigint, abstained_count bigint,
     coverage double, exact_match_top1 double"""
 
 
+def _merged(parts: DataFrame) -> DataFrame:
+    """Combine summaries of parts of lists, in any order, into one per list."""
+    return parts.groupBy(*LIST_KEYS).agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.bool_or("any_abstained").alias("any_abstained"),
+        F.bool_or("any_correct").alias("any_correct"),
+        F.min("first").alias("first"),
+    )
+
+
 class RunMetrics(StreamingJob):
     """Keeps each run's row count, abstentions, coverage and top-one accuracy current.
 
-    The state is one fixed-size summary per list, whose rows may arrive in any order. After a
-    batch, only the runs that it touched are measured again.
+    The stream has no state, so Spark is free to split a hot pair's join. Each batch stores a
+    summary of its part of each list under the batch's id, which a replay overwrites. Only the runs
+    that a batch touched are measured again.
     """
 
     def __init__(self, spark: SparkSession, folder: PathLike, mapping: DataFrame):
         super().__init__(spark, folder)
         self._pairs = materialize(true_pairs(mapping))
-        self._lists = KeyedTable(spark, self.path("lists"), _LIST_SCHEMA, LIST_KEYS)
+        self._parts = KeyedTable(spark, self.path("parts"), _PART_SCHEMA, [*LIST_KEYS, "batch_id"])
         self._metrics = KeyedTable(spark, self.path("metrics"), _METRIC_SCHEMA, ["run_id"])
 
     def updates(self, stream: DataFrame) -> DataFrame:
-        return (
-            mark_correct(stream.fillna("", CODE_PAIR), self._pairs)
-            .groupBy(*LIST_KEYS)
-            .agg(
-                F.count("*").alias("n_rows"),
-                F.bool_or("abstain").alias("any_abstained"),
-                F.bool_or("is_correct").alias("any_correct"),
-                F.min(list_entry("is_correct")).is_correct.alias("first_is_correct"),
-            )
-        )
+        return stream.fillna("", CODE_PAIR)
 
-    def store(self, batch: DataFrame) -> None:
-        touched = run_ids(self._lists.upsert(batch))
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        # A small batch picks its pairs out of the mapping, which is then scanned but not shuffled.
+        sources = batch.select("source_code").distinct()
+        pairs = bounded_join(self._pairs, sources, ["source_code"], batch.count(), "semi")
+        rows = mark_correct(batch, pairs).select(
+            *LIST_KEYS,
+            F.lit(1).alias("n_rows"),
+            F.col("abstain").alias("any_abstained"),
+            F.col("is_correct").alias("any_correct"),
+            list_entry("is_correct").alias("first"),
+        )
+        touched = run_ids(self._parts.upsert(_merged(rows).withColumn("batch_id", F.lit(batch_id))))
         self._metrics.upsert(
-            self._lists.read()
-            .where(F.col("run_id").isin(touched))
+            _merged(self._parts.read().where(F.col("run_id").isin(touched)))
             .groupBy("run_id")
             .agg(
                 F.sum("n_rows").alias("n_rows"),
                 F.count("*").alias("total_source"),
                 F.count_if("any_abstained").alias("abstained_count"),
                 rate("any_correct").alias("coverage"),
-                rate("first_is_correct").alias("exact_match_top1"),
+                rate("first.is_correct").alias("exact_match_top1"),
             )
         )
 

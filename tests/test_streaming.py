@@ -10,10 +10,10 @@ from taxolink.plans import streams_sql
 from taxolink.sources.model import save_model
 from taxolink.sources.tables import Tables
 from taxolink.streaming.concepts import ConceptMatches, ConceptQuality, ConceptUpserts
-from taxolink.streaming.feeds import CHANGE_FEED, FILE_FEED, PREDICTION_FEED, read_feed
+from taxolink.streaming.feeds import CHANGE_FEED, FILE_FEED, PREDICTION_FEED, read_feed, replay
 from taxolink.streaming.intake import FileIntake
 from taxolink.streaming.runs import RunMetrics
-from tests.support import assert_same_rows, configured, records, run_sql, tuples
+from tests.support import assert_same_rows, configured, mapping_of, records, run_sql, tuples
 
 
 @pytest.fixture
@@ -29,8 +29,8 @@ def check(spark, odd_dir, tmp_path):
         job, batches = new_job(), itertools.count(1)
         store = job.store
 
-        def store_then_stop(batch):
-            store(batch)
+        def store_then_stop(batch, batch_id):
+            store(batch, batch_id)
             if next(batches) == 2:
                 raise InterruptedError
 
@@ -94,3 +94,32 @@ def test_file_intake(spark, tmp_path, check):
         FILE_FEED,
         streams_sql.STREAM_FILE_INTAKE,
     )
+
+
+def test_a_hot_pair_meets_the_mapping_where_its_join_can_be_split(spark, tmp_path):
+    rows = spark.range(30_000).selectExpr(
+        "'20260101_000000' AS run_id",
+        "IF(id % 3 = 0, 'hot', string(id)) AS source_code",
+        "'T' AS target_code",
+        *("1 AS rank", "1D AS score", "1D AS probability", "false AS abstain"),
+    )
+    job = RunMetrics(spark, tmp_path / "job", mapping_of(spark, ("hot", "T"), ("1", "T")))
+    store, adaptive = job.store, []
+
+    def watch_and_store(batch, batch_id):
+        adaptive.append(batch.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+        assert batch.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1"
+        store(batch, batch_id)
+
+    job.store = watch_and_store
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        metrics = job.catch_up(replay(rows, tmp_path / "feed", PREDICTION_FEED))
+    assert adaptive == ["true"] * 3
+    assert tuples(metrics, "n_rows", "total_source", "coverage") == [(30_000, 20_001, 2 / 20_001)]
+
+
+def test_a_stream_keeps_its_state_off_the_heap_and_its_settings_to_itself(spark, tmp_path):
+    before = spark.conf.getAll
+    own = read_feed(spark, tmp_path, FILE_FEED).sparkSession
+    assert "RocksDB" in own.conf.get("spark.sql.streaming.stateStore.providerClass")
+    assert spark.conf.getAll == before
