@@ -80,6 +80,31 @@ def rank_per_group(
     )
 
 
+def running_max(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: str, name: str
+) -> DataFrame:
+    """Add as ``name`` the greatest ``value`` in each group up to each row, range by range.
+
+    A range inherits the greatest value that its group has in the ranges before it. Keys must not
+    be null.
+    """
+    ranges = frame.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
+    placed = materialize(ranges)
+    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    inherited = (
+        placed.groupBy(*keys, "_range")
+        .agg(F.max(value).alias("_greatest"))
+        .select(*keys, "_range", F.max("_greatest").over(earlier).alias("_inherited"))
+        .where("_inherited IS NOT NULL")
+    )
+    so_far = Window.partitionBy(*keys, "_range").orderBy(*order)
+    return (
+        placed.join(inherited, [*keys, "_range"], "left")
+        .withColumn(name, F.greatest("_inherited", F.max(value).over(so_far)))
+        .drop("_range", "_inherited")
+    )
+
+
 def first_per_key(
     frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
 ) -> DataFrame:

@@ -14,10 +14,22 @@ from taxolink.plans import (
     matching,
     predictions,
     quality,
+    records,
     streams,
 )
 
-_TOPICS = (jobs, ingest, quality, matching, predictions, evaluation, hierarchy, learning, streams)
+_TOPICS = (
+    jobs,
+    ingest,
+    quality,
+    matching,
+    predictions,
+    evaluation,
+    hierarchy,
+    learning,
+    records,
+    streams,
+)
 
 
 def all_plans() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

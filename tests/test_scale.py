@@ -127,3 +127,12 @@ def test_a_cluster_gets_as_many_tasks_as_its_shuffles():
     assert runtime.task_count(session) == 4000
     session.sparkContext.master = "local[8]"
     assert runtime.task_count(session) == 8
+
+
+def test_a_running_maximum_is_carried_across_ranges(spark, skewed):
+    sparse = skewed.withColumn("value", F.expr("IF(id % 4999 = 0, value, NULL)"))
+    ranges = {"spark.sql.shuffle.partitions": "16"}
+    with configured(spark, ranges | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        carried = skew.running_max(sparse, ["key"], ["id"], "value", "so_far")
+    plain = "max(value) OVER (PARTITION BY key ORDER BY id) AS so_far"
+    assert tuples(carried, "id", "so_far") == tuples(sparse.selectExpr("id", plain))
