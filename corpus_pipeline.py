@@ -7,6 +7,7 @@ the last return the columns of ``documents``.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from taxolink.llm.columns import WORD
 from taxolink.llm.language import UNDETERMINED, fit_language_model, identify_language
 from taxolink.llm.line_dedup import dedup_lines
 from taxolink.llm.mixing import MixSettings, mix_sources
@@ -25,13 +26,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop the documents for which no language is likelier than all the others together."""
     identified = identify_language(docs, fit_language_model(docs))
     known = (F.col("lang_pred") != UNDETERMINED) & (F.col("lang_score") >= MIN_LANGUAGE_SCORE)
-    return identified.where(known).select(*docs.columns)
+    return identified.where(known).to(docs.schema)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each repeated line only in its first document, and bring ``n_chars`` up to date."""
+    """Leave each repeated line only in its first document; one left without a word goes too."""
     rewritten = dedup_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
-    return rewritten.select(*docs.columns)
+    emptied = (F.col("n_dropped") > 0) & ~F.col("text").rlike(WORD)
+    return rewritten.where(~emptied).to(docs.schema)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,7 +43,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw four fifths of the tokens, as evenly over the sources as their sizes allow."""
-    return mix_sources(docs, MIXTURE).select(*docs.columns)
+    return mix_sources(docs, MIXTURE).to(docs.schema)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
