@@ -111,7 +111,7 @@ class Bigrams:
 
     ``context`` and ``token`` index ``context_hashes`` and ``token_hashes`` for each distinct
     bigram, ``customers`` is its training count here, and ``parked`` lists the common ones.
-    ``occurrences`` indexes the bigrams for runs of ``lengths`` tokens of the rows ``ids``, ``tags``.
+    ``occurrences`` indexes the bigrams, in runs of ``lengths`` for the rows ``ids`` and ``tags``.
     """
 
     def __init__(self, parcels: pa.Table, common: np.ndarray):

@@ -60,7 +60,8 @@ def _best_condition(features: Features, target: np.ndarray, rows: np.ndarray) ->
         if len(values) < 2:
             continue
         hits, seen = np.cumsum(np.bincount(kinds, target[rows])), np.cumsum(np.bincount(kinds))
-        for above, found, covered in ((False, hits, seen), (True, hits[-1] - hits, seen[-1] - seen)):
+        sides = {False: (hits, seen), True: (hits[-1] - hits, seen[-1] - seen)}
+        for above, (found, covered) in sides.items():
             gains = found[:-1] * (np.log2(np.maximum(found[:-1], 1) / covered[:-1]) - prior)
             cut = gains.argmax()
             low, high = values[cut : cut + 2]

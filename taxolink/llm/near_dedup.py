@@ -177,7 +177,7 @@ def near_duplicate_groups(
 
     Words are compared with A to Z in lower case. A component is named by, and keeps, the smallest
     id that links reach. Every link is confirmed on the full sets. With the default bands, a pair of
-    similarity 0.8 fails to be a candidate three times in a million, and one of 0.85 far more rarely.
+    similarity 0.8 fails to be a candidate three times in a million, and closer ones less often.
 
     Null and wordless texts have no shingles and are linked with nothing. Rows that share an id are
     each compared on their own text and share their component. A row without an id is linked with

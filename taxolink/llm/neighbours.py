@@ -197,7 +197,8 @@ def _rerank(shortlists: pa.RecordBatch, k: int) -> Iterator[tuple]:
     for scalar in shortlists.to_struct_array():
         row = scalar.as_py()
         query_ids, ids = (np.frombuffer(row[name], np.int64) for name in ("query_ids", "ids"))
-        queries, full = (np.frombuffer(row[n]).reshape(-1, row["size"]) for n in ("queries", "full"))
+        queries = np.frombuffer(row["queries"]).reshape(len(query_ids), -1)
+        full = np.frombuffer(row["full"]).reshape(len(ids), -1)
         bitmaps = unpack(row["chosen"], raw=1)[0].reshape(len(queries), -1)
         for query_id, query, bitmap in zip(query_ids.tolist(), queries, bitmaps):
             chosen = np.flatnonzero(np.unpackbits(bitmap))

@@ -134,7 +134,7 @@ def pack_documents(
     """Tokenize every text, end it with ``end_id`` and lay its ids out in sequences.
 
     Returns a row per piece: ``doc_id``, the piece's ``start`` and ``length`` among the document's
-    ``doc_tokens``, its ``ids`` as little-endian 32-bit integers, and its ``sequence_id`` and gapless
+    ``doc_tokens``, its ``ids`` as little-endian 32-bit integers, its ``sequence_id`` and gapless
     ``offset`` there. Sequence ids are unique but not consecutive. A document is cut only where it
     exceeds ``capacity``, or to fill a gap of at least ``min_cut`` when open sequences are closed.
 

@@ -52,9 +52,9 @@ def outgoing(parcels: Iterable[tuple[int, bytes]]) -> pa.Table:
     return pa.Table.from_struct_array(rows)
 
 
-def by_address(parcels: DataFrame, addresses: int) -> GroupedData:
+def by_address(parcels: DataFrame, tasks: int) -> GroupedData:
     """Group parcels by their addresses, which are dealt to tasks in turn to load them evenly."""
-    tasks = min(addresses, _MOST_TASKS)
+    tasks = min(tasks, _MOST_TASKS)
     return parcels.toDF("address", "parcel").repartitionById(tasks, "address").groupBy("address")
 
 

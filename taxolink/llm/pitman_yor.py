@@ -86,12 +86,14 @@ class _Shard:
         self.free = np.flatnonzero(bigrams.customers > 1)
         first_guess = np.ceil(bigrams.customers[self.free] ** settings.contexts.discount)
         self.tables = np.tile(first_guess.astype(np.int64), (settings.chains, 1))
+        # For tokens and for contexts: where the free bigrams belong, and all customers there.
         self.sides = []
         for indexes, hashes in (
             (bigrams.token, bigrams.token_hashes),
             (bigrams.context, bigrams.context_hashes),
         ):
-            self.sides.append((indexes[self.free], _sums(indexes, [bigrams.customers], len(hashes))))
+            customers = _sums(indexes, [bigrams.customers], len(hashes))
+            self.sides.append((indexes[self.free], customers))
         hashes = [
             bigrams.token_hashes,
             bigrams.context_hashes[bigrams.spread],
@@ -116,7 +118,8 @@ class _Shard:
     def _own_counts(self) -> np.ndarray:
         """This shard's part of the counts under its keys."""
         bigrams, chains = self.bigrams, range(self.settings.chains)
-        pairs = [own[bigrams.parked] for own in (bigrams.customers, *map(self._pair_tables, chains))]
+        rows = bigrams.customers, *map(self._pair_tables, chains)
+        pairs = [row[bigrams.parked] for row in rows]
         contexts = self._side_counts(_CONTEXT)[:, bigrams.spread]
         return np.hstack([self._side_counts(_TOKEN), contexts, pairs])
 
@@ -226,7 +229,8 @@ def _settle(reports: pa.Table, settings: PitmanYorSettings, step: int) -> pa.Tab
     counts = _sums(indexes, np.hstack(counts), len(distinct))
 
     known, words = _Totals.of(known), (distinct & 3 == _TOKEN) & (counts[0] > 0)
-    vigours = settings.parent.vigour(known.parent_tables, np.random.default_rng([settings.seed, step]))
+    in_every_ledger = np.random.default_rng([settings.seed, step])
+    vigours = settings.parent.vigour(known.parent_tables, in_every_ledger)
     random = np.random.default_rng([settings.seed, step, 1, ledger])
     parent_tables = np.zeros_like(counts[1:])
     for tables, sent_up, vigour in zip(parent_tables, counts[1:, words], vigours):

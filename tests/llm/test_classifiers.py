@@ -8,7 +8,6 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from taxolink.llm.decision_list import learn_rules
 from taxolink.llm.language import (
@@ -130,7 +129,7 @@ def test_quality_statistics_equal_brute_force(spark):
     assert_extras_survive(judged)
     columns = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"
     expected = sorted_rows((doc_id, *base_statistics(text)) for doc_id, text in rows)
-    assert tuples(judged.where(F.col("kept") != F.col("base_failed")), "doc_id", *columns) == expected
+    assert tuples(judged.where("kept != base_failed"), "doc_id", *columns) == expected
 
 
 def test_a_conjunction_and_a_second_rule_are_recovered_despite_noise():

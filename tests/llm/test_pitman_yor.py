@@ -103,7 +103,7 @@ def test_scores_approach_the_posterior_that_enumeration_gives(spark):
     contexts, parent = TableSampler(0.6, 1.5), TableSampler(0.4, 2.0)
     training, asked = ["a a a b", "a b", "b a a"], ["a b", "b b ? a", ""]
     counts = Counter(pair for t in training for pair in zip([END, *tokens(t)], tokens(t)))
-    dishes, uniform = ["a", "b", END], 1 / 4
+    dishes, menu, uniform = ["a", "b", END], ["a", "b", END, "?"], 1 / 4
 
     def weigh(level, customers, tables):
         """The chance of a restaurant's table counts, without the choice of their dishes."""
@@ -115,7 +115,7 @@ def test_scores_approach_the_posterior_that_enumeration_gives(spark):
     mass, predicted = 0.0, Counter()
     for choice in np.ndindex(*counts.values()):
         tables = Counter(dict(zip(counts, np.add(choice, 1))))
-        rooms = {u: [[own[u, w] for w in [*dishes, "?"]] for own in (counts, tables)] for u in dishes}
+        rooms = {u: [[own[u, w] for w in menu] for own in (counts, tables)] for u in dishes}
         sent = [sum(tables[u, w] for u in dishes) for w in dishes]
         below = math.prod(weigh(contexts, *room) for room in rooms.values())
         for upper in (np.add(own, 1) for own in np.ndindex(*sent)):
@@ -125,7 +125,7 @@ def test_scores_approach_the_posterior_that_enumeration_gives(spark):
             mass += weight
             for u, room in (rooms | {"?": [[0] * 4] * 2}).items():
                 chances = contexts.predictive(*np.array(room), *np.sum(room, axis=1), base)
-                predicted.update({(u, w): weight * p for w, p in zip([*dishes, "?"], chances)})
+                predicted.update({(u, w): weight * p for w, p in zip(menu, chances)})
 
     rows = [*enumerate(training), *((None, text) for text in asked)]
     settings = PitmanYorSettings(contexts, parent, chains=300, passes=4)

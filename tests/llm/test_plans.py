@@ -104,10 +104,11 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, data_root):
     assert all(result.dtypes == docs.dtypes for result in results[:-1])
 
     given, identified, trimmed, distinct, mixed, pieces = map(records, results)
-    assert len(given) > len(identified) == len(trimmed) > len(distinct) > len(mixed)
+    assert len(given) > len(identified) > len(trimmed) > len(distinct) > len(mixed)
     assert sum(row["lang"] is not None for row in identified) == 200
-    assert all(row["n_chars"] == len(row["text"]) for row in trimmed)
+    assert all(row["n_chars"] == len(row["text"]) > 0 for row in trimmed)
     assert sum(row["n_chars"] for row in trimmed) < sum(len(row["text"]) for row in identified)
+    assert {row["position"] for row in mixed} == {None, "mine"}
     packed = Counter(piece["doc_id"] for piece in pieces if piece["start"] == 0)
     assert packed == Counter(row["doc_id"] for row in mixed)
 
