@@ -4,7 +4,7 @@ Every stage takes ``(spark, docs, sf_dir)`` and works on all that the stage befo
 the last return the columns of ``documents``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxolink.llm.columns import WORD
@@ -22,18 +22,31 @@ MIN_LANGUAGE_SCORE = 0.5
 MIXTURE = MixSettings(max_epochs=1.0, budget=0.8)
 
 
+def _shielded(docs: DataFrame) -> DataFrame:
+    """The columns that operators read, and in ``others`` a copy that none of them overwrites."""
+    rows = docs.select("doc_id", "text", "source", F.struct("*").alias("others"))
+    return rows.withColumn("others", F.col("others").dropFields("text"))
+
+
+def _restored(result: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
+    """An operator's result for :func:`_shielded` documents, in the columns of ``docs``."""
+    changed["text"] = F.col("text")
+    columns = (changed.get(name, F.col("others")[name]).alias(name) for name in docs.columns)
+    return result.select(*columns)
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents for which no language is likelier than all the others together."""
-    identified = identify_language(docs, fit_language_model(docs))
+    identified = identify_language(_shielded(docs), fit_language_model(docs))
     known = (F.col("lang_pred") != UNDETERMINED) & (F.col("lang_score") >= MIN_LANGUAGE_SCORE)
-    return identified.where(known).to(docs.schema)
+    return _restored(identified.where(known), docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave each repeated line only in its first document; one left without a word goes too."""
-    rewritten = dedup_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
+    rewritten = dedup_lines(_shielded(docs))
     emptied = (F.col("n_dropped") > 0) & ~F.col("text").rlike(WORD)
-    return rewritten.where(~emptied).to(docs.schema)
+    return _restored(rewritten.where(~emptied), docs, n_chars=F.length("text").cast("long"))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +56,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw four fifths of the tokens, as evenly over the sources as their sizes allow."""
-    return mix_sources(docs, MIXTURE).to(docs.schema)
+    return _restored(mix_sources(_shielded(docs), MIXTURE), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
