@@ -127,15 +127,6 @@ def top_cells(probes: pa.Array, candidates: pa.Array, k: int) -> Iterator[Cells]
             yield best_cells(found.scores, k).within(found.rows)
 
 
-def cells_from(probes: pa.Array, candidates: pa.Array, floors: np.ndarray) -> Iterator[Cells]:
-    """All scores that reach their probe's floor."""
-    for found in _search(probes, candidates, lambda rows, *_: floors[rows]):
-        if isinstance(found, Cells):
-            yield found.take(found.scores >= floors[found.rows])
-        else:
-            yield _cells_reaching(found.scores, floors[found.rows]).within(found.rows)
-
-
 def count_from(
     probes: pa.Array, candidates: pa.Array, floors: np.ndarray, copies: np.ndarray
 ) -> np.ndarray:

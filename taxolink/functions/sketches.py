@@ -112,5 +112,5 @@ def band_sketch(vector: str, bands: int, width: int, vocabulary_size: int, seed:
 
 def planes_between(left: str, right: str) -> Column:
     """The planes that part two :func:`band_sketch` structs: about their angle's share of pi."""
-    parted = (f"bit_count({left}.sides{word} ^ {right}.sides{word})" for word in range(SKETCH_WORDS))
+    parted = (f"bit_count({left}.sides{n} ^ {right}.sides{n})" for n in range(SKETCH_WORDS))
     return F.expr(" + ".join(parted))

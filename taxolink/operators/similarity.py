@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
-from taxolink.functions.blocks import Cells, cells_from, count_from, top_cells
+from taxolink.functions.blocks import Cells, count_from, top_cells
 from taxolink.functions.scores import SCORE_STEPS, score_level
 from taxolink.operators.skew import bounded_join, top_per_group
 from taxolink.runtime import materialize
@@ -57,19 +57,6 @@ def nearest(probes: DataFrame, candidates: DataFrame, k: int, by: Sequence[str]
     return top_per_group(found, probe_keys, [score_level().desc(), *candidate_keys], k)
 
 
-def at_least(
-    probes: DataFrame, candidates: DataFrame, threshold: float, by: Sequence[str] = ()
-) -> DataFrame:
-    """Every probe and candidate whose ``score`` reaches ``threshold`` at nine decimals."""
-    lowest = (round(threshold * SCORE_STEPS) - 0.5) / SCORE_STEPS
-
-    def similar_in_tile(left: pa.Table, right: pa.Table) -> Iterator[pa.Table]:
-        for cells in cells_from(left["vector"], right["vector"], np.full(len(left), lowest)):
-            yield _pairs(left, right, cells)
-
-    return map_tiles(probes, candidates, similar_in_tile, _pair_schema(probes, candidates, by), by)
-
-
 def count_better(probes: DataFrame, candidates: DataFrame) -> DataFrame:
     """Sum, as ``n_better``, the ``copies`` of the candidates above each ``level`` of each probe.
 

@@ -42,15 +42,12 @@ def test_searches_equal_the_dense_product(seed, height, width, k, screened):
     limits = {"_SCREEN_FROM": 1 if screened else 10**6, "_STRIP_CELLS": 2000}
     with mock.patch.multiple(blocks, **limits):
         top = cells_by_row(blocks.top_cells(probes, candidates, k), height)
-        above = cells_by_row(blocks.cells_from(probes, candidates, floors), height)
         counts = blocks.count_from(probes, candidates, several, copies)
 
     for row in range(height):
         best = np.argsort(-np.rint(scores[row] * 1e9), kind="stable")[:k]
-        reached = np.flatnonzero(scores[row] >= floors[row])
         assert [column for column, _ in top[row]] == best.tolist()
-        assert [column for column, _ in above[row]] == reached.tolist()
-        assert all(abs(scores[row, c] - score) < 1e-12 for c, score in top[row] + above[row])
+        assert all(abs(scores[row, c] - score) < 1e-12 for c, score in top[row])
         assert counts[row].tolist() == [copies[scores[row] >= own].sum() for own in several[row]]
 
 

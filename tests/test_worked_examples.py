@@ -201,7 +201,9 @@ EXAMPLES = {
     "hybrid_match": (
         {
             "source_concepts": sources(("S", "ab")),
-            "target_tabulation": targets(("both", "AB"), ("text", "ab"), ("away", "xy"), ("", "ab")),
+            "target_tabulation": targets(
+                ("both", "AB"), ("text", "ab"), ("away", "xy"), ("", "ab")
+            ),
             "concept_vectors": vectors(
                 *[("source", "S", 2.0, 0.0), ("target", "both", 3.0, 4.0)],
                 *[("target", "sense", 1.0, 0.0), ("target", "away", -1.0, 0.0)],
