@@ -14,10 +14,10 @@ from taxolink.operators.skew import bounded_join, split_join
 
 ROW_KEY = ["row_id", "row_tag"]
 
-# Bounds on the survey of frequent keys, which steers work and never changes what is counted.
+# Bounds on the search for frequent keys, which steers work and never changes what is counted.
 _MOST_FREQUENT_KEYS = 1_000_000
-_SURVEY_BYTES_PER_KEY = 2_000
-_LEAST_SURVEY_BYTES = 4 << 20
+_SAMPLE_BYTES_PER_KEY = 2_000
+_LEAST_SAMPLE_BYTES = 4 << 20
 
 
 class Corpus:
@@ -31,15 +31,17 @@ class Corpus:
         self.docs = docs
 
     @cached_property
+    def has_unique_ids(self) -> bool:
+        """Whether every row has a ``doc_id`` of its own."""
+        return self.docs.select(F.count_distinct("doc_id") == F.count("*")).first()[0]
+
+    @property
     def key(self) -> list[Column]:
         """The columns ``ROW_KEY``. Where ids are unique the tag is zero, which costs no space."""
-        unique = self.docs.select(F.count_distinct("doc_id") == F.count("*")).first()[0]
-        text = or_empty("text")
-        row_id = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(text))
-        return [
-            (F.col("doc_id").cast("long") if unique else row_id).alias("row_id"),
-            (F.lit(0) if unique else F.hash(text)).cast("long").alias("row_tag"),
-        ]
+        row_id, tag, text = F.col("doc_id").cast("long"), F.lit(0), or_empty("text")
+        if not self.has_unique_ids:
+            row_id, tag = F.coalesce(row_id, F.xxhash64(text)), F.xxhash64(F.lit(1), text)
+        return [row_id.alias("row_id"), tag.cast("long").alias("row_tag")]
 
     @cached_property
     def text_bytes(self) -> int:
@@ -55,10 +57,18 @@ class Corpus:
         return self.texts(F.col("doc_id")).where("doc_id IS NOT NULL").drop("doc_id")
 
     def with_findings(self, findings: DataFrame, added: Column, **more_keys: Column) -> DataFrame:
-        """Left-join findings by row key; add the fields of a struct made of them and ``row``."""
+        """Left-join findings by row key; add the fields of a struct made of them and ``row``.
+
+        Unique ids cannot be hot and are joined as they are, so the texts of a table that is
+        bucketed by ``doc_id`` stay in place.
+        """
         extra = [column.alias(name) for name, column in more_keys.items()]
         rows = self.docs.select(F.struct("*").alias("row"), *self.key, *extra)
-        joined = split_join(rows, findings, [*ROW_KEY, *more_keys], "left")
+        keys = [*ROW_KEY, *more_keys]
+        if self.has_unique_ids:
+            joined = rows.join(findings.drop(*keys[1:]), "row_id", "left")
+        else:
+            joined = split_join(rows, findings, keys, "left")
         return with_fields(joined, added, {name: F.col("row")[name] for name in self.docs.columns})
 
     def frequent_keys(self, keys_of: Callable[[pa.Array], np.ndarray], count: int) -> np.ndarray:
@@ -73,7 +83,7 @@ class Corpus:
                 yield pa.record_batch({"key": keys.view(np.int64), "times": times})
 
         count = min(count, _MOST_FREQUENT_KEYS)
-        share = max(count * _SURVEY_BYTES_PER_KEY, _LEAST_SURVEY_BYTES) / max(self.text_bytes, 1)
+        share = max(count * _SAMPLE_BYTES_PER_KEY, _LEAST_SAMPLE_BYTES) / max(self.text_bytes, 1)
         sample = self.texts().where(F.pmod(F.xxhash64(*ROW_KEY), 1 << 40) < share * (1 << 40))
         totals = sample.mapInArrow(tally, "key long, times long").groupBy("key").sum("times")
         repeated = totals.toDF("key", "times").where("times > 1")

@@ -58,6 +58,14 @@ def test_lines_need_no_python(spark, tmp_path, capsys):
     assert not any(name in plan for name in ("Python", "Arrow", "Pandas"))
 
 
+def test_texts_that_are_partitioned_by_id_are_not_shuffled_again(spark, capsys):
+    docs = frame(spark, [(n, "the very same line") for n in range(9)]).repartition(4, "doc_id")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        dedup_lines(docs).explain()
+    texts_side = capsys.readouterr().out.partition("SortMergeJoin")[2].partition("Scan")[0]
+    assert texts_side.count("Exchange") == texts_side.count("REPARTITION_BY_NUM") == 1
+
+
 @pytest.mark.parametrize("window", [1, 4, 13])
 def test_substrings_equal_brute_force(spark, window):
     def windows(text):
