@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxolink.functions.arrow import flat_map, row_type, to_batch
+from taxolink.operators.skew import bounded_join
 from taxolink.runtime import materialize, write_through
 from taxolink.sources import markup
 from taxolink.sources.classes import FIELDS, NO_FIELDS, as_concepts, class_fields, is_well_formed
@@ -22,7 +23,7 @@ from taxolink.sources.screening import Screened
 _CLASS_START = b"<Class"
 _PLACE = "file string, split long, part int"
 _STRETCHES = f"""{_PLACE}, content binary, encoding string, opening string,
-    closes array<string>, unclosed map<string, array<string>>"""
+    closes map<string, boolean>, unclosed map<string, array<string>>"""
 _CONTEXTS = f"{_PLACE}, encoding string, opening string, inside string, closed_later array<string>"
 _FINDINGS = f"""file string, well_formed boolean, class_xml string, {FIELDS},
     rest struct<split: long, part: int, opening: string, text: string>"""
@@ -57,7 +58,7 @@ def _stretches(spark: SparkSession, path: PathLike) -> DataFrame:
                     head = _decode(content, encoding)
                     prolog = encoding, markup.opening_for_classes(head)
                 previous, text = place, head if prolog[0] else content.decode("latin-1")
-                closes = [kind for kind, end in markup.SECTIONS.items() if end in text]
+                closes = markup.first_marks(text)
                 unclosed = {k: markup.unclosed_sections(text, k) for k in (markup.OUTSIDE, *closes)}
                 yield to_batch([(*place, next(parts), content, *prolog, closes, unclosed)], output)
 
@@ -70,10 +71,12 @@ def _stretches(spark: SparkSession, path: PathLike) -> DataFrame:
 def _contexts(file: str, summaries: list[dict]) -> Iterator[tuple]:
     """For each stretch of a file, the section it begins in and those that later ones close."""
     summaries.sort(key=lambda stretch: (stretch["split"], stretch["part"]))
-    last_close = {kind: n for n, stretch in enumerate(summaries) for kind in stretch["closes"]}
+    ahead, closed_later = {}, []
+    for stretch in reversed(summaries):
+        closed_later.append([kind for kind, closes in ahead.items() if closes])
+        ahead.update(stretch["closes"])
     inside, prolog = markup.OUTSIDE, (summaries[0]["encoding"], summaries[0]["opening"])
-    for number, stretch in enumerate(summaries):
-        later = [kind for kind, last in last_close.items() if last > number]
+    for stretch, later in zip(summaries, reversed(closed_later)):
         yield file, stretch["split"], stretch["part"], *prolog, inside, later
         unclosed = dict(stretch["unclosed"]).get(inside, [inside])
         inside = next((kind for kind in unclosed if kind in later), markup.OUTSIDE)
@@ -117,9 +120,8 @@ def read_classes(spark: SparkSession, path: PathLike) -> Screened:
     stretches, place = _stretches(spark, path), ["file", "split", "part"]
     summary = F.struct(*stretches.drop("file", "content").columns)
     summaries = stretches.groupBy("file").agg(F.collect_list(summary))
-    placed = stretches.select(*place, "content").join(
-        flat_map(summaries, _contexts, _CONTEXTS), place
-    )
+    contexts = flat_map(summaries, _contexts, _CONTEXTS)
+    placed = bounded_join(stretches.select(*place, "content"), contexts, place, stretches.count())
     within = flat_map(placed, _read_stretch, _FINDINGS)
     within = materialize(within.withColumn("row_no", _row_number(0)))
 

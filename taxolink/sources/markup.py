@@ -35,14 +35,27 @@ def declared_encoding(head: bytes) -> str:
     return declared[1].decode() if readable else "utf-8"
 
 
+def first_marks(text: str) -> dict[str, bool]:
+    """For each kind of section that has a mark in the text, whether the first mark closes one."""
+    found = (re.search("|".join(map(re.escape, marks)), text) for marks in SECTIONS.items())
+    return {kind: mark[0] != kind for kind, mark in zip(SECTIONS, found) if mark}
+
+
 def _sections(text: str, inside: str) -> Iterator[tuple[str, int, int, int]]:
-    """Each section's opening mark and start, and the start and end of its body, -1 if unclosed."""
+    """Each section's opening mark and start, and the start and end of its body, -1 if unclosed.
+
+    If a later class opens the same kind of section before this one is closed, this one was cut off.
+    It is then no section, lest it swallow the classes in between.
+    """
     start = body = 0
     while True:
         if inside:
             end = text.find(SECTIONS[inside], body)
-            yield inside, start, body, end
-            body = body if end < 0 else end + len(SECTIONS[inside])
+            limit = end if end >= 0 else len(text)
+            next_class = text.find("<Class", body, limit)
+            if next_class < 0 or text.find(inside, next_class, limit) < 0:
+                yield inside, start, body, end
+                body = body if end < 0 else end + len(SECTIONS[inside])
         if not (opening := _SECTION_START.search(text, body)):
             return
         inside, (start, body) = opening[0], opening.span()

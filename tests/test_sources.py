@@ -74,6 +74,7 @@ def test_damage_among_comments_and_nested_classes_costs_only_itself(spark, tmp_p
     hidden = class_xml("hidden", "x") * 3
     children = class_xml("inner", "i") + class_xml("bad inner", "<") + class_xml("twin", "t")
     content = document(
+        '<Class code="cut early"><!-- never closed <![CDATA[ nor this',
         class_xml("A", "a"),
         f"<!-- {hidden} <![CDATA[ {hidden} -->",
         class_xml("outer", "o", inner=children),
@@ -90,7 +91,7 @@ def test_damage_among_comments_and_nested_classes_costs_only_itself(spark, tmp_p
     titles = dict(A="a", Z="z", empty="", inner="i", outer="o", quoting=quoted, twin="t")
     assert tuples(concepts, "code", "title") == list(titles.items())
     damaged = [text and text.split('"')[1] for (text,) in tuples(rejected, "class_xml")]
-    assert damaged == [None, "bad inner", "bad", "cut"]
+    assert damaged == [None, "bad inner", "bad", "cut early", "cut"]
 
 
 def test_a_file_that_ends_early_or_is_no_xml_is_reported(spark, tmp_path):
