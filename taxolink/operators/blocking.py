@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from taxolink.functions import sketches
 from taxolink.functions.scores import SCORE_STEPS, score_level
-from taxolink.functions.vectors import sparse_dot
 from taxolink.operators.concepts import SOURCE, TARGET, on_side
 from taxolink.operators.matching import ROW_PAIR, TITLE_PAIR, for_source_rows, labelled
+from taxolink.operators.shortlists import score_pairs
 from taxolink.operators.skew import bounded_join, split_join, top_per_group
 from taxolink.operators.tfidf import FittedCorpus
 from taxolink.runtime import materialize
@@ -52,13 +52,12 @@ def _sharing_a_key(fitted: FittedCorpus, sketch: Column, promising: Column) -> D
 
 def _scored(fitted: FittedCorpus, found: DataFrame) -> DataFrame:
     """The two title ids and the ``score`` of each distinct pair of first rows that was found."""
-    pairs = found.select("source_row", "target_row").distinct()
-    for side in (SOURCE, TARGET):
-        columns = f"title_id AS {side}_title_id", f"vector AS {side}_vector"
-        vectors = labelled(fitted.titles(side), side, *columns).hint("merge")
-        pairs = split_join(pairs, vectors, [f"{side}_row"])
-    score = sparse_dot("source_vector", "target_vector").alias("score")
-    return materialize(pairs.select(*TITLE_PAIR, score))
+    titles = {side: fitted.titles(side) for side in (SOURCE, TARGET)}
+    pairs = score_pairs(found, *(own.select("row_no", "vector") for own in titles.values()))
+    for side, own in titles.items():
+        named = labelled(own, side, f"title_id AS {side}_title_id")
+        pairs = split_join(pairs, named, [f"{side}_row"], "left")
+    return pairs.select(*TITLE_PAIR, "score")
 
 
 def similar_title_pairs(fitted: FittedCorpus, threshold: float = 0.8) -> DataFrame:

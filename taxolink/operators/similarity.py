@@ -3,8 +3,8 @@
 Nearly every two titles share some n-gram, so joining on n-grams would shuffle about ten rows
 for every source and target pair. Instead each side is hashed into blocks of bounded size, and a
 task scores one block of probes against one block of candidates, a *tile*, and emits only what
-is asked for: the best few, those above a threshold, or a count. Pairs never become rows, no side
-is broadcast, and a task's memory does not depend on the size of the input.
+is asked for: the best few, or a count. Pairs never become rows, no side is broadcast, and a
+task's memory does not depend on the size of the input.
 
 With ``by``, a probe meets only the candidates that agree with it on those columns. Each such
 group gets a grid of tiles that fits its size, so a dominant group is split like any other.
@@ -19,7 +19,7 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
@@ -40,6 +40,11 @@ _MAX_PARTITIONS = 200_000
 TileKernel = Callable[[pa.Table, pa.Table], Iterator[pa.Table]]
 
 
+def block_entries(spark: SparkSession) -> int:
+    """The most vector entries that the session allows in a block."""
+    return int(spark.conf.get(BLOCK_ENTRIES_SETTING, str(_DEFAULT_BLOCK_ENTRIES)))
+
+
 def nearest(probes: DataFrame, candidates: DataFrame, k: int, by: Sequence[str] = ()) -> DataFrame:
     """The ``k`` most similar candidates of each probe, with ``score`` and ``rank``.
 
@@ -129,7 +134,7 @@ def map_tiles(
 def _with_grid(vectors: DataFrame, by: Sequence[str]) -> tuple[DataFrame, int]:
     """Add the shape of each group's grid, and choose the number of tasks for all tiles."""
     spark = vectors.sparkSession
-    largest = int(spark.conf.get(BLOCK_ENTRIES_SETTING, str(_DEFAULT_BLOCK_ENTRIES)))
+    largest = block_entries(spark)
     smallest = largest / _MAX_SHRINK
 
     entries = f"size(vector.weights) + {_ROW_ENTRIES}D"

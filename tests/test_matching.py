@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from taxolink import MatchSettings
-from taxolink.operators import blocking, matching, pairs, tfidf
+from taxolink.operators import blocking, matching, pairs, shortlists, tfidf
 from taxolink.operators.concepts import joint_corpus, source_concepts
 from taxolink.operators.similarity import BLOCK_ENTRIES_SETTING
 from taxolink.plans import matching as plans
@@ -115,6 +115,26 @@ def test_blocking_on_rare_grams_misses_no_similar_pair(spark, data_root, thresho
     assert {row[:2]: row[2] for row in found} == pytest.approx(expected, abs=1e-9)
 
 
+def test_a_long_vector_is_not_shuffled_once_for_each_of_its_pairs(spark):
+    length = "IF(id = 0, 10000, 1)"
+    vectors = spark.range(400).selectExpr(
+        "id AS row_no",
+        f"struct(sequence(1, {length}) AS grams, array_repeat(1 / sqrt({length}), {length})"
+        " AS weights) AS vector",
+    )
+    listed = spark.range(400).selectExpr("stack(2, 0L, id, id, 0L) AS (source_row, target_row)")
+    long_copies, score_tile = spark.sparkContext.accumulator(0), shortlists._score_tile
+
+    def watched(tile):
+        long_copies.add(tile["row_no"].to_pylist().count(0))
+        return score_tile(tile)
+
+    with mock.patch.multiple(shortlists, _score_tile=watched, task_count=lambda _: 9):
+        scores = [row[2] for row in tuples(shortlists.score_pairs(listed, vectors, vectors))]
+    assert scores == pytest.approx([1.0] + [0.01] * 798)
+    assert long_copies.value == 3 + 3
+
+
 def test_a_source_is_searched_once_for_many_true_targets(spark):
     sources = categories(spark, ("hot", "marsh fever 12"), ("plain", "fever"))
     targets = categories(spark, *((f"T{n}", f"marsh fever {n} {'x' * n}") for n in range(90)))
