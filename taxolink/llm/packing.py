@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from taxolink.functions.arrow import row_type, to_batch
 from taxolink.llm import chunks
 from taxolink.llm.columns import decodable
+from taxolink.llm.sharing import share
 from taxolink.llm.tokens import Encoder
 
 _PIECES = (
@@ -144,8 +145,7 @@ def pack_documents(
     """
     if capacity < 1 or min_cut < 1:
         raise ValueError("capacity and min_cut must be positive")
-    context = docs.sparkSession.sparkContext
-    encoder = context.broadcast(Encoder(Path(tokenizer_file).read_text(encoding="utf-8")))
+    encoder = share(docs.sparkSession, Encoder(Path(tokenizer_file).read_text(encoding="utf-8")))
     output = row_type(_PIECES)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
