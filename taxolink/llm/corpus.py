@@ -53,8 +53,16 @@ class Corpus:
         return self.docs.select(*self.key, or_empty("text").alias("text"), *more)
 
     def identified_texts(self) -> DataFrame:
-        """The same for the rows that have a ``doc_id``, which is then their ``row_id``."""
-        return self.texts(F.col("doc_id")).where("doc_id IS NOT NULL").drop("doc_id")
+        """The same once per key for the rows with a ``doc_id``, which is then their ``row_id``."""
+        texts = self.texts(F.col("doc_id")).where("doc_id IS NOT NULL").drop("doc_id")
+        return texts if self.has_unique_ids else texts.distinct()
+
+    def counted_texts(self, counted: Column) -> DataFrame:
+        """The same once per key, with the number of its rows that are ``counted`` as ``copies``."""
+        texts = self.texts(F.when(counted, 1).otherwise(0).cast("long").alias("copies"))
+        if self.has_unique_ids:
+            return texts
+        return texts.groupBy(*ROW_KEY, "text").agg(F.sum("copies").alias("copies"))
 
     def with_findings(self, findings: DataFrame, added: Column, **more_keys: Column) -> DataFrame:
         """Left-join findings by row key; add the fields of a struct made of them and ``row``.

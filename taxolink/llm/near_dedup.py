@@ -60,8 +60,7 @@ def _full_sets(corpus: Corpus, wanted: DataFrame, width: int) -> DataFrame:
             yield chunk.select(ROW_KEY).append_column("shingles", pa.array(sets, pa.binary()))
 
     texts = bounded_join(corpus.identified_texts(), wanted, ROW_KEY, wanted.count(), "left_semi")
-    sets = texts.distinct().mapInArrow(shingle, "row_id long, row_tag long, shingles binary")
-    return materialize(sets)
+    return materialize(texts.mapInArrow(shingle, "row_id long, row_tag long, shingles binary"))
 
 
 def _neighbourhoods(sketches: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
