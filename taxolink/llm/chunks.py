@@ -49,7 +49,8 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 def run_starts(*columns: np.ndarray) -> np.ndarray:
     """The rows in which any of the columns differs from the row before."""
-    changed = np.arange(len(columns[0])) == 0
+    changed = np.zeros(len(columns[0]), bool)
+    changed[:1] = True
     for column in columns:
         changed[1:] |= column[1:] != column[:-1]
     return np.flatnonzero(changed)
@@ -62,6 +63,25 @@ def groups(labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     return zip(labels[order[firsts]].tolist(), np.split(order, firsts[1:]))
 
 
+def factorize(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct values and each value's index there.
+
+    Small values are sorted together with their positions, which is several times faster than
+    sorting indexes. Others are expected to come in ascending runs, which are merged.
+    """
+    place_bits = len(values).bit_length()
+    if values.min(initial=0) >= 0 and int(values.max(initial=0)).bit_length() + place_bits < 64:
+        packed = np.sort(values.astype(np.int64) << place_bits | np.arange(len(values)))
+        order, ordered = packed & ((1 << place_bits) - 1), packed >> place_bits
+    else:
+        order = np.argsort(values, kind="stable")
+        ordered = values[order]
+    is_new, indexes = np.ones(len(values), bool), np.empty(len(values), np.int32)
+    is_new[1:] = ordered[1:] != ordered[:-1]
+    indexes[order] = np.cumsum(is_new, dtype=np.int32) - 1
+    return ordered[is_new].astype(values.dtype, copy=False), indexes
+
+
 def as_lists(values: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.ListArray:
     """Flat values as lists of the given lengths."""
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), values)

@@ -14,7 +14,7 @@ _OWN_BLOCK_BYTES = 256
 _MOST_TASKS = 200_000
 
 
-def pack(*arrays: np.ndarray) -> bytes:
+def pack(*arrays: np.ndarray, level: int = 1) -> bytes:
     """Compress flat integer arrays, each as the byte planes that its values need."""
     planes, header = [], [len(arrays)]
     for array in arrays:
@@ -23,7 +23,7 @@ def pack(*arrays: np.ndarray) -> bytes:
         header += [len(values), width]
         planes += [values.view(np.uint8)[byte :: values.itemsize] for byte in range(width)]
     planes.insert(0, np.array(header, "<u4").view(np.uint8))
-    stream = zstandard.ZstdCompressor(level=1).compressobj(sum(map(len, planes)))
+    stream = zstandard.ZstdCompressor(level=level).compressobj(sum(map(len, planes)))
     parts = []
     for plane in planes:
         parts.append(stream.compress(plane.tobytes()))

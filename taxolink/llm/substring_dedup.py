@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 from taxolink.llm import chunks
 from taxolink.llm.columns import gaps, let, take_runs, total_length, words
 from taxolink.llm.corpus import ROW_KEY, Corpus
-from taxolink.llm.parcels import PARCELS, incoming, outgoing, pack
+from taxolink.llm.parcels import PARCELS
+from taxolink.llm.routes import GAPS, PLAIN, TEXT, Records, Route
 from taxolink.runtime import task_count
 
 _PHRASE_WORDS = 3
 _MOST_WINDOWS = 32
 _LAST_RESORT = np.uint64(1 << 63)
+_SUPER_KMERS = dict(text=TEXT, row_id=GAPS, row_tag=PLAIN, start=PLAIN, windows=PLAIN)
 _SPANS = "row_id long, row_tag long, start int, stop int"
 
 
@@ -40,7 +42,7 @@ class _Partitioner:
     """
 
     window: int
-    buckets: int
+    route: Route
     common: np.ndarray
 
     def _minimisers(self, text_words: chunks.Words) -> np.ndarray:
@@ -51,11 +53,11 @@ class _Partitioner:
             np.minimum(least, ranks[offset : offset + len(least)], out=least)
         return least
 
-    def _parcels(self, chunk: pa.RecordBatch) -> Iterator[tuple[int, bytes]]:
+    def _parcels(self, chunk: pa.RecordBatch) -> list[pa.RecordBatch]:
         text_words = chunks.split_words(chunk["text"])
         windows = np.maximum(text_words.counts - self.window + 1, 0)
         if not windows.any():
-            return
+            return []
         text_starts = chunks.starts_of(text_words.counts)
         places = chunks.ranges(text_starts, windows)
         rows = np.repeat(np.arange(len(windows)), windows)
@@ -72,18 +74,15 @@ class _Partitioner:
 
         ids, tags = (chunk[name].to_numpy()[rows] for name in ROW_KEY)
         settled = _follows_another(strings.dictionary_encode().indices.to_numpy(), ids)
-        routes = np.where(settled, ids.view(np.uint64), minimisers)
-        starts = places - text_starts[rows]
-        for bucket, own in chunks.groups(chunks.scramble(routes) % np.uint64(self.buckets)):
-            carried = strings.take(own[~settled[own]])
-            text = chunks.joined_bytes(pc.binary_join_element_wise(carried, b"", b" "))
-            columns = (column[own] for column in (ids, tags, starts, sizes, settled))
-            yield bucket, pack(np.frombuffer(text, np.uint8), *columns)
+        lots = chunks.scramble(np.where(settled, ids.view(np.uint64), minimisers))
+        columns = pc.if_else(settled, b"", strings), ids, tags, places - text_starts[rows], sizes
+        buckets = lots % np.uint64(self.route.addresses)
+        return self.route.send(ids[0], buckets, dict(zip(_SUPER_KMERS, columns))).to_batches()
 
     def send(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One parcel of super-k-mers for each chunk and bucket."""
+        """The parcels of super-k-mers of a task's texts."""
         for chunk in chunks.row_chunks(batches):
-            yield from outgoing(self._parcels(chunk)).to_batches()
+            yield from self._parcels(chunk)
 
 
 def _follows_another(kinds: np.ndarray, ids: np.ndarray) -> np.ndarray:
@@ -109,17 +108,16 @@ def _repeated(word_ids: np.ndarray, places: np.ndarray, ids: np.ndarray, window:
     return repeated
 
 
-def _bucket_spans(rows: pa.Table, window: int) -> pa.Table:
+def _bucket_spans(super_kmers: Records, window: int) -> pa.Table:
     """The word spans of the repeated windows of one bucket."""
-    texts, *columns = zip(*incoming(rows, raw=1))
-    ids, tags, starts, sizes, settled = map(np.concatenate, columns)
-    spelled = pa.array([text.tobytes() for text in texts], pa.binary()).view(pa.string())
-    carried = sizes[settled == 0]
+    texts, ids, tags, starts, sizes = (super_kmers[name] for name in _SUPER_KMERS)
+    settled = pc.binary_length(texts).to_numpy() == 0
+    carried = sizes[~settled]
     places = chunks.ranges(chunks.starts_of(carried + window - 1), carried)
 
     owners = np.repeat(np.arange(len(sizes)), sizes)
-    removed = settled[owners] == 1
-    word_ids = chunks.split_words(spelled).ids
+    removed = settled[owners]
+    word_ids = chunks.split_words(texts.view(pa.string())).ids
     removed[~removed] = _repeated(word_ids, places, ids[owners[~removed]], window)
 
     owners, positions = owners[removed], chunks.ranges(starts, sizes)[removed]
@@ -142,15 +140,15 @@ def repeated_spans(corpus: Corpus, window: int = 13, bucket_bytes: int = 3 << 20
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
-    buckets = max(4 * task_count(corpus.docs.sparkSession), corpus.text_bytes // bucket_bytes)
+    buckets = max(task_count(corpus.docs.sparkSession), corpus.text_bytes // bucket_bytes)
     common = corpus.frequent_keys(
         lambda texts: _phrases(chunks.split_words(texts), window), buckets * window
     )
-    return (
-        corpus.identified_texts()
-        .mapInArrow(_Partitioner(window, buckets, common).send, PARCELS)
-        .groupBy("address")
-        .applyInArrow(lambda rows: _bucket_spans(rows, window), _SPANS)
+    texts = corpus.identified_texts().sortWithinPartitions(*ROW_KEY)
+    route = Route(buckets, _SUPER_KMERS)
+    parcels = texts.mapInArrow(_Partitioner(window, route, common).send, PARCELS)
+    return route.deliver(parcels).applyInArrow(
+        lambda rows: _bucket_spans(route.receive(rows).records, window), _SPANS
     )
 
 
