@@ -15,10 +15,14 @@ import xxhash
 
 from taxolink.llm import chunks
 from taxolink.llm.corpus import ROW_KEY
-from taxolink.llm.parcels import incoming, outgoing, pack
+from taxolink.llm.routes import HASHES, PLAIN, RUNS, Hashes, Records, Route
 
 # No word holds a space. The mark ends every text and is the context of its first word.
 BOUNDARY = np.uint64(xxhash.xxh3_64_intdigest(b" "))
+# A record adds ``customers`` to its bigram's training count, and may be ``scored`` for a row.
+BIGRAMS = dict(
+    context=HASHES, token=HASHES, row_id=RUNS, row_tag=RUNS, customers=PLAIN, scored=PLAIN
+)
 _CHUNK_BYTES = 6 << 20
 
 
@@ -43,20 +47,20 @@ def words_and_pairs(texts: pa.Array) -> np.ndarray:
 
 @dataclass(frozen=True, eq=False)
 class Dealer:
-    """The rule that sends bigrams to ``shards``, given the hashes of ``common`` words and pairs."""
+    """The rule that sends bigrams to shards, given the hashes of ``common`` words and pairs."""
 
-    shards: int
+    route: Route
     common: np.ndarray
 
     def _shard(self, hashes: np.ndarray) -> np.ndarray:
-        return (hashes % np.uint64(self.shards)).astype(np.int32)
+        return (hashes % np.uint64(self.route.addresses)).astype(np.int32)
 
-    def _parcels(self, chunk: pa.RecordBatch) -> Iterator[tuple[int, bytes]]:
+    def _parcels(self, chunk: pa.RecordBatch) -> pa.Table:
         hashes, tokens, counts = tokenize(chunk["text"])
         contexts = np.roll(tokens, 1)
         rows = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
         ids, tags = (chunk[name].to_numpy() for name in ROW_KEY)
-        training = chunk["training"].to_numpy(zero_copy_only=False)
+        customers = chunk["copies"].to_numpy()[rows]
 
         is_common = chunks.is_among(hashes, self.common)
         shards = self._shard(hashes)[np.where(is_common[contexts], tokens, contexts)]
@@ -64,46 +68,29 @@ class Dealer:
         pairs = pair_hashes(hashes[contexts[both]], hashes[tokens[both]])
         shards[both] = self._shard(pairs)
 
-        parked = chunks.is_among(pairs, self.common)
-        counted = parked & training[rows[both]]
-        _, firsts, times = np.unique(pairs[counted], return_index=True, return_counts=True)
-        tallies = both[counted][firsts]
+        is_parked = chunks.is_among(pairs, self.common)
+        _, firsts, kinds = np.unique(pairs[is_parked], return_index=True, return_inverse=True)
+        parked = both[is_parked]
+        tallies, times = parked[firsts], np.bincount(kinds, customers[parked]).astype(np.int64)
         shards = np.append(shards, shards[tallies])
-        shards[both[parked]] = self._shard(chunks.scramble(ids))[rows[both[parked]]]
-
-        for shard, own in chunks.groups(shards):
-            places, tallied = own[own < len(rows)], own[own >= len(rows)] - len(rows)
-            firsts = chunks.run_starts(rows[places])
-            texts, lengths = rows[places[firsts]], np.diff(firsts, append=len(places))
-            places = np.append(places, tallies[tallied])
-            yield shard, pack(
-                *_dictionary(hashes, contexts[places]),
-                *_dictionary(hashes, tokens[places]),
-                times[tallied],
-                np.diff(ids[texts], prepend=0),
-                tags[texts],
-                training[texts],
-                lengths,
-            )
+        shards[parked] = self._shard(chunks.scramble(ids))[rows[parked]]
+        customers[parked] = 0
+
+        rows = np.append(rows, np.full(len(tallies), rows[-1]))
+        customers = np.append(customers, times)
+        columns = (
+            *(Hashes(hashes, np.append(side, side[tallies])) for side in (contexts, tokens)),
+            ids[rows],
+            tags[rows],
+            customers.astype(np.min_scalar_type(customers.max())),
+            np.arange(len(rows)) < len(tokens),
+        )
+        return self.route.send(ids[0], shards, dict(zip(BIGRAMS, columns)))
 
     def send(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One parcel of bigrams for each chunk and shard."""
+        """The parcels of bigrams of texts, of which so many ``copies`` are for training."""
         for chunk in chunks.row_chunks(batches, _CHUNK_BYTES):
-            yield from outgoing(self._parcels(chunk)).to_batches()
-
-
-def _dictionary(hashes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The gaps between the sorted hashes in use, and each token's index among them."""
-    used, indexes = np.unique(ids, return_inverse=True)
-    return np.diff(hashes[used], prepend=np.uint64(0)), indexes
-
-
-def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """One sorted dictionary from several, and all their tokens as indexes into it."""
-    hashes, ranks = np.unique(np.concatenate([own for own, _ in parts]), return_inverse=True)
-    starts = chunks.starts_of(np.array([len(own) for own, _ in parts]))
-    ranks = ranks.astype(np.int32)
-    return hashes, np.concatenate([ranks[at:][ids] for at, (_, ids) in zip(starts, parts)])
+            yield from self._parcels(chunk).to_batches()
 
 
 class Bigrams:
@@ -114,21 +101,20 @@ class Bigrams:
     ``occurrences`` indexes the bigrams, in runs of ``lengths`` for the rows ``ids`` and ``tags``.
     """
 
-    def __init__(self, parcels: pa.Table, common: np.ndarray):
-        contexts, tokens, rest = [], [], []
-        for parcel in incoming(parcels):
-            for side, (gaps, indexes) in ((contexts, parcel[:2]), (tokens, parcel[2:4])):
-                side.append((np.cumsum(gaps).view(np.uint64), indexes.astype(np.int32)))
-            rest.append((parcel[4], np.cumsum(parcel[5]), *parcel[6:]))
-        sizes = np.array([(part[-1].sum(), len(part[0])) for part in rest])
-        is_tally = np.repeat(np.tile([False, True], len(rest)), sizes.ravel())
-        times, self.ids, self.tags, training, self.lengths = map(np.concatenate, zip(*rest))
-
-        self.context_hashes, contexts = _merged(contexts)
-        self.token_hashes, tokens = _merged(tokens)
-        pairs, indexes = np.unique(contexts.astype(np.int64) << 32 | tokens, return_inverse=True)
-        self.context, self.token = (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
-        self.occurrences = indexes[~is_tally].astype(np.int32)
+    def __init__(self, records: Records, common: np.ndarray):
+        self.context_hashes, contexts = records["context"]
+        self.token_hashes, tokens = records["token"]
+        width = len(self.token_hashes).bit_length()
+        pairs, indexes = chunks.factorize(contexts.astype(np.int64) << width | tokens)
+        self.context, self.token = pairs >> width, pairs & ((1 << width) - 1)
+        self.customers = np.bincount(indexes, records["customers"]).astype(np.int64)
+
+        scored = records["scored"] == 1
+        self.occurrences = indexes[scored]
+        ids, tags = (records[name][scored] for name in ROW_KEY)
+        firsts = chunks.run_starts(ids, tags)
+        self.ids, self.tags = ids[firsts], tags[firsts]
+        self.lengths = np.diff(firsts, append=len(ids))
 
         self.spread = chunks.is_among(self.context_hashes, common)
         both = np.flatnonzero(
@@ -139,8 +125,3 @@ class Bigrams:
         )
         is_parked = chunks.is_among(hashes, common)
         self.parked, self.parked_hashes = both[is_parked], hashes[is_parked]
-
-        trained = self.occurrences[np.repeat(training == 1, self.lengths)]
-        self.customers = np.bincount(trained, minlength=len(pairs))
-        self.customers[self.parked] = 0
-        np.add.at(self.customers, indexes[is_tally], times)

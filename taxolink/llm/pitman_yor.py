@@ -12,7 +12,7 @@ that reads one shuffle of the bigrams in every pass, and each draw is seeded, so
 exactly. Words are told apart by 64-bit hashes.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -22,9 +22,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxolink.llm import chunks
-from taxolink.llm.bigrams import BOUNDARY, Bigrams, Dealer, words_and_pairs
-from taxolink.llm.corpus import Corpus
-from taxolink.llm.parcels import PARCELS, by_address, incoming, outgoing, pack
+from taxolink.llm.bigrams import BIGRAMS, Bigrams, Dealer, words_and_pairs
+from taxolink.llm.corpus import ROW_KEY, Corpus
+from taxolink.llm.parcels import PARCELS
+from taxolink.llm.routes import GAPS, PLAIN, RUNS, Delivery, Route
 from taxolink.llm.seating import TableSampler
 from taxolink.runtime import task_count
 
@@ -32,11 +33,12 @@ _SCORES = (
     "row_id long, row_tag long, n_tokens long, n_known long, train_tokens long,"
     " base_score double, score double"
 )
-# The two lowest bits of a ledger's key say what it counts.
-_TOKEN, _CONTEXT, _PAIR = range(3)
+# The two lowest bits of a ledger's key say what it counts. Keys of the last kind belong to one
+# shard each, and only carry its seating over to the next pass.
+_TOKEN, _CONTEXT, _PAIR, _SEATING = range(4)
 # Log-probabilities are summed as whole multiples of these units, so their order cannot matter.
 _BASE_UNIT, _SCORE_UNIT = 2.0**-32, 2.0**-20
-_SHARDS_PER_LEDGER = 3
+_SHARDS_PER_LEDGER = 2
 
 
 @dataclass(frozen=True)
@@ -69,7 +71,21 @@ class _Totals(NamedTuple):
         return cls(flat[0], flat[1], *flat[2:].reshape(2, -1, 1))
 
 
-def _sums(indexes: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
+class _Routes:
+    """The traffic of one fit: texts to shards, shards to ledgers and back, scores to collectors."""
+
+    def __init__(self, shards: int, chains: int):
+        ledgers = -(-shards // _SHARDS_PER_LEDGER)
+        self.counts = dict.fromkeys(["customers", *(f"sharing{n}" for n in range(chains))], PLAIN)
+        self.parent_tables = dict.fromkeys((f"parent{n}" for n in range(chains)), PLAIN)
+        self.sums = dict.fromkeys(["tokens", "unknown", "base", "model"], PLAIN)
+        self.bigrams = Route(shards, BIGRAMS)
+        self.reports = Route(ledgers, dict(key=GAPS, shard=RUNS, place=GAPS) | self.counts, np.max)
+        self.answers = Route(shards, dict(place=GAPS) | self.counts | self.parent_tables, np.sum)
+        self.scores = Route(ledgers, dict(row_id=GAPS, row_tag=PLAIN) | self.sums, np.max)
+
+
+def _sums(indexes: np.ndarray, rows: Iterable[np.ndarray], size: int) -> np.ndarray:
     return np.array([np.bincount(indexes, row, size) for row in rows], np.int64)
 
 
@@ -79,9 +95,11 @@ class _Shard:
     Counts are matrices whose first row holds customers and whose others hold each chain's tables.
     """
 
-    def __init__(self, parcels: pa.Table, common: np.ndarray, settings: PitmanYorSettings):
-        self.address, self.settings = parcels["address"][0].as_py(), settings
-        self.bigrams = bigrams = Bigrams(parcels, common)
+    def __init__(
+        self, parcels: pa.Table, common: np.ndarray, settings: PitmanYorSettings, routes: _Routes
+    ):
+        self.address, self.settings, self.routes = parcels["address"][0].as_py(), settings, routes
+        self.bigrams = bigrams = Bigrams(routes.bigrams.receive(parcels).records, common)
         # A lone customer always has a table to itself, so only shared dishes need seating.
         self.free = np.flatnonzero(bigrams.customers > 1)
         first_guess = np.ceil(bigrams.customers[self.free] ** settings.contexts.discount)
@@ -102,7 +120,7 @@ class _Shard:
         self.keys = np.concatenate([own >> 2 << 2 | kind for kind, own in enumerate(hashes)])
         self.kinds = np.cumsum([len(own) for own in hashes[:-1]])
         self.elsewhere = np.zeros((1 + settings.chains, len(self.keys)), np.int64)
-        self.parent_tables = np.ones((settings.chains, len(self.keys)), np.int32)
+        self.parent_tables = np.ones((settings.chains, self.kinds[0]), np.int64)
         self.totals = np.zeros(2 + 2 * settings.chains, np.int64)
 
     def _side_counts(self, side: int) -> np.ndarray:
@@ -123,31 +141,33 @@ class _Shard:
         contexts = self._side_counts(_CONTEXT)[:, bigrams.spread]
         return np.hstack([self._side_counts(_TOKEN), contexts, pairs])
 
-    def _by_ledger(self, ledgers: int) -> Iterator[np.ndarray]:
-        order = np.argsort(self.keys, kind="stable")
-        bounds = np.arange(1, ledgers, dtype=np.uint64) * np.uint64((2**64 - 1) // ledgers)
-        return np.split(order, np.searchsorted(self.keys[order], bounds))
-
-    def report(self, ledgers: int) -> pa.Table:
-        """Tell every ledger the counts under its keys. One also keeps the seating until later."""
-        counts, parcels = self._own_counts(), []
-        for ledger, own in enumerate(self._by_ledger(ledgers)):
-            kept = self.tables if ledger == self.address % ledgers else self.tables[:0]
-            gaps = np.diff(self.keys[own], prepend=np.uint64(0))
-            parts = (gaps, kept.ravel(), *_as_differences(counts[:, own]))
-            parcels.append((ledger, pack(np.array([self.address]), self.totals, *parts)))
-        return outgoing(parcels)
-
-    def listen(self, answers: pa.Table) -> None:
+    def _all_keys(self) -> tuple[np.ndarray, np.ndarray]:
+        """The keys of the counts and of the seating, sorted, and where each stood before."""
+        first = np.uint64(self.address * (2**62 // self.routes.bigrams.addresses))
+        seats = (first + np.arange(len(self.free), dtype=np.uint64)) << 2 | _SEATING
+        keys = np.append(self.keys, seats)
+        order = np.argsort(keys, kind="stable")
+        return keys[order], order
+
+    def report(self) -> pa.Table:
+        """Tell the ledgers, each of which has a range of keys, the counts under them."""
+        route, (keys, order) = self.routes.reports, self._all_keys()
+        seating = np.vstack([self.bigrams.customers[self.free], self.tables])
+        counts = _as_differences(np.hstack([self._own_counts(), seating])[:, order])
+        columns = keys, np.full(len(keys), self.address), np.arange(len(keys)), *counts
+        ledgers = (keys >> 2) // np.uint64(2**62 // route.addresses + 1)
+        return route.send(self.address, ledgers, dict(zip(route.fields, columns)), self.totals)
+
+    def listen(self, parcels: pa.Table) -> None:
         """Take up the seating and the corpus-wide counts from the ledgers' answers."""
-        places, chains = self._by_ledger(len(answers)), self.settings.chains
-        for (ledger,), totals, kept, *rows in incoming(answers):
-            self.totals += totals
-            self.elsewhere[:, places[ledger]] = _as_differences(np.array(rows[:-chains]))
-            self.parent_tables[:, places[ledger]] = rows[-chains:]
-            if len(kept):
-                self.tables = kept.reshape(chains, -1)
-        self.elsewhere -= self._own_counts()
+        answers, self.totals = self.routes.answers.receive(parcels)
+        heard = np.empty_like(answers["place"])
+        heard[self._all_keys()[1][answers["place"]]] = np.arange(len(heard))
+        counts = _as_differences(np.array([answers[name][heard] for name in self.routes.counts]))
+        self.tables = counts[1:, len(self.keys) :]
+        self.elsewhere = counts[:, : len(self.keys)] - self._own_counts()
+        words = heard[: self.kinds[0]]
+        self.parent_tables = np.array([answers[name][words] for name in self.routes.parent_tables])
 
     def _corpus_counts(self) -> tuple[np.ndarray, np.ndarray]:
         """The counts of this shard's tokens and contexts over the whole corpus."""
@@ -160,8 +180,8 @@ class _Shard:
         """Draw the parent's dish probabilities and the restaurants' vigours, then reseat all."""
         contexts, parent = self.settings.contexts, self.settings.parent
         totals, (of_tokens, of_contexts) = _Totals.of(self.totals), self._corpus_counts()
-        tokens, token_at = np.unique(self.sides[_TOKEN][0], return_inverse=True)
-        rooms, room_at = np.unique(self.sides[_CONTEXT][0], return_inverse=True)
+        tokens, token_at = chunks.factorize(self.sides[_TOKEN][0])
+        rooms, room_at = chunks.factorize(self.sides[_CONTEXT][0])
         sent_up = of_tokens[1:, tokens]
         tables = np.minimum(self.parent_tables[:, tokens], sent_up)
         masses = random.gamma(sent_up - parent.discount * tables)
@@ -172,9 +192,8 @@ class _Shard:
     def _probabilities(self, of_tokens: np.ndarray, of_contexts: np.ndarray) -> np.ndarray:
         """Each bigram's predictive probability, averaged over the chains."""
         bigrams, settings, totals = self.bigrams, self.settings, _Totals.of(self.totals)
-        parent_tables = self.parent_tables[:, : self.kinds[0]]
         dishes = settings.parent.predictive(
-            of_tokens[1:], parent_tables, *totals[2:], 1 / (totals.words + 1)
+            of_tokens[1:], self.parent_tables, *totals[2:], 1 / (totals.words + 1)
         )
         of_parked = self.elsewhere[:, self.kinds[1] :]
         customers, mean = bigrams.customers.copy(), 0.0
@@ -188,7 +207,7 @@ class _Shard:
             )
         return mean / settings.chains
 
-    def score(self, collectors: int) -> pa.Table:
+    def score(self) -> pa.Table:
         """Send each document the sums over those of its tokens that lie in this shard."""
         bigrams, totals = self.bigrams, _Totals.of(self.totals)
         of_tokens, of_contexts = self._corpus_counts()
@@ -198,19 +217,15 @@ class _Shard:
         sums = [
             np.add.reduceat(values.astype(np.int64)[indexes], starts)
             for values, indexes in (
-                (bigrams.token_hashes == BOUNDARY, tokens),
                 (of_tokens[0] == 0, tokens),
                 (np.rint(-base / _BASE_UNIT), tokens),
                 (np.rint(-model / _SCORE_UNIT), bigrams.occurrences),
             )
         ]
-        parcels = []
-        for collector, own in chunks.groups(chunks.scramble(bigrams.ids) % np.uint64(collectors)):
-            own = own[np.argsort(bigrams.ids[own])]
-            parts = (column[own] for column in (bigrams.tags, bigrams.lengths, *sums))
-            gaps = np.diff(bigrams.ids[own], prepend=0)
-            parcels.append((collector, pack(self.totals[:1], gaps, *parts)))
-        return outgoing(parcels)
+        route, order = self.routes.scores, np.argsort(bigrams.ids)
+        columns = (own[order] for own in (bigrams.ids, bigrams.tags, bigrams.lengths, *sums))
+        collectors = chunks.scramble(bigrams.ids[order]) % np.uint64(route.addresses)
+        return route.send(self.address, collectors, dict(zip(route.fields, columns)), self.totals)
 
 
 def _as_differences(counts: np.ndarray) -> np.ndarray:
@@ -218,15 +233,12 @@ def _as_differences(counts: np.ndarray) -> np.ndarray:
     return np.vstack([counts[:1], counts[0] - counts[1:]])
 
 
-def _settle(reports: pa.Table, settings: PitmanYorSettings, step: int) -> pa.Table:
+def _settle(parcels: pa.Table, settings: PitmanYorSettings, routes: _Routes, step: int) -> pa.Table:
     """Add up one ledger's reports, reseat its words in the parent, and answer every shard."""
-    ledger, senders, keys, counts = reports["address"][0].as_py(), [], [], []
-    for (shard,), known, gaps, kept, *rows in incoming(reports):
-        senders.append((int(shard), kept))
-        keys.append(np.cumsum(gaps))
-        counts.append(_as_differences(np.array(rows)))
-    distinct, indexes = np.unique(np.concatenate(keys), return_inverse=True)
-    counts = _sums(indexes, np.hstack(counts), len(distinct))
+    ledger, (reports, known) = parcels["address"][0].as_py(), routes.reports.receive(parcels)
+    distinct, indexes = chunks.factorize(reports["key"])
+    rows = (reports[name] for name in routes.counts)
+    counts = _as_differences(_sums(indexes, rows, len(distinct)))
 
     known, words = _Totals.of(known), (distinct & 3 == _TOKEN) & (counts[0] > 0)
     in_every_ledger = np.random.default_rng([settings.seed, step])
@@ -239,30 +251,26 @@ def _settle(reports: pa.Table, settings: PitmanYorSettings, step: int) -> pa.Tab
     own = [counts[0, words].sum(), words.sum(), *counts[1:, words].sum(axis=1)]
     totals = np.append(own, parent_tables.sum(axis=1))
 
-    asked = np.split(indexes, np.cumsum([len(own) for own in keys])[:-1])
-    rows = np.vstack([_as_differences(counts), parent_tables])
-    return outgoing(
-        (shard, pack(np.array([ledger]), totals, kept, *rows[:, own]))
-        for (shard, kept), own in zip(senders, asked)
-    )
+    columns = (row[indexes] for row in (*_as_differences(counts), *parent_tables))
+    answers = dict(zip(routes.answers.fields, (reports["place"], *columns)))
+    return routes.answers.send(ledger, reports["shard"], answers, totals)
 
 
-def _collect(parcels: pa.Table) -> pa.Table:
-    """Add up documents' sums. Repeated rows share a key and are told by their number of ends."""
-    received = [(total, np.cumsum(gaps), *rest) for total, gaps, *rest in incoming(parcels)]
-    train_tokens, ids, tags, *sums = map(np.concatenate, zip(*received))
+def _collect(scores: Delivery) -> pa.Table:
+    """Add up each document's sums from all shards."""
+    ids, tags, *sums = scores.records.values()
     order = np.lexsort((tags, ids))
     firsts = chunks.run_starts(ids[order], tags[order])
-    tokens, rows, unknown, base, model = (np.add.reduceat(own[order], firsts) for own in sums)
+    tokens, unknown, base, model = (np.add.reduceat(own[order], firsts) for own in sums)
     return pa.table(
         {
             "row_id": ids[order[firsts]],
             "row_tag": tags[order[firsts]],
-            "n_tokens": tokens // rows,
-            "n_known": (tokens - unknown) // rows,
-            "train_tokens": np.full(len(firsts), train_tokens[0]),
-            "base_score": -(base // rows) * _BASE_UNIT,
-            "score": -(model // rows) * _SCORE_UNIT,
+            "n_tokens": tokens,
+            "n_known": tokens - unknown,
+            "train_tokens": np.full(len(firsts), _Totals.of(scores.totals).tokens),
+            "base_score": -base * _BASE_UNIT,
+            "score": -model * _SCORE_UNIT,
         }
     )
 
@@ -280,34 +288,39 @@ def score_texts(
     """
     corpus = Corpus(docs)
     shards = max(task_count(docs.sparkSession), corpus.text_bytes // settings.shard_bytes)
-    ledgers = -(-shards // _SHARDS_PER_LEDGER)
+    routes = _Routes(shards, settings.chains)
     common = corpus.frequent_keys(words_and_pairs, 16 * shards)
-    texts = corpus.texts(F.coalesce(training, F.lit(False)).alias("training"))
 
     def reseat(step: int, parcels: pa.Table, answers: pa.Table) -> pa.Table:
-        shard = _Shard(parcels, common, settings)
+        if not len(parcels):
+            return parcels
+        shard = _Shard(parcels, common, settings, routes)
         shard.listen(answers)
         if step > settings.passes:
-            return shard.score(ledgers)
+            return shard.score()
         random = np.random.default_rng([settings.seed, step, 2, shard.address])
         for _ in range(settings.sweeps):
             shard.sweep(random)
-        return shard.report(ledgers)
+        return shard.report()
 
     def exchange(reports: DataFrame, step: int) -> DataFrame:
-        answers = by_address(reports, ledgers).applyInArrow(
-            lambda own: _settle(own, settings, step), PARCELS
+        answers = routes.reports.deliver(reports).applyInArrow(
+            lambda own: _settle(own, settings, routes, step), PARCELS
         )
-        together = by_address(bigrams, shards).cogroup(by_address(answers, shards))
+        together = bigrams.cogroup(routes.answers.deliver(answers))
         return together.applyInArrow(lambda own, heard: reseat(step + 1, own, heard), PARCELS)
 
-    bigrams = texts.mapInArrow(Dealer(shards, common).send, PARCELS)
-    parcels = by_address(bigrams, shards).applyInArrow(
-        lambda own: _Shard(own, common, settings).report(ledgers), PARCELS
+    texts = corpus.counted_texts(training).sortWithinPartitions(*ROW_KEY)
+    dealt = texts.mapInArrow(Dealer(routes.bigrams, common).send, PARCELS)
+    bigrams = routes.bigrams.deliver(dealt)
+    parcels = bigrams.applyInArrow(
+        lambda own: _Shard(own, common, settings, routes).report(), PARCELS
     )
     for step in range(settings.passes + 1):
         parcels = exchange(parcels, step)
-    scores = by_address(parcels, ledgers).applyInArrow(_collect, _SCORES)
+    scores = routes.scores.deliver(parcels).applyInArrow(
+        lambda own: _collect(routes.scores.receive(own)), _SCORES
+    )
 
     perplexity = F.pow(10.0, -F.col("score") / F.col("n_tokens")).alias("perplexity")
     return corpus.with_findings(scores, F.struct(*scores.columns[2:], perplexity))
