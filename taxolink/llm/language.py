@@ -7,6 +7,7 @@ length estimates the bits needed to spell the text in that language, and the few
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 
 from taxolink.llm import chunks
 from taxolink.llm.columns import decodable, with_fields
-from taxolink.operators.skew import bounded_join, top_per_group
+from taxolink.llm.sharing import share
+from taxolink.operators.skew import top_per_group
 
 UNDETERMINED = "und"
 MOST_LANGUAGES = 512
@@ -69,19 +71,25 @@ def _suffix_automaton(reference: bytes) -> list[dict[int, int]]:
 
 
 class PhraseParser:
-    """The suffix automaton of a reference text as a table, in which no move means state 0."""
+    """Parses texts against one reference text. Only the text travels; workers build the table."""
 
     def __init__(self, reference: bytes):
-        alphabet = sorted(set(reference))
+        self.reference, alphabet = reference, sorted(set(reference))
         self.bits_per_phrase = float(np.log2(len(reference) + 1)) + 8
         # Column 0 is for padding, which is no phrase, and column 1 for bytes never seen.
         self.columns = np.ones(256, np.uint8)
         self.columns[[_PADDING, *alphabet]] = [0, *range(2, len(alphabet) + 2)]
-        moves = _suffix_automaton(reference)
-        self.table = np.zeros((len(moves), len(alphabet) + 2), np.min_scalar_type(len(moves)))
-        self.table[:, 0] = 1
-        edges = np.array([(state, *move) for state, own in enumerate(moves) for move in own.items()])
-        self.table[edges[:, 0], self.columns[edges[:, 1]]] = edges[:, 2]
+
+    @cached_property
+    def table(self) -> np.ndarray:
+        """The moves of the reference's suffix automaton; where there is none, it starts anew."""
+        moves = _suffix_automaton(self.reference)
+        edges = [(state, *move) for state, own in enumerate(moves) for move in own.items()]
+        states, symbols, reached = np.array(edges).T
+        table = np.zeros((len(moves), int(self.columns.max()) + 1), np.min_scalar_type(len(moves)))
+        table[:, 0] = 1
+        table[states, self.columns[symbols]] = reached
+        return table
 
     def count_breaks(self, stretches: np.ndarray) -> np.ndarray:
         """How often the longest match breaks in each column of a matrix of bytes."""
@@ -131,23 +139,25 @@ class LanguageModel:
 
 
 def fit_language_model(
-    labelled: DataFrame, reference_bytes: int = 32_000, docs_per_language: int = 900
+    labelled: DataFrame, reference_bytes: int = 32_000, docs_per_language: int = 1_000
 ) -> LanguageModel:
-    """Build a reference text and its automaton for each value of ``lang``.
+    """Draw a reference text for each value of ``lang``.
 
     A reference has at most ``reference_bytes``, made of distinct short pieces drawn by hash from
-    all parts of at most ``docs_per_language`` documents. Rows without a ``lang`` or a letter are
-    not used. The model is broadcast, so more than ``MOST_LANGUAGES`` languages are refused.
+    all parts of about ``docs_per_language`` texts. Rows without a ``lang`` or a letter are
+    not used. The references are broadcast, so more than ``MOST_LANGUAGES`` are refused.
     """
-    usable = labelled.select("doc_id", "lang", decodable("text").alias("text")).where(
+    usable = labelled.select("lang", decodable("text").alias("text")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     )
-    lots = usable.select("lang", "text", F.xxhash64("doc_id", "text").alias("lot"))
-    languages = labelled.select(F.count_distinct("lang")).first()[0]
-    if languages > MOST_LANGUAGES:
-        raise ValueError(f"lang has {languages} values; at most {MOST_LANGUAGES} can be learned")
-    chosen = top_per_group(lots.drop("text").distinct(), ["lang"], ["lot"], docs_per_language)
-    sample = bounded_join(lots, chosen, ["lang", "lot"], languages * docs_per_language)
+    lot = F.pmod(F.xxhash64("text"), 1 << 52) / (1 << 52)
+    sizes = usable.groupBy("lang").agg(F.approx_count_distinct(lot)).take(MOST_LANGUAGES + 1)
+    if len(sizes) > MOST_LANGUAGES:
+        raise ValueError(f"lang has more than the {MOST_LANGUAGES} values that can be learned")
+    if not sizes:
+        return LanguageModel({})
+    size_of = F.create_map(*(F.lit(value) for row in sizes for value in row))
+    sample = usable.where(lot * size_of[F.col("lang")] < docs_per_language)
     piece = F.regexp_extract_all("text", F.lit(rf"(?s)\p{{L}}.{{0,{_PIECE_CHARS}}}\S{{0,16}}"), 0)
     pieces = sample.select("lang", F.explode(piece).alias("piece")).distinct()
     order = [F.xxhash64("piece"), "piece"]
@@ -167,7 +177,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Ties go to the first name. Null text, text without a letter and any text under a model without
     languages are ``und`` with a score of 0.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = share(docs.sparkSession, model)
 
     @F.arrow_udf("lang_pred string, lang_score double")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

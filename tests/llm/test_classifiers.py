@@ -1,7 +1,11 @@
 """Toxicity, language and quality on made-up texts; the "insults" are invented words."""
 
+import pickle
 import random
+import subprocess
+import sys
 from collections import Counter
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +21,7 @@ from taxolink.llm.language import (
     identify_language,
 )
 from taxolink.llm.quality_rules import fit_quality_rules, judge_quality
+from taxolink.llm.sharing import share
 from taxolink.llm.toxicity import fit_toxicity_model, score_toxicity
 from tests.llm.corpora import DOCUMENTS, assert_extras_survive, frame, odd_rows, prose, words
 from tests.support import records, sorted_rows, tuples
@@ -102,6 +107,14 @@ def test_a_tie_goes_to_the_first_language():
     assert model.predict(pa.array(["same"])).tolist() == [{"lang_pred": "aa", "lang_score": 0.5}]
 
 
+def test_a_shared_model_works_where_the_package_is_not_installed(tmp_path):
+    session = mock.Mock(**{"sparkContext.broadcast": pickle.dumps})
+    script = "import pickle, sys; sys.modules['taxolink'] = None\n"
+    script += "pickle.load(sys.stdin.buffer).table"
+    shipped = share(session, PhraseParser(b" words"))
+    subprocess.run([sys.executable, "-c", script], input=shipped, cwd=tmp_path, check=True)
+
+
 def test_nothing_is_identified_without_labelled_text(spark):
     empty = frame(spark, [], f"{DOCUMENTS}, lang string")
     model = fit_language_model(empty)
