@@ -8,7 +8,7 @@ many tasks; no title is ever dropped from it.
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxolink.functions import sketches
@@ -87,25 +87,22 @@ def approx_match(
     bands: int = 20,
     band_width: int = 2,
     min_estimate: float = 0.42,
-    rescored_per_result: int = 2,
     seed: int = 42,
 ) -> DataFrame:
     """Nearly all top-k targets of each source row that score 0.5 or more, with their true cosines.
 
     Titles meet if one of ``bands`` bands of ``band_width`` min-hashes agrees: more bands find more,
-    and wider ones compare fewer pairs. Their sketches estimate the cosine to about 0.06. Of those
-    that reach ``min_estimate``, each source has its best ``rescored_per_result`` times k scored.
+    and wider ones compare fewer pairs. Their sketches estimate the cosine to about 0.06. Every pair
+    that reaches ``min_estimate`` is scored, however many a source has, and ranked by that score.
     """
     top_k, features = fitted.settings.top_k, fitted.settings.max_features
     apart = sketches.planes_between(SOURCE, TARGET)
     promising = apart <= int(sketches.SKETCH_BITS * math.acos(min_estimate) / math.pi)
     sketch = sketches.band_sketch("vector", bands, band_width, features, seed)
-    found = _sharing_a_key(fitted, sketch, promising).withColumn("apart", apart)
-    place = F.dense_rank().over(Window.partitionBy("source_row").orderBy("apart", "target_row"))
-    shortlists = found.withColumn("place", place).where(f"place <= {rescored_per_result * top_k}")
+    found = _sharing_a_key(fitted, sketch, promising)
 
     targets = labelled(on_side(fitted.leaders, TARGET), TARGET, "title_id AS target_title_id")
-    rows = split_join(_scored(fitted, shortlists), targets, ["target_title_id"])
+    rows = split_join(_scored(fitted, found), targets, ["target_title_id"])
     rows = rows.withColumnRenamed("source_title_id", "title_id")
     order = [score_level().desc(), "target_code", "target_row"]
     ranked = top_per_group(rows, ["title_id"], order, top_k)

@@ -37,6 +37,21 @@ def test_worked_example(spark):
     assert tuples(matching.match_stats(fitted, predictions)) == [(3, 3, 9, 7)]
 
 
+def test_approx_match_ranks_hundreds_of_near_equal_targets_by_their_true_scores(spark):
+    families = [
+        "chronic obstructive disease of the lower airways with acute infection",
+        "displaced fracture of the shaft of the left femur with delayed healing",
+    ]
+    variants = [f"{title} type {n}" for title in families for n in range(300)]
+    sources = categories(spark, *((f"S{n}", title) for n, title in enumerate(families)))
+    targets = categories(spark, *((f"T{n}", title) for n, title in enumerate(variants)))
+    fitted = tfidf.fit_corpus(joint_corpus(sources, targets))
+    found = blocking.approx_match(fitted)
+    exact = records(matching.match_corpus(fitted).select(found.columns))
+    assert len(exact) == 20 and all(row["score"] >= 0.5 for row in exact)
+    assert_same_rows(records(found), exact)
+
+
 @pytest.mark.parametrize(("n_sources", "n_targets"), [(0, 1), (1, 0), (0, 0)])
 def test_an_empty_side_gives_no_predictions(spark, n_sources, n_targets):
     sides = (categories(spark, *[("A", "fever")] * n) for n in (n_sources, n_targets))
