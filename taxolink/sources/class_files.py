@@ -2,31 +2,40 @@
 
 Spark's text source splits a file at class start tags into *stretches*. Three things cross the
 border of a stretch, and each is settled per file from a few bytes a stretch: the prolog, a comment
-or CDATA section that is still open, and the ends of classes that hold other classes.
+or CDATA section that is still open, and the ends of classes that hold other classes. A UTF-16
+document is first streamed to UTF-8, as the bytes of a start tag can also straddle its characters.
 """
 
+import codecs
 import itertools
+import posixpath
+import re
+import uuid
 from collections.abc import Iterator
+from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from taxolink.functions.arrow import flat_map, row_type, to_batch
 from taxolink.operators.skew import bounded_join
-from taxolink.runtime import materialize, write_through
+from taxolink.runtime import materialize, scratch_dir, spread, write_through
 from taxolink.sources import markup
 from taxolink.sources.classes import FIELDS, NO_FIELDS, as_concepts, class_fields, is_well_formed
+from taxolink.sources.files import create_bytes, open_bytes
 from taxolink.sources.folders import Folder, PathLike
 from taxolink.sources.screening import Screened
 
 _CLASS_START = b"<Class"
+_COPY_BYTES = 1 << 20
 _PLACE = "file string, split long, part int"
 _STRETCHES = f"""{_PLACE}, content binary, encoding string, opening string,
     closes map<string, boolean>, unclosed map<string, array<string>>"""
 _CONTEXTS = f"{_PLACE}, encoding string, opening string, inside string, closed_later array<string>"
-_FINDINGS = f"""file string, well_formed boolean, class_xml string, {FIELDS},
-    rest struct<split: long, part: int, opening: string, text: string>"""
+_FINDINGS = f"""file string, well_formed boolean, class_xml string, {FIELDS}, rest struct<
+    split: long, part: int, opening: string, around: string, ends: int, unclosed: array<string>>"""
+_FRAGMENTS = f"{_PLACE}, opening string, text string"
 # No XML text may hold this character, so it marks bytes that could not be decoded as damage.
 _GARBLED = dict.fromkeys(range(0xD800, 0xE000), 0xFFFF)
 
@@ -41,9 +50,39 @@ def _decode(content: bytes, encoding: str) -> str:
         return content.decode(encoding, "surrogateescape").translate(_GARBLED)
 
 
+def _copy_as_utf8(uri: str, folder: str) -> Iterator[tuple[str, str]]:
+    """Stream a file to a new one in ``folder`` if it is UTF-16, and yield the paths of both."""
+    with open_bytes(unquote(uri)) as source:
+        chunk = source.read(len(codecs.BOM_UTF16))
+        if markup.declared_encoding(chunk) != "utf-16":
+            return
+        decoder = codecs.getincrementaldecoder("utf-16")("surrogatepass")
+        with create_bytes(copy := f"{folder}/{uuid.uuid4().hex}.xml") as target:
+            # The byte order mark overrules whichever encoding the document declares.
+            target.write(codecs.BOM_UTF8)
+            while chunk:
+                text = decoder.decode(chunk[: len(chunk) & ~1], final=len(source.peek(2)) == 0)
+                target.write(re.sub("[\ud800-\udfff]", "\uffff", text).encode())
+                chunk = source.read(_COPY_BYTES)
+    yield uri, copy
+
+
+def _splittable(spark: SparkSession, path: PathLike) -> tuple[list[str], dict[str, str]]:
+    """The paths to read, with copies for UTF-16 files, and the original of each copy's name."""
+    root, folder = Folder(spark, path).path, scratch_dir(spark, "utf8")
+    uris = spark.read.text(root).inputFiles()
+    listing = spread(spark.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())})), "uri")
+    copied = flat_map(listing, lambda uri: _copy_as_utf8(uri, folder), "uri string, copy string")
+    if not (copies := dict(copied.collect())):
+        return [root], {}
+    paths = (copies.get(uri) or unquote(uri) for uri in uris)
+    originals = {posixpath.basename(to): uri.replace(":///", ":/", 1) for uri, to in copies.items()}
+    return [re.sub(r"([*?\[\]{}\\])", r"\\\1", own) for own in paths], originals
+
+
 def _stretches(spark: SparkSession, path: PathLike) -> DataFrame:
     """The files in stretches, each with what it does to an open section of every kind."""
-    output = row_type(_STRETCHES)
+    output, (paths, originals) = row_type(_STRETCHES), _splittable(spark, path)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         previous, parts = None, itertools.count()
@@ -60,9 +99,11 @@ def _stretches(spark: SparkSession, path: PathLike) -> DataFrame:
                 previous, text = place, head if prolog[0] else content.decode("latin-1")
                 closes = markup.first_marks(text)
                 unclosed = {k: markup.unclosed_sections(text, k) for k in (markup.OUTSIDE, *closes)}
-                yield to_batch([(*place, next(parts), content, *prolog, closes, unclosed)], output)
+                file = originals.get(posixpath.basename(place[0]), place[0])
+                row = file, place[1], next(parts), content, *prolog, closes, unclosed
+                yield to_batch([row], output)
 
-    pieces = spark.read.text(Folder(spark, path).path, lineSep=_CLASS_START.decode()).selectExpr(
+    pieces = spark.read.text(paths, lineSep=_CLASS_START.decode()).selectExpr(
         "_metadata.file_path", "_metadata.file_block_start", "binary(value)"
     )
     return write_through(pieces.mapInArrow(gather, _STRETCHES), "stretches")
@@ -93,7 +134,26 @@ def _read_stretch(file, split, part, content, encoding, opening, inside, closed_
     text = markup.without_sections(_decode(content, encoding), inside, closed_later)
     found, around, unclosed = markup.cut_classes(text)
     yield from _judged(file, opening, found)
-    yield file, None, None, *NO_FIELDS, (split, part, opening, around + "".join(unclosed))
+    ends = len(markup.class_ends(around))
+    yield file, None, None, *NO_FIELDS, (split, part, opening, around, ends, unclosed)
+
+
+def _depths(rests: DataFrame) -> DataFrame:
+    """How many classes are open where each stretch begins; stray end tags close none."""
+    in_order = Window.partitionBy("file").orderBy("split", "part")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    tags = rests.selectExpr("file", "split", "part", "ends", "size(unclosed) - ends AS change")
+    tags = tags.withColumn("balance", F.coalesce(F.sum("change").over(earlier), F.lit(0)))
+    lowest = F.least(F.min(F.col("balance") - F.col("ends")).over(earlier), F.lit(0))
+    return tags.select("file", "split", "part", (F.col("balance") - lowest).alias("depth"))
+
+
+def _fragment(file, split, part, opening, around, ends, unclosed, depth):
+    """What only the whole file can settle of a rest: its unmatched tags and parts of classes."""
+    if depth <= ends:
+        outside = [0, *markup.class_ends(around)][depth]
+        around = around[:outside] + markup.condensed(around[outside:], opening, is_well_formed)
+    yield file, split, part, opening, around + "".join(unclosed)
 
 
 def _read_rests(file: str, rests: list[dict], damaged: bool | None) -> Iterator[tuple]:
@@ -121,14 +181,20 @@ def read_classes(spark: SparkSession, path: PathLike) -> Screened:
     summary = F.struct(*stretches.drop("file", "content").columns)
     summaries = stretches.groupBy("file").agg(F.collect_list(summary))
     contexts = flat_map(summaries, _contexts, _CONTEXTS)
-    placed = bounded_join(stretches.select(*place, "content"), contexts, place, stretches.count())
+    count = stretches.count()
+    placed = bounded_join(stretches.select(*place, "content"), contexts, place, count)
     within = flat_map(placed, _read_stretch, _FINDINGS)
     within = materialize(within.withColumn("row_no", _row_number(0)))
 
-    rests = within.groupBy("file").agg(
-        F.sort_array(F.collect_list("rest")), F.bool_or(~F.col("well_formed"))
+    rests = within.where("rest IS NOT NULL").select("file", "rest.*")
+    fragments = flat_map(bounded_join(rests, _depths(rests), place, count), _fragment, _FRAGMENTS)
+    per_file = (
+        fragments.select("file", F.struct(*fragments.columns[1:]).alias("rest"))
+        .unionByName(within.select("file", "well_formed"), allowMissingColumns=True)
+        .groupBy("file")
+        .agg(F.sort_array(F.collect_list("rest")), F.bool_or(~F.col("well_formed")))
     )
-    across = flat_map(rests, _read_rests, _FINDINGS).withColumn("row_no", _row_number(1))
+    across = flat_map(per_file, _read_rests, _FINDINGS).withColumn("row_no", _row_number(1))
     rows = within.union(materialize(across))
     return Screened(
         as_concepts(rows.where("well_formed"), "row_no"),

@@ -46,6 +46,13 @@ def open_bytes(uri: str) -> BinaryIO:
     return io.BufferedReader(system.open_input_stream(path, compression=None), _BUFFER_BYTES)
 
 
+def create_bytes(uri: str) -> pa.NativeFile:
+    """Stream bytes into a new file, making its folder if need be."""
+    system, path = _locate(uri)
+    system.create_dir(posixpath.dirname(path))
+    return system.open_output_stream(path, compression=None)
+
+
 def open_text(uri: str) -> TextIO:
     """Stream a file as strict UTF-8, its lines ending at line feeds and left as they are."""
     return io.TextIOWrapper(open_bytes(uri), "utf-8", newline="\n")

@@ -6,7 +6,7 @@ where classes begin and end, so that stretches can be cut side by side and each
 
 import codecs
 import re
-from collections.abc import Container, Iterator
+from collections.abc import Callable, Container, Iterator
 from typing import NamedTuple
 from xml.sax.saxutils import escape
 
@@ -18,6 +18,8 @@ _SECTION_START = re.compile("|".join(map(re.escape, SECTIONS)))
 _CLASS_TAG = re.compile(
     r"""<Class(?=[\s/>])(?:(?:[^"'<>/]++|"[^"<]*+"|'[^'<]*+')*+/>)?|</Class\s*>"""
 )
+_TAG = re.compile(r"""<(?![!?])(?:[^"'<>]++|"[^"<]*+"|'[^'<]*+')++>""")
+_DOCTYPE = re.compile(r"(?s)<!DOCTYPE[^\[>]*\[.*?\]\s*>")
 # Stands where classes were taken out, so that the text around them stays apart.
 _STAND_IN = "<_/>"
 _STAND_INS = re.compile(rf"(?:{_STAND_IN}\s*)++")
@@ -85,7 +87,7 @@ def without_sections(text: str, inside: str = OUTSIDE, closed_later: Container[s
 def opening_for_classes(head: str) -> str:
     """A document's type declaration and name space prefixes, as the start of a root ``<_>``."""
     prolog = without_sections(head.partition("<Class")[0])
-    doctype = re.search(r"(?s)<!DOCTYPE[^\[>]*\[.*?\]\s*>", prolog)
+    doctype = _DOCTYPE.search(prolog)
     prefixes = dict(re.findall(r"""(\sxmlns:[\w.-]+)\s*=\s*("[^"]*"|'[^']*')""", prolog))
     declarations = "".join(f"{name}={value}" for name, value in prefixes.items())
     return f"{doctype[0] if doctype else ''}<_{declarations}>"
@@ -117,3 +119,35 @@ def cut_classes(text: str) -> Cut:
     levels[-1].append(text[done:])
     around, *unclosed = (_STAND_INS.sub(_STAND_IN, "".join(level)) for level in levels)
     return Cut(classes, around, unclosed)
+
+
+def class_ends(around: str) -> list[int]:
+    """The positions after the end tags of classes that began before a text without classes."""
+    return [tag.end() for tag in _CLASS_TAG.finditer(around)]
+
+
+def condensed(text: str, opening: str, is_well_formed: Callable[[str], bool]) -> str:
+    """Shorten text outside all classes without changing whether its document is well-formed.
+
+    A run of sound elements leaves one empty element, or two for several, as a document has only
+    one root. Unmatched tags stay, as do runs that are damaged or need a prefix declared elsewhere.
+    """
+    doctype, starts, levels = _DOCTYPE.search(text), [], [None]
+    for tag in _TAG.finditer(text, doctype.end() if doctype else 0):
+        if tag[0].endswith("/>"):
+            start = tag.start()
+        elif tag[0].startswith("</") and starts:
+            start = starts.pop()
+            levels.pop()
+        else:
+            starts += [] if tag[0].startswith("</") else [tag.start()]
+            levels.append(None)
+            continue
+        levels[-1] = (levels[-1][0], tag.end(), 2) if levels[-1] else (start, tag.end(), 1)
+    parts, done, declarations = [], 0, opening.rpartition("<_")[0]
+    for start, end, elements in filter(None, levels):
+        run, stand_in = text[start:end], "<_></_>" * elements
+        if len(run) > len(stand_in) and is_well_formed(f"{declarations}<_>{run}</_>"):
+            parts += [text[done:start], stand_in]
+            done = end
+    return "".join([*parts, text[done:]])

@@ -3,11 +3,12 @@
 import hashlib
 import io
 import random
+from unittest import mock
 
 import pytest
 
 from taxolink.schemas import PREDICTION_SCHEMA, SchemaError
-from taxolink.sources import classes, delimited, deliveries, files
+from taxolink.sources import class_files, classes, delimited, deliveries, files
 from taxolink.sources.class_files import read_classes
 from taxolink.sources.keyed_table import KeyedTable
 from taxolink.sources.mappings import read_mappings
@@ -41,6 +42,47 @@ def test_one_large_document_is_read_in_many_splits(spark, tmp_path):
     assert rejected.isEmpty()
 
 
+@pytest.mark.parametrize("encoding", ["utf-16-le", "utf-16-be"])
+def test_a_utf16_document_is_read_in_many_splits(spark, tmp_path, encoding):
+    # In either byte order, the bytes of this title hold those of a start tag, shifted by one.
+    title = "😀\u0100\u3c00\u4300\u6c00\u6100\u7300\u7300\u0100"
+    sound = [class_xml(f"{n:03d}", title) for n in range(500)]
+    text = document(*sound, class_xml("bad", "HALF"), encoding="UTF-16").decode("utf-16")
+    content = (BOM + text.replace("HALF", "\ud800")).encode(encoding, "surrogatepass")
+    (tmp_path / "wide 100%.xml").write_bytes(content)
+    (tmp_path / "narrow [1].xml").write_bytes(document(class_xml("N", "n"), "<open>"))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
+        with mock.patch.object(class_files, "bounded_join", wraps=class_files.bounded_join) as join:
+            concepts, rejected = read_classes(spark, tmp_path)
+    stretches = tuples(join.call_args_list[0].args[0], "content")
+    assert max(len(stretch) for (stretch,) in stretches) < 11_000
+    expected = [(f"{n:03d}", title) for n in range(500)]
+    assert tuples(concepts, "code", "title") == [*expected, ("N", "n")]
+    damaged = [(*file.rsplit("/", 1), bool(xml)) for file, xml in tuples(rejected)]
+    assert damaged[1:] == [(damaged[0][0], "wide%20100%25.xml", has) for has in (False, True)]
+
+
+@pytest.mark.parametrize("flaw", ["", "<Note>a & b</Note>", "</Class>"])
+def test_elements_between_classes_are_judged_where_they_are_read(spark, tmp_path, flaw):
+    notes = '<Note sign="/>"><Line/>a &amp; b</Note> and ' * 40
+    inner = class_xml("inner", "i") * 60
+    rows = [class_xml(f"{n:02d}", "t", inner=inner * (n == 50)) + notes for n in range(100)]
+    (tmp_path / "classes.xml").write_bytes(document(*rows[:9], flaw, *rows[9:]))
+    read_rests = class_files._read_rests
+
+    def bounded(file, rests, damaged):
+        if sum(len(rest["text"]) for rest in rests) > 10_000:
+            raise ValueError("the text between classes was gathered in one row")
+        return read_rests(file, rests, damaged)
+
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
+        with mock.patch.object(class_files, "_read_rests", bounded):
+            concepts, rejected = read_classes(spark, tmp_path)
+    expected = [(f"{n:02d}", "t") for n in range(100)] + [("inner", "i")] * 60
+    assert tuples(concepts, "code", "title") == expected
+    assert tuples(rejected, "class_xml") == [(None,)] * bool(flaw)
+
+
 def test_comments_nesting_entities_and_encodings_are_read_exactly(spark, tmp_path):
     hidden = class_xml("hidden", "x")
     documents = {
