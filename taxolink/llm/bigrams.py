@@ -15,14 +15,15 @@ import xxhash
 
 from taxolink.llm import chunks
 from taxolink.llm.corpus import ROW_KEY
-from taxolink.llm.routes import HASHES, PLAIN, RUNS, Hashes, Records, Route
+from taxolink.llm.routes import flattened
 
 # No word holds a space. The mark ends every text and is the context of its first word.
 BOUNDARY = np.uint64(xxhash.xxh3_64_intdigest(b" "))
-# A record adds ``customers`` to its bigram's training count, and may be ``scored`` for a row.
-BIGRAMS = dict(
-    context=HASHES, token=HASHES, row_id=RUNS, row_tag=RUNS, customers=PLAIN, scored=PLAIN
-)
+# A chunk's share for one shard: its distinct bigrams with their training ``customers``, and the
+# ``occurrences`` to score as indexes into them, in runs of ``lengths`` for each document.
+_ARRAYS = dict.fromkeys(["context", "token", "customers", *ROW_KEY], "long")
+_ARRAYS |= dict.fromkeys(["lengths", "occurrences"], "int")
+BIGRAMS = ", ".join(["address int", *(f"{name} array<{kind}>" for name, kind in _ARRAYS.items())])
 _CHUNK_BYTES = 6 << 20
 
 
@@ -49,13 +50,13 @@ def words_and_pairs(texts: pa.Array) -> np.ndarray:
 class Dealer:
     """The rule that sends bigrams to shards, given the hashes of ``common`` words and pairs."""
 
-    route: Route
+    shards: int
     common: np.ndarray
 
     def _shard(self, hashes: np.ndarray) -> np.ndarray:
-        return (hashes % np.uint64(self.route.addresses)).astype(np.int32)
+        return (hashes % np.uint64(self.shards)).astype(np.int32)
 
-    def _parcels(self, chunk: pa.RecordBatch) -> pa.Table:
+    def _shares(self, chunk: pa.RecordBatch) -> Iterator[tuple]:
         hashes, tokens, counts = tokenize(chunk["text"])
         contexts = np.roll(tokens, 1)
         rows = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
@@ -76,21 +77,29 @@ class Dealer:
         shards[parked] = self._shard(chunks.scramble(ids))[rows[parked]]
         customers[parked] = 0
 
-        rows = np.append(rows, np.full(len(tallies), rows[-1]))
         customers = np.append(customers, times)
-        columns = (
-            *(Hashes(hashes, np.append(side, side[tallies])) for side in (contexts, tokens)),
-            ids[rows],
-            tags[rows],
-            customers.astype(np.min_scalar_type(customers.max())),
-            np.arange(len(rows)) < len(tokens),
-        )
-        return self.route.send(ids[0], shards, dict(zip(BIGRAMS, columns)))
+        bigrams = contexts.astype(np.int64) * len(hashes) + tokens
+        bigrams = np.append(bigrams, bigrams[tallies])
+        for shard, own in chunks.groups(shards):
+            distinct, indexes = chunks.factorize(bigrams[own])
+            scored = own < len(tokens)
+            documents, lengths = np.unique(rows[own[scored]], return_counts=True)
+            yield (
+                shard,
+                *(hashes[side].view(np.int64) for side in np.divmod(distinct, len(hashes))),
+                np.bincount(indexes, customers[own]).astype(np.int64),
+                ids[documents],
+                tags[documents],
+                lengths.astype(np.int32),
+                indexes[scored],
+            )
 
     def send(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The parcels of bigrams of texts, of which so many ``copies`` are for training."""
+        """The rows of ``BIGRAMS`` of texts, of which so many ``copies`` are for training."""
         for chunk in chunks.row_chunks(batches, _CHUNK_BYTES):
-            yield from self._parcels(chunk).to_batches()
+            shards, *columns = zip(*self._shares(chunk))
+            arrays = [chunks.as_lists(np.concatenate(own), list(map(len, own))) for own in columns]
+            yield pa.record_batch([pa.array(shards, pa.int32()), *arrays], ["address", *_ARRAYS])
 
 
 class Bigrams:
@@ -101,20 +110,19 @@ class Bigrams:
     ``occurrences`` indexes the bigrams, in runs of ``lengths`` for the rows ``ids`` and ``tags``.
     """
 
-    def __init__(self, records: Records, common: np.ndarray):
-        self.context_hashes, contexts = records["context"]
-        self.token_hashes, tokens = records["token"]
+    def __init__(self, rows: pa.Table, common: np.ndarray):
+        records = {name: flattened(rows, name) for name in _ARRAYS}
+        self.context_hashes, contexts = chunks.factorize(records["context"].view(np.uint64))
+        self.token_hashes, tokens = chunks.factorize(records["token"].view(np.uint64))
         width = len(self.token_hashes).bit_length()
         pairs, indexes = chunks.factorize(contexts.astype(np.int64) << width | tokens)
         self.context, self.token = pairs >> width, pairs & ((1 << width) - 1)
         self.customers = np.bincount(indexes, records["customers"]).astype(np.int64)
 
-        scored = records["scored"] == 1
-        self.occurrences = indexes[scored]
-        ids, tags = (records[name][scored] for name in ROW_KEY)
-        firsts = chunks.run_starts(ids, tags)
-        self.ids, self.tags = ids[firsts], tags[firsts]
-        self.lengths = np.diff(firsts, append=len(ids))
+        kinds, uses = (pc.list_value_length(rows[n]).to_numpy() for n in ("token", "occurrences"))
+        offsets = np.repeat(chunks.starts_of(kinds), uses)
+        self.occurrences = indexes[records["occurrences"] + offsets]
+        self.ids, self.tags, self.lengths = (records[name] for name in (*ROW_KEY, "lengths"))
 
         self.spread = chunks.is_among(self.context_hashes, common)
         both = np.flatnonzero(

@@ -24,8 +24,7 @@ from pyspark.sql import functions as F
 from taxolink.llm import chunks
 from taxolink.llm.bigrams import BIGRAMS, Bigrams, Dealer, words_and_pairs
 from taxolink.llm.corpus import ROW_KEY, Corpus
-from taxolink.llm.parcels import PARCELS
-from taxolink.llm.routes import GAPS, PLAIN, RUNS, Delivery, Route
+from taxolink.llm.routes import Delivery, Route, in_turn
 from taxolink.llm.seating import TableSampler
 from taxolink.runtime import task_count
 
@@ -72,17 +71,16 @@ class _Totals(NamedTuple):
 
 
 class _Routes:
-    """The traffic of one fit: texts to shards, shards to ledgers and back, scores to collectors."""
+    """The traffic of one fit: shards to ledgers and back, scores to collectors."""
 
     def __init__(self, shards: int, chains: int):
         ledgers = -(-shards // _SHARDS_PER_LEDGER)
-        self.counts = dict.fromkeys(["customers", *(f"sharing{n}" for n in range(chains))], PLAIN)
-        self.parent_tables = dict.fromkeys((f"parent{n}" for n in range(chains)), PLAIN)
-        self.sums = dict.fromkeys(["tokens", "unknown", "base", "model"], PLAIN)
-        self.bigrams = Route(shards, BIGRAMS)
-        self.reports = Route(ledgers, dict(key=GAPS, shard=RUNS, place=GAPS) | self.counts, np.max)
-        self.answers = Route(shards, dict(place=GAPS) | self.counts | self.parent_tables, np.sum)
-        self.scores = Route(ledgers, dict(row_id=GAPS, row_tag=PLAIN) | self.sums, np.max)
+        self.shards = shards
+        self.counts = ["customers", *(f"sharing{n}" for n in range(chains))]
+        self.parent_tables = [f"parent{n}" for n in range(chains)]
+        self.reports = Route(ledgers, ["key", "shard", "place", *self.counts], np.max)
+        self.answers = Route(shards, ["place", *self.counts, *self.parent_tables], np.sum)
+        self.scores = Route(ledgers, [*ROW_KEY, "tokens", "unknown", "base", "model"], np.max)
 
 
 def _sums(indexes: np.ndarray, rows: Iterable[np.ndarray], size: int) -> np.ndarray:
@@ -96,10 +94,10 @@ class _Shard:
     """
 
     def __init__(
-        self, parcels: pa.Table, common: np.ndarray, settings: PitmanYorSettings, routes: _Routes
+        self, sent: pa.Table, common: np.ndarray, settings: PitmanYorSettings, routes: _Routes
     ):
-        self.address, self.settings, self.routes = parcels["address"][0].as_py(), settings, routes
-        self.bigrams = bigrams = Bigrams(routes.bigrams.receive(parcels).records, common)
+        self.address, self.settings, self.routes = sent["address"][0].as_py(), settings, routes
+        self.bigrams = bigrams = Bigrams(sent, common)
         # A lone customer always has a table to itself, so only shared dishes need seating.
         self.free = np.flatnonzero(bigrams.customers > 1)
         first_guess = np.ceil(bigrams.customers[self.free] ** settings.contexts.discount)
@@ -143,7 +141,7 @@ class _Shard:
 
     def _all_keys(self) -> tuple[np.ndarray, np.ndarray]:
         """The keys of the counts and of the seating, sorted, and where each stood before."""
-        first = np.uint64(self.address * (2**62 // self.routes.bigrams.addresses))
+        first = np.uint64(self.address * (2**62 // self.routes.shards))
         seats = (first + np.arange(len(self.free), dtype=np.uint64)) << 2 | _SEATING
         keys = np.append(self.keys, seats)
         order = np.argsort(keys, kind="stable")
@@ -156,11 +154,11 @@ class _Shard:
         counts = _as_differences(np.hstack([self._own_counts(), seating])[:, order])
         columns = keys, np.full(len(keys), self.address), np.arange(len(keys)), *counts
         ledgers = (keys >> 2) // np.uint64(2**62 // route.addresses + 1)
-        return route.send(self.address, ledgers, dict(zip(route.fields, columns)), self.totals)
+        return route.send(ledgers, columns, self.totals)
 
-    def listen(self, parcels: pa.Table) -> None:
+    def listen(self, sent: pa.Table) -> None:
         """Take up the seating and the corpus-wide counts from the ledgers' answers."""
-        answers, self.totals = self.routes.answers.receive(parcels)
+        answers, self.totals = self.routes.answers.receive(sent)
         heard = np.empty_like(answers["place"])
         heard[self._all_keys()[1][answers["place"]]] = np.arange(len(heard))
         counts = _as_differences(np.array([answers[name][heard] for name in self.routes.counts]))
@@ -225,7 +223,7 @@ class _Shard:
         route, order = self.routes.scores, np.argsort(bigrams.ids)
         columns = (own[order] for own in (bigrams.ids, bigrams.tags, bigrams.lengths, *sums))
         collectors = chunks.scramble(bigrams.ids[order]) % np.uint64(route.addresses)
-        return route.send(self.address, collectors, dict(zip(route.fields, columns)), self.totals)
+        return route.send(collectors, columns, self.totals)
 
 
 def _as_differences(counts: np.ndarray) -> np.ndarray:
@@ -233,9 +231,9 @@ def _as_differences(counts: np.ndarray) -> np.ndarray:
     return np.vstack([counts[:1], counts[0] - counts[1:]])
 
 
-def _settle(parcels: pa.Table, settings: PitmanYorSettings, routes: _Routes, step: int) -> pa.Table:
+def _settle(sent: pa.Table, settings: PitmanYorSettings, routes: _Routes, step: int) -> pa.Table:
     """Add up one ledger's reports, reseat its words in the parent, and answer every shard."""
-    ledger, (reports, known) = parcels["address"][0].as_py(), routes.reports.receive(parcels)
+    ledger, (reports, known) = sent["address"][0].as_py(), routes.reports.receive(sent)
     distinct, indexes = chunks.factorize(reports["key"])
     rows = (reports[name] for name in routes.counts)
     counts = _as_differences(_sums(indexes, rows, len(distinct)))
@@ -252,8 +250,7 @@ def _settle(parcels: pa.Table, settings: PitmanYorSettings, routes: _Routes, ste
     totals = np.append(own, parent_tables.sum(axis=1))
 
     columns = (row[indexes] for row in (*_as_differences(counts), *parent_tables))
-    answers = dict(zip(routes.answers.fields, (reports["place"], *columns)))
-    return routes.answers.send(ledger, reports["shard"], answers, totals)
+    return routes.answers.send(reports["shard"], (reports["place"], *columns), totals)
 
 
 def _collect(scores: Delivery) -> pa.Table:
@@ -291,10 +288,10 @@ def score_texts(
     routes = _Routes(shards, settings.chains)
     common = corpus.frequent_keys(words_and_pairs, 16 * shards)
 
-    def reseat(step: int, parcels: pa.Table, answers: pa.Table) -> pa.Table:
-        if not len(parcels):
-            return parcels
-        shard = _Shard(parcels, common, settings, routes)
+    def reseat(step: int, sent: pa.Table, answers: pa.Table) -> pa.Table:
+        if not len(sent):
+            return pa.table({})
+        shard = _Shard(sent, common, settings, routes)
         shard.listen(answers)
         if step > settings.passes:
             return shard.score()
@@ -305,20 +302,21 @@ def score_texts(
 
     def exchange(reports: DataFrame, step: int) -> DataFrame:
         answers = routes.reports.deliver(reports).applyInArrow(
-            lambda own: _settle(own, settings, routes, step), PARCELS
+            lambda own: _settle(own, settings, routes, step), routes.answers.schema
         )
         together = bigrams.cogroup(routes.answers.deliver(answers))
-        return together.applyInArrow(lambda own, heard: reseat(step + 1, own, heard), PARCELS)
+        schema = (routes.reports if step < settings.passes else routes.scores).schema
+        return together.applyInArrow(lambda own, heard: reseat(step + 1, own, heard), schema)
 
     texts = corpus.counted_texts(training).sortWithinPartitions(*ROW_KEY)
-    dealt = texts.mapInArrow(Dealer(routes.bigrams, common).send, PARCELS)
-    bigrams = routes.bigrams.deliver(dealt)
-    parcels = bigrams.applyInArrow(
-        lambda own: _Shard(own, common, settings, routes).report(), PARCELS
+    dealt = texts.mapInArrow(Dealer(shards, common).send, BIGRAMS)
+    bigrams = in_turn(dealt, "address", shards)
+    sent = bigrams.applyInArrow(
+        lambda own: _Shard(own, common, settings, routes).report(), routes.reports.schema
     )
     for step in range(settings.passes + 1):
-        parcels = exchange(parcels, step)
-    scores = routes.scores.deliver(parcels).applyInArrow(
+        sent = exchange(sent, step)
+    scores = routes.scores.deliver(sent).applyInArrow(
         lambda own: _collect(routes.scores.receive(own)), _SCORES
     )
 

@@ -1,17 +1,6 @@
-"""Send a task's records to many addresses in parcels that stay large at any scale.
+"""Typed rows that take columns of integers to numbered groups through Spark's shuffle."""
 
-If every task wrote to every address, parcels would multiply with the square of the data and shrink
-to single records. So no task writes more than ``FAN_OUT`` parcels at a time. Where there are more
-addresses, a parcel is for a range of them, and a relay merges it with others and splits them finer.
-Each further hop is one more shuffle and serves ``FAN_OUT`` times as many addresses.
-
-A repeated task must send the same parcels, so senders read their rows in a fixed order.
-"""
-
-import functools
-import itertools
-import math
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -20,139 +9,52 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 
 from taxolink.llm import chunks
-from taxolink.llm.parcels import PARCELS, by_address, incoming, outgoing, pack
-
-FAN_OUT = 512
-
-# How a field is packed: small integers, ascending ones, runs of equal ones, hashes, or bytes.
-PLAIN, GAPS, RUNS, HASHES, TEXT = range(5)
-
-_NO_TOTALS = np.zeros(0, np.int64)
-# The first level of compression that matches strings as short as a word.
-_TEXT_LEVEL = 2
-
 
-class Hashes(NamedTuple):
-    """A field of hashes that repeat, as ``indexes`` into its sorted ``distinct`` values."""
+_MOST_TASKS = 200_000
 
-    distinct: np.ndarray
-    indexes: np.ndarray
 
-    def take(self, places: np.ndarray) -> "Hashes":
-        """The hashes at some places, without the values that they do not use."""
-        used, indexes = chunks.factorize(self.indexes.take(places))
-        return Hashes(self.distinct.take(used), indexes)
+def in_turn(rows: DataFrame, key: str, groups: int) -> GroupedData:
+    """Group rows by a number below ``groups``, dealt to tasks in turn to load them evenly."""
+    return rows.toDF(*rows.columns).repartitionById(min(groups, _MOST_TASKS), key).groupBy(key)
 
-    @classmethod
-    def concatenate(cls, parts: list["Hashes"]) -> "Hashes":
-        """Several fields end to end."""
-        distinct, ranks = chunks.factorize(np.concatenate([part.distinct for part in parts]))
-        starts = chunks.starts_of(np.array([len(part.distinct) for part in parts]))
-        indexes = [ranks[start:].take(part.indexes) for start, part in zip(starts, parts)]
-        return cls(distinct, np.concatenate(indexes))
 
-
-Records = Mapping[str, np.ndarray | Hashes | pa.BinaryArray]
-_CONCATENATE = {HASHES: Hashes.concatenate, TEXT: pa.concat_arrays}
+def flattened(rows: pa.Table, name: str) -> np.ndarray:
+    """The arrays of one column, end to end."""
+    return pc.list_flatten(rows[name]).to_numpy()
 
 
 class Delivery(NamedTuple):
     """The records for one address, in no fixed order, and all senders' totals combined."""
 
-    records: Records
+    records: dict[str, np.ndarray]
     totals: np.ndarray
 
 
-def _encode(kind: int, values: np.ndarray | Hashes | pa.BinaryArray) -> tuple[np.ndarray, ...]:
-    if kind == TEXT:
-        return (pc.binary_length(values).to_numpy(),)
-    if kind == HASHES:
-        return *_encode(GAPS, values.distinct), values.indexes
-    if kind == RUNS:
-        firsts = chunks.run_starts(values)
-        return *_encode(GAPS, values[firsts]), np.diff(firsts, append=len(values))
-    return (np.diff(values, prepend=values.dtype.type(0)) if kind == GAPS else values,)
-
-
-def _decode(kind: int, arrays: Iterator[np.ndarray], texts: Iterator[np.ndarray]):
-    if kind == TEXT:
-        offsets = np.append(0, np.cumsum(next(arrays))).astype(np.int32)
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(next(texts))]
-        return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
-    if kind == HASHES:
-        return Hashes(np.cumsum(next(arrays)).view(np.uint64), next(arrays))
-    if kind == RUNS:
-        return np.repeat(np.cumsum(next(arrays)), next(arrays))
-    return np.cumsum(next(arrays)) if kind == GAPS else next(arrays)
-
-
 class Route:
-    """The way of records with these ``fields`` to the addresses from 0 up to ``addresses``.
+    """Rows with an array for each of ``fields``, for the addresses from 0 up to ``addresses``.
 
-    Senders may add a few totals. Every address then gets them, merged over all by ``combine``.
+    Senders add a few totals. Every address gets them, merged over all by ``combine``.
     """
 
-    def __init__(self, addresses: int, fields: Mapping[str, int], combine: Callable = np.sum):
+    def __init__(self, addresses: int, fields: Sequence[str], combine: Callable):
         self.addresses, self.fields, self.combine = addresses, fields, combine
-        self._texts = [name for name, kind in fields.items() if kind == TEXT]
-        hops = next(count for count in itertools.count(1) if FAN_OUT**count >= addresses)
-        fan_out = min(math.ceil(addresses ** (1 / hops)), FAN_OUT)
-        # How many addresses a record may still be meant for, before each hop and after the last.
-        self._spans = [fan_out**left for left in reversed(range(hops + 1))]
-
-    def _split(
-        self, hop: int, here: int, sender: int, offsets: np.ndarray, delivery: Delivery
-    ) -> Iterator[tuple[int, bytes]]:
-        """Divide the records for the range that begins ``here`` among its next finer ranges."""
-        (records, totals), (whole, span) = delivery, self._spans[hop : hop + 2]
-        lot = int(chunks.scramble(np.array([sender]))[0])
-        everyone = range(-(-min(whole, self.addresses - here) // span) if len(totals) else 0)
-        shares = dict.fromkeys(everyone, np.zeros(0, int)) | dict(chunks.groups(offsets // span))
-        for share, own in shares.items():
-            first = here + share * span
-            taken = {name: records[name].take(own) for name in self.fields}
-            texts = [np.frombuffer(chunks.joined_bytes(taken[name]), "u1") for name in self._texts]
-            arrays = [*texts, totals, offsets[own] % span if span > 1 else own[:0]]
-            for name, kind in self.fields.items():
-                arrays += _encode(kind, taken[name])
-            relay = first + lot % min(span, self.addresses - first)
-            yield relay, pack(*arrays, level=_TEXT_LEVEL if texts else 1)
-
-    def _merge(self, parcels: pa.Table) -> tuple[np.ndarray, Delivery]:
-        """What some parcels hold, and their records' addresses within the parcels' range."""
-        totals, offsets, parts = [], [], {name: [] for name in self.fields}
-        for parcel in incoming(parcels, raw=len(self._texts)):
-            texts, arrays = iter(parcel), iter(parcel[len(self._texts) :])
-            totals.append(next(arrays))
-            offsets.append(next(arrays))
-            for name, kind in self.fields.items():
-                parts[name].append(_decode(kind, arrays, texts))
-        records = {
-            name: _CONCATENATE.get(kind, np.concatenate)(parts.pop(name))
-            for name, kind in self.fields.items()
-        }
-        return np.concatenate(offsets), Delivery(records, self.combine(totals, axis=0))
-
-    def send(
-        self, sender: int, addresses: np.ndarray, records: Records, totals: np.ndarray = _NO_TOTALS
-    ) -> pa.Table:
-        """Rows of ``PARCELS`` that take each record to its address; ``sender`` picks the relays."""
-        return outgoing(self._split(0, 0, sender, addresses, Delivery(records, totals)))
-
-    def deliver(self, parcels: DataFrame) -> GroupedData:
-        """Pass sent parcels over all hops and group them by their final address."""
-
-        def relayed(rows: DataFrame, hop: int) -> DataFrame:
-            def relay(arrived: pa.Table) -> pa.Table:
-                own = arrived["address"][0].as_py()
-                here = own - own % self._spans[hop]
-                return outgoing(self._split(hop, here, own, *self._merge(arrived)))
-
-            return by_address(rows, self.addresses).applyInArrow(relay, PARCELS)
-
-        last = functools.reduce(relayed, range(1, len(self._spans) - 1), parcels)
-        return by_address(last, self.addresses)
-
-    def receive(self, parcels: pa.Table) -> Delivery:
-        """Open the parcels that were delivered to one address."""
-        return self._merge(parcels)[1]
+        arrays = (f"{name} array<long>" for name in (*fields, "totals"))
+        self.schema = ", ".join(["address int", *arrays])
+
+    def send(self, addresses: np.ndarray, columns: Iterable, totals: np.ndarray) -> pa.Table:
+        """A row for each address, with its share of the columns."""
+        order = np.argsort(addresses, kind="stable")
+        sizes = np.bincount(addresses.astype(np.int64), minlength=self.addresses)
+        arrays = [chunks.as_lists(own[order].astype(np.int64), sizes) for own in columns]
+        everyone = np.arange(self.addresses, dtype=np.int32)
+        names = ["address", *self.fields, "totals"]
+        return pa.table([everyone, *arrays, pa.array([totals] * self.addresses)], names)
+
+    def deliver(self, rows: DataFrame) -> GroupedData:
+        """Group sent rows by their address."""
+        return in_turn(rows, "address", self.addresses)
+
+    def receive(self, rows: pa.Table) -> Delivery:
+        """Join the rows that were delivered to one address."""
+        totals = self.combine(flattened(rows, "totals").reshape(len(rows), -1), axis=0)
+        return Delivery({name: flattened(rows, name) for name in self.fields}, totals)

@@ -18,14 +18,13 @@ from pyspark.sql import functions as F
 from taxolink.llm import chunks
 from taxolink.llm.columns import gaps, let, take_runs, total_length, words
 from taxolink.llm.corpus import ROW_KEY, Corpus
-from taxolink.llm.parcels import PARCELS
-from taxolink.llm.routes import GAPS, PLAIN, TEXT, Records, Route
+from taxolink.llm.routes import in_turn
 from taxolink.runtime import task_count
 
 _PHRASE_WORDS = 3
 _MOST_WINDOWS = 32
 _LAST_RESORT = np.uint64(1 << 63)
-_SUPER_KMERS = dict(text=TEXT, row_id=GAPS, row_tag=PLAIN, start=PLAIN, windows=PLAIN)
+_SUPER_KMERS = "bucket int, text binary, row_id long, row_tag long, start int, windows int"
 _SPANS = "row_id long, row_tag long, start int, stop int"
 
 
@@ -42,7 +41,7 @@ class _Partitioner:
     """
 
     window: int
-    route: Route
+    buckets: int
     common: np.ndarray
 
     def _minimisers(self, text_words: chunks.Words) -> np.ndarray:
@@ -53,7 +52,7 @@ class _Partitioner:
             np.minimum(least, ranks[offset : offset + len(least)], out=least)
         return least
 
-    def _parcels(self, chunk: pa.RecordBatch) -> list[pa.RecordBatch]:
+    def _super_kmers(self, chunk: pa.RecordBatch) -> list[pa.RecordBatch]:
         text_words = chunks.split_words(chunk["text"])
         windows = np.maximum(text_words.counts - self.window + 1, 0)
         if not windows.any():
@@ -75,14 +74,20 @@ class _Partitioner:
         ids, tags = (chunk[name].to_numpy()[rows] for name in ROW_KEY)
         settled = _follows_another(strings.dictionary_encode().indices.to_numpy(), ids)
         lots = chunks.scramble(np.where(settled, ids.view(np.uint64), minimisers))
-        columns = pc.if_else(settled, b"", strings), ids, tags, places - text_starts[rows], sizes
-        buckets = lots % np.uint64(self.route.addresses)
-        return self.route.send(ids[0], buckets, dict(zip(_SUPER_KMERS, columns))).to_batches()
+        columns = {
+            "bucket": (lots % np.uint64(self.buckets)).astype(np.int32),
+            "text": pc.if_else(settled, b"", strings),
+            "row_id": ids,
+            "row_tag": tags,
+            "start": (places - text_starts[rows]).astype(np.int32),
+            "windows": sizes.astype(np.int32),
+        }
+        return [pa.record_batch(columns)]
 
     def send(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The parcels of super-k-mers of a task's texts."""
+        """A row for each super-k-mer of a task's texts."""
         for chunk in chunks.row_chunks(batches):
-            yield from self._parcels(chunk)
+            yield from self._super_kmers(chunk)
 
 
 def _follows_another(kinds: np.ndarray, ids: np.ndarray) -> np.ndarray:
@@ -108,9 +113,10 @@ def _repeated(word_ids: np.ndarray, places: np.ndarray, ids: np.ndarray, window:
     return repeated
 
 
-def _bucket_spans(super_kmers: Records, window: int) -> pa.Table:
+def _bucket_spans(super_kmers: pa.Table, window: int) -> pa.Table:
     """The word spans of the repeated windows of one bucket."""
-    texts, ids, tags, starts, sizes = (super_kmers[name] for name in _SUPER_KMERS)
+    texts = super_kmers["text"].combine_chunks()
+    ids, tags, starts, sizes = (super_kmers[n].to_numpy() for n in (*ROW_KEY, "start", "windows"))
     settled = pc.binary_length(texts).to_numpy() == 0
     carried = sizes[~settled]
     places = chunks.ranges(chunks.starts_of(carried + window - 1), carried)
@@ -145,10 +151,9 @@ def repeated_spans(corpus: Corpus, window: int = 13, bucket_bytes: int = 3 << 20
         lambda texts: _phrases(chunks.split_words(texts), window), buckets * window
     )
     texts = corpus.identified_texts().sortWithinPartitions(*ROW_KEY)
-    route = Route(buckets, _SUPER_KMERS)
-    parcels = texts.mapInArrow(_Partitioner(window, route, common).send, PARCELS)
-    return route.deliver(parcels).applyInArrow(
-        lambda rows: _bucket_spans(route.receive(rows).records, window), _SPANS
+    super_kmers = texts.mapInArrow(_Partitioner(window, buckets, common).send, _SUPER_KMERS)
+    return in_turn(super_kmers, "bucket", buckets).applyInArrow(
+        lambda rows: _bucket_spans(rows, window), _SPANS
     )
 
 

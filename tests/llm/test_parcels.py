@@ -1,14 +1,12 @@
 """Parcels, routes and chunks lose nothing."""
 
-from unittest import mock
-
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from taxolink.llm import chunks, routes
-from taxolink.llm.parcels import PARCELS, pack, unpack
+from taxolink.llm.parcels import pack, unpack
 from tests.llm.corpora import words
 
 
@@ -30,29 +28,26 @@ def test_chunks_hold_every_word_in_order(texts, limit):
     assert found == [words(text) for text in texts]
 
 
-def test_records_and_totals_arrive_over_hops_of_bounded_fan_out(spark):
-    fields = dict(number=routes.GAPS, half=routes.RUNS, kind=routes.HASHES, name=routes.TEXT)
-    with mock.patch.object(routes, "FAN_OUT", 3):
-        route = routes.Route(20, fields, np.sum)
+def test_records_and_totals_arrive_in_one_shuffle_of_typed_rows(spark):
+    route = routes.Route(20, ["number", "half", "kind"], np.sum)
 
     def send(sender):
         numbers = np.arange(100 * sender, 100 * sender + 100)
-        names = pa.array([b"n%d" % number for number in numbers])
-        kinds = routes.Hashes(*chunks.factorize(chunks.scramble(numbers % 7)))
-        records = dict(number=numbers, half=-numbers // 50, kind=kinds, name=names)
-        return route.send(sender, numbers % 19, records, np.array([1, sender]))
+        columns = numbers, -numbers // 50, chunks.scramble(numbers % 7)
+        return route.send(numbers % 19, columns, np.array([1, sender]))
 
-    def check(parcels):
-        records, totals = route.receive(parcels)
+    def check(rows):
+        records, totals = route.receive(rows)
         numbers = records["number"]
-        assert (numbers % 19 == parcels["address"][0].as_py()).all()
+        assert (numbers % 19 == rows["address"][0].as_py()).all()
         assert (records["half"] == -numbers // 50).all()
-        assert (np.take(*records["kind"]) == chunks.scramble(numbers % 7)).all()
-        assert records["name"].to_pylist() == [b"n%d" % number for number in numbers]
+        assert (records["kind"].view(np.uint64) == chunks.scramble(numbers % 7)).all()
         return pa.table({"received": [len(numbers)], "totals": [totals]})
 
-    sent = [send(sender) for sender in range(19)]
-    assert {len(parcels) for parcels in sent} == {3}
-    delivered = route.deliver(spark.createDataFrame(pa.concat_tables(sent), PARCELS))
+    sent = spark.createDataFrame(pa.concat_tables(map(send, range(19))), route.schema)
+    assert sent.selectExpr("sum(size(number))").first()[0] == 1_900
+    wide = routes.Route(10_000, route.fields, np.sum).deliver(sent).count()
+    assert wide._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    delivered = route.deliver(sent)
     found = delivered.applyInArrow(check, "received long, totals array<long>").collect()
     assert sorted(found) == [(0, [19, 171]), *[(100, [19, 171])] * 19]

@@ -3,15 +3,13 @@
 import math
 import random
 from collections import Counter
-from unittest import mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from taxolink.llm import routes
-from taxolink.llm.bigrams import BIGRAMS, Bigrams, Dealer, words_and_pairs
+from taxolink.llm.bigrams import Bigrams, Dealer, words_and_pairs
 from taxolink.llm.pitman_yor import PitmanYorSettings, score_texts
 from taxolink.llm.seating import EXACT_CUSTOMERS, TableSampler
 from tests.llm.corpora import ascii_lower, assert_extras_survive, frame, odd_rows, prose, words
@@ -41,12 +39,11 @@ def test_counts_and_base_scores_equal_brute_force(spark):
         assert row["score"] < 0
 
 
-def test_a_text_is_scored_alike_in_any_layout_and_over_any_route(spark):
+def test_a_text_is_scored_alike_in_any_layout(spark):
     draw = random.Random(6)
     docs = frame(spark, [(n, prose(draw, 80)) for n in range(200)])
     first = tuples(score_texts(docs, F.col("doc_id") > 20), "doc_id", "score")
-    with mock.patch.object(routes, "FAN_OUT", 3):
-        second = tuples(score_texts(docs.repartition(7), F.col("doc_id") > 20), "doc_id", "score")
+    second = tuples(score_texts(docs.repartition(7), F.col("doc_id") > 20), "doc_id", "score")
     assert first == second
 
 
@@ -155,9 +152,9 @@ def test_a_bigram_that_is_a_third_of_the_corpus_is_spread_and_counted_once():
     keys, times = np.unique(words_and_pairs(texts), return_counts=True)
     common = keys[np.argsort(-times)[:300]]
     columns = {"row_id": range(3_000), "row_tag": [0] * 3_000, "copies": [1] * 3_000}
-    route = routes.Route(20, BIGRAMS)
-    (parcels,) = Dealer(route, common).send([pa.record_batch(columns | {"text": texts})])
-    shards = [Bigrams(route.receive(parcels[n : n + 1]).records, common) for n in range(20)]
+    (dealt,) = Dealer(20, common).send([pa.record_batch(columns | {"text": texts})])
+    assert sum(dealt["customers"].flatten().to_pylist()) == 3_000 * 61
+    shards = [Bigrams(dealt[n : n + 1], common) for n in range(20)]
     assert max(len(shard.occurrences) for shard in shards) < 1.3 * 3_000 * 61 / 20
     assert sum(shard.customers.sum() for shard in shards) == 3_000 * 61
     assert max(shard.customers.max() for shard in shards) == 1_000 * 59

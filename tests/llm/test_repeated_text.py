@@ -1,12 +1,11 @@
 """Line and substring deduplication equal their brute-force versions."""
 
-from unittest import mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from taxolink.llm import routes, substring_dedup
+from taxolink.llm import substring_dedup
 from taxolink.llm.corpus import Corpus
 from taxolink.llm.line_dedup import dedup_lines, keep_bitmaps
 from taxolink.llm.substring_dedup import dedup_substrings
@@ -67,8 +66,8 @@ def test_texts_that_are_partitioned_by_id_are_not_shuffled_again(spark, capsys):
     assert texts_side.count("Exchange") == texts_side.count("REPARTITION_BY_NUM") == 1
 
 
-@pytest.mark.parametrize(("window", "fan_out"), [(1, 100), (4, 100), (13, 100), (13, 3)])
-def test_substrings_equal_brute_force(spark, window, fan_out):
+@pytest.mark.parametrize("window", [1, 4, 13])
+def test_substrings_equal_brute_force(spark, window):
     def windows(text):
         own = words(text)
         return [tuple(own[at : at + window]) for at in range(len(own) - window + 1)]
@@ -80,8 +79,7 @@ def test_substrings_equal_brute_force(spark, window, fan_out):
         removed = {at + step for at in repeated for step in range(window)}
         kept = [word for at, word in enumerate(words(text)) if at not in removed]
         expected.append((doc_id, " ".join(kept), len(words(text)), len(removed)))
-    with mock.patch.object(routes, "FAN_OUT", fan_out):
-        result = dedup_substrings(frame(spark, rows), window, bucket_bytes=15_000)
+    result = dedup_substrings(frame(spark, rows), window, bucket_bytes=15_000)
     assert tuples(result, "doc_id", "text", "n_words", "n_removed") == sorted_rows(expected)
     assert_extras_survive(result)
 
@@ -96,11 +94,9 @@ def test_copies_of_a_passage_carry_its_words_once_and_spread_over_buckets():
     def shipped(copies):
         text = " ".join(f"word{n}" for n in range(100))
         batch = {"row_id": range(copies), "row_tag": [0] * copies, "text": [text] * copies}
-        route = routes.Route(50, substring_dedup._SUPER_KMERS)
-        partitioner = substring_dedup._Partitioner(13, route, np.zeros(0, np.uint64))
-        (parcels,) = partitioner.send([pa.record_batch(batch)])
-        texts = [route.receive(parcels[n : n + 1]).records["text"] for n in range(len(parcels))]
-        return sum(own.total_values_length for own in texts), [len(own) for own in texts]
+        partitioner = substring_dedup._Partitioner(13, 50, np.zeros(0, np.uint64))
+        (rows,) = partitioner.send([pa.record_batch(batch)])
+        return rows["text"].total_values_length, np.bincount(rows["bucket"])
 
     text_bytes, entries = shipped(3_000)
     assert text_bytes == shipped(1)[0]
