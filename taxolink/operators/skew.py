@@ -54,10 +54,17 @@ def top_per_group(
 
 def rank_per_group(
     frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], rank: str = "rank"
+) -> DataFrame:
+    """:func:`number_per_group` as 32-bit ranks."""
+    return number_per_group(frame, keys, order, rank).withColumn(rank, F.col(rank).cast("int"))
+
+
+def number_per_group(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str
 ) -> DataFrame:
     """Number all rows of each group from 1, without bringing any group into a single task.
 
-    The rows are sorted into ranges of equal size. A row's rank is its place among its group's
+    The rows are sorted into ranges of equal size. A row's number is its place among its group's
     rows in the same range plus the number of that group's rows in earlier ranges. Keys must
     not be null.
     """
@@ -75,7 +82,7 @@ def rank_per_group(
     )
     return (
         placed.join(shifts, [*keys, "_range"])
-        .withColumn(rank, (F.col("_place") + F.col("_shift")).cast("int"))
+        .withColumn(name, F.col("_place") + F.col("_shift"))
         .drop("_range", "_place", "_shift")
     )
 
