@@ -134,10 +134,22 @@ class Words(NamedTuple):
         return self.vocabulary_hashes()[self.ids]
 
 
-def split_words(texts: pa.Array) -> Words:
-    """Cut texts at ASCII white space."""
+def running_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The pieces between ASCII white space of all texts, end to end, and their number per text."""
     trimmed = pc.ascii_trim_whitespace(texts)
     lists = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
-    encoded = lists.flatten().dictionary_encode()
-    counts = lists.value_lengths().fill_null(0).to_numpy().astype(np.int64)
+    return lists.flatten(), lists.value_lengths().fill_null(0).to_numpy().astype(np.int64)
+
+
+def split_words(texts: pa.Array) -> Words:
+    """Cut texts at ASCII white space."""
+    spellings, counts = running_words(texts)
+    encoded = spellings.dictionary_encode()
     return Words(encoded.dictionary, encoded.indices.to_numpy(), counts)
+
+
+def spaced_out(spellings: pa.Array) -> tuple[bytes, np.ndarray]:
+    """Words joined by single spaces, and the offset of each and of one more that would follow."""
+    whole = as_lists(spellings.cast(pa.binary()), np.array([len(spellings)]))
+    lengths = pc.binary_length(spellings).to_numpy()
+    return pc.binary_join(whole, b" ")[0].as_py(), starts_of(np.append(lengths, 0) + 1)

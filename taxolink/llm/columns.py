@@ -71,6 +71,11 @@ def total_length(runs: Column) -> Column:
     return F.aggregate(runs, F.lit(0).cast("long"), lambda total, run: total + run["length"])
 
 
+def named(name: str) -> Column:
+    """The column of exactly this name, whatever dots or quotes it holds."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def with_fields(
     frame: DataFrame, added: Column, own: Mapping[str, Column] | None = None
 ) -> DataFrame:
@@ -79,10 +84,10 @@ def with_fields(
     The struct passes through a generator, so it is computed once however its fields are used.
     """
     if own is None:
-        own = {name: F.col("`" + name.replace("`", "``") + "`") for name in frame.columns}
-    row = F.struct(*(column.alias(name) for name, column in own.items()))
-    both = frame.select(row.alias("row"), F.explode(F.array(added)).alias("added"))
-    chosen = {name.lower(): F.col("row")[name].alias(name) for name in own}
+        own = {name: named(name) for name in frame.columns}
+    numbered = (column.alias(f"own{n}") for n, column in enumerate(own.values()))
+    both = frame.select(*numbered, F.explode(F.array(added)).alias("added"))
+    chosen = {name.lower(): F.col(f"own{n}").alias(name) for n, name in enumerate(own)}
     for name in both.schema["added"].dataType.names:
         chosen[name.lower()] = F.col("added")[name].alias(name)
     return both.select(*chosen.values())

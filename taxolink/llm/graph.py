@@ -12,19 +12,24 @@ from taxolink.operators.skew import split_join
 from taxolink.runtime import materialize
 
 
+def least_connected(ends: np.ndarray, nodes: int) -> np.ndarray:
+    """For each number below ``nodes``, the least one that the links in two rows lead it to."""
+    roots = np.arange(nodes)
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while ((above := roots[roots]) != roots).any():
+            roots = above
+        ends = roots[ends]
+    return roots
+
+
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Point each node of a partition's links at the smallest node it reaches through them."""
     if not (links := list(batches)):
         return
     ends = np.stack([column.to_numpy() for column in pa.Table.from_batches(links).columns])
     nodes, ends = np.unique(ends, return_inverse=True)
-    roots = np.arange(len(nodes))
-    while (ends := ends[:, ends[0] != ends[1]]).size:
-        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
-        while ((above := roots[roots]) != roots).any():
-            roots = above
-        ends = roots[ends]
-    yield pa.record_batch({"node": nodes, "root": nodes[roots]})
+    yield pa.record_batch({"node": nodes, "root": nodes[least_connected(ends, len(nodes))]})
 
 
 def smallest_reachable(links: DataFrame, links_per_task: int = 1_000_000) -> DataFrame:

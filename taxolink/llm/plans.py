@@ -20,6 +20,7 @@ from taxolink.llm.neighbours import OneBitIndex
 from taxolink.llm.packing import pack_documents
 from taxolink.llm.pitman_yor import score_texts
 from taxolink.llm.quality_rules import fit_quality_rules, judge_quality
+from taxolink.llm.simhash import simhash_groups
 from taxolink.llm.substring_dedup import dedup_substrings
 from taxolink.llm.toxicity import fit_toxicity_model, score_toxicity
 from taxolink.sources.tables import Tables
@@ -111,3 +112,8 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, linked at a shingle similarity of 0.85."""
     return near_duplicate_groups(_documents(spark, data_dir), NearDuplicateSettings(min_percent=85))
+
+
+def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint and its group, linked at four differing bits or fewer."""
+    return simhash_groups(_documents(spark, data_dir))
