@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxolink.llm.chunks import row_chunks
-from taxolink.llm.columns import or_empty, with_fields
+from taxolink.llm.columns import named, or_empty, with_fields
 from taxolink.operators.skew import bounded_join, split_join
 
 ROW_KEY = ["row_id", "row_tag"]
@@ -65,19 +65,24 @@ class Corpus:
         return texts.groupBy(*ROW_KEY, "text").agg(F.sum("copies").alias("copies"))
 
     def with_findings(self, findings: DataFrame, added: Column, **more_keys: Column) -> DataFrame:
-        """Left-join findings by row key; add the fields of a struct made of them and ``row``.
+        """Left-join findings by row key; add the fields of a struct made of them and ``text``.
 
-        Unique ids cannot be hot and are joined as they are, so the texts of a table that is
-        bucketed by ``doc_id`` stay in place.
+        Only the columns that are used afterwards take part in the join. Unique ids cannot be hot
+        and are joined as they are, so the texts of a table bucketed by ``doc_id`` stay in place.
         """
-        extra = [column.alias(name) for name, column in more_keys.items()]
-        rows = self.docs.select(F.struct("*").alias("row"), *self.key, *extra)
+        aliases = {
+            name: "text" if name.lower() == "text" else f"given{n}"
+            for n, name in enumerate(self.docs.columns)
+        }
+        given = (named(name).alias(alias) for name, alias in aliases.items())
+        extra = (column.alias(name) for name, column in more_keys.items())
+        rows = self.docs.select(*given, *self.key, *extra)
         keys = [*ROW_KEY, *more_keys]
         if self.has_unique_ids:
             joined = rows.join(findings.drop(*keys[1:]), "row_id", "left")
         else:
             joined = split_join(rows, findings, keys, "left")
-        return with_fields(joined, added, {name: F.col("row")[name] for name in self.docs.columns})
+        return with_fields(joined, added, {name: F.col(alias) for name, alias in aliases.items()})
 
     def frequent_keys(self, keys_of: Callable[[pa.Array], np.ndarray], count: int) -> np.ndarray:
         """Up to ``count`` of the 64-bit keys that a sample of the texts yields most often.

@@ -88,6 +88,4 @@ def dedup_lines(docs: DataFrame, min_chars: int = 10) -> DataFrame:
     an id do not take lines from each other, and rows without an id neither lose nor take any.
     """
     corpus = Corpus(docs)
-    return corpus.with_findings(
-        keep_bitmaps(corpus, min_chars), let(lines("row.text"), _apply_bitmap)
-    )
+    return corpus.with_findings(keep_bitmaps(corpus, min_chars), let(lines("text"), _apply_bitmap))

@@ -186,4 +186,4 @@ def dedup_substrings(docs: DataFrame, window: int = 13, bucket_bytes: int = 3 <<
         .groupBy(*ROW_KEY)
         .agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("spans"))
     )
-    return corpus.with_findings(spans, let(words("row.text"), _without_spans))
+    return corpus.with_findings(spans, let(words("text"), _without_spans))
