@@ -1,39 +1,28 @@
 """Nearest neighbours from randomly rotated one-bit codes (RaBitQ: Gao and Long, SIGMOD 2024).
 
 A vector's offset from its block's centre is rotated at random and kept as signs. With two scalars
-the signs give an unbiased estimate of its distance from any query, and a bound on the error. Blocks
-of queries meet blocks of codes twice: first to learn a radius that holds each query's neighbours,
-then to shortlist the vectors that may lie within it. Only those are measured exactly, so full
-vectors are never copied to the tiles of the search.
+the signs give an unbiased estimate of its distance from any query, and a bound on the error. The
+queries pass the blocks once. Each keeps a radius, the distance of its k-th nearest so far, and only
+the vectors whose lower bound lies within it are measured exactly.
 """
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taxolink.functions.arrow import row_type, to_batch
-from taxolink.llm.parcels import pack, unpack
+from taxolink.llm.vector_blocks import Blocks, is_finite, matrix
 from taxolink.operators.skew import top_per_group
-from taxolink.runtime import materialize, task_count, write_through
 
-_INDEX = (
-    "size int, block long, centre binary, codes binary, scalars binary, ids binary, full binary"
-)
-_BOUNDS = "query_id long, bound double"
-_SHORTLIST = "size int, block long, query_ids binary, queries binary, chosen binary"
+_INDEX = "centre binary, codes binary, scalars binary, ids binary, full binary, full_type string"
 _PAIRS = "query_id long, vec_id long, score double"
-_TILE = ["size", "block", "query_block"]
-_QUERIES_AT_ONCE = 128
-_ROUNDING = 1e-9
-
-
-def _matrix(rows: pa.Table) -> np.ndarray:
-    values = rows["embedding"].combine_chunks().flatten().to_numpy()
-    return values.astype(np.float64).reshape(len(rows), -1)
+_QUERIES_AT_ONCE = 64
+_PAIRS_AT_ONCE = 1 << 11
+# Bounds are computed in single precision, and widened by this share to cover its rounding.
+_ROUNDING = 1e-5
 
 
 @dataclass(frozen=True)
@@ -45,14 +34,17 @@ class OneBitCodec:
     """
 
     bits: int = 256
-    confidence: float = 1.9
+    confidence: float = 2.5
     seed: int = 0
+    _rotations: dict = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def rotation(self, size: int) -> np.ndarray:
         """Orthonormal rows that carry vectors of ``size`` components into the space of codes."""
-        gaussian = np.random.default_rng(self.seed).normal(size=(max(self.bits, size, 2), size))
-        basis, triangle = np.linalg.qr(gaussian)
-        return (basis * np.sign(np.diag(triangle))).T
+        if size not in self._rotations:
+            gaussian = np.random.default_rng(self.seed).normal(size=(max(self.bits, size, 2), size))
+            basis, triangle = np.linalg.qr(gaussian)
+            self._rotations[size] = (basis * np.sign(np.diag(triangle))).T
+        return self._rotations[size]
 
     def encode(self, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Packed signs, and each offset's length and its cosine with its own code."""
@@ -62,53 +54,101 @@ class OneBitCodec:
         cosines = np.divide(along_code, lengths, out=np.ones_like(lengths), where=lengths > 0)
         return np.packbits(rotated > 0, axis=1), np.stack([lengths, np.minimum(cosines, 1)])
 
-    def bounds(
+    def lower_bounds(
         self, codes: np.ndarray, scalars: np.ndarray, offsets: np.ndarray
-    ) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-        """Lower and upper bounds on squared distances, for some of the query offsets at a time."""
-        rotation = self.rotation(offsets.shape[1])
-        bits, (lengths, cosines) = rotation.shape[1], scalars
-        # Turning the codes back once is cheaper than multiplying every query with all their bits.
-        ones = np.unpackbits(codes, axis=1, count=bits) @ rotation.T
-        estimates = (2 * ones - rotation.sum(axis=1)) * (lengths / cosines / np.sqrt(bits))[:, None]
+    ) -> tuple[np.ndarray, np.ndarray, float]:
+        """Factors for the query offsets and for the codes, and a unit.
+
+        Their product bounds each squared distance from below. The codes are turned back once, which
+        is cheaper than multiplying every query with all their bits.
+        """
+        rotation = np.float32(self.rotation(offsets.shape[1]))
+        bits, cosines = rotation.shape[1], scalars[1]
+        unit = max(scalars[0].max(), np.abs(offsets).max()) or 1.0
+        lengths, query_lengths = scalars[0] / unit, np.linalg.norm(offsets / unit, axis=1)
+        ones = rotation @ np.float32(np.unpackbits(codes, axis=1, count=bits)).T
+        estimates = (2 * ones - rotation.sum(axis=1)[:, None]) * (lengths / cosines / np.sqrt(bits))
         errors = lengths * self.confidence * np.sqrt((cosines**-2 - 1) / (bits - 1))
-        for start in range(0, len(offsets), _QUERIES_AT_ONCE):
-            some = slice(start, start + _QUERIES_AT_ONCE)
-            query_lengths = np.linalg.norm(offsets[some], axis=1, keepdims=True)
-            squares = query_lengths**2 + lengths**2
-            margins = 2 * query_lengths * errors + _ROUNDING * squares
-            squares -= 2 * offsets[some] @ estimates.T
-            yield some, squares - margins, squares + margins
+
+        def with_squares(own: np.ndarray) -> list[np.ndarray]:
+            return [(1 - _ROUNDING) * own**2 - 1e-30, np.ones_like(own)]
+
+        left = np.column_stack([offsets / unit, query_lengths, *with_squares(query_lengths)])
+        right = np.vstack([-2 * estimates, -2 * errors, *reversed(with_squares(lengths))])
+        return np.float32(left), np.float32(right), unit**2
+
+
+class _Nearest:
+    """The ``k`` nearest vectors that a few queries have met so far."""
+
+    def __init__(self, asked: pa.Table, k: int):
+        self.ids, self.vectors, self.k = asked["vec_id"].to_numpy(), matrix(asked).astype(float), k
+        self.found = np.zeros(0, int), np.zeros(0, np.int64), np.zeros(0)
+        self.radii = np.full(len(asked), np.inf)
+
+    def measure(self, cells: np.ndarray, ids: np.ndarray, full: np.ndarray) -> None:
+        """Take in the exact distances of some cells of the queries-by-block matrix."""
+        pairs = np.stack(np.divmod(cells, len(ids)))
+        pairs, distances = pairs[:, self.ids[pairs[0]] != ids[pairs[1]]], [np.zeros(0)]
+        for at in range(0, pairs.shape[1], _PAIRS_AT_ONCE):
+            queries, columns = pairs[:, at : at + _PAIRS_AT_ONCE]
+            gaps = self.vectors[queries] - full[columns]
+            distances.append(np.sqrt(np.square(gaps, out=gaps).sum(axis=1)))
+        new = pairs[0], ids[pairs[1]], np.concatenate(distances)
+        near = new[2] <= self.radii[new[0]]
+        queries, others, scores = (np.append(old, own[near]) for old, own in zip(self.found, new))
+        order = np.lexsort((others, scores, queries))
+        places = np.arange(len(order)) - np.searchsorted(queries[order], queries[order])
+        best, last = order[places < self.k], order[places == self.k - 1]
+        self.found = queries[best], others[best], scores[best]
+        self.radii[queries[last]] = scores[last]
+
+    def visit(self, bounds: np.ndarray, unit: float, ids: np.ndarray, full: np.ndarray) -> None:
+        """Measure the vectors of a block that may be near; first the likeliest, if none is known."""
+        if np.isinf(self.radii).any() and (width := len(ids) // (4 * self.k)):
+            least = bounds[:, : 4 * self.k * width].reshape(len(bounds), -1, width).argmin(axis=2)
+            starts = np.arange(len(bounds))[:, None] * len(ids) + np.arange(4 * self.k) * width
+            self.measure(likeliest := (starts + least).ravel(), ids, full)
+            bounds.flat[likeliest] = np.nan
+        limits = np.float32(np.minimum(self.radii**2 / unit, np.finfo(np.float32).max))
+        self.measure(np.flatnonzero(bounds <= limits[:, None]), ids, full)
+
+
+def search_tile(codec: OneBitCodec, k: int, asked: pa.Table, blocks: Iterator[dict]) -> pa.Table:
+    """The ``k`` nearest found of some queries among some encoded blocks."""
+    starts, vectors = range(0, len(asked), _QUERIES_AT_ONCE), matrix(asked)
+    searches = [_Nearest(asked.slice(start, _QUERIES_AT_ONCE), k) for start in starts]
+    for block in blocks:
+        ids, scalars = np.frombuffer(block["ids"], np.int64), np.frombuffer(block["scalars"])
+        codes = np.frombuffer(block["codes"], np.uint8).reshape(len(ids), -1)
+        full = np.frombuffer(block["full"], block["full_type"]).reshape(len(ids), -1)
+        offsets = vectors - np.frombuffer(block["centre"])
+        left, right, unit = codec.lower_bounds(codes, scalars.reshape(2, -1), offsets)
+        for start, search in zip(starts, searches):
+            search.visit(left[start : start + _QUERIES_AT_ONCE] @ right, unit, ids, full)
+    columns = zip(*((search.ids[search.found[0]], *search.found[1:]) for search in searches))
+    return pa.table([np.concatenate(own) for own in columns], ["query_id", "vec_id", "score"])
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
-    """``vec_id``, ``embedding`` and its ``size``, without rows that can take no part.
+    """``vec_id`` and ``embedding``, without the rows that can take no part.
 
     Those have no id, or a vector that is null, zero, or holds a null or non-finite component. Of
     rows that share an id, the one with the least vector stands for it.
     """
-    finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
     non_zero = F.exists("embedding", lambda value: value != 0)
     return (
-        vectors.where(F.col("vec_id").isNotNull() & finite & non_zero)
+        vectors.where(F.col("vec_id").isNotNull() & is_finite("embedding") & non_zero)
         .groupBy(F.col("vec_id").cast("long").alias("vec_id"))
         .agg(F.min("embedding").alias("embedding"))
-        .withColumn("size", F.size("embedding"))
     )
 
 
-def _block_of(vectors: DataFrame, block_values: int) -> tuple[int, Column]:
-    """The number of blocks of about ``block_values`` components, and each row's block."""
-    count = -(-(vectors.select(F.sum(F.array_size("embedding"))).first()[0] or 1) // block_values)
-    return count, F.pmod(F.xxhash64("vec_id"), count)
-
-
 @dataclass(frozen=True)
 class OneBitIndex:
     """A table with the codes, scalars, ids and full vectors of one block in each row."""
 
-    blocks: DataFrame
-    block_count: int
+    blocks: Blocks
     codec: OneBitCodec
 
     @classmethod
@@ -116,93 +156,26 @@ class OneBitIndex:
         cls, vectors: DataFrame, codec: OneBitCodec = OneBitCodec(), block_values: int = 1 << 19
     ) -> "OneBitIndex":
         """Index every usable vector. Blocks are dealt by id, so equal vectors spread evenly."""
-        output = row_type(_INDEX)
-
-        def encode(rows: pa.Table) -> pa.Table:
-            rows = rows.sort_by("vec_id")
-            full = _matrix(rows)
-            centre = full.mean(axis=0)
-            parts = (centre, *codec.encode(full - centre), rows["vec_id"].to_numpy(), full)
-            row = (rows["size"][0].as_py(), rows["block"][0].as_py(), *(p.tobytes() for p in parts))
-            return pa.table(to_batch([row], output))
-
-        count, block = _block_of(vectors, block_values)
-        blocks = usable_vectors(vectors).withColumn("block", block).groupBy("size", "block")
-        return cls(write_through(blocks.applyInArrow(encode, _INDEX), "index"), count, codec)
-
-    def _scan(self, queries: DataFrame, count: int, visit: Callable, schema: str) -> DataFrame:
-        """Give ``visit`` the bounds between each block of codes and each block of queries."""
-        codec, output = self.codec, row_type(schema)
-
-        def tile(asked: pa.Table, stored: pa.Table) -> pa.Table:
-            rows = []
-            for block in stored.to_pylist() if len(asked) else []:
-                scalars = np.frombuffer(block["scalars"]).reshape(2, -1)
-                codes = np.frombuffer(block["codes"], np.uint8).reshape(scalars.shape[1], -1)
-                offsets = _matrix(asked) - np.frombuffer(block["centre"])
-                for some, lower, upper in codec.bounds(codes, scalars, offsets):
-                    rows += visit(block, asked[some], lower, upper)
-            return pa.table(to_batch(rows, output))
-
-        def across(frame: DataFrame, name: str, blocks: int):
-            copies = frame.withColumn(name, F.explode(F.expr(f"sequence(0L, {blocks - 1})")))
-            return copies.repartition(task_count(frame.sparkSession), *_TILE).groupBy(*_TILE)
-
-        codes = across(self.blocks.drop("ids", "full"), "query_block", count)
-        return across(queries, "block", self.block_count).cogroup(codes).applyInArrow(tile, schema)
-
-    def search(self, queries: DataFrame, k: int = 10, block_values: int = 1 << 18) -> DataFrame:
+
+        def encode(rows: pa.Table) -> tuple:
+            full = matrix(rows)
+            centre = full.mean(axis=0, dtype=float)
+            parts = centre, *codec.encode(full - centre), rows["vec_id"].to_numpy(), full
+            return *(part.tobytes() for part in parts), full.dtype.name
+
+        dealt = Blocks.deal(usable_vectors(vectors), block_values)
+        return cls(dealt.encoded(encode, _INDEX), codec)
+
+    def search(self, queries: DataFrame, k: int = 10, block_values: int = 1 << 20) -> DataFrame:
         """Each usable query's ``k`` nearest found: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
         The score is the Euclidean distance in double precision, and ties go to the smaller id. A
         query never finds its own id or a vector of another size, and gets all candidates if there
         are fewer than ``k``.
         """
-
-        def least_bounds(block: dict, asked: pa.Table, lower, upper) -> Iterator[tuple]:
-            # One more than k, as the query may be among the vectors itself.
-            kept = min(k + 1, upper.shape[1])
-            least = np.partition(upper, kept - 1, axis=1)[:, :kept]
-            return zip(np.repeat(asked["vec_id"], kept).tolist(), least.ravel().tolist())
-
-        def shortlist(block: dict, asked: pa.Table, lower, upper) -> Iterator[tuple]:
-            chosen = lower <= asked["radius"].to_numpy()[:, None]
-            if (some := chosen.any(axis=1)).any():
-                parts = (asked["vec_id"].to_numpy()[some], _matrix(asked)[some])
-                bitmap = pack(np.packbits(chosen[some], axis=1).ravel())
-                yield block["size"], block["block"], *(part.tobytes() for part in parts), bitmap
-
         if k < 1:
             raise ValueError("k must be at least 1")
-        asked = materialize(usable_vectors(queries))
-        count, block = _block_of(asked, block_values)
-        asked = asked.withColumn("query_block", block)
-        bounds = self._scan(asked, count, least_bounds, _BOUNDS)
-        radii = top_per_group(bounds, ["query_id"], ["bound"], k + 1).where(F.col("rank") > k)
-        with_radius = asked.join(
-            radii.selectExpr("query_id AS vec_id", "bound AS radius"), "vec_id", "left"
-        ).fillna({"radius": float("inf")})
-        shortlists = self._scan(with_radius, count, shortlist, _SHORTLIST)
-        full = self.blocks.select("size", "block", "ids", "full").hint("merge")
-        output = row_type(_PAIRS)
-        pairs = shortlists.join(full, ["size", "block"]).mapInArrow(
-            lambda batches: (to_batch(list(_rerank(batch, k)), output) for batch in batches), _PAIRS
-        )
+        codec, asked = self.codec, Blocks.deal(usable_vectors(queries), block_values)
+        pairs = self.blocks.scan(asked, lambda *tile: search_tile(codec, k, *tile), _PAIRS)
         ranked = top_per_group(pairs, ["query_id"], ["score", "vec_id"], k)
         return ranked.select("query_id", "rank", "vec_id", "score")
-
-
-def _rerank(shortlists: pa.RecordBatch, k: int) -> Iterator[tuple]:
-    """The exact ``k`` nearest ids of each query among its shortlisted vectors of one block."""
-    for scalar in shortlists.to_struct_array():
-        row = scalar.as_py()
-        query_ids, ids = (np.frombuffer(row[name], np.int64) for name in ("query_ids", "ids"))
-        queries = np.frombuffer(row["queries"]).reshape(len(query_ids), -1)
-        full = np.frombuffer(row["full"]).reshape(len(ids), -1)
-        bitmaps = unpack(row["chosen"], raw=1)[0].reshape(len(queries), -1)
-        for query_id, query, bitmap in zip(query_ids.tolist(), queries, bitmaps):
-            chosen = np.flatnonzero(np.unpackbits(bitmap))
-            chosen = chosen[ids[chosen] != query_id]
-            distances = np.sqrt(np.square(full[chosen] - query).sum(axis=1))
-            for place in np.lexsort((ids[chosen], distances))[:k]:
-                yield query_id, int(ids[chosen[place]]), float(distances[place])

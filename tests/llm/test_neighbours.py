@@ -24,7 +24,7 @@ def test_recall_scores_and_ties_over_many_blocks(spark, vectors):
     rows = frame(spark, list(enumerate(vectors.tolist())), VECTORS)
     index = OneBitIndex.build(rows, block_values=20_000)
     found = tuples(index.search(rows.where("vec_id % 20 = 1"), block_values=2_000))
-    assert index.block_count == 8
+    assert index.blocks.count == 8
 
     hits = 0
     for query in range(1, 3_000, 20):
@@ -42,11 +42,12 @@ def test_bounds_hold_as_often_as_promised_and_rule_out_most_vectors():
     offsets, queries = np.split(np.random.default_rng(2).normal(size=(20_050, 64)), [20_000])
     codec = OneBitCodec()
     codes, scalars = codec.encode(offsets)
-    ((_, lower, upper),) = codec.bounds(codes, scalars, queries)
+    left, right, unit = codec.lower_bounds(codes, scalars, queries)
+    lower = left @ right * unit
     squares = np.array([np.square(offsets - query).sum(axis=1) for query in queries])
     assert codes.shape == (20_000, 32)
-    assert ((lower <= squares) & (squares <= upper)).mean() > 0.94
-    assert (lower <= np.sort(upper)[:, 9:10]).mean() < 0.06
+    assert (lower <= squares).mean() > 0.99
+    assert (lower <= np.sort(squares)[:, 9:10]).mean() < 0.02
 
 
 def test_odd_vectors_take_no_part(spark):
