@@ -87,6 +87,11 @@ def as_lists(values: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), values)
 
 
+def flattened(rows: pa.Table | pa.RecordBatch, name: str) -> np.ndarray:
+    """The lists of one column, end to end."""
+    return pc.list_flatten(rows[name]).to_numpy()
+
+
 def joined_bytes(texts: pa.Array) -> pa.Buffer:
     """The bytes of all texts, end to end."""
     whole = as_lists(texts.cast(pa.binary()), np.array([len(texts)]))

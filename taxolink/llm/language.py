@@ -21,7 +21,6 @@ from taxolink.llm.sharing import share
 from taxolink.operators.skew import top_per_group
 
 UNDETERMINED = "und"
-MOST_LANGUAGES = 512
 
 # Texts are parsed in stretches of this many bytes, which advance side by side.
 STRETCH_BYTES = 256
@@ -91,15 +90,30 @@ class PhraseParser:
         table[states, self.columns[symbols]] = reached
         return table
 
-    def count_breaks(self, stretches: np.ndarray) -> np.ndarray:
-        """How often the longest match breaks in each column of a matrix of bytes."""
+    def _run(self, stretches: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The state that each column of a matrix of bytes leads to, and its number of breaks."""
         table, width = self.table.ravel(), np.intp(self.table.shape[1])
-        states = np.zeros(stretches.shape[1], table.dtype)
-        breaks = np.zeros(stretches.shape[1], np.uint16)
+        breaks = np.zeros(len(states), np.uint16)
         for symbols in stretches:
             states = table.take(states * width + self.columns.take(symbols))
             breaks += states == 0
-        return breaks
+        return states, breaks
+
+    def count_breaks(self, stretches: np.ndarray, texts: np.ndarray) -> np.ndarray:
+        """How often the longest match breaks in each text; ``texts`` numbers that of each column.
+
+        All stretches are run from the start, and again from the state in which the one before them
+        ended. Two runs nearly always fall into step within a stretch. Where they do not, the
+        correction is passed on stretch by stretch, so the result is that of one unbroken parse.
+        """
+        continues = np.diff(texts, prepend=-1) == 0
+        starts = np.roll(self._run(stretches, np.zeros(len(texts), np.intp))[0], 1) * continues
+        ends, breaks = self._run(stretches, starts)
+        while len(wrong := np.flatnonzero(starts != np.roll(ends, 1) * continues)):
+            first = wrong[chunks.run_starts(texts[wrong])]
+            starts[first] = ends[first - 1]
+            ends[first], breaks[first] = self._run(stretches[:, first], starts[first])
+        return np.bincount(texts, breaks)
 
 
 @dataclass(frozen=True)
@@ -118,9 +132,9 @@ class LanguageModel:
         padded = np.full((len(filled), STRETCH_BYTES), _PADDING, np.uint8)
         padded[np.arange(STRETCH_BYTES) < filled[:, None]] = data
         stretches = np.ascontiguousarray(padded.T)
+        owners = np.repeat(np.arange(len(counts)), counts)
         costs = [
-            (np.add.reduceat(parser.count_breaks(stretches), firsts, dtype=np.int64) + 1)
-            * parser.bits_per_phrase
+            (parser.count_breaks(stretches, owners) + 1) * parser.bits_per_phrase
             for parser in self.parsers.values()
         ]
         return np.column_stack(costs)
@@ -139,21 +153,24 @@ class LanguageModel:
 
 
 def fit_language_model(
-    labelled: DataFrame, reference_bytes: int = 32_000, docs_per_language: int = 1_000
+    labelled: DataFrame,
+    reference_bytes: int = 32_000,
+    docs_per_language: int = 1_000,
+    most_languages: int = 512,
 ) -> LanguageModel:
     """Draw a reference text for each value of ``lang``.
 
     A reference has at most ``reference_bytes``, made of distinct short pieces drawn by hash from
     all parts of about ``docs_per_language`` texts. Rows without a ``lang`` or a letter are
-    not used. The references are broadcast, so more than ``MOST_LANGUAGES`` are refused.
+    not used. The references are broadcast, so more than ``most_languages`` are refused.
     """
     usable = labelled.select("lang", decodable("text").alias("text")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     )
     lot = F.pmod(F.xxhash64("text"), 1 << 52) / (1 << 52)
-    sizes = usable.groupBy("lang").agg(F.approx_count_distinct(lot)).take(MOST_LANGUAGES + 1)
-    if len(sizes) > MOST_LANGUAGES:
-        raise ValueError(f"lang has more than the {MOST_LANGUAGES} values that can be learned")
+    sizes = usable.groupBy("lang").agg(F.approx_count_distinct(lot)).take(most_languages + 1)
+    if len(sizes) > most_languages:
+        raise ValueError(f"lang has more than the {most_languages} values that can be learned")
     if not sizes:
         return LanguageModel({})
     size_of = F.create_map(*(F.lit(value) for row in sizes for value in row))
@@ -175,7 +192,8 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and a confidence ``lang_score`` from 0 to 1, from the whole text alone.
 
     Ties go to the first name. Null text, text without a letter and any text under a model without
-    languages are ``und`` with a score of 0.
+    languages are ``und`` with a score of 0. A text is parsed whole by one worker, which needs about
+    ten times its size.
     """
     shared = share(docs.sparkSession, model)
 

@@ -3,31 +3,61 @@
 An n-gram's feature is its presence in a text, scaled by the log of how much more present it is in
 toxic texts than in others (Wang and Manning, ACL 2012). Presence rises from 0 towards 1 with the
 n-gram's count, more slowly in a long text, where a single match is more likely an accident.
+
+All n-grams take part in a logistic regression with an elastic-net penalty, which leaves most of
+their weights at zero. Spark ML fits it on a working set. A pass over all n-grams then finds those
+whose slope exceeds the penalty; they join the set, until there is none and the fit is the optimum
+of the whole problem (Tibshirani et al., "Strong rules", 2012).
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from taxolink.llm import chunks
 from taxolink.llm.columns import decodable, with_fields
 from taxolink.llm.corpus import labelled_sample
-from taxolink.llm.parcels import PARCELS, by_address, incoming, outgoing, pack
-from taxolink.runtime import materialize
+from taxolink.llm.waves import Wave, settle
 
 GRAM_LENGTHS = range(4, 9)
 _HASH_BITS = 22
 _CHUNK_BYTES = 1 << 18
 _MULTIPLIER = np.uint32(0x9E3779B1)
-_COUNT_SLICES = 16
-# Presence is counted in whole steps, so that the order of a sum cannot matter.
-_STEPS = 64
+_SLICES = Wave(32)
+_SUMS = "slice int, clean array<long>, toxic array<long>, error array<long>"
+# Presence and errors are counted in whole steps, so that the order of a sum cannot matter.
+_STEPS, _ERROR_STEPS = 64, 1_024
+# N-grams whose slope reaches this share of the penalty join the working set ahead of need.
+_NEARLY = 0.5
+# The working set takes in this many n-grams at first, and then at most doubles in a pass.
+_FIRST_GRAMS = 16_384
+
+
+@dataclass(frozen=True)
+class Objective:
+    """What the fit minimizes.
+
+    That is the summed log loss, in which a toxic example counts ``toxic_weight`` times, plus
+    ``lasso`` times the weights' absolute sum, plus half of ``ridge`` times their squares.
+    """
+
+    toxic_weight: float = 4.0
+    lasso: float = 1.0
+    ridge: float = 10.0
+
+    def __post_init__(self):
+        if not min(self.toxic_weight, self.lasso, self.ridge) > 0:
+            raise ValueError("the weight and both penalties must be positive")
 
 
 def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -72,6 +102,11 @@ class ToxicityModel:
     weights: np.ndarray
     bias: float
 
+    @classmethod
+    def constant(cls, odds: float) -> "ToxicityModel":
+        """The model that gives every text the same odds."""
+        return cls(np.zeros(0, int), np.zeros(0), float(np.log(odds)))
+
     @cached_property
     def _columns(self) -> np.ndarray:
         columns = np.zeros(1 << _HASH_BITS, np.min_scalar_type(len(self.grams)))
@@ -91,125 +126,125 @@ class ToxicityModel:
         """The chance that each text is toxic."""
         rows, columns, steps = self.presences(texts)
         evidence = np.bincount(rows, self.weights[columns] * steps / _STEPS, len(texts))
-        return _sigmoid(self.bias + evidence)
-
-
-def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -log_odds))
-
-
-def _class_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every n-gram's total presence in a task's clean and toxic texts, a parcel per slice."""
-    counts = np.zeros(2 << _HASH_BITS, np.int32)
-    for chunk in chunks.row_chunks(batches, _CHUNK_BYTES):
-        rows, grams, steps = _presences(chunk["text"], list(_grams(chunk["text"])))
-        np.add.at(counts, chunk["label"].to_numpy()[rows] << _HASH_BITS | grams, steps)
-    counts[:: 1 << _HASH_BITS] = 0
-    yield from outgoing(enumerate(map(pack, *counts.reshape(2, _COUNT_SLICES, -1)))).to_batches()
-
-
-def _log_count_ratios(examples: DataFrame, toxic_share: float, count: int) -> pa.Table:
-    """The ``count`` n-grams most tied to one class by a likelihood ratio, with their ``ratio``."""
-    prior = np.array([[1 - toxic_share], [toxic_share]])
-
-    def best_of_slice(parcels: pa.Table) -> pa.Table:
-        counts = sum(map(np.array, incoming(parcels)))
-        smoothed = counts / _STEPS + prior
-        lifts = np.log(smoothed / smoothed.sum(axis=0) / prior)
-        evidence = (smoothed * lifts).sum(axis=0)
-        best = np.argsort(-evidence, kind="stable")[:count]
-        best = best[counts[:, best].any(axis=0)]
-        grams = parcels["address"][0].as_py() * len(evidence) + best
-        ratios = lifts[1, best] - lifts[0, best]
-        return pa.table({"gram": grams, "ratio": ratios, "evidence": evidence[best]})
-
-    slices = by_address(examples.mapInArrow(_class_counts, PARCELS), _COUNT_SLICES)
-    best = slices.applyInArrow(best_of_slice, "gram long, ratio double, evidence double")
-    return best.orderBy(F.desc("evidence"), "gram").limit(count).toArrow()
-
-
-def _minimize(objective: Callable, start: np.ndarray, steps: int = 200) -> np.ndarray:
-    """The minimum of a smooth convex function that returns its value and gradient, by L-BFGS."""
-    point, history = start, []
-    value, gradient = objective(point)
-    for _ in range(steps):
-        direction, factors = -gradient, []
-        for moved, turned in reversed(history):
-            factors.append(moved @ direction / (moved @ turned))
-            direction = direction - factors[-1] * turned
-        if history:
-            moved, turned = history[-1]
-            direction = direction * (moved @ turned) / (turned @ turned)
-        for (moved, turned), factor in zip(history, reversed(factors)):
-            direction = direction + moved * (factor - turned @ direction / (moved @ turned))
-        while (trial := objective(point + direction))[0] > value + 1e-4 * gradient @ direction:
-            direction = direction / 2
-        if value - trial[0] <= 1e-7 * value:
-            break
-        history = [*history[-9:], (direction, trial[1] - gradient)]
-        point, (value, gradient) = point + direction, trial
-    return point
+        return np.exp(-np.logaddexp(0, -self.bias - evidence))
+
 
+def steep_grams(examples: DataFrame, model: ToxicityModel, share: float, least: float) -> DataFrame:
+    """Each ``gram`` outside the model along which the loss has a ``slope`` over ``least``.
 
-def _regress(features: np.ndarray, labels: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
-    """The weights and bias of a ridge logistic regression."""
+    Its log-count ``ratio`` is smoothed by one example, of which ``share`` is toxic.
+    """
 
-    def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
-        weights, bias = point[:-1], point[-1]
-        log_odds = features @ weights + bias
-        errors = _sigmoid(log_odds) - labels
-        value = (np.logaddexp(0, log_odds) - labels * log_odds).sum()
-        slopes = np.append(errors @ features + penalty * weights, errors.sum())
-        return value + penalty * weights @ weights / 2, slopes
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((3, 1 << _HASH_BITS), np.int64)
+        for chunk in chunks.row_chunks(batches, _CHUNK_BYTES):
+            texts, labels = chunk["text"], chunk["label"].to_numpy()
+            errors = (model.probabilities(texts) - labels) * chunk["weight"].to_numpy()
+            errors = np.int64(np.rint(errors * _ERROR_STEPS))
+            rows, grams, steps = _presences(texts, list(_grams(texts)))
+            np.add.at(sums.ravel(), labels[rows] << _HASH_BITS | grams, np.int64(steps))
+            np.add.at(sums[2], grams, errors[rows] * steps)
+        sums[:, np.append(model.grams, 0)] = 0
+        for number, own in enumerate(np.split(sums, _SLICES.groups, axis=1)):
+            if own.any():
+                lists = (chunks.as_lists(values, [len(values)]) for values in own)
+                names = ["slice", "clean", "toxic", "error"]
+                yield pa.record_batch([pa.array([number], pa.int32()), *lists], names)
+
+    def steepest(parts: pa.Table) -> pa.Table:
+        clean, toxic, error = (
+            chunks.flattened(parts, name).reshape(len(parts), -1).sum(axis=0) / _STEPS
+            for name in ("clean", "toxic", "error")
+        )
+        ratios = np.log1p(toxic / share) - np.log1p(clean / (1 - share))
+        slopes = np.abs(ratios * error / _ERROR_STEPS)
+        grams = parts["slice"][0].as_py() * len(ratios) + np.arange(len(ratios))
+        return pa.table({"gram": grams, "ratio": ratios, "slope": slopes}).filter(slopes > least)
+
+    slices = _SLICES.grouped(examples.mapInArrow(add_up, _SUMS), "slice")
+    found = slices.applyInArrow(steepest, "gram long, ratio double, slope double")
+    return settle(found, "slopes")
+
+
+def _regress(
+    examples: DataFrame, total_weight: float, working: pa.Table, objective: Objective
+) -> ToxicityModel:
+    """The best model of the n-grams in the working set."""
+    naive = ToxicityModel(working["gram"].to_numpy(), working["ratio"].to_numpy(), 0.0)
+    layout = to_arrow_type(VectorUDT.sqlType())
 
-    best = _minimize(loss, np.zeros(features.shape[1] + 1))
-    return best[:-1], float(best[-1])
+    def vectorize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks.row_chunks(batches, _CHUNK_BYTES):
+            rows, columns, steps = naive.presences(chunk["text"])
+            sizes = np.bincount(rows, minlength=len(chunk))
+            fields = [
+                np.zeros(len(chunk), np.int8),
+                np.full(len(chunk), len(naive.grams), np.int32),
+                chunks.as_lists(np.int32(columns), sizes),
+                chunks.as_lists(naive.weights[columns] * steps / _STEPS, sizes),
+            ]
+            vectors = pa.StructArray.from_arrays(fields, layout.names).cast(layout)
+            yield chunk.select(["label", "weight"]).append_column("features", vectors)
+
+    penalty = objective.lasso + objective.ridge
+    regression = LogisticRegression(
+        regParam=penalty / total_weight,
+        elasticNetParam=objective.lasso / penalty,
+        standardization=False,
+        weightCol="weight",
+        tol=1e-5,
+    )
+    schema = StructType([*examples.drop("text").schema]).add("features", VectorUDT())
+    fitted = regression.fit(settle(examples.mapInArrow(vectorize, schema), "features"))
+    weights = fitted.coefficients.toArray() * naive.weights
+    return ToxicityModel(naive.grams, weights, fitted.intercept)
 
 
 def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     sample_rows: int = 20_000,
-    features: int = 600,
-    penalty: float = 0.1,
+    objective: Objective = Objective(),
 ) -> ToxicityModel:
     """Learn from at most ``sample_rows`` labelled documents, each distinct text counting once.
 
     ``labels`` has ``doc_id`` and ``label``, 1 for toxic and 0 for clean; other labels are ignored.
-    Spark counts the n-grams and keeps the ``features`` most telling; the regression is then solved
-    on a collected table of at most ``sample_rows`` by ``features`` bytes. Without examples of both
-    kinds, the model gives every text the smoothed share of toxic examples.
+    Only the penalty limits the number of n-grams with a weight, and those that always occur
+    together share it equally. Without examples of both kinds, or without a telling n-gram, the
+    model gives every text the smoothed share of toxic examples.
     """
     sample = labelled_sample(docs, labels.where(F.col("label").isin(0, 1)), sample_rows)
-    examples = sample.select(F.col("label").cast("int"), decodable("text").alias("text"))
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    examples = materialize(examples.distinct()).coalesce(cores)
+    weight = F.when(F.col("label") == 1, float(objective.toxic_weight)).otherwise(1.0)
+    examples = sample.select(
+        F.col("label").cast("int"), weight.alias("weight"), decodable("text").alias("text")
+    )
+    tasks = min(docs.sparkSession.sparkContext.defaultParallelism, _SLICES.groups)
+    examples = settle(examples.distinct().repartition(tasks), "examples").coalesce(tasks)
     clean, toxic = examples.selectExpr("count_if(label = 0)", "count_if(label = 1)").first()
+    uninformed = ToxicityModel.constant((toxic + 1) / (clean + 1))
     if not (clean and toxic):
-        log_odds = float(np.log((toxic + 1) / (clean + 1)))
-        return ToxicityModel(np.zeros(0, int), np.zeros(0), log_odds)
-
-    chosen = _log_count_ratios(examples, toxic / (clean + toxic), features)
-    naive = ToxicityModel(chosen["gram"].to_numpy(), chosen["ratio"].to_numpy(), 0.0)
-
-    def tabulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks.row_chunks(batches, _CHUNK_BYTES):
-            rows, columns, steps = naive.presences(chunk["text"])
-            table = np.zeros((len(chunk), len(naive.grams) + 1), np.uint8)
-            table[rows, columns], table[:, -1] = steps, chunk["label"]
-            yield pa.record_batch({"row": [row.tobytes() for row in table]})
-
-    rows = sorted(examples.mapInArrow(tabulate, "row binary").toArrow()["row"].to_pylist())
-    table = np.frombuffer(b"".join(rows), np.uint8).reshape(len(rows), -1)
-    weights, bias = _regress(table[:, :-1] * (naive.weights / _STEPS), table[:, -1], penalty)
-    return ToxicityModel(naive.grams, weights * naive.weights, bias)
+        return uninformed
+
+    weighted, working = objective.toxic_weight * toxic, []
+    model = ToxicityModel.constant(weighted / clean)
+    while True:
+        steep = steep_grams(examples, model, toxic / (clean + toxic), _NEARLY * objective.lasso)
+        room = max(_FIRST_GRAMS, len(model.grams))
+        working.append(steep.orderBy(F.desc("slope"), "gram").limit(room).toArrow())
+        if working[-1]["slope"].to_numpy().max(initial=0) <= objective.lasso:
+            break
+        grams = pa.concat_tables(working).sort_by("gram")
+        model = _regress(examples, clean + weighted, grams, objective)
+    if not (used := model.weights != 0).any():
+        return uninformed
+    return ToxicityModel(model.grams[used], model.weights[used], model.bias)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``toxicity``, the chance from 0 to 1 that the whole text is toxic.
 
     Every row is scored on its text alone. Null and empty texts get the score of a text without any
-    telling n-gram.
+    telling n-gram. A text is scored whole by one worker, which needs about thirty times its size.
     """
 
     @F.arrow_udf("double")

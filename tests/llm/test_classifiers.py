@@ -1,7 +1,9 @@
 """Toxicity, language and quality on made-up texts; the "insults" are invented words."""
 
+import math
 import pickle
 import random
+import re
 import subprocess
 import sys
 from collections import Counter
@@ -13,6 +15,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from taxolink.llm import toxicity
 from taxolink.llm.decision_list import learn_rules
 from taxolink.llm.language import (
     LanguageModel,
@@ -53,6 +56,56 @@ def test_toxic_words_are_found_anywhere_in_a_text(spark):
     assert model.probabilities(halves).tolist() == alone
 
 
+def test_three_hundred_rare_toxic_words_are_all_learned(spark):
+    draw = random.Random(9)
+    insults = ["".join(draw.choices("abcdefghiklmnoprstuvz", k=7)) for _ in range(300)]
+    rows = [
+        (n, " ".join([prose(draw, draw.randrange(20, 80)), *draw.sample(insults, n % 5 == 0)]))
+        for n in range(14_000)
+    ]
+    docs = frame(spark, rows)
+    labels = docs.where("doc_id < 12000").selectExpr("doc_id", "int(doc_id % 5 = 0) AS label")
+    scored = score_toxicity(docs.where("doc_id >= 12000"), fit_toxicity_model(docs, labels))
+    flagged = Counter(n % 5 == 0 for (n,) in tuples(scored.where("toxicity >= 0.7"), "doc_id"))
+    assert flagged[True] >= 0.95 * 400
+    assert flagged[False] <= 2
+
+
+def gram_presences(text):
+    padded, counts = re.sub(r"[\0-\x1f]", " ", f" {text.lower()} "), Counter()
+    for start in range(len(padded)):
+        state = 0
+        for length, letter in enumerate(padded[start : start + 8], 1):
+            state = ((state ^ state >> 15) + ord(letter)) * 0x9E3779B1 % 2**32
+            counts[state >> 10] += length >= 4
+    half = min(0.5 + len(text) / 1_500, 4)
+    return {gram: int(64 * n / (n + half)) / 64 for gram, n in counts.items() if n and gram}
+
+
+def test_toxicity_scores_and_the_optimum_over_all_n_grams_equal_brute_force(spark):
+    draw = random.Random(3)
+    labels = [int(n % 4 == 0) for n in range(160)]
+    texts = [f"{prose(draw, 25)} {draw.choice(INSULTS) * label}" for label in labels]
+    labels[:3] = 0, 1, 1
+    docs = frame(spark, list(enumerate(texts)))
+    with mock.patch.object(toxicity, "_FIRST_GRAMS", 200):
+        model = fit_toxicity_model(docs, frame(spark, list(enumerate(labels)), LABELS))
+    weights, features = Counter(dict(zip(model.grams, model.weights))), map(gram_presences, texts)
+
+    totals, errors, share = [Counter(), Counter()], Counter(), sum(labels) / len(labels)
+    scores = tuples(score_toxicity(docs, model), "doc_id", "toxicity")
+    for own, label, (_, score) in zip(features, labels, scores):
+        log_odds = model.bias + sum(weights[gram] * presence for gram, presence in own.items())
+        assert score == pytest.approx(1 / (1 + math.exp(-log_odds)))
+        totals[label].update(own)
+        errors.update({gram: (1 + 3 * label) * (score - label) * x for gram, x in own.items()})
+    assert 50 < len(weights) < len(errors) / 10
+    for gram, error in errors.items():
+        ratio = math.log((1 + totals[1][gram] / share) / (1 + totals[0][gram] / (1 - share)))
+        best = -math.copysign(max(abs(ratio * error) - 1, 0), ratio * error) / 10
+        assert weights[gram] == pytest.approx(best * ratio, abs=0.02)
+
+
 @pytest.mark.parametrize(("labels", "score"), [([], 0.5), ([(1, 0), (2, 0)], 0.25)])
 def test_toxicity_without_both_kinds_of_label_is_their_share(spark, labels, score):
     docs = frame(spark, [(1, "a"), (2, None)])
@@ -67,16 +120,41 @@ def test_toxicity_without_a_telling_n_gram_is_the_share_of_labels(spark):
     assert tuples(score_toxicity(docs, model), "toxicity") == [(0.5,)] * 2
 
 
+def phrase_breaks(reference, text):
+    breaks, start = 0, 0
+    for stop in range(1, len(text) + 1):
+        if text[start:stop] not in reference:
+            breaks, start = breaks + 1, stop
+    return breaks
+
+
 @settings(deadline=None, database=None)
-@given(st.text("abc", min_size=1, max_size=40), st.text("abcd", min_size=1, max_size=60))
-def test_the_automaton_parses_like_a_search_for_substrings(reference, text):
-    breaks, phrase = 0, ""
-    for letter in text:
-        phrase += letter
-        if phrase not in reference:
-            breaks, phrase = breaks + 1, ""
-    padded = np.frombuffer(text.encode() + bytes(3), np.uint8)[:, None]
-    assert PhraseParser(reference.encode()).count_breaks(padded).tolist() == [breaks]
+@given(
+    st.text("abc", min_size=1, max_size=40),
+    st.integers(1, 20),
+    st.lists(st.tuples(st.text("abcd", max_size=60), st.integers(1, 40)), min_size=1, max_size=3),
+)
+def test_the_automaton_parses_like_one_unbroken_search_for_substrings(unit, repeats, periodic):
+    texts, parser = [text * times for text, times in periodic], PhraseParser(unit.encode() * repeats)
+    phrases = LanguageModel({"": parser}).bits(pa.array(texts))[:, 0] / parser.bits_per_phrase
+    assert phrases == pytest.approx([phrase_breaks(unit * repeats, f" {t}") + 1 for t in texts])
+
+
+def test_whole_texts_are_identified_as_by_brute_force(spark):
+    draw = random.Random(5)
+    references = {lang: prose(draw, 500, line=500).encode() for lang in ("aa", "bb")}
+    rows = [(n, prose(draw, draw.randrange(1, 900))) for n in range(40)] + odd_rows()
+    model = LanguageModel({lang: PhraseParser(own) for lang, own in references.items()})
+    for row in records(identify_language(frame(spark, rows), model)):
+        text = re.sub(rb"[^a-z\x80-\xff]+", b" ", f" {row['text'] or ''}".lower().encode())
+        bits = {
+            lang: (phrase_breaks(own, text) + 1) * (math.log2(len(own) + 1) + 8)
+            for lang, own in references.items()
+        }
+        best = min(bits, key=bits.get)
+        score = 1 / sum(2 ** ((bits[best] - own) / 4) for own in bits.values())
+        expected = (best, score) if any(map(str.isalpha, row["text"] or "")) else ("und", 0)
+        assert (row["lang_pred"], row["lang_score"]) == pytest.approx(expected)
 
 
 def test_languages_with_the_same_letters_are_told_apart(spark):
