@@ -8,6 +8,8 @@
    task as rows; a tile returns a forest of links.
 4. A neighbourhood of several tiles is compared across them only where documents are still
    unconnected, so a huge group of close copies costs time in proportion to its size.
+5. Where many stay unconnected, as pages of one template do, the neighbourhood is first split by
+   its members' rarest shingles, one of which any linked pair must share (Xiao et al., WWW 2008).
 """
 
 from collections.abc import Iterator
@@ -15,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taxolink.functions.arrow import row_type, to_batch
@@ -28,10 +30,13 @@ from taxolink.runtime import materialize, task_count, write_through
 
 _SKETCH = "row_id long, row_tag long, doc_id long, n_shingles long, digest binary, signature binary"
 _SURVIVORS = "tile long, row_id long, row_tag long, root long, seat int, partners binary"
+_SHINGLES = "row_id long, row_tag long, root long, n_shingles long, shingles array<long>"
 _LINKS = "a long, b long"
 
 # A tile counts every document as at least this many shingles, which also bounds its pairs.
 _LEAST_LOAD = 1_000
+# So many blocks of strays meet their whole neighbourhood, which costs less than splitting it.
+_FEW_BLOCKS = 2
 
 
 def _sketches(corpus: Corpus, settings: NearDuplicateSettings) -> DataFrame:
@@ -139,31 +144,84 @@ def _within_blocks(members: DataFrame) -> DataFrame:
     )
 
 
-def _across_blocks(members: DataFrame, tile_shingles: int) -> DataFrame:
-    """Seat the strays, members outside their neighbourhood's largest component, with all others."""
-    sizes = members.groupBy("anchor", "root").count()
+def _with_block_counts(members: DataFrame, tile_shingles: int) -> DataFrame:
+    """Sort members by ``kind``, and count the blocks of each kind in their neighbourhood.
+
+    The *core* is the component with the most members that are ``sought``. The others are *strays*
+    if they are sought too, and else *seekers*. No two of the core and no two seekers need to meet.
+    """
+    sizes = members.groupBy("anchor", "root").agg(F.count_if("sought").alias("count"))
     cores = sizes.groupBy("anchor").agg(F.max(F.struct("count", "root"))["root"].alias("core"))
-    members, stray = split_join(members, cores, ["anchor"]), F.col("root") != F.col("core")
-    counts = members.groupBy("anchor").agg(
-        _blocks(tile_shingles, stray).alias("stray_blocks"),
-        _blocks(tile_shingles, ~stray).alias("core_blocks"),
+    kind = F.expr("CASE WHEN root = core THEN 'core' WHEN sought THEN 'stray' ELSE 'seeker' END")
+    members = split_join(members, cores, ["anchor"]).withColumn("kind", kind)
+    blocks = (
+        _blocks(tile_shingles, F.col("kind") == name).alias(f"{name}_blocks")
+        for name in ("core", "stray", "seeker")
+    )
+    counts = members.groupBy("anchor").agg(*blocks).where("stray_blocks + seeker_blocks > 0")
+    return materialize(split_join(members, counts, ["anchor"]))
+
+
+def _by_rare_shingles(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Put members into new neighbourhoods, such that all links between components lie within one.
+
+    In order of rarity, the first shingle that a linked pair shares lies within a short prefix of
+    the larger set, and within a shorter one of the smaller set, which is ``sought`` under it.
+    """
+    rows = members.select(*ROW_KEY, "root", "n_shingles", "signature").distinct()
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            flat = np.frombuffer(chunks.joined_bytes(batch["shingles"]), np.int64)
+            lists = chunks.as_lists(flat, batch["n_shingles"].to_numpy())
+            yield batch.drop_columns("shingles").append_column("shingles", lists)
+
+    shingles = (
+        materialize(sets.join(rows.drop("signature"), ROW_KEY))
+        .mapInArrow(unpack, _SHINGLES)
+        .select(*ROW_KEY, "root", "n_shingles", F.explode("shingles").alias("shingle"))
     )
-    lot = F.xxhash64("row_id")
-    block = F.when(stray, F.pmod(lot, "stray_blocks")).otherwise(
-        F.col("stray_blocks") + F.pmod(lot, "core_blocks")
+    # Shingles that no two components share come first, so only the others need to be ranked.
+    mixed = (F.min("root") < F.max("root")).alias("mixed")
+    shared = shingles.groupBy("shingle").agg(F.count("*").alias("holders"), mixed).where("mixed")
+    commonest_first = Window.partitionBy(*ROW_KEY).orderBy(F.desc("holders"), "shingle")
+    prefixes = materialize(
+        split_join(shingles, shared, ["shingle"])
+        .withColumn("remaining", F.row_number().over(commonest_first).cast("long"))
+        .where(f"100 * remaining >= {percent} * n_shingles")
+        .withColumn("sought", F.expr(f"{100 + percent} * remaining >= {2 * percent} * n_shingles"))
     )
-    met = F.col("stray_blocks") + F.when(stray, F.col("core_blocks")).otherwise(0)
+    first_sought = F.min(F.when(F.col("sought"), F.col("row_id"))).alias("first")
+    buckets = prefixes.groupBy("shingle").agg(first_sought, mixed)
     return (
-        split_join(members, counts.where("stray_blocks > 0"), ["anchor"])
-        .withColumn("block", block)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), met - 1)))
-        .withColumns(
-            {
-                "tile": F.expr("xxhash64(anchor, least(block, other), greatest(block, other))"),
-                "asks": F.col("block") <= F.col("other"),
-                "answers": F.col("block") >= F.col("other"),
-            }
-        )
+        split_join(prefixes, buckets.where("mixed AND first IS NOT NULL"), ["shingle"])
+        .groupBy(F.xxhash64("first").alias("anchor"), *ROW_KEY)
+        .agg(F.bool_or("sought").alias("sought"))
+        .transform(split_join, rows, ROW_KEY)
+    )
+
+
+def _across_blocks(
+    members: DataFrame, sets: DataFrame, percent: int, tile_shingles: int
+) -> DataFrame:
+    """Seat members in tiles so that all pairs meet that could still link two components."""
+    members = _with_block_counts(members.withColumn("sought", F.lit(True)), tile_shingles)
+    few = F.col("stray_blocks") <= _FEW_BLOCKS
+    if not members.where(~few).isEmpty():
+        split = materialize(_by_rare_shingles(members.where(~few), sets, percent))
+        members = members.where(few).unionByName(_with_block_counts(split, tile_shingles))
+    # Blocks are numbered in the order core, strays, seekers.
+    block = """CASE kind WHEN 'core' THEN pmod(xxhash64(row_id), core_blocks)
+        WHEN 'stray' THEN core_blocks + pmod(xxhash64(row_id), stray_blocks)
+        ELSE core_blocks + stray_blocks + pmod(xxhash64(row_id), seeker_blocks) END"""
+    met = """sequence(IF(kind = 'core', core_blocks, 0),
+        core_blocks + stray_blocks + IF(kind = 'seeker', 0, seeker_blocks) - 1)"""
+    return members.selectExpr("*", f"{block} AS block", f"explode({met}) AS other").withColumns(
+        {
+            "tile": F.expr("xxhash64(anchor, least(block, other), greatest(block, other))"),
+            "asks": F.col("block") <= F.col("other"),
+            "answers": F.col("block") >= F.col("other"),
+        }
     )
 
 
@@ -180,7 +238,8 @@ def near_duplicate_groups(
 
     Null and wordless texts have no shingles and are linked with nothing. Rows that share an id are
     each compared on their own text and share their component. A row without an id is linked with
-    nothing, has no component and is kept.
+    nothing, has no component and is kept. A text is shingled whole by one worker, which needs
+    about ten times its size.
     """
     corpus = Corpus(docs)
     sketches = _sketches(corpus, settings)
@@ -202,10 +261,11 @@ def near_duplicate_groups(
 
     links = _verified_links(_within_blocks(members), sets, settings)
     roots = smallest_reachable(links.union(copies.select("a", "row_id")))
-    if not (divided := members.where("blocks > 1")).isEmpty():
+    if not (divided := members.where("blocks > 1").drop("blocks")).isEmpty():
         labelled = split_join(divided, roots.toDF("row_id", "root"), ["row_id"], "left")
         labelled = materialize(labelled.withColumn("root", F.coalesce("root", "row_id")))
-        links = _verified_links(_across_blocks(labelled, tile_shingles), sets, settings)
+        seats = _across_blocks(labelled, sets, settings.min_percent, tile_shingles)
+        links = _verified_links(seats, sets, settings)
         roots = smallest_reachable(links.union(roots.select("root", "node")))
 
     component = F.coalesce("root", "doc_id")

@@ -2,12 +2,13 @@
 
 import itertools
 import random
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from taxolink.llm import minhash
+from taxolink.llm import minhash, near_dedup
 from taxolink.llm.graph import smallest_reachable
 from taxolink.llm.minhash import NearDuplicateSettings
 from taxolink.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
@@ -58,6 +59,30 @@ def test_a_large_loose_group_is_resolved_across_tiles(spark):
     assert tuples(near_duplicate_groups(frame(spark, rows), settings, 50_000)) == expected
 
 
+def templated_pages(count, own_words):
+    """Pages that share 100 words; two with 25 words of their own are 0.66 alike."""
+    template = [f"t{n}" for n in range(100)]
+    fillers = ([f"p{page}-{n}" for n in range(own_words(page))] for page in range(count))
+    return [(page, " ".join(template + filler)) for page, filler in enumerate(fillers)]
+
+
+def test_pages_of_one_template_do_not_meet_across_tiles(spark):
+    docs = frame(spark, templated_pages(1_500, lambda page: 25))
+    with mock.patch.object(near_dedup, "_verified_links", wraps=near_dedup._verified_links) as step:
+        assert near_duplicate_groups(docs, tile_shingles=20_000).where("kept").count() == 1_500
+    within, across = (call.args[0].count() for call in step.call_args_list)
+    assert across < within
+
+
+def test_links_among_pages_of_one_template_are_all_found(spark):
+    draw = random.Random(6)
+    rows = templated_pages(400, lambda page: 2 if page == 77 else draw.randrange(12, 30))
+    rows += [(1_000 + n, edited(draw, text, 1)) for n, text in draw.sample(rows, 60)]
+    expected = all_pairs_groups(rows, 80)
+    assert 100 < sum(kept for *_, kept in expected) < 300
+    assert tuples(near_duplicate_groups(frame(spark, rows), tile_shingles=10_000)) == expected
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked(spark):
     def text(prefix, n_shingles):
         return " ".join(f"{prefix}{n}" for n in range(n_shingles + 4))
