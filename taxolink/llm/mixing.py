@@ -119,7 +119,8 @@ def mix_sources(
     source meets its quota to the nearest document, and repeats none before all have been used.
 
     ``tokens`` defaults to a text's words and one end mark; null or less than 1 counts as 1. Null
-    is a source like any other. Rows equal in id, text and source are drawn together.
+    is a source like any other. Rows equal in id, text and source are drawn together. A very long
+    text is drawn whole or not at all, and no text is shuffled unless the result keeps it.
     """
     corpus = Corpus(docs)
     if tokens is None:

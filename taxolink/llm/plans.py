@@ -14,7 +14,7 @@ from taxolink.llm.columns import in_fold
 from taxolink.llm.language import fit_language_model, identify_language
 from taxolink.llm.line_dedup import dedup_lines
 from taxolink.llm.minhash import NearDuplicateSettings
-from taxolink.llm.mixing import mix_sources
+from taxolink.llm.mixing import MixSettings, mix_sources
 from taxolink.llm.near_dedup import near_duplicate_groups
 from taxolink.llm.neighbours import OneBitIndex
 from taxolink.llm.packing import pack_documents
@@ -27,6 +27,7 @@ from taxolink.sources.tables import Tables
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
+EVEN_MIXTURE = MixSettings(target_entropy=1.0, max_epochs=1.25)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,9 +63,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def temperature_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A training order of the corpus's own size in which small sources weigh more."""
-    mixed = mix_sources(_documents(spark, data_dir).select("doc_id", "text", "source"))
-    return mixed.drop("text")
+    """A training order of the corpus's size, as even over the sources as 1.25 epochs allow."""
+    docs = _documents(spark, data_dir).select("doc_id", "text", "source")
+    return mix_sources(docs, EVEN_MIXTURE).drop("text")
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

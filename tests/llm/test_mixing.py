@@ -1,10 +1,14 @@
 """Temperature mixing meets its targets, limits and quotas."""
 
+import itertools
+import math
 import random
+import struct
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from taxolink.llm.mixing import MixSettings, mix_sources, solve_exponent
@@ -59,6 +63,48 @@ def test_each_source_gets_its_quota_in_whole_epochs_and_one_part(spark):
     assert tuples(mix_sources(docs.repartition(5), settings), "doc_id", "position") == drawn
 
 
+def spark_hash(formats, *values):
+    """Spark's ``xxhash64`` of ints (i), longs (q) and strings (s)."""
+    state = 42
+    for kind, value in zip(formats, values):
+        data = value.encode() if kind == "s" else struct.pack(f"<{kind}", value)
+        state = xxhash.xxh64_intdigest(data, state)
+    return state - (state >> 63 << 64)
+
+
+def test_the_whole_mixture_equals_brute_force(spark):
+    draw = random.Random(2)
+    rows = [(n, "w " * draw.randrange(30), draw.choice("aaaaaaabbc")) for n in range(400)]
+    sources = defaultdict(dict)
+    for doc_id, text, source in rows:
+        sources[source][doc_id] = len(words(text)) + 1
+    totals = np.array([sum(own.values()) for own in sources.values()])
+    powers = totals ** np.linspace(0, 1, 1_000_001)[:, None]
+    weights = powers / powers.sum(axis=1, keepdims=True)
+    even_enough = -(weights * np.log(weights)).sum(axis=1) >= 0.98 * np.log(3)
+
+    expected = []
+    for (source, sizes), weight in zip(sources.items(), weights[even_enough][-1]):
+        lots, used = {n: spark_hash("iqq", 0, n, 0) for n in sizes}, 0
+        blocks = {n: lot % math.ceil(math.sqrt(len(sizes))) for n, lot in lots.items()}
+        order = (
+            (epoch, spark_hash("iisq", 0, epoch, f"={source}", blocks[n]), lots[n], n)
+            for epoch, n in itertools.product(range(4), sizes)
+        )
+        for epoch, *_, n in sorted(order):
+            if (position := (used + sizes[n] / 2) / (weight * totals.sum())) < 1:
+                expected.append((n, epoch, pytest.approx(position, rel=1e-5)))
+            used += sizes[n]
+    mixed = mix_sources(frame(spark, rows, SOURCED))
+    assert tuples(mixed, "doc_id", "epoch", "position") == sorted(expected)
+
+
+def test_texts_are_not_read_again_for_a_result_without_them(spark, tmp_path, capsys):
+    frame(spark, [(1, "a", "s")], SOURCED).write.parquet(str(tmp_path / "docs"))
+    mix_sources(spark.read.parquet(str(tmp_path / "docs"))).drop("text").explain("formatted")
+    assert "text#" not in capsys.readouterr().out
+
+
 def test_one_full_epoch_returns_every_odd_row_once(spark):
     rows = [(*row, [None, "a", "b"][n % 3]) for n, row in enumerate(odd_rows())]
     mixed = mix_sources(frame(spark, rows, SOURCED), MixSettings(max_epochs=1))
