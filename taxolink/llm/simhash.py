@@ -157,8 +157,7 @@ def pivot_tables(distinct: DataFrame, settings: SimHashSettings) -> DataFrame:
 
     No ``cell`` has more than ``table_rows`` rows.
     """
-    rows = distinct.select(F.lit(0).cast("long").alias("cell"), "fingerprint", "node")
-    finished = []
+    rows, finished = materialize(distinct.selectExpr("0L AS cell", "fingerprint", "node")), []
     for depth in itertools.count(1):
         crowded = materialize(_crowded_cells(rows, settings, depth))
         if not (count := crowded.count()):
