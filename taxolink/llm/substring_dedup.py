@@ -4,6 +4,10 @@ A window of words belongs to the bucket of its minimiser, the least hash among i
 so equal windows meet. Neighbouring windows mostly share their minimiser and travel together as
 one string, a super-k-mer (Deorowicz et al., "KMC 2", 2015). That ships each word about three times
 instead of once per window. A bucket sorts its windows and compares the words themselves.
+
+A passage that much of the corpus shares would flood its buckets. Super-k-mers with a common
+minimiser are therefore spread over all buckets, and the windows that a bucket cannot find repeated
+among them meet afterwards in an aggregation, which Spark merges partially and joins in splits.
 """
 
 from collections.abc import Iterator
@@ -18,30 +22,39 @@ from pyspark.sql import functions as F
 from taxolink.llm import chunks
 from taxolink.llm.columns import gaps, let, take_runs, total_length, words
 from taxolink.llm.corpus import ROW_KEY, Corpus
-from taxolink.llm.routes import in_turn
+from taxolink.llm.waves import Wave, plan_waves, settle, stacked
+from taxolink.operators.skew import split_join
 from taxolink.runtime import task_count
 
 _PHRASE_WORDS = 3
 _MOST_WINDOWS = 32
 _LAST_RESORT = np.uint64(1 << 63)
-_SUPER_KMERS = "bucket int, text binary, row_id long, row_tag long, start int, windows int"
-_SPANS = "row_id long, row_tag long, start int, stop int"
+_SUPER_KMERS = """bucket int, minimiser int, spread boolean, text binary,
+    row_id long, row_tag long, start int, windows int"""
+# A span with ``words`` is a single window that other buckets may hold too, and is not yet judged.
+_SPANS = "row_id long, row_tag long, start int, stop int, words binary"
 
 
 def _phrases(text_words: chunks.Words, window: int) -> np.ndarray:
     return chunks.window_hashes(text_words.hashes(), min(_PHRASE_WORDS, window))
 
 
+def _spelled(text_words: chunks.Words, places: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Runs of words as strings, with single spaces between the words."""
+    spellings = text_words.vocabulary.take(text_words.ids[chunks.ranges(places, lengths)])
+    return pc.binary_join(chunks.as_lists(spellings.cast(pa.binary()), lengths), b" ")
+
+
 @dataclass(frozen=True)
 class _Partitioner:
-    """Cuts texts into super-k-mers and addresses them to buckets.
+    """Cuts texts into super-k-mers and addresses those of one wave to their buckets.
 
     Two things keep buckets even. A ``common`` phrase is a minimiser only where a window has no
     other, and of equal super-k-mers in a chunk only those of the first document carry their words.
     """
 
     window: int
-    buckets: int
+    wave: Wave
     common: np.ndarray
 
     def _minimisers(self, text_words: chunks.Words) -> np.ndarray:
@@ -66,20 +79,24 @@ class _Partitioner:
         steps = np.arange(len(places)) - np.repeat(runs, np.diff(runs, append=len(places)))
         firsts = np.flatnonzero(steps % _MOST_WINDOWS == 0)
         sizes = np.diff(firsts, append=len(places))
+        firsts, sizes = np.stack([firsts, sizes])[:, self.wave.holds(minimisers[firsts])]
         places, rows, minimisers = places[firsts], rows[firsts], minimisers[firsts]
-        lengths = sizes + self.window - 1
-        spelled = text_words.vocabulary.take(text_words.ids[chunks.ranges(places, lengths)])
-        strings = pc.binary_join(chunks.as_lists(spelled.cast(pa.binary()), lengths), b" ")
+        strings = _spelled(text_words, places, sizes + self.window - 1)
 
         ids, tags = (chunk[name].to_numpy()[rows] for name in ROW_KEY)
+        starts = places - text_starts[rows]
         settled = _follows_another(strings.dictionary_encode().indices.to_numpy(), ids)
-        lots = chunks.scramble(np.where(settled, ids.view(np.uint64), minimisers))
+        spread = settled | (minimisers >= _LAST_RESORT)
+        lots = np.where(spread, chunks.scramble(ids) + starts.view(np.uint64), minimisers)
+        buckets = np.arange(self.wave.number, self.wave.groups, self.wave.count, np.int32)
         columns = {
-            "bucket": (lots % np.uint64(self.buckets)).astype(np.int32),
+            "bucket": buckets[chunks.scramble(lots) % len(buckets)],
+            "minimiser": minimisers.astype(np.int32),
+            "spread": spread,
             "text": pc.if_else(settled, b"", strings),
             "row_id": ids,
             "row_tag": tags,
-            "start": (places - text_starts[rows]).astype(np.int32),
+            "start": starts.astype(np.int32),
             "windows": sizes.astype(np.int32),
         }
         return [pa.record_batch(columns)]
@@ -113,36 +130,45 @@ def _repeated(word_ids: np.ndarray, places: np.ndarray, ids: np.ndarray, window:
     return repeated
 
 
-def _bucket_spans(super_kmers: pa.Table, window: int) -> pa.Table:
-    """The word spans of the repeated windows of one bucket."""
-    texts = super_kmers["text"].combine_chunks()
-    ids, tags, starts, sizes = (super_kmers[n].to_numpy() for n in (*ROW_KEY, "start", "windows"))
-    settled = pc.binary_length(texts).to_numpy() == 0
-    carried = sizes[~settled]
-    places = chunks.ranges(chunks.starts_of(carried + window - 1), carried)
+def _spans(rows: pa.Table, starts: np.ndarray, stops: np.ndarray, words: pa.Array) -> pa.Table:
+    extent = {"start": starts.astype(np.int32), "stop": stops.astype(np.int32)}
+    return pa.table({name: rows[name] for name in ROW_KEY} | extent | {"words": words})
+
 
-    owners = np.repeat(np.arange(len(sizes)), sizes)
-    removed = settled[owners]
-    word_ids = chunks.split_words(texts.view(pa.string())).ids
-    removed[~removed] = _repeated(word_ids, places, ids[owners[~removed]], window)
+def _bucket_spans(super_kmers: pa.Table, window: int) -> pa.Table:
+    """The word spans of a bucket's repeated windows, and its spread windows that are not."""
+    kinds = super_kmers["minimiser"].combine_chunks().dictionary_encode().indices.to_numpy()
+    has_company = np.bincount(kinds)[kinds] > 1
+    super_kmers = super_kmers.filter(has_company | super_kmers["spread"].to_numpy())
 
-    owners, positions = owners[removed], chunks.ranges(starts, sizes)[removed]
+    texts, keys = super_kmers["text"].combine_chunks(), super_kmers.select(ROW_KEY)
+    ids, tags, starts, sizes = (super_kmers[n].to_numpy() for n in (*ROW_KEY, "start", "windows"))
+    owners, positions = np.repeat(np.arange(len(sizes)), sizes), chunks.ranges(starts, sizes)
+    text_words = chunks.split_words(texts.view(pa.string()))
+    places = chunks.ranges(chunks.starts_of(text_words.counts), sizes)
+    removed = (text_words.counts == 0)[owners]
+    removed[~removed] = _repeated(text_words.ids, places[~removed], ids[owners[~removed]], window)
+
+    pending = np.flatnonzero(super_kmers["spread"].to_numpy()[owners] & ~removed)
+    spelled = _spelled(text_words, places[pending], np.full(len(pending), window))
+    begun = positions[pending]
+    unjudged = _spans(keys.take(owners[pending]), begun, begun + window, spelled)
+
+    owners, positions = owners[removed], positions[removed]
     firsts = chunks.run_starts(ids[owners], tags[owners], positions - np.arange(len(positions)))
     stops = positions[firsts] + np.diff(firsts, append=len(positions)) + window - 1
-    return pa.table(
-        {
-            "row_id": ids[owners[firsts]],
-            "row_tag": tags[owners[firsts]],
-            "start": positions[firsts].astype(np.int32),
-            "stop": stops.astype(np.int32),
-        }
-    )
+    no_words = pa.nulls(len(firsts), pa.binary())
+    judged = _spans(keys.take(owners[firsts]), positions[firsts], stops, no_words)
+    return pa.concat_tables([judged, unjudged])
 
 
-def repeated_spans(corpus: Corpus, window: int = 13, bucket_bytes: int = 3 << 20) -> DataFrame:
+def repeated_spans(
+    corpus: Corpus, window: int = 13, bucket_bytes: int = 3 << 20, waves: int = 2
+) -> DataFrame:
     """Spans of words, from ``start`` up to ``stop``, whose windows an earlier document holds.
 
-    There is a bucket for every ``bucket_bytes`` of text; a task holds one bucket at a time.
+    There is a bucket for every ``bucket_bytes`` of text; a task holds one bucket at a time. The
+    buckets are filled in up to so many ``waves``, each of which reads the texts anew.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
@@ -150,11 +176,17 @@ def repeated_spans(corpus: Corpus, window: int = 13, bucket_bytes: int = 3 << 20
     common = corpus.frequent_keys(
         lambda texts: _phrases(chunks.split_words(texts), window), buckets * window
     )
-    texts = corpus.identified_texts().sortWithinPartitions(*ROW_KEY)
-    super_kmers = texts.mapInArrow(_Partitioner(window, buckets, common).send, _SUPER_KMERS)
-    return in_turn(super_kmers, "bucket", buckets).applyInArrow(
-        lambda rows: _bucket_spans(rows, window), _SPANS
-    )
+    texts, found = corpus.identified_texts().sortWithinPartitions(*ROW_KEY), []
+    for wave in plan_waves(buckets, corpus.text_bytes, waves):
+        super_kmers = texts.mapInArrow(_Partitioner(window, wave, common).send, _SUPER_KMERS)
+        filled = wave.grouped(super_kmers, "bucket")
+        spans = filled.applyInArrow(lambda rows: _bucket_spans(rows, window), _SPANS)
+        found.append(settle(spans, "spans"))
+
+    pending = stacked(found).where("words IS NOT NULL")
+    holders = pending.groupBy("words").agg(F.min("row_id").alias("first_id"))
+    repeats = split_join(pending, holders, ["words"]).where("row_id > first_id").drop("first_id")
+    return stacked(found).where("words IS NULL").unionByName(repeats).drop("words")
 
 
 def _without_spans(all_words: Column) -> Column:
@@ -172,17 +204,20 @@ def _without_spans(all_words: Column) -> Column:
     )
 
 
-def dedup_substrings(docs: DataFrame, window: int = 13, bucket_bytes: int = 3 << 20) -> DataFrame:
+def dedup_substrings(
+    docs: DataFrame, window: int = 13, bucket_bytes: int = 3 << 20, waves: int = 2
+) -> DataFrame:
     """Rewrite ``text`` without the words of any window that a smaller ``doc_id`` also holds.
 
     Windows are judged on the input, and the remaining words are joined by single spaces. Adds
     ``n_words``, ``n_removed`` and ``kept_runs``, the runs ``(start, length)`` of remaining words.
     Null text has no words and comes back empty. Rows that share an id do not take words from each
-    other, and rows without an id neither lose nor take any.
+    other, and rows without an id neither lose nor take any. A text is cut up whole by one worker,
+    which needs about thirty times its size.
     """
     corpus = Corpus(docs)
     spans = (
-        repeated_spans(corpus, window, bucket_bytes)
+        repeated_spans(corpus, window, bucket_bytes, waves)
         .groupBy(*ROW_KEY)
         .agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("spans"))
     )

@@ -1,11 +1,12 @@
 """Line and substring deduplication equal their brute-force versions."""
 
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from taxolink.llm import substring_dedup
+from taxolink.llm import chunks, substring_dedup, waves
 from taxolink.llm.corpus import Corpus
 from taxolink.llm.line_dedup import dedup_lines, keep_bitmaps
 from taxolink.llm.substring_dedup import dedup_substrings
@@ -66,8 +67,8 @@ def test_texts_that_are_partitioned_by_id_are_not_shuffled_again(spark, capsys):
     assert texts_side.count("Exchange") == texts_side.count("REPARTITION_BY_NUM") == 1
 
 
-@pytest.mark.parametrize("window", [1, 4, 13])
-def test_substrings_equal_brute_force(spark, window):
+@pytest.mark.parametrize(("window", "wave_count"), [(1, 2), (4, 1), (13, 1), (13, 3)])
+def test_substrings_equal_brute_force(spark, window, wave_count):
     def windows(text):
         own = words(text)
         return [tuple(own[at : at + window]) for at in range(len(own) - window + 1)]
@@ -79,7 +80,8 @@ def test_substrings_equal_brute_force(spark, window):
         removed = {at + step for at in repeated for step in range(window)}
         kept = [word for at, word in enumerate(words(text)) if at not in removed]
         expected.append((doc_id, " ".join(kept), len(words(text)), len(removed)))
-    result = dedup_substrings(frame(spark, rows), window, bucket_bytes=15_000)
+    with mock.patch.object(waves, "_LEAST_WAVE_BYTES", 1):
+        result = dedup_substrings(frame(spark, rows), window, 15_000, wave_count)
     assert tuples(result, "doc_id", "text", "n_words", "n_removed") == sorted_rows(expected)
     assert_extras_survive(result)
 
@@ -94,7 +96,7 @@ def test_copies_of_a_passage_carry_its_words_once_and_spread_over_buckets():
     def shipped(copies):
         text = " ".join(f"word{n}" for n in range(100))
         batch = {"row_id": range(copies), "row_tag": [0] * copies, "text": [text] * copies}
-        partitioner = substring_dedup._Partitioner(13, 50, np.zeros(0, np.uint64))
+        partitioner = substring_dedup._Partitioner(13, waves.Wave(50), np.zeros(0, np.uint64))
         (rows,) = partitioner.send([pa.record_batch(batch)])
         return rows["text"].total_values_length, np.bincount(rows["bucket"])
 
@@ -103,6 +105,15 @@ def test_copies_of_a_passage_carry_its_words_once_and_spread_over_buckets():
     assert max(entries) < 2 * sum(entries) / 50
 
 
+def test_a_passage_that_every_chunk_holds_loads_no_bucket_more_than_the_others():
+    text = " ".join(f"word{n}" for n in range(30))
+    common = substring_dedup._phrases(chunks.split_words(pa.array([text])), 13)
+    batches = (pa.record_batch({"row_id": [n], "row_tag": [0], "text": [text]}) for n in range(600))
+    sent = substring_dedup._Partitioner(13, waves.Wave(50), common).send(batches)
+    entries = np.bincount(pa.Table.from_batches(sent)["bucket"])
+    assert max(entries) < 2 * sum(entries) / 50
+
+
 @pytest.mark.parametrize("operator", [dedup_lines, dedup_substrings])
 def test_an_empty_table_stays_empty(spark, operator):
     assert operator(frame(spark, [])).collect() == []
