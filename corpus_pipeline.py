@@ -1,13 +1,16 @@
 """Turn raw documents into packed training sequences.
 
 Every stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
-the last return the columns of ``documents``.
+the last return the columns of ``documents``, with any further ones, whatever their names. An empty
+table gives an empty result, and texts of any length are read whole.
 """
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxolink.llm.columns import WORD
+from taxolink.llm.columns import WORD, or_empty
 from taxolink.llm.language import UNDETERMINED, fit_language_model, identify_language
 from taxolink.llm.line_dedup import dedup_lines
 from taxolink.llm.mixing import MixSettings, mix_sources
@@ -17,7 +20,11 @@ from taxolink.llm.plans import END_ID, default_tokenizer
 from taxolink.runtime import write_through
 from taxolink.sources.tables import Tables
 
+_log = logging.getLogger(__name__)
+
 MIN_LANGUAGE_SCORE = 0.5
+# What is left of a near copy once its shared lines are gone no longer resembles its original.
+MIN_SHARE_LEFT = 0.2
 # Repeats would undo the deduplication, so large sources are thinned and none is read twice.
 MIXTURE = MixSettings(max_epochs=1.0, budget=0.8)
 
@@ -36,31 +43,57 @@ def _restored(result: DataFrame, docs: DataFrame, **changed: Column) -> DataFram
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents for which no language is likelier than all the others together."""
-    identified = identify_language(_shielded(docs), fit_language_model(docs))
+    """Drop the documents for which no language is likelier than all the others together.
+
+    Null and letterless texts go, a tie between two languages stays, and repeated rows fare alike.
+    Rows without a ``lang`` are judged but not learned from. If no row with a letter has one, no
+    language can be ruled out: a warning is logged and every text with a letter stays.
+    """
+    model = fit_language_model(docs)
+    if not model.parsers:
+        _log.warning("no text is labelled with a language, so only letterless texts are dropped")
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     known = (F.col("lang_pred") != UNDETERMINED) & (F.col("lang_score") >= MIN_LANGUAGE_SCORE)
-    return _restored(identified.where(known), docs)
+    return _restored(identify_language(_shielded(docs), model).where(known), docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each repeated line only in its first document; one left without a word goes too."""
-    rewritten = dedup_lines(_shielded(docs))
-    emptied = (F.col("n_dropped") > 0) & ~F.col("text").rlike(WORD)
-    return _restored(rewritten.where(~emptied), docs, n_chars=F.length("text").cast("long"))
+    """Leave each repeated line only in its first document, and count ``n_chars`` anew.
+
+    A document that this leaves without a word, or with under a fifth of its bytes, goes too. Null
+    text comes back empty. Repeated rows fare alike and take no lines from each other, and rows
+    without an id neither lose nor take any.
+    """
+    rewritten = dedup_lines(_shielded(docs).withColumn("size", F.octet_length(or_empty("text"))))
+    stub = (F.octet_length("text") < MIN_SHARE_LEFT * F.col("size")) | ~F.col("text").rlike(WORD)
+    kept = rewritten.where((F.col("n_dropped") == 0) | ~stub)
+    return _restored(kept, docs, n_chars=F.length("text").cast("long"))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents whose five-word shingles are 0.8 alike."""
+    """Keep the smallest id of each group of documents whose five-word shingles are 0.8 alike.
+
+    Of rows that share that id, the one with the least text stays. Null and wordless texts are
+    linked with nothing, and rows without an id all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw four fifths of the tokens, as evenly over the sources as their sizes allow."""
+    """Draw four fifths of the tokens, as evenly over the sources as their sizes allow.
+
+    Null is a source like any other, and null or empty text is one token. Documents are drawn whole
+    in a hashed order, repeated rows together, and a source meets its quota to the nearest one.
+    """
     return _restored(mix_sources(_shielded(docs), MIXTURE), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and return their pieces in sequences of 4,096 ids."""
+    """Tokenize the documents and return their pieces in sequences of 4,096 ids.
+
+    Every row is packed, repeated ones and those without an id too. Null or empty text is the end
+    id alone, and a long text is cut over as many sequences as it needs.
+    """
     return pack_documents(docs, default_tokenizer(), END_ID)
 
 
