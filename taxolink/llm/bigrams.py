@@ -1,4 +1,4 @@
-"""Deal a corpus's bigrams out to shards of even size, and read a shard's share back.
+"""Deal a corpus's bigrams out to shards of even size, and count each shard's share.
 
 A bigram goes to the shard of its context, so that most restaurants lie whole in one shard. A common
 context is spread by its following words instead. For a common bigram only counts go to its shard,
@@ -7,6 +7,7 @@ and its occurrences are left with a shard chosen by document.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,15 +16,19 @@ import xxhash
 
 from taxolink.llm import chunks
 from taxolink.llm.corpus import ROW_KEY
-from taxolink.llm.routes import flattened
+from taxolink.llm.waves import Wave
 
 # No word holds a space. The mark ends every text and is the context of its first word.
 BOUNDARY = np.uint64(xxhash.xxh3_64_intdigest(b" "))
-# A chunk's share for one shard: its distinct bigrams with their training ``customers``, and the
-# ``occurrences`` to score as indexes into them, in runs of ``lengths`` for each document.
-_ARRAYS = dict.fromkeys(["context", "token", "customers", *ROW_KEY], "long")
-_ARRAYS |= dict.fromkeys(["lengths", "occurrences"], "int")
-BIGRAMS = ", ".join(["address int", *(f"{name} array<{kind}>" for name, kind in _ARRAYS.items())])
+# Distinct bigrams with their training ``customers``, and the ``occurrences`` to score as indexes
+# into them, in runs of ``lengths`` for each document: first of one chunk, then of a whole shard.
+_RUNS = "row_id array<long>, row_tag array<long>, lengths array<int>, occurrences array<int>"
+_DISHES = (
+    "{0}words array<long>, {0}contexts array<int>, {0}tokens array<int>, {0}customers array<long>"
+)
+SHARES = f"shard int, context array<long>, token array<long>, customers array<long>, {_RUNS}"
+SHARDS = f"shard int, {_DISHES.format('')}, {_DISHES.format('shared_')}, common array<int>, {_RUNS}"
+_SHARE_NAMES = ["shard", "context", "token", "customers", *ROW_KEY, "lengths", "occurrences"]
 _CHUNK_BYTES = 6 << 20
 
 
@@ -48,13 +53,13 @@ def words_and_pairs(texts: pa.Array) -> np.ndarray:
 
 @dataclass(frozen=True, eq=False)
 class Dealer:
-    """The rule that sends bigrams to shards, given the hashes of ``common`` words and pairs."""
+    """Sends bigrams to the shards of a wave, given the hashes of ``common`` words and pairs."""
 
-    shards: int
+    wave: Wave
     common: np.ndarray
 
     def _shard(self, hashes: np.ndarray) -> np.ndarray:
-        return (hashes % np.uint64(self.shards)).astype(np.int32)
+        return (hashes % np.uint64(self.wave.groups)).astype(np.int32)
 
     def _shares(self, chunk: pa.RecordBatch) -> Iterator[tuple]:
         hashes, tokens, counts = tokenize(chunk["text"])
@@ -81,6 +86,8 @@ class Dealer:
         bigrams = contexts.astype(np.int64) * len(hashes) + tokens
         bigrams = np.append(bigrams, bigrams[tallies])
         for shard, own in chunks.groups(shards):
+            if not self.wave.holds(shard):
+                continue
             distinct, indexes = chunks.factorize(bigrams[own])
             scored = own < len(tokens)
             documents, lengths = np.unique(rows[own[scored]], return_counts=True)
@@ -95,41 +102,73 @@ class Dealer:
             )
 
     def send(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The rows of ``BIGRAMS`` of texts, of which so many ``copies`` are for training."""
+        """The non-empty ``SHARES`` of texts, of which so many ``copies`` are for training."""
         for chunk in chunks.row_chunks(batches, _CHUNK_BYTES):
-            shards, *columns = zip(*self._shares(chunk))
-            arrays = [chunks.as_lists(np.concatenate(own), list(map(len, own))) for own in columns]
-            yield pa.record_batch([pa.array(shards, pa.int32()), *arrays], ["address", *_ARRAYS])
-
-
-class Bigrams:
-    """What reached one shard. Its distinct bigrams do not depend on the order of arrival.
-
-    ``context`` and ``token`` index ``context_hashes`` and ``token_hashes`` for each distinct
-    bigram, ``customers`` is its training count here, and ``parked`` lists the common ones.
-    ``occurrences`` indexes the bigrams, in runs of ``lengths`` for the rows ``ids`` and ``tags``.
-    """
-
-    def __init__(self, rows: pa.Table, common: np.ndarray):
-        records = {name: flattened(rows, name) for name in _ARRAYS}
-        self.context_hashes, contexts = chunks.factorize(records["context"].view(np.uint64))
-        self.token_hashes, tokens = chunks.factorize(records["token"].view(np.uint64))
-        width = len(self.token_hashes).bit_length()
-        pairs, indexes = chunks.factorize(contexts.astype(np.int64) << width | tokens)
-        self.context, self.token = pairs >> width, pairs & ((1 << width) - 1)
-        self.customers = np.bincount(indexes, records["customers"]).astype(np.int64)
-
-        kinds, uses = (pc.list_value_length(rows[n]).to_numpy() for n in ("token", "occurrences"))
-        offsets = np.repeat(chunks.starts_of(kinds), uses)
-        self.occurrences = indexes[records["occurrences"] + offsets]
-        self.ids, self.tags, self.lengths = (records[name] for name in (*ROW_KEY, "lengths"))
-
-        self.spread = chunks.is_among(self.context_hashes, common)
-        both = np.flatnonzero(
-            self.spread[self.context] & chunks.is_among(self.token_hashes, common)[self.token]
+            if shares := list(self._shares(chunk)):
+                shards, *columns = zip(*shares)
+                lists = (chunks.as_lists(np.concatenate(own), [*map(len, own)]) for own in columns)
+                yield pa.record_batch([pa.array(shards, pa.int32()), *lists], _SHARE_NAMES)
+
+    def count(self, shares: pa.Table) -> pa.Table:
+        """Merge a shard's shares into its row of ``SHARDS``, in an order of bigrams of its own."""
+        sent = {name: chunks.flattened(shares, name) for name in _SHARE_NAMES[1:]}
+        encoded = pa.array(np.append(sent.pop("context"), sent.pop("token"))).dictionary_encode()
+        words, ranks = np.unique(encoded.dictionary, return_inverse=True)
+        contexts, tokens = ranks[encoded.indices].reshape(2, -1)
+        pairs, indexes = chunks.factorize(contexts * len(words) + tokens)
+        customers = np.bincount(indexes, sent.pop("customers")).astype(np.int64)
+        dishes = Dishes(words, *np.int32(np.divmod(pairs, len(words))), customers)
+
+        is_common = chunks.is_among(words.view(np.uint64), self.common)
+        both = np.flatnonzero(is_common[dishes.contexts] & is_common[dishes.tokens])
+        common = np.int32(both[chunks.is_among(dishes.hashes(both), self.common)])
+        shared = dishes.only(dishes.shared(common))._asdict()
+
+        kinds, uses = (pc.list_value_length(shares[n]).to_numpy() for n in ("token", "occurrences"))
+        sent["occurrences"] = indexes[sent["occurrences"] + chunks.starts_of(kinds).repeat(uses)]
+        return shard_row(
+            shares,
+            **dishes._asdict(),
+            **{f"shared_{name}": values for name, values in shared.items()},
+            common=common,
+            **sent,
         )
-        hashes = pair_hashes(
-            self.context_hashes[self.context[both]], self.token_hashes[self.token[both]]
-        )
-        is_parked = chunks.is_among(hashes, common)
-        self.parked, self.parked_hashes = both[is_parked], hashes[is_parked]
+
+
+def shard_row(rows: pa.Table, **arrays: np.ndarray) -> pa.Table:
+    """One row with the ``shard`` that some rows belong to, and arrays."""
+    lists = {name: chunks.as_lists(values, [len(values)]) for name, values in arrays.items()}
+    return pa.table({"shard": rows["shard"][:1]} | lists)
+
+
+class Dishes(NamedTuple):
+    """Distinct bigrams, as indexes into the hashes of their ``words``, and their training counts."""
+
+    words: np.ndarray
+    contexts: np.ndarray
+    tokens: np.ndarray
+    customers: np.ndarray
+
+    @classmethod
+    def read(cls, shard: pa.Table, prefix: str = "") -> "Dishes":
+        """All bigrams of a stored shard, or with the prefix ``shared_`` its :meth:`shared` ones."""
+        return cls(*(chunks.flattened(shard, prefix + name) for name in cls._fields))
+
+    def hashes(self, which: np.ndarray | slice) -> np.ndarray:
+        """The hashes of some of the bigrams."""
+        words = self.words.view(np.uint64)
+        return pair_hashes(words[self.contexts[which]], words[self.tokens[which]])
+
+    def shared(self, common: np.ndarray) -> np.ndarray:
+        """The bigrams that several customers share, or whose count other shards need.
+
+        Only these are seated, as a lone customer always has a table to itself.
+        """
+        wanted = self.customers > 1
+        wanted[common] = self.customers[common] > 0
+        return np.flatnonzero(wanted)
+
+    def only(self, which: np.ndarray) -> "Dishes":
+        """Some of the bigrams, without the words that they do not use."""
+        used, indexes = chunks.factorize(np.append(self.contexts[which], self.tokens[which]))
+        return Dishes(self.words[used], *indexes.reshape(2, -1), self.customers[which])

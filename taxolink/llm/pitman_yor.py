@@ -5,271 +5,307 @@ its tables sends a customer to a parent restaurant that all contexts share, and
 draw from the known words and one unknown alike. Several Gibbs chains sample the seating, and a
 token's probability is the mean of their predictive probabilities.
 
-No part of the model is broadcast or collected. *Shards* hold the bigrams and reseat them against
-the counts that the other shards last reported (after Newman et al., JMLR 2009). *Ledgers* hold the
-vocabulary: they add up the reports, reseat the parent and answer. The whole fit is one Spark plan
-that reads one shuffle of the bigrams in every pass, and each draw is seeded, so lost tasks repeat
-exactly. Words are told apart by 64-bit hashes.
+The bigrams are counted once into stored *shards*, and the words are a table. Given two numbers per
+word, its restaurant's vigour and its probability in the parent, all bigrams are independent. So a
+sweep joins those numbers to the shards, reseats every shard, sums the tables by word, and reseats
+the parent. Only a few totals and the bounded list of common bigrams reach Spark's driver. Every
+draw is seeded, so lost tasks repeat exactly. Words are told apart by 64-bit hashes.
 """
 
-from collections.abc import Iterable
-from dataclasses import dataclass, field
+import functools
+from collections.abc import Iterator
+from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from taxolink.llm import chunks
-from taxolink.llm.bigrams import BIGRAMS, Bigrams, Dealer, words_and_pairs
+from taxolink.llm.bigrams import SHARDS, SHARES, Dealer, Dishes, shard_row, words_and_pairs
 from taxolink.llm.corpus import ROW_KEY, Corpus
-from taxolink.llm.routes import Delivery, Route, in_turn
 from taxolink.llm.seating import TableSampler
-from taxolink.runtime import task_count
-
-_SCORES = (
-    "row_id long, row_tag long, n_tokens long, n_known long, train_tokens long,"
-    " base_score double, score double"
-)
-# The two lowest bits of a ledger's key say what it counts. Keys of the last kind belong to one
-# shard each, and only carry its seating over to the next pass.
-_TOKEN, _CONTEXT, _PAIR, _SEATING = range(4)
+from taxolink.llm.waves import Wave, plan_waves, settle, stacked
+
+_SUMMED = ["tokens", "unknown", "base", "model"]
+_SUMS = ", ".join(f"{name} long" for name in (*ROW_KEY, *_SUMMED))
+# What a shard found out about the documents of one part of the corpus.
+_PARTIAL_SUMS = ", ".join(["part int", *(f"{name} array<long>" for name in (*ROW_KEY, *_SUMMED))])
 # Log-probabilities are summed as whole multiples of these units, so their order cannot matter.
 _BASE_UNIT, _SCORE_UNIT = 2.0**-32, 2.0**-20
-_SHARDS_PER_LEDGER = 2
+_LEAST_SHARDS = 8
 
 
 @dataclass(frozen=True)
 class PitmanYorSettings:
     """The two levels' priors, and the effort spent on sampling.
 
-    Each of ``chains`` chains makes ``passes`` passes, of ``sweeps`` sweeps between two exchanges of
-    counts. There is a shard for every ``shard_bytes`` of text.
+    Each of ``chains`` chains makes ``sweeps`` sweeps. There is a shard for every ``shard_bytes`` of
+    text, and the shards are filled and scored in up to so many ``waves``.
     """
 
     contexts: TableSampler = field(default_factory=lambda: TableSampler(0.85, 50.0))
     parent: TableSampler = field(default_factory=lambda: TableSampler(0.7, 1.0))
     chains: int = 3
-    passes: int = 2
     sweeps: int = 3
-    shard_bytes: int = 8 << 20
+    shard_bytes: int = 16 << 20
+    waves: int = 3
     seed: int = 0
 
+    def each(self, *patterns: str) -> list[str]:
+        """Names or expressions once for every chain, whose number replaces ``#``."""
+        return [own.replace("#", str(chain)) for own in patterns for chain in range(self.chains)]
+
 
 class _Totals(NamedTuple):
-    """Counts over the whole corpus; the parent's have an entry for each chain."""
+    """Counts over the whole corpus; the parent's have a row for each chain."""
 
     tokens: int
     words: int
     parent_customers: np.ndarray
     parent_tables: np.ndarray
 
-    @classmethod
-    def of(cls, flat: np.ndarray) -> "_Totals":
-        return cls(flat[0], flat[1], *flat[2:].reshape(2, -1, 1))
 
+def _matrix(rows: pa.Table, names: list[str]) -> np.ndarray:
+    return np.array([rows[name].to_numpy() for name in names])
+
+
+def _by_place(answers: pa.Table, names: list[str], words: int) -> np.ndarray:
+    """Columns of answers in the order of a shard's words, zero for the words never seen."""
+    values = np.zeros((len(names), words))
+    values[:, answers["place"].to_numpy()] = _matrix(answers, names)
+    return values
+
+
+@dataclass(frozen=True, eq=False)
+class _Sweep:
+    """What tasks do in a sweep, given the totals before it. Sweep 0 only guesses a seating."""
+
+    settings: PitmanYorSettings
+    common: np.ndarray
+    parts: int
+    number: int
+    totals: _Totals | None
+
+    def _random(self, level: int, group: pa.Scalar) -> np.random.Generator:
+        return np.random.default_rng([self.settings.seed, self.number, level, group.as_py()])
+
+    def _in_parent(self, masses: np.ndarray) -> np.ndarray:
+        uniform = 1 / (self.totals.words + 1)
+        return self.settings.parent.predictive(masses, 0, *self.totals[2:], uniform)
+
+    @property
+    def seating_schema(self) -> str:
+        sums = self.settings.each("as_context# array<long>", "as_token# array<long>")
+        masses = "masses array<double>, common_hashes array<long>, common_masses array<double>"
+        return f"shard int, words array<long>, {', '.join(sums)}, {masses}"
+
+    def _seating(self, shard: pa.Table, dishes: Dishes, tables: np.ndarray) -> pa.Table:
+        """Per word and role the customers beyond their tables, and per bigram its mean own mass."""
+        sums = (
+            np.bincount(words, sharing, len(dishes.words)).astype(np.int64)
+            for words in (dishes.contexts, dishes.tokens)
+            for sharing in dishes.customers - tables
+        )
+        masses = dishes.customers - self.settings.contexts.discount * tables.mean(axis=0)
+        hashes = dishes.hashes(slice(None))
+        is_common = chunks.is_among(hashes, self.common)
+        return shard_row(
+            shard,
+            words=dishes.words,
+            **dict(zip(self.settings.each("as_context#", "as_token#"), sums)),
+            masses=masses,
+            common_hashes=hashes[is_common].view(np.int64),
+            common_masses=masses[is_common],
+        )
+
+    def guess_contexts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Seat each shard's bigrams at about as many tables as the prior expects."""
+        for shard in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+            dishes = Dishes.read(shard, "shared_")
+            tables = np.ceil(dishes.customers**self.settings.contexts.discount)
+            chains = np.tile(tables, (self.settings.chains, 1))
+            yield from self._seating(shard, dishes, chains).to_batches()
+
+    def reseat_contexts(self, shard: pa.Table, answers: pa.Table) -> pa.Table:
+        """Draw the tables of a shard's bigrams."""
+        dishes, each = Dishes.read(shard, "shared_"), self.settings.each
+        vigours = _by_place(answers, each("vigour#"), len(dishes.words))
+        in_parent = self._in_parent(_by_place(answers, each("drawn_mass#"), len(dishes.words)))
+        weights = vigours[:, dishes.contexts] * in_parent[:, dishes.tokens]
+        random = self._random(0, shard["shard"][0])
+        tables = self.settings.contexts.draw(dishes.customers, weights, random)
+        return self._seating(shard, dishes, tables)
+
+    @property
+    def vocabulary_schema(self) -> str:
+        counts = self.settings.each("tables# long", "sent_up# long", "parent_tables# long")
+        draws = self.settings.each("vigour# float", "drawn_mass# float")
+        return ", ".join(["word long", "count long", *counts, *draws])
+
+    def reseat_parent(self, words: pa.Table) -> pa.Table:
+        """Draw some words' tables in the parent, and what the next sweep needs to know of them."""
+        settings, each, words = self.settings, self.settings.each, words.sort_by("word")
+        counts, random = words["count"].to_numpy(), self._random(1, words["part"][0])
+        tables, sent_up = (counts - _matrix(words, each(n)) for n in ("as_context#", "as_token#"))
+        parent_tables = np.ones_like(sent_up)
+        if self.number:
+            in_every_task = np.random.default_rng([settings.seed, self.number, 2])
+            vigours = settings.parent.vigour(self.totals.parent_tables, in_every_task)
+            for drawn, customers, vigour in zip(parent_tables, sent_up, vigours):
+                weights = np.full((1, len(words)), vigour / (self.totals.words + 1))
+                (drawn[:],) = settings.parent.draw(customers, weights, random)
+        vigours = np.float32(settings.contexts.vigour(tables, random))
+        masses = np.float32(random.gamma(sent_up - settings.parent.discount * parent_tables))
+        names = each("tables#", "sent_up#", "parent_tables#", "vigour#", "drawn_mass#")
+        columns = [words["word"], counts, *tables, *sent_up, *parent_tables, *vigours, *masses]
+        return pa.table(columns, ["word", "count", *names])
+
+    def _own_masses(self, shard: pa.Table, dishes: Dishes, of_common: pa.Table) -> np.ndarray:
+        """Each bigram's customers less the discount on its tables, averaged over the chains."""
+        common = chunks.flattened(shard, "common")
+        masses = dishes.customers * (1 - self.settings.contexts.discount)
+        masses[dishes.shared(common)] = chunks.flattened(shard, "masses")
+        rows = pc.index_in(dishes.hashes(common).view(np.int64), of_common["common_hashes"])
+        masses[common] = of_common["common_masses"].take(rows).fill_null(0)
+        return masses
+
+    def score(self, of_common: pa.Table, shard: pa.Table, answers: pa.Table) -> pa.Table:
+        """Each document's sums over those of its tokens that lie in a shard."""
+        dishes, each, totals = Dishes.read(shard), self.settings.each, self.totals
+        (counts,) = _by_place(answers, ["count"], len(dishes.words))
+        tables = _by_place(answers, each("tables#"), len(counts))
+        in_parent = self._in_parent(_by_place(answers, each("mass#"), len(counts)))
+        own, customers = self._own_masses(shard, dishes, of_common), counts[dishes.contexts]
+        predictive = functools.partial(self.settings.contexts.predictive, own, 0, customers)
+        chances = sum(
+            predictive(own_tables[dishes.contexts], own_parent[dishes.tokens])
+            for own_tables, own_parent in zip(tables, in_parent)
+        )
+        base = np.log10((counts + 1) / (totals.tokens + totals.words + 1))
+        per_bigram = {
+            "unknown": (counts == 0)[dishes.tokens],
+            "base": np.rint(-base / _BASE_UNIT)[dishes.tokens],
+            "model": np.rint(-np.log10(chances / self.settings.chains) / _SCORE_UNIT),
+        }
+        occurrences, lengths = (chunks.flattened(shard, n) for n in ("occurrences", "lengths"))
+        sums = {
+            name: np.add.reduceat(values.astype(np.int64)[occurrences], chunks.starts_of(lengths))
+            for name, values in per_bigram.items()
+        }
+        keys = {name: chunks.flattened(shard, name) for name in ROW_KEY}
+        owners = np.int32(chunks.scramble(keys["row_id"]) % self.parts)
+        order = np.argsort(owners, stable=True)
+        parts, sizes = np.unique(owners, return_counts=True)
+        columns = keys | {"tokens": np.int64(lengths)} | sums
+        lists = {name: chunks.as_lists(own[order], sizes) for name, own in columns.items()}
+        return pa.table({"part": parts} | lists)
 
-class _Routes:
-    """The traffic of one fit: shards to ledgers and back, scores to collectors."""
 
-    def __init__(self, shards: int, chains: int):
-        ledgers = -(-shards // _SHARDS_PER_LEDGER)
-        self.shards = shards
-        self.counts = ["customers", *(f"sharing{n}" for n in range(chains))]
-        self.parent_tables = [f"parent{n}" for n in range(chains)]
-        self.reports = Route(ledgers, ["key", "shard", "place", *self.counts], np.max)
-        self.answers = Route(shards, ["place", *self.counts, *self.parent_tables], np.sum)
-        self.scores = Route(ledgers, [*ROW_KEY, "tokens", "unknown", "base", "model"], np.max)
+def _add_up(partial_sums: pa.Table) -> pa.Table:
+    flat = pa.table({name: chunks.flattened(partial_sums, name) for name in (*ROW_KEY, *_SUMMED)})
+    summed = flat.group_by(ROW_KEY, use_threads=False).aggregate([(n, "sum") for n in _SUMMED])
+    return summed.rename_columns(flat.column_names)
 
 
-def _sums(indexes: np.ndarray, rows: Iterable[np.ndarray], size: int) -> np.ndarray:
-    return np.array([np.bincount(indexes, row, size) for row in rows], np.int64)
+def _word_counts(shards: DataFrame) -> DataFrame:
+    """Each training word's ``count``. A word is a context as often as it is a token."""
 
+    def of_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+            words, contexts, customers = (column.flatten().to_numpy() for column in shard.columns)
+            counts = np.bincount(contexts, customers, len(words)).astype(np.int64)
+            yield pa.record_batch({"word": words, "count": counts}).filter(counts > 0)
 
-class _Shard:
-    """A shard's bigrams with their seating, and the rest of the corpus as last heard of.
+    read = shards.select("words", "contexts", "customers")
+    counted = read.mapInArrow(of_contexts, "word long, count long")
+    return settle(counted.groupBy("word").agg(F.sum("count").alias("count")), "word_counts")
 
-    Counts are matrices whose first row holds customers and whose others hold each chain's tables.
+
+def _with_answers(
+    wave: Wave, shards: DataFrame, words: str, vocabulary: DataFrame
+) -> PandasCogroupedOps:
+    """Each shard with the vocabulary's columns for every ``place`` in its list of ``words``.
+
+    A shard asks for a word once, so no word has more rows than there are shards.
+    """
+    asked = shards.select("shard", F.posexplode(words).alias("place", "word"))
+    answers = asked.join(vocabulary, "word").drop("word")
+    return wave.grouped(shards, "shard").cogroup(wave.grouped(answers, "shard"))
+
+
+class _Chains:
+    """The state of the sampler: the shards' ``seating``, the ``vocabulary`` and the next ``sweep``.
+
+    A word that occurs once has one table on either level, and is left out until the end.
     """
 
     def __init__(
-        self, sent: pa.Table, common: np.ndarray, settings: PitmanYorSettings, routes: _Routes
+        self, shards: DataFrame, count: int, common: np.ndarray, settings: PitmanYorSettings
     ):
-        self.address, self.settings, self.routes = sent["address"][0].as_py(), settings, routes
-        self.bigrams = bigrams = Bigrams(sent, common)
-        # A lone customer always has a table to itself, so only shared dishes need seating.
-        self.free = np.flatnonzero(bigrams.customers > 1)
-        first_guess = np.ceil(bigrams.customers[self.free] ** settings.contexts.discount)
-        self.tables = np.tile(first_guess.astype(np.int64), (settings.chains, 1))
-        # For tokens and for contexts: where the free bigrams belong, and all customers there.
-        self.sides = []
-        for indexes, hashes in (
-            (bigrams.token, bigrams.token_hashes),
-            (bigrams.context, bigrams.context_hashes),
-        ):
-            customers = _sums(indexes, [bigrams.customers], len(hashes))
-            self.sides.append((indexes[self.free], customers))
-        hashes = [
-            bigrams.token_hashes,
-            bigrams.context_hashes[bigrams.spread],
-            bigrams.parked_hashes,
-        ]
-        self.keys = np.concatenate([own >> 2 << 2 | kind for kind, own in enumerate(hashes)])
-        self.kinds = np.cumsum([len(own) for own in hashes[:-1]])
-        self.elsewhere = np.zeros((1 + settings.chains, len(self.keys)), np.int64)
-        self.parent_tables = np.ones((settings.chains, self.kinds[0]), np.int64)
-        self.totals = np.zeros(2 + 2 * settings.chains, np.int64)
-
-    def _side_counts(self, side: int) -> np.ndarray:
-        indexes, customers = self.sides[side]
-        sharing = self.bigrams.customers[self.free] - self.tables
-        return np.vstack([customers, customers - _sums(indexes, sharing, customers.shape[1])])
-
-    def _pair_tables(self, chain: int) -> np.ndarray:
-        tables = self.bigrams.customers.copy()
-        tables[self.free] = self.tables[chain]
-        return tables
-
-    def _own_counts(self) -> np.ndarray:
-        """This shard's part of the counts under its keys."""
-        bigrams, chains = self.bigrams, range(self.settings.chains)
-        rows = bigrams.customers, *map(self._pair_tables, chains)
-        pairs = [row[bigrams.parked] for row in rows]
-        contexts = self._side_counts(_CONTEXT)[:, bigrams.spread]
-        return np.hstack([self._side_counts(_TOKEN), contexts, pairs])
-
-    def _all_keys(self) -> tuple[np.ndarray, np.ndarray]:
-        """The keys of the counts and of the seating, sorted, and where each stood before."""
-        first = np.uint64(self.address * (2**62 // self.routes.shards))
-        seats = (first + np.arange(len(self.free), dtype=np.uint64)) << 2 | _SEATING
-        keys = np.append(self.keys, seats)
-        order = np.argsort(keys, kind="stable")
-        return keys[order], order
-
-    def report(self) -> pa.Table:
-        """Tell the ledgers, each of which has a range of keys, the counts under them."""
-        route, (keys, order) = self.routes.reports, self._all_keys()
-        seating = np.vstack([self.bigrams.customers[self.free], self.tables])
-        counts = _as_differences(np.hstack([self._own_counts(), seating])[:, order])
-        columns = keys, np.full(len(keys), self.address), np.arange(len(keys)), *counts
-        ledgers = (keys >> 2) // np.uint64(2**62 // route.addresses + 1)
-        return route.send(ledgers, columns, self.totals)
-
-    def listen(self, sent: pa.Table) -> None:
-        """Take up the seating and the corpus-wide counts from the ledgers' answers."""
-        answers, self.totals = self.routes.answers.receive(sent)
-        heard = np.empty_like(answers["place"])
-        heard[self._all_keys()[1][answers["place"]]] = np.arange(len(heard))
-        counts = _as_differences(np.array([answers[name][heard] for name in self.routes.counts]))
-        self.tables = counts[1:, len(self.keys) :]
-        self.elsewhere = counts[:, : len(self.keys)] - self._own_counts()
-        words = heard[: self.kinds[0]]
-        self.parent_tables = np.array([answers[name][words] for name in self.routes.parent_tables])
-
-    def _corpus_counts(self) -> tuple[np.ndarray, np.ndarray]:
-        """The counts of this shard's tokens and contexts over the whole corpus."""
-        of_tokens, of_contexts, _ = np.split(self.elsewhere, self.kinds, axis=1)
-        contexts = self._side_counts(_CONTEXT)
-        contexts[:, self.bigrams.spread] += of_contexts
-        return self._side_counts(_TOKEN) + of_tokens, contexts
-
-    def sweep(self, random: np.random.Generator) -> None:
-        """Draw the parent's dish probabilities and the restaurants' vigours, then reseat all."""
-        contexts, parent = self.settings.contexts, self.settings.parent
-        totals, (of_tokens, of_contexts) = _Totals.of(self.totals), self._corpus_counts()
-        tokens, token_at = chunks.factorize(self.sides[_TOKEN][0])
-        rooms, room_at = chunks.factorize(self.sides[_CONTEXT][0])
-        sent_up = of_tokens[1:, tokens]
-        tables = np.minimum(self.parent_tables[:, tokens], sent_up)
-        masses = random.gamma(sent_up - parent.discount * tables)
-        dishes = parent.predictive(masses, 0, *totals[2:], 1 / (totals.words + 1))
-        weights = contexts.vigour(of_contexts[1:, rooms], random)[:, room_at] * dishes[:, token_at]
-        self.tables = contexts.draw(self.bigrams.customers[self.free], weights, random)
-
-    def _probabilities(self, of_tokens: np.ndarray, of_contexts: np.ndarray) -> np.ndarray:
-        """Each bigram's predictive probability, averaged over the chains."""
-        bigrams, settings, totals = self.bigrams, self.settings, _Totals.of(self.totals)
-        dishes = settings.parent.predictive(
-            of_tokens[1:], self.parent_tables, *totals[2:], 1 / (totals.words + 1)
+        self.settings, self.all_shards, self.parts = settings, Wave(count), Wave(-(-count // 4))
+        self.shared = shards.select("shard", *(f"shared_{name}" for name in Dishes._fields))
+        self.counts = _word_counts(shards)
+        self.tokens, self.words, self.lone_words = self.counts.selectExpr(
+            "coalesce(sum(count), 0)", "count(*)", "count_if(count = 1)"
+        ).first()
+        self.sweep = _Sweep(settings, common, self.parts.groups, 0, None)
+        self.seating = self.shared.mapInArrow(self.sweep.guess_contexts, self.sweep.seating_schema)
+        self._reseat_parent()
+
+    def _reseat_parent(self) -> None:
+        sweep, roles = self.sweep, self.settings.each("as_context#", "as_token#")
+        words = (
+            self.seating.select(F.inline(F.arrays_zip("words", *roles)))
+            .withColumnRenamed("words", "word")
+            .unionByName(self.counts.where("count > 1"), allowMissingColumns=True)
+            .groupBy("word")
+            .agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ["count", *roles]))
+            .where("count > 1")
+            .withColumn("part", F.pmod("word", self.parts.groups))
         )
-        of_parked = self.elsewhere[:, self.kinds[1] :]
-        customers, mean = bigrams.customers.copy(), 0.0
-        customers[bigrams.parked] += of_parked[0]
-        for chain in range(settings.chains):
-            tables = self._pair_tables(chain)
-            tables[bigrams.parked] += of_parked[1 + chain]
-            room = (of_contexts[row, bigrams.context] for row in (0, 1 + chain))
-            mean += settings.contexts.predictive(
-                customers, tables, *room, dishes[chain, bigrams.token]
-            )
-        return mean / settings.chains
-
-    def score(self) -> pa.Table:
-        """Send each document the sums over those of its tokens that lie in this shard."""
-        bigrams, totals = self.bigrams, _Totals.of(self.totals)
-        of_tokens, of_contexts = self._corpus_counts()
-        base = np.log10((of_tokens[0] + 1) / (totals.tokens + totals.words + 1))
-        model = np.log10(self._probabilities(of_tokens, of_contexts))
-        tokens, starts = bigrams.token[bigrams.occurrences], chunks.starts_of(bigrams.lengths)
-        sums = [
-            np.add.reduceat(values.astype(np.int64)[indexes], starts)
-            for values, indexes in (
-                (of_tokens[0] == 0, tokens),
-                (np.rint(-base / _BASE_UNIT), tokens),
-                (np.rint(-model / _SCORE_UNIT), bigrams.occurrences),
-            )
-        ]
-        route, order = self.routes.scores, np.argsort(bigrams.ids)
-        columns = (own[order] for own in (bigrams.ids, bigrams.tags, bigrams.lengths, *sums))
-        collectors = chunks.scramble(bigrams.ids[order]) % np.uint64(route.addresses)
-        return route.send(collectors, columns, self.totals)
-
-
-def _as_differences(counts: np.ndarray) -> np.ndarray:
-    """Swap tables for the customers beyond them, mostly none, or swap them back."""
-    return np.vstack([counts[:1], counts[0] - counts[1:]])
-
-
-def _settle(sent: pa.Table, settings: PitmanYorSettings, routes: _Routes, step: int) -> pa.Table:
-    """Add up one ledger's reports, reseat its words in the parent, and answer every shard."""
-    ledger, (reports, known) = sent["address"][0].as_py(), routes.reports.receive(sent)
-    distinct, indexes = chunks.factorize(reports["key"])
-    rows = (reports[name] for name in routes.counts)
-    counts = _as_differences(_sums(indexes, rows, len(distinct)))
-
-    known, words = _Totals.of(known), (distinct & 3 == _TOKEN) & (counts[0] > 0)
-    in_every_ledger = np.random.default_rng([settings.seed, step])
-    vigours = settings.parent.vigour(known.parent_tables, in_every_ledger)
-    random = np.random.default_rng([settings.seed, step, 1, ledger])
-    parent_tables = np.zeros_like(counts[1:])
-    for tables, sent_up, vigour in zip(parent_tables, counts[1:, words], vigours):
-        weights = np.full((1, len(sent_up)), vigour / (known.words + 1))
-        tables[words] = settings.parent.draw(sent_up, weights, random)[0] if step else 1
-    own = [counts[0, words].sum(), words.sum(), *counts[1:, words].sum(axis=1)]
-    totals = np.append(own, parent_tables.sum(axis=1))
-
-    columns = (row[indexes] for row in (*_as_differences(counts), *parent_tables))
-    return routes.answers.send(reports["shard"], (reports["place"], *columns), totals)
-
-
-def _collect(scores: Delivery) -> pa.Table:
-    """Add up each document's sums from all shards."""
-    ids, tags, *sums = scores.records.values()
-    order = np.lexsort((tags, ids))
-    firsts = chunks.run_starts(ids[order], tags[order])
-    tokens, unknown, base, model = (np.add.reduceat(own[order], firsts) for own in sums)
-    return pa.table(
-        {
-            "row_id": ids[order[firsts]],
-            "row_tag": tags[order[firsts]],
-            "n_tokens": tokens,
-            "n_known": tokens - unknown,
-            "train_tokens": np.full(len(firsts), _Totals.of(scores.totals).tokens),
-            "base_score": -base * _BASE_UNIT,
-            "score": -model * _SCORE_UNIT,
-        }
-    )
+        reseated = self.parts.grouped(words, "part").applyInArrow(
+            lambda own: sweep.reseat_parent(own), sweep.vocabulary_schema
+        )
+        self.vocabulary = settle(reseated, "vocabulary")
+        sums = self.settings.each("coalesce(sum(sent_up#), 0)", "coalesce(sum(parent_tables#), 0)")
+        in_parent = np.reshape(self.vocabulary.selectExpr(*sums).first()[:], (2, -1, 1))
+        totals = _Totals(self.tokens, self.words, *(in_parent + self.lone_words))
+        self.sweep = replace(sweep, number=sweep.number + 1, totals=totals)
+
+    def advance(self, last: bool) -> None:
+        """Make one sweep. Only the ``last`` seating is needed again, and is stored."""
+        sweep = self.sweep
+        draws = self.vocabulary.select("word", *self.settings.each("vigour#", "drawn_mass#"))
+        together = _with_answers(self.all_shards, self.shared, "shared_words", draws)
+        self.seating = together.applyInArrow(
+            lambda shard, answers: sweep.reseat_contexts(shard, answers), sweep.seating_schema
+        )
+        if last:
+            self.seating = settle(self.seating, "seating", rows_per_file=1)
+        self._reseat_parent()
+
+    def score(self, wave: Wave, shards: DataFrame) -> DataFrame:
+        """Each document's ``_SUMS`` over the shards of one wave."""
+        sweep, each = self.sweep, self.settings.each
+        counts = each("tables#", "sent_up#", "parent_tables#")
+        mass = f"sent_up# - {self.settings.parent.discount}D * parent_tables# AS mass#"
+        vocabulary = (
+            self.vocabulary.select("word", "count", *counts)
+            .union(self.counts.where("count = 1").selectExpr("*", *["1L"] * len(counts)))
+            .selectExpr("word", "count", *each("tables#", mass))
+        )
+        of_common = self.seating.select(F.inline(F.arrays_zip("common_hashes", "common_masses")))
+        of_common = of_common.toArrow()
+        masses = self.seating.where(wave.holds(F.col("shard"))).select("shard", "masses")
+        bigrams = shards.drop(*self.shared.columns[1:])
+        seated = bigrams.unionByName(masses, allowMissingColumns=True)
+        sums = _with_answers(wave, seated, "words", vocabulary).applyInArrow(
+            lambda shard, answers: sweep.score(of_common, shard, answers), _PARTIAL_SUMS
+        )
+        return settle(self.parts.grouped(sums, "part").applyInArrow(_add_up, _SUMS), "scores")
 
 
 def score_texts(
@@ -279,46 +315,36 @@ def score_texts(
 
     Tokens are a text's words, with A to Z in lower case, and one end mark. Adds ``n_tokens``,
     ``n_known`` (those seen in training), ``train_tokens``, ``base_score`` (the log10 probability
-    under add-one unigram counts), ``score`` (that under the model) and ``perplexity``. Null and
-    empty texts are the end mark alone. Repeated rows all count and are all scored, as are rows
-    without an id. Without training rows every token is the unknown word, of probability 1.
+    under add-one unigram counts), ``score`` (that under the model) and ``perplexity``. Scores
+    depend on the rows and the settings, and not on partitions or cores.
+
+    Null and empty texts are the end mark alone. Repeated rows all count and are all scored, as are
+    rows without an id. Without training rows every token is the unknown word, of probability 1. A
+    text is cut up whole by one worker, which needs about twenty times its size.
     """
     corpus = Corpus(docs)
-    shards = max(task_count(docs.sparkSession), corpus.text_bytes // settings.shard_bytes)
-    routes = _Routes(shards, settings.chains)
-    common = corpus.frequent_keys(words_and_pairs, 16 * shards)
-
-    def reseat(step: int, sent: pa.Table, answers: pa.Table) -> pa.Table:
-        if not len(sent):
-            return pa.table({})
-        shard = _Shard(sent, common, settings, routes)
-        shard.listen(answers)
-        if step > settings.passes:
-            return shard.score()
-        random = np.random.default_rng([settings.seed, step, 2, shard.address])
-        for _ in range(settings.sweeps):
-            shard.sweep(random)
-        return shard.report()
-
-    def exchange(reports: DataFrame, step: int) -> DataFrame:
-        answers = routes.reports.deliver(reports).applyInArrow(
-            lambda own: _settle(own, settings, routes, step), routes.answers.schema
-        )
-        together = bigrams.cogroup(routes.answers.deliver(answers))
-        schema = (routes.reports if step < settings.passes else routes.scores).schema
-        return together.applyInArrow(lambda own, heard: reseat(step + 1, own, heard), schema)
-
-    texts = corpus.counted_texts(training).sortWithinPartitions(*ROW_KEY)
-    dealt = texts.mapInArrow(Dealer(shards, common).send, BIGRAMS)
-    bigrams = in_turn(dealt, "address", shards)
-    sent = bigrams.applyInArrow(
-        lambda own: _Shard(own, common, settings, routes).report(), routes.reports.schema
+    count = max(_LEAST_SHARDS, corpus.text_bytes // settings.shard_bytes)
+    common = corpus.frequent_keys(words_and_pairs, 16 * count)
+    texts, shards = corpus.counted_texts(training).sortWithinPartitions(*ROW_KEY), {}
+    for wave in plan_waves(count, corpus.text_bytes, settings.waves):
+        dealer = Dealer(wave, common)
+        shares = wave.grouped(texts.mapInArrow(dealer.send, SHARES), "shard")
+        counted = shares.applyInArrow(lambda own: dealer.count(own), SHARDS)
+        shards[wave] = settle(counted, "shards", rows_per_file=1)
+
+    chains = _Chains(stacked(list(shards.values())), count, common, settings)
+    for remaining in reversed(range(settings.sweeps)):
+        chains.advance(last=not remaining)
+
+    of_waves = stacked([chains.score(*own) for own in shards.items()])
+    sums = of_waves.groupBy(*ROW_KEY).agg(*(F.sum(name).alias(name) for name in _SUMMED))
+    score = -F.col("model") * _SCORE_UNIT
+    added = F.struct(
+        F.col("tokens").alias("n_tokens"),
+        (F.col("tokens") - F.col("unknown")).alias("n_known"),
+        F.lit(chains.tokens).cast("long").alias("train_tokens"),
+        (-F.col("base") * _BASE_UNIT).alias("base_score"),
+        score.alias("score"),
+        F.pow(10.0, -score / F.col("tokens")).alias("perplexity"),
     )
-    for step in range(settings.passes + 1):
-        sent = exchange(sent, step)
-    scores = routes.scores.deliver(sent).applyInArrow(
-        lambda own: _collect(routes.scores.receive(own)), _SCORES
-    )
-
-    perplexity = F.pow(10.0, -F.col("score") / F.col("n_tokens")).alias("perplexity")
-    return corpus.with_findings(scores, F.struct(*scores.columns[2:], perplexity))
+    return corpus.with_findings(sums, added)

@@ -4,37 +4,77 @@ With discount d, c customers of a dish sit at t tables with probability proporti
 S(c, t) * weight^t, where S is a generalized Stirling number (Teh, 2006). The weight is d times the
 dish's probability in the parent times the restaurant's vigour, an auxiliary Gamma variable given
 which all dishes are independent. So a whole dish is reseated in one draw, however many eat it.
+
+Every draw is from that very distribution. It is inverted where the numbers S(c, t) fit into a
+table, and sampled by rejection beyond, where single numbers come from Cauchy's integral formula.
 """
 
+import math
 from functools import cached_property
 
 import numpy as np
 
 from taxolink.llm.chunks import groups
 
-EXACT_CUSTOMERS = 512
+TABULATED_CUSTOMERS = 512
+
+_log_gamma = np.vectorize(math.lgamma, otypes=[float])
+# The nodes of the midpoint rule along half a hyperbola.
+_STEP = 0.15
+_NODES = np.arange(_STEP / 2, 4.5, _STEP)
 
 
 class TableSampler:
     """Draws for the restaurants of one level, which share a discount and a strength."""
 
     def __init__(self, discount: float, strength: float):
-        if not (0 < discount < 1 and strength > 0):
-            raise ValueError("the discount must lie between 0 and 1 and the strength be positive")
+        if not (0 < discount <= 0.99 and strength > 0):
+            raise ValueError("the discount must lie in (0, 0.99] and the strength be positive")
         self.discount, self.strength = discount, strength
 
     @cached_property
-    def log_stirling(self) -> np.ndarray:
-        """The logarithm of S(c, t) for up to ``EXACT_CUSTOMERS`` customers."""
-        table = np.full((EXACT_CUSTOMERS + 1, EXACT_CUSTOMERS + 1), -np.inf)
+    def stirling_table(self) -> np.ndarray:
+        """The logarithm of S(c, t) for up to ``TABULATED_CUSTOMERS`` customers."""
+        table = np.full((TABULATED_CUSTOMERS + 1, TABULATED_CUSTOMERS + 1), -np.inf)
         table[0, 0] = 0
-        for seated in range(EXACT_CUSTOMERS):
+        for seated in range(TABULATED_CUSTOMERS):
             tables = np.arange(1, seated + 1)
             joining = table[seated, tables] + np.log(seated - self.discount * tables)
             table[seated + 1, tables] = np.logaddexp(table[seated, tables - 1], joining)
             table[seated + 1, seated + 1] = 0
         return table
 
+    def log_stirling(self, customers: np.ndarray, tables: np.ndarray) -> np.ndarray:
+        """The logarithm of S(c, t) / (c - 1)! for hundreds of customers or more.
+
+        That is the coefficient of z^(c - 1) in ((1 - s^d) / d)^(t - 1) s^(d - 1) / (t - 1)!, with
+        s = 1 - z. It is integrated along a path through the saddle point, where nothing cancels.
+        """
+        d, c, more = self.discount, customers[:, None], tables[:, None] - 1.0
+        low, high = np.full(c.shape, -45.0), np.full(c.shape, 45.0)
+        for _ in range(36):
+            odds = (low + high) / 2
+            z, log_s = 1 / (1 + np.exp(-odds)), -np.logaddexp(0, odds)
+            pull = d / np.expm1(-d * log_s)
+            beyond = (more * pull + 2 - d) * np.exp(odds) > c
+            low, high = np.where(beyond, low, odds), np.where(beyond, odds, high)
+        s = np.exp(log_s)
+        bent = pull * (1 - d - pull)
+        second = more * bent + 2 - d + c * (s / z) ** 2
+        third = more * (2 * bent - pull * (d + pull) * (1 - d - 2 * pull))
+        third += 2 * (2 - d) - 2 * c * (s / z) ** 3
+        # The path leaves the real axis upwards, as wide and as curved as that of steepest descent.
+        width, curve = s / np.sqrt(second), third / second**1.5 / 3
+        path = width * (curve * (np.cosh(_NODES) - 1) + 1j * np.sinh(_NODES))
+        steps = width * (curve * np.sinh(_NODES) + 1j * np.cosh(_NODES)) * _STEP
+
+        log_s_along = log_s + np.log(1 - path / s)
+        logs = more * np.log(-np.expm1(d * log_s_along)) + (d - 1) * log_s_along
+        logs -= c * (np.log(1 + path / z) - np.logaddexp(0, -odds))
+        peak = logs[:, :1].real
+        integral = (np.exp(logs - peak) * steps).imag.sum(axis=1) / np.pi
+        return peak[:, 0] + np.log(integral) - (tables - 1) * np.log(d) - _log_gamma(tables)
+
     def vigour(self, all_tables: np.ndarray, random: np.random.Generator) -> np.ndarray:
         """The auxiliary variable of restaurants with so many tables, times the discount."""
         return self.discount * random.gamma(self.strength / self.discount + all_tables)
@@ -51,21 +91,20 @@ class TableSampler:
         """Tables for dishes with these ``customers``; ``weights`` has a row for each chain."""
         weights = np.maximum(weights, 1e-300)
         tables = np.tile(np.minimum(customers, 1), (len(weights), 1))
-        for count, dishes in groups(np.minimum(customers, EXACT_CUSTOMERS + 1)):
-            if count > EXACT_CUSTOMERS:
-                tables[:, dishes] = self.draw_crowded(customers[dishes], weights[:, dishes], random)
+        for count, dishes in groups(np.minimum(customers, TABULATED_CUSTOMERS + 1)):
+            if count > TABULATED_CUSTOMERS:
+                for own, own_weights in zip(tables, weights):
+                    own[dishes] = self.draw_crowded(customers[dishes], own_weights[dishes], random)
             elif count > 1:
                 choices = np.arange(1, count + 1)[:, None, None]
-                logs = self.log_stirling[count, choices] + choices * np.log(weights[:, dishes])
+                logs = self.stirling_table[count, choices] + choices * np.log(weights[:, dishes])
                 masses = np.cumsum(np.exp(logs - logs.max(axis=0)), axis=0)
                 lots = masses[-1] * random.random(masses.shape[1:])
                 tables[:, dishes] += (masses < lots).sum(axis=0)
         return tables
 
-    def draw_crowded(
-        self, customers: np.ndarray, weights: np.ndarray, random: np.random.Generator
-    ) -> np.ndarray:
-        """The same from the saddle-point mean and variance, which need no table of numbers."""
+    def _bulk(self, customers: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Three ascending numbers of tables, about a standard deviation apart around the mean."""
         discount, others = self.discount, customers - 1.0
         low, high = np.full(weights.shape, -700.0), np.zeros(weights.shape)
         for _ in range(50):
@@ -74,7 +113,40 @@ class TableSampler:
             too_many = seated > np.log(others)
             low, high = np.where(too_many, log_slack, low), np.where(too_many, high, log_slack)
         mean = -np.expm1(discount * low) * weights / discount
-        narrowing = others * np.exp(low) / (1 - discount + discount * np.exp(low))
-        trials = np.ceil(mean / np.clip(narrowing / mean, 1e-4, 1))
-        extra = random.binomial(trials.astype(np.int64), mean / trials)
-        return np.minimum(1 + extra, customers)
+        variance = mean - others * np.exp(low) / (1 - discount + discount * np.exp(low))
+        middle = np.clip(np.rint(1 + mean), 2, customers - 1)
+        step = np.ceil(np.sqrt(np.maximum(variance, 1)))
+        return np.clip([middle - step, middle, middle + step], 1, customers)
+
+    def draw_crowded(
+        self, customers: np.ndarray, weights: np.ndarray, random: np.random.Generator
+    ) -> np.ndarray:
+        """One chain's tables by rejection, in a time that does not depend on the customers.
+
+        The distribution is log-concave (Kurtz, 1972), so it lies below each chord outside that
+        chord's ends. Two chords that meet near the mean give an envelope of four geometric pieces.
+        """
+
+        def log_mass(dishes: np.ndarray, tables: np.ndarray) -> np.ndarray:
+            return self.log_stirling(customers[dishes], tables) + tables * np.log(weights[dishes])
+
+        waiting, drawn = np.arange(len(customers)), np.zeros(len(customers), np.int64)
+        left, middle, right = points = self._bulk(customers, weights)
+        heights = np.array([log_mass(waiting, own) for own in points])
+        rising, falling = np.diff(heights, axis=0) / np.diff(points, axis=0)
+        slopes = np.array([rising, falling, rising, falling])
+        ends = np.array([0 * left, left, middle, right - 1, customers])
+        sizes, decays = np.diff(ends, axis=0), -np.maximum(np.abs(slopes), 1e-300)
+        summits = np.where(slopes > 0, ends[1:], ends[:-1] + 1)
+        with np.errstate(divide="ignore"):
+            areas = slopes * (summits - middle) + np.log(np.expm1(decays * sizes) / np.expm1(decays))
+
+        while len(waiting):
+            piece = (areas[:, waiting] + random.gumbel(size=(4, len(waiting)))).argmax(0), waiting
+            lots = random.random(len(waiting)) * np.expm1(decays[piece] * sizes[piece])
+            steps = np.minimum(np.log1p(lots) // decays[piece], sizes[piece] - 1)
+            drawn[waiting] = tables = summits[piece] + np.where(slopes[piece] > 0, -steps, steps)
+            envelope = heights[1, waiting] + slopes[piece] * (tables - middle[waiting])
+            shortfall = envelope - log_mass(waiting, tables)
+            waiting = waiting[shortfall > random.exponential(size=len(waiting))]
+        return drawn

@@ -3,17 +3,19 @@
 import math
 import random
 from collections import Counter
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from taxolink.llm.bigrams import Bigrams, Dealer, words_and_pairs
+from taxolink.llm import waves
+from taxolink.llm.bigrams import Dealer, words_and_pairs
 from taxolink.llm.pitman_yor import PitmanYorSettings, score_texts
-from taxolink.llm.seating import EXACT_CUSTOMERS, TableSampler
+from taxolink.llm.seating import TableSampler
 from tests.llm.corpora import ascii_lower, assert_extras_survive, frame, odd_rows, prose, words
-from tests.support import records, sorted_rows, tuples
+from tests.support import configured, records, sorted_rows, tuples
 
 END = " "
 
@@ -43,7 +45,12 @@ def test_a_text_is_scored_alike_in_any_layout(spark):
     draw = random.Random(6)
     docs = frame(spark, [(n, prose(draw, 80)) for n in range(200)])
     first = tuples(score_texts(docs, F.col("doc_id") > 20), "doc_id", "score")
-    second = tuples(score_texts(docs.repartition(7), F.col("doc_id") > 20), "doc_id", "score")
+    with (
+        configured(spark, {"spark.sql.shuffle.partitions": "3"}),
+        mock.patch.object(type(spark.sparkContext), "defaultParallelism", 3),
+        mock.patch.object(waves, "_LEAST_WAVE_BYTES", 1),
+    ):
+        second = tuples(score_texts(docs.repartition(7), F.col("doc_id") > 20), "doc_id", "score")
     assert first == second
 
 
@@ -128,7 +135,7 @@ def test_scores_approach_the_posterior_that_enumeration_gives(spark):
                 predicted.update({(u, w): weight * p for w, p in zip(menu, chances)})
 
     rows = [*enumerate(training), *((None, text) for text in asked)]
-    settings = PitmanYorSettings(contexts, parent, chains=300, passes=4)
+    settings = PitmanYorSettings(contexts, parent, chains=300, sweeps=4)
     scored = score_texts(frame(spark, rows), F.col("doc_id").isNotNull(), settings)
     for text, score in tuples(scored, "text", "score"):
         pairs = list(zip([END, *tokens(text)], tokens(text)))
@@ -136,14 +143,41 @@ def test_scores_approach_the_posterior_that_enumeration_gives(spark):
         assert score == pytest.approx(exact, abs=0.01 * len(pairs))
 
 
+def stirling_row(customers, discount):
+    """The logarithms of S(customers, t) for t from 1, by the recurrence."""
+    row = np.zeros(1)
+    for seated in range(1, customers):
+        joining = row + np.log(seated - discount * np.arange(1, seated + 1))
+        row = np.logaddexp(np.append(joining, -np.inf), np.append(-np.inf, row))
+    return row
+
+
+@pytest.mark.parametrize("discount", [0.05, 0.3, 0.85, 0.98])
+@pytest.mark.parametrize("customers", [513, 6_000])
+def test_integrated_stirling_numbers_equal_the_recurrence(customers, discount):
+    tables = np.arange(1, customers + 1)
+    logs = TableSampler(discount, 1).log_stirling(np.full(customers, customers), tables)
+    assert np.abs(logs + math.lgamma(customers) - stirling_row(customers, discount)).max() < 1e-7
+
+
+def test_stirling_numbers_of_a_billion_customers_obey_the_recurrence():
+    sampler, seated, tables = TableSampler(0.85, 1), 10**9, 2 * 10 ** np.arange(9)
+    here, fewer = (sampler.log_stirling(np.full(9, seated), own) for own in (tables, tables - 1))
+    expected = np.logaddexp(fewer, here + np.log(seated - 0.85 * tables)) - np.log(seated)
+    assert np.abs(sampler.log_stirling(np.full(9, seated + 1), tables) - expected).max() < 1e-5
+
+
 @pytest.mark.parametrize("discount", [0.3, 0.8])
-@pytest.mark.parametrize("weight", [0.05, 3.0, 40.0, 2_000.0])
-def test_crowded_dishes_are_drawn_like_the_exact_ones(discount, weight):
-    sampler, random_numbers = TableSampler(discount, 1), np.random.default_rng(1)
-    arguments = np.full(4_000, EXACT_CUSTOMERS), np.full((1, 4_000), weight), random_numbers
-    exact, crowded = sampler.draw(*arguments), sampler.draw_crowded(*arguments)
-    assert crowded.mean() == pytest.approx(exact.mean(), rel=0.06)
-    assert crowded.std() == pytest.approx(exact.std(), rel=0.2)
+@pytest.mark.parametrize("weight", [1e-9, 0.05, 3.0, 40.0, 2_000.0, 1e6])
+def test_crowded_dishes_are_drawn_from_the_exact_distribution(discount, weight):
+    customers, draws = 3_000, 4_000
+    logs = stirling_row(customers, discount) + np.arange(customers) * np.log(weight)
+    exact = np.cumsum(np.exp(logs - np.logaddexp.reduce(logs)))
+    arguments = np.full(draws, customers), np.full((1, draws), weight), np.random.default_rng(1)
+    (drawn,) = TableSampler(discount, 1).draw(*arguments)
+    observed = np.cumsum(np.bincount(drawn - 1, minlength=customers)) / draws
+    # Kolmogorov's bound, which a true sample exceeds once in a thousand times.
+    assert np.abs(observed - exact).max() < 1.95 / math.sqrt(draws)
 
 
 def test_a_bigram_that_is_a_third_of_the_corpus_is_spread_and_counted_once():
@@ -152,9 +186,10 @@ def test_a_bigram_that_is_a_third_of_the_corpus_is_spread_and_counted_once():
     keys, times = np.unique(words_and_pairs(texts), return_counts=True)
     common = keys[np.argsort(-times)[:300]]
     columns = {"row_id": range(3_000), "row_tag": [0] * 3_000, "copies": [1] * 3_000}
-    (dealt,) = Dealer(20, common).send([pa.record_batch(columns | {"text": texts})])
+    dealer = Dealer(waves.Wave(20), common)
+    (dealt,) = dealer.send([pa.record_batch(columns | {"text": texts})])
     assert sum(dealt["customers"].flatten().to_pylist()) == 3_000 * 61
-    shards = [Bigrams(dealt[n : n + 1], common) for n in range(20)]
-    assert max(len(shard.occurrences) for shard in shards) < 1.3 * 3_000 * 61 / 20
-    assert sum(shard.customers.sum() for shard in shards) == 3_000 * 61
-    assert max(shard.customers.max() for shard in shards) == 1_000 * 59
+    shards = [dealer.count(pa.table(dealt[n : n + 1])).to_pylist()[0] for n in range(20)]
+    assert max(len(shard["occurrences"]) for shard in shards) < 1.3 * 3_000 * 61 / 20
+    assert sum(sum(shard["customers"]) for shard in shards) == 3_000 * 61
+    assert max(max(shard["customers"]) for shard in shards) == 1_000 * 59

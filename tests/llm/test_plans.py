@@ -1,5 +1,6 @@
 """The ready-made corpus queries and the pipeline on the sample tables."""
 
+import random
 import zlib
 from collections import Counter
 
@@ -10,8 +11,8 @@ import corpus_pipeline
 from taxolink.llm import plans, plans_sql
 from taxolink.runtime import write_through
 from taxolink.sources.tables import Tables
-from tests.llm.corpora import frame, odd_rows
-from tests.support import assert_same_rows, records, run_sql, stored
+from tests.llm.corpora import frame, odd_rows, prose
+from tests.support import assert_same_rows, records, run_sql, stored, tuples
 
 DOCUMENT_COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -85,11 +86,48 @@ def test_sequences_are_nearly_full(spark, data_root):
     assert sum(row["length"] for row in rows) > 0.99 * 4096 * len(sequences)
 
 
-def test_the_mixture_has_the_size_of_the_corpus(spark, data_root):
-    folder = data_root / "sf0.01"
-    size = sum(len(text.split()) + 1 for text in by_id(folder, "documents", "text").values())
-    rows = records(plans.temperature_mixture(spark, str(folder)))
-    assert sum(row["n_tokens"] for row in rows) == pytest.approx(size, rel=0.02)
+def test_the_mixture_evens_out_the_sources_at_the_size_of_the_corpus(spark, data_root):
+    folder, before, after = data_root / "sf0.01", Counter(), Counter()
+    for row in stored(folder, "documents"):
+        before[row["source"]] += len(row["text"].split()) + 1
+    for row in records(plans.temperature_mixture(spark, str(folder))):
+        after[row["source"]] += row["n_tokens"]
+    assert after.total() == pytest.approx(before.total(), rel=0.02)
+    assert np.std([*after.values()]) < 0.5 * np.std([*before.values()])
+    assert max(after[name] / before[name] for name in before) == pytest.approx(1.25, abs=0.05)
+
+
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_each_stage_alone_on_odd_rows(spark, name, caplog):
+    stage, rows = dict(corpus_pipeline.STAGES)[name], odd_rows()
+    docs = frame(spark, [(*row, None, None, None) for row in rows], DOCUMENT_COLUMNS)
+    assert stage(spark, docs.limit(0), "").collect() == []
+    result = stage(spark, docs, "")
+    if name == "packing":
+        assert Counter(tuples(result.where("start = 0"), "doc_id")) == Counter(r[:1] for r in rows)
+        return
+    assert result.dtypes == docs.dtypes
+    given, kept = Counter(rows), Counter(tuples(result, "doc_id", "text"))
+    (null_id, _), (empty_id, _), page = rows[0], rows[1], rows[-1][1]
+    if name == "language_id":
+        assert kept == Counter(row for row in rows if any(map(str.isalpha, row[1] or "")))
+        assert "no text is labelled" in caplog.text
+    elif name == "line_dedup":
+        assert [kept[null_id, ""], kept[empty_id, ""], kept[None, page]] == [1, 1, 2]
+    elif name == "near_dedup":
+        assert kept < given
+        assert [kept[null_id, None], kept[rows[30]], kept[None, page]] == [1, 1, 2]
+    else:
+        assert Counter() < kept <= given
+        assert all(kept[row] == given[row] for row in kept)
+
+
+def test_a_near_copy_does_not_outlast_line_deduplication_as_a_stub(spark):
+    page, other = (prose(random.Random(seed), 240) for seed in (1, 2))
+    texts = [page, f"{page}\none line more", f"{page}\n{other}"]
+    docs = frame(spark, [(*row, "en", "s", 0) for row in enumerate(texts)], DOCUMENT_COLUMNS)
+    kept = corpus_pipeline.drop_repeated_lines(spark, docs, "")
+    assert tuples(kept, "doc_id", "text") == [(0, page), (2, other)]
 
 
 def test_every_stage_of_the_pipeline_takes_effect(spark, data_root):
