@@ -1,6 +1,7 @@
 """Run a small Python generator over a DataFrame's rows, exchanging Arrow batches."""
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, starmap
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,13 +22,13 @@ def to_batch(rows: list[tuple], of_type: pa.StructType) -> pa.RecordBatch:
     return pa.RecordBatch.from_struct_array(pa.array(rows, of_type))
 
 
-def flat_map(
+def map_rows(
     frame: DataFrame,
-    expand: Callable[..., Iterable[tuple]],
+    transform: Callable[[Iterator[tuple]], Iterable[tuple]],
     schema: str,
     batch_rows: int = _BATCH_ROWS,
 ) -> DataFrame:
-    """Replace each row by the tuples that ``expand`` yields for its column values.
+    """Stream each partition's rows as tuples through ``transform``.
 
     Output leaves in batches of bounded size, however much a single row expands to. Lower
     ``batch_rows`` where the tuples hold long lists.
@@ -36,15 +37,26 @@ def flat_map(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
-        for batch in batches:
-            for values in zip(*(column.to_pylist() for column in batch.columns)):
-                for row in expand(*values):
-                    rows.append(row)
-                    size += sum(len(value) for value in row if isinstance(value, (str, bytes)))
-                    if len(rows) >= batch_rows or size >= _BATCH_BYTES:
-                        yield to_batch(rows, output)
-                        rows, size = [], 0
+        given = (zip(*(column.to_pylist() for column in batch.columns)) for batch in batches)
+        for row in transform(chain.from_iterable(given)):
+            rows.append(row)
+            size += sum(len(value) for value in row if isinstance(value, (str, bytes)))
+            if len(rows) >= batch_rows or size >= _BATCH_BYTES:
+                yield to_batch(rows, output)
+                rows, size = [], 0
         if rows:
             yield to_batch(rows, output)
 
     return frame.mapInArrow(run, schema)
+
+
+def flat_map(
+    frame: DataFrame,
+    expand: Callable[..., Iterable[tuple]],
+    schema: str,
+    batch_rows: int = _BATCH_ROWS,
+) -> DataFrame:
+    """Replace each row by the tuples that ``expand`` yields for its column values."""
+    return map_rows(
+        frame, lambda rows: chain.from_iterable(starmap(expand, rows)), schema, batch_rows
+    )

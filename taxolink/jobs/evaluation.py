@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxolink.jobs.inference import run_inference
-from taxolink.jobs.markdown import render_report
+from taxolink.jobs.markdown import FILES_SHOWN, render_report
 from taxolink.operators import evaluation, report
 from taxolink.operators.predictions import run_ids
 from taxolink.runtime import concurrently, materialize
@@ -23,20 +23,20 @@ def run_evaluation(
     mapping_dir: PathLike,
     output_dir: PathLike | None = None,
     run_id: str | None = None,
-    multi_line: bool = True,
 ) -> DataFrame:
     """Evaluate a saved run, by default the latest, and return its row of metrics.
 
     The outputs are published together as the run's ``evaluation`` below ``output_dir``, by
-    default beside the run. Evaluating a run again replaces them. If no field holds a line break,
-    ``multi_line=False`` lets many tasks share one large prediction or mapping file.
+    default beside the run. Evaluating a run again replaces them.
     """
     store = RunStore(spark, runs_dir)
     run_id = run_id or store.latest_run()
-    predictions = store.load_predictions(run_id, multi_line=multi_line)
-    mapping = read_mappings(spark, mapping_dir, multi_line)
-    output = RunStore(spark, output_dir or runs_dir)
-    return _evaluate(run_id, predictions, store.load_manifests(run_id), mapping, output)
+    predictions, mapping = concurrently(
+        spark,
+        lambda: store.load_predictions(run_id),
+        lambda: materialize(read_mappings(spark, mapping_dir)),
+    )
+    return _evaluate(run_id, predictions, mapping, store, RunStore(spark, output_dir or runs_dir))
 
 
 def match_and_evaluate(
@@ -46,28 +46,25 @@ def match_and_evaluate(
     mapping_dir: PathLike,
     output_dir: PathLike,
     settings: MatchSettings = DEFAULT_SETTINGS,
-    multi_line: bool = True,
     **inference_options,
 ) -> DataFrame:
     """Run inference, evaluate that very run and return its row of metrics.
 
     A call that stopped between the two stages goes on from the saved predictions.
     """
-    mapping = read_mappings(spark, mapping_dir, multi_line)
+    mapping, store = read_mappings(spark, mapping_dir), RunStore(spark, output_dir)
     inputs = classes_path, tabulation_path, output_dir, settings
-    run_id = run_inference(
-        spark, *inputs, multi_line=multi_line, last_output=EVALUATION, **inference_options
+    run_id = run_inference(spark, *inputs, last_output=EVALUATION, **inference_options)
+    predictions, mapping = concurrently(
+        spark, lambda: store.load_predictions(run_id), lambda: materialize(mapping)
     )
-    store = RunStore(spark, output_dir)
-    predictions = evaluation.at_nine_decimals(store.load_predictions(run_id, multi_line=multi_line))
-    return _evaluate(run_id, predictions, store.load_manifests(run_id), mapping, store)
+    return _evaluate(run_id, evaluation.at_nine_decimals(predictions), mapping, store, store)
 
 
 def _evaluate(
-    run_id: str, predictions: DataFrame, manifests: DataFrame, mapping: DataFrame, output: RunStore
+    run_id: str, predictions: DataFrame, mapping: DataFrame, store: RunStore, output: RunStore
 ) -> DataFrame:
     spark = output.spark
-    mapping = materialize(mapping)
     verdicts = materialize(evaluation.judge_lists(predictions, mapping, by=()))
     metrics = evaluation.metrics(verdicts, by=())
     metrics = materialize(metrics.selectExpr(f"'{run_id}' AS run_id", *METRIC_COLUMNS))
@@ -81,9 +78,17 @@ def _evaluate(
             csv_writer(table).save((folder / name).path)
             return table.collect()
 
+        def save_report() -> list:
+            """Write all items, and return them with only the first files, for the readable page."""
+            items = report.report_items(metrics, store.load_manifests(run_id, summaries=True))
+            items = materialize(items.union(report.file_items(store.load_input_files(run_id))))
+            csv_writer(items).save((folder / "report").path)
+            files = items.where("section = 'file'").orderBy("item").limit(FILES_SHOWN + 1)
+            return items.where("section != 'file'").union(files).collect()
+
         items, worst, best, *_ = concurrently(
             spark,
-            lambda: save_short_table("report", report.report_items(metrics, manifests)),
+            save_report,
             lambda: save_short_table("worst", report.worst_predictions(verdicts, mapping)),
             lambda: save_short_table("best", report.best_predictions(verdicts, mapping)),
             lambda: csv_writer(details).save((folder / "details").path),

@@ -4,7 +4,6 @@ The job has no way to reach the official mapping, which keeps its evaluation hon
 """
 
 import hashlib
-import json
 import logging
 import posixpath
 
@@ -18,11 +17,11 @@ from taxolink.operators.quality import concept_warnings
 from taxolink.operators.tfidf import fit_corpus
 from taxolink.runtime import concurrently, materialize
 from taxolink.settings import DEFAULT_SETTINGS, MatchSettings
-from taxolink.sources.class_files import read_classes
-from taxolink.sources.files import input_digests
+from taxolink.sources.class_files import read_listed_classes
+from taxolink.sources.files import input_digests, list_data_files
 from taxolink.sources.folders import Folder, PathLike
 from taxolink.sources.runs import PREDICTIONS, QUARANTINE, WARNINGS, RunStore
-from taxolink.sources.tabulation import read_tabulation
+from taxolink.sources.tabulation import read_listed_tabulation
 
 _log = logging.getLogger(__name__)
 
@@ -80,7 +79,6 @@ def run_inference(
     run_id: str | None = None,
     source_version: str | None = None,
     target_version: str | None = None,
-    multi_line: bool = True,
     last_output: str = PREDICTIONS,
 ) -> str:
     """Match a ClaML release against a tabulation, save the run and return its id.
@@ -95,23 +93,26 @@ def run_inference(
         output_dir: The root of the :class:`~taxolink.sources.runs.RunStore` to write to.
         run_id: The id to save under; by default that of a stopped attempt, or the current time.
         source_version, target_version: The names of the two releases, for the manifest.
-        multi_line: Whether tabulation fields may hold line breaks.
         last_output: The output whose absence marks an earlier attempt as stopped.
     """
-    inputs = [Folder(spark, classes_path), Folder(spark, tabulation_path)]
-    for location in inputs:
-        if not location.exists():
-            raise FileNotFoundError(location.path)
-    targets = read_tabulation(spark, tabulation_path, multi_line)
-    digests = input_digests(spark, _named_inputs(*inputs))
+    inputs = _named_inputs(Folder(spark, classes_path), Folder(spark, tabulation_path))
+    listing, input_name = materialize(list_data_files(spark, inputs)), F.split("file_path", "/")[0]
+    class_files, tabulation_files = (listing.where(input_name == name) for name in inputs)
+    targets, digests = concurrently(
+        spark,
+        lambda: read_listed_tabulation(tabulation_files),
+        lambda: input_digests(listing, inputs),
+    )
 
     store = RunStore(spark, output_dir)
-    request = (METHOD_VERSION, settings, digests, source_version, target_version)
+    request = (METHOD_VERSION, settings, digests.seal, source_version, target_version)
     run_id = _claim_run(store, request, run_id, last_output)
     if store.output(run_id, PREDICTIONS).current():
         return run_id
 
-    sources, ill_formed = read_classes(spark, classes_path)
+    (sources, ill_formed), targets = concurrently(
+        spark, lambda: read_listed_classes(class_files), lambda: materialize(targets)
+    )
 
     def match() -> tuple:
         fitted = fit_corpus(joint_corpus(sources, targets), settings)
@@ -124,9 +125,8 @@ def run_inference(
         lambda: _report(concept_warnings(sources, targets), store, run_id),
     )
 
-    input_files = F.from_json(F.lit(json.dumps(digests)), "map<string, string>")
-    fields = manifest_fields(run_id, settings, input_files, source_version, target_version)
-    (manifest,) = match_stats(fitted, predictions).select(F.to_json(F.struct(*fields))).first()
-    store.save_manifest(manifest, run_id)
+    fields = manifest_fields(run_id, settings, None, source_version, target_version)
+    (summary,) = match_stats(fitted, predictions).select(F.to_json(F.struct(*fields))).first()
+    store.save_manifest(summary, run_id, digests.table)
     store.save_run(predictions, run_id)
     return run_id

@@ -4,6 +4,8 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Row
 
+FILES_SHOWN = 50
+
 _SECTION_TITLES = {
     "metric": "Metrics",
     "method": "Method",
@@ -37,6 +39,8 @@ def render_report(run_id: str, items: list[Row], worst: list[Row], best: list[Ro
             for item in items
             if item.section == section
         ]
+        if len(rows) > FILES_SHOWN:
+            rows[FILES_SHOWN:] = [("...", "the table `report` lists all files")]
         if rows:
             parts.append(_section(title, ["item", "value"], rows))
     for title, rows in (("Sources without a correct prediction", worst), ("Best matches", best)):

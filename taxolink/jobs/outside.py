@@ -7,13 +7,12 @@ from taxolink.operators import evaluation, report
 from taxolink.operators.manifests import STAT_COLUMNS, run_catalogue
 from taxolink.operators.skew import split_join
 from taxolink.runtime import concurrently, materialize
-from taxolink.sources.delimited import csv_writer
-from taxolink.sources.deliveries import read_manifest_texts, screen_predictions
+from taxolink.sources.delimited import COMMA, csv_writer, delimited_files
+from taxolink.sources.deliveries import RUN_KEYS, read_manifest_texts
 from taxolink.sources.files import list_data_files
 from taxolink.sources.folders import Folder, PathLike, Versions
-from taxolink.sources.runs import QUARANTINE, RunStore, require_prediction_header
-
-RUN_KEYS = ["delivery", "run_id"]
+from taxolink.sources.prediction_files import screen_predictions, with_right_headers
+from taxolink.sources.runs import QUARANTINE, RunStore
 
 
 def adopt_run(
@@ -27,11 +26,10 @@ def adopt_run(
 
     A wrong header is an error, whereas bad records go to the run's quarantine.
     """
-    for path in filter(None, (predictions_path, manifest_path)):
-        if not Folder(spark, path).exists():
-            raise FileNotFoundError(path)
-    require_prediction_header(spark, predictions_path)
-    good, bad = screen_predictions(list_data_files(spark, {"predictions": predictions_path}))
+    if manifest_path and not Folder(spark, manifest_path).exists():
+        raise FileNotFoundError(manifest_path)
+    files = with_right_headers(list_data_files(spark, {"predictions": predictions_path}))
+    good, bad = screen_predictions(files, [])
 
     store = RunStore(spark, runs_dir)
     run_id = run_id or store.new_run_id()
@@ -50,11 +48,10 @@ def evaluate_outside_run(
     output_dir: PathLike,
     manifest_path: PathLike | None = None,
     run_id: str | None = None,
-    multi_line: bool = True,
 ) -> DataFrame:
     """Adopt one prediction file below ``output_dir``, evaluate it there and return its metrics."""
     run_id = adopt_run(spark, predictions_path, output_dir, manifest_path, run_id)
-    return run_evaluation(spark, output_dir, mapping_dir, run_id=run_id, multi_line=multi_line)
+    return run_evaluation(spark, output_dir, mapping_dir, run_id=run_id)
 
 
 def evaluate_outside_runs(
@@ -74,7 +71,7 @@ def evaluate_outside_runs(
     spark = mapping.sparkSession
     (good, bad), texts, mapping = concurrently(
         spark,
-        lambda: screen_predictions(prediction_files),
+        lambda: screen_predictions(delimited_files(prediction_files, COMMA), RUN_KEYS),
         lambda: materialize(read_manifest_texts(manifest_files)),
         lambda: materialize(mapping),
     )

@@ -24,7 +24,7 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def manifest_fields(
     run_id: str,
     settings: MatchSettings,
-    input_files: Column,
+    input_files: Column | None,
     source_version: str | None = None,
     target_version: str | None = None,
 ) -> list[Column]:
@@ -40,7 +40,7 @@ def manifest_fields(
         F.lit(METHOD).alias("method"),
         F.lit(METHOD_VERSION).alias("method_version"),
         config.alias("config"),
-        input_files.alias("input_files"),
+        F.lit(input_files).cast("map<string, string>").alias("input_files"),
         F.struct(*STAT_COLUMNS).alias("stats"),
         F.lit(source_version).cast("string").alias("source_version"),
         F.lit(target_version).cast("string").alias("target_version"),

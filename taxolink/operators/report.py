@@ -51,6 +51,12 @@ def report_items(metrics: DataFrame, manifests: DataFrame, by: Sequence[str] = B
     return described.select(*by, F.inline(F.concat(fixed, files)))
 
 
+def file_items(input_files: DataFrame) -> DataFrame:
+    """The same items for a table of each run's ``file_path`` and ``sha256``."""
+    values = "sha256 AS text_value", "double(NULL) AS number_value"
+    return input_files.selectExpr("run_id", "'file' AS section", "file_path AS item", *values)
+
+
 def _shortlist(verdicts: DataFrame, mapping: DataFrame, order: list, size: int) -> DataFrame:
     """The first verdicts with their ``place``, a short title and their first ``true_codes``."""
     first = verdicts.orderBy(*order).limit(size)

@@ -1,202 +1,147 @@
-"""Read ClaML documents of any size in many tasks, setting aside only their damaged classes.
+"""Read ClaML documents of any size in many tasks, exactly as one XML parser would read them.
 
-Spark's text source splits a file at class start tags into *stretches*. Three things cross the
-border of a stretch, and each is settled per file from a few bytes a stretch: the prolog, a comment
-or CDATA section that is still open, and the ends of classes that hold other classes. A UTF-16
-document is first streamed to UTF-8, as the bytes of a start tag can also straddle its characters.
+A large document is cut before class start tags. Each piece is parsed as a document of its own: the
+prolog, the start tags that are open where it begins, its text, and the end tags that are then still
+due. Entities, name spaces and sections thus mean what they mean in the whole, and the whole is
+well-formed if all pieces are. Only a document that the parser has refused is salvaged.
 """
 
 import codecs
-import itertools
-import posixpath
-import re
-import uuid
+import functools
+import io
 from collections.abc import Iterator
-from urllib.parse import unquote
+from itertools import chain
+from typing import BinaryIO
+from xml.etree.ElementTree import ParseError
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxolink.functions.arrow import flat_map, row_type, to_batch
-from taxolink.operators.skew import bounded_join
-from taxolink.runtime import materialize, scratch_dir, spread, write_through
+from taxolink.functions.arrow import flat_map
+from taxolink.operators.skew import split_join
+from taxolink.runtime import materialize
 from taxolink.sources import markup
-from taxolink.sources.classes import FIELDS, NO_FIELDS, as_concepts, class_fields, is_well_formed
-from taxolink.sources.files import create_bytes, open_bytes
-from taxolink.sources.folders import Folder, PathLike
+from taxolink.sources.classes import FIELD_NAMES, FIELDS, NO_FIELDS, ClassReader, as_concepts
+from taxolink.sources.files import list_data_files, open_bytes
+from taxolink.sources.folders import PathLike
+from taxolink.sources.ranges import Files, read_blocks
+from taxolink.sources.salvage import SALVAGED, salvage_large_files, salvage_text
 from taxolink.sources.screening import Screened
 
-_CLASS_START = b"<Class"
-_COPY_BYTES = 1 << 20
-_PLACE = "file string, split long, part int"
-_STRETCHES = f"""{_PLACE}, content binary, encoding string, opening string,
-    closes map<string, boolean>, unclosed map<string, array<string>>"""
-_CONTEXTS = f"{_PLACE}, encoding string, opening string, inside string, closed_later array<string>"
-_FINDINGS = f"""file string, well_formed boolean, class_xml string, {FIELDS}, rest struct<
-    split: long, part: int, opening: string, around: string, ends: int, unclosed: array<string>>"""
-_FRAGMENTS = f"{_PLACE}, opening string, text string"
-# No XML text may hold this character, so it marks bytes that could not be decoded as damage.
-_GARBLED = dict.fromkeys(range(0xD800, 0xE000), 0xFFFF)
+BAD_ENCODING, MALFORMED = "bad_encoding", "malformed"
+# A class that several pieces share has a row in each, with the offset of its start tag.
+_FINDINGS = f"{SALVAGED}, index long, shared_at long, has_parent boolean, fault string"
+_PIECE = ["file_no", "uri", "root", "start", "stop", "context", "next_context"]
 
 
-def _decode(content: bytes, encoding: str) -> str:
+def piece_classes(
+    stream: BinaryIO, root: int, start: int, stop: int, before: list[dict], after: list[dict]
+) -> Iterator[tuple]:
+    """The findings on a piece that has some elements open ``before`` and ``after`` it."""
+    reader, start_tags = ClassReader([own["at"] for own in before]), (own["tag"] for own in before)
+    blocks = chain(read_blocks(stream, 0, root), start_tags, read_blocks(stream, start, stop))
+    texts = codecs.iterdecode(blocks, "utf-8")
     try:
-        return content.decode(encoding)
+        try:
+            for text in texts:
+                yield from ((start, None, *found, None) for found in reader.feed(text))
+            end_tags = b"".join(map(markup.end_tag, reversed(after))).decode()
+            last = reader.close(end_tags, [own["at"] for own in after])
+            yield from ((start, None, *found, None) for found in last)
+        except ParseError:
+            # A wrong encoding is the graver fault, so the rest is decoded too.
+            sum(map(len, texts))
+            yield start, None, *NO_FIELDS, None, None, None, MALFORMED
     except UnicodeDecodeError:
-        if encoding == "utf-16":
-            whole_units = content[: len(content) & ~1]
-            return whole_units.decode(encoding, "surrogatepass").translate(_GARBLED)
-        return content.decode(encoding, "surrogateescape").translate(_GARBLED)
-
-
-def _copy_as_utf8(uri: str, folder: str) -> Iterator[tuple[str, str]]:
-    """Stream a file to a new one in ``folder`` if it is UTF-16, and yield the paths of both."""
-    with open_bytes(unquote(uri)) as source:
-        chunk = source.read(len(codecs.BOM_UTF16))
-        if markup.declared_encoding(chunk) != "utf-16":
-            return
-        decoder = codecs.getincrementaldecoder("utf-16")("surrogatepass")
-        with create_bytes(copy := f"{folder}/{uuid.uuid4().hex}.xml") as target:
-            # The byte order mark overrules whichever encoding the document declares.
-            target.write(codecs.BOM_UTF8)
-            while chunk:
-                text = decoder.decode(chunk[: len(chunk) & ~1], final=len(source.peek(2)) == 0)
-                target.write(re.sub("[\ud800-\udfff]", "\uffff", text).encode())
-                chunk = source.read(_COPY_BYTES)
-    yield uri, copy
-
-
-def _splittable(spark: SparkSession, path: PathLike) -> tuple[list[str], dict[str, str]]:
-    """The paths to read, with copies for UTF-16 files, and the original of each copy's name."""
-    root, folder = Folder(spark, path).path, scratch_dir(spark, "utf8")
-    uris = spark.read.text(root).inputFiles()
-    listing = spread(spark.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())})), "uri")
-    copied = flat_map(listing, lambda uri: _copy_as_utf8(uri, folder), "uri string, copy string")
-    if not (copies := dict(copied.collect())):
-        return [root], {}
-    paths = (copies.get(uri) or unquote(uri) for uri in uris)
-    originals = {posixpath.basename(to): uri.replace(":///", ":/", 1) for uri, to in copies.items()}
-    return [re.sub(r"([*?\[\]{}\\])", r"\\\1", own) for own in paths], originals
-
-
-def _stretches(spark: SparkSession, path: PathLike) -> DataFrame:
-    """The files in stretches, each with what it does to an open section of every kind."""
-    output, (paths, originals) = row_type(_STRETCHES), _splittable(spark, path)
-
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        previous, parts = None, itertools.count()
-        for batch in batches:
-            pieces = zip(*(column.to_pylist() for column in batch.columns))
-            for place, own in itertools.groupby(pieces, key=lambda piece: piece[:2]):
-                content, prolog = _CLASS_START.join(piece[2] for piece in own), (None, None)
-                if place[1] or place == previous:
-                    content = _CLASS_START + content
-                else:
-                    encoding = markup.declared_encoding(content)
-                    head = _decode(content, encoding)
-                    prolog = encoding, markup.opening_for_classes(head)
-                previous, text = place, head if prolog[0] else content.decode("latin-1")
-                closes = markup.first_marks(text)
-                unclosed = {k: markup.unclosed_sections(text, k) for k in (markup.OUTSIDE, *closes)}
-                file = originals.get(posixpath.basename(place[0]), place[0])
-                row = file, place[1], next(parts), content, *prolog, closes, unclosed
-                yield to_batch([row], output)
-
-    pieces = spark.read.text(paths, lineSep=_CLASS_START.decode()).selectExpr(
-        "_metadata.file_path", "_metadata.file_block_start", "binary(value)"
-    )
-    return write_through(pieces.mapInArrow(gather, _STRETCHES), "stretches")
-
-
-def _contexts(file: str, summaries: list[dict]) -> Iterator[tuple]:
-    """For each stretch of a file, the section it begins in and those that later ones close."""
-    summaries.sort(key=lambda stretch: (stretch["split"], stretch["part"]))
-    ahead, closed_later = {}, []
-    for stretch in reversed(summaries):
-        closed_later.append([kind for kind, closes in ahead.items() if closes])
-        ahead.update(stretch["closes"])
-    inside, prolog = markup.OUTSIDE, (summaries[0]["encoding"], summaries[0]["opening"])
-    for stretch, later in zip(summaries, reversed(closed_later)):
-        yield file, stretch["split"], stretch["part"], *prolog, inside, later
-        unclosed = dict(stretch["unclosed"]).get(inside, [inside])
-        inside = next((kind for kind in unclosed if kind in later), markup.OUTSIDE)
+        yield start, None, *NO_FIELDS, None, None, None, BAD_ENCODING
 
 
-def _judged(file: str, opening: str, found: list[str]) -> Iterator[tuple]:
-    for text in found:
-        fields = class_fields(text, opening)
-        yield file, bool(fields), None if fields else text, *(fields or NO_FIELDS), None
+def _read_piece(file_no, uri, root, start, stop, before, after) -> Iterator[tuple]:
+    with open_bytes(uri) as stream:
+        found = piece_classes(stream, root, start, stop, before, after or [])
+        yield from ((file_no, *row) for row in found)
 
 
-def _read_stretch(file, split, part, content, encoding, opening, inside, closed_later):
-    """A row for each class within a stretch, and one with the ``rest`` of the stretch."""
-    text = markup.without_sections(_decode(content, encoding), inside, closed_later)
-    found, around, unclosed = markup.cut_classes(text)
-    yield from _judged(file, opening, found)
-    ends = len(markup.class_ends(around))
-    yield file, None, None, *NO_FIELDS, (split, part, opening, around, ends, unclosed)
+def _read_small_file(salvaging: bool, file_no: int, uri: str, root: int) -> Iterator[tuple]:
+    with open_bytes(uri) as stream:
+        document = stream.read()
+    found = list(piece_classes(io.BytesIO(document), 0, 0, len(document), [], []))
+    if faults := [row for row in found if row[-1]]:
+        salvaged = salvage_text(document, root) if salvaging else []
+        found = chain(faults, ((*row, 0, None, None, None) for row in salvaged))
+    return ((file_no, *row) for row in found)
 
 
-def _depths(rests: DataFrame) -> DataFrame:
-    """How many classes are open where each stretch begins; stray end tags close none."""
-    in_order = Window.partitionBy("file").orderBy("split", "part")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    tags = rests.selectExpr("file", "split", "part", "ends", "size(unclosed) - ends AS change")
-    tags = tags.withColumn("balance", F.coalesce(F.sum("change").over(earlier), F.lit(0)))
-    lowest = F.least(F.min(F.col("balance") - F.col("ends")).over(earlier), F.lit(0))
-    return tags.select("file", "split", "part", (F.col("balance") - lowest).alias("depth"))
+def _joined_classes(parts: DataFrame) -> DataFrame:
+    """One row for each class that several pieces share; the first piece with a field gives it."""
 
+    def first(name: str):
+        given = F.col("has_parent") if name == "parent_code" else F.col(name).isNotNull()
+        return F.min_by(name, F.when(given, F.col("start"))).alias(name)
 
-def _fragment(file, split, part, opening, around, ends, unclosed, depth):
-    """What only the whole file can settle of a rest: its unmatched tags and parts of classes."""
-    if depth <= ends:
-        outside = [0, *markup.class_ends(around)][depth]
-        around = around[:outside] + markup.condensed(around[outside:], opening, is_well_formed)
-    yield file, split, part, opening, around + "".join(unclosed)
+    return parts.groupBy("file_no", "shared_at").agg(*map(first, ["start", "index", *FIELD_NAMES]))
 
 
-def _read_rests(file: str, rests: list[dict], damaged: bool | None) -> Iterator[tuple]:
-    """A row for each class that spans stretches or never ends, and one if the file is damaged."""
-    found, around, unclosed = markup.cut_classes("".join(rest["text"] for rest in rests))
-    rows = list(_judged(file, rests[0]["opening"], found + unclosed))
-    yield from rows
-    if damaged or not all(row[1] for row in rows) or not is_well_formed(around):
-        yield file, False, None, *NO_FIELDS, None
-
-
-def _row_number(series: int) -> Column:
-    """Unique row numbers from one of two series that never meet."""
-    return F.monotonically_increasing_id() * 2 + series
+def _read_large_files(files: Files, salvaging: bool) -> Iterator[DataFrame]:
+    pieces = files.cut(
+        markup.CLASS_START,
+        markup.nesting,
+        markup.NESTING,
+        markup.cuts,
+        markup.OPEN_TAGS,
+        F.col("root"),
+    )
+    found = materialize(flat_map(pieces.select(*_PIECE), _read_piece, _FINDINGS))
+    faults = found.groupBy("file_no").agg(F.min("fault").alias("fault"))
+    faults = materialize(faults.where("fault IS NOT NULL"))
+    if not faults.isEmpty():
+        found = split_join(found, faults.select("file_no"), ["file_no"], "anti")
+        yield faults
+        if salvaging:
+            refused = files.table.join(faults, "file_no", "semi")
+            yield salvage_large_files(files.with_table(refused))
+    yield found.where("shared_at IS NULL")
+    yield _joined_classes(found.where("shared_at IS NOT NULL"))
+
+
+def class_documents(listing: DataFrame, any_encoding: bool = True) -> Files:
+    """Prepare listed documents, in the encodings that they declare or else all as UTF-8."""
+    options = {"encoding_of": markup.declared_encoding} if any_encoding else {}
+    return Files.prepare(listing, markup.root_offset, "root long", **options)
+
+
+def scan_classes(files: Files, salvaging: bool = False) -> DataFrame:
+    """The fields of each ``Class`` below a root, in document order by ``start`` and ``index``.
+
+    A document that is not well-formed gives one row with its ``fault`` instead. With ``salvaging``
+    it also gives its sound classes, and the text ``class_xml`` of the others.
+    """
+    small = files.table.where(~files.is_large).select("file_no", "uri", "root")
+    found = flat_map(small, functools.partial(_read_small_file, salvaging), _FINDINGS)
+    for more in _read_large_files(files, salvaging) if files.any_large else ():
+        found = found.unionByName(more, allowMissingColumns=True)
+    return found.drop("shared_at", "has_parent")
+
+
+def read_listed_classes(listing: DataFrame) -> Screened:
+    """:func:`read_classes` for the files of a listing."""
+    files = class_documents(listing)
+    files = files.with_table(files.table.where("size > 0"))
+    found = scan_classes(files, salvaging=True)
+    found = materialize(found.withColumn("row_no", F.monotonically_increasing_id()))
+    sound = F.col("fault").isNull() & F.col("class_xml").isNull()
+    origins = files.table.selectExpr("file_no", "origin AS file")
+    return Screened(
+        as_concepts(found.where(sound), "row_no"),
+        split_join(found.where(~sound), origins, ["file_no"]).select("file", "class_xml"),
+    )
 
 
 def read_classes(spark: SparkSession, path: PathLike) -> Screened:
     """Read a ClaML document, or a folder of them, into a source concept per ``Class`` element.
 
-    Classes count at any depth, and not in comments or CDATA. A class is judged without the classes
-    within it, so a damaged one costs only itself. Rejected are the damaged classes and, in a row
-    without ``class_xml``, each damaged ``file``.
+    Classes count at any depth below the root, and not in comments or CDATA. A damaged class costs
+    only itself. Rejected are the damaged classes and, in a row without ``class_xml``, each ``file``
+    that is not well-formed.
     """
-    stretches, place = _stretches(spark, path), ["file", "split", "part"]
-    summary = F.struct(*stretches.drop("file", "content").columns)
-    summaries = stretches.groupBy("file").agg(F.collect_list(summary))
-    contexts = flat_map(summaries, _contexts, _CONTEXTS)
-    count = stretches.count()
-    placed = bounded_join(stretches.select(*place, "content"), contexts, place, count)
-    within = flat_map(placed, _read_stretch, _FINDINGS)
-    within = materialize(within.withColumn("row_no", _row_number(0)))
-
-    rests = within.where("rest IS NOT NULL").select("file", "rest.*")
-    fragments = flat_map(bounded_join(rests, _depths(rests), place, count), _fragment, _FRAGMENTS)
-    per_file = (
-        fragments.select("file", F.struct(*fragments.columns[1:]).alias("rest"))
-        .unionByName(within.select("file", "well_formed"), allowMissingColumns=True)
-        .groupBy("file")
-        .agg(F.sort_array(F.collect_list("rest")), F.bool_or(~F.col("well_formed")))
-    )
-    across = flat_map(per_file, _read_rests, _FINDINGS).withColumn("row_no", _row_number(1))
-    rows = within.union(materialize(across))
-    return Screened(
-        as_concepts(rows.where("well_formed"), "row_no"),
-        rows.where("NOT well_formed").select("file", "class_xml"),
-    )
+    return read_listed_classes(list_data_files(spark, {"classes": path}))

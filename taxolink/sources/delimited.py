@@ -1,117 +1,208 @@
-"""Comma- and tab-separated text, through Spark's CSV source or streamed by a task.
+"""Comma- and tab-separated text, read by many tasks whatever its fields hold.
 
 A field that starts with a double quote runs to its closing quote, may hold separators and line
-breaks, and writes a quote as two. Backslashes are ordinary, no spelling means null, and no type
-is ever guessed, so codes such as ``NA`` and ``00100`` stay what they are.
+breaks, and writes a quote as two. Any other quote and backslashes are ordinary, no spelling means
+null, and no type is ever guessed, so codes such as ``NA`` and ``00100`` stay what they are.
+
+Spark's CSV source gives such a file to one task, takes one column order for all files, and hides
+encoding errors and the number of a record's fields. Files are therefore cut at true record borders,
+found by a prefix scan of quote states, and Arrow splits each piece into fields.
 """
 
-import csv
+import codecs
 import re
-import sys
-from collections.abc import Iterator, Mapping
-from itertools import chain
-from typing import TextIO
+from collections.abc import Iterable, Iterator, Mapping
+from typing import BinaryIO
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from taxolink.schemas import require_columns
+from taxolink.schemas import SchemaError
+from taxolink.sources.files import open_bytes
 from taxolink.sources.folders import Folder, PathLike
+from taxolink.sources.ranges import Files, read_range
 
 COMMA, TAB = ",", "\t"
-# A file whose fields may span lines is read by one task, so none is written larger than this.
-_RECORDS_PER_FILE = 1_000_000
-_BYTE_ORDER_MARK = "\ufeff"
-_BATCH_CHARS = 1 << 16
-# Hides a lone carriage return, which ends no record, from the csv module. UTF-8 cannot spell it.
-_LONE_RETURN = "\udc0d"
-
-
-def csv_reader(spark: SparkSession, separator: str, multi_line: bool = True) -> DataFrameReader:
-    """A reader for files with a header. Without ``multi_line`` Spark can split large files."""
-    return spark.read.format("csv").options(
-        sep=separator,
-        header=True,
-        enforceSchema=False,
-        escape='"',
-        charToEscapeQuoteEscaping='"',
-        multiLine=multi_line,
-    )
+_LONGEST_HEADER = 1 << 20
+_RECORDS_PER_ROW = 4_096
+# Bytes that UTF-8 never uses. One marks a quoted field; the others stand in it for the separator,
+# line feed and carriage return until the record has been split.
+_QUOTED, _STAND_INS = b"\xfc", b"\xfd\xfe\xff"
+_RECORDS_TYPE = pa.list_(pa.string())
 
 
 def csv_writer(rows: DataFrame, separator: str = COMMA) -> DataFrameWriter:
-    """A writer whose output :func:`csv_reader` reads back unchanged, but for null strings."""
+    """A writer whose output :func:`read_records` reads back unchanged, but for null strings."""
     return rows.write.format("csv").options(
         sep=separator,
         header=True,
         escape='"',
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
-        maxRecordsPerFile=_RECORDS_PER_FILE,
     )
 
 
-def first_header(spark: SparkSession, path: PathLike, separator: str) -> list[str]:
-    """The names in the first line of a file or of a folder's first file, without quotes."""
-    first = spark.read.text(Folder(spark, path).path).first()
-    names = first.value.removeprefix(_BYTE_ORDER_MARK).split(separator) if first else []
-    return [name.strip('"') for name in names]
+def write_text_table(rows: DataFrame, path: PathLike, headers: Mapping[str, str]) -> None:
+    """Write the columns named in ``headers`` as a folder of tab-separated files."""
+    renamed = rows.select(*(F.col(column).alias(header) for header, column in headers.items()))
+    csv_writer(renamed.fillna(""), TAB).save(Folder(rows.sparkSession, path).path)
+
+
+def _quoted_field(separator: str) -> bytes:
+    """The pattern of a quote that starts a field, up to its closing quote or the end of the text."""
+    return rb'"(?<![^%b\n]")((?:[^"]++|"")*+)"?' % re.escape(separator.encode())
+
+
+def split_records(data: bytes, separator: str) -> pa.ListArray:
+    """The fields of each non-empty record of UTF-8 text that begins with a record."""
+    special = separator.encode() + b"\n\r"
+    hide = bytes.maketrans(special, _STAND_INS)
+    masked, quoted = re.subn(
+        _quoted_field(separator), lambda m: _QUOTED + m[1].replace(b'""', b'"').translate(hide), data
+    )
+    lines = pc.split_pattern(pa.array([masked.replace(b"\r\n", b"\n")]), "\n").flatten()
+    records = pc.split_pattern(lines.filter(pc.not_equal(lines, b"")), separator)
+    fields = records.flatten()
+    if quoted:
+        for stand_in, byte in zip(_STAND_INS, special):
+            fields = pc.replace_substring(fields, bytes([stand_in]), bytes([byte]))
+        fields = pc.replace_substring(fields, _QUOTED, b"")
+    return pa.ListArray.from_arrays(records.offsets, fields.cast(pa.string()))
+
+
+def _content(stream: BinaryIO, start: int, stop: int) -> bytes:
+    return read_range(stream, start, stop).removeprefix(b"" if start else codecs.BOM_UTF8)
 
 
-def read_text_table(
-    spark: SparkSession, path: PathLike, headers: Mapping[str, str], multi_line: bool = True
-) -> DataFrame:
-    """Read a tab-separated file, or a folder of them with one header, as non-null strings.
+def quote_summary(stream: BinaryIO, start: int, stop: int, separator: str) -> list[dict]:
+    """What a range does that begins at a line feed, first outside and then inside a quoted field.
 
-    ``headers`` maps the required header names to column names; their order in the file and
-    further columns do not matter. ``row_no`` is unique and rises within each ``file``.
+    That is the ``first`` offset at which a record can begin, the number of ``records`` that begin
+    in it, and whether it ends ``inside`` a quoted field.
     """
-    location = Folder(spark, path)
-    if not location.exists():
-        raise FileNotFoundError(location.path)
-    names = first_header(spark, path, TAB)
-    require_columns(names, headers, location.path)
-    schema = StructType([StructField(name, StringType()) for name in names])
-    records = csv_reader(spark, TAB, multi_line).schema(schema).load(location.path)
-    columns = (F.col(f"`{header}`").alias(column) for header, column in headers.items())
-    place = F.expr("_metadata.file_path AS file"), F.monotonically_increasing_id().alias("row_no")
-    return records.select(*place, *columns).fillna("")
+    data, quoted = _content(stream, start, stop), _quoted_field(separator)
+    rest_of_record = re.match(rb'(?:%b|[^"\n]++|")*+' % quoted, b'"' + data + b"\n").end() - 1
+    outcomes = []
+    for skipped in (0, rest_of_record):
+        *lines, unclosed = re.sub(quoted, _QUOTED, data[skipped:] + b"\n").split(b"\n")
+        records = len(lines) - lines.count(b"") - lines.count(b"\r") + bool(unclosed)
+        inside = bool(unclosed) or skipped > len(data)
+        outcomes.append({"first": start + skipped + 1, "records": records, "inside": inside})
+    return outcomes
 
 
-def write_text_table(rows: DataFrame, path: PathLike, headers: Mapping[str, str]) -> None:
-    """Write the columns named in ``headers`` as a folder of tab-separated files."""
-    renamed = rows.select(*(F.col(column).alias(header) for header, column in headers.items()))
-    csv_writer(renamed.fillna(""), TAB).save(Folder(rows.sparkSession, path).path)
+def record_borders(summaries: Iterable[tuple[int, list[dict]]]) -> Iterator[tuple[int, int]]:
+    """Where a file can be cut, with the number of records before each place."""
+    yield 0, 0
+    inside, before = False, 0
+    for _, outcomes in summaries:
+        outcome = outcomes[inside]
+        if before and outcome["records"]:
+            yield outcome["first"], before
+        inside, before = outcome["inside"], before + outcome["records"]
+
+
+def delimited_files(listing: DataFrame, separator: str) -> Files:
+    """Prepare listed files, with the names in each one's first line as its ``header``."""
+
+    def header(stream: BinaryIO) -> list[str]:
+        line = stream.readline(_LONGEST_HEADER).decode("utf-8-sig", "replace")
+        return line.removesuffix("\n").removesuffix("\r").split(separator)
+
+    return Files.prepare(listing, header, "header array<string>")
+
+
+def unquoted_header() -> Column:
+    """A file's ``header`` without the quotes that some writers put around names."""
+    return F.transform("header", lambda name: F.btrim(name, F.lit('"')))
+
+
+def places_in(header: Column, names: Column) -> Column:
+    """The index from 0 of each of some names in a header, or -1."""
+    return F.transform(names, lambda name: F.array_position(header, name) - 1)
+
+
+def _rearranged(records: pa.ListArray, places: list[int]) -> pa.ListArray:
+    """Each record's fields at the given places, empty where it has none."""
+    offsets, places = records.offsets.to_numpy()[:, None], np.array(places)
+    indexes = offsets[:-1] + places
+    absent = (places < 0) | (indexes >= offsets[1:])
+    fields = records.values.take(pa.array(indexes.ravel(), mask=absent.ravel())).fill_null("")
+    return pa.FixedSizeListArray.from_arrays(fields, len(places)).cast(_RECORDS_TYPE)
+
+
+def read_records(
+    files: Files, separator: str, labels: list[str], places: Column | None = None
+) -> DataFrame:
+    """Every record after a file's first, with that file's ``labels`` and its number ``row_no``.
+
+    ``fields`` has all of a record's fields, or those at its file's ``places``. A piece of a file
+    that is not UTF-8 gives one row without ``fields`` instead.
+    """
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+            uri, start, stop, before, wanted = (own[0].as_py() for own in piece.columns[:5])
+            with open_bytes(uri) as stream:
+                data = _content(stream, start, stop)
+            try:
+                data.decode()
+                records = split_records(data, separator)[before == 0 :]
+                records = _rearranged(records, wanted) if wanted else records
+            except UnicodeDecodeError:
+                records = pa.nulls(1, _RECORDS_TYPE)
+            for at in range(0, len(records), _RECORDS_PER_ROW):
+                some = records.slice(at, _RECORDS_PER_ROW)
+                own = piece.select(labels).append_column("first", [max(before, 1) + at])
+                yield own.append_column("records", pa.ListArray.from_arrays([0, len(some)], some))
+
+    whole = {"start": F.lit(0), "stop": F.col("size"), "context": F.lit(0)}
+    pieces = files.table.where(~files.is_large).withColumns(whole)
+    if files.any_large:
+        cut = files.cut(
+            b"\n",
+            lambda *extent: quote_summary(*extent, separator),
+            "array<struct<first: long, records: long, inside: boolean>>",
+            record_borders,
+            "long",
+        )
+        pieces = pieces.unionByName(cut.drop("next_context"))
+    places = F.lit(places).cast("array<int>").alias("places")
+    pieces = pieces.select("uri", "start", "stop", "context", places, *labels)
+    kept = files.table.select(*labels).schema.toNullable().toDDL()
+    return (
+        pieces.mapInArrow(parse, f"{kept}, first long, records array<array<string>>")
+        .select(*labels, "first", F.posexplode("records").alias("index", "fields"))
+        .selectExpr(*labels, "first + index AS row_no", "fields")
+    )
 
 
-def read_header(text: TextIO, separator: str) -> list[str]:
-    """Read a stream's first line as names, without byte order mark or line end."""
-    line = text.readline().removeprefix(_BYTE_ORDER_MARK).removesuffix("\n").removesuffix("\r")
-    return line.split(separator)
+def decoded_fields() -> Column:
+    """The ``fields`` of a record, which fail the query if the file ``origin`` is not UTF-8."""
+    return F.coalesce("fields", F.raise_error(F.concat("origin", F.lit(" is not valid UTF-8"))))
 
 
-def read_records(text: TextIO, separator: str) -> Iterator[list[list[str]]]:
-    """The non-empty records of a stream with untranslated line ends, in batches of bounded size.
+def read_text_table(listing: DataFrame, headers: Column, columns: Iterable[str]) -> DataFrame:
+    """Read listed tab-separated files as non-null strings; fails at once on a missing column.
 
-    Spark's CSV source takes one column order for all files and hides encoding errors and the number
-    of a record's fields, so files that differ or must be audited are read this way.
+    ``headers`` gives the names that a file must have for the ``columns``; their order in the file
+    and further names do not matter. Rows keep the listing's further columns. ``row_no`` is unique
+    and rises through the files in order of their paths; in the first it counts records from 1.
     """
-    csv.field_size_limit(sys.maxsize)
-    blocks_read, masked = 0, False
-
-    def blocks() -> Iterator[list[str]]:
-        nonlocal blocks_read, masked
-        while lines := text.readlines(_BATCH_CHARS):
-            blocks_read, block = blocks_read + 1, "".join(lines)
-            if block.count("\r") > block.count("\r\n"):
-                masked, lines = True, [re.sub("\r(?!\n)", _LONE_RETURN, line) for line in lines]
-            yield lines
-
-    batch, block_of_batch = [], 1
-    for record in filter(None, csv.reader(chain.from_iterable(blocks()), delimiter=separator)):
-        if blocks_read > block_of_batch:
-            yield batch
-            batch, block_of_batch = [], blocks_read
-        batch.append([field.replace(_LONE_RETURN, "\r") for field in record] if masked else record)
-    yield batch
+    files = delimited_files(listing.withColumn("wanted", headers), TAB)
+    absent = F.sort_array(F.array_except("wanted", unquoted_header())).alias("absent")
+    # Writers leave empty parts in a folder, but a file that is given on its own needs its header.
+    checked = files.table.where("size > 0 OR NOT contains(file_path, '/')").select("origin", absent)
+    if fault := checked.where("size(absent) > 0").orderBy("origin").first():
+        raise SchemaError(f"{fault.origin} lacks the columns {', '.join(fault.absent)}")
+
+    # No file has more records than bytes, so the bytes before it keep its numbers apart.
+    earlier = F.sum("size").over(Window.orderBy("file_path", "file_no")) - F.col("size")
+    files = files.with_table(files.dealt(files.table.withColumn("earlier", earlier), "file_no"))
+    labels, places = listing.drop("uri").columns, places_in(unquoted_header(), F.col("wanted"))
+    records = read_records(files, TAB, [*labels, "origin", "earlier"], places)
+    fields = (F.get(decoded_fields(), n).alias(name) for n, name in enumerate(columns))
+    return records.select(*labels, F.expr("earlier + row_no AS row_no"), *fields)

@@ -1,14 +1,13 @@
 """Deliveries: many independent folders, each with a pair of code lists and their mapping.
 
-A *listing* has the ``uri`` and the ``file_path`` (``<delivery>/<name>``) of each file. Tasks stream
-the files record by record, so a file may have any size and is parsed once. A file's records are
-stored together with a closing verdict, by which a faulty file is then rejected as a whole.
+A *listing* has the ``uri`` and the ``file_path`` (``<delivery>/<name>``) of each file. A file may
+have any size and is parsed once, by as many tasks as it needs. Its records are stored together with
+the faults that any task found, by which a faulty file is then rejected as a whole.
 """
 
-from collections.abc import Callable, Iterator
+import functools
+from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import TextIO
-from xml.etree.ElementTree import ParseError
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,33 +15,21 @@ from pyspark.sql import functions as F
 from taxolink.functions.arrow import flat_map
 from taxolink.operators.concepts import target_concepts
 from taxolink.operators.skew import split_join
-from taxolink.runtime import materialize, write_through
-from taxolink.schemas import PREDICTION_COLUMNS, PREDICTION_TYPES
-from taxolink.sources.classes import FIELD_NAMES, as_concepts, document_fields
-from taxolink.sources.delimited import COMMA, TAB, read_header, read_records
-from taxolink.sources.files import fingerprints, list_files, open_text
+from taxolink.runtime import concurrently, materialize, write_through
+from taxolink.sources.class_files import class_documents, scan_classes
+from taxolink.sources.classes import FIELD_NAMES, as_concepts
+from taxolink.sources.delimited import COMMA, TAB, delimited_files, places_in, read_records
+from taxolink.sources.files import fingerprints, list_files, open_bytes
 from taxolink.sources.folders import PathLike
 from taxolink.sources.mappings import MAPPING_FILES, MAPPING_HEADERS
+from taxolink.sources.prediction_files import screen_predictions
 from taxolink.sources.runs import RUN_ID_PATTERN
 from taxolink.sources.screening import Screened
 from taxolink.sources.tabulation import TABULATION_HEADERS
 
 CLASSES_FILE, TABULATION_FILE = "classes.xml", "tabulation.txt"
 INPUT_FILES = (CLASSES_FILE, TABULATION_FILE, *MAPPING_FILES)
-
-_HEADERS = {TABULATION_FILE: TABULATION_HEADERS, **dict.fromkeys(MAPPING_FILES, MAPPING_HEADERS)}
-_SCAN = "file_path string, before long, records array<array<string>>, status string, absent string"
-_READ_CHARS = 1 << 16
-# The spellings that a prediction record may use for each type; Spark's casts accept more.
-_SPELLINGS = {
-    "int": r"[+-]?\d+",
-    "double": r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?",
-    "boolean": "(?i)true|false",
-}
-
-
-class _Rejected(Exception):
-    """A file cannot be used; the arguments are its status and the columns that it lacks."""
+RUN_KEYS = ["delivery", "run_id"]
 
 
 def _delivery() -> Column:
@@ -66,52 +53,26 @@ def list_delivered_files(spark: SparkSession, root: PathLike) -> DataFrame:
     return materialize(in_subfolders.select("*", _delivery()))
 
 
-def _input_records(text: TextIO, file_path: str) -> Iterator[list]:
-    """Batches of a class document's fields, or of the required fields of a tab-separated file."""
-    if (name := file_path.partition("/")[2]) == CLASSES_FILE:
-        try:
-            yield from document_fields(iter(lambda: text.read(_READ_CHARS), ""))
-        except ParseError:
-            raise _Rejected("malformed", "") from None
-        return
-    names = read_header(text, TAB)
-    if absent := sorted(set(_HEADERS[name]) - set(names)):
-        raise _Rejected("missing_columns", "|".join(absent))
-    places = [names.index(header) for header in _HEADERS[name]]
-    for records in read_records(text, TAB):
-        yield [[own[place] if place < len(own) else "" for place in places] for own in records]
-
-
-def _scan(listing: DataFrame, parse: Callable[[TextIO, str], Iterator[list]]) -> DataFrame:
-    """A row with ``row_no`` and ``fields`` per record, and one with a ``status`` per file."""
-
-    def read(text: TextIO, file_path: str) -> Iterator[tuple]:
-        before, verdict = 0, ("ok", "")
-        try:
-            if not text.buffer.peek(1):
-                raise _Rejected("empty", "")
-            for records in parse(text, file_path):
-                yield file_path, before, records, None, None
-                before += len(records)
-        except _Rejected as rejection:
-            verdict = rejection.args
-        # A wrong encoding outranks every other fault, so the rest is decoded too.
-        while text.read(_READ_CHARS):
-            pass
-        yield file_path, 0, [None], *verdict
-
-    def scan(uri: str, file_path: str) -> Iterator[tuple]:
-        try:
-            with open_text(uri) as text:
-                yield from read(text, file_path)
-        except UnicodeDecodeError:
-            yield file_path, 0, [None], "bad_encoding", ""
+def _scan_documents(listing: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The listed documents' sizes, and their classes as records with any ``fault``."""
+    files = class_documents(listing, any_encoding=False)
+    found = split_join(scan_classes(files), files.table.select("file_no", "file_path"), ["file_no"])
+    row_no, fields = F.monotonically_increasing_id(), F.array(*FIELD_NAMES)
+    records = found.select("file_path", row_no.alias("row_no"), fields.alias("fields"), "fault")
+    described = files.table.selectExpr("file_path", "size", "'' AS absent")
+    return described, write_through(records, "delivered_classes")
 
-    return (
-        flat_map(listing.select("uri", "file_path"), scan, _SCAN, batch_rows=32)
-        .select("*", F.posexplode("records").alias("place", "fields"))
-        .selectExpr("file_path", "before + place + 1 AS row_no", "fields", "status", "absent")
+
+def _scan_tables(listing: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The same for tab-separated files, with the header names that are ``absent``."""
+    files, header = delimited_files(listing, TAB), F.col("header")
+    wanted = F.when(_file_name() == TABULATION_FILE, F.lit([*TABULATION_HEADERS])).otherwise(
+        F.lit([*MAPPING_HEADERS])
     )
+    records = read_records(files, TAB, ["file_path"], places_in(header, wanted))
+    records = records.selectExpr("*", "nvl2(fields, NULL, 'bad_encoding') AS fault")
+    absent = F.concat_ws("|", F.sort_array(F.array_except(wanted, header))).alias("absent")
+    return files.table.select("file_path", "size", absent), write_through(records, "delivered_rows")
 
 
 @dataclass(frozen=True)
@@ -119,22 +80,37 @@ class DeliveredInputs:
     """The code lists and mappings of all listed deliveries, as parsed once and stored."""
 
     listing: DataFrame
-    scanned: DataFrame
+    verdicts: DataFrame
+    records: DataFrame
 
     @classmethod
     def read(cls, listing: DataFrame, *names: str) -> "DeliveredInputs":
         """Parse the input files with these names, by default all four."""
-        wanted = listing.where(_file_name().isin(*names or INPUT_FILES))
-        scanned = write_through(_scan(wanted, _input_records), "delivered_inputs")
-        return cls(listing, scanned.select("*", _delivery(), _file_name().alias("file_name")))
+        wanted = set(names or INPUT_FILES)
+        kinds = {_scan_documents: wanted & {CLASSES_FILE}, _scan_tables: wanted - {CLASSES_FILE}}
+        scans = (
+            functools.partial(scan, listing.where(_file_name().isin(own)))
+            for scan, own in kinds.items()
+            if own
+        )
+        results = zip(*concurrently(listing.sparkSession, *scans))
+        described, records = (functools.reduce(DataFrame.union, own) for own in results)
+        faults = records.where("fault IS NOT NULL").select("file_path", "fault").distinct()
+        status = """CASE WHEN size = 0 THEN 'empty' WHEN fault IS NOT NULL THEN fault
+            WHEN absent != '' THEN 'missing_columns' ELSE 'ok' END AS status"""
+        verdicts = described.join(faults, "file_path", "left").selectExpr(
+            "file_path", status, "IF(status = 'missing_columns', absent, '') AS absent"
+        )
+        labels = "*", _delivery(), _file_name().alias("file_name")
+        return cls(listing, verdicts.select(*labels), records.select(*labels))
 
     def _verdicts(self, *names: str) -> DataFrame:
-        return self.scanned.where(F.col("status").isNotNull() & F.col("file_name").isin(*names))
+        return self.verdicts.where(F.col("file_name").isin(*names))
 
     def _screen(self, columns: list[str], *names: str) -> Screened:
         """The records of the usable files with these names, and the other files' faults."""
         faulty = self._verdicts(*names).where("status != 'ok'")
-        records = self.scanned.where(F.col("status").isNull() & F.col("file_name").isin(*names))
+        records = self.records.where(F.col("file_name").isin(*names))
         usable = split_join(records, faulty.select("file_path"), ["file_path"], "anti")
         fields = {name: F.col("fields")[place] for place, name in enumerate(columns)}
         reasons = faulty.selectExpr("file_path", "status AS reason")
@@ -193,49 +169,6 @@ class DeliveredInputs:
         )
 
 
-def _typed_field(index: int, kind: str) -> Column:
-    field = F.get("fields", index)
-    if kind == "string":
-        return field
-    return F.when(field.rlike(rf"\A(?:{_SPELLINGS[kind]})\z"), field.try_cast(kind))
-
-
-def screen_predictions(listing: DataFrame) -> Screened:
-    """The good records of listed prediction files, and the bad ones with path and ``reason``.
-
-    Good records get the listing's further columns. A file that is not UTF-8 is rejected as one row
-    without ``fields``.
-    """
-    typed = {name: _typed_field(n, kind) for n, (name, kind) in enumerate(PREDICTION_TYPES.items())}
-    problem = f"""CASE WHEN size(fields) != {len(typed)} THEN 'field_count'
-        WHEN rank IS NOT NULL AND abstain IS NOT NULL
-            AND abs(score) < double('Infinity') AND abs(probability) < double('Infinity') THEN NULL
-        ELSE 'bad_value' END"""
-    scanned = write_through(
-        _scan(listing, lambda text, _: read_records(text, COMMA))
-        .where("row_no > 1 OR status = 'bad_encoding'")
-        .withColumns(typed)
-        .withColumn("reason", F.coalesce("status", F.expr(problem)))
-        .selectExpr(
-            "file_path",
-            *typed,
-            "reason",
-            "IF(reason IS NULL OR fields IS NULL, NULL, row_no - 1) AS row_no",
-            "nvl2(reason, fields, NULL) AS fields",
-        ),
-        "prediction_records",
-    )
-    unreadable = scanned.where("reason = 'bad_encoding'")
-    readable = listing.drop("uri").join(unreadable, "file_path", "anti")
-    records = split_join(scanned, readable, ["file_path"])
-    labels = listing.drop("uri", "file_path").columns
-    bad = records.where("reason IS NOT NULL").select(*scanned.columns).union(unreadable)
-    return Screened(
-        records.where("reason IS NULL").select(*labels, *PREDICTION_COLUMNS),
-        bad.select("file_path", "row_no", "fields", "reason"),
-    )
-
-
 def prediction_files(listing: DataFrame) -> DataFrame:
     """The files named ``predictions_<run id>.csv``, with their ``run_id``."""
     return _named_runs(listing, "predictions", "csv")
@@ -249,7 +182,7 @@ def manifest_files(listing: DataFrame) -> DataFrame:
 def delivered_predictions(listing: DataFrame) -> Screened:
     """Screen all prediction files; ``is_latest`` marks a delivery's greatest run id by name."""
     runs = prediction_files(listing)
-    good, bad = screen_predictions(runs)
+    good, bad = screen_predictions(delimited_files(runs, COMMA), RUN_KEYS)
     latest = runs.groupBy("delivery").agg(F.max("run_id").alias("latest"))
     marked = split_join(good, latest, ["delivery"]).selectExpr("*", "run_id = latest AS is_latest")
     return Screened(marked.drop("latest"), bad)
@@ -260,8 +193,8 @@ def read_manifest_texts(listing: DataFrame) -> DataFrame:
 
     def read(uri: str, file_path: str) -> Iterator[tuple[str, str | None]]:
         try:
-            with open_text(uri) as text:
-                yield file_path, text.read()
+            with open_bytes(uri) as stream:
+                yield file_path, stream.read().decode()
         except UnicodeDecodeError:
             yield file_path, None
 

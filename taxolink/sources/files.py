@@ -9,7 +9,7 @@ import hashlib
 import io
 import posixpath
 from collections.abc import Iterable, Iterator, Mapping
-from typing import BinaryIO, TextIO
+from typing import BinaryIO, NamedTuple
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxolink.functions.arrow import flat_map, row_type, to_batch
-from taxolink.runtime import spread
+from taxolink.runtime import materialize, spread
 from taxolink.sources.folders import Folder, PathLike
 
 _LISTING = "uri string, file_path string, is_folder boolean"
@@ -40,10 +40,11 @@ def _locate(uri: str) -> tuple[fs.FileSystem, str]:
     return system, bucket.rstrip("/") + path
 
 
-def open_bytes(uri: str) -> BinaryIO:
-    """Stream a file's bytes exactly as stored, without decompressing them."""
+def open_bytes(uri: str, codec: str | None = None) -> BinaryIO:
+    """A file's bytes as stored, at any offset; or as a stream decompressed with ``codec``."""
     system, path = _locate(uri)
-    return io.BufferedReader(system.open_input_stream(path, compression=None), _BUFFER_BYTES)
+    raw = system.open_input_stream(path, codec) if codec else system.open_input_file(path)
+    return io.BufferedReader(raw, _BUFFER_BYTES)
 
 
 def create_bytes(uri: str) -> pa.NativeFile:
@@ -53,11 +54,6 @@ def create_bytes(uri: str) -> pa.NativeFile:
     return system.open_output_stream(path, compression=None)
 
 
-def open_text(uri: str) -> TextIO:
-    """Stream a file as strict UTF-8, its lines ending at line feeds and left as they are."""
-    return io.TextIOWrapper(open_bytes(uri), "utf-8", newline="\n")
-
-
 def _entries(uri: str, prefix: str, recursive: bool) -> Iterator[tuple[str, str, bool]]:
     system, path = _locate(uri)
     for info in system.get_file_info(fs.FileSelector(path, recursive=recursive)):
@@ -98,7 +94,11 @@ def list_data_files(spark: SparkSession, inputs: Mapping[str, PathLike]) -> Data
     """List a job's named inputs, without the parts that Spark's readers pass over.
 
     A file's ``file_path`` is its input's name, and that of a folder's part ``<name>/<part>``.
+    An absent input is an error.
     """
+    for path in inputs.values():
+        if not Folder(spark, path).exists():
+            raise FileNotFoundError(path)
     listing = _list_named(spark, ((path, name) for name, path in inputs.items()))
     return listing.where(~F.col("file_path").rlike("/[_.]"))
 
@@ -113,9 +113,7 @@ def write_files(files: DataFrame, root: PathLike) -> None:
     def store(file_path: str, content: bytes) -> Iterable[tuple]:
         if {"", ".", ".."} & set(file_path.split("/")):
             raise ValueError(f"{file_path!r} is not a plain relative path")
-        system, path = _locate(f"{root_uri}/{file_path}")
-        system.create_dir(posixpath.dirname(path))
-        with system.open_output_stream(path, compression=None) as stream:
+        with create_bytes(f"{root_uri}/{file_path}") as stream:
             stream.write(content)
         return ()
 
@@ -142,10 +140,21 @@ def fingerprint_files(spark: SparkSession, paths: Iterable[PathLike]) -> DataFra
     return fingerprints(list_files(spark, paths))
 
 
-def input_digests(spark: SparkSession, inputs: Mapping[str, PathLike]) -> dict[str, str]:
-    """The SHA-256 of every non-empty file of :func:`list_data_files`, as a manifest records it."""
-    found = fingerprints(list_data_files(spark, inputs)).where("size_bytes > 0")
-    digests = dict(sorted(found.select("file_path", "sha256").collect()))
-    for name in inputs.keys() - {file_path.partition("/")[0] for file_path in digests}:
+class InputDigests(NamedTuple):
+    """A stored table of ``file_path`` and ``sha256``, and one short text that stands for it all."""
+
+    table: DataFrame
+    seal: str
+
+
+def input_digests(listing: DataFrame, inputs: Mapping[str, PathLike]) -> InputDigests:
+    """Digest the non-empty files that :func:`list_data_files` found; each input must have one."""
+    table = materialize(fingerprints(listing).where("size_bytes > 0").select("file_path", "sha256"))
+    # A sum of hashes does not depend on the order of the files, and is built by all tasks.
+    entry = F.sha2(F.concat("sha256", "file_path"), 256)
+    words = (F.conv(F.substring(entry, at, 16), 16, 10).cast("decimal(28)") for at in (1, 17))
+    per_input = table.groupBy(F.substring_index("file_path", "/", 1)).agg(*map(F.sum, words))
+    sums = {name: own for name, *own in per_input.collect()}
+    for name in inputs.keys() - sums.keys():
         raise FileNotFoundError(f"no input data at {inputs[name]}")
-    return digests
+    return InputDigests(table, repr(sorted(sums.items())))

@@ -5,9 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxolink.operators.truth import stack_mappings
 from taxolink.schemas import MAPPING_COLUMNS
 from taxolink.sources.delimited import read_text_table, write_text_table
+from taxolink.sources.files import list_data_files
 from taxolink.sources.folders import Folder, PathLike
 
 # File names in order of precedence, and header names in the order of MAPPING_COLUMNS.
@@ -20,23 +20,32 @@ ICD_MAPPING_FILES = ("10To11MapToOneCategory.txt", "10To11MapToMultipleCategorie
 ICD_MAPPING_HEADERS = dict(
     zip(("icd10Code", "icd11Code", "icd10Title", "icd11Title"), MAPPING_COLUMNS)
 )
-
-
-def read_mappings(spark: SparkSession, folder: PathLike, multi_line: bool = True) -> DataFrame:
-    """The mapping rows of whichever mapping files a folder holds; fails if it holds none."""
-    root, tables = Folder(spark, folder), {}
-    layouts = {
-        **dict.fromkeys(MAPPING_FILES, MAPPING_HEADERS),
-        **dict.fromkeys(ICD_MAPPING_FILES, ICD_MAPPING_HEADERS),
-    }
-    for name, headers in layouts.items():
-        if (root / name).exists():
-            rows = read_text_table(spark, (root / name).path, headers, multi_line)
-            # A mapping that comes as a folder of parts is in the order of their names.
-            tables[name] = rows.withColumn("row_no", F.struct("file", "row_no"))
-    if not tables:
+MAPPING_LAYOUTS = {
+    **dict.fromkeys(MAPPING_FILES, MAPPING_HEADERS),
+    **dict.fromkeys(ICD_MAPPING_FILES, ICD_MAPPING_HEADERS),
+}
+
+
+def read_listed_mappings(listing: DataFrame) -> DataFrame:
+    """:func:`read_mappings` for listed files whose paths begin with the name of a mapping file."""
+    name = F.substring_index("file_path", "/", 1)
+    priority = (F.array_position(F.lit([*MAPPING_LAYOUTS]), name) - 1).cast("int")
+    headers = F.lit([[*own] for own in MAPPING_LAYOUTS.values()])[priority]
+    return read_text_table(listing, headers, MAPPING_COLUMNS).select(
+        *MAPPING_COLUMNS, name.alias("origin"), priority.alias("priority"), "row_no"
+    )
+
+
+def read_mappings(spark: SparkSession, folder: PathLike) -> DataFrame:
+    """The mapping rows of whichever mapping files a folder holds; fails if it holds none.
+
+    A mapping that comes as a folder of parts is in the order of their names.
+    """
+    root = Folder(spark, folder)
+    present = {name: (root / name).path for name in MAPPING_LAYOUTS if (root / name).exists()}
+    if not present:
         raise FileNotFoundError(f"no mapping file in {root.path}")
-    return stack_mappings(tables)
+    return read_listed_mappings(list_data_files(spark, present))
 
 
 def write_mappings(tables: Mapping[str, DataFrame], folder: PathLike) -> None:

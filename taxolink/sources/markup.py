@@ -1,153 +1,111 @@
-"""Cut the ``Class`` elements out of a stretch of XML that may be damaged.
+"""Find the places at which a large XML document can be cut, and what is open there.
 
-A parser gives up at the first error and must start at the top of a file. These helpers only find
-where classes begin and end, so that stretches can be cut side by side and each class parsed alone.
+Nothing here judges a document. Each piece is wrapped in the tags that are open around it and given
+to the XML parser, which would refuse a piece that was cut in a wrong place.
 """
 
 import codecs
+import contextlib
 import re
-from collections.abc import Callable, Container, Iterator
-from typing import NamedTuple
-from xml.sax.saxutils import escape
+from collections.abc import Callable, Iterable, Iterator
+from typing import BinaryIO
+from xml.parsers import expat
 
+from taxolink.sources.ranges import read_range
+
+CLASS_START = b"<Class"
 # The sections in which tags are plain text, by their opening and closing marks.
-SECTIONS = {"<!--": "-->", "<![CDATA[": "]]>", "<?": "?>"}
-OUTSIDE = ""
+SECTIONS = {b"<!--": b"-->", b"<![CDATA[": b"]]>", b"<?": b"?>"}
+# A place in a document lies in no section, or in one of these kinds.
+OUTSIDE = b""
+STATES = [OUTSIDE, *SECTIONS]
+
+OPEN_TAGS = "array<struct<at: long, tag: binary>>"
+NESTING = f"array<struct<inside: binary, ends: long, starts: {OPEN_TAGS}>>"
 
-_SECTION_START = re.compile("|".join(map(re.escape, SECTIONS)))
-_CLASS_TAG = re.compile(
-    r"""<Class(?=[\s/>])(?:(?:[^"'<>/]++|"[^"<]*+"|'[^'<]*+')*+/>)?|</Class\s*>"""
-)
-_TAG = re.compile(r"""<(?![!?])(?:[^"'<>]++|"[^"<]*+"|'[^'<]*+')++>""")
-_DOCTYPE = re.compile(r"(?s)<!DOCTYPE[^\[>]*\[.*?\]\s*>")
-# Stands where classes were taken out, so that the text around them stays apart.
-_STAND_IN = "<_/>"
-_STAND_INS = re.compile(rf"(?:{_STAND_IN}\s*)++")
+_SECTION_START = re.compile(b"|".join(map(re.escape, SECTIONS)))
+_TAG = re.compile(rb"""<(?:[^"'<>]++|"[^"<]*+"|'[^'<]*+')++>""")
+_DEEPEST_CUT = 1_000
 
 
 def declared_encoding(head: bytes) -> str:
-    """The encoding that a file's first bytes announce, or UTF-8."""
+    """The encoding that a file's first bytes announce, or ``utf-8``."""
     if head.startswith((codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE)):
         return "utf-16"
-    declared = re.match(rb"""<\?xml[^>]*encoding\s*=\s*["']([\w.-]+)""", head)
-    try:
-        readable = declared and declared[0].decode(declared[1].decode()).startswith("<?xml")
-    except (LookupError, UnicodeError):
-        readable = False
-    return declared[1].decode() if readable else "utf-8"
-
-
-def first_marks(text: str) -> dict[str, bool]:
-    """For each kind of section that has a mark in the text, whether the first mark closes one."""
-    found = (re.search("|".join(map(re.escape, marks)), text) for marks in SECTIONS.items())
-    return {kind: mark[0] != kind for kind, mark in zip(SECTIONS, found) if mark}
-
-
-def _sections(text: str, inside: str) -> Iterator[tuple[str, int, int, int]]:
-    """Each section's opening mark and start, and the start and end of its body, -1 if unclosed.
-
-    If a later class opens the same kind of section before this one is closed, this one was cut off.
-    It is then no section, lest it swallow the classes in between.
+    if unmarked := {b"<\0": "utf-16-le", b"\0<": "utf-16-be"}.get(head[:2]):
+        return unmarked
+    if declared := re.match(rb"""<\?xml\s[^>]*encoding\s*=\s*["']([\w.-]+)""", head):
+        with contextlib.suppress(LookupError, UnicodeError):
+            name = codecs.lookup(declared[1].decode()).name
+            if b"<?xml ".decode(name) == "<?xml ":
+                return name
+    return "utf-8"
+
+
+def root_offset(stream: BinaryIO) -> int:
+    """Where the prolog of a UTF-8 document ends; 0 if the parser finds no root after it."""
+    parser, offsets = expat.ParserCreate("utf-8"), []
+    parser.StartElementHandler = lambda *_: offsets.append(parser.CurrentByteIndex)
+    with contextlib.suppress(expat.ExpatError):
+        while not offsets:
+            parser.Parse(block := stream.read(1 << 10), not block)
+    return offsets[0] if offsets else 0
+
+
+def blanked(
+    text: bytes, inside: bytes, opens: Callable[[bytes, int], bool] = lambda mark, body: True
+) -> tuple[bytes, bytes]:
+    """A text that begins ``inside`` a section with all sections as spaces, and its last state.
+
+    ``opens`` may deny that a mark, whose body begins at some offset, opens a section.
     """
-    start = body = 0
+    parts, done, at = [], 0, 0
     while True:
         if inside:
-            end = text.find(SECTIONS[inside], body)
-            limit = end if end >= 0 else len(text)
-            next_class = text.find("<Class", body, limit)
-            if next_class < 0 or text.find(inside, next_class, limit) < 0:
-                yield inside, start, body, end
-                body = body if end < 0 else end + len(SECTIONS[inside])
-        if not (opening := _SECTION_START.search(text, body)):
-            return
-        inside, (start, body) = opening[0], opening.span()
-
-
-def unclosed_sections(text: str, inside: str) -> list[str]:
-    """The kinds of section that a stretch which begins ``inside`` one leaves open, in order."""
-    return list(dict.fromkeys(kind for kind, _, _, end in _sections(text, inside) if end < 0))
-
-
-def without_sections(text: str, inside: str = OUTSIDE, closed_later: Container[str] = ()) -> str:
-    """The text without comments and instructions, and with CDATA as escaped text.
-
-    A mark that nothing in the rest of the file closes opens no section; it stays, as damage.
-    """
-    parts, done = [], 0
-    for kind, start, body, end in _sections(text, inside):
-        if end >= 0 or kind in closed_later:
-            content = text[body : end if end >= 0 else None]
-            parts += [text[done:start], escape(content) if kind == "<![CDATA[" else ""]
-            done = body + len(content) + len(SECTIONS[kind])
-            if end < 0:
-                break
-    return "".join([*parts, text[done:]])
-
-
-def opening_for_classes(head: str) -> str:
-    """A document's type declaration and name space prefixes, as the start of a root ``<_>``."""
-    prolog = without_sections(head.partition("<Class")[0])
-    doctype = _DOCTYPE.search(prolog)
-    prefixes = dict(re.findall(r"""(\sxmlns:[\w.-]+)\s*=\s*("[^"]*"|'[^']*')""", prolog))
-    declarations = "".join(f"{name}={value}" for name, value in prefixes.items())
-    return f"{doctype[0] if doctype else ''}<_{declarations}>"
-
-
-class Cut(NamedTuple):
-    """The complete classes of a text, what lies around them, and the classes still open."""
-
-    classes: list[str]
-    around: str
-    unclosed: list[str]
-
-
-def cut_classes(text: str) -> Cut:
-    """Take the classes out of a text without sections, inner ones out of outer ones too.
-
-    What is left of consecutive stretches can be joined and cut again to the same effect.
-    """
-    classes, levels, done = [], [[]], 0
-    for tag in _CLASS_TAG.finditer(text):
-        levels[-1].append(text[done : tag.start()])
-        done = tag.end()
-        if not tag[0].startswith("</"):
-            levels.append([])
-        levels[-1].append(tag[0])
-        if tag[0].endswith(">") and len(levels) > 1:
-            classes.append("".join(levels.pop()))
-            levels[-1].append(_STAND_IN)
-    levels[-1].append(text[done:])
-    around, *unclosed = (_STAND_INS.sub(_STAND_IN, "".join(level)) for level in levels)
-    return Cut(classes, around, unclosed)
-
-
-def class_ends(around: str) -> list[int]:
-    """The positions after the end tags of classes that began before a text without classes."""
-    return [tag.end() for tag in _CLASS_TAG.finditer(around)]
-
-
-def condensed(text: str, opening: str, is_well_formed: Callable[[str], bool]) -> str:
-    """Shorten text outside all classes without changing whether its document is well-formed.
-
-    A run of sound elements leaves one empty element, or two for several, as a document has only
-    one root. Unmatched tags stay, as do runs that are damaged or need a prefix declared elsewhere.
+            if (end := text.find(SECTIONS[inside], at)) < 0:
+                return b"".join(parts).ljust(len(text)), inside
+            at = end + len(SECTIONS[inside])
+            parts.append(b" " * (at - done))
+            done, inside = at, OUTSIDE
+        if not (mark := _SECTION_START.search(text, at)):
+            return b"".join([*parts, text[done:]]), OUTSIDE
+        if opens(mark[0], at := mark.end()):
+            parts.append(text[done : mark.start()])
+            done, inside = mark.start(), mark[0]
+
+
+def nesting(stream: BinaryIO, start: int, stop: int) -> list[dict]:
+    """For each state in which a range may begin, its last state and its unmatched tags."""
+    text, outcomes = read_range(stream, start, stop), []
+    for state in STATES:
+        (bare, inside), ends, starts = blanked(text, state), 0, []
+        for tag in _TAG.finditer(bare):
+            if tag[0].startswith(b"</"):
+                ends += not starts
+                del starts[-1:]
+            elif not tag[0].endswith(b"/>"):
+                starts.append(tag)
+        opened = [{"at": start + tag.start(), "tag": tag[0]} for tag in starts[: _DEEPEST_CUT + 1]]
+        outcomes.append({"inside": inside, "ends": ends, "starts": opened})
+    return outcomes
+
+
+def end_tag(opened: dict) -> bytes:
+    """The tag that closes an open element."""
+    return b"</%b>" % re.match(rb"<([^\s>]*)", opened["tag"])[1]
+
+
+def cuts(summaries: Iterable[tuple[int, list[dict]]]) -> Iterator[tuple[int, list[dict]]]:
+    """The range starts that lie within the root, with the start tags that are open there.
+
+    None lies in a section, or in a rubric, of which only the first label may count.
     """
-    doctype, starts, levels = _DOCTYPE.search(text), [], [None]
-    for tag in _TAG.finditer(text, doctype.end() if doctype else 0):
-        if tag[0].endswith("/>"):
-            start = tag.start()
-        elif tag[0].startswith("</") and starts:
-            start = starts.pop()
-            levels.pop()
-        else:
-            starts += [] if tag[0].startswith("</") else [tag.start()]
-            levels.append(None)
-            continue
-        levels[-1] = (levels[-1][0], tag.end(), 2) if levels[-1] else (start, tag.end(), 1)
-    parts, done, declarations = [], 0, opening.rpartition("<_")[0]
-    for start, end, elements in filter(None, levels):
-        run, stand_in = text[start:end], "<_></_>" * elements
-        if len(run) > len(stand_in) and is_well_formed(f"{declarations}<_>{run}</_>"):
-            parts += [text[done:start], stand_in]
-            done = end
-    return "".join([*parts, text[done:]])
+    inside, opened = OUTSIDE, []
+    for index, (start, outcomes) in enumerate(summaries):
+        if not index or (opened and not inside and b"</Rubric>" not in map(end_tag, opened)):
+            yield start, opened
+        outcome = outcomes[STATES.index(inside)]
+        opened = opened[: max(len(opened) - outcome["ends"], 0)] + outcome["starts"]
+        inside = outcome["inside"]
+        if len(opened) > _DEEPEST_CUT:
+            return

@@ -1,7 +1,7 @@
 """The folder in which runs are kept.
 
     <root>/run_id=20260629_201431/predictions/v000001/part-*.csv
-                                  manifest/v000001/part-*.json
+                                  manifest/v000001/{manifest.json,summary,input_files}
                                   evaluation/v000001/{metrics,details,report,...}
 
 Every output of a run is a series of versions. A run is *finished* once a version of its
@@ -17,15 +17,11 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from taxolink.runtime import concurrently, empty_frame
-from taxolink.schemas import (
-    CODE_PAIR,
-    PREDICTION_COLUMNS,
-    PREDICTION_SCHEMA,
-    SchemaError,
-    require_prediction_types,
-)
-from taxolink.sources.delimited import COMMA, csv_reader, csv_writer, first_header
+from taxolink.schemas import PREDICTION_COLUMNS, require_prediction_types
+from taxolink.sources.delimited import csv_writer
+from taxolink.sources.files import list_data_files
 from taxolink.sources.folders import COMMIT_MARKER, Folder, PathLike, Versions
+from taxolink.sources.prediction_files import read_listed_predictions
 
 # A run id is the run's start in UTC, so later runs have greater ids.
 RUN_ID_FORMAT = "%Y%m%d_%H%M%S"
@@ -33,22 +29,19 @@ RUN_ID_PATTERN = "[0-9]{8}_[0-9]{6}"
 
 PREDICTIONS, MANIFEST = "predictions", "manifest"
 QUARANTINE, WARNINGS, EVALUATION = "quarantine", "warnings", "evaluation"
+_SUMMARY, _INPUT_FILES = "summary", "input_files"
+_DIGESTS = "file_path string, sha256 string"
 
 
-def read_predictions(spark: SparkSession, *paths: PathLike, multi_line: bool = True) -> DataFrame:
-    """Read prediction CSV files with fixed types; a wrong header or a bad record is an error.
-
-    If no code holds a line break, ``multi_line=False`` lets many tasks share one large file.
-    """
-    reader = csv_reader(spark, COMMA, multi_line).option("mode", "FAILFAST")
-    locations = [Folder(spark, path).path for path in paths]
-    return reader.schema(PREDICTION_SCHEMA).load(locations).fillna("", CODE_PAIR)
-
-
-def require_prediction_header(spark: SparkSession, path: PathLike) -> None:
-    """Fail unless a file, or the first of a folder, names the six columns in their order."""
-    if first_header(spark, path, COMMA) != PREDICTION_COLUMNS:
-        raise SchemaError(f"the header of {path} is not {','.join(PREDICTION_COLUMNS)}")
+def _manifest_lines(summary_json: str, input_files: DataFrame) -> DataFrame:
+    """The lines of a JSON object with ``input_files`` added, in order and in one partition."""
+    spark, opened = input_files.sparkSession, summary_json.removesuffix("}") + ',"input_files":{'
+    entry = F.to_json(F.create_map("file_path", "sha256"))
+    entries = input_files.select(F.lit(1), "file_path", entry.substr(F.lit(2), F.length(entry) - 2))
+    frame = spark.range(1).select(F.stack(*map(F.lit, (2, 0, "", opened, 2, "", "}}"))))
+    lines = entries.union(frame).toDF("part", "file_path", "line")
+    in_order = lines.repartition(1).sortWithinPartitions("part", "file_path")
+    return in_order.selectExpr("IF(monotonically_increasing_id() > 1 AND part = 1, ',', '') || line")
 
 
 def _run_id_from_path() -> Column:
@@ -107,10 +100,27 @@ class RunStore:
         writer = csv_writer(predictions.select("run_id", *PREDICTION_COLUMNS))
         self._save_by_run(writer, PREDICTIONS)
 
-    def save_manifest(self, manifest_json: str, run_id: str) -> None:
-        """Save one run's manifest."""
+    def save_manifest(
+        self, manifest_json: str, run_id: str, input_files: DataFrame | None = None
+    ) -> None:
+        """Save one run's manifest, completed by a table of ``file_path`` and ``sha256`` if given.
+
+        A task streams the digests into the JSON file. The table and the ``summary`` without it are
+        kept too, so that no reader has to hold the whole of a manifest that lists many files.
+        """
         with self.output(run_id, MANIFEST).publishing() as folder:
-            (folder / "manifest.json").write_text(manifest_json)
+            if input_files is None:
+                (folder / "manifest.json").write_text(manifest_json)
+                return
+            (folder / f"{_SUMMARY}/summary.json").write_text(manifest_json)
+            lines = _manifest_lines(manifest_json, input_files)
+            concurrently(
+                self.spark,
+                lambda: input_files.write.parquet((folder / _INPUT_FILES).path),
+                lambda: lines.write.option("maxRecordsPerFile", 0).text((folder / "_text").path),
+            )
+            (part,) = folder.find("_text/part-*")
+            (folder / part).move_to(folder / "manifest.json")
 
     def save_manifests(self, manifests: DataFrame) -> None:
         """Save the ``manifest_json`` of every row as it is, be it valid or not."""
@@ -128,22 +138,37 @@ class RunStore:
 
         concurrently(self.spark, *(partial(publish, name) for name in incoming.find("run_id=*")))
 
-    def _current_paths(self, output: str, run_ids: tuple[str, ...]) -> list[str]:
-        versions = (self.output(run, output).current() for run in run_ids or self.runs(output))
-        return [version.path for version in versions if version]
+    def _current(self, output: str, run_ids: tuple[str, ...]) -> dict[str, Folder]:
+        versions = {run: self.output(run, output).current() for run in run_ids or self.runs(output)}
+        return {run: Folder(self.spark, own.path) for run, own in versions.items() if own}
 
-    def load_predictions(self, *run_ids: str, multi_line: bool = True) -> DataFrame:
+    def load_predictions(self, *run_ids: str) -> DataFrame:
         """The rows of the given runs, or of all finished runs, with their ``run_id``."""
-        paths = self._current_paths(PREDICTIONS, run_ids)
-        if len(paths) < max(len(run_ids), 1):
+        paths = {run: folder.path for run, folder in self._current(PREDICTIONS, run_ids).items()}
+        if not paths or paths.keys() < set(run_ids):
             raise FileNotFoundError(f"no finished run {' '.join(run_ids)} in {self.root.path}")
-        rows = read_predictions(self.spark, *paths, multi_line=multi_line)
-        return rows.select(_run_id_from_path().alias("run_id"), *PREDICTION_COLUMNS)
-
-    def load_manifests(self, *run_ids: str) -> DataFrame:
-        """The ``manifest_json`` of the given runs, or of all; a run without one has no row."""
-        paths = self._current_paths(MANIFEST, run_ids)
+        rows = read_listed_predictions(list_data_files(self.spark, paths))
+        run_id = F.substring_index("file_path", "/", 1).alias("run_id")
+        return rows.select(run_id, *PREDICTION_COLUMNS)
+
+    def load_manifests(self, *run_ids: str, summaries: bool = False) -> DataFrame:
+        """The ``manifest_json`` of the given runs, or of all; a run without one has no row.
+
+        With ``summaries``, the digests that :meth:`load_input_files` gives are left out.
+        """
+        paths = [
+            (folder / _SUMMARY if summaries and (folder / _SUMMARY).exists() else folder).path
+            for folder in self._current(MANIFEST, run_ids).values()
+        ]
         if not paths:
             return empty_frame(self.spark, "run_id string, manifest_json string")
         texts = self.spark.read.text(paths, wholetext=True)
         return texts.select(_run_id_from_path(), "value").toDF("run_id", "manifest_json")
+
+    def load_input_files(self, *run_ids: str) -> DataFrame:
+        """Each ``file_path`` and ``sha256`` of the runs whose digests were saved as a table."""
+        tables = (folder / _INPUT_FILES for folder in self._current(MANIFEST, run_ids).values())
+        if not (paths := [table.path for table in tables if table.exists()]):
+            return empty_frame(self.spark, f"run_id string, {_DIGESTS}")
+        rows = self.spark.read.schema(_DIGESTS).parquet(*paths)
+        return rows.select(_run_id_from_path().alias("run_id"), "*")

@@ -1,9 +1,11 @@
 """The target taxonomy as a tab-separated tabulation."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from taxolink.operators.concepts import target_concepts
 from taxolink.sources.delimited import read_text_table, write_text_table
+from taxolink.sources.files import list_data_files
 from taxolink.sources.folders import PathLike
 
 # The header names of a published tabulation, and the columns that they become.
@@ -18,13 +20,15 @@ TABULATION_HEADERS = {
 }
 
 
-def read_tabulation(spark: SparkSession, path: PathLike, multi_line: bool = True) -> DataFrame:
-    """Read a tabulation file or folder into target concepts; fails at once on a missing column.
+def read_listed_tabulation(listing: DataFrame) -> DataFrame:
+    """:func:`read_tabulation` for the files of a listing."""
+    rows = read_text_table(listing, F.lit([*TABULATION_HEADERS]), TABULATION_HEADERS.values())
+    return target_concepts(rows.drop("file_path"))
 
-    If no field holds a line break, ``multi_line=False`` lets many tasks share one large file.
-    """
-    rows = read_text_table(spark, path, TABULATION_HEADERS, multi_line)
-    return target_concepts(rows.drop("file"))
+
+def read_tabulation(spark: SparkSession, path: PathLike) -> DataFrame:
+    """Read a tabulation file or folder into target concepts; fails at once on a missing column."""
+    return read_listed_tabulation(list_data_files(spark, {"tabulation": path}))
 
 
 def write_tabulation(tabulation: DataFrame, path: PathLike) -> None:

@@ -9,6 +9,7 @@ import pytest
 
 from taxolink import MatchSettings, cli
 from taxolink.jobs import crosswalk, deliveries, evaluation, inference, outside, releases
+from taxolink.jobs.markdown import FILES_SHOWN
 from taxolink.operators.concepts import source_concepts
 from taxolink.operators.releases import concept_states
 from taxolink.plans import evaluation_sql, jobs, jobs_sql
@@ -105,6 +106,54 @@ def test_each_part_has_its_own_digest_and_faulty_concepts_are_named(spark, input
     assert "missing_title in 1 source concepts, 1 of them left out" in caplog.text
 
 
+def test_many_input_files_are_recorded_without_being_collected(spark, inputs, runs):
+    (inputs / "parts").mkdir()
+    for number in range(120):
+        (inputs / f'parts/"{number}" é.xml').write_bytes(document(class_xml(number, "Fever")))
+    frame, collected = type(spark.range(0)), []
+    collect = frame.collect
+
+    def watched(self):
+        collected.append(collect(self))
+        return collected[-1]
+
+    with mock.patch.object(frame, "collect", watched):
+        evaluation.match_and_evaluate(spark, inputs / "parts", inputs / "tabulation.txt", inputs, runs)
+    assert repr(collected).count("parts/") == FILES_SHOWN + 1
+
+    paths = *inputs.glob("parts/*"), inputs / "tabulation.txt"
+    digests = {str(p.relative_to(inputs)): hashlib.sha256(p.read_bytes()).hexdigest() for p in paths}
+    store = RunStore(spark, runs)
+    ((manifest,),) = tuples(store.load_manifests(), "manifest_json")
+    assert json.loads(manifest)["input_files"] == digests
+    assert dict(tuples(store.load_input_files(), "file_path", "sha256")) == digests
+    assert text_of(runs, "*/evaluation/*/report/part-*").count(",file,") == 121
+    assert "lists all files" in text_of(runs, "*/evaluation/*/report.md")
+
+
+@pytest.mark.parametrize("split_bytes", ["90", "128m"])
+def test_awkward_but_sound_files_give_the_metrics_of_brute_force(spark, inputs, runs, split_bytes):
+    quoting = class_xml("A", '<![CDATA[Arm <Class code="FAKE"/> inside <![CDATA[ here]]>')
+    grouped = f'<G xmlns:x="u">{class_xml("01", "Marsh fever<x:i/>")}</G>'
+    (inputs / "classes.xml").write_bytes(document(quoting, grouped, class_xml("C", "Rash")))
+    with (inputs / "tabulation.txt").open("a") as table:
+        table.write('3D\t"Rash\nFAKE\tRash\tcategory\n"\tcategory\n4E\t5" rash\tcategory\n')
+    with (inputs / "map_single.txt").open("a") as table:
+        table.write('A\t4E\t"Arm\nC\t3D\t"\t\n')
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        metrics = evaluation.match_and_evaluate(spark, *taxonomies(inputs), inputs, runs)
+
+    files = {path.name: path.read_bytes() for path in inputs.iterdir()}
+    fields = slow.required_fields("tabulation.txt", files["tabulation.txt"])
+    targets = [slow.target_concept(*own) for own in fields]
+    expected = slow.predictions(slow.document_concepts(files["classes.xml"]), targets)
+    assert_same_rows(records(RunStore(spark, runs).load_predictions().drop("run_id")), expected)
+    lists = slow.verdicts(expected, slow.delivered_pairs(files)).values()
+    wanted = len(lists), sum(map(any, lists)), sum(own[0] for own in lists) / len(lists)
+    assert tuples(metrics, "total_source", "matched_source", "exact_match_top1") == [wanted]
+    assert wanted == (3, 2, 1 / 3)
+
+
 def test_inference_fails_before_writing_anything(spark, inputs, runs):
     with pytest.raises(FileNotFoundError):
         inference.run_inference(spark, inputs / "absent.xml", inputs / "tabulation.txt", runs)
@@ -231,12 +280,12 @@ def test_an_outside_run_is_reported_under_its_own_manifest(spark, inputs, runs,
         outside.adopt_run(spark, predictions, runs)
 
 
-def test_single_line_files_are_read_in_splits(spark, inputs, runs):
+def test_predictions_and_mappings_are_read_in_splits(spark, inputs, runs):
     RunStore(spark, runs).save_runs(run_of(spark, [("01", "1A", 1, 0.5)] * 50).coalesce(1))
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "30"}):
         with mock.patch.object(evaluation, "_evaluate") as evaluate:
-            evaluation.run_evaluation(spark, runs, inputs, multi_line=False)
-        _, predictions, _, mapping, _ = evaluate.call_args.args
+            evaluation.run_evaluation(spark, runs, inputs)
+        _, predictions, mapping, *_ = evaluate.call_args.args
         assert min(predictions.rdd.getNumPartitions(), mapping.rdd.getNumPartitions()) > 1
         assert (predictions.count(), mapping.count()) == (50, 1)
 
@@ -316,7 +365,7 @@ def test_commands(spark, inputs, runs, odd_dir, tmp_path, capsys):
     call("adopt", *outside_files, *adopted)
     assert call("evaluate", "--mapping", inputs, *adopted)["coverage"] == 1.0
     assert "| method | by hand |" in text_of(runs, "*20200101_000000/evaluation/*/report.md")
-    elsewhere = "--mapping", inputs, "--output", tmp_path / "assessed", "--single-line-records"
+    elsewhere = "--mapping", inputs, "--output", tmp_path / "assessed"
     assert call("assess", *outside_files, *elsewhere)["coverage"] == 1.0
     sample = call("query", "missing_title_sample", "--tables", odd_dir, "--output", tmp_path / "q")
     assert sample == {"rows": 2}

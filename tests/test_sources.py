@@ -1,18 +1,18 @@
 """Readers and writers on files. All content, the damaged parts too, is made up for the tests."""
 
 import hashlib
-import io
 import random
 from unittest import mock
 
 import pytest
 
 from taxolink.schemas import PREDICTION_SCHEMA, SchemaError
-from taxolink.sources import class_files, classes, delimited, deliveries, files
+from taxolink.sources import class_files, classes, delimited, deliveries, files, salvage
 from taxolink.sources.class_files import read_classes
 from taxolink.sources.keyed_table import KeyedTable
 from taxolink.sources.mappings import read_mappings
-from taxolink.sources.runs import PREDICTIONS, RunStore, read_predictions
+from taxolink.sources.prediction_files import read_predictions
+from taxolink.sources.runs import PREDICTIONS, RunStore
 from taxolink.sources.tables import Tables
 from taxolink.sources.tabulation import read_tabulation, write_tabulation
 from tests import brute_force as slow
@@ -52,14 +52,14 @@ def test_a_utf16_document_is_read_in_many_splits(spark, tmp_path, encoding):
     (tmp_path / "wide 100%.xml").write_bytes(content)
     (tmp_path / "narrow [1].xml").write_bytes(document(class_xml("N", "n"), "<open>"))
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
-        with mock.patch.object(class_files, "bounded_join", wraps=class_files.bounded_join) as join:
+        with mock.patch.object(class_files, "flat_map", wraps=class_files.flat_map) as read:
             concepts, rejected = read_classes(spark, tmp_path)
-    stretches = tuples(join.call_args_list[0].args[0], "content")
-    assert max(len(stretch) for (stretch,) in stretches) < 11_000
+    pieces = tuples(read.call_args.args[0], "start", "stop")
+    assert max(stop - start for start, stop in pieces) < 11_000
     expected = [(f"{n:03d}", title) for n in range(500)]
     assert tuples(concepts, "code", "title") == [*expected, ("N", "n")]
     damaged = [(*file.rsplit("/", 1), bool(xml)) for file, xml in tuples(rejected)]
-    assert damaged[1:] == [(damaged[0][0], "wide%20100%25.xml", has) for has in (False, True)]
+    assert damaged[1:] == [(damaged[0][0], "wide 100%.xml", has) for has in (False, True)]
 
 
 @pytest.mark.parametrize("flaw", ["", "<Note>a & b</Note>", "</Class>"])
@@ -68,16 +68,12 @@ def test_elements_between_classes_are_judged_where_they_are_read(spark, tmp_path
     inner = class_xml("inner", "i") * 60
     rows = [class_xml(f"{n:02d}", "t", inner=inner * (n == 50)) + notes for n in range(100)]
     (tmp_path / "classes.xml").write_bytes(document(*rows[:9], flaw, *rows[9:]))
-    read_rests = class_files._read_rests
-
-    def bounded(file, rests, damaged):
-        if sum(len(rest["text"]) for rest in rests) > 10_000:
-            raise ValueError("the text between classes was gathered in one row")
-        return read_rests(file, rests, damaged)
-
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
-        with mock.patch.object(class_files, "_read_rests", bounded):
+        with mock.patch.object(salvage, "flat_map", wraps=salvage.flat_map) as read:
             concepts, rejected = read_classes(spark, tmp_path)
+    assert read.called == bool(flaw)
+    gathered = records(read.call_args.args[0]) if flaw else []
+    assert sum(len(part["text"]) for row in gathered for part in row["fragments"]) < 10_000
     expected = [(f"{n:02d}", "t") for n in range(100)] + [("inner", "i")] * 60
     assert tuples(concepts, "code", "title") == expected
     assert tuples(rejected, "class_xml") == [(None,)] * bool(flaw)
@@ -155,8 +151,9 @@ def test_a_tabulation_is_read_by_its_header(spark, tmp_path):
     header = "\t".join(["Remark", *reversed(TABULATION_HEADER.split("\t"))])
     lines = [header, 'NA\tTrue\tl\tf\tp\tcategory\t"- - a ""q""\tb"\t01', "", "x\ttrue"]
     (tmp_path / "t.txt").write_bytes((BOM + "\r\n".join(lines)).encode())
-    for multi_line in (True, False):
-        rows = read_tabulation(spark, tmp_path / "t.txt", multi_line)
+    for split_bytes in ("128m", "7"):
+        with configured(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+            rows = read_tabulation(spark, tmp_path / "t.txt")
         expected = [("", "", None), ("01", 'a "q"\tb', True)]
         assert tuples(rows, "code", "title", "is_residual") == expected
 
@@ -191,8 +188,7 @@ def test_one_mapping_file_is_enough_but_none_is_not(spark, tmp_path, name, heade
 
 
 def streamed(text):
-    batches = delimited.read_records(io.StringIO(text, newline="\n"), ",")
-    return [record for batch in batches for record in batch]
+    return delimited.split_records(text.encode(), ",").to_pylist()
 
 
 def test_streamed_records_are_cut_like_standard_csv():
@@ -217,7 +213,7 @@ def test_fingerprints_cover_every_file_and_skip_absent_paths(spark, tmp_path):
     digests = {path: hashlib.sha256(content).hexdigest() for path, content in contents.items()}
     assert dict(tuples(found, "file_path", "sha256")) == digests
     inputs = {"one": tmp_path / "a folder/a.txt", "all": tmp_path / "a folder"}
-    recorded = files.input_digests(spark, inputs)
+    recorded = dict(tuples(files.input_digests(files.list_data_files(spark, inputs), inputs).table))
     assert recorded == {"one": digests["a.txt"], "all/a.txt": digests["a.txt"]}
     assert files.fingerprint_files(spark, [tmp_path / "absent"]).isEmpty()
 
@@ -240,6 +236,13 @@ def test_rejected_files_and_records_are_listed(spark, odd_dir):
     assert tuples(bad, "row_no", "reason") == [*reasons, (10, "field_count"), (11, "field_count")]
 
 
+@pytest.fixture(params=["128m", "300k"])
+def either_split_size(spark, request):
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": request.param}):
+        yield
+
+
+@pytest.mark.usefixtures("either_split_size")
 def test_files_of_many_buffers_give_every_row_unless_their_last_byte_is_wrong(spark, tmp_path):
     numbers, filler = range(20_000), "é" * 60
     tabulated = (f'{n}\t"{filler}\n{n}"' for n in numbers)
