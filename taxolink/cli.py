@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
+from taxolink.jobs.archives import ingest_release
 from taxolink.jobs.deliveries import match_deliveries
 from taxolink.jobs.evaluation import match_and_evaluate, run_evaluation
 from taxolink.jobs.inference import run_inference
@@ -13,6 +14,7 @@ from taxolink.jobs.outside import adopt_run, evaluate_outside_run
 from taxolink.plans.catalogue import all_plans
 from taxolink.runtime import build_session
 from taxolink.settings import DEFAULT_SETTINGS, MatchSettings
+from taxolink.sources.deliveries import CLASSES_FILE, TABULATION_FILE
 from taxolink.sources.runs import RunStore
 
 Options = argparse.Namespace
@@ -25,21 +27,30 @@ def _settings(options: Options) -> MatchSettings:
 
 
 def _run_options(options: Options) -> dict:
-    names = ("run_id", "source_version", "target_version", "multi_line")
+    names = ("run_id", "source_version", "target_version")
     return {"settings": _settings(options), **{name: getattr(options, name) for name in names}}
 
 
+def ingest(spark: SparkSession, options: Options) -> dict:
+    """Check a release's ZIP archives against their digests and store its tables."""
+    given = options.archives, options.digests, options.source_version, options.target_version
+    names = options.classes_name, options.tabulation_name
+    records = ingest_release(spark, *given, options.output, *names).records()
+    return dict(sorted(records.groupBy("file_name").count().collect()))
+
+
 def infer(spark: SparkSession, options: Options) -> dict:
     """Match two taxonomies and save the predictions as a run."""
     paths = options.classes, options.tabulation, options.runs
     run_id = run_inference(spark, *paths, **_run_options(options))
-    return json.loads(RunStore(spark, options.runs).load_manifests(run_id).first().manifest_json)
+    summary = RunStore(spark, options.runs).load_manifests(run_id, summaries=True)
+    return json.loads(summary.first().manifest_json)
 
 
 def evaluate(spark: SparkSession, options: Options) -> dict:
     """Evaluate a saved run against the official mapping."""
     paths = options.runs, options.mapping, options.output
-    return run_evaluation(spark, *paths, options.run_id, options.multi_line).first().asDict()
+    return run_evaluation(spark, *paths, options.run_id).first().asDict()
 
 
 def run(spark: SparkSession, options: Options) -> dict:
@@ -57,7 +68,7 @@ def adopt(spark: SparkSession, options: Options) -> dict:
 def assess(spark: SparkSession, options: Options) -> dict:
     """Evaluate a prediction CSV that was made elsewhere, under its own manifest."""
     paths = options.predictions, options.mapping, options.output, options.manifest
-    return evaluate_outside_run(spark, *paths, options.run_id, options.multi_line).first().asDict()
+    return evaluate_outside_run(spark, *paths, options.run_id).first().asDict()
 
 
 def deliveries(spark: SparkSession, options: Options) -> dict:
@@ -73,6 +84,7 @@ def query(spark: SparkSession, options: Options) -> dict:
 
 
 _PATH_HELP = {
+    "digests": "list of the archives' SHA-256 digests, as sha256sum writes it",
     "classes": "source taxonomy: a ClaML file or a folder of them",
     "tabulation": "target taxonomy: a tab-separated file or a folder of them",
     "mapping": "folder with one or both official mapping files",
@@ -95,6 +107,7 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(f"--{name}", required=True, help=_PATH_HELP[name])
         return subparser
 
+    ingesting = command(ingest, "digests", "output")
     inferring = command(infer, "classes", "tabulation", "runs")
     evaluating = command(evaluate, "runs", "mapping")
     running = command(run, "classes", "tabulation", "mapping", "runs")
@@ -103,23 +116,20 @@ def _parser() -> argparse.ArgumentParser:
     delivering = command(deliveries, "inbox", "output")
     querying = command(query, "tables", "output")
 
+    ingesting.add_argument("archives", nargs="+", help="the release's ZIP files")
+    ingesting.add_argument("--classes-name", default=CLASSES_FILE, help="the XML file in them")
+    ingesting.add_argument("--tabulation-name", default=TABULATION_FILE, help="the target's file")
     querying.add_argument("name", choices=all_plans(), metavar="name", help="one of %(choices)s")
     evaluating.add_argument("--output", help="folder for the results (default: beside the run)")
     evaluating.add_argument("--run-id", help="run to evaluate (default: the latest)")
     for subparser in (inferring, running, adopting, assessing):
         subparser.add_argument("--run-id", help="UTC time as yyyyMMdd_HHmmss (default: now)")
-    for subparser in (inferring, running):
-        subparser.add_argument("--source-version", help="name of the source release")
-        subparser.add_argument("--target-version", help="name of the target release")
+    for subparser in (ingesting, inferring, running):
+        needed = subparser is ingesting
+        subparser.add_argument("--source-version", required=needed, help="the source's release")
+        subparser.add_argument("--target-version", required=needed, help="the target's release")
     for subparser in (adopting, assessing):
         subparser.add_argument("--manifest", help="JSON file that describes the predictions")
-    for subparser in (inferring, evaluating, running, assessing):
-        subparser.add_argument(
-            "--single-line-records",
-            dest="multi_line",
-            action="store_false",
-            help="no field of a delimited file holds a line break, so a large file can be split",
-        )
     for subparser in (inferring, running, delivering):
         usual = DEFAULT_SETTINGS
         lengths = usual.ngram_min, usual.ngram_max
