@@ -36,6 +36,9 @@ _MAX_SHRINK = 64
 # What a row weighs besides its vector, in vector entries.
 _ROW_ENTRIES = 8
 _MAX_PARTITIONS = 200_000
+# From this many blocks of candidates on, floors save more rows than their extra stage costs.
+_FLOORS_FROM = 9
+_FLOOR = "_floor"
 
 TileKernel = Callable[[pa.Table, pa.Table], Iterator[pa.Table]]
 
@@ -51,15 +54,33 @@ def nearest(probes: DataFrame, candidates: DataFrame, k: int, by: Sequence[str]
     The columns besides ``vector`` and ``by`` identify a probe or a candidate, must have
     different names on the two sides and are returned. Ties go to the candidate that comes first
     in the order of its columns, and scores of zero count like any other.
+
+    Where the candidates fill many blocks, a few of those are searched first. A probe's ``k``-th
+    score there is a floor that travels with it, and the other tiles emit nothing below it. Of
+    ``k`` rows for each of n blocks, that leaves ``k`` rows for about twice the root of n.
     """
     probe_keys, candidate_keys = _labels(probes, by), _labels(candidates, by)
+    schema, order = _pair_schema(probes, candidates, by), [score_level().desc(), *candidate_keys]
 
     def best_in_tile(left: pa.Table, right: pa.Table) -> Iterator[pa.Table]:
+        floors = left[_FLOOR].to_numpy() if _FLOOR in left.column_names else np.full(len(left), -2)
         for cells in top_cells(left["vector"], right["vector"], k):
-            yield _pairs(left, right, cells)
+            contending = cells.take(cells.scores >= floors[cells.rows])
+            yield _pairs(left.select(probe_keys), right, contending)
+
+    tiling = Tiling(probes, candidates, by)
+    if tiling.width < _FLOORS_FROM:
+        return top_per_group(tiling.map(best_in_tile, schema), probe_keys, order, k)
 
-    found = map_tiles(probes, candidates, best_in_tile, _pair_schema(probes, candidates, by), by)
-    return top_per_group(found, probe_keys, [score_level().desc(), *candidate_keys], k)
+    is_early = F.pmod(F.hash(*candidate_keys), math.isqrt(tiling.width)) == 0
+    early = Tiling(probes, candidates.where(is_early), by).map(best_in_tile, schema)
+    early = materialize(top_per_group(early, probe_keys, order, k))
+    # Two steps lower, so that every score that rounds to the same level still contends.
+    floor = (F.col("score") - 2 / SCORE_STEPS).alias(_FLOOR)
+    floors = early.where(F.col("rank") == k).select(*probe_keys, floor)
+    bounded = probes.join(floors, probe_keys, "left").fillna(-2.0, [_FLOOR])
+    late = Tiling(bounded, candidates.where(~is_early), by).map(best_in_tile, schema)
+    return top_per_group(late.union(early.drop("rank")), probe_keys, order, k)
 
 
 def count_better(probes: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -82,57 +103,61 @@ def count_better(probes: DataFrame, candidates: DataFrame) -> DataFrame:
     schema = StructType([*labels.schema, StructField("counts", ArrayType(LongType()))])
     keys = labels.drop("levels").columns
     return (
-        map_tiles(probes, candidates, count_in_tile, schema)
+        Tiling(probes, candidates)
+        .map(count_in_tile, schema)
         .selectExpr(*keys, "inline(arrays_zip(levels, counts)) AS (level, n)")
         .groupBy(*keys, "level")
         .agg(F.sum("n").alias("n_better"))
     )
 
 
-def map_tiles(
-    probes: DataFrame,
-    candidates: DataFrame,
-    kernel: TileKernel,
-    schema: StructType,
-    by: Sequence[str] = (),
-) -> DataFrame:
-    """Run ``kernel`` on tiles such that each probe meets each candidate of its group once.
+class Tiling:
+    """A grid of tiles in which each probe meets each candidate of its group once.
 
-    The kernel gets both blocks non-empty, without ``by`` and sorted by their plain columns.
+    ``width`` is the number of tiles that a probe is sent to, on average.
     """
-    probe_keys, candidate_keys = _labels(probes, by), _labels(candidates, by)
-    vectors = _tagged(probes, probe_keys, True).unionByName(
-        _tagged(candidates, candidate_keys, False), allowMissingColumns=True
-    )
-    gridded, partitions = _with_grid(vectors, by)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tile = pa.Table.from_batches(batches)
-        left = _block(tile, tile["is_probe"], probe_keys)
-        right = _block(tile, pc.invert(tile["is_probe"]), candidate_keys)
-        if len(left) and len(right):
-            for result in kernel(left, right):
-                yield from result.to_batches()
-
-    # A probe goes to every tile of its grid row, a candidate to every tile of its grid column.
-    tile = """IF(is_probe, pmod(lot, grid_rows) * grid_columns + step,
-                           step * grid_columns + pmod(lot, grid_columns))"""
-    # Dealing the tiles out in turn loads the partitions evenly; hashing a few would not.
-    first_slot = F.hash(*by) if by else F.lit(0)
-    return (
-        gridded.selectExpr(
-            "*", "explode(sequence(0L, IF(is_probe, grid_columns, grid_rows) - 1L)) AS step"
+
+    def __init__(self, probes: DataFrame, candidates: DataFrame, by: Sequence[str] = ()):
+        self._by, self._keys = by, (_labels(probes, by), _labels(candidates, by))
+        vectors = _tagged(probes, self._keys[0], True).unionByName(
+            _tagged(candidates, self._keys[1], False), allowMissingColumns=True
+        )
+        self._gridded, self._partitions, self.width = _with_grid(vectors, by)
+
+    def map(self, kernel: TileKernel, schema: StructType) -> DataFrame:
+        """Run ``kernel`` on every tile.
+
+        It gets both blocks non-empty, without ``by`` and sorted by their plain columns.
+        """
+        by, (probe_keys, candidate_keys), partitions = self._by, self._keys, self._partitions
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            tile = pa.Table.from_batches(batches)
+            left = _block(tile, tile["is_probe"], probe_keys)
+            right = _block(tile, pc.invert(tile["is_probe"]), candidate_keys)
+            if len(left) and len(right):
+                for result in kernel(left, right):
+                    yield from result.to_batches()
+
+        # A probe goes to every tile of its grid row, a candidate to every tile of its grid column.
+        tile = """IF(is_probe, pmod(lot, grid_rows) * grid_columns + step,
+                               step * grid_columns + pmod(lot, grid_columns))"""
+        # Dealing the tiles out in turn loads the partitions evenly; hashing a few would not.
+        first_slot = F.hash(*by) if by else F.lit(0)
+        return (
+            self._gridded.selectExpr(
+                "*", "explode(sequence(0L, IF(is_probe, grid_columns, grid_rows) - 1L)) AS step"
+            )
+            .selectExpr(*by, *probe_keys, *candidate_keys, "vector", "is_probe", f"{tile} AS tile")
+            .withColumn("slot", F.pmod(first_slot + F.col("tile"), F.lit(partitions)).cast("int"))
+            .repartitionById(partitions, "slot")
+            .groupBy("slot", "tile", *by)
+            .applyInArrow(run, schema)
         )
-        .selectExpr(*by, *probe_keys, *candidate_keys, "vector", "is_probe", f"{tile} AS tile")
-        .withColumn("slot", F.pmod(first_slot + F.col("tile"), F.lit(partitions)).cast("int"))
-        .repartitionById(partitions, "slot")
-        .groupBy("slot", "tile", *by)
-        .applyInArrow(run, schema)
-    )
 
 
-def _with_grid(vectors: DataFrame, by: Sequence[str]) -> tuple[DataFrame, int]:
-    """Add the shape of each group's grid, and choose the number of tasks for all tiles."""
+def _with_grid(vectors: DataFrame, by: Sequence[str]) -> tuple[DataFrame, int, int]:
+    """Add the shape of each group's grid; also the number of tasks, and the mean grid width."""
     spark = vectors.sparkSession
     largest = block_entries(spark)
     smallest = largest / _MAX_SHRINK
@@ -172,7 +197,7 @@ def _with_grid(vectors: DataFrame, by: Sequence[str]) -> tuple[DataFrame, int]:
         (total.probe_copies + total.candidates) / largest,
     )
     shaped = sized.selectExpr("*", f"{grid_rows} AS grid_rows", f"{grid_columns} AS grid_columns")
-    return shaped, min(math.ceil(tasks), _MAX_PARTITIONS)
+    return shaped, min(math.ceil(tasks), _MAX_PARTITIONS), round(total.probe_copies / total.probes)
 
 
 def _labels(side: DataFrame, by: Sequence[str]) -> list[str]:

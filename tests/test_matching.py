@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from taxolink import MatchSettings
-from taxolink.operators import blocking, matching, pairs, shortlists, tfidf
+from taxolink.operators import blocking, matching, pairs, shortlists, similarity, tfidf
 from taxolink.operators.concepts import joint_corpus, source_concepts
 from taxolink.operators.similarity import BLOCK_ENTRIES_SETTING
 from taxolink.plans import matching as plans
@@ -95,6 +95,20 @@ def test_results_do_not_depend_on_tiles_or_broadcasts(spark, odd_dir, name):
     assert_same_rows(rows, run_sql(odd_dir, getattr(matching_sql, name.upper())))
 
 
+def test_floors_keep_the_rows_and_spare_most_of_those_that_tiles_emit(spark, data_root):
+    fitted, results, emitted = tfidf.fit_corpus(Tables(spark, data_root / "sf0.01").corpus), [], []
+    for floors_from in (9, 10**9):
+        with (
+            configured(spark, {BLOCK_ENTRIES_SETTING: "2500"}),
+            mock.patch.object(similarity, "_FLOORS_FROM", floors_from),
+            mock.patch.object(similarity, "top_per_group", wraps=similarity.top_per_group) as merge,
+        ):
+            results.append(records(matching.match_corpus(fitted)))
+            emitted.append(sum(call.args[0].count() for call in merge.call_args_list))
+    assert_same_rows(*results)
+    assert emitted[0] < emitted[1] / 2
+
+
 def test_each_group_is_a_corpus_of_its_own(spark):
     groups = {
         "large": [(f"L{n}", f"lesion {n * n} of site {n % 7}") for n in range(90)],
