@@ -40,6 +40,11 @@ def normalize(title: Column | str) -> Column:
     return F.lower(F.trim(F.regexp_replace(or_empty(title), _WHITE_SPACE_RUN, " ")))
 
 
+def bare_code(code: Column | str) -> Column:
+    """A code without white space and dots, in lower case; null becomes empty."""
+    return F.lower(F.regexp_replace(or_empty(code), rf"{_WHITE_SPACE_RUN}|\.", ""))
+
+
 def drop_indent(title: Column | str) -> Column:
     """Remove the dashes by which a tabulation indents a title, then strip it."""
     return strip(F.regexp_replace(title, r"\A[- ]+", ""))

@@ -53,10 +53,10 @@ def list_heads(
     return top_per_group(predictions, [*by, "source_code"], list_order(), length, "position")
 
 
-def judge_lists(
+def summarize_lists(
     predictions: DataFrame, mapping: DataFrame, by: Sequence[str] = BY_RUN
 ) -> DataFrame:
-    """One verdict per list, from which all metrics and report tables are derived.
+    """One row per list.
 
     Columns:
         predicted: The first ten target codes.
@@ -64,28 +64,40 @@ def judge_lists(
         is_matched: Whether there is such a row.
         hit_position: Its position if that is at most ten, else null.
         any_abstained: Whether any row is flagged.
-        is_mapped, n_targets: As in :func:`mark_mapped`.
+
+    The predictions are read once. A list's first ten rows of each kind, by whether they are correct
+    and whether they abstain, hold all of this, and Spark cuts lists to those before the shuffle.
     """
-    keys = [*by, "source_code"]
-    findings = (
-        mark_correct(predictions, mapping, by)
-        .where("is_correct OR abstain")
+    keys, kinds = [*by, "source_code"], ["is_correct", "abstain"]
+    marked = mark_correct(predictions, mapping, by)
+    lists = (
+        top_per_group(marked, [*keys, *kinds], list_order(), HEAD_LENGTH, "position")
         .groupBy(*keys)
-        .agg(
-            F.bool_or("abstain").alias("any_abstained"),
-            F.min(F.when(F.col("is_correct"), list_entry())).alias("first_correct"),
+        .agg(F.sort_array(F.collect_list(list_entry(*kinds))).alias("entries"))
+        .selectExpr(
+            *keys,
+            f"slice(entries.target_code, 1, {HEAD_LENGTH}) AS predicted",
+            "exists(entries, entry -> entry.abstain) AS any_abstained",
+            "get(filter(entries, entry -> entry.is_correct), 0) AS first_correct",
         )
     )
-    in_order = F.sort_array(F.collect_list(F.struct("position", "target_code")))
-    heads = list_heads(predictions, by).groupBy(*keys).agg(in_order.target_code.alias("predicted"))
-    lists = heads.join(findings, keys, "left").fillna(False, ["any_abstained"])
-    return mark_mapped(lists, mapping, by).selectExpr(
+    return lists.selectExpr(
         "*",
         "first_correct IS NOT NULL AS is_matched",
         "nullif(array_position(predicted, first_correct.target_code), 0) AS hit_position",
     )
 
 
+def judge_lists(
+    predictions: DataFrame, mapping: DataFrame, by: Sequence[str] = BY_RUN
+) -> DataFrame:
+    """One verdict per list, from which all metrics and report tables are derived.
+
+    It has the columns of :func:`summarize_lists` and of :func:`mark_mapped`.
+    """
+    return mark_mapped(summarize_lists(predictions, mapping, by), mapping, by)
+
+
 def rate(condition: Column | str) -> Column:
     """Aggregate: the share of rows that meet a condition, 0 without rows."""
     return share(F.count_if(condition), F.count("*"))
@@ -142,15 +154,10 @@ def with_source_title(verdicts: DataFrame, mapping: DataFrame) -> DataFrame:
 
 
 def details(verdicts: DataFrame, mapping: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The verdicts as a flat table, with true and predicted codes joined by ``|``.
-
-    True codes are gathered only for sources with a verdict, so ``verdicts`` is read twice.
-    """
+    """The verdicts as a flat table, with true and predicted codes joined by ``|``."""
     scope = _scope(by, mapping)
-    keys = [*scope, "source_code"]
-    relevant = split_join(mapping, verdicts.select(*keys).distinct(), keys, "semi")
     return (
-        verdicts.join(truth.source_summaries(relevant, scope), keys, "left")
+        verdicts.join(truth.source_summaries(mapping, scope), [*scope, "source_code"], "left")
         .fillna("", ["source_title"])
         .selectExpr(
             *by,

@@ -19,7 +19,7 @@ from taxolink.operators.concepts import (
     with_target_parent,
 )
 from taxolink.operators.predictions import candidate_pairs, first_rows
-from taxolink.operators.skew import rank_per_group, split_join
+from taxolink.operators.skew import first_per_key, rank_per_group, split_join
 from taxolink.runtime import materialize
 from taxolink.schemas import CODE_PAIR
 from taxolink.settings import DEFAULT_GATES, QualityGates
@@ -204,6 +204,50 @@ def inherit_mappings(tree: DataFrame, mapping: DataFrame) -> DataFrame:
     )
 
 
+def audit_crosswalk(
+    crosswalk: DataFrame, source_paths: DataFrame, target_paths: DataFrame
+) -> DataFrame:
+    """Say where each pair's target lies relative to the targets of its source's anchor.
+
+    A target is *placed* if it is rooted, and the anchor is the source's nearest ancestor with such
+    a target. A pair is ``consistent`` at or below one of the anchor's targets and else ``inverted``
+    above one, in an ``other_branch`` of the same tree or in an ``other_tree``; or it is ``unplaced``
+    or has ``no_anchor``. The anchor's paths are merged into one set of nodes, in which a pair looks
+    up its own path, so many pairs below an anchor with many targets form no product.
+    """
+    places = current_rows(target_paths, "code", "status", "path").where("status = 'rooted'")
+    places = places.selectExpr("code AS target_code", "path")
+    pairs = crosswalk.select(*CODE_PAIR, "origin")
+    pairs = materialize(split_join(pairs, places, ["target_code"], "left"))
+    visits = pairs.select(*CODE_PAIR, F.posexplode("path").alias("steps", "node"))
+    expected = visits.groupBy(F.col("source_code").alias("anchor_code"), "node").agg(
+        F.bool_or(F.col("steps") == 0).alias("is_target")
+    )
+
+    ancestors = source_paths.selectExpr(
+        "code AS source_code", "posexplode(path) AS (steps, anchor_code)"
+    ).where("steps > 0")
+    usable = pairs.where("path IS NOT NULL").selectExpr("source_code AS anchor_code").distinct()
+    anchors = split_join(ancestors, usable, ["anchor_code"], "semi")
+    anchors = materialize(first_per_key(anchors, ["source_code"], ["steps"]).drop("steps"))
+
+    relation = """CASE WHEN bool_or(is_target) THEN 'consistent' WHEN min(steps) = 0 THEN 'inverted'
+        ELSE 'other_branch' END AS relation"""
+    meetings = (
+        split_join(split_join(visits, anchors, ["source_code"]), expected, ["anchor_code", "node"])
+        .groupBy(*CODE_PAIR)
+        .agg(F.expr(relation))
+    )
+    anchored = split_join(pairs, anchors, ["source_code"], "left")
+    return anchored.join(meetings, CODE_PAIR, "left").selectExpr(
+        *CODE_PAIR,
+        "origin",
+        "anchor_code",
+        """CASE WHEN path IS NULL THEN 'unplaced' WHEN anchor_code IS NULL THEN 'no_anchor'
+                ELSE coalesce(relation, 'other_tree') END AS status""",
+    )
+
+
 def with_parent_pair(pairs: DataFrame, sources: DataFrame, targets: DataFrame) -> DataFrame:
     """Add ``source_parent`` and ``target_parent``, the parent codes of both ends of each pair."""
     for side, concepts in (("source", sources), ("target", resolve_parent_codes(targets))):

@@ -1,4 +1,4 @@
-"""Records coded with the source classification: translate them, tabulate them and audit them.
+"""Records coded with the source classification: repair, translate, tabulate and audit them.
 
 A few codes hold most records. They are therefore only ever joined in a form that can be split, or
 aggregated before anything else is done with them.
@@ -7,9 +7,10 @@ aggregated before anything else is done with them.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from taxolink.functions.text import bare_code, is_filled, or_empty
 from taxolink.operators.concepts import CATEGORY, current_rows
 from taxolink.operators.releases import CHANGE_ORDER, change_problem
-from taxolink.operators.skew import running_max, split_join
+from taxolink.operators.skew import last_per_key, running_max, split_join
 from taxolink.runtime import materialize
 
 UNTRANSLATED = "untranslated"
@@ -19,6 +20,53 @@ def _filled(records: DataFrame) -> DataFrame:
     return records.fillna({"source_code": "", "weight": 1.0})
 
 
+def code_repairs(records: DataFrame, sources: DataFrame) -> DataFrame:
+    """Each ``source_code`` of the records with its ``status``, ``repaired_code`` and ``n_records``.
+
+    A code is ``known`` if a source concept has it literally. Otherwise its bare form, if it is not
+    ``blank``, is compared with those of the known codes, and the longest that it starts with
+    counts. The code is ``unknown`` without one and ``ambiguous`` if several codes share it. If not,
+    it becomes that code, and is ``respelled`` if the bare forms are equal and else ``shortened``.
+    """
+    known = materialize(sources.where(is_filled("code")).select("code").distinct())
+    forms = (
+        known.groupBy(bare_code("code").alias("prefix"))
+        .agg(F.count("*").alias("holders"), F.min("code").alias("code"))
+        .where("prefix != ''")
+    )
+    # Codes of N characters in all have fewer than sqrt(2 N) different lengths.
+    lengths = forms.select(F.collect_set(F.length("prefix"))).scalar()
+    codes = records.groupBy(or_empty("source_code").alias("source_code")).count()
+    codes = materialize(
+        codes.join(known.selectExpr("code AS source_code", "true AS known"), "source_code", "left")
+        .withColumn("bare", bare_code("source_code"))
+        .withColumnRenamed("count", "n_records")
+    )
+    prefixes = (
+        codes.where("known IS NULL")
+        .withColumn("lengths", lengths)
+        .selectExpr("source_code", "bare", "explode(filter(lengths, n -> n <= length(bare))) AS n")
+        .selectExpr("source_code", "n", "left(bare, n) AS prefix")
+    )
+    longest = last_per_key(split_join(prefixes, forms, ["prefix"]), ["source_code"], ["n"])
+    return codes.join(longest, "source_code", "left").selectExpr(
+        "source_code",
+        """CASE WHEN known THEN 'known' WHEN bare = '' THEN 'blank' WHEN code IS NULL THEN 'unknown'
+                WHEN holders > 1 THEN 'ambiguous' WHEN prefix = bare THEN 'respelled'
+                ELSE 'shortened' END AS status""",
+        "IF(holders = 1, code, source_code) AS repaired_code",
+        "n_records",
+    )
+
+
+def apply_repairs(records: DataFrame, repairs: DataFrame) -> DataFrame:
+    """The records with their ``source_code`` repaired, the ``entered_code`` and its ``status``."""
+    entered = records.withColumn("source_code", or_empty("source_code"))
+    renamed = {"source_code": "entered_code", "repaired_code": "source_code"}
+    joined = split_join(entered, repairs.drop("n_records"), ["source_code"], "left")
+    return joined.withColumnsRenamed(renamed)
+
+
 def _translated(rows: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Each row once per target of its code, or once as untranslated, with its ``weight_share``."""
     pairs = crosswalk.select("source_code", "target_code", "origin")

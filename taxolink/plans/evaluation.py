@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from taxolink.operators import diagnostics, evaluation, report
-from taxolink.runtime import materialize, scratch_dir
+from taxolink.operators import diagnostics, evaluation, patterns, report
+from taxolink.runtime import concurrently, materialize, scratch_dir
 from taxolink.sources.delimited import csv_writer
 from taxolink.sources.tables import Tables
 
@@ -21,8 +21,12 @@ def _saved_by_run(table: DataFrame, name: str) -> DataFrame:
 def evaluation_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source of the latest run with its true codes, predictions and first hit, as saved."""
     tables = Tables(spark, data_dir)
-    verdicts = materialize(_latest_verdicts(tables).drop("is_mapped", "n_targets"))
-    details = evaluation.details(verdicts, tables.mapping, ["run_id"])
+    mapping, run = concurrently(
+        spark,
+        lambda: materialize(tables.mapping.drop("target_title", "origin")),
+        lambda: tables.latest_run,
+    )
+    details = evaluation.details(evaluation.summarize_lists(run, mapping), mapping, ["run_id"])
     return _saved_by_run(details, "details").drop("run_id")
 
 
@@ -87,6 +91,13 @@ def error_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.error_breakdown(tables.predictions, tables.mapping, tables.targets)
 
 
+def mine_error_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The frequent sets of title words in the latest run, flagged where coverage misses its gate."""
+    tables = Tables(spark, data_dir)
+    verdicts = evaluation.summarize_lists(tables.latest_run, tables.mapping)
+    return patterns.error_patterns(verdicts, tables.mapping)
+
+
 def target_hubness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How widely and how rightly each target is proposed, which exposes catch-all targets."""
     tables = Tables(spark, data_dir)

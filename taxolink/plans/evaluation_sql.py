@@ -9,6 +9,7 @@ from taxolink.plans.common_sql import (
     TRUE_PAIRS,
     judged,
     lists,
+    lowered,
     metrics,
 )
 
@@ -164,3 +165,18 @@ LEFT JOIN (SELECT 'source' AS side, source_code AS code, target_code AS partner,
     USING (side, code)
 GROUP BY side, code
 """
+
+MINE_ERROR_PATTERNS = rf"""
+WITH RECURSIVE cases AS MATERIALIZED (
+    SELECT hit, list_sort(list_distinct(
+               regexp_extract_all({lowered("source_title")}, '[\pL\pM\pN]+'))) AS words
+    FROM ({_TITLED_LISTS}) WHERE n_targets IS NOT NULL
+), intersections AS (
+    SELECT words AS shared FROM cases
+    UNION SELECT list_sort(list_intersect(shared, words)) FROM intersections, cases
+)
+SELECT array_to_string(shared, ' ') AS pattern, count(*) AS total_source,
+       count(hit) AS matched_source, count(hit) / count(*) AS coverage, coverage < 0.6 AS below_gate
+FROM intersections JOIN cases ON list_has_all(words, shared) WHERE len(shared) > 0
+GROUP BY shared HAVING count(*) >= 5 AND 1000 * count(*) >= (SELECT count(*) FROM cases)
+"""

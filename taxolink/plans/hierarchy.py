@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from taxolink.operators import components, evaluation, hierarchy
+from taxolink.plans.jobs import publish_crosswalk
 from taxolink.runtime import concurrently
 from taxolink.sources.tables import Tables
 
@@ -52,6 +53,18 @@ def inherit_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
     return hierarchy.inherit_mappings(hierarchy.source_tree(tables.sources), tables.mapping)
 
 
+def audit_crosswalk_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each published pair's target lies in the branch that its source's ancestor maps to."""
+    tables = Tables(spark, data_dir)
+    inputs = concurrently(
+        spark,
+        lambda: publish_crosswalk(spark, data_dir),
+        lambda: hierarchy.source_tree(tables.sources),
+        lambda: hierarchy.target_tree(tables.targets),
+    )
+    return hierarchy.audit_crosswalk(*inputs)
+
+
 def mapping_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The official mapping's connected groups of codes: one-to-one, splits, merges and tangles."""
     return components.mapping_components(Tables(spark, data_dir).mapping)

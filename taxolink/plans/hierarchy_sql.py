@@ -10,6 +10,7 @@ from taxolink.plans.common_sql import (
     lists,
 )
 from taxolink.plans.ingest_sql import RESOLVE_PARENT_CODES
+from taxolink.plans.jobs_sql import PUBLISH_CROSSWALK
 
 
 def _walks(nodes: str) -> str:
@@ -153,3 +154,25 @@ SELECT source_code, target_code, base_score, score,
                           ORDER BY round(score, 9) DESC, target_code)::INT AS rank
 FROM blended WHERE step = 5
 """
+
+AUDIT_CROSSWALK_HIERARCHY = f"""
+WITH pairs AS MATERIALIZED (
+    SELECT source_code, target_code, origin, path FROM ({PUBLISH_CROSSWALK})
+    LEFT JOIN (FROM ({_TARGET_PLACES}) WHERE status = 'rooted') ON code = target_code
+), anchors AS (
+    SELECT node AS source_code, arg_min(ancestor, steps) AS anchor_code
+    FROM (SELECT node, unnest(path) AS ancestor, generate_subscripts(path, 1) AS steps
+          FROM ({SOURCE_WALKS}))
+    WHERE steps > 1 AND ancestor IN (SELECT source_code FROM pairs WHERE path IS NOT NULL)
+    GROUP BY node
+)
+SELECT p.source_code, p.target_code, p.origin, anchor_code,
+       CASE WHEN p.path IS NULL THEN 'unplaced' WHEN anchor_code IS NULL THEN 'no_anchor'
+            WHEN bool_or(list_contains(p.path, e.path[1])) THEN 'consistent'
+            WHEN bool_or(list_contains(e.path, p.path[1])) THEN 'inverted'
+            WHEN bool_or(p.path[-1] = e.path[-1]) THEN 'other_branch'
+            ELSE 'other_tree' END AS status
+FROM pairs p LEFT JOIN anchors USING (source_code)
+LEFT JOIN pairs e ON e.source_code = anchor_code
+GROUP BY p.source_code, p.target_code, p.origin, anchor_code, p.path
+"""

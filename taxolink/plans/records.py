@@ -8,6 +8,21 @@ from taxolink.runtime import concurrently, materialize, write_through
 from taxolink.sources.tables import Tables
 
 
+def repair_record_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record's code as entered and as repaired; the records and a list of faults are stored."""
+    tables = Tables(spark, data_dir)
+    coded = tables.read("coded_records")
+    repairs = write_through(records.code_repairs(coded, tables.read("source_concepts")), "repairs")
+    repaired, _ = concurrently(
+        spark,
+        lambda: write_through(records.apply_repairs(coded, repairs), "repaired_records"),
+        lambda: write_through(repairs.where("status != 'known'"), "faulty_codes"),
+    )
+    return repaired.selectExpr(
+        "record_id", "entered_code AS source_code", "status", "source_code AS repaired_code"
+    )
+
+
 def translate_coded_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """All records recoded through the stored crosswalk, as stored; none is lost."""
     coded = Tables(spark, data_dir).read("coded_records")

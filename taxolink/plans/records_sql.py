@@ -1,9 +1,31 @@
 """DuckDB statements for the plans in :mod:`taxolink.plans.records`."""
 
-from taxolink.plans.common_sql import TARGETS, last_rows
+from taxolink.plans.common_sql import SPACE, TARGETS, last_rows, lowered
 from taxolink.plans.hierarchy_sql import TARGET_WALKS
 from taxolink.plans.jobs_sql import PUBLISH_CROSSWALK
 
+_BARE_CODE = lowered(f"regexp_replace(code, '{SPACE}|[.]', '', 'g')")
+
+REPAIR_RECORD_CODES = f"""
+WITH known AS (SELECT DISTINCT code, {_BARE_CODE} AS bare FROM source_concepts WHERE code <> ''),
+entered AS (SELECT record_id, coalesce(source_code, '') AS code FROM coded_records),
+longest AS (
+    SELECT e.*, k.code AS candidate, k.bare AS prefix
+    FROM (SELECT DISTINCT code, {_BARE_CODE} AS bare FROM entered) e
+    LEFT JOIN (FROM known WHERE bare <> '') k ON starts_with(e.bare, k.bare)
+    QUALIFY rank() OVER (PARTITION BY e.code ORDER BY length(k.bare) DESC) = 1
+), judged AS (
+    SELECT code, min(candidate) AS candidate,
+           CASE WHEN code IN (SELECT code FROM known) THEN 'known' WHEN bare = '' THEN 'blank'
+                WHEN prefix IS NULL THEN 'unknown' WHEN count(*) > 1 THEN 'ambiguous'
+                WHEN prefix = bare THEN 'respelled' ELSE 'shortened' END AS status
+    FROM longest GROUP BY code, bare, prefix
+)
+SELECT record_id, code AS source_code, status,
+       if(status IN ('respelled', 'shortened'), candidate, code) AS repaired_code
+FROM entered JOIN judged USING (code)
+"""
+
 TRANSLATE_CODED_RECORDS = f"""
 SELECT record_id, recorded_at::TIMESTAMP AT TIME ZONE 'UTC' AS recorded_at,
        coalesce(source_code, '') AS source_code, coalesce(target_code, '') AS target_code,

@@ -57,7 +57,12 @@ def test_a_group_is_ranked_across_ranges(spark, skewed):
 
 @pytest.mark.parametrize(
     "plan",
-    [predictions.recut_predictions, predictions.fuse_runs, evaluation.ranking_quality_curve],
+    [
+        predictions.recut_predictions,
+        predictions.fuse_runs,
+        evaluation.ranking_quality_curve,
+        evaluation.metric_confidence_intervals,
+    ],
 )
 def test_lists_are_cut_before_they_are_shuffled(spark, odd_dir, capsys, plan):
     assert ", Partial" in physical_plan(plan(spark, str(odd_dir)), capsys)
@@ -83,6 +88,14 @@ def test_the_latest_run_is_filtered_and_pruned_in_the_scan(spark, odd_dir, capsy
     assert "probability" not in text
 
 
+def test_details_take_one_scan_of_the_run_and_one_of_each_mapping_table(spark, odd_dir, capsys):
+    with mock.patch.object(evaluation, "materialize", wraps=runtime.materialize) as stored:
+        evaluation.evaluation_details(spark, str(odd_dir))
+    plans = (physical_plan(call.args[0].select("*"), capsys) for call in stored.call_args_list)
+    scans = [line for plan in plans for line in plan.splitlines() if "FileScan" in line]
+    assert sorted("run_id" in scan for scan in scans) == [False, False, True]
+
+
 def test_walks_through_a_random_tangle_of_pointers(spark):
     draw = random.Random(3)
     parents = {n: n - 1 if draw.random() < 0.9 else draw.randrange(-90, 600) for n in range(600)}
