@@ -142,7 +142,7 @@ def shard_row(rows: pa.Table, **arrays: np.ndarray) -> pa.Table:
 
 
 class Dishes(NamedTuple):
-    """Distinct bigrams, as indexes into the hashes of their ``words``, and their training counts."""
+    """Distinct bigrams, as indexes into the hashes of ``words``, and their training counts."""
 
     words: np.ndarray
     contexts: np.ndarray

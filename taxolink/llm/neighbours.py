@@ -104,7 +104,7 @@ class _Nearest:
         self.radii[queries[last]] = scores[last]
 
     def visit(self, bounds: np.ndarray, unit: float, ids: np.ndarray, full: np.ndarray) -> None:
-        """Measure the vectors of a block that may be near; first the likeliest, if none is known."""
+        """Measure a block's vectors that may be near; first the likeliest, if none is known."""
         if np.isinf(self.radii).any() and (width := len(ids) // (4 * self.k)):
             least = bounds[:, : 4 * self.k * width].reshape(len(bounds), -1, width).argmin(axis=2)
             starts = np.arange(len(bounds))[:, None] * len(ids) + np.arange(4 * self.k) * width

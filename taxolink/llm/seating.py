@@ -139,7 +139,8 @@ class TableSampler:
         sizes, decays = np.diff(ends, axis=0), -np.maximum(np.abs(slopes), 1e-300)
         summits = np.where(slopes > 0, ends[1:], ends[:-1] + 1)
         with np.errstate(divide="ignore"):
-            areas = slopes * (summits - middle) + np.log(np.expm1(decays * sizes) / np.expm1(decays))
+            areas = np.log(np.expm1(decays * sizes) / np.expm1(decays))
+        areas += slopes * (summits - middle)
 
         while len(waiting):
             piece = (areas[:, waiting] + random.gumbel(size=(4, len(waiting)))).argmax(0), waiting

@@ -118,7 +118,7 @@ def _parts(varying: Column, settings: SimHashSettings, depth: int) -> Column:
 
     def mask(part: Column) -> Column:
         own = F.filter(used, lambda _, place: place % count == part)
-        return F.aggregate(own, F.lit(0).cast("long"), lambda all_bits, bit: all_bits.bitwiseOR(bit))
+        return F.aggregate(own, F.lit(0).cast("long"), lambda so_far, bit: so_far.bitwiseOR(bit))
 
     return F.transform(F.sequence(F.lit(0), F.lit(count - 1)), mask)
 

@@ -16,7 +16,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from taxolink.llm import toxicity
-from taxolink.llm.decision_list import learn_rules
+from taxolink.llm.decision_list import Condition, learn_rules
 from taxolink.llm.language import (
     LanguageModel,
     PhraseParser,
@@ -135,7 +135,8 @@ def phrase_breaks(reference, text):
     st.lists(st.tuples(st.text("abcd", max_size=60), st.integers(1, 40)), min_size=1, max_size=3),
 )
 def test_the_automaton_parses_like_one_unbroken_search_for_substrings(unit, repeats, periodic):
-    texts, parser = [text * times for text, times in periodic], PhraseParser(unit.encode() * repeats)
+    texts = [text * times for text, times in periodic]
+    parser = PhraseParser(unit.encode() * repeats)
     phrases = LanguageModel({"": parser}).bits(pa.array(texts))[:, 0] / parser.bits_per_phrase
     assert phrases == pytest.approx([phrase_breaks(unit * repeats, f" {t}") + 1 for t in texts])
 
@@ -232,6 +233,13 @@ def test_a_conjunction_and_a_second_rule_are_recovered_despite_noise():
     assert len(rules) <= 6
 
 
+def test_of_equally_good_conditions_the_widest_gap_wins_and_then_the_first_feature():
+    target = np.arange(60) % 2 == 1
+    narrow, wide = (np.arange(60) % 5 + gap * target for gap in (5.0, 50.0))
+    (rule,) = learn_rules({"narrow": narrow, "wide": wide, "twin": wide}, target)
+    assert rule.conditions == (Condition("wide", True, 27.0),)
+
+
 def test_learned_rules_reject_held_out_junk_without_python(spark, tmp_path, capsys):
     draw = random.Random(4)
     spoil = [str, str, str.upper, lambda text: text.replace(" ", "## ")]

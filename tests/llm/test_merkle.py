@@ -59,7 +59,7 @@ def manifest(rows, received, arity=3):
 def uneven_rows():
     """Odd rows, a hot source, and sources just under, at and over the sizes of superblocks."""
     draw = random.Random(3)
-    rows = [(i, draw.choice([None, "", "￿", "😀"]), None, 7, text) for i, text in odd_rows()]
+    rows = [(i, draw.choice([None, "", "\uffff", "😀"]), None, 7, text) for i, text in odd_rows()]
     for size in (1, 2, 3, 4, 8, 9, 10, 27, 28, 81, 82, 250):
         rows += [(draw.randrange(10**6), f"s{size}", "é", None, f"a\n{n}") for n in range(size)]
     return rows
@@ -84,7 +84,8 @@ def test_a_stored_proof_verifies_its_own_row_and_no_other(spark, tmp_path):
     docs = frame(spark, [(n, f"s{n % 4}", "en", 1, str(n)) for n in range(50)], SCHEMA)
     merkle_manifest(docs).write.parquet(str(tmp_path / "manifest"))
     proofs = spark.read.parquet(str(tmp_path / "manifest"))
-    assert tuples(proofs.where("doc_id = 49"), "source", "position", "verified") == [("s1", 12, True)]
+    last = proofs.where("doc_id = 49")
+    assert tuples(last, "source", "position", "verified") == [("s1", 12, True)]
 
     copy = docs.replace("17", "17 ", "text").select(*DOCUMENT_FIELDS)
     root = folded_root(leaf_digest(*map(F.col, DOCUMENT_FIELDS)), "siblings", "places")

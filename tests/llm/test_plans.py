@@ -39,10 +39,14 @@ def test_toxicity_on_held_out_documents(spark, data_root):
     folder = data_root / "sf0.1"
     rows = records(plans.toxicity_scores(spark, str(folder)))
     assert_fold(rows, 3, 1)
-    # Junk documents keep the label of a text whose words they have lost, so they are not asked.
+    # Junk documents keep the label of a text whose words they have lost, so they come second.
     toxic = {row["doc_id"]: row["toxic"] for row in stored(folder, "labels") if row["quality"]}
     outcomes = Counter((toxic.get(r["doc_id"]), r["predicted"]) for r in rows if r["held_out"])
     assert outcomes[1, 1] >= 0.9 * (outcomes[1, 1] + outcomes[1, 0] + outcomes[0, 1])
+    toxic = by_id(folder, "labels", "toxic")
+    outcomes = Counter((toxic.get(r["doc_id"]), r["predicted"]) for r in rows if r["held_out"])
+    assert outcomes[1, 1] >= 0.9 * (outcomes[1, 1] + outcomes[1, 0])
+    assert outcomes[0, 1] <= 0.002 * outcomes[0, 0]
 
 
 def test_languages_of_held_out_documents(spark, data_root):

@@ -8,9 +8,10 @@ import numpy as np
 import pytest
 import xxhash
 
+from taxolink.llm.plans import simhash_duplicates
 from taxolink.llm.simhash import SimHashSettings, pivot_tables, simhash_groups, surviving_pairs
 from tests.llm.corpora import ascii_lower, edited, frame, odd_rows, prose, words
-from tests.support import sorted_rows, tuples
+from tests.support import sorted_rows, stored, tuples
 
 
 def fingerprint(text):
@@ -43,6 +44,12 @@ def test_groups_equal_brute_force(spark, table_rows):
     assert 100 < Counter(row[2] for row in found).most_common(1)[0][1] < 310
 
 
+def test_the_ready_made_query_equals_brute_force(spark, data_root):
+    folder = data_root / "sf0.01"
+    rows = [(row["doc_id"], row["text"]) for row in stored(folder, "documents")]
+    assert tuples(simhash_duplicates(spark, str(folder))) == groups(rows)
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert simhash_groups(frame(spark, [])).collect() == []
 
