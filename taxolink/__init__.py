@@ -7,7 +7,7 @@ from pyspark import cloudpickle
 from taxolink.settings import MatchSettings, QualityGates
 
 __all__ = ["MatchSettings", "QualityGates"]
-__version__ = "0.2.0"
+__version__ = "0.3.0"
 
 # Functions that run inside tasks travel with the task, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

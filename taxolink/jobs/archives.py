@@ -71,7 +71,8 @@ def _source_concepts(listing: DataFrame) -> DataFrame:
     classes = materialize(scan_classes(class_documents(listing)))
     if refused := classes.where("fault IS NOT NULL").first():
         raise ArchiveError(f"the source taxonomy is not well-formed XML: {refused.fault}")
-    return as_concepts(number_per_group(classes, ["file_no"], ["start", "index"], "row_no"), "row_no")
+    numbered = number_per_group(classes, ["file_no"], ["start", "index"], "row_no")
+    return as_concepts(numbered, "row_no")
 
 
 def _target_concepts(listing: DataFrame) -> DataFrame:

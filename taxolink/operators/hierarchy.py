@@ -211,9 +211,9 @@ def audit_crosswalk(
 
     A target is *placed* if it is rooted, and the anchor is the source's nearest ancestor with such
     a target. A pair is ``consistent`` at or below one of the anchor's targets and else ``inverted``
-    above one, in an ``other_branch`` of the same tree or in an ``other_tree``; or it is ``unplaced``
-    or has ``no_anchor``. The anchor's paths are merged into one set of nodes, in which a pair looks
-    up its own path, so many pairs below an anchor with many targets form no product.
+    above one, in an ``other_branch`` of the same tree or in an ``other_tree``; or it is
+    ``unplaced`` or has ``no_anchor``. The anchor's paths are merged into one set of nodes, in which
+    a pair looks up its own path, so many pairs below an anchor with many targets form no product.
     """
     places = current_rows(target_paths, "code", "status", "path").where("status = 'rooted'")
     places = places.selectExpr("code AS target_code", "path")

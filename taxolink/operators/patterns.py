@@ -69,7 +69,8 @@ def closed_patterns(cases: DataFrame, min_cases: int, one_in: int) -> DataFrame:
     frequent = F.col("total") >= max(min_cases, -(-everything // one_in))
 
     no_words = "CAST(array() AS array<string>) AS pattern"
-    seeds, levels = _summed(cases, "seed").where(frequent).selectExpr("*", no_words, "'' AS last"), []
+    seeds = _summed(cases, "seed").where(frequent).selectExpr("*", no_words, "'' AS last")
+    levels = []
     while True:
         items = cases.withColumn("word", F.explode("words")).drop("words")
         extensions = write_through(_summed(items, "seed", "word").where(frequent), "extensions")

@@ -92,7 +92,7 @@ def error_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mine_error_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The frequent sets of title words in the latest run, flagged where coverage misses its gate."""
+    """The frequent sets of title words in the latest run, flagged where coverage is too low."""
     tables = Tables(spark, data_dir)
     verdicts = evaluation.summarize_lists(tables.latest_run, tables.mapping)
     return patterns.error_patterns(verdicts, tables.mapping)

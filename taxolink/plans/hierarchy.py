@@ -54,7 +54,7 @@ def inherit_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_crosswalk_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each published pair's target lies in the branch that its source's ancestor maps to."""
+    """Whether each published target lies in the branch that its source's ancestor maps to."""
     tables = Tables(spark, data_dir)
     inputs = concurrently(
         spark,

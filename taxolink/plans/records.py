@@ -9,7 +9,7 @@ from taxolink.sources.tables import Tables
 
 
 def repair_record_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each record's code as entered and as repaired; the records and a list of faults are stored."""
+    """Each record's code as entered and as repaired; the records and the faults are stored."""
     tables = Tables(spark, data_dir)
     coded = tables.read("coded_records")
     repairs = write_through(records.code_repairs(coded, tables.read("source_concepts")), "repairs")

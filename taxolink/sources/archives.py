@@ -17,7 +17,7 @@ from taxolink.sources.files import create_bytes, fingerprints, list_files, open_
 from taxolink.sources.folders import Folder, PathLike
 
 # A line as the command sha256sum writes it.
-_DIGEST_LINE = re.compile(r"(?m)^﻿?([0-9a-fA-F]{64}) [ *]?(.+?)\r?$")
+_DIGEST_LINE = re.compile(r"(?m)^\N{BYTE ORDER MARK}?([0-9a-fA-F]{64}) [ *]?(.+?)\r?$")
 _MEMBERS = "archive string, uri string, file_path string, member int, problem string"
 _DAMAGE = (zipfile.BadZipFile, zlib.error, EOFError, RuntimeError, ValueError)
 
@@ -29,7 +29,7 @@ class ArchiveError(ValueError):
 def checked_archives(
     spark: SparkSession, archives: Sequence[PathLike], digest_list: PathLike
 ) -> DataFrame:
-    """Each archive's ``uri``, name and ``sha256``; all must be there and be as the list has them."""
+    """Each archive's ``uri``, name and ``sha256``; all must be there and be as listed."""
     for path in (*archives, digest_list):
         if not Folder(spark, path).exists():
             raise FileNotFoundError(path)

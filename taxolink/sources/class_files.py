@@ -21,7 +21,7 @@ from taxolink.functions.arrow import flat_map
 from taxolink.operators.skew import split_join
 from taxolink.runtime import materialize
 from taxolink.sources import markup
-from taxolink.sources.classes import FIELD_NAMES, FIELDS, NO_FIELDS, ClassReader, as_concepts
+from taxolink.sources.classes import FIELD_NAMES, NO_FIELDS, ClassReader, as_concepts
 from taxolink.sources.files import list_data_files, open_bytes
 from taxolink.sources.folders import PathLike
 from taxolink.sources.ranges import Files, read_blocks

@@ -20,7 +20,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Window
 from pyspark.sql import functions as F
 
-from taxolink.schemas import SchemaError
 from taxolink.sources.files import open_bytes
 from taxolink.sources.folders import Folder, PathLike
 from taxolink.sources.ranges import Files, read_range
@@ -52,7 +51,7 @@ def write_text_table(rows: DataFrame, path: PathLike, headers: Mapping[str, str]
 
 
 def _quoted_field(separator: str) -> bytes:
-    """The pattern of a quote that starts a field, up to its closing quote or the end of the text."""
+    """A quote that starts a field, and all up to its closing quote or the end of the text."""
     return rb'"(?<![^%b\n]")((?:[^"]++|"")*+)"?' % re.escape(separator.encode())
 
 
@@ -60,9 +59,11 @@ def split_records(data: bytes, separator: str) -> pa.ListArray:
     """The fields of each non-empty record of UTF-8 text that begins with a record."""
     special = separator.encode() + b"\n\r"
     hide = bytes.maketrans(special, _STAND_INS)
-    masked, quoted = re.subn(
-        _quoted_field(separator), lambda m: _QUOTED + m[1].replace(b'""', b'"').translate(hide), data
-    )
+
+    def mask(field: re.Match) -> bytes:
+        return _QUOTED + field[1].replace(b'""', b'"').translate(hide)
+
+    masked, quoted = re.subn(_quoted_field(separator), mask, data)
     lines = pc.split_pattern(pa.array([masked.replace(b"\r\n", b"\n")]), "\n").flatten()
     records = pc.split_pattern(lines.filter(pc.not_equal(lines, b"")), separator)
     fields = records.flatten()
@@ -105,14 +106,14 @@ def record_borders(summaries: Iterable[tuple[int, list[dict]]]) -> Iterator[tupl
         inside, before = outcome["inside"], before + outcome["records"]
 
 
-def delimited_files(listing: DataFrame, separator: str) -> Files:
+def delimited_files(listing: DataFrame, separator: str, flaw: Column | None = None) -> Files:
     """Prepare listed files, with the names in each one's first line as its ``header``."""
 
     def header(stream: BinaryIO) -> list[str]:
         line = stream.readline(_LONGEST_HEADER).decode("utf-8-sig", "replace")
         return line.removesuffix("\n").removesuffix("\r").split(separator)
 
-    return Files.prepare(listing, header, "header array<string>")
+    return Files.prepare(listing, header, "header array<string>", flaw=flaw)
 
 
 def unquoted_header() -> Column:
@@ -192,16 +193,18 @@ def read_text_table(listing: DataFrame, headers: Column, columns: Iterable[str])
     and further names do not matter. Rows keep the listing's further columns. ``row_no`` is unique
     and rises through the files in order of their paths; in the first it counts records from 1.
     """
-    files = delimited_files(listing.withColumn("wanted", headers), TAB)
-    absent = F.sort_array(F.array_except("wanted", unquoted_header())).alias("absent")
+    absent = F.concat_ws(", ", F.sort_array(F.array_except("wanted", unquoted_header())))
     # Writers leave empty parts in a folder, but a file that is given on its own needs its header.
-    checked = files.table.where("size > 0 OR NOT contains(file_path, '/')").select("origin", absent)
-    if fault := checked.where("size(absent) > 0").orderBy("origin").first():
-        raise SchemaError(f"{fault.origin} lacks the columns {', '.join(fault.absent)}")
+    lacking = F.expr("size > 0 OR NOT contains(file_path, '/')") & (absent != "")
+    flaw = F.when(lacking, F.concat(F.lit("lacks the columns "), absent))
+    files = delimited_files(listing.withColumn("wanted", headers), TAB, flaw)
 
     # No file has more records than bytes, so the bytes before it keep its numbers apart.
     earlier = F.sum("size").over(Window.orderBy("file_path", "file_no")) - F.col("size")
-    files = files.with_table(files.dealt(files.table.withColumn("earlier", earlier), "file_no"))
+    if files.largest == files.total_bytes:
+        files = files.with_table(files.table.withColumn("earlier", F.lit(0)))
+    else:
+        files = files.with_table(files.dealt(files.table.withColumn("earlier", earlier), "file_no"))
     labels, places = listing.drop("uri").columns, places_in(unquoted_header(), F.col("wanted"))
     records = read_records(files, TAB, [*labels, "origin", "earlier"], places)
     fields = (F.get(decoded_fields(), n).alias(name) for n, name in enumerate(columns))

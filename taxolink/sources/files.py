@@ -61,24 +61,28 @@ def _entries(uri: str, prefix: str, recursive: bool) -> Iterator[tuple[str, str,
         yield f"{uri}/{name}", posixpath.join(prefix, name), not info.is_file
 
 
-def _top_level(uri: str, name: str) -> Iterator[tuple[str, str, bool]]:
+def _top_level(uri: str, name: str, recursive: bool) -> Iterator[tuple[str, str, bool]]:
     system, path = _locate(uri)
     if (info := system.get_file_info(path)).is_file:
         yield uri, name or info.base_name, False
     elif info.type == fs.FileType.Directory:
-        yield from _entries(uri, name, recursive=False)
+        yield from _entries(uri, name, recursive)
 
 
 def _descend(uri: str, file_path: str, is_folder: bool) -> Iterable[tuple[str, str, bool]]:
     return _entries(uri, file_path, recursive=True) if is_folder else [(uri, file_path, False)]
 
 
-def _list_named(spark: SparkSession, roots: Iterable[tuple[PathLike, str]]) -> DataFrame:
-    rows = [(Folder(spark, path).path, name) for path, name in roots]
-    given = spark.createDataFrame(pa.table(to_batch(rows, row_type("uri string, name string"))))
-    top_level = spread(flat_map(given, _top_level, _LISTING), "uri")
-    files = flat_map(top_level, _descend, _LISTING).where("NOT is_folder").drop("is_folder")
-    return spread(files, "uri")
+def _list_named(
+    spark: SparkSession, roots: Iterable[tuple[PathLike, str]], by_subfolder: bool
+) -> DataFrame:
+    """List each root in a task, or ``by_subfolder`` each of its subfolders."""
+    rows = [(Folder(spark, path).path, name, not by_subfolder) for path, name in roots]
+    given = pa.table(to_batch(rows, row_type("uri string, name string, recursive boolean")))
+    entries = flat_map(spark.createDataFrame(given), _top_level, _LISTING)
+    if by_subfolder:
+        entries = flat_map(spread(entries, "uri"), _descend, _LISTING)
+    return spread(entries.where("NOT is_folder").drop("is_folder"), "uri")
 
 
 def list_files(spark: SparkSession, paths: Iterable[PathLike]) -> DataFrame:
@@ -87,7 +91,7 @@ def list_files(spark: SparkSession, paths: Iterable[PathLike]) -> DataFrame:
     ``file_path`` is relative to the given folder, or the bare name of a given file. All listing is
     done by tasks, and the files are then spread evenly whichever folder holds them.
     """
-    return _list_named(spark, ((path, "") for path in paths))
+    return _list_named(spark, ((path, "") for path in paths), by_subfolder=True)
 
 
 def list_data_files(spark: SparkSession, inputs: Mapping[str, PathLike]) -> DataFrame:
@@ -99,7 +103,7 @@ def list_data_files(spark: SparkSession, inputs: Mapping[str, PathLike]) -> Data
     for path in inputs.values():
         if not Folder(spark, path).exists():
             raise FileNotFoundError(path)
-    listing = _list_named(spark, ((path, name) for name, path in inputs.items()))
+    listing = _list_named(spark, zip(inputs.values(), inputs), by_subfolder=False)
     return listing.where(~F.col("file_path").rlike("/[_.]"))
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from taxolink.operators.skew import split_join
 from taxolink.runtime import write_through
-from taxolink.schemas import PREDICTION_COLUMNS, PREDICTION_TYPES, SchemaError
+from taxolink.schemas import PREDICTION_COLUMNS, PREDICTION_TYPES
 from taxolink.sources.delimited import COMMA, delimited_files, read_records, unquoted_header
 from taxolink.sources.files import list_data_files
 from taxolink.sources.folders import PathLike
@@ -41,11 +41,9 @@ def _typed_records(files: Files, labels: list[str]) -> DataFrame:
 
 def with_right_headers(listing: DataFrame) -> Files:
     """Prepare listed files; fails unless each that is not empty names the six columns in order."""
-    files = delimited_files(listing, COMMA)
-    wrong = files.table.where((F.col("size") > 0) & (unquoted_header() != F.lit(PREDICTION_COLUMNS)))
-    if origin := wrong.select(F.min("origin")).first()[0]:
-        raise SchemaError(f"the header of {origin} is not {','.join(PREDICTION_COLUMNS)}")
-    return files
+    wrong = (F.col("size") > 0) & (unquoted_header() != F.lit(PREDICTION_COLUMNS))
+    flaw = F.when(wrong, f"lacks the header {','.join(PREDICTION_COLUMNS)}")
+    return delimited_files(listing, COMMA, flaw)
 
 
 def read_listed_predictions(listing: DataFrame) -> DataFrame:

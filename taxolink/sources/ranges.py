@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from taxolink.functions.arrow import flat_map, map_rows
 from taxolink.runtime import materialize, scratch_dir, task_count
+from taxolink.schemas import SchemaError
 from taxolink.sources.files import create_bytes, open_bytes
 
 RANGE_BYTES_SETTING = "spark.sql.files.maxPartitionBytes"
@@ -34,7 +35,8 @@ _GARBLED = "\udcff"
 
 def range_bytes(spark: SparkSession) -> int:
     """The size of a byte range: that of Spark's own file splits, up to a limit."""
-    number, unit = re.match(r"(\d+)([kmgtp]?)", spark.conf.get(RANGE_BYTES_SETTING).lower()).groups()
+    setting = spark.conf.get(RANGE_BYTES_SETTING).lower()
+    number, unit = re.match(r"(\d+)([kmgtp]?)", setting).groups()
     return min(int(number) * 1024 ** " kmgtp".index(unit or " "), _MOST_RANGE_BYTES)
 
 
@@ -94,8 +96,12 @@ class Files:
         describe: Callable[[BinaryIO], object],
         description: str,
         encoding_of: Callable[[bytes], str] = lambda head: "utf-8",
+        flaw: Column | None = None,
     ) -> "Files":
-        """Open every listed file in a task; ``describe`` reads the column ``description`` off it."""
+        """Open every listed file in a task; ``describe`` reads the column ``description`` off it.
+
+        Fails if ``flaw`` has something to say of any file.
+        """
         spark, others = listing.sparkSession, listing.drop("uri")
         folder = scratch_dir(spark, "plain")
 
@@ -107,8 +113,11 @@ class Files:
         schema = f"uri string, origin string, {description}, size long, {kept_schema}"
         inspected = flat_map(listing.select("uri", *others.columns), inspect, schema)
         table = materialize(inspected.withColumn("file_no", F.monotonically_increasing_id()))
-        total, largest = table.selectExpr("coalesce(sum(size), 0)", "coalesce(max(size), 0)").first()
-        return cls(table, total, largest, range_bytes(spark))
+        first = F.min(F.concat("origin", F.lit(" "), F.lit(flaw)))
+        total, largest, complaint = table.agg(F.sum("size"), F.max("size"), first).first()
+        if complaint:
+            raise SchemaError(complaint)
+        return cls(table, total or 0, largest or 0, range_bytes(spark))
 
     def with_table(self, table: DataFrame) -> "Files":
         """Some of the files, or the same with further columns."""
@@ -150,7 +159,8 @@ class Files:
             stop = min(start + step, size)
             with open_bytes(uri) as stream:
                 if (start := _find(stream, marker, start, stop) if index else start) < stop:
-                    yield file_no, start, summarize(stream, start, _find(stream, marker, stop, size))
+                    stop = _find(stream, marker, stop, size)
+                    yield file_no, start, summarize(stream, start, stop)
 
         def scan(rows: Iterator[tuple]) -> Iterator[tuple]:
             for file_no, own in itertools.groupby(rows, key=lambda row: row[0]):

@@ -23,8 +23,8 @@ from taxolink.sources.ranges import Files, read_range
 
 # A class at its offset ``start``: its fields, or if it is damaged its text.
 SALVAGED = f"file_no long, start long, class_xml string, {FIELDS}"
-_LEFTOVERS = """ends long, opens long, fragments array<struct<
-    level: long, at: long, opens: boolean, closes: boolean, text: binary, prefixes: array<binary>>>"""
+_LEFTOVERS = """ends long, opens long, fragments array<struct<level: long, at: long,
+    opens: boolean, closes: boolean, text: binary, prefixes: array<binary>>>"""
 
 _CLASS_TAG = re.compile(
     rb"""<Class(?=[\s/>])(?:(?:[^"'<>/]++|"[^"<]*+"|'[^'<]*+')*+/>)?|</Class\s*>"""

@@ -15,7 +15,7 @@ from tests.support import tuples
 
 FILES = {
     "../en/classes.xml": document(class_xml("A", "Marsh fever", inner=class_xml("B", "Arm"))),
-    "tabulation.txt": f'{TABULATION_HEADER}\n1\t"- Marsh\tfever"\tcategory\t\tu\n2\tArm\tblock\tu\n',
+    "tabulation.txt": f'{TABULATION_HEADER}\n1\t"-Marsh\tfever"\tcategory\t\tu\n2\tArm\tblock\tu\n',
     "map_multiple.txt": f'{MAPPING_HEADER}\nA\t1\t"Marsh ""fever""\r\n"\t\n',
     "readme.txt": "Not a table",
 }
@@ -76,4 +76,4 @@ def test_a_flawed_release_is_refused_before_anything_is_stored(spark, tmp_path,
 def test_an_absent_archive_is_refused(spark, tmp_path):
     archives, digests = publish(tmp_path)
     with pytest.raises(FileNotFoundError, match="other.zip"):
-        ingest_release(spark, [*archives, tmp_path / "other.zip"], digests, "", "", tmp_path / "out")
+        ingest_release(spark, [*archives, tmp_path / "other.zip"], digests, "r1", "r2", tmp_path)

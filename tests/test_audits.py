@@ -39,7 +39,7 @@ def test_codes_are_repaired_to_the_longest_known_bare_form_and_then_stay(spark):
 def test_every_place_of_a_target_relative_to_the_anchors(spark):
     paths = dict(root=[1], mid=[2, 1], low=[3, 2, 1], side=[4, 1], far=[5], loose=[6])
     rows = [(p[0], code, "orphan" if code == "loose" else "rooted", p) for code, p in paths.items()]
-    targets = spark.createDataFrame(rows, "row_no long, code string, status string, path array<long>")
+    targets = spark.createDataFrame(rows, ["row_no", "code", "status", "path"])
     lineage = ["child", "parent", "top"]
     sources = spark.createDataFrame(
         [(code, lineage[n:]) for n, code in enumerate(lineage)], "code string, path array<string>"

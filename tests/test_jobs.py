@@ -117,12 +117,15 @@ def test_many_input_files_are_recorded_without_being_collected(spark, inputs, ru
         collected.append(collect(self))
         return collected[-1]
 
+    tabulation = inputs / "tabulation.txt"
     with mock.patch.object(frame, "collect", watched):
-        evaluation.match_and_evaluate(spark, inputs / "parts", inputs / "tabulation.txt", inputs, runs)
+        evaluation.match_and_evaluate(spark, inputs / "parts", tabulation, inputs, runs)
     assert repr(collected).count("parts/") == FILES_SHOWN + 1
 
-    paths = *inputs.glob("parts/*"), inputs / "tabulation.txt"
-    digests = {str(p.relative_to(inputs)): hashlib.sha256(p.read_bytes()).hexdigest() for p in paths}
+    digests = {
+        str(path.relative_to(inputs)): hashlib.sha256(path.read_bytes()).hexdigest()
+        for path in (*inputs.glob("parts/*"), tabulation)
+    }
     store = RunStore(spark, runs)
     ((manifest,),) = tuples(store.load_manifests(), "manifest_json")
     assert json.loads(manifest)["input_files"] == digests

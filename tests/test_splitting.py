@@ -36,7 +36,8 @@ from tests.support import configured, records, tuples
 FAKE = '<Class code="FAKE"/>'
 PROLOG = f"""<?xml version="1.0"?><!-- {FAKE} --><!DOCTYPE r [
     <!ENTITY word "entity"> <!-- ]> ' --> <!ENTITY whole '<Class code="expanded"/>'>
-    <!ENTITY unused '<!-- <![CDATA[ <Class code="unused">'> <!ATTLIST Class kind CDATA "default">]>"""
+    <!ENTITY unused '<!-- <![CDATA[ <Class code="unused">'>
+    <!ATTLIST Class kind CDATA "default">]>"""
 
 
 def splits_of(spark, size):
@@ -112,7 +113,8 @@ def test_random_documents_are_read_and_refused_as_by_one_parser(spark, tmp_path,
 @pytest.mark.parametrize("split_bytes", [40, "128m"])
 def test_inner_prefixes_and_quoted_tags_are_read_alike_next_to_damage(spark, tmp_path, split_bytes):
     quoted = f"write {FAKE} inside <![CDATA[ here"
-    sound = class_xml("A", f"<![CDATA[{quoted}]]>"), f'<G xmlns:x="u">{class_xml("B", "b<x:i/>")}</G>'
+    grouped = f'<G xmlns:x="u">{class_xml("B", "b<x:i/>")}</G>'
+    sound = class_xml("A", f"<![CDATA[{quoted}]]>"), grouped
     damaged = '<Class code="cut"><Rubric>', class_xml("unbound", "<y:i/>")
     (tmp_path / "sound.xml.gz").write_bytes(gzip.compress(document(*sound)))
     (tmp_path / "damaged.xml").write_bytes(document(*damaged, *sound))
@@ -143,7 +145,8 @@ def test_any_choice_of_ranges_leads_to_true_record_borders(letters, draw):
 def awkward_field(draw, separator):
     lookalike = separator.join("abcdef")
     quoted = f'"{draw.randrange(99)}\n{lookalike}\r\n""\n\n{lookalike}"'
-    return draw.choice([quoted, quoted + " tail", '5" disc', 'a""', '""', "", "é", f"x{draw.random()}"])
+    plain = '5" disc', 'a""', '""', "", "é", f"x{draw.random()}"
+    return draw.choice([quoted, quoted + " tail", *plain])
 
 
 def written(path, header, rows, separator):
