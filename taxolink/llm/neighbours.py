@@ -20,7 +20,7 @@ from taxolink.operators.skew import top_per_group
 _INDEX = "centre binary, codes binary, scalars binary, ids binary, full binary, full_type string"
 _PAIRS = "query_id long, vec_id long, score double"
 _QUERIES_AT_ONCE = 64
-_PAIRS_AT_ONCE = 1 << 11
+_PAIRS_AT_ONCE = 512
 # Bounds are computed in single precision, and widened by this share to cover its rounding.
 _ROUNDING = 1e-5
 
@@ -34,7 +34,7 @@ class OneBitCodec:
     """
 
     bits: int = 256
-    confidence: float = 2.5
+    confidence: float = 1.9
     seed: int = 0
     _rotations: dict = field(default_factory=dict, init=False, repr=False, compare=False)
 
@@ -92,8 +92,9 @@ class _Nearest:
         pairs, distances = pairs[:, self.ids[pairs[0]] != ids[pairs[1]]], [np.zeros(0)]
         for at in range(0, pairs.shape[1], _PAIRS_AT_ONCE):
             queries, columns = pairs[:, at : at + _PAIRS_AT_ONCE]
-            gaps = self.vectors[queries] - full[columns]
-            distances.append(np.sqrt(np.square(gaps, out=gaps).sum(axis=1)))
+            gaps = full.take(columns, axis=0).astype(float, copy=False)
+            gaps -= self.vectors.take(queries, axis=0)
+            distances.append(np.sqrt(np.einsum("ij,ij->i", gaps, gaps)))
         new = pairs[0], ids[pairs[1]], np.concatenate(distances)
         near = new[2] <= self.radii[new[0]]
         queries, others, scores = (np.append(old, own[near]) for old, own in zip(self.found, new))

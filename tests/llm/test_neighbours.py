@@ -46,7 +46,8 @@ def test_bounds_hold_as_often_as_promised_and_rule_out_most_vectors():
     lower = left @ right * unit
     squares = np.array([np.square(offsets - query).sum(axis=1) for query in queries])
     assert codes.shape == (20_000, 32)
-    assert (lower <= squares).mean() > 0.99
+    # An error falls short of 1.9 standard errors on one side in 97% of cases.
+    assert (lower <= squares).mean() > 0.97
     assert (lower <= np.sort(squares)[:, 9:10]).mean() < 0.02
 
 
