@@ -193,7 +193,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Ties go to the first name. Null text, text without a letter and any text under a model without
     languages are ``und`` with a score of 0. A text is parsed whole by one worker, which needs about
-    ten times its size.
+    fifteen times its size.
     """
     shared = share(docs.sparkSession, model)
 

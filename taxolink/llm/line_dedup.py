@@ -85,7 +85,8 @@ def dedup_lines(docs: DataFrame, min_chars: int = 10) -> DataFrame:
     Lines are compared without ASCII white space at their ends and with A to Z in lower case. One
     of at least ``min_chars`` characters stays only in the smallest ``doc_id`` that holds it, and
     there as often as it occurs. Null text is one empty line and comes back empty. Rows that share
-    an id do not take lines from each other, and rows without an id neither lose nor take any.
+    an id do not take lines from each other, and rows without an id neither lose nor take any. A
+    task holds all lines of one text at once.
     """
     corpus = Corpus(docs)
     return corpus.with_findings(keep_bitmaps(corpus, min_chars), let(lines("text"), _apply_bitmap))

@@ -142,7 +142,7 @@ def pack_documents(
     Every row is packed, repeated ones and those without an id too; null and empty texts are the
     end id alone. Partitions are packed in order of ``doc_id``, so a repeated task gives the same
     sequences. ``tokenizer_file`` is read where the job is submitted. A text is tokenized whole by
-    one worker, which needs a few dozen times its size.
+    one worker, which needs about six times its size.
     """
     if capacity < 1 or min_cut < 1:
         raise ValueError("capacity and min_cut must be positive")

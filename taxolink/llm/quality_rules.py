@@ -55,7 +55,7 @@ def judge_quality(
 
     ``rejected_by`` is the wording of the first rule that holds for a document that passed the base
     checks, else null. Every row is judged on its text alone. Null and empty texts have no words
-    and so fail the base checks.
+    and so fail the base checks. A task holds all words and three-word windows of one text at once.
     """
 
     def verdict(counts: Column) -> Column:

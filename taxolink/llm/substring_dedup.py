@@ -213,7 +213,7 @@ def dedup_substrings(
     ``n_words``, ``n_removed`` and ``kept_runs``, the runs ``(start, length)`` of remaining words.
     Null text has no words and comes back empty. Rows that share an id do not take words from each
     other, and rows without an id neither lose nor take any. A text is cut up whole by one worker,
-    which needs about thirty times its size.
+    which needs about fifteen times its size.
     """
     corpus = Corpus(docs)
     spans = (

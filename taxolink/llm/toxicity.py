@@ -244,7 +244,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``toxicity``, the chance from 0 to 1 that the whole text is toxic.
 
     Every row is scored on its text alone. Null and empty texts get the score of a text without any
-    telling n-gram. A text is scored whole by one worker, which needs about thirty times its size.
+    telling n-gram. A text is scored whole by one worker, which needs about 35 times its size.
     """
 
     @F.arrow_udf("double")
