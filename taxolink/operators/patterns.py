@@ -4,6 +4,9 @@ Only *closed* patterns are reported, those to which no word can be added without
 are grown directly, each from exactly one parent (Uno et al., "LCM ver. 2", 2004), so a long title
 that many sources share is one pattern and not every subset of its words. A level of the search is
 a few aggregations over rows of a pattern and a case; the cases of a word are never gathered.
+
+A *seed* is the words chosen so far. It branches on its other words from the rarest on, which keeps
+the search shallow, and bars each branch from the words that earlier branches have taken.
 """
 
 import functools
@@ -27,33 +30,33 @@ def _summed(rows: DataFrame, *keys: str) -> DataFrame:
 def _closures(seeds: DataFrame, extensions: DataFrame) -> DataFrame:
     """Add to each seed the words that all its cases have.
 
-    A seed that would gain a word before its ``last`` one is dropped, as that word's seed leads to
-    the same pattern.
+    A seed that would gain a barred word is dropped, as that word's seed leads to the same pattern.
     """
     implied = (
         split_join(extensions, seeds.select("seed", "total"), ["seed", "total"], "semi")
         .groupBy("seed")
-        .agg(F.collect_list("word").alias("implied"))
+        .agg(F.collect_list("word").alias("implied"), F.bool_and("free").alias("free"))
     )
     return (
         seeds.join(implied, "seed", "left")
-        .where("implied IS NULL OR array_min(implied) > last")
+        .where("free IS NOT FALSE")
         .withColumn("pattern", F.expr("sort_array(concat(pattern, coalesce(implied, array())))"))
-        .drop("implied")
+        .drop("implied", "free")
     )
 
 
 def _narrowed(items: DataFrame, live: DataFrame) -> DataFrame:
     """The cases of each new seed, with only the words that can still extend it."""
-    kept = split_join(items, live.select("seed", "word", "is_seed"), ["seed", "word"])
+    kept = split_join(items, live.selectExpr("seed", "word", "total AS support"), ["seed", "word"])
     cases = kept.groupBy("case_no", "seed", *_COUNTS).agg(
-        F.sort_array(F.collect_list("word")).alias("words"),
-        F.collect_list(F.when(F.col("is_seed"), F.col("word"))).alias("next"),
+        F.sort_array(F.collect_list(F.struct("free", "support", "word"))).word.alias("words"),
+        F.count_if(~F.col("free")).alias("inherited"),
     )
-    branched = cases.withColumn("word", F.explode("next")).withColumns(
+    branched = cases.select("*", F.posexplode("words").alias("n_barred", "word"))
+    branched = branched.where("n_barred >= inherited").withColumns(
         {"seed": F.concat_ws(" ", "seed", "word"), "words": F.expr("array_remove(words, word)")}
     )
-    return _summed(branched, "seed", "words")
+    return _summed(branched, "seed", "words", "n_barred")
 
 
 def closed_patterns(cases: DataFrame, min_cases: int, one_in: int) -> DataFrame:
@@ -62,27 +65,25 @@ def closed_patterns(cases: DataFrame, min_cases: int, one_in: int) -> DataFrame:
     A pattern must cover at least ``min_cases`` cases, and at least one in ``one_in`` of all.
     """
     counts = "1L AS total", "bigint(is_matched) AS matched"
-    cases = cases.selectExpr("'' AS seed", "sort_array(words) AS words", *counts)
-    case_no = F.monotonically_increasing_id()
-    cases = write_through(_summed(cases, "seed", "words").withColumn("case_no", case_no), "cases")
+    cases = cases.selectExpr("'' AS seed", "sort_array(words) AS words", "0 AS n_barred", *counts)
+    cases, case_no = _summed(cases, "seed", "words", "n_barred"), F.monotonically_increasing_id()
+    cases = write_through(cases.withColumn("case_no", case_no), "cases")
     everything = cases.selectExpr("coalesce(sum(total), 0)").first()[0]
     frequent = F.col("total") >= max(min_cases, -(-everything // one_in))
 
     no_words = "CAST(array() AS array<string>) AS pattern"
-    seeds = _summed(cases, "seed").where(frequent).selectExpr("*", no_words, "'' AS last")
+    seeds = _summed(cases, "seed").where(frequent).selectExpr("*", no_words)
     levels = []
     while True:
-        items = cases.withColumn("word", F.explode("words")).drop("words")
-        extensions = write_through(_summed(items, "seed", "word").where(frequent), "extensions")
+        items = cases.select("*", F.posexplode("words").alias("place", "word"))
+        items = items.withColumn("free", F.col("place") >= F.col("n_barred"))
+        extensions = _summed(items, "seed", "word", "free").where(frequent)
+        extensions = write_through(extensions, "extensions")
         levels.append(closed := write_through(_closures(seeds, extensions), "patterns"))
-        parents = closed.selectExpr("seed", "pattern", "last", "total AS parent_total")
-        live = split_join(extensions, parents, ["seed"]).where("total < parent_total")
-        live = materialize(live.withColumn("is_seed", F.col("word") > F.col("last")))
-        seeds = live.where("is_seed").selectExpr(
-            "concat_ws(' ', seed, word) AS seed",
-            *_COUNTS,
-            "array_append(pattern, word) AS pattern",
-            "word AS last",
+        parents = closed.selectExpr("seed", "pattern", "total AS parent_total")
+        live = materialize(split_join(extensions, parents, ["seed"]).where("total < parent_total"))
+        seeds = live.where("free").selectExpr(
+            "concat_ws(' ', seed, word) AS seed", *_COUNTS, "array_append(pattern, word) AS pattern"
         )
         if seeds.isEmpty():
             found = functools.reduce(DataFrame.union, levels)
