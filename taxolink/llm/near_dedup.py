@@ -25,6 +25,7 @@ from taxolink.llm import chunks, minhash
 from taxolink.llm.corpus import ROW_KEY, Corpus
 from taxolink.llm.graph import smallest_reachable
 from taxolink.llm.minhash import NearDuplicateSettings
+from taxolink.llm.waves import dropping_shuffles
 from taxolink.operators.skew import bounded_join, first_per_key, split_join
 from taxolink.runtime import materialize, task_count, write_through
 
@@ -225,24 +226,10 @@ def _across_blocks(
     )
 
 
-def near_duplicate_groups(
-    docs: DataFrame,
-    settings: NearDuplicateSettings = NearDuplicateSettings(),
-    tile_shingles: int = 600_000,
+def _roots(
+    corpus: Corpus, sketches: DataFrame, settings: NearDuplicateSettings, tile_shingles: int
 ) -> DataFrame:
-    """Each row's ``doc_id``, ``n_shingles``, ``component_id`` and whether it is ``kept``.
-
-    Words are compared with A to Z in lower case. A component is named by, and keeps, the smallest
-    id that links reach. Every link is confirmed on the full sets. With the default bands, a pair of
-    similarity 0.8 fails to be a candidate three times in a million, and closer ones less often.
-
-    Null and wordless texts have no shingles and are linked with nothing. Rows that share an id are
-    each compared on their own text and share their component. A row without an id is linked with
-    nothing, has no component and is kept. A text is shingled whole by one worker, which needs
-    about ten times its size.
-    """
-    corpus = Corpus(docs)
-    sketches = _sketches(corpus, settings)
+    """The stored ``root`` of each linked ``node``."""
     usable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0").drop("doc_id")
     keys = usable.select("digest", *ROW_KEY)
     firsts = keys.groupBy("digest").agg(F.min("row_id").alias("a"), F.count("*").alias("rows"))
@@ -267,6 +254,29 @@ def near_duplicate_groups(
         seats = _across_blocks(labelled, sets, settings.min_percent, tile_shingles)
         links = _verified_links(seats, sets, settings)
         roots = smallest_reachable(links.union(roots.select("root", "node")))
+    return roots
+
+
+def near_duplicate_groups(
+    docs: DataFrame,
+    settings: NearDuplicateSettings = NearDuplicateSettings(),
+    tile_shingles: int = 600_000,
+) -> DataFrame:
+    """Each row's ``doc_id``, ``n_shingles``, ``component_id`` and whether it is ``kept``.
+
+    Words are compared with A to Z in lower case. A component is named by, and keeps, the smallest
+    id that links reach. Every link is confirmed on the full sets. With the default bands, a pair of
+    similarity 0.8 fails to be a candidate three times in a million, and closer ones less often.
+
+    Null and wordless texts have no shingles and are linked with nothing. Rows that share an id are
+    each compared on their own text and share their component. A row without an id is linked with
+    nothing, has no component and is kept. A text is shingled whole by one worker, which needs
+    about ten times its size.
+    """
+    corpus = Corpus(docs)
+    sketches = _sketches(corpus, settings)
+    with dropping_shuffles(docs.sparkSession):
+        roots = _roots(corpus, sketches, settings, tile_shingles)
 
     component = F.coalesce("root", "doc_id")
     return split_join(sketches, roots.toDF("doc_id", "root"), ["doc_id"], "left").select(
