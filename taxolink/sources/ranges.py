@@ -1,4 +1,4 @@
-"""Cut large text files into pieces that many tasks can parse, without a file list on the driver.
+"""Cut large text files into pieces that many tasks can parse, with all planning done by tasks.
 
 Where a record begins depends on all that stands before it: a line feed may lie in a quoted field,
 and a start tag in a comment. Tasks therefore summarize what each byte range does to every state in

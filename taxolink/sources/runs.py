@@ -41,8 +41,8 @@ def _manifest_lines(summary_json: str, input_files: DataFrame) -> DataFrame:
     frame = spark.range(1).select(F.stack(*map(F.lit, (2, 0, "", opened, 2, "", "}}"))))
     lines = entries.union(frame).toDF("part", "file_path", "line")
     in_order = lines.repartition(1).sortWithinPartitions("part", "file_path")
-    comma = "IF(part = 1 AND monotonically_increasing_id() > 1, ',', '')"
-    return in_order.selectExpr(f"{comma} || line")
+    numbered = in_order.withColumn("number", F.monotonically_increasing_id())
+    return numbered.selectExpr("IF(part = 1 AND number > 1, ',', '') || line")
 
 
 def _run_id_from_path() -> Column:
