@@ -8,6 +8,7 @@ length estimates the bits needed to spell the text in that language, and the few
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -83,10 +84,11 @@ class PhraseParser:
     def table(self) -> np.ndarray:
         """The moves of the reference's suffix automaton; where there is none, it starts anew."""
         moves = _suffix_automaton(self.reference)
-        edges = [(state, *move) for state, own in enumerate(moves) for move in own.items()]
-        states, symbols, reached = np.array(edges).T
         table = np.zeros((len(moves), int(self.columns.max()) + 1), np.min_scalar_type(len(moves)))
         table[:, 0] = 1
+        states = np.repeat(np.arange(len(moves)), list(map(len, moves)))
+        symbols = np.fromiter(chain.from_iterable(moves), np.uint8)
+        reached = np.fromiter(chain.from_iterable(map(dict.values, moves)), table.dtype)
         table[states, self.columns[symbols]] = reached
         return table
 
