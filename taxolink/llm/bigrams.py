@@ -51,6 +51,14 @@ def words_and_pairs(texts: pa.Array) -> np.ndarray:
     return np.append(hashes[ids], pair_hashes(np.roll(hashes[ids], 1), hashes[ids]))
 
 
+def _numbered(contexts: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct hashes of some bigrams' words, and a number for each bigram."""
+    encoded = pa.array(np.append(contexts, tokens)).dictionary_encode()
+    words, ranks = np.unique(encoded.dictionary, return_inverse=True)
+    first, second = encoded.indices.to_numpy().reshape(2, -1)
+    return words, ranks[first] * len(words) + ranks[second]
+
+
 @dataclass(frozen=True, eq=False)
 class Dealer:
     """Sends bigrams to the shards of a wave, given the hashes of ``common`` words and pairs."""
@@ -112,10 +120,10 @@ class Dealer:
     def count(self, shares: pa.Table) -> pa.Table:
         """Merge a shard's shares into its row of ``SHARDS``, in an order of bigrams of its own."""
         sent = {name: chunks.flattened(shares, name) for name in _SHARE_NAMES[1:]}
-        encoded = pa.array(np.append(sent.pop("context"), sent.pop("token"))).dictionary_encode()
-        words, ranks = np.unique(encoded.dictionary, return_inverse=True)
-        contexts, tokens = ranks[encoded.indices].reshape(2, -1)
-        pairs, indexes = chunks.factorize(contexts * len(words) + tokens)
+        chunks.release_memory()
+        words, numbers = _numbered(sent.pop("context"), sent.pop("token"))
+        chunks.release_memory()
+        pairs, indexes = chunks.factorize(numbers)
         customers = np.bincount(indexes, sent.pop("customers")).astype(np.int64)
         dishes = Dishes(words, *np.int32(np.divmod(pairs, len(words))), customers)
 

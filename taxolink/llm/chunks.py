@@ -22,6 +22,12 @@ def even_cuts(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
         yield from itertools.pairwise(np.unique([0, *inner, len(ends)]).tolist())
 
 
+def release_memory() -> None:
+    """Hand freed memory back; Arrow's allocator and the system's would each keep its own peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[pa.Array]:
     """Slices of about ``limit`` bytes of some texts, which must not be null."""
     for start, stop in even_cuts(pc.binary_length(texts).to_numpy(), limit):

@@ -117,21 +117,15 @@ class SumOfSquaresPacker:
         yield from self._close_all()
 
 
-def _release_memory() -> None:
-    """Hand freed memory back; Arrow's allocator and the system's would each keep its own peak."""
-    pa.default_memory_pool().release_unused()
-    pa.system_memory_pool().release_unused()
-
-
 def _documents(batches: Iterator[pa.RecordBatch], encoder: Encoder, end_id: int) -> Iterator[Piece]:
     for chunk in chunks.row_chunks(batches, _CHUNK_BYTES):
-        _release_memory()
+        chunks.release_memory()
         ids, counts = encoder.encode(chunk["text"])
         ended = np.insert(ids, np.cumsum(counts), end_id).astype("<u4")
         parts = np.split(ended, np.cumsum(counts + 1)[:-1])
         for doc_id, own in zip(chunk["doc_id"].to_pylist(), parts):
             yield Piece(doc_id, len(own), 0, own.tobytes())
-    _release_memory()
+    chunks.release_memory()
 
 
 def pack_documents(

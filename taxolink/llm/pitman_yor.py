@@ -43,7 +43,8 @@ class PitmanYorSettings:
     """The two levels' priors, and the effort spent on sampling.
 
     Each of ``chains`` chains makes ``sweeps`` sweeps. There is a shard for every ``shard_bytes`` of
-    text, and the shards are filled and scored in up to so many ``waves``.
+    text, and the shards are filled in up to so many ``waves``. Scoring shuffles half as much again,
+    and takes one wave more.
     """
 
     contexts: TableSampler = field(default_factory=lambda: TableSampler(0.85, 50.0))
@@ -51,7 +52,7 @@ class PitmanYorSettings:
     chains: int = 3
     sweeps: int = 3
     shard_bytes: int = 16 << 20
-    waves: int = 3
+    waves: int = 2
     seed: int = 0
 
     def each(self, *patterns: str) -> list[str]:
@@ -174,6 +175,7 @@ class _Sweep:
 
     def score(self, of_common: pa.Table, shard: pa.Table, answers: pa.Table) -> pa.Table:
         """Each document's sums over those of its tokens that lie in a shard."""
+        chunks.release_memory()
         dishes, each, totals = Dishes.read(shard), self.settings.each, self.totals
         (counts,) = _by_place(answers, ["count"], len(dishes.words))
         tables = _by_place(answers, each("tables#"), len(counts))
@@ -259,6 +261,7 @@ class _Chains:
         sweep, roles = self.sweep, self.settings.each("as_context#", "as_token#")
         words = (
             self.seating.select(F.inline(F.arrays_zip("words", *roles)))
+            .where(F.greatest(*roles) > 0)
             .withColumnRenamed("words", "word")
             .unionByName(self.counts.where("count > 1"), allowMissingColumns=True)
             .groupBy("word")
@@ -300,7 +303,7 @@ class _Chains:
         of_common = self.seating.select(F.inline(F.arrays_zip("common_hashes", "common_masses")))
         of_common = of_common.toArrow()
         masses = self.seating.where(wave.holds(F.col("shard"))).select("shard", "masses")
-        bigrams = shards.drop(*self.shared.columns[1:])
+        bigrams = shards.where(F.col("wave") == wave.number).drop(*self.shared.columns[1:])
         seated = bigrams.unionByName(masses, allowMissingColumns=True)
         sums = _with_answers(wave, seated, "words", vocabulary).applyInArrow(
             lambda shard, answers: sweep.score(of_common, shard, answers), _PARTIAL_SUMS
@@ -320,23 +323,26 @@ def score_texts(
 
     Null and empty texts are the end mark alone. Repeated rows all count and are all scored, as are
     rows without an id. Without training rows every token is the unknown word, of probability 1. A
-    text is cut up whole by one worker, which needs about twenty times its size.
+    text is cut up whole by one worker, which needs about fifteen times its size.
     """
     corpus = Corpus(docs)
     count = max(_LEAST_SHARDS, corpus.text_bytes // settings.shard_bytes)
     common = corpus.frequent_keys(words_and_pairs, 16 * count)
-    texts, shards = corpus.counted_texts(training).sortWithinPartitions(*ROW_KEY), {}
+    texts, filled = corpus.counted_texts(training).sortWithinPartitions(*ROW_KEY), []
+    scoring = plan_waves(count, corpus.text_bytes, settings.waves + 1)
     for wave in plan_waves(count, corpus.text_bytes, settings.waves):
         dealer = Dealer(wave, common)
         shares = wave.grouped(texts.mapInArrow(dealer.send, SHARES), "shard")
         counted = shares.applyInArrow(lambda own: dealer.count(own), SHARDS)
-        shards[wave] = settle(counted, "shards", rows_per_file=1)
+        counted = counted.withColumn("wave", F.col("shard") % len(scoring))
+        filled.append(settle(counted, "shards", rows_per_file=1))
 
-    chains = _Chains(stacked(list(shards.values())), count, common, settings)
+    shards = stacked(filled)
+    chains = _Chains(shards, count, common, settings)
     for remaining in reversed(range(settings.sweeps)):
         chains.advance(last=not remaining)
 
-    of_waves = stacked([chains.score(*own) for own in shards.items()])
+    of_waves = stacked([chains.score(wave, shards) for wave in scoring])
     sums = of_waves.groupBy(*ROW_KEY).agg(*(F.sum(name).alias(name) for name in _SUMMED))
     score = -F.col("model") * _SCORE_UNIT
     added = F.struct(

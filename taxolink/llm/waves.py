@@ -15,6 +15,12 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 from taxolink.runtime import scratch_dir
 
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Hashes and random draws do not repeat, so dictionaries and a thorough search would gain nothing.
+_STORAGE = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": 1,
+    "parquet.enable.dictionary": False,
+}
 _LEAST_WAVE_BYTES = 64 << 20
 _MOST_TASKS = 200_000
 
@@ -54,7 +60,7 @@ def settle(frame: DataFrame, purpose: str, rows_per_file: int = 0) -> DataFrame:
     """Store ``frame`` in the shared folder and let Spark drop the shuffles that led to it."""
     spark, path = frame.sparkSession, scratch_dir(frame.sparkSession, purpose)
     with dropping_shuffles(spark):
-        frame.write.options(compression="zstd", maxRecordsPerFile=rows_per_file).parquet(path)
+        frame.write.options(**_STORAGE, maxRecordsPerFile=rows_per_file).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
