@@ -1,26 +1,52 @@
 """Keys and bit sketches of sparse unit vectors, by which pairs are found without the vectors."""
 
 import itertools
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from taxolink.functions.blocks import SparseBlock, sparse_block
+from taxolink.functions.blocks import Cells, SparseBlock, listed_dots, sparse_block, strips
 
 SKETCH_WORDS = 7
 SKETCH_BITS = 64 * SKETCH_WORDS
 
+# Gets two blocks' sketches, each with its half of some pairs of entries; says which pairs pass.
+Sieve = Callable[["Sketches", np.ndarray, "Sketches", np.ndarray], np.ndarray]
+
+
+class Sketches:
+    """The ``sketch`` fields of a block of vectors. An *entry* is one key of one row."""
+
+    def __init__(self, vectors: pa.Array):
+        self.fields = pa.chunked_array(pc.struct_field(vectors, "sketch")).combine_chunks()
+        self.entries = self.fields.field("keys").flatten()
+        self.rows = pc.list_parent_indices(self.fields.field("keys")).to_numpy()
+
+    def per_entry(self, name: str) -> np.ndarray:
+        return self.entries.field(name).to_numpy()
+
+    def words(self, name: str) -> np.ndarray:
+        packed = self.fields.field(name).flatten().to_numpy()
+        return packed.view(np.uint64).reshape(-1, SKETCH_WORDS)
+
 
 def _word_types(*names: str) -> str:
-    return ", ".join(f"{name}{word} long" for name in names for word in range(SKETCH_WORDS))
+    return ", ".join(f"{name} array<long>" for name in names)
 
 
-def _words(name: str, bits: np.ndarray) -> dict[str, np.ndarray]:
-    """Rows of bits as separate 64-bit columns, which generated code reads fastest."""
+def _words(name: str, bits: np.ndarray) -> dict[str, pa.Array]:
+    """Rows of bits as lists of 64-bit words."""
     packed = np.packbits(bits, axis=1).view(np.int64)
-    return {f"{name}{word}": packed[:, word].copy() for word in range(SKETCH_WORDS)}
+    offsets = np.arange(len(bits) + 1, dtype=np.int32) * SKETCH_WORDS
+    return {name: pa.ListArray.from_arrays(offsets, packed.ravel())}
+
+
+def _bit_counts(words: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(words).astype(np.float32) @ np.ones(SKETCH_WORDS, np.float32)
 
 
 def _struct(fields: dict) -> pa.StructArray:
@@ -59,21 +85,26 @@ def rare_gram_sketch(vector: str, floor: float) -> Column:
     return F.arrow_udf(sketch, schema)(vector)
 
 
-def cosine_bound(left: str, right: str) -> Column:
-    """An upper bound on the cosine, from two structs with a :func:`rare_gram_sketch` each.
+def may_reach(floor: float) -> Sieve:
+    """Pass the pairs whose :func:`rare_gram_sketch` leaves room for a cosine of ``floor``.
 
     Weight in a bin that the other vector leaves empty cannot count (Cauchy-Schwarz on the rest).
     """
 
-    def shared_length(own: str, other: str) -> str:
-        lost = " + ".join(
-            f"{value} * bit_count({own}.{plane}{word} & ~{other}.occupied{word})"
-            for value, plane in ((1, "ones"), (2, "twos"))
-            for word in range(SKETCH_WORDS)
-        )
-        return f"sqrt(greatest(1 - {own}.unit * ({lost}), 0))"
+    def shared_length(own: Sketches, rows: np.ndarray, other: Sketches, partners: np.ndarray):
+        empty = ~other.words("occupied").take(partners, axis=0)
+        ones, twos = (_bit_counts(own.words(n).take(rows, 0) & empty) for n in ("ones", "twos"))
+        lost = own.fields.field("unit").to_numpy()[rows] * (ones + 2 * twos)
+        return np.sqrt(np.maximum(1 - lost, 0))
+
+    def sieve(left: Sketches, own: np.ndarray, right: Sketches, theirs: np.ndarray) -> np.ndarray:
+        reach = left.per_entry("reach")[own] * right.per_entry("reach")[theirs]
+        near = np.flatnonzero(reach >= floor)
+        rows, columns = left.rows[own[near]], right.rows[theirs[near]]
+        bound = shared_length(left, rows, right, columns)
+        return near[bound * shared_length(right, columns, left, rows) >= floor]
 
-    return F.expr(f"{shared_length(left, right)} * {shared_length(right, left)}")
+    return sieve
 
 
 def _min_hash(block: SparseBlock, race_times: np.ndarray) -> np.ndarray:
@@ -110,7 +141,38 @@ def band_sketch(vector: str, bands: int, width: int, vocabulary_size: int, seed:
     return F.arrow_udf(sketch, f"keys array<struct<key: long>>, {_word_types('sides')}")(vector)
 
 
-def planes_between(left: str, right: str) -> Column:
-    """The planes that part two :func:`band_sketch` structs: about their angle's share of pi."""
-    parted = (f"bit_count({left}.sides{n} ^ {right}.sides{n})" for n in range(SKETCH_WORDS))
-    return F.expr(" + ".join(parted))
+def parted_by_at_most(planes: int) -> Sieve:
+    """Pass the pairs that few planes of a :func:`band_sketch` part; their share shows the angle."""
+
+    def sieve(left: Sketches, own: np.ndarray, right: Sketches, theirs: np.ndarray) -> np.ndarray:
+        parted = left.words("sides").take(left.rows[own], axis=0)
+        parted ^= right.words("sides").take(right.rows[theirs], axis=0)
+        return np.flatnonzero(_bit_counts(parted) <= planes)
+
+    return sieve
+
+
+def sharing_a_key(
+    probes: pa.Array, candidates: pa.Array, sieve: Sieve, most_rows: int
+) -> Iterator[Cells]:
+    """Score once each pair of sketched vectors that shares a key and passes the sieve.
+
+    Probes are joined in parts of at most ``most_rows``, and of fewer where their keys are popular.
+    """
+    left, right = Sketches(probes), Sketches(candidates)
+    left_block, right_block = sparse_block(probes), sparse_block(candidates)
+    order = np.argsort(right.per_entry("key"))
+    keys, starts, counts = np.unique(right.per_entry("key")[order], True, return_counts=True)
+    places = pc.index_in(left.entries.field("key"), pa.array(keys)).fill_null(-1).to_numpy()
+    starts, counts = starts[places], np.where(places < 0, 0, counts[places])
+    for strip in strips(np.bincount(left.rows, counts, len(probes)) * 2 * SKETCH_WORDS):
+        for part in np.split(strip, range(most_rows, len(strip), most_rows)):
+            entries = np.arange(*np.searchsorted(left.rows, [part[0], part[-1] + 1]))
+            sizes = counts[entries]
+            own = np.repeat(entries, sizes)
+            shifts = np.repeat(starts[entries] - np.cumsum(sizes) + sizes, sizes)
+            theirs = order[shifts + np.arange(len(own))]
+            kept = sieve(left, own, right, theirs)
+            cells = np.sort(left.rows[own[kept]] * len(candidates) + right.rows[theirs[kept]])
+            rows, columns = np.divmod(cells[np.diff(cells, prepend=-1) > 0], len(candidates))
+            yield Cells(rows, columns, listed_dots(left_block, rows, right_block, columns))

@@ -1,63 +1,36 @@
 """Title searches that score only the pairs with a blocking key in common.
 
-Titles are joined on their keys without their vectors, each carrying a sketch of a few dozen bytes.
-The join's own condition compares the sketches, so most pairs never become rows. Those that remain
-are made distinct, and only then fetch their vectors to be scored once. A popular key is split over
-many tasks; no title is ever dropped from it.
+Titles are joined on their keys tile by tile, each carrying a sketch of a few dozen bytes that rules
+out most pairs. Those that remain are scored once, in the same task, so only pairs that are asked
+for ever become rows. A popular key is split over all tiles; no title is ever dropped from it.
 """
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxolink.functions import sketches
-from taxolink.functions.scores import SCORE_STEPS, score_level
+from taxolink.functions.blocks import Cells, first_per_row
+from taxolink.functions.scores import SCORE_STEPS
 from taxolink.operators.concepts import SOURCE, TARGET, on_side
-from taxolink.operators.matching import ROW_PAIR, TITLE_PAIR, for_source_rows, labelled
-from taxolink.operators.shortlists import score_pairs
-from taxolink.operators.skew import bounded_join, split_join, top_per_group
+from taxolink.operators.matching import ROW_PAIR, for_source_rows, labelled
+from taxolink.operators.similarity import found_pairs, nearest
+from taxolink.operators.skew import split_join
 from taxolink.operators.tfidf import FittedCorpus
-from taxolink.runtime import materialize
 
-# A key's source titles are dealt into parts of about this many, each joined on its own.
+# The source titles of a tile are joined in parts of at most this many.
 SOURCES_PER_PART = 2_000
 _ROUNDING = 1e-6
 
 
-def _sharing_a_key(fitted: FittedCorpus, sketch: Column, promising: Column) -> DataFrame:
-    """The ``source_row`` and ``target_row`` of ``promising`` titles, once per key that they share.
-
-    A title goes by its first row. The structs ``source`` and ``target`` hold the fields of the two
-    sketches and of the shared key.
-    """
-    titles = fitted.leaders.where("place = 1 AND size(vector.grams) > 0")
-    sketched = materialize(titles.select("side", "row_no", sketch.alias("sketch")))
-    entries = sketched.select("side", "row_no", "sketch.*").select("*", F.inline("keys"))
-    title = F.struct(*entries.drop("side", "row_no", "keys", "key").columns)
-
-    parts = F.ceil(F.count("*") / SOURCES_PER_PART).alias("parts")
-    popular = materialize(on_side(entries, SOURCE).groupBy("key").agg(parts).where("parts > 1"))
-    entries = bounded_join(entries, popular, ["key"], popular.count(), "left").fillna({"parts": 1})
-    own_part = F.pmod(F.xxhash64("row_no"), "parts")
-    every_part = F.explode(F.expr("sequence(0L, parts - 1)"))
-
-    def dealt(side: str, part: Column) -> DataFrame:
-        row = F.col("row_no").alias(f"{side}_row")
-        return on_side(entries, side).select("key", part.alias("part"), row, title.alias(side))
-
-    sources, targets = dealt(SOURCE, own_part), dealt(TARGET, every_part)
-    return sources.join(targets.hint("merge"), ["key", "part"]).where(promising)
-
-
-def _scored(fitted: FittedCorpus, found: DataFrame) -> DataFrame:
-    """The two title ids and the ``score`` of each distinct pair of first rows that was found."""
-    titles = {side: fitted.titles(side) for side in (SOURCE, TARGET)}
-    pairs = score_pairs(found, *(own.select("row_no", "vector") for own in titles.values()))
-    for side, own in titles.items():
-        named = labelled(own, side, f"title_id AS {side}_title_id")
-        pairs = split_join(pairs, named, [f"{side}_row"], "left")
-    return pairs.select(*TITLE_PAIR, "score")
+def _sketched(rows: DataFrame, sketch: Column) -> DataFrame:
+    """The rows whose vector is not empty, with its ``sketch`` as a further field of it."""
+    vector = F.struct("vector.grams", "vector.weights", sketch.alias("sketch"))
+    return rows.where("size(vector.grams) > 0").withColumn("vector", vector)
 
 
 def similar_title_pairs(fitted: FittedCorpus, threshold: float = 0.8) -> DataFrame:
@@ -69,11 +42,18 @@ def similar_title_pairs(fitted: FittedCorpus, threshold: float = 0.8) -> DataFra
     """
     if threshold <= 0:
         raise ValueError(f"threshold must be positive, got {threshold}")
-    floor = threshold - _ROUNDING
-    in_reach = F.col("source.reach") * F.col("target.reach") >= floor
-    promising = in_reach & (sketches.cosine_bound(SOURCE, TARGET) >= floor)
-    found = _sharing_a_key(fitted, sketches.rare_gram_sketch("vector", floor), promising)
-    found = _scored(fitted, found).where(score_level() >= round(threshold * SCORE_STEPS))
+    floor, level = threshold - _ROUNDING, round(threshold * SCORE_STEPS)
+
+    def search(probes: pa.Array, candidates: pa.Array) -> Iterator[Cells]:
+        promising = sketches.may_reach(floor)
+        for cells in sketches.sharing_a_key(probes, candidates, promising, SOURCES_PER_PART):
+            yield cells.take(np.rint(cells.scores * SCORE_STEPS) >= level)
+
+    def sketched(side: str) -> DataFrame:
+        titles = _sketched(fitted.titles(side), sketches.rare_gram_sketch("vector", floor))
+        return titles.selectExpr(f"title_id AS {side}_title_id", "vector")
+
+    found = found_pairs(sketched(SOURCE), sketched(TARGET), search)
 
     for side in (SOURCE, TARGET):
         key = f"{side}_title_id"
@@ -96,14 +76,15 @@ def approx_match(
     that reaches ``min_estimate`` is scored, however many a source has, and ranked by that score.
     """
     top_k, features = fitted.settings.top_k, fitted.settings.max_features
-    apart = sketches.planes_between(SOURCE, TARGET)
-    promising = apart <= int(sketches.SKETCH_BITS * math.acos(min_estimate) / math.pi)
+    apart = int(sketches.SKETCH_BITS * math.acos(min_estimate) / math.pi)
     sketch = sketches.band_sketch("vector", bands, band_width, features, seed)
-    found = _sharing_a_key(fitted, sketch, promising)
 
-    targets = labelled(on_side(fitted.leaders, TARGET), TARGET, "title_id AS target_title_id")
-    rows = split_join(_scored(fitted, found), targets, ["target_title_id"])
-    rows = rows.withColumnRenamed("source_title_id", "title_id")
-    order = [score_level().desc(), "target_code", "target_row"]
-    ranked = top_per_group(rows, ["title_id"], order, top_k)
+    def search(probes: pa.Array, candidates: pa.Array, k: int, _: np.ndarray) -> Iterator[Cells]:
+        promising = sketches.parted_by_at_most(apart)
+        for cells in sketches.sharing_a_key(probes, candidates, promising, SOURCES_PER_PART):
+            yield first_per_row(cells, k)
+
+    sources = _sketched(fitted.titles(SOURCE), sketch).select("title_id", "vector")
+    targets = labelled(_sketched(on_side(fitted.leaders, TARGET), sketch), TARGET, "vector")
+    ranked = nearest(sources, targets, top_k, search=search)
     return for_source_rows(fitted, ranked).select(*ROW_PAIR, "rank", "score")
