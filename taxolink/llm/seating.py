@@ -18,12 +18,16 @@ from taxolink.llm.chunks import groups
 
 TABULATED_CUSTOMERS = 512
 
-_log_gamma = np.vectorize(math.lgamma, otypes=[float])
 # The nodes of the midpoint rule along half a hyperbola.
 _STEP = 0.15
 _NODES = np.arange(_STEP / 2, 4.5, _STEP)
 
 
+def _log_gamma(values: np.ndarray) -> np.ndarray:
+    # A vectorized function cannot be pickled once it has been called, so none is kept.
+    return np.vectorize(math.lgamma, otypes=[float])(values)
+
+
 class TableSampler:
     """Draws for the restaurants of one level, which share a discount and a strength."""
 
