@@ -6,14 +6,20 @@ vectors themselves, searched in tiles, so their number has no limit.
 """
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from taxolink.functions.blocks import Cells, dense_block, dense_top_cells
 from taxolink.functions.vectors import unit_length
 from taxolink.operators.concepts import SOURCE, TARGET
 from taxolink.operators.embeddings import side_vectors
-from taxolink.operators.similarity import nearest
+from taxolink.operators.similarity import block_entries, nearest
+from taxolink.operators.skew import split_join
 from taxolink.runtime import concurrently, materialize
 from taxolink.schemas import CODE_PAIR
 from taxolink.settings import DEFAULT_SETTINGS
@@ -23,14 +29,47 @@ _BASE_CLUSTERS = 16
 _TARGETS_PER_RESULT = 6
 # Centres are summed as whole numbers, which makes them independent of the order of addition.
 _FIXED_POINT = 2**20
+# A large cluster is cut into parts of which a block holds at least this many.
+_PARTS_PER_BLOCK = 16
 
 
 def _with_clusters(vectors: DataFrame, centres: DataFrame, count: int) -> DataFrame:
-    """Each vector once for each ``cluster`` of its ``count`` nearest centres; it is stored once."""
+    """Each vector, checkpointed with the ``clusters`` of its ``count`` nearest centres in it."""
     code = vectors.columns[0]
-    chosen = nearest(vectors, centres, count).groupBy(code).agg(F.collect_list("cluster"))
-    stored = materialize(vectors.join(chosen.toDF(code, "clusters"), code))
-    return stored.select(code, "vector", F.explode("clusters").alias("cluster"))
+    clusters = F.collect_list(F.col("cluster").cast("int")).alias("clusters")
+    chosen = nearest(vectors, centres, count).groupBy(code).agg(clusters)
+    vector = F.struct("vector.weights", "clusters").alias("vector")
+    return materialize(vectors.join(chosen, code).select(code, vector))
+
+
+def _members(vectors: pa.Array) -> dict[int, np.ndarray]:
+    """The rows that name each cluster, in ascending order."""
+    lists = pc.struct_field(vectors, "clusters")
+    clusters, rows = pc.list_flatten(lists).to_numpy(), pc.list_parent_indices(lists).to_numpy()
+    order = clusters.astype(np.min_scalar_type(clusters.max())).argsort(kind="stable")
+    firsts = np.flatnonzero(np.diff(clusters[order], prepend=-1))
+    return dict(zip(clusters[order[firsts]].tolist(), np.split(rows[order], firsts[1:])))
+
+
+def _search_clusters(
+    probes: pa.Array, candidates: pa.Array, k: int, floors: np.ndarray
+) -> Iterator[Cells]:
+    """Score each cluster of a block against the probes that name it."""
+    left, right, visitors = dense_block(probes), dense_block(candidates), _members(probes)
+    for cluster, columns in _members(candidates).items():
+        if (rows := visitors.get(cluster)) is not None:
+            for cells in dense_top_cells(left[rows], right[columns], k, floors[rows]):
+                yield Cells(rows[cells.rows], columns[cells.columns], cells.scores)
+
+
+def _in_lots(targets: DataFrame) -> DataFrame:
+    """Add the ``lot`` that keeps a cluster, or each part of a large one, in one block."""
+    part_entries = block_entries(targets.sparkSession) / _PARTS_PER_BLOCK
+    members = targets.selectExpr("*", "vector.clusters[0] AS cluster")
+    parts = F.ceil(F.sum(F.size("vector.weights")) / part_entries).alias("parts")
+    sized = split_join(members, members.groupBy("cluster").agg(parts), ["cluster"])
+    lot = F.xxhash64("cluster", F.pmod(F.xxhash64("target_code"), "parts"))
+    return sized.select(*targets.columns, lot.alias("lot"))
 
 
 def _fit_centres(
@@ -45,7 +84,8 @@ def _fit_centres(
     # Half a step keeps the sum of opposite vectors from having no direction.
     total = F.array(*(F.expr(f"{axis_sum} + 0.5D") for axis_sum in sums)).alias("total")
     for _ in range(refinements):
-        totals = _with_clusters(targets, materialize(centres), 1).groupBy("cluster").agg(total)
+        members = _with_clusters(targets, materialize(centres), 1)
+        totals = members.groupBy(F.expr("vector.clusters[0] AS cluster")).agg(total)
         direction = F.struct(unit_length(F.col("total")).alias("weights"))
         centres = totals.select("cluster", direction.alias("vector"))
     return materialize(centres)
@@ -76,4 +116,5 @@ def approx_embedding_match(
         lambda: _with_clusters(sources, centres, searched),
         lambda: _with_clusters(targets, centres, 1),
     )
-    return nearest(probes, candidates, top_k, ["cluster"]).select(*CODE_PAIR, "rank", "score")
+    ranked = nearest(probes, _in_lots(candidates), top_k, search=_search_clusters)
+    return ranked.select(*CODE_PAIR, "rank", "score")
