@@ -4,13 +4,16 @@ A few codes hold most records. They are therefore only ever joined in a form tha
 aggregated before anything else is done with them.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxolink.functions.text import bare_code, is_filled, or_empty
 from taxolink.operators.concepts import CATEGORY, current_rows
 from taxolink.operators.releases import CHANGE_ORDER, change_problem
-from taxolink.operators.skew import last_per_key, running_max, split_join
+from taxolink.operators.skew import last_per_key, running_max, salted_join, split_join
 from taxolink.runtime import materialize
 
 UNTRANSLATED = "untranslated"
@@ -67,12 +70,12 @@ def apply_repairs(records: DataFrame, repairs: DataFrame) -> DataFrame:
     return joined.withColumnsRenamed(renamed)
 
 
-def _translated(rows: DataFrame, crosswalk: DataFrame) -> DataFrame:
+def _translated(rows: DataFrame, crosswalk: DataFrame, join: Callable = split_join) -> DataFrame:
     """Each row once per target of its code, or once as untranslated, with its ``weight_share``."""
     pairs = crosswalk.select("source_code", "target_code", "origin")
     sizes = pairs.groupBy("source_code").agg(F.count("*").alias("n_targets"))
     return (
-        split_join(rows, split_join(pairs, sizes, ["source_code"]), ["source_code"], "left")
+        join(rows, split_join(pairs, sizes, ["source_code"]), ["source_code"], how="left")
         .fillna({"target_code": "", "origin": UNTRANSLATED, "n_targets": 0})
         .withColumn("weight_share", F.col("weight") / F.greatest("n_targets", F.lit(1)))
     )
@@ -85,7 +88,7 @@ def translate_records(records: DataFrame, crosswalk: DataFrame) -> DataFrame:
     weight and an empty target.
     """
     translation = "target_code", "origin", "n_targets", "weight_share"
-    recoded = _translated(_filled(records), crosswalk)
+    recoded = _translated(_filled(records), crosswalk, partial(salted_join, apart="record_id"))
     return recoded.select("record_id", "recorded_at", "source_code", *translation)
 
 
