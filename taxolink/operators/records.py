@@ -14,7 +14,7 @@ from taxolink.functions.text import bare_code, is_filled, or_empty
 from taxolink.operators.concepts import CATEGORY, current_rows
 from taxolink.operators.releases import CHANGE_ORDER, change_problem
 from taxolink.operators.skew import last_per_key, running_max, salted_join, split_join
-from taxolink.runtime import materialize
+from taxolink.runtime import materialize, write_through
 
 UNTRANSLATED = "untranslated"
 
@@ -162,14 +162,17 @@ def audit_records(records: DataFrame, release: DataFrame, changes: DataFrame) ->
     coded = records.fillna("", ["source_code"]).select("record_id", *moment)
     valid = changes.where(change_problem().isNull())
     moments = coded.where("source_code != '' AND recorded_at IS NOT NULL").select(*moment)
-    decided = _deciding_change_ids(moments.distinct(), valid)
-
-    edited = valid.selectExpr("change_id", "struct(change_type, kind, title) AS edited").distinct()
-    as_change = "struct('upsert' AS change_type, kind, title) AS released"
-    released = current_rows(release, "code", as_change).withColumnRenamed("code", "source_code")
-    known = split_join(decided, edited, ["change_id"], "left")
-    known = split_join(known, released, ["source_code"], "left")
-    in_force = known.select(*moment, "change_id", F.coalesce("edited", "released").alias("concept"))
+    decided = write_through(_deciding_change_ids(moments.distinct(), valid), "deciding_changes")
+
+    edited = valid.selectExpr("code", "change_id", "struct(change_type, kind, title) AS concept")
+    as_change = "struct('upsert' AS change_type, kind, title) AS concept"
+    released = current_rows(release, "code", as_change)
+    states = edited.distinct().unionByName(released, allowMissingColumns=True)
+    # Null equals null inside a struct, so moments without a change find the release code by code.
+    version = F.struct("change_id").alias("version")
+    states = states.select(F.col("code").alias("source_code"), version, "concept")
+    asked, keys = decided.select("*", version), ["source_code", "version"]
+    in_force = salted_join(asked, states, keys, "recorded_at", "left").drop("version")
     return split_join(coded, in_force, moment, "left").selectExpr(
         "record_id",
         "source_code",

@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from taxolink.operators import records, skew
+from taxolink.runtime import empty_frame
+from taxolink.streaming.feeds import CHANGE_FEED
 from tests.support import configured, tuples
 
 
@@ -31,3 +33,11 @@ def test_translation_deals_a_common_code_over_tasks(spark, coded):
     expected = [(n, target, 0.5) for n in range(1000) for target in "01"]
     assert tuples(translated, "record_id", "target_code", "weight_share") == expected
     assert largest_task(translated) < 1000
+
+
+def test_the_audit_deals_records_without_a_change_over_tasks(spark, coded):
+    release = spark.range(1).selectExpr("id row_no", "'A' code", "'category' kind", "'Flu' title")
+    with mock.patch.object(records, "split_join", wraps=records.split_join) as join:
+        audited = records.audit_records(coded, release, empty_frame(spark, CHANGE_FEED))
+    assert tuples(audited) == [(n, "A", "valid", None, "Flu") for n in range(1000)]
+    assert largest_task(join.call_args.args[1]) < 500
