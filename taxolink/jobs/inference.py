@@ -15,7 +15,7 @@ from taxolink.operators.manifests import manifest_fields
 from taxolink.operators.matching import METHOD_VERSION, match_corpus, match_stats
 from taxolink.operators.quality import concept_warnings
 from taxolink.operators.tfidf import fit_corpus
-from taxolink.runtime import concurrently, materialize
+from taxolink.runtime import concurrently, materialize, store_compactly
 from taxolink.settings import DEFAULT_SETTINGS, MatchSettings
 from taxolink.sources.class_files import read_listed_classes
 from taxolink.sources.files import input_digests, list_data_files
@@ -116,7 +116,7 @@ def run_inference(
 
     def match() -> tuple:
         fitted = fit_corpus(joint_corpus(sources, targets), settings)
-        return fitted, materialize(match_corpus(fitted))
+        return fitted, store_compactly(match_corpus(fitted), "matches")
 
     (fitted, predictions), *_ = concurrently(
         spark,

@@ -5,16 +5,13 @@ Its result is stored in the shared folder, and Spark then drops the wave's shuff
 of waves trades time for disk and never changes a result.
 """
 
-import contextlib
 import functools
-from collections.abc import Iterator
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, GroupedData
 
-from taxolink.runtime import scratch_dir
+from taxolink.runtime import dropping_shuffles, scratch_dir
 
-_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Hashes and random draws do not repeat, so dictionaries and a thorough search would gain nothing.
 _STORAGE = {
     "compression": "zstd",
@@ -43,19 +40,6 @@ class Wave(NamedTuple):
         return turns.repartitionById(tasks, "turn").groupBy("turn")
 
 
-@contextlib.contextmanager
-def dropping_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark remove each query's shuffle files as soon as that query ends, within a block."""
-    before = spark.conf.get(_CLEANUP_SETTING, None)
-    spark.conf.set(_CLEANUP_SETTING, "true")
-    try:
-        yield
-    finally:
-        spark.conf.unset(_CLEANUP_SETTING)
-        if before is not None:
-            spark.conf.set(_CLEANUP_SETTING, before)
-
-
 def settle(frame: DataFrame, purpose: str, rows_per_file: int = 0) -> DataFrame:
     """Store ``frame`` in the shared folder and let Spark drop the shuffles that led to it."""
     spark, path = frame.sparkSession, scratch_dir(frame.sparkSession, purpose)

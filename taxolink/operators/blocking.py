@@ -16,21 +16,25 @@ from pyspark.sql import functions as F
 from taxolink.functions import sketches
 from taxolink.functions.blocks import Cells, first_per_row
 from taxolink.functions.scores import SCORE_STEPS
+from taxolink.functions.vectors import Unpack
 from taxolink.operators.concepts import SOURCE, TARGET, on_side
 from taxolink.operators.matching import ROW_PAIR, for_source_rows, labelled
 from taxolink.operators.similarity import found_pairs, nearest
 from taxolink.operators.skew import split_join
-from taxolink.operators.tfidf import FittedCorpus
+from taxolink.operators.tfidf import FittedCorpus, unpacked
 
 # The source titles of a tile are joined in parts of at most this many.
 SOURCES_PER_PART = 2_000
 _ROUNDING = 1e-6
 
 
-def _sketched(rows: DataFrame, sketch: Column) -> DataFrame:
-    """The rows whose vector is not empty, with its ``sketch`` as a further field of it."""
-    vector = F.struct("vector.grams", "vector.weights", sketch.alias("sketch"))
-    return rows.where("size(vector.grams) > 0").withColumn("vector", vector)
+def _sketched(rows: DataFrame, sketch: Column, unpack: Unpack) -> DataFrame:
+    """The rows whose vector is not empty, with its ``sketch`` as a further field of it.
+
+    The sketch finds the unpacked vector in the column ``in_full``.
+    """
+    filled = rows.withColumn("in_full", unpacked("vector", unpack)).where("size(in_full.grams) > 0")
+    return filled.withColumn("vector", F.struct("vector.*", sketch.alias("sketch")))
 
 
 def similar_title_pairs(fitted: FittedCorpus, threshold: float = 0.8) -> DataFrame:
@@ -50,10 +54,11 @@ def similar_title_pairs(fitted: FittedCorpus, threshold: float = 0.8) -> DataFra
             yield cells.take(np.rint(cells.scores * SCORE_STEPS) >= level)
 
     def sketched(side: str) -> DataFrame:
-        titles = _sketched(fitted.titles(side), sketches.rare_gram_sketch("vector", floor))
+        sketch = sketches.rare_gram_sketch("in_full", floor)
+        titles = _sketched(fitted.titles(side), sketch, fitted.unpack)
         return titles.selectExpr(f"title_id AS {side}_title_id", "vector")
 
-    found = found_pairs(sketched(SOURCE), sketched(TARGET), search)
+    found = found_pairs(sketched(SOURCE), sketched(TARGET), search, fitted.unpack)
 
     for side in (SOURCE, TARGET):
         key = f"{side}_title_id"
@@ -77,14 +82,15 @@ def approx_match(
     """
     top_k, features = fitted.settings.top_k, fitted.settings.max_features
     apart = int(sketches.SKETCH_BITS * math.acos(min_estimate) / math.pi)
-    sketch = sketches.band_sketch("vector", bands, band_width, features, seed)
+    sketch = sketches.band_sketch("in_full", bands, band_width, features, seed)
 
     def search(probes: pa.Array, candidates: pa.Array, k: int, _: np.ndarray) -> Iterator[Cells]:
         promising = sketches.parted_by_at_most(apart)
         for cells in sketches.sharing_a_key(probes, candidates, promising, SOURCES_PER_PART):
             yield first_per_row(cells, k)
 
-    sources = _sketched(fitted.titles(SOURCE), sketch).select("title_id", "vector")
-    targets = labelled(_sketched(on_side(fitted.leaders, TARGET), sketch), TARGET, "vector")
-    ranked = nearest(sources, targets, top_k, search=search)
+    sources = _sketched(fitted.titles(SOURCE), sketch, fitted.unpack).select("title_id", "vector")
+    targets = _sketched(on_side(fitted.leaders, TARGET), sketch, fitted.unpack)
+    targets = labelled(targets, TARGET, "vector")
+    ranked = nearest(sources, targets, top_k, search=search, unpack=fitted.unpack)
     return for_source_rows(fitted, ranked).select(*ROW_PAIR, "rank", "score")

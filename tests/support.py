@@ -2,6 +2,7 @@
 
 import contextlib
 import math
+import random
 from collections.abc import Iterable, Iterator
 from pathlib import Path
 from unittest import mock
@@ -39,6 +40,25 @@ def mapping_of(spark: SparkSession, *pairs: tuple[str, str]) -> DataFrame:
     return spark.createDataFrame(pairs, "source_code string, target_code string")
 
 
+@contextlib.contextmanager
+def bytes_kept(spark: SparkSession) -> Iterator[list[int]]:
+    """Fill a list with the sizes of the files that a block adds to the shared folder."""
+    folder, sizes = Path(spark.conf.get("spark.checkpoint.dir")), []
+    before = set(folder.rglob("*"))
+    yield sizes
+    for path in set(folder.rglob("*")) - before:
+        with contextlib.suppress(FileNotFoundError):
+            sizes.append(path.stat().st_size if path.is_file() else 0)
+
+
+def made_up_titles(count: int, seed: int) -> list[tuple[str, str]]:
+    """Codes with titles of twelve random words, about a hundred characters in all."""
+    draw = random.Random(0)
+    words = ["".join(draw.choices("abcdefghij", k=8)) for _ in range(60)]
+    draw.seed(seed)
+    return [(f"C{n}", " ".join(draw.sample(words, 12))) for n in range(count)]
+
+
 def stored(folder: Path, table: str) -> list[dict]:
     return pq.read_table(folder / f"{table}.parquet").to_pylist()
 

@@ -1,5 +1,6 @@
 """Floors from earlier blocks spare work and lose no score that reaches them."""
 
+import tracemalloc
 from unittest import mock
 
 import numpy as np
@@ -7,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from taxolink.functions import blocks
-from tests.test_blocks import cells_by_row, random_vectors
+from tests.test_blocks import VECTOR, cells_by_row, random_vectors
 
 
 def dense_vectors(random, count):
@@ -31,3 +32,24 @@ def test_known_floors_lose_none_of_the_best(vectors):
     best = np.argsort(-np.rint(scores * 1e9), kind="stable")[:, :3]
     assert [[column for column, _ in row] for row in top] == best.tolist()
     assert all(abs(scores[n, c] - score) < 1e-12 for n, row in enumerate(top) for c, score in row)
+
+
+def test_a_wide_block_with_overlong_vectors_is_screened_in_small_patches():
+    random = np.random.default_rng(7)
+    (left, probes), (right, _) = (random_vectors(random, n) for n in (900, 9000))
+    right[::1000] = random.random((9, 200))
+    right[::1000] /= np.linalg.norm(right[::1000], axis=1, keepdims=True)
+    left = np.vstack([left[left.any(axis=1)], right[::1000]])
+    probes, candidates = (
+        pa.array([(np.flatnonzero(row), row[row > 0]) for row in own], VECTOR)
+        for own in (left, right)
+    )
+    scores = left @ right.T
+    known = np.sort(scores)[:, -3] - 2e-9
+    tracemalloc.start()
+    found = list(blocks.top_cells(probes, candidates, 3, known))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    best = np.argsort(-np.rint(scores * 1e9), kind="stable")[:, :3]
+    assert [[c for c, _ in row] for row in cells_by_row(found, len(left))] == best.tolist()
+    assert peak < 24_000_000
