@@ -13,6 +13,8 @@ from taxolink.functions.blocks import Cells, SparseBlock, listed_dots, sparse_bl
 
 SKETCH_WORDS = 7
 SKETCH_BITS = 64 * SKETCH_WORDS
+# About how many entries and bins are sketched at a time.
+_PART_CELLS = 200_000
 
 # Gets two blocks' sketches, each with its half of some pairs of entries; says which pairs pass.
 Sieve = Callable[["Sketches", np.ndarray, "Sketches", np.ndarray], np.ndarray]
@@ -53,24 +55,24 @@ def _struct(fields: dict) -> pa.StructArray:
     return pa.record_batch(fields).to_struct_array()
 
 
-def rare_gram_sketch(vector: str, floor: float) -> Column:
-    """What it takes to find all vectors whose cosine with a non-empty one reaches ``floor``.
+def with_rare_gram_sketch(vectors: pa.Array, floor: float) -> pa.Array:
+    """Add as ``sketch`` what it takes to find all vectors whose cosine with one reaches ``floor``.
 
     ``keys`` are its grams except the commonest, which together are shorter than the floor. Each has
     its ``reach``, the length of the vector's part up to that gram. The other fields say which bins
     of grams are occupied, and how many ``unit`` of squared weight, up to three, each surely holds.
     """
 
-    def sketch(vectors: pa.Array) -> pa.Array:
-        block = sparse_block(vectors)
+    def sketch(block: SparseBlock) -> pa.Array:
         rows, squares = block.entry_rows(), block.weights**2
-        reach = np.sqrt(np.maximum(np.cumsum(squares) - rows, 0))
+        filled_before = np.cumsum(np.diff(block.offsets) > 0)[rows] - 1
+        reach = np.sqrt(np.maximum(np.cumsum(squares) - filled_before, 0))
         rare = np.flatnonzero(reach >= floor)
         keys = _struct({"key": block.indexes[rare].astype(np.int64), "reach": reach[rare]})
 
         cells = rows * SKETCH_BITS + block.indexes % SKETCH_BITS
         masses = np.bincount(cells, squares, block.height * SKETCH_BITS).reshape(-1, SKETCH_BITS)
-        unit = 0.55 / (masses > 0).sum(axis=1)
+        unit = 0.55 / np.maximum((masses > 0).sum(axis=1), 1)
         levels = np.minimum(masses / unit[:, None], 3).astype(np.uint8)
         offsets = np.searchsorted(rare, block.offsets).astype(np.int32)
         return _struct(
@@ -80,9 +82,11 @@ def rare_gram_sketch(vector: str, floor: float) -> Column:
             | _words("twos", levels & 2)
         )
 
-    words = _word_types("occupied", "ones", "twos")
-    schema = f"keys array<struct<key: long, reach: double>>, unit double, {words}"
-    return F.arrow_udf(sketch, schema)(vector)
+    whole = sparse_block(vectors)
+    parts = strips(np.diff(whole.offsets) + SKETCH_BITS, _PART_CELLS)
+    made = pa.concat_arrays([sketch(whole.between(rows[0], rows[-1])) for rows in parts])
+    fields = {name: pc.struct_field(vectors, name) for name in ("grams", "weights")}
+    return pa.table(fields | {"sketch": made}).to_struct_array()
 
 
 def may_reach(floor: float) -> Sieve:

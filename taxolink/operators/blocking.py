@@ -20,8 +20,8 @@ from taxolink.functions.vectors import Unpack
 from taxolink.operators.concepts import SOURCE, TARGET, on_side
 from taxolink.operators.matching import ROW_PAIR, for_source_rows, labelled
 from taxolink.operators.similarity import found_pairs, nearest
-from taxolink.operators.skew import split_join
 from taxolink.operators.tfidf import FittedCorpus, unpacked
+from taxolink.runtime import store_compactly
 
 # The source titles of a tile are joined in parts of at most this many.
 SOURCES_PER_PART = 2_000
@@ -46,24 +46,24 @@ def similar_title_pairs(fitted: FittedCorpus, threshold: float = 0.8) -> DataFra
     """
     if threshold <= 0:
         raise ValueError(f"threshold must be positive, got {threshold}")
-    floor, level = threshold - _ROUNDING, round(threshold * SCORE_STEPS)
+    floor, level, unpack = threshold - _ROUNDING, round(threshold * SCORE_STEPS), fitted.unpack
 
     def search(probes: pa.Array, candidates: pa.Array) -> Iterator[Cells]:
         promising = sketches.may_reach(floor)
         for cells in sketches.sharing_a_key(probes, candidates, promising, SOURCES_PER_PART):
             yield cells.take(np.rint(cells.scores * SCORE_STEPS) >= level)
 
-    def sketched(side: str) -> DataFrame:
-        sketch = sketches.rare_gram_sketch("in_full", floor)
-        titles = _sketched(fitted.titles(side), sketch, fitted.unpack)
-        return titles.selectExpr(f"title_id AS {side}_title_id", "vector")
+    def sketched(vectors: pa.Array) -> pa.Array:
+        return sketches.with_rare_gram_sketch(unpack(vectors), floor)
 
-    found = found_pairs(sketched(SOURCE), sketched(TARGET), search, fitted.unpack)
+    def titles(side: str) -> DataFrame:
+        # A title travels with its vector, so the pairs, which may be far more, are never shuffled.
+        counted = on_side(fitted.rows, side).groupBy("title_id", "title_normalized").count()
+        own = counted.join(fitted.titles(side).select("title_id", "vector"), "title_id")
+        named = own.drop("title_id").toDF(f"{side}_title", f"{side}_rows", "vector")
+        return store_compactly(named, "titles")
 
-    for side in (SOURCE, TARGET):
-        key = f"{side}_title_id"
-        titles = on_side(fitted.rows, side).groupBy("title_id", "title_normalized").count()
-        found = split_join(found, titles.toDF(key, f"{side}_title", f"{side}_rows"), [key])
+    found = found_pairs(titles(SOURCE), titles(TARGET), search, sketched)
     return found.select("source_title", "target_title", "score", "source_rows", "target_rows")
 
 

@@ -36,3 +36,10 @@ def test_only_pairs_that_reach_the_threshold_leave_their_task(fitted):
         found = blocking.similar_title_pairs(fitted, 0.99)
     assert tuples(found, "source_title", "target_title") == [(TITLE, TITLE)]
     assert emitted.value == 1
+
+
+def test_found_pairs_are_not_joined_to_their_titles(fitted, capsys):
+    found = blocking.similar_title_pairs(fitted, 0.99)
+    found.explain()
+    assert "Join" not in capsys.readouterr().out
+    assert tuples(found, "source_title", "source_rows", "target_rows") == [(TITLE, 1, 1)]
