@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from taxolink.operators import evaluation
 from taxolink.operators.matching import match_corpus
-from taxolink.operators.tfidf import fit_corpus
+from taxolink.operators.tfidf import FittedCorpus, fit_corpus
 from taxolink.runtime import concurrently, store_compactly
 from taxolink.settings import DEFAULT_GATES, MatchSettings, QualityGates
 
@@ -25,9 +25,8 @@ def sweep_settings(
 ) -> DataFrame:
     """One row per setting with the size of its vocabulary and its hit rates."""
 
-    def trial(settings: MatchSettings) -> DataFrame:
-        fitted = fit_corpus(corpus, settings)
-        predictions = evaluation.at_nine_decimals(match_corpus(fitted))
+    def trial(fitted: FittedCorpus) -> DataFrame:
+        settings, predictions = fitted.settings, evaluation.at_nine_decimals(match_corpus(fitted))
         return evaluation.hit_rates(predictions, mapping, by=()).select(
             F.lit(settings.ngram_min).alias("ngram_min"),
             F.lit(settings.ngram_max).alias("ngram_max"),
@@ -36,7 +35,10 @@ def sweep_settings(
             "*",
         )
 
-    trials = concurrently(corpus.sparkSession, *(functools.partial(trial, s) for s in sweep))
+    fits = (functools.partial(fit_corpus, corpus, settings) for settings in sweep)
+    models = concurrently(corpus.sparkSession, *fits)
+    # One search after the other, so that the shuffled lists of only one are on disk at a time.
+    trials = [store_compactly(trial(fitted), "trial") for fitted in models]
     return functools.reduce(DataFrame.union, trials)
 
 
