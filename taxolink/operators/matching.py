@@ -154,8 +154,8 @@ def match_within_chapters(
     members = split_join(leading, fitted.titles(TARGET).select("title_id", "vector"), ["title_id"])
     probes, members = concurrently(
         spark,
-        partial(materialize, probes),
-        partial(materialize, labelled(members, TARGET, "vector", "chapter_row")),
+        partial(store_compactly, probes, "probes"),
+        partial(store_compactly, labelled(members, TARGET, "vector", "chapter_row"), "members"),
     )
     # Each target is stored once, in its own chapter, and the probes travel to their chapters.
     routed = split_join(probes, links.toDF("pool", "chapter_row"), ["pool"])
