@@ -6,8 +6,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from taxolink.operators import similarity
-from tests.support import configured, tuples
+from taxolink.operators import matching, similarity
+from tests.support import configured, made_up_titles, tuples
+from tests.test_matching import categories
 
 
 @pytest.mark.parametrize(("lane_blocks", "lanes"), [(64, 1), (4, 3)])
@@ -30,3 +31,16 @@ def test_a_probe_is_shuffled_once_per_lane_and_ties_keep_their_order(spark, lane
     best = np.argsort(-np.rint(points @ points.T * 1e9), kind="stable")[:, :5]
     assert [row[2] for row in found] == best.ravel().tolist()
     assert shuffled.value == 100 * lanes
+
+
+@pytest.mark.parametrize("block_entries", ["4000000", "3000"])
+def test_the_proposals_of_a_single_lane_are_never_shuffled_row_by_row(spark, capsys, block_entries):
+    sides = [categories(spark, *made_up_titles(50, seed)) for seed in (1, 2)]
+    with configured(spark, {similarity.BLOCK_ENTRIES_SETTING: block_entries}):
+        matches = matching.match_concepts(*sides)
+    matches.explain()
+    after_search = capsys.readouterr().out.partition("FlatMapGroupsInArrow")[0]
+    assert "Window" not in after_search
+    assert "Exchange" not in after_search.partition("Generate posexplode")[0]
+    ranks = [(row, rank) for row in range(50) for rank in range(1, 11)]
+    assert tuples(matches, "source_row", "rank") == ranks
