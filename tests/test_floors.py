@@ -53,3 +53,23 @@ def test_a_wide_block_with_overlong_vectors_is_screened_in_small_patches():
     best = np.argsort(-np.rint(scores * 1e9), kind="stable")[:, :3]
     assert [[c for c, _ in row] for row in cells_by_row(found, len(left))] == best.tolist()
     assert peak < 24_000_000
+
+
+@pytest.mark.parametrize("table_bytes", [48_000_000, 100_000])
+def test_few_pairs_are_scored_in_full_where_all_grams_are_common(table_bytes):
+    random = np.random.default_rng(11)
+    matrix = (random.random((3100, 300)).argsort() < 6) * random.uniform(0.5, 1, (3100, 300))
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    vectors = pa.array([(np.flatnonzero(row), row[row > 0]) for row in matrix], VECTOR)
+    scored, rescore = [], blocks._Screen._rescore
+
+    def watched(*arguments):
+        scored.append(rescore(*arguments))
+        return scored[-1]
+
+    with mock.patch.object(blocks._Screen, "_rescore", watched):
+        with mock.patch.object(blocks, "_TABLE_BYTES", table_bytes, create=True):
+            top = cells_by_row(blocks.top_cells(vectors[:100], vectors[100:], 5), 100)
+    best = np.argsort(-np.rint(matrix[:100] @ matrix[100:].T * 1e9), kind="stable")[:, :5]
+    assert [[column for column, _ in row] for row in top] == best.tolist()
+    assert 100 * 5 <= sum(len(cells.rows) for cells in scored) < 100 * 15
