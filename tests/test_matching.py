@@ -197,3 +197,14 @@ def test_codes_with_many_titles_get_their_best_score(spark):
     asked = spark.createDataFrame([*best, ("few", "unknown")], ["source_code", "target_code"])
     scored = pairs.score_code_pairs(tfidf.fit_corpus(joint_corpus(sources, targets)), asked)
     assert {row[:2]: row[2] for row in tuples(scored)} == pytest.approx(best)
+
+
+def test_only_the_strongest_grams_of_a_match_and_their_ties_become_rows(spark):
+    title = "ababab abc" + "".join(map(chr, range(0x4E00, 0x4E40)))
+    sources = categories(spark, ("S1", title), ("S2", "wxyz"), ("S3", "q"))
+    targets = categories(spark, ("T1", title), ("T2", "wxyz"))
+    with mock.patch.object(pairs, "top_per_group", wraps=pairs.top_per_group) as ranking:
+        explained = pairs.explain_matches(tfidf.fit_corpus(joint_corpus(sources, targets)), 2)
+    places = [(0, 1, "ab"), (0, 2, "aba"), (1, 1, "wx"), (1, 2, "wxy")]
+    assert tuples(explained, "source_row", "place", "gram") == places
+    assert ranking.call_args.args[0].count() == 5 + 6
