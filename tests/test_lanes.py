@@ -44,3 +44,19 @@ def test_the_proposals_of_a_single_lane_are_never_shuffled_row_by_row(spark, cap
     assert "Exchange" not in after_search.partition("Generate posexplode")[0]
     ranks = [(row, rank) for row in range(50) for rank in range(1, 11)]
     assert tuples(matches, "source_row", "rank") == ranks
+
+
+def test_a_small_batch_prepares_the_candidates_at_most_once_per_core(spark):
+    vector = "struct(array(cos(id / 1000), sin(id / 1000)) AS weights) AS vector"
+    probes = spark.range(100).selectExpr("id AS probe", vector)
+    candidates = spark.range(400).selectExpr("id AS candidate", vector)
+    prepared = spark.sparkContext.accumulator(0)
+
+    def unpack(vectors):
+        prepared.add(len(vectors))
+        return vectors
+
+    with configured(spark, {similarity.BLOCK_ENTRIES_SETTING: "1000"}):
+        found = similarity.nearest(probes, candidates, 1, unpack=unpack)
+    assert tuples(found, "probe", "candidate") == [(n, n) for n in range(100)]
+    assert prepared.value <= 100 + 400 * spark.sparkContext.defaultParallelism
