@@ -73,3 +73,18 @@ def test_few_pairs_are_scored_in_full_where_all_grams_are_common(table_bytes):
     best = np.argsort(-np.rint(matrix[:100] @ matrix[100:].T * 1e9), kind="stable")[:, :5]
     assert [[column for column, _ in row] for row in top] == best.tolist()
     assert 100 * 5 <= sum(len(cells.rows) for cells in scored) < 100 * 15
+
+
+def test_embeddings_without_floors_are_not_all_scored_in_double_precision():
+    random = np.random.default_rng(13)
+    matrix = random.normal(size=(20_300, 32))
+    matrix[:3] = matrix[5000:9000] = 1
+    matrix[3:300, 0], matrix[300:, 0] = -20, abs(matrix[300:, 0]) + 9
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    left, right, known = matrix[:300], matrix[300:], np.full(300, blocks.NO_FLOOR)
+    with mock.patch.object(blocks, "dense_strips", wraps=blocks.dense_strips) as in_full:
+        top = cells_by_row(blocks.dense_top_cells(left, right, 10, known), len(left))
+    best = np.argsort(-np.rint(left @ right.T * 1e9), kind="stable")[:, :10]
+    assert [[column for column, _ in row] for row in top] == best.tolist()
+    scored = sum(len(call.args[0]) * len(call.args[1]) for call in in_full.call_args_list)
+    assert scored < len(left) * len(right) / 2
