@@ -60,3 +60,11 @@ def test_a_small_batch_prepares_the_candidates_at_most_once_per_core(spark):
         found = similarity.nearest(probes, candidates, 1, unpack=unpack)
     assert tuples(found, "probe", "candidate") == [(n, n) for n in range(100)]
     assert prepared.value <= 100 + 400 * spark.sparkContext.defaultParallelism
+
+
+def test_a_probe_that_is_sent_to_several_groups_gets_one_list(spark):
+    vector = "struct(array(cos({0}), sin({0})) AS weights) AS vector"
+    probes = spark.range(2).selectExpr("id AS part", "7 AS probe", vector.format(0))
+    candidates = spark.range(6).selectExpr("id % 2 AS part", "id", vector.format("id / 9"))
+    lists = similarity.nearest_lists(probes, candidates, 3, ["part"])
+    assert tuples(lists, "probe", "id") == [(7, [0, 1, 2])]
